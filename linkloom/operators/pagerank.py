@@ -1,0 +1,256 @@
+"""PageRank: the share of time that a random surfer spends on each page.
+
+With damping ``d``, ``N`` vertices and ``M`` the rank held by vertices without out-edges::
+
+    rank(v) = (1 - d) / N + d * (M / N + sum of rank(u) / out_degree(u) over the edges u -> v)
+"""
+
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.functions.columns import total
+from linkloom.operators.graph import Graph
+from linkloom.operators.routing import Router
+from linkloom.operators.skew import lookup
+from linkloom.scratch import LoopState, materialize, materialize_with_totals
+from linkloom.settings import DAMPING, ITERATIONS
+
+_ITERATIONS_PER_CHECK = 5
+
+
+class RankStart(NamedTuple):
+    """The ranks that a run begins with, and the totals that its first iteration needs."""
+
+    ranks: DataFrame
+    vertex_count: int
+    dangling_mass: float
+
+
+class StepReport(NamedTuple):
+    """What one iteration did to the ranks."""
+
+    dangling_mass: float
+    total_change: float
+    max_change: float
+    total_rank: float
+
+
+def check_damping(damping: float) -> None:
+    """Reject a damping factor for which ranks do not settle."""
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and less than 1, not {damping}")
+
+
+def _is_dangling() -> Column:
+    return F.col("out_degree") == 0
+
+
+def _with_saved_ranks(graph: Graph, saved: DataFrame | None) -> DataFrame:
+    if saved is None:
+        return graph.degrees().withColumn("rank_score", F.lit(None).cast("double"))
+    return graph.degrees().join(saved.select("vertex_id", "rank_score"), "vertex_id", "left")
+
+
+def _mass(among: Column, vertex_count: Column) -> Column:
+    """The rank that some vertices hold, where one without a saved rank holds 1/N."""
+    unranked = F.count_if(among & F.col("rank_score").isNull())
+    return total(F.when(among, F.col("rank_score"))) + unranked / F.greatest(vertex_count, F.lit(1))
+
+
+def dangling_mass(graph: Graph, saved: DataFrame | None = None) -> DataFrame:
+    """One row that says how much rank sits on the vertices that pass none of it on."""
+    count = F.count("*")
+    return _with_saved_ranks(graph, saved).agg(
+        count.alias("vertex_count"),
+        F.count_if(_is_dangling()).alias("dangling_count"),
+        _mass(_is_dangling(), count).alias("dangling_mass"),
+        _mass(F.lit(True), count).alias("total_mass"),
+    )
+
+
+def starting_ranks(
+    graph: Graph, saved: DataFrame | None = None, vertex_count: int | None = None
+) -> RankStart:
+    """Start every vertex at its ``saved`` rank, or at 1/N if it has none; nothing is rescaled."""
+    if vertex_count is not None and vertex_count < 1:
+        raise ValueError(f"vertex_count must be positive, not {vertex_count}")
+    count = F.count("*") if vertex_count is None else F.lit(vertex_count)
+    stored, totals = materialize_with_totals(
+        _with_saved_ranks(graph, saved), vertices=F.count("*"), mass=_mass(_is_dangling(), count)
+    )
+    vertex_count = vertex_count or max(totals["vertices"], 1)
+    return RankStart(stored.fillna({"rank_score": 1 / vertex_count}), vertex_count, totals["mass"])
+
+
+def link_shares(ranks: DataFrame) -> DataFrame:
+    """The ``share`` of its rank that a vertex passes along each of its out-edges."""
+    return ranks.where("out_degree > 0").selectExpr("vertex_id", "rank_score / out_degree AS share")
+
+
+def _next_ranks(ranks: DataFrame, sent: DataFrame, base: float, damping: float) -> DataFrame:
+    """Move ``rank_score`` to ``old_score``, and add ``incoming`` and the new ``rank_score``."""
+    incoming = sent.groupBy("dst").agg(F.expr("sum(share * weight)")).toDF("vertex_id", "incoming")
+    received = F.expr("coalesce(incoming, 0)")
+    return ranks.join(incoming, "vertex_id", "left").withColumns(
+        {
+            "old_score": F.col("rank_score"),
+            "incoming": received,
+            "rank_score": received * damping + base,
+        }
+    )
+
+
+def _base_rank(mass: float, vertex_count: int, damping: float) -> float:
+    return (1 - damping + damping * mass) / vertex_count
+
+
+def rank_step(graph: Graph, saved: DataFrame | None = None, damping: float = DAMPING) -> DataFrame:
+    """One iteration in detail: each vertex's ``old_score``, ``incoming`` and ``rank_score``."""
+    check_damping(damping)
+    ranks, vertex_count, mass = starting_ranks(graph, saved)
+    shares = link_shares(ranks).withColumnRenamed("vertex_id", "src")
+    sent = lookup(graph.edges(), shares, "src")
+    stepped = _next_ranks(ranks, sent, _base_rank(mass, vertex_count, damping), damping)
+    return stepped.select("vertex_id", "old_score", "incoming", "rank_score")
+
+
+class RankRun:
+    """A PageRank computation that is advanced one iteration at a time.
+
+    Each iteration is stored in the checkpoint folder, and the dangling mass for the next one is
+    summed during that write. Use it in a ``with`` block.
+
+    Args:
+        saved: ``vertex_id, rank_score`` rows to start from, in place of 1/N.
+        vertex_count: a fixed N, in place of the graph's own.
+        keep_isolated: if false, a vertex without any edge counts in the first iteration's
+            dangling mass and then leaves the run. Ranks then sum to less than 1.
+    """
+
+    def __init__(
+        self,
+        graph: Graph,
+        saved: DataFrame | None = None,
+        *,
+        damping: float = DAMPING,
+        vertex_count: int | None = None,
+        keep_isolated: bool = True,
+    ):
+        check_damping(damping)
+        self.start, self.vertex_count, self._mass = starting_ranks(graph, saved, vertex_count)
+        self._damping = damping
+        ranks = self.start if keep_isolated else self.start.where("out_degree + in_degree > 0")
+        self._state = LoopState(ranks.select("vertex_id", "rank_score", "out_degree"))
+        self._router = Router(graph.merged_edges(), keys_from=graph.edges())
+        change = F.abs(F.col("rank_score") - F.col("old_score"))
+        self._totals = {
+            "next_mass": total(F.when(_is_dangling(), F.col("rank_score"))),
+            "total_change": total(change),
+            "max_change": F.coalesce(F.max(change), F.lit(0.0)),
+            "total_rank": total("rank_score"),
+        }
+
+    @property
+    def ranks(self) -> DataFrame:
+        """The current ``vertex_id, rank_score, out_degree``; readable until the next step."""
+        return self._state.frame
+
+    def step(self) -> StepReport:
+        """Run one iteration."""
+        sent = self._router.send(link_shares(self.ranks))
+        base = _base_rank(self._mass, self.vertex_count, self._damping)
+        stepped = _next_ranks(self.ranks, sent, base, self._damping)
+        self._state.advance(stepped, drop=("old_score", "incoming"), **self._totals)
+        totals = dict(self._state.totals)
+        used_mass, self._mass = self._mass, totals.pop("next_mass")
+        return StepReport(used_mass, **totals)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_exception: object) -> None:
+        self._router.close()
+
+
+def pagerank(
+    graph: Graph,
+    saved: DataFrame | None = None,
+    *,
+    iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+    vertex_count: int | None = None,
+    keep_isolated: bool = True,
+) -> DataFrame:
+    """Each vertex's ``rank_score`` after a fixed number of iterations; see ``RankRun``."""
+    with RankRun(
+        graph, saved, damping=damping, vertex_count=vertex_count, keep_isolated=keep_isolated
+    ) as run:
+        for _ in range(iterations):
+            run.step()
+    return run.ranks.select("vertex_id", "rank_score")
+
+
+def pagerank_until_stable(graph: Graph, tolerance: float, damping: float = DAMPING) -> DataFrame:
+    """Iterate until the absolute changes sum to less than ``tolerance``; adds ``iterations``."""
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
+    with RankRun(graph, damping=damping) as run:
+        iterations = 1
+        while run.step().total_change >= tolerance:
+            iterations += 1
+    return run.ranks.select("vertex_id", "rank_score", F.lit(iterations).alias("iterations"))
+
+
+def convergence_report(
+    graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """One row per ``iteration``, from 0, with the fields of its ``StepReport``."""
+    with RankRun(graph, damping=damping) as run:
+        rows = [(iteration, *run.step()) for iteration in range(iterations)]
+    schema = ", ".join(["iteration int", *(f"{name} double" for name in StepReport._fields)])
+    return graph.links.sparkSession.createDataFrame(rows, schema)
+
+
+def transition_edges(graph: Graph) -> DataFrame:
+    """One row per linked pair, with the ``chance`` that a surfer at ``src`` picks ``dst``."""
+    edges = materialize(graph.merged_edges())
+    degrees = edges.groupBy("src").agg(F.sum("weight").alias("out_degree"))
+    return lookup(edges, degrees, "src").selectExpr("src", "dst", "weight / out_degree AS chance")
+
+
+def pagerank_within(
+    graph: Graph, error: float, earlier: DataFrame | None = None, damping: float = DAMPING
+) -> DataFrame:
+    """Ranks that sum to 1 and are each within the relative ``error`` of their limit.
+
+    The limit is proportional to the solution of ``visits = 1 + damping * incoming visits``, which
+    needs no dangling mass and so no pause between iterations. If one iteration moves no vertex's
+    visits by more than c, each is within the share c of its limit. ``earlier`` ranks of a similar
+    graph only serve to get there sooner.
+    """
+    check_damping(damping)
+    if error <= 0:
+        raise ValueError(f"error must be positive, not {error}")
+    state = LoopState(graph.vertices().withColumn("visits", F.lit(1.0)))
+    if earlier is not None:
+        # The least rank is about what a vertex gets from jumps alone, which is one visit.
+        least = earlier.agg(F.min("rank_score")).first()[0] or 1.0
+        visits = F.coalesce(F.col("rank_score") / least, "visits").alias("visits")
+        state = LoopState(state.frame.join(earlier, "vertex_id", "left").select("vertex_id", visits))
+    # An edge without a chance from each vertex to itself keeps it in the state and reports back.
+    loops = graph.vertices().selectExpr("vertex_id AS src", "vertex_id AS dst", "NULL AS chance")
+    visits = (total(F.col("visits") * F.col("chance")) * damping + 1).alias("visits")
+    before = F.max(F.when(F.col("chance").isNull(), F.col("visits"))).alias("before")
+    totals = {"change": F.max(F.abs(F.col("visits") - F.col("before"))), "visits": F.sum("visits")}
+    with Router(materialize(transition_edges(graph).union(loops))) as router:
+        # Scaling to a sum of 1 can double the error.
+        while not state.totals or (state.totals["change"] or 0) > error / (2 + error):
+            frame = state.frame
+            for _ in range(_ITERATIONS_PER_CHECK):
+                sent = router.send(frame.select("vertex_id", "visits"))
+                frame = sent.groupBy(F.col("dst").alias("vertex_id")).agg(visits, before)
+            state.advance(frame, drop=["before"], **totals)
+    rank_score = F.col("visits") / F.lit(state.totals["visits"])
+    return state.frame.select("vertex_id", rank_score.alias("rank_score"))
