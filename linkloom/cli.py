@@ -34,6 +34,7 @@ JOBS = (
     discovery.measure_discovery_lag,
     edges.flag_link_bursts,
     edges.keep_ranks_current,
+    edges.settle_ranks,
 )
 
 OPTION_HELP = {

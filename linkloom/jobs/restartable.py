@@ -6,23 +6,23 @@ and use a new folder for a new graph.
 
 from pyspark.sql import DataFrame
 
+from linkloom.loops import LoopState
 from linkloom.operators.graph import Graph
-from linkloom.operators.hits import SCORES, ScoreRouter, hits_step
-from linkloom.operators.pagerank import RankRun
-from linkloom.scratch import LoopState
-from linkloom.settings import DAMPING, ITERATIONS
+from linkloom.operators.hits import SCORES, hits_step, hits_steps
+from linkloom.operators.pagerank import STANDARD, RankOptions, rank_run
+from linkloom.settings import ITERATIONS
 from linkloom.sources.snapshots import Snapshots
 
 
 def rank_with_snapshots(
-    graph: Graph, folder: str, iterations: int = ITERATIONS, damping: float = DAMPING
+    graph: Graph, folder: str, iterations: int = ITERATIONS, options: RankOptions = STANDARD
 ) -> Snapshots:
     """Bring the PageRank run in ``folder`` up to ``iterations`` snapshots."""
     snapshots = Snapshots(graph.links.sparkSession, folder)
     first = snapshots.first_missing()
     if first < iterations:
         saved = snapshots.read(first - 1) if first else None
-        with RankRun(graph, saved, damping=damping) as run:
+        with rank_run(graph, saved, options) as run:
             for iteration in range(first, iterations):
                 run.step()
                 snapshots.write(iteration, run.ranks.select("vertex_id", "rank_score"))
@@ -45,10 +45,10 @@ def hits_with_snapshots(graph: Graph, folder: str, iterations: int = ITERATIONS)
     if first < iterations:
         scores = hits_step(graph, both_sides(first - 1) if first else None)
         state = LoopState(scores)
-        with ScoreRouter(graph) as router:
+        with hits_steps(graph) as step:
             for iteration in range(first, iterations):
                 state.advance(scores)
                 for score, side in sides.items():
                     side.write(iteration, state.frame.select("vertex_id", score).dropna())
-                scores = router.step(state.frame)
+                scores = step(state.frame)
     return both_sides(iterations - 1)

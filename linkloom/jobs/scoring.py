@@ -4,39 +4,30 @@ Iterations are numbered from 0. Any of their folders can be the input of a later
 iteration ends the job, and leaves the earlier ones in place.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.jobs.intake import admit_lines
+from linkloom.loops import LoopState
 from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
-from linkloom.operators.hits import ScoreRouter, hits_step
+from linkloom.operators.hits import hits_step, hits_steps
 from linkloom.operators.lines import Layout, saved_scores
-from linkloom.operators.pagerank import RankRun
-from linkloom.operators.routing import pin_layout
-from linkloom.scratch import LoopState
+from linkloom.operators.pagerank import RankOptions, rank_run
+from linkloom.operators.routing import pinned
 from linkloom.settings import DAMPING, ITERATIONS
 from linkloom.sources import text
 
 
-def _pinned_lists(graph: Graph, vertex_count: int, cleanup: ExitStack) -> DataFrame:
-    """The lists are printed once and stay in place; each iteration only ships scores to them."""
-    lists = pin_layout(neighbor_lists(graph).drop("degree"), ["vertex_id"], vertex_count)
-    cleanup.callback(lists.unpersist)
-    return lists
-
-
 def _rank_to_files(
-    graph: Graph, saved: DataFrame | None, output: str, iterations: int, **options
+    graph: Graph, saved: DataFrame | None, output: str, iterations: int, options: RankOptions
 ) -> DataFrame:
-    with RankRun(graph, saved, **options) as run, ExitStack() as cleanup:
-        lists = _pinned_lists(graph, run.vertex_count, cleanup)
+    # The lists are printed once and partitioned like the ranks, so writing a state moves nothing.
+    out_lists = neighbor_lists(graph)
+    with rank_run(graph, saved, options) as run, pinned(out_lists, ["vertex_id"]) as lists:
         for iteration in range(iterations):
             run.step()
             text.write_rank_state(run.ranks, lists, f"{output}/ranks/iteration={iteration}")
-    start = run.start.select("vertex_id", F.col("rank_score").alias("start_score"))
+    start = run.start.selectExpr("vertex_id", "rank_score AS start_score")
     return start.join(run.ranks, "vertex_id")
 
 
@@ -53,8 +44,8 @@ def rank_pages(
 ) -> DataFrame:
     """Compute PageRank from adjacency files, into <output>/ranks/iteration=<n>."""
     lines = admit_lines(text.read_parsed(spark, adjacency, Layout.ADJACENCY), output, strict=strict)
-    options = {"damping": damping, "vertex_count": vertex_count, "keep_isolated": keep_isolated}
-    return _rank_to_files(Graph.from_lists(lines), None, output, iterations, **options)
+    options = RankOptions(damping, vertex_count, keep_isolated)
+    return _rank_to_files(Graph.from_lists(lines), None, output, iterations, options)
 
 
 def resume_rank(
@@ -71,22 +62,25 @@ def resume_rank(
     """Continue PageRank from state files; a page without a saved rank starts at 1/N."""
     lines = admit_lines(text.read_parsed(spark, state, Layout.RANK_STATE), output, strict=strict)
     saved = saved_scores(lines, "rank_score")
-    options = {"damping": damping, "vertex_count": vertex_count, "keep_isolated": keep_isolated}
-    return _rank_to_files(Graph.from_lists(lines), saved, output, iterations, **options)
+    options = RankOptions(damping, vertex_count, keep_isolated)
+    return _rank_to_files(Graph.from_lists(lines), saved, output, iterations, options)
 
 
 def _hits_to_files(graph: Graph, saved: DataFrame | None, output: str, iterations: int) -> DataFrame:
-    state = LoopState(hits_step(graph, saved))
-    state.advance(state.frame, vertices=F.count("*"))
-    with ScoreRouter(graph) as router, ExitStack() as cleanup:
-        in_lists = _pinned_lists(graph.reversed(), state.totals["vertices"], cleanup)
-        out_lists = _pinned_lists(graph, state.totals["vertices"], cleanup)
+    scores = hits_step(graph, saved)
+    state = LoopState(scores)
+    in_lists, out_lists = neighbor_lists(graph.reversed()), neighbor_lists(graph)
+    with (
+        hits_steps(graph) as step,
+        pinned(in_lists, ["vertex_id"]) as authority_lists,
+        pinned(out_lists, ["vertex_id"]) as hub_lists,
+    ):
         for iteration in range(iterations):
-            if iteration > 0:
-                state.advance(router.step(state.frame))
-            for side, lists in (("authority", in_lists), ("hub", out_lists)):
+            state.advance(scores)
+            for side, lists in (("authority", authority_lists), ("hub", hub_lists)):
                 path = f"{output}/{side}/iteration={iteration}"
                 text.write_hits_state(state.frame, f"{side}_score", lists, path)
+            scores = step(state.frame)
     return state.frame
 
 

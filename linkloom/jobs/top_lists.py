@@ -12,7 +12,7 @@ from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits
 from linkloom.operators.lines import Layout, saved_scores
-from linkloom.operators.pagerank import pagerank
+from linkloom.operators.pagerank import RankOptions, pagerank
 from linkloom.operators.score_reports import METRICS, top_pages
 from linkloom.settings import DAMPING, ITERATIONS, TOP_PAGES
 from linkloom.sources import text
@@ -51,7 +51,7 @@ def _score_stages(
     hits_scores = cache(lambda: hits(graph, iterations=iterations))
 
     def write_ranks(path: str) -> None:
-        ranks = pagerank(graph, iterations=iterations, damping=damping)
+        ranks = pagerank(graph, iterations=iterations, options=RankOptions(damping))
         text.write_rank_state(ranks, out_lists, path)
 
     def write_side(score: str, lists: DataFrame, path: str) -> None:

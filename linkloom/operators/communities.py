@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
+from linkloom.loops import LoopState
 from linkloom.operators.components import follow_merges, name_groups
 from linkloom.operators.graph import Graph, both_ways
-from linkloom.operators.routing import Router
+from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.scratch import LoopState, materialize, materialize_with_totals
+from linkloom.scratch import materialize, materialize_with_totals
 
 SWEEPS_PER_LEVEL = 4
 MIN_GAIN = 0.01
@@ -33,30 +34,29 @@ def _weigh_vertices(edges: DataFrame) -> tuple[DataFrame, int, float]:
 
 def _sweep(router: Router, members: DataFrame, volume: int, sweep: int) -> DataFrame:
     """Let half of the vertices pick their best community; all at once, pairs would only swap."""
-    label_volumes = members.groupBy("label").agg(F.sum("degree").alias("label_volume"))
-    placed = materialize(lookup(members, label_volumes, "label"))
-    has_turn = F.pmod(F.xxhash64("vertex_id", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    offers = router.send(placed).selectExpr("dst AS vertex_id", "label", "label_volume", "weight")
-    staying = placed.selectExpr("vertex_id", "label", "label_volume", "0 AS weight")
-    is_own = F.col("label") == F.col("own_label")
-    others = F.col("label_volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / volume)
+    label_volumes = members.groupBy("label").agg(F.expr("sum(degree) AS label_volume"))
+    has_turn = f"pmod(xxhash64(dst, {sweep // 2}), 2) = {sweep % 2}"
+    gain = f"weight - dst_degree * ((label_volume - if(is_own, dst_degree, 0)) / {volume})"
     return (
-        staying.union(offers.where(has_turn))
-        .groupBy("vertex_id", "label", "label_volume")
-        .agg(F.sum("weight").alias("weight"))
-        .transform(lookup, members.withColumnRenamed("label", "own_label"), "vertex_id")
-        .groupBy("vertex_id", "degree")
-        .agg(F.max(F.struct(gain, is_own, "label"))["label"].alias("label"))
+        router.send(lookup(members, label_volumes, "label"))
+        .where(f"src = dst OR {has_turn}")
+        .groupBy("dst", "dst_degree", "label", "label_volume")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("some(src = dst) AS is_own"))
+        .groupBy("dst")
+        .agg(F.max("dst_degree"), F.expr(f"max(struct({gain}, is_own, label)).label"))
+        .toDF("vertex_id", "degree", "label")
     )
 
 
 def _move_vertices(edges: DataFrame, vertices: DataFrame, volume: int) -> DataFrame:
+    # Over an edge without weight to itself, each vertex also hears of its own community.
+    loops = vertices.selectExpr("vertex_id AS src", "vertex_id AS dst", "0 AS weight")
+    links = edges.where("src != dst").unionByName(loops)
     state = LoopState(vertices.withColumn("label", F.col("vertex_id")))
-    with Router(edges.where(F.col("src") != F.col("dst"))) as router:
+    with routed(lookup(links, vertices.toDF("dst", "dst_degree"), "dst"), keys_from=links) as router:
         for sweep in range(SWEEPS_PER_LEVEL):
             state.advance(_sweep(router, state.frame, volume, sweep))
-    return state.frame.select("vertex_id", "label")
+    return materialize(state.frame.select("vertex_id", "label"))
 
 
 def link_communities(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:

@@ -1,14 +1,16 @@
 """Weakly and strongly connected components."""
 
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.loops import LoopState, fixed_partitions
 from linkloom.operators.graph import Graph, at_both_ends, both_ways
-from linkloom.operators.routing import Router
+from linkloom.operators.routing import routed
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.scratch import LoopState, materialize
+from linkloom.scratch import checkpoint, materialize
 
 _LABELS = ("ancestor", "descendant")
 
@@ -16,13 +18,28 @@ _LABELS = ("ancestor", "descendant")
 _WORTHWHILE_TRIM = 0.25
 
 
+class _ShrinkingEdges:
+    """An edge table that is rewritten pass by pass, on as many partitions as it still needs."""
+
+    def __init__(self, edges: DataFrame):
+        self._state = LoopState(edges)
+        self.replace(edges)
+
+    def replace(self, edges: DataFrame) -> None:
+        self._state.advance(edges.select("src", "dst"), edges=F.count("*"))
+        self.frame, self.count = self._state.frame, self._state.totals["edges"]
+
+    def sized_pass(self) -> AbstractContextManager[None]:
+        return fixed_partitions(self.frame.sparkSession, self.count)
+
+
 def follow_merges(merges: list[DataFrame]) -> DataFrame:
     """Chain ``vertex_id, label`` tables, where each one regroups the labels of the one before."""
     final = merges[-1]
     for earlier in reversed(merges[:-1]):
         onward = lookup(earlier, final.toDF("label", "final"), "label", "left")
-        final = materialize(onward.select("vertex_id", F.coalesce("final", "label").alias("label")))
-    return final
+        final = onward.selectExpr("vertex_id", "coalesce(final, label) AS label")
+    return materialize(final)
 
 
 def name_groups(vertices: DataFrame, labels: DataFrame, kind: str) -> DataFrame:
@@ -44,50 +61,57 @@ def weak_components(graph: Graph) -> DataFrame:
     Each vertex merges into the least-hashed one among itself and its neighbors, which about halves
     any graph, a long chain too (Bögeholz, Brand and Todor, ICDE 2020).
     """
-    edges, merges = LoopState(graph.edges()), []
-    while not merges or edges.totals["edges"]:
-        own, other = (F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst"))
-        least = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
-        merged = both_ways(edges.frame).groupBy("src").agg(least).toDF("vertex_id", "label")
-        merges.append(materialize(merged))
-        between = lookup_ends(edges.frame, merges[-1]).selectExpr("src_label AS src", "dst_label AS dst")
-        edges.advance(Graph.from_links(between).neighbor_pairs().drop("is_mutual"), edges=F.count("*"))
+    edges, merges = _ShrinkingEdges(graph.neighbor_pairs()), []
+    while edges.count or not merges:
+        own, other = (f"xxhash64({end}, {len(merges)})" for end in ("src", "dst"))
+        least = F.expr(f"min_by(if({own} < {other}, src, dst), least({own}, {other}))")
+        with edges.sized_pass():
+            merged = both_ways(edges.frame).groupBy("src").agg(least).toDF("vertex_id", "label")
+            merges.append(materialize(merged))
+            between = lookup_ends(edges.frame, merges[-1]).where("src_label != dst_label")
+            ends = "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
+            edges.replace(between.selectExpr(*ends).distinct())
     return name_groups(graph.vertices(), follow_merges(merges), "component")
 
 
-def _trim(edges: LoopState) -> None:
+def _trim(edges: _ShrinkingEdges) -> None:
     """Drop the vertices that lack an in-edge or an out-edge, as they lie on no cycle."""
-    while before := edges.totals["edges"]:
-        ends = at_both_ends(edges.frame, leaves=(F.lit(True), F.lit(False)))
-        sides = ends.groupBy("vertex_id").agg(F.expr("some(leaves) AND some(NOT leaves) AS has_both"))
-        inner = materialize(sides.where("has_both").drop("has_both"))
-        edges.advance(lookup_ends(edges.frame, inner, "left_semi"), edges=F.count("*"))
-        if before - edges.totals["edges"] < _WORTHWHILE_TRIM * before:
+    while before := edges.count:
+        with edges.sized_pass():
+            ends = at_both_ends(edges.frame, leaves=(F.lit(True), F.lit(False)))
+            has_both = F.expr("some(leaves) AND some(NOT leaves) AS has_both")
+            inner = ends.groupBy("vertex_id").agg(has_both).where("has_both").drop("has_both")
+            edges.replace(lookup_ends(edges.frame, inner, "left_semi"))
+        if before - edges.count < _WORTHWHILE_TRIM * before:
             return
 
 
+def _leaps(labels: DataFrame) -> DataFrame:
+    """Offer each vertex its ancestor's ancestor and so on, which lets labels race along chains."""
+    leaps = old = labels.select("vertex_id", *(F.col(name).alias(f"old_{name}") for name in _LABELS))
+    for name in _LABELS:
+        onward = labels.selectExpr(f"vertex_id AS old_{name}", name)
+        leaps = lookup(leaps, onward, f"old_{name}", keys_from=old)
+    return leaps
+
+
 def _least_reachable(edges: DataFrame) -> DataFrame:
     """For each vertex, the least ``ancestor`` and the least ``descendant``, itself included."""
-    yes, no = F.lit(True), F.lit(False)
-    own = at_both_ends(edges).distinct().select("vertex_id", "vertex_id", "vertex_id", yes)
-    state = LoopState(own.toDF("vertex_id", *_LABELS, "changed"))
-    state.advance(state.frame, changed=F.count("*"))
-    least = [F.min(name).alias(name) for name in _LABELS]
-    improved = F.expr("min(ancestor) < min(old_ancestor) OR min(descendant) < min(old_descendant)")
-    with Router(both_ways(edges, is_forward=(yes, no))) as router:
+    own = (f"vertex_id AS {name}" for name in _LABELS)
+    state = LoopState(at_both_ends(edges).distinct().selectExpr("*", *own, "true AS changed"))
+    improved = "min(ancestor) < min(old_ancestor) OR min(descendant) < min(old_descendant)"
+    best = [*(F.min(name).alias(name) for name in _LABELS), F.expr(improved).alias("changed")]
+    changed = F.count_if("changed")
+    with routed(both_ways(edges, is_forward=(F.lit(True), F.lit(False)))) as router:
+        state.advance(state.frame, changed=changed)
         while state.totals["changed"]:
             offers = router.send(state.frame.where("changed")).selectExpr(
                 "dst AS vertex_id",
                 "if(is_forward, ancestor, NULL) AS ancestor",
                 "if(is_forward, NULL, descendant) AS descendant",
             )
-            # An ancestor's ancestor is an ancestor too, which lets labels leap along chains.
-            leaps = previous = state.frame.drop("changed").toDF("vertex_id", "old_ancestor", "old_descendant")
-            for name in _LABELS:
-                onward = state.frame.selectExpr(f"vertex_id AS old_{name}", name)
-                leaps = lookup(leaps, onward, f"old_{name}", keys_from=previous)
-            labels = leaps.unionByName(offers, allowMissingColumns=True).groupBy("vertex_id")
-            state.advance(labels.agg(*least, improved.alias("changed")), changed=F.count_if("changed"))
+            heard = _leaps(state.frame).unionByName(offers, allowMissingColumns=True)
+            state.advance(heard.groupBy("vertex_id").agg(*best), changed=changed)
     return state.frame.drop("changed")
 
 
@@ -99,18 +123,16 @@ def _strong_labels(simple_edges: DataFrame) -> DataFrame:
     remaining pieces are treated alike.
     """
     # The hash of a 64-bit id is one-to-one. Its random order keeps the pieces balanced.
-    edges = LoopState(simple_edges.select(*(F.xxhash64(end).alias(end) for end in ("src", "dst"))))
-    edges.advance(edges.frame, edges=F.count("*"))
+    edges = _ShrinkingEdges(simple_edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
     found = [edges.frame.limit(0).toDF("hash", "label")]
-    is_settled = F.col("ancestor") == F.col("descendant")
     _trim(edges)
-    while edges.totals["edges"]:
-        labels = _least_reachable(edges.frame)
-        found.append(labels.where(is_settled).select("vertex_id", "ancestor"))
-        alike = lookup_ends(edges.frame, labels.where(~is_settled)).where(
-            "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
-        )
-        edges.advance(alike.select("src", "dst"), edges=F.count("*"))
+    while edges.count:
+        with edges.sized_pass():
+            labels = _least_reachable(edges.frame)
+            found.append(labels.where("ancestor = descendant").select("vertex_id", "ancestor"))
+            unsettled = lookup_ends(edges.frame, labels.where("ancestor != descendant"))
+            alike = "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
+            edges.replace(unsettled.where(alike))
         _trim(edges)
     hashes = simple_edges.selectExpr("src AS vertex_id", "xxhash64(src) AS hash").distinct()
     return materialize(hashes.join(reduce(DataFrame.union, found), "hash").drop("hash"))

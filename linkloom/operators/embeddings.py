@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph, both_ways
-from linkloom.operators.routing import Router
-from linkloom.scratch import materialize
+from linkloom.operators.routing import routed
+from linkloom.scratch import checkpoint, materialize
 
 DIMENSIONS = 32
 
@@ -39,12 +39,12 @@ def page_embeddings(
     degrees = Graph.from_links(edges).with_vertices(graph.vertices()).degrees()
     vectors = materialize(degrees).selectExpr("vertex_id", "out_degree AS degree", *signs)
     parts = [_at_length(vectors, axes, step_weights[0])]
-    with Router(edges) as router:
+    with routed(edges) as router:
         for weight in step_weights[1:]:
             # A page divides its vector among its neighbors, so menu pages do not drown the rest.
             shares = vectors.selectExpr("vertex_id", *(f"{a} / degree AS {a}" for a in axes))
             heard = router.send(shares.where("degree > 0")).groupBy(F.col("dst").alias("vertex_id"))
-            vectors = materialize(heard.agg(F.count("*").alias("degree"), *sums))
+            vectors = checkpoint(heard.agg(F.count("*").alias("degree"), *sums)).frame
             parts.append(_at_length(vectors, axes, weight))
     blended = reduce(DataFrame.union, parts).groupBy("vertex_id").agg(*sums)
     embedding = F.array(*axes).cast("array<float>").alias("embedding")

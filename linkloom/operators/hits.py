@@ -5,15 +5,18 @@ iteration gives the in- and out-degrees. ``normalized_hits`` is Kleinberg's form
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
+from linkloom.loops import LoopState, repeat
 from linkloom.operators.graph import Graph, both_ways
-from linkloom.operators.routing import Router
+from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.scratch import LoopState, materialize, repeat
+from linkloom.scratch import materialize
 from linkloom.settings import ITERATIONS
 
 SCORES = ("authority_score", "hub_score")
@@ -46,16 +49,15 @@ def hits_step(graph: Graph, saved: DataFrame | None = None) -> DataFrame:
     return _sum_scores(lookup(edges, scores, "src", "left").fillna(1.0, list(SCORES)))
 
 
-class ScoreRouter(Router):
-    """The edges of a graph, laid out for the iterations that follow ``hits_step``."""
+@contextmanager
+def hits_steps(graph: Graph) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lay the graph out for a loop, and yield the function from one iteration to the next.
 
-    def __init__(self, graph: Graph):
-        edges = _two_way_edges(graph.merged_edges())
-        super().__init__(edges, keys_from=_two_way_edges(graph.edges()))
-
-    def step(self, scores: DataFrame) -> DataFrame:
-        """The iteration after ``scores``, which must cover every vertex that has an edge."""
-        return _sum_scores(self.send(scores))
+    That function needs scores for every vertex with an edge, as ``hits_step`` returns them.
+    """
+    edges = _two_way_edges(graph.merged_edges())
+    with routed(edges, keys_from=both_ways(graph.edges())) as router:
+        yield lambda scores: _sum_scores(router.send(scores))
 
 
 def _check_iterations(iterations: int) -> None:
@@ -66,8 +68,9 @@ def _check_iterations(iterations: int) -> None:
 def hits(graph: Graph, saved: DataFrame | None = None, iterations: int = ITERATIONS) -> DataFrame:
     """``authority_score`` and ``hub_score`` after a fixed number of iterations of ``hits_step``."""
     _check_iterations(iterations)
-    with ScoreRouter(graph) as router:
-        return repeat(hits_step(graph, saved), router.step, iterations - 1)
+    first = hits_step(graph, saved)
+    with hits_steps(graph) as step:
+        return repeat(first, step, iterations - 1)
 
 
 def _push(router: Router, scores: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def normalized_hits(graph: Graph, iterations: int = ITERATIONS) -> DataFrame:
     edges = materialize(graph.merged_edges())
     authorities = edges.groupBy("dst").agg(F.sum("weight").cast("double")).toDF("vertex_id", "score")
     state = LoopState(authorities)
-    with Router(edges) as forward, Router(Graph(edges).reversed().links) as backward:
+    with routed(edges) as forward, routed(Graph(edges).reversed().links) as backward:
         for done in range(1, iterations):
             if done % _RESCALE_EVERY == 0:
                 authorities = _store_at_unit_length(state, authorities)

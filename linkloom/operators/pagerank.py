@@ -5,19 +5,50 @@ With damping ``d``, ``N`` vertices and ``M`` the rank held by vertices without o
     rank(v) = (1 - d) / N + d * (M / N + sum of rank(u) / out_degree(u) over the edges u -> v)
 """
 
-from typing import NamedTuple, Self
+import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
+from linkloom.loops import LoopState, chain
 from linkloom.operators.graph import Graph
-from linkloom.operators.routing import Router
+from linkloom.operators.routing import Router, routed, with_loops
 from linkloom.operators.skew import lookup
-from linkloom.scratch import LoopState, materialize, materialize_with_totals
+from linkloom.scratch import materialize_with_totals
 from linkloom.settings import DAMPING, ITERATIONS
 
-_ITERATIONS_PER_CHECK = 5
+_ITERATIONS_PER_CHECK = 6
+
+
+@dataclass(frozen=True)
+class RankOptions:
+    """The parameters of the formula.
+
+    Attributes:
+        damping: the chance that the surfer follows a link.
+        vertex_count: a fixed N, in place of the graph's own.
+        keep_isolated: if false, a vertex without any edge counts in the first iteration's
+            dangling mass and then leaves the run. Ranks then sum to less than 1.
+    """
+
+    damping: float = DAMPING
+    vertex_count: int | None = None
+    keep_isolated: bool = True
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping < 1:
+            raise ValueError(f"damping must be at least 0 and less than 1, not {self.damping}")
+        if self.vertex_count is not None and self.vertex_count < 1:
+            raise ValueError(f"vertex_count must be positive, not {self.vertex_count}")
+
+
+STANDARD = RankOptions()
 
 
 class RankStart(NamedTuple):
@@ -37,12 +68,6 @@ class StepReport(NamedTuple):
     total_rank: float
 
 
-def check_damping(damping: float) -> None:
-    """Reject a damping factor for which ranks do not settle."""
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and less than 1, not {damping}")
-
-
 def _is_dangling() -> Column:
     return F.col("out_degree") == 0
 
@@ -70,133 +95,118 @@ def dangling_mass(graph: Graph, saved: DataFrame | None = None) -> DataFrame:
     )
 
 
-def starting_ranks(
-    graph: Graph, saved: DataFrame | None = None, vertex_count: int | None = None
-) -> RankStart:
+def _starting_ranks(graph: Graph, saved: DataFrame | None, options: RankOptions) -> RankStart:
     """Start every vertex at its ``saved`` rank, or at 1/N if it has none; nothing is rescaled."""
-    if vertex_count is not None and vertex_count < 1:
-        raise ValueError(f"vertex_count must be positive, not {vertex_count}")
-    count = F.count("*") if vertex_count is None else F.lit(vertex_count)
-    stored, totals = materialize_with_totals(
+    count = F.count("*") if options.vertex_count is None else F.lit(options.vertex_count)
+    ranks, totals = materialize_with_totals(
         _with_saved_ranks(graph, saved), vertices=F.count("*"), mass=_mass(_is_dangling(), count)
     )
-    vertex_count = vertex_count or max(totals["vertices"], 1)
-    return RankStart(stored.fillna({"rank_score": 1 / vertex_count}), vertex_count, totals["mass"])
+    vertex_count = options.vertex_count or max(totals["vertices"], 1)
+    if not options.keep_isolated:
+        ranks = ranks.where("out_degree + in_degree > 0")
+    ranks = ranks.select("vertex_id", "rank_score", "out_degree")
+    return RankStart(ranks.fillna({"rank_score": 1 / vertex_count}), vertex_count, totals["mass"])
 
 
-def link_shares(ranks: DataFrame) -> DataFrame:
-    """The ``share`` of its rank that a vertex passes along each of its out-edges."""
-    return ranks.where("out_degree > 0").selectExpr("vertex_id", "rank_score / out_degree AS share")
+class _Update:
+    """Turns the ranks sent along edges and loops into ``base + damping * incoming``."""
 
+    def __init__(self, damping: float):
+        self._damping = damping
+        self._received = (
+            F.expr("coalesce(sum(weight * rank_score / greatest(out_degree, 1)), 0) AS incoming"),
+            F.expr("max(if(src = dst, rank_score, NULL)) AS old_score"),
+            F.expr("max(if(src = dst, out_degree, NULL)) AS out_degree"),
+        )
 
-def _next_ranks(ranks: DataFrame, sent: DataFrame, base: float, damping: float) -> DataFrame:
-    """Move ``rank_score`` to ``old_score``, and add ``incoming`` and the new ``rank_score``."""
-    incoming = sent.groupBy("dst").agg(F.expr("sum(share * weight)")).toDF("vertex_id", "incoming")
-    received = F.expr("coalesce(incoming, 0)")
-    return ranks.join(incoming, "vertex_id", "left").withColumns(
-        {
-            "old_score": F.col("rank_score"),
-            "incoming": received,
-            "rank_score": received * damping + base,
-        }
-    )
+    def __call__(self, sent: DataFrame, base: float) -> DataFrame:
+        rank_score = f"{base:.17e} + {self._damping:.17e} * incoming AS rank_score"
+        received = sent.groupBy("dst").agg(*self._received)
+        return received.selectExpr(
+            "dst AS vertex_id", rank_score, "out_degree", "old_score", "incoming"
+        )
 
 
-def _base_rank(mass: float, vertex_count: int, damping: float) -> float:
+def _jump_rank(mass: float, vertex_count: int, damping: float) -> float:
     return (1 - damping + damping * mass) / vertex_count
 
 
-def rank_step(graph: Graph, saved: DataFrame | None = None, damping: float = DAMPING) -> DataFrame:
+def rank_step(
+    graph: Graph, saved: DataFrame | None = None, options: RankOptions = STANDARD
+) -> DataFrame:
     """One iteration in detail: each vertex's ``old_score``, ``incoming`` and ``rank_score``."""
-    check_damping(damping)
-    ranks, vertex_count, mass = starting_ranks(graph, saved)
-    shares = link_shares(ranks).withColumnRenamed("vertex_id", "src")
-    sent = lookup(graph.edges(), shares, "src")
-    stepped = _next_ranks(ranks, sent, _base_rank(mass, vertex_count, damping), damping)
+    ranks, vertex_count, mass = _starting_ranks(graph, saved, options)
+    sent = lookup(with_loops(graph.edges(), ranks), ranks.withColumnRenamed("vertex_id", "src"), "src")
+    stepped = _Update(options.damping)(sent, _jump_rank(mass, vertex_count, options.damping))
     return stepped.select("vertex_id", "old_score", "incoming", "rank_score")
 
 
 class RankRun:
-    """A PageRank computation that is advanced one iteration at a time.
-
-    Each iteration is stored in the checkpoint folder, and the dangling mass for the next one is
-    summed during that write. Use it in a ``with`` block.
+    """A PageRank computation that is advanced one iteration at a time; see ``rank_run``.
 
-    Args:
-        saved: ``vertex_id, rank_score`` rows to start from, in place of 1/N.
-        vertex_count: a fixed N, in place of the graph's own.
-        keep_isolated: if false, a vertex without any edge counts in the first iteration's
-            dangling mass and then leaves the run. Ranks then sum to less than 1.
+    An iteration is one shuffle and one checkpoint, during which the next dangling mass is summed.
     """
 
-    def __init__(
-        self,
-        graph: Graph,
-        saved: DataFrame | None = None,
-        *,
-        damping: float = DAMPING,
-        vertex_count: int | None = None,
-        keep_isolated: bool = True,
-    ):
-        check_damping(damping)
-        self.start, self.vertex_count, self._mass = starting_ranks(graph, saved, vertex_count)
-        self._damping = damping
-        ranks = self.start if keep_isolated else self.start.where("out_degree + in_degree > 0")
-        self._state = LoopState(ranks.select("vertex_id", "rank_score", "out_degree"))
-        self._router = Router(graph.merged_edges(), keys_from=graph.edges())
-        change = F.abs(F.col("rank_score") - F.col("old_score"))
+    def __init__(self, start: RankStart, router: Router, damping: float):
+        self.start, self._vertex_count, self._mass = start
+        self._router, self._damping = router, damping
+        self._update = _Update(damping)
+        self._state = LoopState(self.start)
         self._totals = {
-            "next_mass": total(F.when(_is_dangling(), F.col("rank_score"))),
-            "total_change": total(change),
-            "max_change": F.coalesce(F.max(change), F.lit(0.0)),
-            "total_rank": total("rank_score"),
+            "next_mass": F.expr("sum(if(out_degree = 0, rank_score, 0))"),
+            "total_change": F.expr("sum(abs(rank_score - old_score))"),
+            "max_change": F.expr("max(abs(rank_score - old_score))"),
+            "total_rank": F.expr("sum(rank_score)"),
         }
 
     @property
     def ranks(self) -> DataFrame:
         """The current ``vertex_id, rank_score, out_degree``; readable until the next step."""
-        return self._state.frame
+        return self._state.frame.select("vertex_id", "rank_score", "out_degree")
 
     def step(self) -> StepReport:
         """Run one iteration."""
-        sent = self._router.send(link_shares(self.ranks))
-        base = _base_rank(self._mass, self.vertex_count, self._damping)
-        stepped = _next_ranks(self.ranks, sent, base, self._damping)
-        self._state.advance(stepped, drop=("old_score", "incoming"), **self._totals)
-        totals = dict(self._state.totals)
+        base = _jump_rank(self._mass, self._vertex_count, self._damping)
+        self._state.advance(self._update(self._router.send(self._state.frame), base), **self._totals)
+        totals = {name: value or 0.0 for name, value in self._state.totals.items()}
         used_mass, self._mass = self._mass, totals.pop("next_mass")
         return StepReport(used_mass, **totals)
 
-    def __enter__(self) -> Self:
-        return self
 
-    def __exit__(self, *_exception: object) -> None:
-        self._router.close()
+def _routed_with_loops(graph: Graph, ranks: DataFrame) -> AbstractContextManager[Router]:
+    return routed(with_loops(graph.merged_edges(), ranks), keys_from=graph.links)
+
+
+@contextmanager
+def rank_run(
+    graph: Graph, saved: DataFrame | None = None, options: RankOptions = STANDARD
+) -> Iterator[RankRun]:
+    """Set up a run from 1/N, or from ``saved`` rows of ``vertex_id, rank_score`` where they exist."""
+    start = _starting_ranks(graph, saved, options)
+    with _routed_with_loops(graph, start.ranks) as router:
+        yield RankRun(start, router, options.damping)
 
 
 def pagerank(
     graph: Graph,
     saved: DataFrame | None = None,
-    *,
     iterations: int = ITERATIONS,
-    damping: float = DAMPING,
-    vertex_count: int | None = None,
-    keep_isolated: bool = True,
+    options: RankOptions = STANDARD,
 ) -> DataFrame:
-    """Each vertex's ``rank_score`` after a fixed number of iterations; see ``RankRun``."""
-    with RankRun(
-        graph, saved, damping=damping, vertex_count=vertex_count, keep_isolated=keep_isolated
-    ) as run:
+    """Each vertex's ``rank_score`` after a fixed number of iterations."""
+    with rank_run(graph, saved, options) as run:
         for _ in range(iterations):
             run.step()
-    return run.ranks.select("vertex_id", "rank_score")
+    return run.ranks.drop("out_degree")
 
 
-def pagerank_until_stable(graph: Graph, tolerance: float, damping: float = DAMPING) -> DataFrame:
+def pagerank_until_stable(
+    graph: Graph, tolerance: float, options: RankOptions = STANDARD
+) -> DataFrame:
     """Iterate until the absolute changes sum to less than ``tolerance``; adds ``iterations``."""
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
-    with RankRun(graph, damping=damping) as run:
+    with rank_run(graph, options=options) as run:
         iterations = 1
         while run.step().total_change >= tolerance:
             iterations += 1
@@ -204,53 +214,39 @@ def pagerank_until_stable(graph: Graph, tolerance: float, damping: float = DAMPI
 
 
 def convergence_report(
-    graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING
+    graph: Graph, iterations: int = ITERATIONS, options: RankOptions = STANDARD
 ) -> DataFrame:
     """One row per ``iteration``, from 0, with the fields of its ``StepReport``."""
-    with RankRun(graph, damping=damping) as run:
-        rows = [(iteration, *run.step()) for iteration in range(iterations)]
-    schema = ", ".join(["iteration int", *(f"{name} double" for name in StepReport._fields)])
-    return graph.links.sparkSession.createDataFrame(rows, schema)
-
-
-def transition_edges(graph: Graph) -> DataFrame:
-    """One row per linked pair, with the ``chance`` that a surfer at ``src`` picks ``dst``."""
-    edges = materialize(graph.merged_edges())
-    degrees = edges.groupBy("src").agg(F.sum("weight").alias("out_degree"))
-    return lookup(edges, degrees, "src").selectExpr("src", "dst", "weight / out_degree AS chance")
+    with rank_run(graph, options=options) as run:
+        rows = [{"iteration": number, **run.step()._asdict()} for number in range(iterations)]
+    fields = [("iteration", pa.int32()), *((name, pa.float64()) for name in StepReport._fields)]
+    return graph.links.sparkSession.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
 
 
 def pagerank_within(
-    graph: Graph, error: float, earlier: DataFrame | None = None, damping: float = DAMPING
+    graph: Graph, error: float | None, earlier: DataFrame | None = None, damping: float = DAMPING
 ) -> DataFrame:
     """Ranks that sum to 1 and are each within the relative ``error`` of their limit.
 
-    The limit is proportional to the solution of ``visits = 1 + damping * incoming visits``, which
-    needs no dangling mass and so no pause between iterations. If one iteration moves no vertex's
-    visits by more than c, each is within the share c of its limit. ``earlier`` ranks of a similar
-    graph only serve to get there sooner.
+    The dangling mass only scales the limit, so it is held fixed and iterations follow each other
+    without a pause. Once one of them moves no rank by more than c times what jumps alone bring,
+    every rank is within the share c of its limit. ``earlier`` ranks serve to get there sooner.
+    With an ``error`` of None, they are only touched up by a few iterations.
     """
-    check_damping(damping)
-    if error <= 0:
+    if error is not None and error <= 0:
         raise ValueError(f"error must be positive, not {error}")
-    state = LoopState(graph.vertices().withColumn("visits", F.lit(1.0)))
-    if earlier is not None:
-        # The least rank is about what a vertex gets from jumps alone, which is one visit.
-        least = earlier.agg(F.min("rank_score")).first()[0] or 1.0
-        visits = F.coalesce(F.col("rank_score") / least, "visits").alias("visits")
-        state = LoopState(state.frame.join(earlier, "vertex_id", "left").select("vertex_id", visits))
-    # An edge without a chance from each vertex to itself keeps it in the state and reports back.
-    loops = graph.vertices().selectExpr("vertex_id AS src", "vertex_id AS dst", "NULL AS chance")
-    visits = (total(F.col("visits") * F.col("chance")) * damping + 1).alias("visits")
-    before = F.max(F.when(F.col("chance").isNull(), F.col("visits"))).alias("before")
-    totals = {"change": F.max(F.abs(F.col("visits") - F.col("before"))), "visits": F.sum("visits")}
-    with Router(materialize(transition_edges(graph).union(loops))) as router:
-        # Scaling to a sum of 1 can double the error.
-        while not state.totals or (state.totals["change"] or 0) > error / (2 + error):
-            frame = state.frame
-            for _ in range(_ITERATIONS_PER_CHECK):
-                sent = router.send(frame.select("vertex_id", "visits"))
-                frame = sent.groupBy(F.col("dst").alias("vertex_id")).agg(visits, before)
-            state.advance(frame, drop=["before"], **totals)
-    rank_score = F.col("visits") / F.lit(state.totals["visits"])
+    ranks, vertex_count, mass = _starting_ranks(graph, earlier, RankOptions(damping))
+    base, update = _jump_rank(mass, vertex_count, damping), _Update(damping)
+    # Scaling to a sum of 1 can double the error.
+    allowed_change = math.inf if error is None else base * error / (2 + error)
+    totals = {"change": F.expr("max(abs(rank_score - old_score))"), "rank": F.sum("rank_score")}
+    state = LoopState(ranks)
+
+    def step(current: DataFrame) -> DataFrame:
+        return update(router.send(current), base)
+
+    with _routed_with_loops(graph, ranks) as router:
+        while not state.totals or (state.totals["change"] or 0) > allowed_change:
+            state.advance(chain(state.frame, step, _ITERATIONS_PER_CHECK), **totals)
+    rank_score = F.col("rank_score") / F.lit(state.totals["rank"])
     return state.frame.select("vertex_id", rank_score.alias("rank_score"))

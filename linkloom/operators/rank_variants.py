@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
+from linkloom.loops import repeat
 from linkloom.operators.graph import Graph, at_both_ends
-from linkloom.operators.pagerank import check_damping, pagerank, transition_edges
-from linkloom.operators.routing import Router
+from linkloom.operators.pagerank import pagerank
+from linkloom.operators.routing import routed
 from linkloom.operators.skew import lookup, lookup_ends, profile_keys
-from linkloom.scratch import materialize, materialize_with_totals, repeat
+from linkloom.scratch import materialize, materialize_with_totals
 from linkloom.settings import DAMPING, ITERATIONS
 
 
+def _transitions(graph: Graph) -> DataFrame:
+    """One row per linked pair, with the ``chance`` that a surfer at ``src`` picks ``dst``."""
+    degrees = graph.edges().groupBy("src").agg(F.sum("weight").alias("out_degree"))
+    edges = lookup(graph.merged_edges(), degrees, "src", keys_from=graph.edges())
+    return edges.selectExpr("src", "dst", "weight / out_degree AS chance")
+
+
 def seeded_pagerank(
     graph: Graph,
     seeds: DataFrame,
@@ -24,7 +32,6 @@ def seeded_pagerank(
     ``seeds`` holds distinct ``group, vertex_id`` rows, all of them vertices. Only the vertices
     that a group's surfer can have reached get a ``rank_score``; each group's ranks sum to 1.
     """
-    check_damping(damping)
     seeds = materialize(seeds.select(group, "vertex_id"))
     sizes = materialize(seeds.groupBy(group).agg(F.count("*").alias("size")))
     groups = profile_keys(seeds, group)
@@ -43,7 +50,7 @@ def seeded_pagerank(
         received = sent.groupBy(group, "dst").agg(F.expr("sum(rank_score * chance)") * damping)
         return received.toDF(group, "vertex_id", "rank_score")
 
-    with Router(transition_edges(graph), keys_from=graph.edges()) as router:
+    with routed(_transitions(graph), keys_from=graph.edges()) as router:
         nothing_yet = seeds.withColumn("rank_score", F.lit(0.0))
         followed = repeat(nothing_yet, follow_links, iterations, store_every=1)
     ranks = with_jumps(followed).groupBy(group, "vertex_id")

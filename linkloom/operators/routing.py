@@ -1,58 +1,70 @@
 """Sending values along edges, the step that every iterative graph method repeats."""
 
-import math
-from collections.abc import Sequence
-from typing import Self
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from linkloom import settings
-from linkloom.operators.skew import SALT, profile_keys
+from linkloom.loops import fixed_partitions
+from linkloom.operators.skew import KeyProfile, profile_keys
 
 
-def pin_layout(frame: DataFrame, keys: list[str], rows: int) -> DataFrame:
-    """Cache ``frame`` partitioned and sorted by ``keys``, so that joins on them never move it."""
-    spark = frame.sparkSession
-    wanted = math.ceil(rows / settings.rows_per_task(spark))
-    partitions = max(1, min(wanted, settings.shuffle_partitions(spark)))
-    return frame.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+@contextmanager
+def pinned(frame: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache ``frame`` partitioned and sorted by ``keys``, so that joins on them never move it.
+
+    A lost executor costs only its share of the cache, which is rebuilt from the input.
+    """
+    partitions = settings.shuffle_partitions(frame.sparkSession)
+    cached = frame.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
 
 
+@dataclass(frozen=True)
 class Router:
-    """Distinct ``src, dst`` edges, laid out once for any number of joins on their source.
+    """Edges that are laid out for any number of joins on their source."""
+
+    edges: DataFrame
+    sources: KeyProfile
+    keys: list[str]
+
+    def send(self, state: DataFrame) -> DataFrame:
+        """Every edge that leaves a ``vertex_id`` of ``state``, with that row's other columns."""
+        senders = self.sources.replicate(state.withColumnRenamed("vertex_id", "src"))
+        return self.edges.join(senders, self.keys)
+
 
-    An iteration then shuffles only per-vertex state and partly aggregated messages. The edges
-    of a hot source are spread over many tasks. A lost executor costs only its share of the
-    cache, which is rebuilt from the input. Use it in a ``with`` block to release the cache.
+@contextmanager
+def routed(
+    edges: DataFrame, *, within: Sequence[str] = (), keys_from: DataFrame | None = None
+) -> Iterator[Router]:
+    """Lay out distinct ``src, dst`` edges for a loop, under ``fixed_partitions``.
+
+    The edges never move again. An iteration shuffles only its messages, and those for a hot
+    target are summed up first. The edges of a hot source are spread over many tasks.
 
     Args:
         within: columns that split the edges into separate graphs; states carry them too.
         keys_from: a table with the same sources that is cheaper to scan than ``edges``.
     """
-
-    def __init__(
-        self, edges: DataFrame, *, within: Sequence[str] = (), keys_from: DataFrame | None = None
+    sources = profile_keys(edges if keys_from is None else keys_from, "src")
+    keys = [*sources.join_columns, *within]
+    with (
+        fixed_partitions(edges.sparkSession, sources.rows),
+        pinned(sources.salt(edges, "dst"), keys) as laid_out,
     ):
-        self._sources = profile_keys(edges if keys_from is None else keys_from, "src")
-        self._keys = [*self._sources.join_columns, *within]
-        self._edges = pin_layout(self._sources.salt(edges, "dst"), self._keys, self.edge_count)
+        yield Router(laid_out, sources, keys)
 
-    @property
-    def edge_count(self) -> int:
-        """The number of rows that were profiled."""
-        return self._sources.rows
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Every edge that leaves a ``vertex_id`` of ``state``, with that row's other columns."""
-        senders = self._sources.replicate(state.withColumnRenamed("vertex_id", "src"))
-        return self._edges.join(senders, self._keys).drop(SALT)
+def with_loops(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Add an edge from each vertex to itself, whose other columns are null.
 
-    def close(self) -> None:
-        """Release the cached edges."""
-        self._edges.unpersist()
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_exception: object) -> None:
-        self.close()
+    Along these a vertex sends itself what it has to remember, which saves a second join.
+    """
+    loops = vertices.selectExpr("vertex_id AS src", "vertex_id AS dst")
+    return edges.unionByName(loops, allowMissingColumns=True)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import urls
 from linkloom.functions.columns import rows_of
+from linkloom.loops import repeat
 from linkloom.operators.graph import Graph
-from linkloom.operators.routing import Router
+from linkloom.operators.routing import routed
 from linkloom.operators.score_reports import METRICS
-from linkloom.scratch import repeat
 
 # A HyperLogLog sketch with 2^k registers has a standard error of 1.04 / sqrt(2^k).
 HOST_SKETCH_BITS = 14
@@ -78,7 +78,7 @@ def supporter_counts(graph: Graph, max_distance: int) -> DataFrame:
         count = F.greatest(F.hll_sketch_estimate("sketch"), F.array_max("counts"))
         return merged.withColumn("counts", F.array_append("counts", count))
 
-    with Router(graph.simple_edges(), keys_from=graph.edges()) as router:
+    with routed(graph.simple_edges(), keys_from=graph.edges()) as router:
         start = graph.vertices().groupBy("vertex_id").agg(own, empty)
         state = repeat(start, widen, max_distance, store_every=1)
     counts = state.select("vertex_id", F.posexplode("counts").alias("distance", "supporters"))

@@ -9,18 +9,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType, TimestampType
 
 from linkloom import settings
-from linkloom.scratch import materialize_with_totals
+from linkloom.scratch import estimated_bytes, materialize_with_totals
 
 SALT = "_salt"
 
 # A key beyond this many holds under 0.1% of the rows, and is joined like any ordinary key.
 MAX_HOT_KEYS = 1000
 
+# The pieces of a hot key land on tasks at random, so many small ones balance best.
+_PIECES_PER_SHARE = 8
+
 
 def _repeatable_columns(frame: DataFrame) -> list[str]:
     """The columns to derive a salt from, so that a retried task sends its rows where it did before.
@@ -81,20 +84,19 @@ def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
     """Count the rows of ``frame`` and find the keys that would overload a task."""
     spark = frame.sparkSession
     floor, tasks = settings.rows_per_task(spark), settings.shuffle_partitions(spark)
-    observation = Observation()
+    is_total = F.col("hash").isNull()
     largest = (
-        frame.groupBy(F.xxhash64(*key).alias("hash"))
+        frame.select(F.xxhash64(*key).alias("hash"))
+        .rollup("hash")
         .agg(F.count("*").alias("rows"))
-        .observe(observation, F.sum("rows").alias("rows"))
-        .where(F.col("rows") > floor)
-        .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
+        .where(is_total | (F.col("rows") > floor))
+        .orderBy(is_total.desc(), F.desc("rows"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    rows = observation.get["rows"] or 0
+    rows = largest[0].rows if largest else 0
     tolerated = max(floor, rows / tasks / 2)
-    hot = [found for found in largest if found.rows > tolerated]
-    # Salted keys land on tasks at random, so several small pieces per task balance best.
-    ways = 4 * math.ceil(hot[0].rows / tolerated) if hot else 1
+    hot = [found for found in largest[1:] if found.rows > tolerated]
+    ways = _PIECES_PER_SHARE * math.ceil(hot[0].rows / tolerated) if hot else 1
     hashes = tuple(found.hash for found in hot)
     return KeyProfile(frame.select(*key).schema, rows, hashes, ways)
 
@@ -102,7 +104,7 @@ def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return threshold > 0 and estimated_bytes(frame) <= threshold
 
 
 def lookup(
@@ -122,7 +124,7 @@ def lookup(
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join.")
     columns = [key] if isinstance(key, str) else list(key)
     keys = facts if keys_from is None else keys_from
-    if is_small(table) or is_small(keys):
+    if settings.shuffle_partitions(facts.sparkSession) == 1 or is_small(table) or is_small(keys):
         return facts.join(table, columns, how)
     return profile_keys(keys, *columns).join(facts, table, how)
 

@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
@@ -63,6 +63,16 @@ def link_features(graph: Graph, verdicts: DataFrame) -> DataFrame:
     return described.select("vertex_id", "is_spam", F.array(*_TRAITS, *means).alias("features"))
 
 
+def _fit_scorer(examples: DataFrame) -> Column:
+    """Fit a logistic regression and return its prediction as an expression over ``features``."""
+    labelled = examples.select(
+        array_to_vector(F.col("features")).alias("features"), F.expr("double(is_spam) AS label")
+    )
+    model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(labelled)
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def spam_scores(graph: Graph, reviews: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the reviews before ``cutoff`` and give every vertex a ``spam_score`` in [0, 1].
 
@@ -74,10 +84,7 @@ def spam_scores(graph: Graph, reviews: DataFrame, cutoff: datetime) -> DataFrame
     )
     is_training = F.col("is_spam").isNotNull()
     if 0 < counts["spam"] < counts["judged"]:
-        pages = pages.withColumn("features", array_to_vector(F.col("features")))
-        examples = pages.where(is_training).withColumn("label", F.col("is_spam").cast("double"))
-        pages = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(examples).transform(pages)
-        score = vector_to_array(F.col("probability"))[1]
+        score = _fit_scorer(pages.where(is_training))
     else:
         score = F.lit((counts["spam"] + 1) / (counts["judged"] + 2))
     return pages.select("vertex_id", is_training.alias("is_training"), score.alias("spam_score"))

@@ -103,24 +103,33 @@ def _best_copies(rated: DataFrame, length: int) -> DataFrame:
     return lookup(wanted, offered, "slot").select("src", "dst", "copy_rate")
 
 
-def suggest_links(link_edges: DataFrame, cutoff: datetime, length: int) -> DataFrame:
-    """Each page's best new targets, ``src, position, dst, score``, from links before ``cutoff``."""
-    known = materialize(first_seen(link_edges.where(F.col("seen_at") < cutoff)))
-    # Size classes are logarithmic, so there are at most a few thousand kinds for any graph.
-    rates = F.broadcast(learn_rates(known))
-    rated = _describe(known).join(rates, _KIND, "left").fillna(0.0, ["answer_rate", "copy_rate"])
-    answers = rated.selectExpr("dst AS src", "src AS dst", "answer_rate AS score")
+def best_new_links(rated: DataFrame, length: int) -> DataFrame:
+    """The exact top lists that follow from known links with their degrees and rates."""
+    answerable = rated.where(F.col("dst_out_degree") > 0)
     candidates = (
-        answers.union(_best_copies(rated, length))
+        answerable.selectExpr("dst AS src", "src AS dst", "answer_rate AS score")
+        .union(_best_copies(rated, length))
         .groupBy("src", "dst")
         .agg(F.max("score").alias("score"))
         .where(F.col("src") != F.col("dst"))
-        .join(known, ["src", "dst"], "left_anti")
+        .join(rated, ["src", "dst"], "left_anti")
     )
     best = top_rows_per_group(candidates, ["src"], [F.desc("score"), "dst"], length)
     return best.select("src", "position", "dst", "score")
 
 
+def suggest_links(link_edges: DataFrame, cutoff: datetime, length: int) -> DataFrame:
+    """The best new targets, ``src, position, dst, score``, of each page that has links.
+
+    Only what was seen before ``cutoff`` is used.
+    """
+    known = materialize(first_seen(link_edges.where(F.col("seen_at") < cutoff)))
+    # Size classes are logarithmic, so there are at most a few thousand kinds for any graph.
+    rates = F.broadcast(learn_rates(known))
+    rated = _describe(known).join(rates, _KIND, "left").fillna(0.0, ["answer_rate", "copy_rate"])
+    return best_new_links(rated, length)
+
+
 def suggestion_recall(suggestions: DataFrame, link_edges: DataFrame, cutoff: datetime) -> DataFrame:
     """One row: how many ``future_links`` could be foreseen, and the share that was ``suggested``."""
     links = materialize(first_seen(link_edges))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from linkloom import settings
 from linkloom.functions.columns import total
 from linkloom.operators.graph import Graph, at_both_ends, both_ways
-from linkloom.operators.routing import Router
+from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.scratch import LoopState, materialize, materialize_with_totals
+from linkloom.scratch import checkpoint, materialize
 
 # Most of a web graph lies within a few clicks, so the spent edges are dropped this often.
 _STEPS_PER_PHASE = 4
@@ -41,38 +41,44 @@ def _double_hops(paths: DataFrame, hops: int, budget: int) -> DataFrame | None:
     return paths.unionByName(longer).groupBy("search", "src", "dst").agg(F.min("hops").alias("hops"))
 
 
+def _spread(router: Router, frontier: DataFrame) -> list[DataFrame]:
+    """The vertices that each of the next few steps reaches first; fewer steps if they run out."""
+    steps = [frontier]
+    for _ in range(_STEPS_PER_PHASE):
+        heard = router.send(steps[-1]).groupBy("dst", "search").agg(F.expr("min(depth + hops)"))
+        seen = reduce(DataFrame.unionByName, steps)
+        found = heard.toDF("vertex_id", "search", "depth").join(seen, ["vertex_id", "search"], "anti")
+        stored = checkpoint(found, size=F.count("*"))
+        if not stored.totals["size"]:
+            break
+        steps.append(stored.frame)
+    return steps[1:]
+
+
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Run several breadth-first searches at once: ``search, vertex_id, depth`` for all they reach.
+    """Run several breadth-first searches at once: ``vertex_id, search, depth`` for all they reach.
 
     ``edges`` holds distinct ``search, src, dst`` rows and ``starts`` holds ``search, vertex_id``.
     After every few steps the edges into reached vertices are dropped, and the sparse remainder
     gets shortcuts, so that a long chain of pages takes far fewer steps than it has links.
     """
-    frontier = materialize(starts.select("search", "vertex_id", F.lit(0).alias("depth")))
-    paths, hops = LoopState(edges.withColumn("hops", F.lit(1))), 1
+    reached = [materialize(starts.selectExpr("vertex_id", "search", "0 AS depth"))]
+    paths, hops = edges.withColumn("hops", F.lit(1)), 1
     budget = settings.rows_per_task(edges.sparkSession)
-    phases, excluded = [frontier], [frontier]
     while True:
-        levels = []
-        with Router(paths.frame, within=["search"]) as router:
-            budget = max(budget, router.edge_count)
-            for _ in range(_STEPS_PER_PHASE):
-                found = router.send(frontier).groupBy("search", "dst").agg(F.expr("min(depth + hops)"))
-                found = found.toDF(*frontier.columns)
-                if seen := excluded + levels:
-                    found = found.join(reduce(DataFrame.union, seen), ["search", "vertex_id"], "anti")
-                frontier, totals = materialize_with_totals(found, size=F.count("*"))
-                if not totals["size"]:
-                    return reduce(DataFrame.union, phases + levels)
-                levels.append(frontier)
-        reached = reduce(DataFrame.union, excluded + levels).selectExpr("search", "vertex_id AS dst")
-        paths.advance(lookup(paths.frame, reached, ["search", "dst"], "left_anti"))
-        phases, excluded = phases + levels, []
+        frontier = reached[-1]
+        with routed(paths, within=["search"]) as router:
+            steps = _spread(router, frontier)
+        reached += steps
+        if len(steps) < _STEPS_PER_PHASE:
+            return reduce(DataFrame.unionByName, reached)
+        spent = reduce(DataFrame.unionByName, steps, frontier).withColumnRenamed("vertex_id", "dst")
+        paths = materialize(lookup(paths, spent, ["dst", "search"], "left_anti"))
+        budget = max(budget, router.sources.rows)
         for _ in range(_DOUBLINGS_PER_PHASE):
-            if (doubled := _double_hops(paths.frame, hops, budget)) is None:
+            if (doubled := _double_hops(paths, hops, budget)) is None:
                 break
-            paths.advance(doubled)
-            hops *= 2
+            paths, hops = materialize(doubled), hops * 2
 
 
 def click_depth(graph: Graph, start: DataFrame) -> DataFrame:

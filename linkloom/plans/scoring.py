@@ -55,8 +55,8 @@ def rank_fixed_vertex_count(
     spark: SparkSession, tables: str, *, vertex_count: int = HISTORIC_VERTEX_COUNT
 ) -> DataFrame:
     """Rank on the scale of earlier runs: a fixed page count, and no isolated pages."""
-    graph = Tables(spark, tables).graph()
-    return pagerank.pagerank(graph, vertex_count=vertex_count, keep_isolated=False)
+    options = pagerank.RankOptions(vertex_count=vertex_count, keep_isolated=False)
+    return pagerank.pagerank(Tables(spark, tables).graph(), options=options)
 
 
 def rank_until_converged(spark: SparkSession, tables: str, *, tolerance: float = 1e-6) -> DataFrame:

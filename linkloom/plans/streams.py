@@ -60,8 +60,9 @@ def stream_link_bursts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_rank_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish fresh ranks after each delivery of edges."""
+    """Publish fresh ranks after each delivery of edges, and settle them after the last."""
     output = scratch.new_folder(spark, "stream")
     for inbox in replay(Tables(spark, tables), "link_edges"):
-        edges.keep_ranks_current(spark, inbox, output)
+        edges.keep_ranks_current(spark, inbox, output, settle=False)
+    edges.settle_ranks(spark, output)
     return edges.rank_table(spark, output).read()

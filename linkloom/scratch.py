@@ -1,14 +1,16 @@
-"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+"""Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
 
-Lineage is cut by writing Parquet and reading it back. Such a table outlives any executor, lets
-later steps read only the columns they need, and tells the optimizer its true size.
+Both ways of cutting lineage outlive any executor. ``materialize`` writes Parquet, so later steps
+read only the columns they need and the optimizer knows the true size. ``checkpoint`` keeps the
+partitioning, which saves a loop one shuffle in every iteration.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,30 +19,36 @@ from linkloom.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ABSURD_BYTES = 10**300
+
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _ensure_shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
-    return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_DIR, None)
+        if configured is None and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linkloom-"))
+    return (spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()).rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path inside the shared folder."""
-    path = f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+def _made_here(path: str) -> str:
     if (made := _folders_in_scope.get()) is not None:
         made.append(path)
     return path
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Return an unused path inside the shared folder."""
+    application = spark.sparkContext.applicationId
+    return _made_here(f"{_ensure_shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}")
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``new_folder`` handed out in this run."""
+    """Remove a folder that this module made in this run."""
     system, location = folders.locate(spark, path)
     system.delete(location, True)
 
@@ -61,62 +69,60 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _remove_own(spark, path)
 
 
-def _store(
-    frame: DataFrame, path: str, totals: dict[str, Column], drop: Sequence[str] = ()
-) -> tuple[DataFrame, dict[str, Any]]:
-    # The totals are taken in the writing stage, where Spark counts a retried task only once.
-    observation = Observation()
-    if totals:
-        frame = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    if drop:
-        frame = frame.drop(*drop)
-    frame.write.parquet(path)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return stored, observation.get if totals else {}
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``frame``."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return the stored copy."""
-    return materialize_with_totals(frame)[0]
+@dataclass(frozen=True)
+class Stored:
+    """A computed table, with the whole-table aggregates that were taken while it was written."""
 
+    frame: DataFrame
+    totals: dict[str, Any]
+    _folder: str
 
-def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Store ``frame`` and evaluate the named whole-table aggregates in the same pass."""
-    return _store(frame, new_folder(frame.sparkSession, "table"), totals)
+    def discard(self) -> None:
+        """Remove the table's files."""
+        _remove_own(self.frame.sparkSession, self._folder)
 
 
-class LoopState:
-    """The table that a loop carries forward; only its newest version stays on disk."""
+def _observed(frame: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation | None]:
+    # The totals are taken in the writing stage, where Spark counts a retried task only once.
+    if not totals:
+        return frame, None
+    observation = Observation()
+    return frame.observe(observation, *(totals[name].alias(name) for name in totals)), observation
 
-    frame: DataFrame
-    totals: dict[str, Any]
 
-    def __init__(self, frame: DataFrame):
-        self.frame = frame
-        self.totals = {}
-        self._path: str | None = None
+def _as_parquet(frame: DataFrame, totals: dict[str, Column]) -> Stored:
+    spark = frame.sparkSession
+    folder = new_folder(spark, "table")
+    observed, observation = _observed(frame, totals)
+    observed.write.parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    return Stored(stored, observation.get if observation else {}, folder)
 
-    def advance(self, frame: DataFrame, *, drop: Sequence[str] = (), **totals: Column) -> None:
-        """Store the next version, without the ``drop`` columns that only ``totals`` need."""
-        spark = frame.sparkSession
-        path = new_folder(spark, "loop")
-        self.frame, self.totals = _store(frame, path, totals, drop)
-        if self._path is not None:
-            _remove_own(spark, self._path)
-        self._path = path
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return the stored copy."""
+    return _as_parquet(frame, {}).frame
 
-def repeat(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 5
-) -> DataFrame:
-    """Apply ``step`` a fixed number of times, cutting the lineage every few steps and at the end.
 
-    A step that reads its input twice doubles the plan, and so needs ``store_every=1``.
-    """
-    state, frame = LoopState(start), start
-    for done in range(1, times + 1):
-        frame = step(frame)
-        if done % store_every == 0 or done == times:
-            state.advance(frame)
-            frame = state.frame
-    return frame
+def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``frame`` and evaluate the named whole-table aggregates in the same pass."""
+    stored = _as_parquet(frame, totals)
+    return stored.frame, stored.totals
+
+
+def checkpoint(frame: DataFrame, **totals: Column) -> Stored:
+    """Checkpoint ``frame`` reliably and evaluate the named aggregates in the same pass."""
+    observed, observation = _observed(frame, totals)
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. Left alone, the
+    # number grows so long that planning stalls; a Parquet copy now and then resets it.
+    if estimated_bytes(observed) > _ABSURD_BYTES:
+        return _as_parquet(frame, totals)
+    _ensure_shared_folder(frame.sparkSession)
+    stored = observed.checkpoint()
+    folder = _made_here(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return Stored(stored, observation.get if observation else {}, folder)

@@ -1,5 +1,6 @@
 """Spark sessions for the command line and for work on one machine."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,17 +24,20 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a quiet session on this machine, sized for ``cores`` threads."""
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a quiet session on this machine with ``cores`` threads."""
     spark = get_session(
         {
             "spark.app.name": "linkloom",
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # These three spare the many short jobs of a loop or a stream some fixed costs.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -57,21 +57,28 @@ def rank_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/ranks")
 
 
+def _link_table(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/links", lambda rows: Graph(rows).merged().links)
+
+
+def settle_ranks(spark: SparkSession, output: str, *, error: float | None = RANK_ERROR) -> None:
+    """Publish ranks for all edges delivered so far, each within a relative error of its limit."""
+    ranks = rank_table(spark, output)
+    graph = Graph(materialize(_link_table(spark, output).read()))
+    ranks.publish(pagerank_within(graph, error, ranks.read() if ranks.exists() else None))
+
+
 def keep_ranks_current(
-    spark: SparkSession,
-    inbox: str,
-    output: str,
-    *,
-    error: float = RANK_ERROR,
-    every: str | None = None,
+    spark: SparkSession, inbox: str, output: str, *, settle: bool = True, every: str | None = None
 ) -> None:
-    """After each delivery, publish ranks for the graph so far, each within a relative error."""
-    links = MergedTable(spark, f"{output}/links", lambda rows: Graph(rows).merged().links)
-    ranks = rank_table(spark, output)
+    """Publish ranks for the graph so far after each delivery, starting from the previous ones.
+
+    While catching up on a backlog, turn settling off: each delivery then gets only a few
+    iterations, and one run of settle-ranks at the end makes up for the rest.
+    """
 
     def apply(rows: DataFrame, delivery: int) -> None:
-        links.add(Graph.from_links(rows).links, delivery)
-        earlier = ranks.read() if ranks.exists() else None
-        ranks.publish(pagerank_within(Graph(materialize(links.read())), error, earlier))
+        _link_table(spark, output).add(Graph.from_links(rows).links, delivery)
+        settle_ranks(spark, output, error=RANK_ERROR if settle else None)
 
     consume(read_inbox(spark, inbox, "link_edges"), apply, output, every)
