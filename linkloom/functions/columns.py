@@ -1,5 +1,7 @@
 """Small general-purpose expressions."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def round_significant(value: Column, digits: int = ORDERING_DIGITS) -> Column:
     """Keep the first ``digits`` significant digits of a positive double."""
     magnitude = F.floor(F.log10(value))
     scale = F.pow(10.0, F.least(digits - 1 - magnitude, F.lit(308)))
-    return F.when(value > 0, F.rint(value * scale) / scale).otherwise(value)
+    return F.when((value > 0) & (value < math.inf), F.rint(value * scale) / scale).otherwise(value)
 
 
 def total(value: Column | str) -> Column:

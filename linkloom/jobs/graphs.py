@@ -7,7 +7,6 @@ from linkloom.operators import indexing
 from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
 from linkloom.operators.lines import Layout
-from linkloom.scratch import materialize
 from linkloom.sources import text
 
 
@@ -51,9 +50,9 @@ def build_link_graph(
     Pages of the site that the index lacks are listed in <output>/quarantine/unindexed_pages.
     """
     links = links_of_crawl_files(spark, crawl, urls, output, strict, pattern)
-    encoded = materialize(indexing.encode_documents(links, text.read_url_index(spark, index), site))
-    quarantine(indexing.unindexed_pages(encoded), output, "unindexed_pages")
-    return export_adjacency(indexing.graph_of(encoded), f"{output}/adjacency", files)
+    encoded = indexing.encode_crawl(links, text.read_url_index(spark, index), site)
+    quarantine(encoded.unindexed_pages(), output, "unindexed_pages")
+    return export_adjacency(encoded.graph(), f"{output}/adjacency", files)
 
 
 def build_reverse_graph(

@@ -4,10 +4,11 @@ import hashlib
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.sources import folders
+from linkloom.sources.snapshots import write_table
 
 log = logging.getLogger(__name__)
 
@@ -41,3 +42,7 @@ class Stages:
             write(folder)
             folders.touch(self._spark, marker)
         return folder
+
+    def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Run a stage whose result is a Parquet table, and return the stored rows."""
+        return self._spark.read.parquet(self.run(name, lambda path: write_table(compute(), path)))

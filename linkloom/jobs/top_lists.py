@@ -1,6 +1,6 @@
 """The whole way from a raw crawl to a site's best pages."""
 
-from functools import cache, partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from linkloom.operators import indexing
 from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits
-from linkloom.operators.lines import Layout, saved_scores
 from linkloom.operators.pagerank import RankOptions, pagerank
 from linkloom.operators.score_reports import METRICS, top_pages
 from linkloom.settings import DAMPING, ITERATIONS, TOP_PAGES
@@ -25,17 +24,11 @@ def publish_top_lists(top: DataFrame, folder: str) -> None:
         text.write_top_list(top.where(F.col("metric") == metric), f"{folder}/{metric}")
 
 
-def _graph_stages(stages: Stages, links: DataFrame, site: str) -> tuple[DataFrame, Graph]:
-    spark = links.sparkSession
-
-    def write_index(path: str) -> None:
+def _index_stage(stages: Stages, links: DataFrame) -> DataFrame:
+    def write(path: str) -> None:
         text.write_url_index(indexing.assign_ids(indexing.url_universe(links)), path)
 
-    def write_edges(path: str) -> None:
-        write_table(indexing.graph_of(indexing.encode_documents(links, index, site)).links, path)
-
-    index = text.read_url_index(spark, stages.run("url_index", write_index))
-    return index, Graph(spark.read.parquet(stages.run("edges", write_edges)))
+    return text.read_url_index(links.sparkSession, stages.run("url_index", write))
 
 
 def _adjacency_stage(stages: Stages, name: str, graph: Graph) -> DataFrame:
@@ -43,29 +36,15 @@ def _adjacency_stage(stages: Stages, name: str, graph: Graph) -> DataFrame:
     return text.read_neighbor_lists(graph.links.sparkSession, folder)
 
 
-def _score_stages(
-    stages: Stages, graph: Graph, iterations: int, damping: float
-) -> dict[str, DataFrame]:
+def _score_stages(stages: Stages, graph: Graph, iterations: int, options: RankOptions) -> DataFrame:
     out_lists = _adjacency_stage(stages, "adjacency", graph)
     in_lists = _adjacency_stage(stages, "reverse_adjacency", graph.reversed())
-    hits_scores = cache(lambda: hits(graph, iterations=iterations))
-
-    def write_ranks(path: str) -> None:
-        ranks = pagerank(graph, iterations=iterations, options=RankOptions(damping))
-        text.write_rank_state(ranks, out_lists, path)
-
-    def write_side(score: str, lists: DataFrame, path: str) -> None:
-        text.write_hits_state(hits_scores(), score, lists, path)
-
-    scores = {}
-    for metric, layout, write in (
-        ("rank", Layout.RANK_STATE, write_ranks),
-        ("authority", Layout.HITS_STATE, partial(write_side, "authority_score", in_lists)),
-        ("hub", Layout.HITS_STATE, partial(write_side, "hub_score", out_lists)),
-    ):
-        state = text.read_parsed(graph.links.sparkSession, stages.run(metric, write), layout)
-        scores[metric] = saved_scores(state, f"{metric}_score")
-    return scores
+    ranks = stages.table("tables/ranks", lambda: pagerank(graph, None, iterations, options))
+    stages.run("rank", partial(text.write_rank_state, ranks, out_lists))
+    sides = stages.table("tables/hubs_authorities", lambda: hits(graph, None, iterations))
+    stages.run("authority", partial(text.write_hits_state, sides, "authority_score", in_lists))
+    stages.run("hub", partial(text.write_hits_state, sides, "hub_score", out_lists))
+    return ranks.join(sides, "vertex_id", "left")
 
 
 def rank_site(
@@ -86,19 +65,14 @@ def rank_site(
     The links, the URL index, both adjacency lists and the final scores are written on the way.
     Started again with the same input and options, the job continues after its last finished stage.
     """
+    options = RankOptions(damping)
     run_id = fingerprint(spark, (crawl, urls), (site, iterations, damping, strict, pattern))
     stages = Stages(spark, output, run_id)
-
-    def write_links(path: str) -> None:
-        found = links_of_crawl_files(spark, crawl, urls, output, strict, pattern)
-        write_table(found.select("doc_id", "src_url", "dst_url").distinct(), path)
-
-    links = spark.read.parquet(stages.run("links", write_links))
-    index, graph = _graph_stages(stages, links, site)
-    lists = (
-        top_pages(scores, index, metric, length, ignore_noise=True)
-        for metric, scores in _score_stages(stages, graph, iterations, damping).items()
-    )
-    top = write_table(reduce(DataFrame.union, lists), f"{output}/top_pages")
+    find_links = partial(links_of_crawl_files, spark, crawl, urls, output, strict, pattern)
+    links = stages.table("tables/links", find_links)
+    index = _index_stage(stages, links)
+    edges = stages.table("tables/edges", lambda: indexing.encode_crawl(links, index, site).graph().links)
+    scores = _score_stages(stages, Graph(edges), iterations, options)
+    top = write_table(top_pages(scores, index, length, ignore_noise=True), f"{output}/tables/top")
     publish_top_lists(top, f"{output}/top")
     return top

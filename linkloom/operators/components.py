@@ -10,7 +10,7 @@ from linkloom.loops import LoopState, fixed_partitions
 from linkloom.operators.graph import Graph, at_both_ends, both_ways
 from linkloom.operators.routing import routed
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.scratch import checkpoint, materialize
+from linkloom.scratch import materialize
 
 _LABELS = ("ancestor", "descendant")
 
@@ -124,7 +124,7 @@ def _strong_labels(simple_edges: DataFrame) -> DataFrame:
     """
     # The hash of a 64-bit id is one-to-one. Its random order keeps the pieces balanced.
     edges = _ShrinkingEdges(simple_edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
-    found = [edges.frame.limit(0).toDF("hash", "label")]
+    found = [simple_edges.limit(0).toDF("hash", "label")]
     _trim(edges)
     while edges.count:
         with edges.sized_pass():

@@ -131,15 +131,15 @@ def scan_html(pages: DataFrame, pattern: str | None = None) -> DataFrame:
     return located.withColumn("hrefs", anchors.page_hrefs("html", pattern)).drop("html")
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``url`` and ``hrefs`` with rows of ``src_url, dst_url``.
+def page_links(pages: DataFrame, *keep: str) -> DataFrame:
+    """One row of ``doc_id, src_url, dst_url`` and the ``keep`` columns for each href of each page.
 
     A null ``dst_url`` stands for an invalid href or for none, so every page keeps a row.
     """
-    hrefs = pages.withColumnRenamed("url", "src_url").withColumn("href", F.explode_outer("hrefs"))
-    return resolve_hrefs(hrefs.drop("hrefs")).drop("href")
+    hrefs = pages.selectExpr("doc_id", *keep, "url AS src_url", "explode_outer(hrefs) AS href")
+    return resolve_hrefs(hrefs).drop("href")
 
 
 def distinct_links(links: DataFrame) -> DataFrame:
     """Each document's set of targets, over all its fetches."""
-    return links.where(F.col("dst_url").isNotNull()).select("doc_id", "src_url", "dst_url").distinct()
+    return links.where(F.col("dst_url").isNotNull()).distinct()

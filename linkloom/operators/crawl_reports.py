@@ -40,7 +40,7 @@ def link_changes(pages: DataFrame) -> DataFrame:
     per document would put all fetches of the front page into one task.
     """
     is_usable = (F.col("decode_status") == payloads.OK) & F.col("fetched_at").isNotNull()
-    links = crawl.page_links(pages.where(is_usable))
+    links = crawl.page_links(pages.where(is_usable), "fetched_at")
     fetch = ["doc_id", "fetched_at"]
     targets = materialize(links.select(*fetch, "dst_url").distinct())
     fetches = materialize(number_rows(targets.select(fetch).distinct(), fetch, "fetch_no"))

@@ -1,12 +1,14 @@
 """The URL index, which names every URL by a vertex id, and graphs expressed in those ids."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import rows_of
 from linkloom.operators.graph import Graph
 from linkloom.operators.ordering import number_rows
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.operators.urls import filter_site
 from linkloom.scratch import materialize
 
@@ -49,35 +51,58 @@ def new_index_entries(index: DataFrame, urls: DataFrame) -> DataFrame:
     return assign_ids(urls.join(index, "url", "left_anti"), 0 if last_id is None else last_id + 1)
 
 
-def encode_links(links: DataFrame, index: DataFrame, site: str) -> DataFrame:
-    """Turn the distinct rows of ``links`` from the site's pages into ``src`` and ``dst`` ids.
+def site_ids(index: DataFrame, site: str) -> DataFrame:
+    """The ``url, vertex_id`` rows of the index that belong to the site."""
+    return filter_site(index, "url", site).select("url", "vertex_id")
 
-    An id is null where the URL is off the site or not in the index. ``src_url`` stays.
+
+def encode_links(links: DataFrame, index: DataFrame, site: str) -> DataFrame:
+    """Replace ``src_url, dst_url`` with ``src, dst``; links without both ids on the site go."""
+    # A plain text search rules out most off-site links before anything is shuffled.
+    plausible = links.where(F.col("src_url").contains(site) & F.col("dst_url").contains(site))
+    ends = ("src_url", "dst_url")
+    encoded = lookup_ends(materialize(plausible), site_ids(index, site), key="url", ends=ends)
+    names = {"src_url_vertex_id": "src", "dst_url_vertex_id": "dst"}
+    return encoded.drop(*ends).withColumnsRenamed(names)
+
+
+@dataclass(frozen=True)
+class EncodedCrawl:
+    """The part of a crawl that lies on one site, in vertex ids.
+
+    Attributes:
+        documents: each ``doc_id`` on the site, with its ``url`` and, if that is indexed, ``src``.
+        links: the links that have an id at both ends, as ``src`` and ``dst``.
     """
-    # Most off-site targets can be blanked by a plain text search, before they are shuffled.
-    target = F.when(F.col("dst_url").contains(site), F.col("dst_url"))
-    on_site = filter_site(links, "src_url", site).withColumn("dst_url", target)
-    encoded = stored = materialize(on_site.distinct())
-    site_index = filter_site(index, "url", site).select("url", "vertex_id")
-    for end in ("dst", "src"):
-        ids = site_index.toDF(f"{end}_url", end)
-        encoded = lookup(encoded, ids, f"{end}_url", "left", keys_from=stored)
-    return encoded.drop("dst_url")
 
+    documents: DataFrame
+    links: DataFrame
 
-def encode_documents(links: DataFrame, index: DataFrame, site: str) -> DataFrame:
-    """Encode each document's set of targets, so that only a second document repeats an edge."""
-    return encode_links(links.select("doc_id", "src_url", "dst_url"), index, site)
+    def graph(self) -> Graph:
+        """Each document's set of targets as edges, so only a second document repeats an edge."""
+        pages = self.documents.selectExpr("src AS vertex_id")
+        edges = self.links.select("doc_id", "src", "dst").distinct()
+        return Graph(materialize(Graph.from_links(edges).with_vertices(pages).links))
 
+    def unindexed_pages(self) -> DataFrame:
+        """The ``url`` of each page that was left out, with its links, for lack of an id."""
+        return self.documents.where(F.col("src").isNull()).select("url").distinct()
 
-def graph_of(encoded: DataFrame) -> Graph:
-    """The graph of encoded links; a page without an id is dropped together with its links."""
-    return Graph.from_links(encoded.where(F.col("src").isNotNull()))
 
+def encode_crawl(links: DataFrame, index: DataFrame, site: str) -> EncodedCrawl:
+    """Like ``encode_links`` for the rows of ``page_links``, at a fraction of the shuffled bytes.
 
-def unindexed_pages(encoded: DataFrame) -> DataFrame:
-    """The ``url`` of each page on the site that the index has no id for."""
-    return encoded.where(F.col("src").isNull()).select(F.col("src_url").alias("url")).distinct()
+    A document has one URL, so that is looked up once per document and not carried by every link.
+    """
+    target = F.when(F.col("dst_url").contains(site), F.col("dst_url"))
+    stored = materialize(filter_site(links, "src_url", site).withColumn("dst_url", target))
+    ids = site_ids(index, site)
+    documents = stored.selectExpr("doc_id", "src_url AS url").distinct()
+    documents = materialize(lookup(documents, ids.toDF("url", "src"), "url", "left"))
+    targets = stored.drop("src_url").where(F.col("dst_url").isNotNull())
+    encoded = lookup(targets, ids.toDF("dst_url", "dst"), "dst_url").drop("dst_url")
+    sources = documents.select("doc_id", "src").dropna()
+    return EncodedCrawl(documents, lookup(encoded, sources, "doc_id", keys_from=targets))
 
 
 def label_vertices(frame: DataFrame, index: DataFrame, how: str = "left") -> DataFrame:

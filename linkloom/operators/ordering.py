@@ -37,8 +37,11 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Da
     The ranges are stored first because their bounds are sampled and would move on a second run.
     """
     row_in_range = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    # The partition that a row comes from lets a great many copies of it span several ranges.
     ranged = materialize(
-        frame.repartitionByRange(*order)
+        frame.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: row_in_range})
     )

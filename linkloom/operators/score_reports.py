@@ -19,21 +19,17 @@ METRICS = ("rank", "authority", "hub")
 
 
 def top_pages(
-    scores: DataFrame,
-    index: DataFrame,
-    metric: str,
-    length: int = TOP_PAGES,
-    *,
-    ignore_noise: bool = False,
+    scores: DataFrame, index: DataFrame, length: int = TOP_PAGES, *, ignore_noise: bool = False
 ) -> DataFrame:
-    """The best indexed pages by one metric, ties in URL order.
+    """The best indexed pages by each ``metric``, with their ``position``; ties go in URL order.
 
     With ``ignore_noise``, scores that differ only in their last digits count as tied.
     """
-    scored = scores.select("vertex_id", F.col(f"{metric}_score").alias("score")).dropna()
+    by_metric = ({"metric": F.lit(name), "score": F.col(f"{name}_score")} for name in METRICS)
+    scored = label_vertices(scores, index, "inner").select("vertex_id", "url", rows_of(*by_metric))
     merit = round_significant(F.col("score")) if ignore_noise else F.col("score")
-    best = top_rows(label_vertices(scored, index, "inner"), [merit.desc(), "url"], length)
-    return best.select(F.lit(metric).alias("metric"), "position", "vertex_id", "url", "score")
+    best = top_rows_per_group(scored.dropna(), ["metric"], [merit.desc(), "url"], length)
+    return best.select("metric", "position", "vertex_id", "url", "score")
 
 
 def rank_positions(scores: DataFrame) -> DataFrame:

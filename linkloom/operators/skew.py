@@ -17,6 +17,7 @@ from linkloom import settings
 from linkloom.scratch import estimated_bytes, materialize_with_totals
 
 SALT = "_salt"
+_TILE = ("_tile_row", "_tile_column")
 
 # A key beyond this many holds under 0.1% of the rows, and is joined like any ordinary key.
 MAX_HOT_KEYS = 1000
@@ -145,29 +146,39 @@ def lookup_ends(
     return joined
 
 
+def _tile_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The keys that would overload a task, with the number of bands to cut each side into."""
+    budget = settings.rows_per_task(left.sparkSession)
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sizes = (F.greatest(F.count_if(side), F.lit(1)) for side in (sides.is_left, ~sides.is_left))
+    return (
+        sides.groupBy(key)
+        .agg(*sizes)
+        .toDF(key, *_TILE)
+        .where(F.col(_TILE[0]) > budget / F.col(_TILE[1]))
+        .withColumns({axis: F.ceil(F.col(axis) / math.isqrt(budget)) for axis in _TILE})
+    )
+
+
+def _onto_tiles(side: DataFrame, grids: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Put each row into one band of its own side, and copy it to every tile of that band."""
+    band = F.pmod(F.xxhash64(*_repeatable_columns(side)), F.col(own)) + 1
+    banded = lookup(side, grids, key, "left").fillna(1, [own, other]).withColumn(own, band)
+    return banded.withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join for keys that are frequent on both sides.
+    """An inner join for keys that may be frequent on both sides.
 
     The matches of such a key form a grid, which is cut into tiles of about one task's worth of
     rows. Both inputs are read twice, so they should be stored tables.
     """
-    spark = left.sparkSession
-    budget = settings.rows_per_task(spark)
-    counts = [side.groupBy(key).count().toDF(key, name) for side, name in ((left, "l"), (right, "r"))]
-    bands = (F.ceil(F.col(name) / math.isqrt(budget)) for name in ("l", "r"))
-    crowded = counts[0].join(counts[1], key).where(F.col("l") > budget / F.col("r"))
-    grids, totals = materialize_with_totals(
-        crowded.select(key, *bands).toDF(key, "_row", "_column"), keys=F.count("*")
-    )
-    tile = [key, "_row", "_column"] if totals["keys"] else [key]
-
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        if totals["keys"]:
-            band = F.pmod(F.xxhash64(*_repeatable_columns(side)), F.col(own)) + 1
-            side = lookup(side, grids, key, "left").fillna(1, [own, other]).withColumn(own, band)
-            side = side.withColumn(other, F.explode(F.sequence(F.lit(1), other)))
-        # A fixed partition count keeps Spark from merging tasks that read little and emit much.
-        return side.repartition(settings.shuffle_partitions(spark), *tile)
-
-    matches = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
-    return matches.drop("_row", "_column")
+    grids, totals = materialize_with_totals(_tile_grids(left, right, key), keys=F.count("*"))
+    on = [key]
+    if totals["keys"]:
+        left = _onto_tiles(left, grids, key, *_TILE)
+        right = _onto_tiles(right, grids, key, *reversed(_TILE))
+        on += _TILE
+    # A fixed partition count keeps Spark from merging tasks that read little and emit much.
+    tasks = settings.shuffle_partitions(left.sparkSession)
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop(*_TILE)

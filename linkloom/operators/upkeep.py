@@ -10,7 +10,6 @@ from linkloom.functions.columns import rows_of, total
 from linkloom.operators import crawl, indexing
 from linkloom.operators.graph import Graph
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.operators.urls import filter_site
 from linkloom.scratch import materialize
 
 EDGE_CHECKS = ("null_end_rows", "repeated_edges", "self_links")
@@ -28,12 +27,10 @@ def merge_recrawl(graph: Graph, pages: DataFrame, index: DataFrame, site: str) -
 
     ``pages`` are accepted, scanned records. Returns ``src, dst, edge_count, is_recrawled``.
     """
-    intact = pages.where(F.col("decode_status") == payloads.OK).select("url").distinct()
-    recrawled = materialize(
-        filter_site(index, "url", site).join(intact, "url").select(F.col("vertex_id").alias("src"))
-    )
-    fetched = indexing.graph_of(indexing.encode_documents(crawl.page_links(pages), index, site))
-    new = lookup(materialize(fetched.edges()), recrawled, "src", "left_semi")
+    fetched = indexing.encode_crawl(crawl.page_links(pages), index, site)
+    intact = pages.where(F.col("decode_status") == payloads.OK).select("doc_id").distinct()
+    recrawled = materialize(fetched.documents.join(intact, "doc_id").select("src").distinct())
+    new = lookup(fetched.graph().edges(), recrawled, "src", "left_semi")
     old = lookup(graph.edges(), recrawled, "src", "left_anti")
     return (
         new.withColumn("is_recrawled", F.lit(True))
@@ -76,8 +73,8 @@ def renumber_edges(graph: Graph, compacted: DataFrame) -> DataFrame:
 
 
 def _edge_findings(graph: Graph) -> DataFrame:
-    pairs = graph.links.groupBy("src", "dst").agg(F.sum("weight").alias("rows"))
-    rows, lacks_end = F.col("rows"), F.col("src").isNull() | F.col("dst").isNull()
+    pairs = graph.merged().links
+    rows, lacks_end = F.col("weight"), F.col("src").isNull() | F.col("dst").isNull()
     counts = pairs.withColumns(
         {
             "null_end_rows": F.when(lacks_end, rows),

@@ -23,8 +23,8 @@ def encode_edges(spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE)
     """Express the site's anchors as edges between vertex ids, counted once per fetch."""
     source = Tables(spark, tables)
     links = urls.usable_anchors(source["raw_anchors"]).select("fetch_id", "src_url", "dst_url")
-    edges = indexing.encode_links(links, source["url_index"], site).dropna(subset=["src", "dst"])
-    return edges.groupBy("src", "dst").agg(F.count("*").alias("edge_count"))
+    edges = indexing.encode_links(links, source["url_index"], site)
+    return edges.groupBy("src", "dst").agg(F.count_distinct("fetch_id").alias("edge_count"))
 
 
 def link_funnel_report(spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE) -> DataFrame:

@@ -1,7 +1,5 @@
 """Queries that publish and explain the saved scores."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.top_lists import publish_top_lists
@@ -18,11 +16,7 @@ def top_pages(
 ) -> DataFrame:
     """Write the best URLs by each saved score to <output>/top/<metric>."""
     source = Tables(spark, tables)
-    lists = (
-        score_reports.top_pages(source["saved_scores"], source["url_index"], metric, length)
-        for metric in score_reports.METRICS
-    )
-    top = materialize(reduce(DataFrame.union, lists))
+    top = materialize(score_reports.top_pages(source["saved_scores"], source["url_index"], length))
     publish_top_lists(top, f"{output_folder(spark, output)}/top")
     return top
 

@@ -42,12 +42,11 @@ def grow_link_graph(
 
     def apply(records: DataFrame, delivery: int) -> None:
         scanned = crawl.scan_records(records, documents)
-        links = crawl.page_links(admit_records(scanned, output, f"records/delivery={delivery}"))
-        per_document = links.groupBy("doc_id", "src_url", "dst_url").agg(
-            F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at")
-        )
-        encoded = indexing.encode_links(per_document, fixed["url_index"], site)
-        edges.add(encoded.dropna(subset=["src", "dst"]), delivery)
+        pages = admit_records(scanned, output, f"records/delivery={delivery}")
+        links = crawl.page_links(pages, "fetched_at")
+        encoded = indexing.encode_crawl(links, fixed["url_index"], site).links
+        seen = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("fetched_at"))
+        edges.add(encoded.withColumns(seen), delivery)
 
     consume(read_inbox(spark, inbox, "crawl_records"), apply, output, every)
 
