@@ -76,15 +76,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         settings["required"] = True
     elif parameter.default is not None:
-        settings.update(default=parameter.default, help=f"{settings['help']} (default: %(default)s)")
+        settings["default"] = parameter.default
+        settings["help"] += " (default: %(default)s)"
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
 def _add_command(commands, function: Callable, skip: Sequence[str] = ()) -> argparse.ArgumentParser:
     description = inspect.getdoc(function)
-    command = commands.add_parser(
-        function.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-    )
+    title, summary = function.__name__.replace("_", "-"), description.splitlines()[0]
+    command = commands.add_parser(title, help=summary, description=description)
     for name, parameter in inspect.signature(function).parameters.items():
         if name not in ("spark", *skip):
             _add_option(command, parameter)

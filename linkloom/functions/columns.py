@@ -2,20 +2,22 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sums of doubles differ in their last bits from run to run; orderings ignore those bits.
 ORDERING_DIGITS = 9
 
 
-def evaluate_once(value: Column) -> Column:
-    """Make ``value`` the output of a one-row generator.
+def with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns whose expressions are too costly to be evaluated twice.
 
-    The optimizer pushes a filter below a plain projection by copying the projected expression
-    into it, once for each mention. It cannot do that through a generator.
+    The optimizer pushes a filter below a projection by copying the projected expression into it,
+    once for each mention. Passing the values through a one-row generator prevents that.
     """
-    return F.explode(F.array(value))
+    computed = frame.withColumns(columns)
+    others = (name for name in frame.columns if name not in columns)
+    return computed.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def rows_of(*rows: dict[str, Column]) -> Column:

@@ -13,7 +13,7 @@ from linkloom.sources import text
 def export_adjacency(graph: Graph, path: str, files: int | None = None) -> DataFrame:
     """Write a graph as adjacency files and return their ``vertex_id, neighbors, degree``."""
     text.write_adjacency(neighbor_lists(graph), path, files)
-    return text.read_neighbor_lists(graph.links.sparkSession, path)
+    return text.read_neighbor_lists(graph.spark, path)
 
 
 def build_url_index(

@@ -17,7 +17,7 @@ class RejectedInputError(ValueError):
 
 
 def quarantine(rows: DataFrame, output: str, name: str, strict: bool = False) -> None:
-    """Write ``rows`` to ``<output>/quarantine/<name>``; if ``strict``, fail unless there are none."""
+    """Write ``rows`` to ``<output>/quarantine/<name>``; if ``strict``, any row is an error."""
     path, observation = f"{output}/quarantine/{name}", Observation()
     rows.observe(observation, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
     if rejected := observation.get["rows"]:

@@ -4,12 +4,14 @@ The folder stands for the run: call again with the same graph and folder to fini
 and use a new folder for a new graph.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from linkloom.loops import LoopState
 from linkloom.operators.graph import Graph
-from linkloom.operators.hits import SCORES, hits_step, hits_steps
+from linkloom.operators.hits import SCORES, hits_run
 from linkloom.operators.pagerank import STANDARD, RankOptions, rank_run
+from linkloom.overlap import in_background
 from linkloom.settings import ITERATIONS
 from linkloom.sources.snapshots import Snapshots
 
@@ -18,14 +20,14 @@ def rank_with_snapshots(
     graph: Graph, folder: str, iterations: int = ITERATIONS, options: RankOptions = STANDARD
 ) -> Snapshots:
     """Bring the PageRank run in ``folder`` up to ``iterations`` snapshots."""
-    snapshots = Snapshots(graph.links.sparkSession, folder)
+    snapshots = Snapshots(graph.spark, folder)
     first = snapshots.first_missing()
     if first < iterations:
         saved = snapshots.read(first - 1) if first else None
-        with rank_run(graph, saved, options) as run:
+        with rank_run(graph, saved, options) as run, in_background(graph.spark) as save:
             for iteration in range(first, iterations):
                 run.step()
-                snapshots.write(iteration, run.ranks.select("vertex_id", "rank_score"))
+                save(partial(snapshots.write, iteration, run.ranks.drop("out_degree")))
     return snapshots
 
 
@@ -34,21 +36,20 @@ def hits_with_snapshots(graph: Graph, folder: str, iterations: int = ITERATIONS)
 
     An iteration counts only when both of its sides are complete.
     """
-    spark = graph.links.sparkSession
-    sides = {score: Snapshots(spark, f"{folder}/{score}") for score in SCORES}
+    sides = {score: Snapshots(graph.spark, f"{folder}/{score}") for score in SCORES}
 
-    def both_sides(iteration: int) -> DataFrame:
+    def read(iteration: int) -> DataFrame:
         authorities, hubs = (side.read(iteration) for side in sides.values())
         return authorities.join(hubs, "vertex_id", "full")
 
+    def write(scores: DataFrame, iteration: int, score: str) -> None:
+        sides[score].write(iteration, scores.select("vertex_id", score).dropna())
+
     first = min(side.first_missing() for side in sides.values())
     if first < iterations:
-        scores = hits_step(graph, both_sides(first - 1) if first else None)
-        state = LoopState(scores)
-        with hits_steps(graph) as step:
+        saved = read(first - 1) if first else None
+        with hits_run(graph, saved) as run, in_background(graph.spark) as save:
             for iteration in range(first, iterations):
-                state.advance(scores)
-                for score, side in sides.items():
-                    side.write(iteration, state.frame.select("vertex_id", score).dropna())
-                scores = step(state.frame)
-    return both_sides(iterations - 1)
+                run.step()
+                save(*(partial(write, run.scores, iteration, score) for score in SCORES))
+    return read(iterations - 1)

@@ -4,16 +4,18 @@ Iterations are numbered from 0. Any of their folders can be the input of a later
 iteration ends the job, and leaves the earlier ones in place.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.intake import admit_lines
-from linkloom.loops import LoopState
 from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
-from linkloom.operators.hits import hits_step, hits_steps
+from linkloom.operators.hits import hits_run
 from linkloom.operators.lines import Layout, saved_scores
 from linkloom.operators.pagerank import RankOptions, rank_run
 from linkloom.operators.routing import pinned
+from linkloom.overlap import in_background
 from linkloom.settings import DAMPING, ITERATIONS
 from linkloom.sources import text
 
@@ -23,10 +25,15 @@ def _rank_to_files(
 ) -> DataFrame:
     # The lists are printed once and partitioned like the ranks, so writing a state moves nothing.
     out_lists = neighbor_lists(graph)
-    with rank_run(graph, saved, options) as run, pinned(out_lists, ["vertex_id"]) as lists:
+    with (
+        rank_run(graph, saved, options) as run,
+        pinned(out_lists, ["vertex_id"]) as lists,
+        in_background(graph.spark) as save,
+    ):
         for iteration in range(iterations):
             run.step()
-            text.write_rank_state(run.ranks, lists, f"{output}/ranks/iteration={iteration}")
+            path = f"{output}/ranks/iteration={iteration}"
+            save(partial(text.write_rank_state, run.ranks, lists, path))
     start = run.start.selectExpr("vertex_id", "rank_score AS start_score")
     return start.join(run.ranks, "vertex_id")
 
@@ -66,22 +73,27 @@ def resume_rank(
     return _rank_to_files(Graph.from_lists(lines), saved, output, iterations, options)
 
 
-def _hits_to_files(graph: Graph, saved: DataFrame | None, output: str, iterations: int) -> DataFrame:
-    scores = hits_step(graph, saved)
-    state = LoopState(scores)
+def _hits_to_files(
+    graph: Graph, saved: DataFrame | None, output: str, iterations: int
+) -> DataFrame:
+    def write(scores: DataFrame, iteration: int, side: str, lists: DataFrame) -> None:
+        path = f"{output}/{side}/iteration={iteration}"
+        text.write_hits_state(scores, f"{side}_score", lists, path)
+
     in_lists, out_lists = neighbor_lists(graph.reversed()), neighbor_lists(graph)
     with (
-        hits_steps(graph) as step,
+        hits_run(graph, saved) as run,
         pinned(in_lists, ["vertex_id"]) as authority_lists,
         pinned(out_lists, ["vertex_id"]) as hub_lists,
+        in_background(graph.spark) as save,
     ):
         for iteration in range(iterations):
-            state.advance(scores)
-            for side, lists in (("authority", authority_lists), ("hub", hub_lists)):
-                path = f"{output}/{side}/iteration={iteration}"
-                text.write_hits_state(state.frame, f"{side}_score", lists, path)
-            scores = step(state.frame)
-    return state.frame
+            run.step()
+            save(
+                partial(write, run.scores, iteration, "authority", authority_lists),
+                partial(write, run.scores, iteration, "hub", hub_lists),
+            )
+    return run.scores
 
 
 def score_hubs_authorities(

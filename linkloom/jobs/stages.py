@@ -29,7 +29,7 @@ class Stages:
         self._marker = f"_FINISHED_{run_id}"
 
     def run(self, name: str, write: Callable[[str], object]) -> str:
-        """Call ``write`` with the stage's folder unless this run has finished it; return the folder.
+        """Return the stage's folder, after calling ``write`` with it unless that was done before.
 
         The marker lies inside the folder, so whatever replaces the folder also withdraws it.
         """

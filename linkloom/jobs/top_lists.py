@@ -13,6 +13,7 @@ from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits
 from linkloom.operators.pagerank import RankOptions, pagerank
 from linkloom.operators.score_reports import METRICS, top_pages
+from linkloom.overlap import together
 from linkloom.settings import DAMPING, ITERATIONS, TOP_PAGES
 from linkloom.sources import text
 from linkloom.sources.snapshots import write_table
@@ -20,9 +21,12 @@ from linkloom.sources.snapshots import write_table
 
 def publish_top_lists(top: DataFrame, folder: str) -> None:
     """Write the rows of ``top_pages`` as one file of URLs per metric, in ``<folder>/<metric>``."""
-    for metric in METRICS:
+
+    def write(metric: str) -> None:
         text.write_top_list(top.where(F.col("metric") == metric), f"{folder}/{metric}")
 
+    together(top.sparkSession, *(partial(write, metric) for metric in METRICS))
+
 
 def _index_stage(stages: Stages, links: DataFrame) -> DataFrame:
     def write(path: str) -> None:
@@ -33,17 +37,23 @@ def _index_stage(stages: Stages, links: DataFrame) -> DataFrame:
 
 def _adjacency_stage(stages: Stages, name: str, graph: Graph) -> DataFrame:
     folder = stages.run(name, lambda path: text.write_adjacency(neighbor_lists(graph), path))
-    return text.read_neighbor_lists(graph.links.sparkSession, folder)
+    return text.read_neighbor_lists(graph.spark, folder)
 
 
 def _score_stages(stages: Stages, graph: Graph, iterations: int, options: RankOptions) -> DataFrame:
-    out_lists = _adjacency_stage(stages, "adjacency", graph)
-    in_lists = _adjacency_stage(stages, "reverse_adjacency", graph.reversed())
-    ranks = stages.table("tables/ranks", lambda: pagerank(graph, None, iterations, options))
-    stages.run("rank", partial(text.write_rank_state, ranks, out_lists))
-    sides = stages.table("tables/hubs_authorities", lambda: hits(graph, None, iterations))
-    stages.run("authority", partial(text.write_hits_state, sides, "authority_score", in_lists))
-    stages.run("hub", partial(text.write_hits_state, sides, "hub_score", out_lists))
+    out_lists, in_lists = together(
+        graph.spark,
+        partial(_adjacency_stage, stages, "adjacency", graph),
+        partial(_adjacency_stage, stages, "reverse_adjacency", graph.reversed()),
+    )
+    ranks = stages.table("tables/ranks", partial(pagerank, graph, None, iterations, options))
+    sides = stages.table("tables/hubs_authorities", partial(hits, graph, None, iterations))
+    states = {
+        "rank": partial(text.write_rank_state, ranks, out_lists),
+        "authority": partial(text.write_hits_state, sides, "authority_score", in_lists),
+        "hub": partial(text.write_hits_state, sides, "hub_score", out_lists),
+    }
+    together(graph.spark, *(partial(stages.run, name, write) for name, write in states.items()))
     return ranks.join(sides, "vertex_id", "left")
 
 
@@ -71,7 +81,9 @@ def rank_site(
     find_links = partial(links_of_crawl_files, spark, crawl, urls, output, strict, pattern)
     links = stages.table("tables/links", find_links)
     index = _index_stage(stages, links)
-    edges = stages.table("tables/edges", lambda: indexing.encode_crawl(links, index, site).graph().links)
+    edges = stages.table(
+        "tables/edges", lambda: indexing.encode_crawl(links, index, site).graph().links
+    )
     scores = _score_stages(stages, Graph(edges), iterations, options)
     top = write_table(top_pages(scores, index, length, ignore_noise=True), f"{output}/tables/top")
     publish_top_lists(top, f"{output}/top")

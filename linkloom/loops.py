@@ -1,6 +1,6 @@
 """Running the same plan many times over: a fixed partitioning, and a checkpointed state."""
 
-import math
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -10,14 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from linkloom import settings
 from linkloom.scratch import Stored, checkpoint
 
-# Beyond this many times ``rows_per_task`` in each, the session's partitions are too few.
-_MAX_TASK_LOAD = 100
+Step = Callable[[DataFrame], DataFrame]
 
-
-def _partitions_for(spark: SparkSession, rows: int) -> int:
-    worthwhile = math.ceil(rows / settings.rows_per_task(spark))
-    needed = math.ceil(worthwhile / _MAX_TASK_LOAD)
-    return max(1, needed, min(worthwhile, settings.shuffle_partitions(spark)))
+STEPS_PER_CHECKPOINT = 5
 
 
 @contextmanager
@@ -29,9 +24,11 @@ def fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
     the session, so jobs that run side by side should each have one of their own.
     """
     fixed = {
-        "spark.sql.shuffle.partitions": str(_partitions_for(spark, rows)),
+        "spark.sql.shuffle.partitions": str(settings.partitions_for(spark, rows)),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Lets the equal stages of chained steps share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     before = {name: spark.conf.get(name) for name in fixed}
     try:
@@ -44,22 +41,23 @@ def fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
 
 
 class LoopState:
-    """The table that a loop carries forward; only its newest version stays on disk."""
+    """The table that a loop carries forward. Only its two newest versions stay on disk."""
 
     def __init__(self, frame: DataFrame):
         self.frame = frame
         self.totals: dict[str, Any] = {}
-        self._stored: Stored | None = None
+        self._versions: deque[Stored] = deque()
 
     def advance(self, frame: DataFrame, **totals: Column) -> None:
         """Checkpoint the next version, and take the named aggregates of it as ``totals``."""
-        previous, self._stored = self._stored, checkpoint(frame, **totals)
-        self.frame, self.totals = self._stored.frame, self._stored.totals
-        if previous is not None:
-            previous.discard()
+        stored = checkpoint(frame, **totals)
+        self.frame, self.totals = stored.frame, stored.totals
+        self._versions.append(stored)
+        if len(self._versions) > 2:
+            self._versions.popleft().discard()
 
 
-def chain(frame: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+def chain(frame: DataFrame, step: Step, times: int) -> DataFrame:
     """Several steps as one plan. A step must read its input only once, or the plan doubles."""
     for _ in range(times):
         frame = step(frame)
@@ -67,7 +65,7 @@ def chain(frame: DataFrame, step: Callable[[DataFrame], DataFrame], times: int)
 
 
 def repeat(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 5
+    start: DataFrame, step: Step, times: int, store_every: int = STEPS_PER_CHECKPOINT
 ) -> DataFrame:
     """Apply ``step`` a fixed number of times, with a checkpoint every few steps and at the end."""
     state = LoopState(start)

@@ -9,32 +9,28 @@ from pyspark.sql import functions as F
 from linkloom import settings
 from linkloom.operators.graph import Graph
 from linkloom.operators.ordering import number_edges
-from linkloom.operators.skew import profile_keys
+from linkloom.operators.skew import lookup
+from linkloom.scratch import materialize, materialize_with_totals
 
 # What the files hold in place of an empty list.
 EMPTY_LIST = "HANG"
 
 
-def _list_columns() -> tuple[Column, Column]:
+def _print_groups(edges: DataFrame, *group: Column | str) -> DataFrame:
     ids = F.sort_array(F.collect_list("dst")).cast("array<string>")
-    return F.array_join(ids, " ").alias("neighbors"), F.count("*").alias("degree")
+    return edges.groupBy(*group).agg(
+        F.array_join(ids, " ").alias("neighbors"), F.count("*").alias("degree")
+    )
 
 
-def _long_lists(edges: DataFrame) -> DataFrame:
-    """Sort and print the lists of hot vertices in bounded pieces, then glue them into lines."""
-    spark = edges.sparkSession
-    per_line = settings.ids_per_line(spark)
+def _print_long_lists(edges: DataFrame, per_piece: int, per_line: int) -> DataFrame:
+    """Sort and print the lists in pieces, on many tasks, and only glue finished pieces together."""
     numbered, extents = number_edges(edges, ["dst"])
-    # One row per hot key, of which there are at most MAX_HOT_KEYS.
-    starts = F.broadcast(extents)
     place = F.col("slot") - F.col("first_slot")
-    line = F.floor(place / per_line).alias("line")
-    piece = F.floor(place / settings.rows_per_task(spark)).alias("piece")
+    line, piece = F.floor(place / per_line).alias("line"), F.floor(place / per_piece).alias("piece")
     in_order = F.sort_array(F.collect_list(F.struct("piece", "neighbors")))["neighbors"]
     return (
-        numbered.join(starts, "src")
-        .groupBy("src", line, piece)
-        .agg(*_list_columns())
+        _print_groups(lookup(numbered, extents, "src"), "src", line, piece)
         .groupBy("src", "line")
         .agg(F.array_join(in_order, " ").alias("neighbors"), F.sum("degree").alias("degree"))
         .drop("line")
@@ -42,20 +38,27 @@ def _long_lists(edges: DataFrame) -> DataFrame:
 
 
 def neighbor_lists(graph: Graph) -> DataFrame:
-    """Each vertex's targets as ``neighbors``, ascending and space-separated, with their ``degree``.
+    """Each vertex's targets as ``neighbors``, ascending and space-separated, and their ``degree``.
 
     Repeats stay and no list is shortened. A vertex has one row, unless its list is longer than
     ``spark.linkloom.idsPerLine``; it then continues in further rows, which readers add up.
     """
     edges = graph.single_edges()
-    sources = profile_keys(edges, "src")
-    if sources.is_skewed:
-        lists = edges.where(~sources.is_hot()).groupBy("src").agg(*_list_columns())
-        lists = lists.unionByName(_long_lists(edges.where(sources.is_hot())))
+    per_line = settings.ids_per_line(edges.sparkSession)
+    per_piece = min(per_line, settings.rows_per_task(edges.sparkSession))
+    is_long = F.col("out_degree") > per_piece
+    vertices, counts = materialize_with_totals(
+        graph.degrees().selectExpr("vertex_id AS src", "out_degree"), long=F.count_if(is_long)
+    )
+    if counts["long"]:
+        long = materialize(vertices.where(is_long).select("src"))
+        lists = _print_groups(lookup(edges, long, "src", "left_anti"), "src").unionByName(
+            _print_long_lists(lookup(edges, long, "src", "left_semi"), per_piece, per_line)
+        )
     else:
-        lists = edges.groupBy("src").agg(*_list_columns())
+        lists = _print_groups(edges, "src")
     return (
-        graph.vertices()
-        .join(lists.withColumnRenamed("src", "vertex_id"), "vertex_id", "left")
+        vertices.join(lists, "src", "left")
+        .selectExpr("src AS vertex_id", "neighbors", "degree")
         .fillna({"neighbors": EMPTY_LIST, "degree": 0})
     )

@@ -53,7 +53,8 @@ def _move_vertices(edges: DataFrame, vertices: DataFrame, volume: int) -> DataFr
     loops = vertices.selectExpr("vertex_id AS src", "vertex_id AS dst", "0 AS weight")
     links = edges.where("src != dst").unionByName(loops)
     state = LoopState(vertices.withColumn("label", F.col("vertex_id")))
-    with routed(lookup(links, vertices.toDF("dst", "dst_degree"), "dst"), keys_from=links) as router:
+    with_degrees = lookup(links, vertices.toDF("dst", "dst_degree"), "dst")
+    with routed(with_degrees, keys_from=links) as router:
         for sweep in range(SWEEPS_PER_LEVEL):
             state.advance(_sweep(router, state.frame, volume, sweep))
     return materialize(state.frame.select("vertex_id", "label"))

@@ -1,18 +1,19 @@
 """Weakly and strongly connected components."""
 
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.loops import LoopState, fixed_partitions
+from linkloom.loops import LoopState, chain, fixed_partitions
 from linkloom.operators.graph import Graph, at_both_ends, both_ways
-from linkloom.operators.routing import routed
+from linkloom.operators.routing import Router, routed, with_loops
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import materialize
 
 _LABELS = ("ancestor", "descendant")
+_STEPS_PER_LEAP = 5
 
 # Trimming is repeated while one pass still removes this share of the edges.
 _WORTHWHILE_TRIM = 0.25
@@ -21,6 +22,9 @@ _WORTHWHILE_TRIM = 0.25
 class _ShrinkingEdges:
     """An edge table that is rewritten pass by pass, on as many partitions as it still needs."""
 
+    frame: DataFrame
+    count: int
+
     def __init__(self, edges: DataFrame):
         self._state = LoopState(edges)
         self.replace(edges)
@@ -86,33 +90,45 @@ def _trim(edges: _ShrinkingEdges) -> None:
             return
 
 
-def _leaps(labels: DataFrame) -> DataFrame:
-    """Offer each vertex its ancestor's ancestor and so on, which lets labels race along chains."""
-    leaps = old = labels.select("vertex_id", *(F.col(name).alias(f"old_{name}") for name in _LABELS))
+def _pass_labels(router: Router, labels: DataFrame) -> DataFrame:
+    """Move the labels that have ``changed`` one edge on: ancestors forward, descendants back."""
+    least = (
+        "min(if(is_forward IS FALSE, NULL, ancestor))",
+        "min(if(is_forward IS TRUE, NULL, descendant))",
+    )
+    own = (f"min(if(src = dst, {name}, NULL))" for name in _LABELS)
+    changed = " OR ".join(f"{new} < {old}" for new, old in zip(least, own))
+    heard = router.send(labels).where("src = dst OR changed").groupBy("dst")
+    return heard.agg(*map(F.expr, (*least, changed))).toDF("vertex_id", *_LABELS, "changed")
+
+
+def _leap(labels: DataFrame) -> DataFrame:
+    """Take each ancestor's own ancestor, and likewise descendants, to race along long chains."""
+    joined = labels
     for name in _LABELS:
-        onward = labels.selectExpr(f"vertex_id AS old_{name}", name)
-        leaps = lookup(leaps, onward, f"old_{name}", keys_from=old)
-    return leaps
+        onward = labels.selectExpr(f"vertex_id AS {name}", f"{name} AS far_{name}")
+        joined = lookup(joined, onward, name, keys_from=labels)
+    return joined.selectExpr(
+        "vertex_id",
+        *(f"far_{name} AS {name}" for name in _LABELS),
+        "changed OR far_ancestor < ancestor OR far_descendant < descendant AS changed",
+    )
 
 
 def _least_reachable(edges: DataFrame) -> DataFrame:
     """For each vertex, the least ``ancestor`` and the least ``descendant``, itself included."""
+    vertices = materialize(at_both_ends(edges).distinct())
     own = (f"vertex_id AS {name}" for name in _LABELS)
-    state = LoopState(at_both_ends(edges).distinct().selectExpr("*", *own, "true AS changed"))
-    improved = "min(ancestor) < min(old_ancestor) OR min(descendant) < min(old_descendant)"
-    best = [*(F.min(name).alias(name) for name in _LABELS), F.expr(improved).alias("changed")]
-    changed = F.count_if("changed")
-    with routed(both_ways(edges, is_forward=(F.lit(True), F.lit(False)))) as router:
-        state.advance(state.frame, changed=changed)
-        while state.totals["changed"]:
-            offers = router.send(state.frame.where("changed")).selectExpr(
-                "dst AS vertex_id",
-                "if(is_forward, ancestor, NULL) AS ancestor",
-                "if(is_forward, NULL, descendant) AS descendant",
-            )
-            heard = _leaps(state.frame).unionByName(offers, allowMissingColumns=True)
-            state.advance(heard.groupBy("vertex_id").agg(*best), changed=changed)
-    return state.frame.drop("changed")
+    state = LoopState(vertices.selectExpr("vertex_id", *own, "true AS changed"))
+    two_way = both_ways(edges, is_forward=(F.lit(True), F.lit(False)))
+    with routed(with_loops(two_way, vertices)) as router:
+        labels = state.frame
+        while True:
+            labels = chain(labels, partial(_pass_labels, router), _STEPS_PER_LEAP)
+            state.advance(labels, changed=F.count_if("changed"))
+            if not state.totals["changed"]:
+                return materialize(state.frame.drop("changed"))
+            labels = _leap(state.frame)
 
 
 def _strong_labels(simple_edges: DataFrame) -> DataFrame:
@@ -127,12 +143,11 @@ def _strong_labels(simple_edges: DataFrame) -> DataFrame:
     found = [simple_edges.limit(0).toDF("hash", "label")]
     _trim(edges)
     while edges.count:
-        with edges.sized_pass():
-            labels = _least_reachable(edges.frame)
-            found.append(labels.where("ancestor = descendant").select("vertex_id", "ancestor"))
-            unsettled = lookup_ends(edges.frame, labels.where("ancestor != descendant"))
-            alike = "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
-            edges.replace(unsettled.where(alike))
+        labels = _least_reachable(edges.frame)
+        found.append(labels.where("ancestor = descendant").select("vertex_id", "ancestor"))
+        unsettled = lookup_ends(edges.frame, labels.where("ancestor != descendant"))
+        alike = "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
+        edges.replace(unsettled.where(alike))
         _trim(edges)
     hashes = simple_edges.selectExpr("src AS vertex_id", "xxhash64(src) AS hash").distinct()
     return materialize(hashes.join(reduce(DataFrame.union, found), "hash").drop("hash"))

@@ -61,7 +61,7 @@ def compare_link_pattern(pages: DataFrame, pattern: str) -> DataFrame:
 
 
 def document_urls(url_table: DataFrame, *, keep_raw: bool = False) -> DataFrame:
-    """Each document's canonical ``url``, and optionally its ``raw_url``, from its last valid line."""
+    """The canonical ``url`` on each document's last valid line, and optionally its ``raw_url``."""
     lines = url_table.where(F.col("doc_id").isNotNull()).withColumnRenamed("url", "raw_url")
     kept = ("url", "raw_url") if keep_raw else ("url",)
     return (

@@ -13,7 +13,8 @@ from linkloom.scratch import materialize
 
 def crawl_frontier(links: DataFrame, site: str) -> DataFrame:
     """The site's URLs that are linked to but were never fetched, by ``position`` of demand."""
-    on_site = links.withColumn("dst_url", F.when(urls.is_on_site("dst_url", site), F.col("dst_url")))
+    target = F.when(urls.is_on_site("dst_url", site), F.col("dst_url"))
+    on_site = links.withColumn("dst_url", target)
     wanted = indexing.url_demand(on_site, "src_url").where(~F.col("is_crawled")).drop("is_crawled")
     queue = number_rows(wanted, [F.desc("linking_pages"), "url"], "position", start=1)
     return queue.select("position", "url", "linking_pages", "first_referrer")

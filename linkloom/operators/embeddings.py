@@ -1,51 +1,39 @@
-"""Page vectors from the link graph, by fast random projection (Chen et al., CIKM 2019).
+"""Page vectors from the link graph, by random projection (after Chen et al., CIKM 2019).
 
-Every page starts with a random sign vector derived from its id. Its embedding is the mean of those
-vectors over short random walks, so pages in the same surroundings end up close together. Nothing
-is trained centrally, and the cost is linear in the number of links.
+Every page starts with a vector of random signs that its id determines. Step by step, each page
+divides its vector among itself and its neighbors, so pages in the same surroundings end up close
+together, and a menu page adds little to any one of its many neighbors. There is no central model,
+and the cost is linear in the number of links.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.loops import repeat
 from linkloom.operators.graph import Graph, both_ways
-from linkloom.operators.routing import routed
-from linkloom.scratch import checkpoint, materialize
+from linkloom.operators.routing import routed, with_loops
+from linkloom.scratch import materialize
 
 DIMENSIONS = 32
 
-# The weight in the embedding of the walks of 0, 1, 2 and 3 steps.
-STEP_WEIGHTS = (0.1, 0.5, 1.0, 1.0)
-
-
-def _at_length(vectors: DataFrame, axes: list[str], length: float) -> DataFrame:
-    norm = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
-    scale = f"coalesce(try_divide({length}D, {norm}), 0) AS scale"
-    scaled = (f"{axis} * scale AS {axis}" for axis in axes)
-    return vectors.selectExpr("*", scale).selectExpr("vertex_id", *scaled)
+# Fewer steps leave related pages unaware of each other; many more make all pages look alike.
+STEPS = 6
 
 
-def page_embeddings(
-    graph: Graph, dimensions: int = DIMENSIONS, step_weights: Sequence[float] = STEP_WEIGHTS
-) -> DataFrame:
+def page_embeddings(graph: Graph, dimensions: int = DIMENSIONS, steps: int = STEPS) -> DataFrame:
     """Every vertex's ``embedding`` of length 1, so that a dot product is a cosine similarity."""
     axes = [f"x{axis}" for axis in range(dimensions)]
-    sums = [F.sum(axis).cast("float").alias(axis) for axis in axes]
-    signs = (f"float(sign(xxhash64(vertex_id, '{axis}') | 1)) AS {axis}" for axis in axes)
-    edges = both_ways(materialize(graph.neighbor_pairs().drop("is_mutual")))
-    degrees = Graph.from_links(edges).with_vertices(graph.vertices()).degrees()
-    vectors = materialize(degrees).selectExpr("vertex_id", "out_degree AS degree", *signs)
-    parts = [_at_length(vectors, axes, step_weights[0])]
+    signs = (f"sign(xxhash64(vertex_id, '{axis}') | 1) AS {axis}" for axis in axes)
+    sums = [F.expr(f"sum({axis} / degree) AS {axis}") for axis in axes]
+    edges = materialize(with_loops(both_ways(graph.neighbor_pairs()), graph.vertices()))
+    start = edges.groupBy("src").count().toDF("vertex_id", "degree").selectExpr("*", *signs)
+
+    def spread(vectors: DataFrame) -> DataFrame:
+        heard = router.send(vectors).groupBy(F.col("dst").alias("vertex_id"))
+        return heard.agg(F.count("*").alias("degree"), *sums)
+
     with routed(edges) as router:
-        for weight in step_weights[1:]:
-            # A page divides its vector among its neighbors, so menu pages do not drown the rest.
-            shares = vectors.selectExpr("vertex_id", *(f"{a} / degree AS {a}" for a in axes))
-            heard = router.send(shares.where("degree > 0")).groupBy(F.col("dst").alias("vertex_id"))
-            vectors = checkpoint(heard.agg(F.count("*").alias("degree"), *sums)).frame
-            parts.append(_at_length(vectors, axes, weight))
-    blended = reduce(DataFrame.union, parts).groupBy("vertex_id").agg(*sums)
-    embedding = F.array(*axes).cast("array<float>").alias("embedding")
-    return _at_length(blended, axes, 1.0).select("vertex_id", embedding)
+        vectors = repeat(start, spread, steps)
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+    embedding = f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS embedding"
+    return vectors.selectExpr("*", length).selectExpr("vertex_id", embedding)

@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import rows_of
 
 
 def at_both_ends(pairs: DataFrame, **values: tuple[Column, Column]) -> DataFrame:
-    """One ``vertex_id`` row per non-null end of each pair, with ``name=(at src, at dst)`` values."""
+    """A ``vertex_id`` row for each non-null end of a pair, with ``name=(at src, at dst)``."""
     ends = (
         {"vertex_id": F.col(end), **{name: value[side] for name, value in values.items()}}
         for side, end in enumerate(("src", "dst"))
@@ -46,6 +46,11 @@ class Graph:
         target = F.explode_outer("neighbors").alias("dst")
         return cls.from_links(lists.select(F.col("vertex_id").alias("src"), target))
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the graph lives in."""
+        return self.links.sparkSession
+
     def with_vertices(self, vertices: DataFrame) -> Self:
         """Add the ``vertex_id`` values of a table, linked or not."""
         extra = vertices.select(F.col("vertex_id").alias("src"))

@@ -5,14 +5,14 @@ iteration gives the in- and out-degrees. ``normalized_hits`` is Kleinberg's form
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
-from linkloom.loops import LoopState, repeat
+from linkloom.loops import STEPS_PER_CHECKPOINT, LoopState, chain
 from linkloom.operators.graph import Graph, both_ways
 from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
@@ -49,15 +49,35 @@ def hits_step(graph: Graph, saved: DataFrame | None = None) -> DataFrame:
     return _sum_scores(lookup(edges, scores, "src", "left").fillna(1.0, list(SCORES)))
 
 
-@contextmanager
-def hits_steps(graph: Graph) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Lay the graph out for a loop, and yield the function from one iteration to the next.
+class HitsRun:
+    """Repeated ``hits_step`` on edges that are laid out once; see ``hits_run``."""
 
-    That function needs scores for every vertex with an edge, as ``hits_step`` returns them.
-    """
-    edges = _two_way_edges(graph.merged_edges())
-    with routed(edges, keys_from=both_ways(graph.edges())) as router:
-        yield lambda scores: _sum_scores(router.send(scores))
+    def __init__(self, router: Router, first_scores: DataFrame):
+        self._router = router
+        # The state starts as the plan of the first iteration, which the first step carries out.
+        self._state = LoopState(first_scores)
+        self._steps_ahead = 1
+
+    @property
+    def scores(self) -> DataFrame:
+        """The scores after the latest step; they stay readable during the next one."""
+        return self._state.frame
+
+    def step(self, iterations: int = 1) -> None:
+        """Run some iterations, of one shuffle each, and checkpoint the last."""
+        missing, self._steps_ahead = iterations - self._steps_ahead, 0
+        self._state.advance(chain(self.scores, self._following, missing))
+
+    def _following(self, scores: DataFrame) -> DataFrame:
+        return _sum_scores(self._router.send(scores))
+
+
+@contextmanager
+def hits_run(graph: Graph, saved: DataFrame | None = None) -> Iterator[HitsRun]:
+    """Set up a run from scores of 1, or from ``saved`` scores where they exist."""
+    first_scores = hits_step(graph, saved)
+    with routed(_two_way_edges(graph.merged_edges()), keys_from=both_ways(graph.edges())) as router:
+        yield HitsRun(router, first_scores)
 
 
 def _check_iterations(iterations: int) -> None:
@@ -68,9 +88,10 @@ def _check_iterations(iterations: int) -> None:
 def hits(graph: Graph, saved: DataFrame | None = None, iterations: int = ITERATIONS) -> DataFrame:
     """``authority_score`` and ``hub_score`` after a fixed number of iterations of ``hits_step``."""
     _check_iterations(iterations)
-    first = hits_step(graph, saved)
-    with hits_steps(graph) as step:
-        return repeat(first, step, iterations - 1)
+    with hits_run(graph, saved) as run:
+        for done in range(0, iterations, STEPS_PER_CHECKPOINT):
+            run.step(min(STEPS_PER_CHECKPOINT, iterations - done))
+    return run.scores
 
 
 def _push(router: Router, scores: DataFrame) -> DataFrame:
@@ -91,7 +112,8 @@ def normalized_hits(graph: Graph, iterations: int = ITERATIONS) -> DataFrame:
     """
     _check_iterations(iterations)
     edges = materialize(graph.merged_edges())
-    authorities = edges.groupBy("dst").agg(F.sum("weight").cast("double")).toDF("vertex_id", "score")
+    in_degrees = edges.groupBy("dst").agg(F.sum("weight").cast("double"))
+    authorities = in_degrees.toDF("vertex_id", "score")
     state = LoopState(authorities)
     with routed(edges) as forward, routed(Graph(edges).reversed().links) as backward:
         for done in range(1, iterations):

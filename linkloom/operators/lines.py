@@ -5,7 +5,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.columns import evaluate_once, rows_of
+from linkloom.functions.columns import with_computed_once
 from linkloom.operators.adjacency import EMPTY_LIST
 
 _ID = r"\A[0-9]++\z"
@@ -51,8 +51,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     return (
         lines.withColumn("_fields", F.split("line_text", "\t"))
-        .select("*", rows_of(converted))
-        .withColumn("is_valid", evaluate_once(F.coalesce(is_valid, F.lit(False))))
+        .transform(with_computed_once, **converted)
+        .transform(with_computed_once, is_valid=F.coalesce(is_valid, F.lit(False)))
         .withColumns({name: F.when(F.col("is_valid"), F.col(name)) for name in converted})
         .drop("_fields")
     )

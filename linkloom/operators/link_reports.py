@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
-from linkloom.functions.columns import evaluate_once, rows_of, total
+from linkloom.functions.columns import rows_of, total, with_computed_once
 from linkloom.operators.graph import Graph
 from linkloom.operators.ordering import top_rows_per_group
 
@@ -30,7 +30,7 @@ def link_funnel(resolved: DataFrame, site: str) -> DataFrame:
 
 
 def host_link_graph(links: DataFrame) -> DataFrame:
-    """For each ordered pair of different hosts, count the distinct links and the pages at each end."""
+    """Count the distinct links from one host to another, and the pages at either end of them."""
     pairs = (
         links.select("src_url", "dst_url")
         .where(urls.host("src_url") != urls.host("dst_url"))
@@ -49,7 +49,7 @@ def top_anchor_texts(links: DataFrame, length: int) -> DataFrame:
     phrase = F.trim(F.regexp_replace(F.lower("link_text"), r"[ \t\r\n]+", " "))
     counts = (
         links.where(F.col("src_url") != F.col("dst_url"))
-        .withColumn("phrase", evaluate_once(phrase))
+        .transform(with_computed_once, phrase=phrase)
         .where(F.col("phrase") != "")
         .groupBy("dst_url", "phrase")
         .agg(F.count_distinct("src_url").alias("linking_pages"))
@@ -79,7 +79,7 @@ def backlink_changes(old: Graph, current: Graph) -> DataFrame:
 
 def degree_distribution(graph: Graph) -> DataFrame:
     """Count the vertices of each degree per ``direction``, and the share with at least that one."""
-    sides = ({"direction": F.lit(side), "degree": F.col(f"{side}_degree")} for side in ("in", "out"))
+    sides = ({"direction": F.lit(way), "degree": F.col(f"{way}_degree")} for way in ("in", "out"))
     counts = graph.degrees().select(rows_of(*sides)).groupBy("direction", "degree").count()
     # E edges allow at most sqrt(2 E) different degrees, so these windows stay small.
     everyone = Window.partitionBy("direction")

@@ -18,7 +18,7 @@ _SLACK = 1e-9
 
 
 def _group_equal_sets(links: DataFrame, min_targets: int) -> DataFrame:
-    """Each large enough ``page``, with the least page that has the same targets as its ``leader``."""
+    """Each large enough ``page`` and its ``leader``: the least page with the same targets."""
     hashes = (F.bit_xor(F.xxhash64("dst", F.lit(seed))).alias(f"hash{seed}") for seed in (1, 2))
     signature = F.struct(F.count("*").alias("size"), *hashes).alias("signature")
     signed = links.groupBy(F.col("src").alias("page")).agg(signature)
@@ -39,7 +39,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     numbered, extents = number_edges(lookup(sets, frequencies, "dst"), ["frequency", "dst"])
     shared = lookup(numbered.where(F.col("frequency") > 1), extents, "src")
     rarest = materialize(shared.where(_within_rarest(threshold)))
-    # The smaller set of a pair has to share a greater part of itself, so fewer targets can be first.
+    # The smaller set of a pair has to share more of itself, so fewer of its targets can be first.
     of_small = rarest.where(_within_rarest(2 * threshold / (1 + threshold)))
     return (
         tiled_join(
@@ -67,14 +67,15 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_link_sets(graph: Graph, threshold: float, min_targets: int) -> DataFrame:
-    """Every pair ``page_a < page_b`` whose target sets have a ``jaccard`` of at least ``threshold``."""
+    """Every pair ``page_a < page_b`` whose target sets' ``jaccard`` reaches ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     links = materialize(graph.edges().select("src", "dst").distinct())
     members = materialize(_group_equal_sets(links, min_targets))
     leaders = members.where("leader = page").selectExpr("page AS src")
     similar = _similar_sets(materialize(lookup(links, leaders, "src", "left_semi")), threshold)
-    equal = members.where("leader != page").selectExpr("leader", "leader AS same", "1.0D").distinct()
+    copied = members.where("leader != page").select("leader").distinct()
+    equal = copied.selectExpr("leader AS small", "leader AS large", "1.0D AS jaccard")
     # Only now do leaders give way to their pages, so the work is in proportion to the result.
     half = tiled_join(materialize(similar.union(equal)), members.toDF("small", "one"), "small")
     return (

@@ -56,7 +56,9 @@ def number_edges(edges: DataFrame, order: Order) -> tuple[DataFrame, DataFrame]:
     source, which would sort all edges of a hot source in one task.
     """
     numbered = number_rows(edges, ["src", *order], "slot")
-    extents = numbered.groupBy("src").agg(F.min("slot").alias("first_slot"), F.count("*").alias("slots"))
+    extents = numbered.groupBy("src").agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("slots")
+    )
     return numbered, materialize(extents)
 
 
@@ -86,7 +88,13 @@ def top_rows_per_group(
     """The first ``length`` rows of each group, with their ``position`` from 1.
 
     Spark applies such a limit inside every task before the shuffle, so a hot group arrives as at
-    most ``length`` rows per task. That holds up to ``windowGroupLimitThreshold``, 1,000 by default.
+    most ``length`` rows per task. For lists too long for that, the same is done in a first window.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return frame.withColumn("position", position).where(F.col("position") <= length)
+
+    def best(rows: DataFrame, *keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= length)
+
+    if length > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = best(frame.withColumn("_task", F.spark_partition_id()), *group, "_task")
+    return best(frame.drop("_task"), *group)

@@ -136,7 +136,8 @@ def rank_step(
 ) -> DataFrame:
     """One iteration in detail: each vertex's ``old_score``, ``incoming`` and ``rank_score``."""
     ranks, vertex_count, mass = _starting_ranks(graph, saved, options)
-    sent = lookup(with_loops(graph.edges(), ranks), ranks.withColumnRenamed("vertex_id", "src"), "src")
+    senders = ranks.withColumnRenamed("vertex_id", "src")
+    sent = lookup(with_loops(graph.edges(), ranks), senders, "src")
     stepped = _Update(options.damping)(sent, _jump_rank(mass, vertex_count, options.damping))
     return stepped.select("vertex_id", "old_score", "incoming", "rank_score")
 
@@ -161,13 +162,14 @@ class RankRun:
 
     @property
     def ranks(self) -> DataFrame:
-        """The current ``vertex_id, rank_score, out_degree``; readable until the next step."""
+        """The current ``vertex_id, rank_score, out_degree``; readable during the next step too."""
         return self._state.frame.select("vertex_id", "rank_score", "out_degree")
 
     def step(self) -> StepReport:
         """Run one iteration."""
         base = _jump_rank(self._mass, self._vertex_count, self._damping)
-        self._state.advance(self._update(self._router.send(self._state.frame), base), **self._totals)
+        sent = self._router.send(self._state.frame)
+        self._state.advance(self._update(sent, base), **self._totals)
         totals = {name: value or 0.0 for name, value in self._state.totals.items()}
         used_mass, self._mass = self._mass, totals.pop("next_mass")
         return StepReport(used_mass, **totals)
@@ -181,7 +183,7 @@ def _routed_with_loops(graph: Graph, ranks: DataFrame) -> AbstractContextManager
 def rank_run(
     graph: Graph, saved: DataFrame | None = None, options: RankOptions = STANDARD
 ) -> Iterator[RankRun]:
-    """Set up a run from 1/N, or from ``saved`` rows of ``vertex_id, rank_score`` where they exist."""
+    """Set up a run from 1/N, or from the ``saved`` ``rank_score`` of a vertex that has one."""
     start = _starting_ranks(graph, saved, options)
     with _routed_with_loops(graph, start.ranks) as router:
         yield RankRun(start, router, options.damping)
@@ -220,7 +222,7 @@ def convergence_report(
     with rank_run(graph, options=options) as run:
         rows = [{"iteration": number, **run.step()._asdict()} for number in range(iterations)]
     fields = [("iteration", pa.int32()), *((name, pa.float64()) for name in StepReport._fields)]
-    return graph.links.sparkSession.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
+    return graph.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
 
 
 def pagerank_within(

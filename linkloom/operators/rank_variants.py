@@ -43,7 +43,8 @@ def seeded_pagerank(
             .groupBy(group)
             .agg(F.expr("(1 - coalesce(sum(rank_score), 0)) / max(size) AS rank_score"))
         )
-        return followed.unionByName(groups.join(seeds, jumps))
+        parts = followed.unionByName(groups.join(seeds, jumps)).repartition("vertex_id")
+        return parts.groupBy(group, "vertex_id").agg(F.expr("sum(rank_score) AS rank_score"))
 
     def follow_links(followed: DataFrame) -> DataFrame:
         sent = router.send(with_jumps(followed))
@@ -53,8 +54,7 @@ def seeded_pagerank(
     with routed(_transitions(graph), keys_from=graph.edges()) as router:
         nothing_yet = seeds.withColumn("rank_score", F.lit(0.0))
         followed = repeat(nothing_yet, follow_links, iterations, store_every=1)
-    ranks = with_jumps(followed).groupBy(group, "vertex_id")
-    return ranks.agg(F.sum("rank_score").alias("rank_score"))
+    return with_jumps(followed)
 
 
 def topic_rank(graph: Graph, topic_pages: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -88,27 +88,20 @@ def rank_within_hosts(links: DataFrame, iterations: int = ITERATIONS) -> DataFra
     internal = F.when(urls.host("src_url") == urls.host("dst_url"), F.col("dst_url"))
     pairs = materialize(links.select("src_url", internal).toDF("src", "dst").distinct())
     # Iterations move ids, not URLs. The ids are arbitrary, and fixed by being stored.
-    pages = materialize(
-        Graph.from_links(pairs).vertices().toDF("url").withColumn("id", F.monotonically_increasing_id())
-    )
+    pages = Graph.from_links(pairs).vertices().toDF("url")
+    pages = materialize(pages.withColumn("id", F.monotonically_increasing_id()))
     edges = lookup_ends(pairs, pages, key="url").select("src_id", "dst_id").toDF("src", "dst")
     seeds = pages.select(urls.host("url").alias("host"), F.col("id").alias("vertex_id"))
     ranks = seeded_pagerank(Graph.from_links(materialize(edges)), seeds, "host", iterations)
-    return ranks.join(pages.toDF("url", "vertex_id"), "vertex_id").select("host", "url", "rank_score")
+    return ranks.join(pages.toDF("url", "vertex_id"), "vertex_id").drop("vertex_id")
 
 
 def host_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Rank each ``host`` by the number of distinct page links between different hosts."""
-    source, target = urls.host("src_url"), urls.host("dst_url")
+    hosts = links.withColumns({"src": urls.host("src_url"), "dst": urls.host("dst_url")})
     # A link within a host only shows that the host exists, so its URLs stay out of the shuffle.
-    external = F.col("src") != F.col("dst")
-    host_links = (
-        links.withColumns({"src": source, "dst": target})
-        .select("src", *(F.when(external, F.col(n)).alias(n) for n in ("dst", "src_url", "dst_url")))
-        .distinct()
-        .groupBy("src", "dst")
-        .count()
-    )
+    external = (f"if(src != dst, {name}, NULL) AS {name}" for name in ("dst", "src_url", "dst_url"))
+    host_links = hosts.selectExpr("src", *external).distinct().groupBy("src", "dst").count()
     graph = Graph.from_links(materialize(host_links), weight="count")
     return pagerank(graph, iterations=iterations).withColumnRenamed("vertex_id", "host")
 
@@ -123,7 +116,8 @@ def rank_without_navigation(graph: Graph, share: float, iterations: int = ITERAT
     menu = materialize(degrees.where(is_navigation).select(F.col("vertex_id").alias("dst")))
     editorial = Graph.from_links(lookup(pairs, menu, "dst", "left_anti"), weight="weight")
     ranks = pagerank(editorial.with_vertices(degrees), iterations=iterations)
-    return degrees.select("vertex_id", is_navigation.alias("is_navigation")).join(ranks, "vertex_id")
+    flags = degrees.select("vertex_id", is_navigation.alias("is_navigation"))
+    return flags.join(ranks, "vertex_id")
 
 
 def rank_merged_variants(graph: Graph, index: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

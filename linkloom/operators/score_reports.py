@@ -1,4 +1,4 @@
-"""Reports on a score table: ``vertex_id`` with ``rank_score``, ``authority_score``, ``hub_score``."""
+"""Reports on a table of ``vertex_id, rank_score, authority_score, hub_score``."""
 
 from itertools import combinations
 
@@ -116,11 +116,9 @@ def metric_agreement(scores: DataFrame, length: int = TOP_PAGES) -> DataFrame:
 def top_pages_per_section(scores: DataFrame, index: DataFrame, site: str, length: int) -> DataFrame:
     """The best pages of each host and section, with the section's size and its share of rank."""
     ranked = scores.select("vertex_id", "rank_score").dropna()
-    pages = materialize(
-        ranked.join(filter_site(index, "url", site), "vertex_id").select(
-            urls.host("url").alias("host"), urls.section("url").alias("section"), "url", "rank_score"
-        )
-    )
+    place = urls.host("url").alias("host"), urls.section("url").alias("section")
+    on_site = filter_site(index, "url", site).select("*", *place)
+    pages = materialize(ranked.join(on_site, "vertex_id").drop("vertex_id"))
     group = ["host", "section"]
     sections, totals = materialize_with_totals(
         pages.groupBy(group).agg(F.count("*").alias("pages"), F.sum("rank_score").alias("mass")),

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from linkloom.operators.score_reports import METRICS
 HOST_SKETCH_BITS = 14
 SUPPORTER_SKETCH_BITS = 9
 
+# The sketches of all tasks are first merged in this many groups, and only those in one task.
+_MERGE_GROUPS = 256
+
 
 def host_counts(links: DataFrame) -> DataFrame:
     """Per linked ``host``: its exact ``anchor_count``; ``target_urls``, ``linking_pages`` to 1%."""
@@ -32,28 +36,28 @@ def host_counts(links: DataFrame) -> DataFrame:
 
 
 def score_quantiles(scores: DataFrame, permilles: Sequence[int], error: float = 5e-5) -> DataFrame:
-    """For each ``metric`` and ``permille``, a stored ``score`` whose place is right to ``error``."""
+    """Per ``metric`` and ``permille``, a stored ``score`` whose place is right to ``error``."""
     shares = [permille / 1000 for permille in permilles]
-    accuracy = math.ceil(1 / error)
-    per_metric = (
-        {"metric": F.lit(metric), "scores": F.percentile_approx(f"{metric}_score", shares, accuracy)}
-        for metric in METRICS
-    )
+    quantiles = partial(F.percentile_approx, percentage=shares, accuracy=math.ceil(1 / error))
+    per_metric = ({"metric": F.lit(name), "scores": quantiles(f"{name}_score")} for name in METRICS)
     tiers = F.explode(F.map_from_arrays(F.lit(list(permilles)), "scores"))
     return scores.agg(rows_of(*per_metric)).select("metric", tiers.alias("permille", "score"))
 
 
 def hot_targets(links: DataFrame, share: float) -> DataFrame:
-    """Every ``dst`` that takes at least ``share`` of the links, and none that takes under half of it.
+    """Every ``dst`` that takes at least ``share`` of the links, and none with under half of that.
 
     One pass fills a frequent-items sketch whose ``in_degree`` is off by under ``share / 4`` of
     ``total_edges``; nothing is shuffled by target.
     """
     # The sketch's error is at most 3.5 / (the number of items it tracks).
-    frequent = F.expr(f"approx_top_k(dst, {math.ceil(2 / share)}, {math.ceil(15 / share)})")
+    tracked, listed = math.ceil(15 / share), math.ceil(2 / share)
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
         links.dropna(subset=["src", "dst"])
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_edges"))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("total_edges"))
         .select(F.inline("frequent").alias("dst", "in_degree"), "total_edges")
         .where(F.col("in_degree") >= F.col("total_edges") * share * 0.75)
     )

@@ -84,7 +84,7 @@ class KeyProfile:
 def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
     """Count the rows of ``frame`` and find the keys that would overload a task."""
     spark = frame.sparkSession
-    floor, tasks = settings.rows_per_task(spark), settings.shuffle_partitions(spark)
+    floor = settings.rows_per_task(spark)
     is_total = F.col("hash").isNull()
     largest = (
         frame.select(F.xxhash64(*key).alias("hash"))
@@ -95,7 +95,7 @@ def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
         .take(1 + MAX_HOT_KEYS)
     )
     rows = largest[0].rows if largest else 0
-    tolerated = max(floor, rows / tasks / 2)
+    tolerated = max(floor, rows / settings.partitions_for(spark, rows) / 2)
     hot = [found for found in largest[1:] if found.rows > tolerated]
     ways = _PIECES_PER_SHARE * math.ceil(hot[0].rows / tolerated) if hot else 1
     hashes = tuple(found.hash for found in hot)

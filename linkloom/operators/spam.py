@@ -46,7 +46,7 @@ def link_features(graph: Graph, verdicts: DataFrame) -> DataFrame:
         link_exchange_signals(graph)
         .join(graph.degrees(), "vertex_id")
         .join(verdicts, "vertex_id", "left")
-        .select("vertex_id", "is_spam", *(F.expr(rule).alias(name) for name, rule in traits.items()))
+        .selectExpr("vertex_id", "is_spam", *(f"{traits[name]} AS {name}" for name in traits))
     )
     edges = both_ways(materialize(graph.simple_edges()), is_source=(F.lit(True), F.lit(False)))
     means = {

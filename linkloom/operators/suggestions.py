@@ -95,7 +95,8 @@ def _best_copies(rated: DataFrame, length: int) -> DataFrame:
 
     That is ``length`` of them, plus one for each that src may already have or may be itself.
     """
-    numbered, extents = number_edges(rated.select("src", "dst", "copy_rate"), [F.desc("copy_rate"), "dst"])
+    best_first = [F.desc("copy_rate"), "dst"]
+    numbered, extents = number_edges(rated.select("src", "dst", "copy_rate"), best_first)
     needed = F.least("slots", F.col("src_out_degree") + length)
     slots = F.explode(F.sequence("first_slot", F.col("first_slot") + needed - 1)).alias("slot")
     wanted = lookup(rated, extents.withColumnRenamed("src", "dst"), "dst").select("src", slots)
@@ -131,7 +132,7 @@ def suggest_links(link_edges: DataFrame, cutoff: datetime, length: int) -> DataF
 
 
 def suggestion_recall(suggestions: DataFrame, link_edges: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row: how many ``future_links`` could be foreseen, and the share that was ``suggested``."""
+    """One row: how many ``future_links`` could be foreseen, and how many were ``suggested``."""
     links = materialize(first_seen(link_edges))
     is_known = F.col("seen_at") < cutoff
     degrees = materialize(Graph.from_links(links.where(is_known)).degrees())

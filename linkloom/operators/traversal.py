@@ -25,11 +25,9 @@ def _double_hops(paths: DataFrame, hops: int, budget: int) -> DataFrame | None:
     """
     spark = paths.sparkSession
     is_longest = F.col("hops") == hops
-    search = F.col("search")
-    ends = at_both_ends(
-        paths, search=(search, search), leaves=(F.lit(1), F.lit(0)), arrives=(F.lit(False), is_longest)
-    )
-    through = F.sum("leaves").cast("double") * F.count_if("arrives")
+    search, yes, no = F.col("search"), F.lit(True), F.lit(False)
+    ends = at_both_ends(paths, search=(search, search), leaves=(yes, no), arrives=(no, is_longest))
+    through = F.count_if("leaves").cast("double") * F.count_if("arrives")
     per_vertex = ends.groupBy("search", "vertex_id").agg(through.alias("paths"))
     added, worst = per_vertex.agg(total("paths"), F.max("paths")).first()
     fair_share = max(settings.rows_per_task(spark), budget / settings.shuffle_partitions(spark))
@@ -38,7 +36,8 @@ def _double_hops(paths: DataFrame, hops: int, budget: int) -> DataFrame | None:
     first = paths.where(is_longest).selectExpr("search", "src", "dst AS via")
     second = paths.selectExpr("search", "src AS via", "dst", f"hops + {hops} AS hops")
     longer = first.join(second, ["search", "via"]).drop("via").where("src != dst")
-    return paths.unionByName(longer).groupBy("search", "src", "dst").agg(F.min("hops").alias("hops"))
+    by_ends = paths.unionByName(longer).groupBy("search", "src", "dst")
+    return by_ends.agg(F.min("hops").alias("hops"))
 
 
 def _spread(router: Router, frontier: DataFrame) -> list[DataFrame]:
@@ -47,7 +46,7 @@ def _spread(router: Router, frontier: DataFrame) -> list[DataFrame]:
     for _ in range(_STEPS_PER_PHASE):
         heard = router.send(steps[-1]).groupBy("dst", "search").agg(F.expr("min(depth + hops)"))
         seen = reduce(DataFrame.unionByName, steps)
-        found = heard.toDF("vertex_id", "search", "depth").join(seen, ["vertex_id", "search"], "anti")
+        found = heard.toDF(*frontier.columns).join(seen, ["vertex_id", "search"], "left_anti")
         stored = checkpoint(found, size=F.count("*"))
         if not stored.totals["size"]:
             break
@@ -82,7 +81,7 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def click_depth(graph: Graph, start: DataFrame) -> DataFrame:
-    """Every vertex's ``depth`` from the ``start`` vertex, and the least ``parent_id`` on the way."""
+    """Every vertex's ``depth`` from the ``start`` vertex, and its least possible ``parent_id``."""
     edges = materialize(graph.simple_edges())
     search = F.lit(0)
     depths = distances(edges.withColumn("search", search), start.withColumn("search", search))
@@ -119,8 +118,9 @@ def bow_tie_regions(graph: Graph, front: DataFrame) -> DataFrame:
     outward = lookup(edges, body.selectExpr("vertex_id AS dst"), "dst", "left_anti")
     also_undirected = F.explode(F.array(search, F.lit(either_way)))
     outward = materialize(outward.withColumn("search", also_undirected).distinct())
-    exits = outward.selectExpr("search", "src AS vertex_id").distinct().join(body, "vertex_id", "semi")
-    fringe = _reached_by(outward, exits, {"from_in": forward, "to_out": backward, "joined": either_way})
+    senders = outward.selectExpr("search", "src AS vertex_id").distinct()
+    searches = {"from_in": forward, "to_out": backward, "joined": either_way}
+    fringe = _reached_by(outward, senders.join(body, "vertex_id", "left_semi"), searches)
 
     region = (
         F.when(F.col("from_front") & F.col("to_front"), "core")

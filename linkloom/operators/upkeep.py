@@ -112,12 +112,14 @@ def audit_findings(graph: Graph, index: DataFrame, scores: DataFrame, site: str)
     """Each pair or ``vertex_id`` that fails a check, and how often it was ``found`` to."""
     by_vertex = _vertex_findings(graph, index, scores, site)
     findings = _edge_findings(graph).unionByName(by_vertex, allowMissingColumns=True)
-    return findings.where(F.col("found") > 0).select("check_name", "vertex_id", "src", "dst", "found")
+    return findings.select("check_name", "vertex_id", "src", "dst", "found").where("found > 0")
 
 
 def audit_summary(findings: DataFrame) -> DataFrame:
     """One row per check with the number ``found``, 0 included."""
-    names = EDGE_CHECKS + VERTEX_CHECKS
-    sums = (total(F.when(F.col("check_name") == name, F.col("found"))).alias(name) for name in names)
-    rows = ({"check_name": F.lit(name), "found": F.col(name)} for name in names)
-    return findings.agg(*sums).select(rows_of(*rows))
+    check, found = F.col("check_name"), F.col("found")
+    rows = (
+        {"check_name": F.lit(name), "found": total(F.when(check == name, found))}
+        for name in EDGE_CHECKS + VERTEX_CHECKS
+    )
+    return findings.agg(rows_of(*rows))

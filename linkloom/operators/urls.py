@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import urls
 from linkloom.functions.anchors import is_mailto
-from linkloom.functions.columns import evaluate_once
+from linkloom.functions.columns import with_computed_once
 
 _DRAFT = "_draft_url"
 
@@ -21,7 +21,7 @@ def _start_draft(frame: DataFrame, source: str) -> DataFrame:
 
 def _finish_draft(frame: DataFrame, target: str) -> DataFrame:
     draft = frame.withColumn(_DRAFT, urls.without_final_slash(F.col(_DRAFT)))
-    return draft.withColumn(target, evaluate_once(urls.normal_form(F.col(_DRAFT)))).drop(_DRAFT)
+    return with_computed_once(draft, **{target: urls.normal_form(F.col(_DRAFT))}).drop(_DRAFT)
 
 
 def canonicalize(frame: DataFrame, source: str, target: str) -> DataFrame:

@@ -102,11 +102,11 @@ resolved AS MATERIALIZED (
 links AS (SELECT * FROM resolved WHERE status = 'ok')"""
 
 
+_EVEN_START = "SELECT 0 AS part, vertex_id, 1 / count(*) OVER () AS jump, jump AS r FROM vertices"
+
+
 def rank_history(
-    name: str = "history",
-    edges: str = "edges",
-    start: str = "SELECT 0 AS part, vertex_id, 1 / count(*) OVER () AS jump, jump AS r FROM vertices",
-    iterations: int = 10,
+    name: str = "history", edges: str = "edges", start: str = _EVEN_START, iterations: int = 10
 ) -> str:
     """``name``: the rank ``r`` of each ``part`` and vertex after each ``step``, from 0.
 
@@ -144,7 +144,7 @@ def hits_scores(
     saved: str = "SELECT * FROM saved_scores WHERE false",
     iterations: int = 10,
 ) -> str:
-    """``scores``: both scores of each ``part`` and vertex after simultaneous, unscaled iterations."""
+    """``scores``: both scores of each ``part`` and vertex after joint, unscaled iterations."""
     return f"""
 flows AS MATERIALIZED (
     SELECT part, src, dst, 'hub' AS side, 'authority' AS other FROM ({edges})

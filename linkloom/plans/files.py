@@ -75,7 +75,8 @@ def load_state_files(spark: SparkSession, tables: str, *, output: str | None = N
     source = Tables(spark, tables)
     ranks = source["rank_state_lines"].withColumn("kind", F.lit("rank"))
     sides = source["hub_authority_lines"].withColumnRenamed("side", "kind")
-    parsed = parse_lines(ranks, Layout.RANK_STATE).unionByName(parse_lines(sides, Layout.HITS_STATE))
+    ranks, sides = parse_lines(ranks, Layout.RANK_STATE), parse_lines(sides, Layout.HITS_STATE)
+    parsed = ranks.unionByName(sides)
     invalid = parsed.where(~F.col("is_valid")).select("kind", "line_no", "line_text")
     quarantine(invalid, output_folder(spark, output), "lines")
     neighbor_count = F.array_size("neighbors").cast("bigint").alias("neighbor_count")
@@ -91,7 +92,7 @@ def rank_pages(spark: SparkSession, tables: str, *, output: str | None = None) -
 def score_hubs_authorities(
     spark: SparkSession, tables: str, *, output: str | None = None
 ) -> DataFrame:
-    """Score hubs and authorities over the adjacency lines, writing state files for each iteration."""
+    """Score hubs and authorities over the adjacency lines, writing each iteration's states."""
     adjacency = _export_lines(Tables(spark, tables)["adjacency_lines"])
     return scoring.score_hubs_authorities(spark, adjacency, output_folder(spark, output))
 

@@ -48,6 +48,7 @@ phrases AS (
     FROM links WHERE src_url != dst_url AND phrase != '' GROUP BY ALL
 )
 SELECT dst_url,
-       row_number() OVER (PARTITION BY dst_url ORDER BY linking_pages DESC, phrase)::INT AS position,
+       row_number() OVER (PARTITION BY dst_url ORDER BY linking_pages DESC, phrase)::INT
+           AS position,
        phrase, linking_pages
 FROM phrases QUALIFY position <= 5"""

@@ -24,7 +24,9 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a quiet session on this machine with ``cores`` threads."""
     spark = get_session(
         {

@@ -1,5 +1,7 @@
 """Defaults of the scoring methods, and the tuning values read from the Spark session."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 # The chance that the surfer follows a link, the length of a run, and the length of a top list.
@@ -10,6 +12,9 @@ TOP_PAGES = 30
 ROWS_PER_TASK = "spark.linkloom.rowsPerTask"
 IDS_PER_LINE = "spark.linkloom.idsPerLine"
 
+# No task should get more than this many times ``rows_per_task``.
+_MAX_TASK_LOAD = 200
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows below which a table or a key is not worth splitting."""
@@ -24,3 +29,10 @@ def ids_per_line(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, but fewer for a small table and more for a huge one."""
+    worthwhile = math.ceil(rows / rows_per_task(spark))
+    needed = math.ceil(worthwhile / _MAX_TASK_LOAD)
+    return max(1, needed, min(worthwhile, shuffle_partitions(spark)))

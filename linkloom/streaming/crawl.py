@@ -33,7 +33,13 @@ def edge_table(spark: SparkSession, output: str) -> DerivedTable:
 
 
 def grow_link_graph(
-    spark: SparkSession, inbox: str, tables: str, site: str, output: str, *, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    tables: str,
+    site: str,
+    output: str,
+    *,
+    every: str | None = None,
 ) -> None:
     """Grow a site's edge table from arriving crawl records; a document counts once per edge."""
     fixed = Tables(spark, tables)

@@ -53,9 +53,9 @@ def _lags(events: DataFrame) -> DataFrame:
         lookup(events.select("url", "fetched_at").dropna(), sighted, "url")
         .where(lag.between(0, MAX_LAG // timedelta(microseconds=1)))
         .groupBy("url")
-        .agg(F.min("fetched_at").alias("fetched_at"), F.floor(F.min(lag) / 1e6).alias("lag_seconds"))
+        .agg(F.min("fetched_at").alias("fetched_at"))
     )
-    return sighted.join(fetched, "url", "left")
+    return sighted.join(fetched, "url", "left").withColumn("lag_seconds", F.floor(lag / 1e6))
 
 
 def lag_table(spark: SparkSession, output: str) -> DerivedTable:
@@ -64,7 +64,13 @@ def lag_table(spark: SparkSession, output: str) -> DerivedTable:
 
 
 def measure_discovery_lag(
-    spark: SparkSession, inbox: str, tables: str, site: str, output: str, *, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    tables: str,
+    site: str,
+    output: str,
+    *,
+    every: str | None = None,
 ) -> None:
     """Join arriving anchors with arriving fetches to time how soon a linked page gets crawled.
 

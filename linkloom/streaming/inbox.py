@@ -54,7 +54,7 @@ def replay(tables: Tables, *names: str, deliveries: int = DELIVERIES) -> Iterato
     """
     inbox = scratch.new_folder(tables.spark, "inbox")
     batches = reduce(DataFrame.union, (tables[name].select("batch_no") for name in names))
-    first, last = (bound or 0 for bound in batches.agg(F.min("batch_no"), F.max("batch_no")).first())
+    first, last = batches.agg(F.min("batch_no"), F.max("batch_no")).fillna(0).first()
     span = (last - first) // deliveries + 1
     for start in range(first, last + 1, span):
         for name in names:

@@ -88,7 +88,8 @@ class DerivedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name not in self._key)
-        return rows.groupBy(self._key).agg(*(F.max_by(name, "as_of").alias(name) for name in values))
+        newest = (F.max_by(name, "as_of").alias(name) for name in values)
+        return rows.groupBy(self._key).agg(*newest)
 
     def add(self, facts: DataFrame, delivery: int) -> None:
         """Merge in one delivery's facts and upsert the rows of their keys."""

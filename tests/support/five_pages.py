@@ -50,7 +50,8 @@ def write_lines(path: Path, lines) -> str:
 
 
 def read_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def by_vertex(frame, column):

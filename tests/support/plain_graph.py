@@ -93,7 +93,8 @@ def cocited(lists, min_shared):
 
 
 def similar_sets(lists, threshold, min_targets):
-    sets = sorted((page, set(found)) for page, found in lists.items() if len(set(found)) >= min_targets)
+    sets = [(page, set(lists[page])) for page in sorted(lists)]
+    sets = [(page, targets) for page, targets in sets if len(targets) >= min_targets]
     scored = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2))
     return [pair for pair in scored if pair[2] >= threshold]
 

@@ -193,7 +193,7 @@ def test_page_embeddings(spark, tables, lists):
     assert all(np.linalg.norm(vectors[vertex]) == pytest.approx(1, abs=1e-4) for vertex in lists)
     choose, everyone, around = random.Random(1).choice, sorted(lists), plain_graph.neighbors(lists)
     neighbor_is_closer = (
-        vectors[vertex] @ vectors[choose(sorted(others))] > vectors[vertex] @ vectors[choose(everyone)]
+        vectors[vertex] @ (vectors[choose(sorted(others))] - vectors[choose(everyone)]) > 0
         for vertex, others in around.items()
         if others
     )

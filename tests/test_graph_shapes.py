@@ -3,9 +3,10 @@
 import random
 from itertools import combinations, pairwise, permutations
 
+import numpy as np
 import pytest
 
-from linkloom.operators import communities, components, spam, suggestions, traversal
+from linkloom.operators import communities, components, embeddings, spam, suggestions, traversal
 from linkloom.sources.tables import SCHEMAS
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
@@ -22,7 +23,8 @@ def test_depth_along_a_long_chain_takes_few_steps(graph_of, table, monkeypatch):
     monkeypatch.setattr(traversal, "checkpoint", counting)
     pairs = [*pairwise(range(300)), *pairwise(range(299, 0, -1)), (100, 120)]
     found = traversal.click_depth(graph_of(pairs), table([(0,)], "vertex_id bigint"))
-    assert_rows(found.drop("parent_id"), plain_graph.depths(plain_graph.out_lists(pairs), 0).items())
+    expected = plain_graph.depths(plain_graph.out_lists(pairs), 0)
+    assert_rows(found.drop("parent_id"), expected.items())
     assert len(steps) < 20
 
 
@@ -42,6 +44,18 @@ def test_communities_are_not_fused_by_a_page_that_all_link_to(graph_of):
     assert_rows(found.drop("community_size"), expected)
 
 
+def test_embeddings_foresee_held_out_links(graph_of):
+    chance = random.Random(6)
+    pairs = [(v, v // 20 * 20 + chance.randrange(20)) for v in range(400) for _ in range(4)]
+    held_out = set(pairs[::10])
+    known = [pair for pair in pairs if pair not in held_out and pair[::-1] not in held_out]
+    menu_links = [(vertex, 999) for vertex in range(400)]
+    found = rows(embeddings.page_embeddings(graph_of(known + menu_links)))
+    vectors = {vertex: np.array(vector) for vertex, vector in found}
+    closer = [vectors[a] @ (vectors[b] - vectors[chance.randrange(400)]) > 0 for a, b in held_out]
+    assert np.mean(closer) >= 0.9
+
+
 def test_spam_scores_find_unreviewed_farms_and_ignore_later_reviews(graph_of, table):
     chance, cutoff = random.Random(2), at(3, 22)
     farms = [range(start, start + 5) for start in range(100, 140, 5)]

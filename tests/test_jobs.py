@@ -120,7 +120,7 @@ def test_site_job_continues_after_its_last_finished_stage(spark, crawl_files, ou
         patch.setattr(top_lists, "hits", stop)
         run()
     finished = stamps(out)
-    assert any(path.parent.name == "rank" for path in finished)
+    assert any(path.parent.name == "ranks" for path in finished)
 
     run()
     assert finished.items() <= stamps(out).items()

@@ -22,7 +22,7 @@ HREFS = {
     '<A HREF="/x">': [],
     "<a href='/x'>": [],
     '<a\nhref="/x">': [],
-    '<a href="/x ">': [],
+    '<a href="/x\u2028">': [],
     '<aside>\r<a href="/x">': ["/x"],
     '<article><link href="/css"><a href="/x">': ["/css", "/x"],
     '<a data-href="/d" href="/x">': ["/d"],
@@ -49,7 +49,7 @@ def test_every_spelling_of_base64_gives_the_whole_text(text, url_safe, padded, g
         (b"=abcd", ("", "truncated")),
         (base64.b64encode(b"plain text"), ("", "corrupt")),
         (base64.b64encode(zlib.compress(b"page") + b"trailer"), ("page", "ok")),
-        (base64.b64encode(zlib.compress(b"a\xe2\x82b\xff")), ("a�b�", "ok")),
+        (base64.b64encode(zlib.compress(b"a\xe2\x82b\xff")), ("a\ufffdb\ufffd", "ok")),
     ],
 )
 def test_odd_payloads(payload, expected):

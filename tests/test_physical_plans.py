@@ -55,7 +55,7 @@ def test_global_orders_are_not_built_in_one_task(spark, tables, query):
     assert "SinglePartition" not in plan_of(query(spark, tables))
 
 
-def test_a_rank_iteration_shuffles_only_its_messages(spark, split_everything, graph_of, monkeypatch):
+def test_a_rank_iteration_shuffles_only_its_messages(split_everything, graph_of, monkeypatch):
     counts, checkpoint = [], loops.checkpoint
 
     def counting(frame, **totals):

@@ -19,6 +19,17 @@ def test_pagerank_with_a_fixed_count_and_without_isolated_pages(graph_of):
     assert by_vertex(ranks, "rank_score") == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_run_survives_the_loss_of_everything_executors_hold(spark, graph_of):
+    context = spark.sparkContext._jsc.sc()
+    with pagerank.rank_run(graph_of(PAIRS)) as run:
+        run.step()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached, True)
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        run.step()
+    assert by_vertex(run.ranks, "rank_score") == pytest.approx(RANKS[2], abs=1e-9)
+
+
 @pytest.mark.parametrize("options", [{"damping": 1}, {"damping": -0.1}, {"vertex_count": 0}])
 def test_impossible_options_are_refused(options):
     with pytest.raises(ValueError):

@@ -79,7 +79,7 @@ def test_a_long_list_is_built_in_pieces_and_never_shortened(spark, graph_of, ids
 
 
 def test_numbers_and_running_sums_carry_over_from_range_to_range(spark, table):
-    words = [f"{letter}{n}" for letter in "aZé￿😀" for n in range(20)]
+    words = [f"{letter}{n}" for letter in "aZé\uffff\U0001f600" for n in range(20)]
     frame = table([(word, len(word)) for word in words], "word string, size bigint")
     in_byte_order = sorted(words, key=str.encode)
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -90,6 +90,13 @@ def test_numbers_and_running_sums_carry_over_from_range_to_range(spark, table):
     assert totals == {"so_far": sum(map(len, words))}
 
 
+def test_a_list_too_long_for_sparks_own_limit_is_still_exact(spark):
+    numbers = spark.range(200).selectExpr("id", "id < 190 AS is_hot")
+    with overridden(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):
+        best = ordering.top_rows_per_group(numbers, ["is_hot"], [F.desc("id")], 2)
+        assert_rows(best, [(189, True, 1), (188, True, 2), (199, False, 1), (198, False, 2)])
+
+
 def test_cocitation_is_exact_when_site_maps_are_set_aside(graph_of):
     chance = random.Random(5)
     site_maps = [(src, dst) for src in range(100, 105) for dst in chance.sample(range(60), 30)]

@@ -73,9 +73,10 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
 
 
-def test_a_loop_keeps_one_checkpoint_and_a_usable_size_estimate(spark):
+def test_a_loop_keeps_two_checkpoints_and_a_usable_size_estimate(spark):
     state = LoopState(spark.range(3))
     state.advance(state.frame)
+    state.advance(state.frame.where("id >= 0"))
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     checkpoints = len(list(folder.iterdir()))
     for _ in range(10):
