@@ -8,7 +8,6 @@ import string
 import sys
 import zlib
 from collections.abc import Iterator
-from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -34,12 +33,16 @@ def _from_base64(payload: bytes) -> bytes:
 
 
 def _blocks_before_fault(packed: bytes) -> bytes:
-    # zlib discards the output of the call that fails, so the stream is fed one byte at a time.
-    stream, output = zlib.decompressobj(), bytearray()
-    with suppress(zlib.error):
-        for offset in range(len(packed)):
-            output += stream.decompress(packed[offset : offset + 1])
-    return bytes(output[: len(output) - len(output) % BLOCK_BYTES])
+    """zlib discards the output of a call that fails, so the fault is approached by halving."""
+    stream, output, step = zlib.decompressobj(), b"", len(packed) // 2
+    while step and packed:
+        attempt = stream.copy()
+        try:
+            output += attempt.decompress(packed[:step])
+            stream, packed = attempt, packed[step:]
+        except zlib.error:
+            step //= 2
+    return output[: len(output) - len(output) % BLOCK_BYTES]
 
 
 def unpack(payload: bytes | None) -> tuple[str | None, str]:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.intake import admit_lines
+from linkloom.loops import iteration_numbers
 from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits_run
@@ -30,7 +31,7 @@ def _rank_to_files(
         pinned(out_lists, ["vertex_id"]) as lists,
         in_background(graph.spark) as save,
     ):
-        for iteration in range(iterations):
+        for iteration in iteration_numbers(iterations):
             run.step()
             path = f"{output}/ranks/iteration={iteration}"
             save(partial(text.write_rank_state, run.ranks, lists, path))
@@ -87,7 +88,7 @@ def _hits_to_files(
         pinned(out_lists, ["vertex_id"]) as hub_lists,
         in_background(graph.spark) as save,
     ):
-        for iteration in range(iterations):
+        for iteration in iteration_numbers(iterations):
             run.step()
             save(
                 partial(write, run.scores, iteration, "authority", authority_lists),

@@ -57,6 +57,13 @@ class LoopState:
             self._versions.popleft().discard()
 
 
+def iteration_numbers(iterations: int) -> range:
+    """The numbers of a run's iterations, from 0; a run has at least one."""
+    if iterations < 1:
+        raise ValueError(f"iterations must be at least 1, not {iterations}")
+    return range(iterations)
+
+
 def chain(frame: DataFrame, step: Step, times: int) -> DataFrame:
     """Several steps as one plan. A step must read its input only once, or the plan doubles."""
     for _ in range(times):

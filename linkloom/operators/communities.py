@@ -4,6 +4,8 @@ Vertices move to the neighboring community that raises modularity most. After a
 community becomes one vertex of a smaller graph, and so on while modularity still grows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,21 @@ from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import materialize, materialize_with_totals
 
-SWEEPS_PER_LEVEL = 4
+
+class _Sweep(NamedTuple):
+    movers: str
+    only_to_larger: bool
+
+
+# If all vertices moved freely at once, pairs would only swap places. So first each half of them
+# has a turn, and then all do, but may only move to a larger community.
+_SWEEPS = (
+    _Sweep(movers="xxhash64(dst) < 0", only_to_larger=False),
+    _Sweep(movers="xxhash64(dst) >= 0", only_to_larger=False),
+    _Sweep(movers="true", only_to_larger=True),
+    _Sweep(movers="true", only_to_larger=True),
+)
+
 MIN_GAIN = 0.01
 
 
@@ -32,18 +48,20 @@ def _weigh_vertices(edges: DataFrame) -> tuple[DataFrame, int, float]:
     return vertices.drop("inner"), volume, sums["inner"] / volume - sums["squares"] / volume**2
 
 
-def _sweep(router: Router, members: DataFrame, volume: int, sweep: int) -> DataFrame:
-    """Let half of the vertices pick their best community; all at once, pairs would only swap."""
+def _choose_labels(router: Router, members: DataFrame, volume: int, sweep: _Sweep) -> DataFrame:
+    """Let the sweep's movers pick, among their own and their neighbors' communities, the best."""
     label_volumes = members.groupBy("label").agg(F.expr("sum(degree) AS label_volume"))
-    has_turn = f"pmod(xxhash64(dst, {sweep // 2}), 2) = {sweep % 2}"
     gain = f"weight - dst_degree * ((label_volume - if(is_own, dst_degree, 0)) / {volume})"
+    best = f"max_by(struct(label_volume, label), struct({gain}, is_own, label))"
+    if sweep.only_to_larger:
+        best = f"greatest({best}, max_by(struct(label_volume, label), is_own))"
     return (
         router.send(lookup(members, label_volumes, "label"))
-        .where(f"src = dst OR {has_turn}")
+        .where(f"src = dst OR {sweep.movers}")
         .groupBy("dst", "dst_degree", "label", "label_volume")
         .agg(F.expr("sum(weight) AS weight"), F.expr("some(src = dst) AS is_own"))
         .groupBy("dst")
-        .agg(F.max("dst_degree"), F.expr(f"max(struct({gain}, is_own, label)).label"))
+        .agg(F.max("dst_degree"), F.expr(f"{best}.label"))
         .toDF("vertex_id", "degree", "label")
     )
 
@@ -55,8 +73,8 @@ def _move_vertices(edges: DataFrame, vertices: DataFrame, volume: int) -> DataFr
     state = LoopState(vertices.withColumn("label", F.col("vertex_id")))
     with_degrees = lookup(links, vertices.toDF("dst", "dst_degree"), "dst")
     with routed(with_degrees, keys_from=links) as router:
-        for sweep in range(SWEEPS_PER_LEVEL):
-            state.advance(_sweep(router, state.frame, volume, sweep))
+        for sweep in _SWEEPS:
+            state.advance(_choose_labels(router, state.frame, volume, sweep))
     return materialize(state.frame.select("vertex_id", "label"))
 
 

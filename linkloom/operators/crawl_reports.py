@@ -20,6 +20,22 @@ def crawl_frontier(links: DataFrame, site: str) -> DataFrame:
     return queue.select("position", "url", "linking_pages", "first_referrer")
 
 
+def broken_links(records: DataFrame) -> DataFrame:
+    """The links whose target was fetched but never arrived intact, with its ``failed_fetches``.
+
+    Takes all scanned records, as a fetch without a payload is a failed one too.
+    """
+    is_intact = F.col("decode_status") == payloads.OK
+    unreachable = materialize(
+        records.groupBy(F.col("url").alias("dst_url"))
+        .agg(F.count("*").alias("failed_fetches"), F.some(is_intact).alias("arrived"))
+        .where(~F.col("arrived"))
+        .drop("arrived")
+    )
+    links = lookup(crawl.page_links(crawl.accepted(records)), unreachable, "dst_url")
+    return links.select("src_url", "dst_url", "failed_fetches").distinct()
+
+
 def duplicate_url_groups(url_table: DataFrame) -> DataFrame:
     """The URLs that several documents have, with the number of raw ``spellings`` behind them."""
     return (

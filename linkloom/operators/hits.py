@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
-from linkloom.loops import STEPS_PER_CHECKPOINT, LoopState, chain
+from linkloom.loops import STEPS_PER_CHECKPOINT, LoopState, chain, iteration_numbers
 from linkloom.operators.graph import Graph, both_ways
 from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
@@ -64,7 +64,7 @@ class HitsRun:
         return self._state.frame
 
     def step(self, iterations: int = 1) -> None:
-        """Run some iterations, of one shuffle each, and checkpoint the last."""
+        """Run some iterations as one plan, and checkpoint the last."""
         missing, self._steps_ahead = iterations - self._steps_ahead, 0
         self._state.advance(chain(self.scores, self._following, missing))
 
@@ -80,16 +80,10 @@ def hits_run(graph: Graph, saved: DataFrame | None = None) -> Iterator[HitsRun]:
         yield HitsRun(router, first_scores)
 
 
-def _check_iterations(iterations: int) -> None:
-    if iterations < 1:
-        raise ValueError(f"iterations must be at least 1, not {iterations}")
-
-
 def hits(graph: Graph, saved: DataFrame | None = None, iterations: int = ITERATIONS) -> DataFrame:
     """``authority_score`` and ``hub_score`` after a fixed number of iterations of ``hits_step``."""
-    _check_iterations(iterations)
     with hits_run(graph, saved) as run:
-        for done in range(0, iterations, STEPS_PER_CHECKPOINT):
+        for done in iteration_numbers(iterations)[::STEPS_PER_CHECKPOINT]:
             run.step(min(STEPS_PER_CHECKPOINT, iterations - done))
     return run.scores
 
@@ -110,13 +104,12 @@ def normalized_hits(graph: Graph, iterations: int = ITERATIONS) -> DataFrame:
 
     Scaling commutes with the updates, so it is only done when a state is stored anyway.
     """
-    _check_iterations(iterations)
     edges = materialize(graph.merged_edges())
     in_degrees = edges.groupBy("dst").agg(F.sum("weight").cast("double"))
     authorities = in_degrees.toDF("vertex_id", "score")
     state = LoopState(authorities)
     with routed(edges) as forward, routed(Graph(edges).reversed().links) as backward:
-        for done in range(1, iterations):
+        for done in iteration_numbers(iterations)[1:]:
             if done % _RESCALE_EVERY == 0:
                 authorities = _store_at_unit_length(state, authorities)
             authorities = _push(forward, _push(backward, authorities))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
-from linkloom.loops import LoopState, chain
+from linkloom.loops import LoopState, chain, iteration_numbers
 from linkloom.operators.graph import Graph
 from linkloom.operators.routing import Router, routed, with_loops
 from linkloom.operators.skew import lookup
@@ -197,7 +197,7 @@ def pagerank(
 ) -> DataFrame:
     """Each vertex's ``rank_score`` after a fixed number of iterations."""
     with rank_run(graph, saved, options) as run:
-        for _ in range(iterations):
+        for _ in iteration_numbers(iterations):
             run.step()
     return run.ranks.drop("out_degree")
 

@@ -118,14 +118,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, where any key may be hot, to a ``table`` that has few rows per key.
 
-    A side within the broadcast threshold is left to Spark. Beyond it, one pass over the key
-    column finds the hot keys to salt; ``keys_from`` names a cheaper table with the same keys.
+    A table within the broadcast threshold is broadcast. Beyond it, one pass over the key column
+    finds the hot keys to salt; ``keys_from`` names a cheaper table with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join.")
     columns = [key] if isinstance(key, str) else list(key)
+    if is_small(table):
+        return facts.join(F.broadcast(table), columns, how)
     keys = facts if keys_from is None else keys_from
-    if settings.shuffle_partitions(facts.sparkSession) == 1 or is_small(table) or is_small(keys):
+    if is_small(keys) or settings.shuffle_partitions(facts.sparkSession) == 1:
         return facts.join(table, columns, how)
     return profile_keys(keys, *columns).join(facts, table, how)
 

@@ -14,7 +14,17 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch.new_folder(spark, "output")
 
 
-def crawled_pages(source: Tables) -> DataFrame:
-    """The accepted crawl records, scanned for their hrefs."""
+def scanned_records(source: Tables) -> DataFrame:
+    """All crawl records, with their URLs, statuses and hrefs."""
     documents = crawl.document_urls(source["doc_urls"])
-    return crawl.accepted(crawl.scan_records(source["crawl_records"].drop("batch_no"), documents))
+    return crawl.scan_records(source["crawl_records"].drop("batch_no"), documents)
+
+
+def crawled_pages(source: Tables) -> DataFrame:
+    """The scanned records that can be used."""
+    return crawl.accepted(scanned_records(source))
+
+
+def plain_page_links(source: Tables) -> DataFrame:
+    """The links of the table of plain HTML pages."""
+    return crawl.page_links(crawl.scan_html(source["pages"].withColumnRenamed("page_id", "doc_id")))

@@ -7,7 +7,13 @@ from linkloom.functions.anchors import ANY_QUOTING_PATTERN
 from linkloom.functions.urls import host
 from linkloom.jobs.intake import admit_records
 from linkloom.operators import crawl, crawl_reports, indexing, urls
-from linkloom.plans.common import DEFAULT_SITE, crawled_pages, output_folder
+from linkloom.plans.common import (
+    DEFAULT_SITE,
+    crawled_pages,
+    output_folder,
+    plain_page_links,
+    scanned_records,
+)
 from linkloom.scratch import materialize
 from linkloom.sources.snapshots import write_table
 from linkloom.sources.tables import Tables
@@ -59,8 +65,7 @@ def distinct_page_links(
 
 def index_page_table(spark: SparkSession, tables: str) -> DataFrame:
     """Build a URL index from plain HTML pages, with the number of pages linking to each URL."""
-    pages = Tables(spark, tables)["pages"].withColumnRenamed("page_id", "doc_id")
-    found = indexing.url_demand(crawl.page_links(crawl.scan_html(pages)), "doc_id")
+    found = indexing.url_demand(plain_page_links(Tables(spark, tables)), "doc_id")
     return indexing.assign_ids(found.drop("first_referrer"))
 
 
@@ -70,6 +75,11 @@ def crawl_frontier(spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE
     return crawl_reports.crawl_frontier(links, site)
 
 
+def broken_links(spark: SparkSession, tables: str) -> DataFrame:
+    """List the links to pages that the crawler tried but never got an intact copy of."""
+    return crawl_reports.broken_links(scanned_records(Tables(spark, tables)))
+
+
 def duplicate_url_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Find the URLs that are registered under more than one document id."""
     return crawl_reports.duplicate_url_groups(Tables(spark, tables)["doc_urls"])

@@ -1,11 +1,12 @@
-"""Queries that publish and explain the saved scores."""
+"""Queries that publish and explain scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.top_lists import publish_top_lists
-from linkloom.operators import score_reports
+from linkloom.operators import indexing, score_reports
+from linkloom.operators.hits import hits
 from linkloom.operators.pagerank import pagerank
-from linkloom.plans.common import DEFAULT_SITE, output_folder
+from linkloom.plans.common import DEFAULT_SITE, output_folder, plain_page_links
 from linkloom.scratch import materialize
 from linkloom.settings import TOP_PAGES
 from linkloom.sources.tables import Tables
@@ -21,6 +22,17 @@ def top_pages(
     return top
 
 
+def rank_page_table(
+    spark: SparkSession, tables: str, *, site: str = "", length: int = TOP_PAGES
+) -> DataFrame:
+    """List the best of the plain HTML pages and their targets; by default over all hosts."""
+    links = materialize(plain_page_links(Tables(spark, tables)))
+    index = indexing.assign_ids(indexing.url_universe(links))
+    graph = indexing.encode_crawl(links, index, site).graph()
+    scores = pagerank(graph).join(hits(graph), "vertex_id", "left")
+    return score_reports.top_pages(scores, index, length, ignore_noise=True).drop("vertex_id")
+
+
 def rank_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Place every ranked page among all others."""
     return score_reports.rank_positions(Tables(spark, tables)["saved_scores"])

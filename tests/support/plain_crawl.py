@@ -103,17 +103,15 @@ class Record(NamedTuple):
 
 
 class Crawl:
-    """All records of a warehouse, decoded and resolved."""
+    """Fetches of ``(doc_id, fetched_at, payload)``, decoded and resolved."""
 
-    def __init__(self, duck):
-        lines = duck.execute("SELECT doc_id, url FROM doc_urls ORDER BY line_no").fetchall()
-        urls = {doc: canonical(url) for doc, url in lines if doc is not None and canonical(url)}
-        fetches = duck.execute("SELECT doc_id, fetched_at, payload FROM crawl_records").fetchall()
+    def __init__(self, fetches, url_lines, index=()):
+        urls = {doc: canonical(url) for doc, url in url_lines if doc is not None and canonical(url)}
         self.records = [self._record(*fetch, urls.get(fetch[0])) for fetch in fetches]
         self.pages = [record for record in self.records if record.payload and record.url]
         self.links = {(p.doc_id, p.url, target) for p in self.pages for target in p.targets}
         self.urls = {page.url for page in self.pages} | {target for _, _, target in self.links}
-        self.index = dict(duck.execute("SELECT url, vertex_id FROM url_index").fetchall())
+        self.index = dict(index)
         self.site_ids = {url: vertex for url, vertex in self.index.items() if on_site(url)}
 
     @staticmethod

@@ -50,7 +50,7 @@ ODD_ROWS = {
         (9001, page("/odd/a", "/odd/c"), at(3, 9), 30),
         (9001, page("/odd/a", "/odd/c"), at(3, 9), 15),
         (9001, page(), at(3, 9, microseconds=1), 2),
-        (9001, page("/odd/undated"), None, 29),
+        (9001, page("/odd/undated", "/odd//"), None, 29),
         (9002, page("/odd/a")[:-8], at(3, 9), 3),
         (9003, "!!!", at(3, 9), 3),
         (9003, "", at(3, 9), 3),

@@ -6,14 +6,19 @@ from itertools import pairwise
 
 import pytest
 
-from linkloom.plans import crawl, files, streams, upkeep
+from linkloom.plans import crawl, files, reports, streams, upkeep
 from tests.support import plain_crawl, plain_graph
 from tests.support.compare import assert_rows
+from tests.support.warehouse import pack
 
 
 @pytest.fixture(scope="module")
 def plain(duck):
-    return plain_crawl.Crawl(duck)
+    return plain_crawl.Crawl(
+        duck.execute("SELECT doc_id, fetched_at, payload FROM crawl_records").fetchall(),
+        duck.execute("SELECT doc_id, url FROM doc_urls ORDER BY line_no").fetchall(),
+        duck.execute("SELECT url, vertex_id FROM url_index").fetchall(),
+    )
 
 
 def test_decode_pages(spark, tables, plain):
@@ -55,14 +60,31 @@ def test_build_link_graph(spark, tables, plain):
     assert_rows(files.build_link_graph(spark, tables), expected)
 
 
-def test_rank_site(spark, tables, plain):
-    lists = plain.out_lists({url: url for url in plain.urls if plain_crawl.on_site(url)})
+def top_lists(lists):
     scores = (plain_graph.pagerank(lists, 10), *plain_graph.hits(lists, 10))
-    expected = []
     for metric, by_url in zip(("rank", "authority", "hub"), scores):
         best = sorted((-float(f"{score:.8e}"), url) for url, score in by_url.items())[:30]
-        expected += [(metric, n, url, float(by_url[url])) for n, (_, url) in enumerate(best, 1)]
-    assert_rows(files.rank_site(spark, tables), expected)
+        yield from ((metric, n, url, float(by_url[url])) for n, (_, url) in enumerate(best, 1))
+
+
+def test_rank_site(spark, tables, plain):
+    lists = plain.out_lists({url: url for url in plain.urls if plain_crawl.on_site(url)})
+    assert_rows(files.rank_site(spark, tables), top_lists(lists))
+
+
+def test_rank_page_table(spark, tables, duck):
+    pages = duck.execute("SELECT page_id, url, coalesce(html, '') FROM pages").fetchall()
+    fetches = [(page_id, None, pack(html)) for page_id, _, html in pages]
+    plain = plain_crawl.Crawl(fetches, [page[:2] for page in pages])
+    lists = plain.out_lists({url: url for url in plain.urls})
+    assert_rows(reports.rank_page_table(spark, tables), top_lists(lists))
+
+
+def test_broken_links(spark, tables, plain):
+    intact = {record.url for record in plain.records if record.status == "ok"}
+    failed = Counter(record.url for record in plain.records if record.url not in intact)
+    expected = {(src, dst, failed[dst]) for _, src, dst in plain.links if dst in failed}
+    assert_rows(crawl.broken_links(spark, tables), expected)
 
 
 def test_crawl_frontier(spark, tables, plain):

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from linkloom.functions.anchors import ANY_QUOTING_PATTERN, page_hrefs
 from linkloom.functions.payloads import BLOCK_BYTES, unpack
 from linkloom.operators import crawl
+from tests.support import plain_crawl
 from tests.support.compare import rows
 from tests.support.warehouse import pack
 
@@ -73,6 +74,13 @@ def test_a_wrong_checksum_keeps_the_whole_blocks(length, blocks):
     assert unpack(base64.b64encode(packed)) == (LONG_TEXT[: blocks * BLOCK_BYTES], "corrupt")
 
 
+def test_damage_anywhere_keeps_the_blocks_before_it():
+    packed = zlib.compress(LONG_TEXT[:-7].encode())
+    for at in range(0, len(packed), 7):
+        payload = base64.b64encode(packed[:at] + b"\xff\xff" + packed[at + 2 :])
+        assert unpack(payload) == plain_crawl.decode(payload.decode())
+
+
 def test_decoding_keeps_rows_aligned_across_batches(table):
     records = table([(pack(str(n)), n) for n in range(1500)], "payload string, doc_id bigint")
     assert rows(crawl.decode_pages(records.coalesce(1))) == [(n, str(n), "ok") for n in range(1500)]
