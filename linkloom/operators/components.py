@@ -10,7 +10,8 @@ from linkloom.loops import LoopState, chain, fixed_partitions
 from linkloom.operators.graph import Graph, at_both_ends, both_ways
 from linkloom.operators.routing import Router, routed, with_loops
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.scratch import materialize
+from linkloom.operators.traversal import reach_both_ways
+from linkloom.scratch import checkpoint, materialize, materialize_with_totals
 
 _LABELS = ("ancestor", "descendant")
 _STEPS_PER_LEAP = 5
@@ -102,13 +103,18 @@ def _pass_labels(router: Router, labels: DataFrame) -> DataFrame:
     return heard.agg(*map(F.expr, (*least, changed))).toDF("vertex_id", *_LABELS, "changed")
 
 
-def _leap(labels: DataFrame) -> DataFrame:
-    """Take each ancestor's own ancestor, and likewise descendants, to race along long chains."""
-    joined = labels
+def _leap(history: list[DataFrame]) -> DataFrame:
+    """Give each vertex the current label of any vertex that has been its label before.
+
+    An ancestor's ancestor is an ancestor too, so earlier labels are shortcuts along long chains.
+    """
+    labels = history[-1]
+    offers = earlier = reduce(DataFrame.union, history)
     for name in _LABELS:
         onward = labels.selectExpr(f"vertex_id AS {name}", f"{name} AS far_{name}")
-        joined = lookup(joined, onward, name, keys_from=labels)
-    return joined.selectExpr(
+        offers = lookup(offers, onward, name, keys_from=earlier)
+    farthest = (F.min(f"far_{name}").alias(f"far_{name}") for name in _LABELS)
+    return labels.join(offers.groupBy("vertex_id").agg(*farthest), "vertex_id").selectExpr(
         "vertex_id",
         *(f"far_{name} AS {name}" for name in _LABELS),
         "changed OR far_ancestor < ancestor OR far_descendant < descendant AS changed",
@@ -119,16 +125,28 @@ def _least_reachable(edges: DataFrame) -> DataFrame:
     """For each vertex, the least ``ancestor`` and the least ``descendant``, itself included."""
     vertices = materialize(at_both_ends(edges).distinct())
     own = (f"vertex_id AS {name}" for name in _LABELS)
-    state = LoopState(vertices.selectExpr("vertex_id", *own, "true AS changed"))
+    labels, history = vertices.selectExpr("vertex_id", *own, "true AS changed"), []
     two_way = both_ways(edges, is_forward=(F.lit(True), F.lit(False)))
     with routed(with_loops(two_way, vertices)) as router:
-        labels = state.frame
         while True:
             labels = chain(labels, partial(_pass_labels, router), _STEPS_PER_LEAP)
-            state.advance(labels, changed=F.count_if("changed"))
-            if not state.totals["changed"]:
-                return materialize(state.frame.drop("changed"))
-            labels = _leap(state.frame)
+            stored = checkpoint(labels, changed=F.count_if("changed"))
+            if not stored.totals["changed"]:
+                return materialize(stored.frame.drop("changed"))
+            history.append(stored.frame)
+            labels = _leap(history)
+
+
+def _giant_component(edges: DataFrame) -> DataFrame:
+    """``vertex_id, label`` for the component of the best-linked vertex.
+
+    In a web graph that holds most of the edges, and two searches cross each of them only once.
+    """
+    through = F.col("in_degree").cast("double") * F.col("out_degree")
+    pivot = Graph.from_links(edges).degrees().orderBy(through.desc(), "vertex_id").limit(1)
+    pivot, totals = materialize_with_totals(pivot, label=F.max(F.xxhash64("vertex_id")))
+    members = reach_both_ways(edges, pivot).where("from_start AND to_start")
+    return members.select("vertex_id", F.lit(totals["label"]).alias("label"))
 
 
 def _strong_labels(simple_edges: DataFrame) -> DataFrame:
@@ -156,9 +174,13 @@ def _strong_labels(simple_edges: DataFrame) -> DataFrame:
 def strong_components(graph: Graph) -> DataFrame:
     """Every vertex's ``component_id`` and ``component_size`` among those it reaches mutually.
 
-    ``is_trap`` marks the components that have an edge inside and none leading out.
+    ``is_trap`` marks the components that have an edge inside and none leading out. The giant
+    component is taken out first, and the rest is trimmed and labelled (Slota et al., 2014).
     """
-    labels = _strong_labels(materialize(graph.simple_edges()))
+    edges = materialize(graph.simple_edges())
+    giant = _giant_component(edges)
+    others = materialize(lookup_ends(edges, giant, "left_anti"))
+    labels = giant.unionByName(_strong_labels(others))
     members = materialize(name_groups(graph.vertices(), labels, "component"))
     traps = materialize(
         lookup_ends(graph.edges(), members.selectExpr("vertex_id", "component_id AS component"))

@@ -57,6 +57,8 @@ def hot_targets(links: DataFrame, share: float) -> DataFrame:
         links.dropna(subset=["src", "dst"])
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Unlike a global aggregate, this has no row, and so no sketch to read, if there is no link.
+        .groupBy(F.lit(True))
         .agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("total_edges"))
         .select(F.inline("frequent").alias("dst", "in_degree"), "total_edges")
         .where(F.col("in_degree") >= F.col("total_edges") * share * 0.75)

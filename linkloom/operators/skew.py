@@ -149,16 +149,21 @@ def lookup_ends(
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The keys that would overload a task, with the number of bands to cut each side into."""
+    """The keys that would overload a task, with the number of bands to cut each side into.
+
+    One more row, with a null key, holds the ``matches`` of all other keys.
+    """
     budget = settings.rows_per_task(left.sparkSession)
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = (F.greatest(F.count_if(side), F.lit(1)) for side in (sides.is_left, ~sides.is_left))
+    sizes = (F.greatest(F.count_if(side), F.lit(1.0)) for side in (sides.is_left, ~sides.is_left))
+    matches = F.col(_TILE[0]) * F.col(_TILE[1])
+    bands = (F.ceil(F.max(axis) / math.isqrt(budget)).alias(axis) for axis in _TILE)
     return (
         sides.groupBy(key)
         .agg(*sizes)
         .toDF(key, *_TILE)
-        .where(F.col(_TILE[0]) > budget / F.col(_TILE[1]))
-        .withColumns({axis: F.ceil(F.col(axis) / math.isqrt(budget)) for axis in _TILE})
+        .groupBy(F.when(matches > budget, F.col(key)).alias(key))
+        .agg(F.sum(matches).alias("matches"), *bands)
     )
 
 
@@ -175,12 +180,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     The matches of such a key form a grid, which is cut into tiles of about one task's worth of
     rows. Both inputs are read twice, so they should be stored tables.
     """
-    grids, totals = materialize_with_totals(_tile_grids(left, right, key), keys=F.count("*"))
+    grids, totals = materialize_with_totals(
+        _tile_grids(left, right, key), keys=F.count(key), matches=F.sum("matches")
+    )
     on = [key]
     if totals["keys"]:
-        left = _onto_tiles(left, grids, key, *_TILE)
-        right = _onto_tiles(right, grids, key, *reversed(_TILE))
+        left = _onto_tiles(left, grids.drop("matches"), key, *_TILE)
+        right = _onto_tiles(right, grids.drop("matches"), key, *reversed(_TILE))
         on += _TILE
-    # A fixed partition count keeps Spark from merging tasks that read little and emit much.
-    tasks = settings.shuffle_partitions(left.sparkSession)
+    # The tasks are sized by what they emit; Spark would go by the little that they read.
+    tasks = settings.partitions_for(left.sparkSession, int(totals["matches"] or 0))
     return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop(*_TILE)

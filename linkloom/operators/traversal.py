@@ -12,10 +12,13 @@ from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import checkpoint, materialize
 
-# Most of a web graph lies within a few clicks, so the spent edges are dropped this often.
-_STEPS_PER_PHASE = 4
+# Most of a web graph lies within a few clicks, so it soon pays to drop the spent edges. Where no
+# shortcuts could be added either, the next pause for that comes later.
+_SHORT_PHASE, _LONG_PHASE = 4, 12
 _DOUBLINGS_PER_PHASE = 2
 
+_FORWARD, _BACKWARD, _EITHER_WAY = range(3)
+
 
 def _double_hops(paths: DataFrame, hops: int, budget: int) -> DataFrame | None:
     """Turn all shortest paths of up to ``hops`` edges into those of up to twice as many.
@@ -40,10 +43,10 @@ def _double_hops(paths: DataFrame, hops: int, budget: int) -> DataFrame | None:
     return by_ends.agg(F.min("hops").alias("hops"))
 
 
-def _spread(router: Router, frontier: DataFrame) -> list[DataFrame]:
+def _spread(router: Router, frontier: DataFrame, length: int) -> list[DataFrame]:
     """The vertices that each of the next few steps reaches first; fewer steps if they run out."""
     steps = [frontier]
-    for _ in range(_STEPS_PER_PHASE):
+    for _ in range(length):
         heard = router.send(steps[-1]).groupBy("dst", "search").agg(F.expr("min(depth + hops)"))
         seen = reduce(DataFrame.unionByName, steps)
         found = heard.toDF(*frontier.columns).join(seen, ["vertex_id", "search"], "left_anti")
@@ -63,21 +66,23 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     reached = [materialize(starts.selectExpr("vertex_id", "search", "0 AS depth"))]
     paths, hops = edges.withColumn("hops", F.lit(1)), 1
-    budget = settings.rows_per_task(edges.sparkSession)
+    budget, length = settings.rows_per_task(edges.sparkSession), _SHORT_PHASE
     while True:
         frontier = reached[-1]
         with routed(paths, within=["search"]) as router:
-            steps = _spread(router, frontier)
+            steps = _spread(router, frontier, length)
         reached += steps
-        if len(steps) < _STEPS_PER_PHASE:
+        if len(steps) < length:
             return reduce(DataFrame.unionByName, reached)
         spent = reduce(DataFrame.unionByName, steps, frontier).withColumnRenamed("vertex_id", "dst")
         paths = materialize(lookup(paths, spent, ["dst", "search"], "left_anti"))
-        budget = max(budget, router.sources.rows)
+        if hops == 1:
+            budget = max(budget, router.sources.rows)
+        length = _LONG_PHASE
         for _ in range(_DOUBLINGS_PER_PHASE):
             if (doubled := _double_hops(paths, hops, budget)) is None:
                 break
-            paths, hops = materialize(doubled), hops * 2
+            paths, hops, length = materialize(doubled), hops * 2, _SHORT_PHASE
 
 
 def click_depth(graph: Graph, start: DataFrame) -> DataFrame:
@@ -95,12 +100,33 @@ def click_depth(graph: Graph, start: DataFrame) -> DataFrame:
     return graph.vertices().join(depths, "vertex_id", "left").join(parents, "vertex_id", "left")
 
 
-def _reached_by(edges: DataFrame, starts: DataFrame, searches: dict[str, int]) -> DataFrame:
+def _reached_by(edges: DataFrame, starts: DataFrame, **searches: int) -> DataFrame:
     """One row per reached vertex, with a flag for each of the named searches."""
     flags = (F.some(F.col("search") == number).alias(name) for name, number in searches.items())
     return materialize(distances(edges, starts).groupBy("vertex_id").agg(*flags))
 
 
+def _two_searches(edges: DataFrame) -> DataFrame:
+    return both_ways(edges, search=(F.lit(_FORWARD), F.lit(_BACKWARD)))
+
+
+def reach_both_ways(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """The vertices with a path ``from_start``, ``to_start`` or both, over distinct ``edges``."""
+    starts = start.withColumn("search", F.explode(F.lit([_FORWARD, _BACKWARD])))
+    return _reached_by(_two_searches(edges), starts, from_start=_FORWARD, to_start=_BACKWARD)
+
+
+def _fringe(edges: DataFrame, body: DataFrame) -> DataFrame:
+    """How the vertices outside ``body`` hang on it: ``from_in``, ``to_out``, or just ``joined``."""
+    # Paths to these vertices leave the body once and never return to it.
+    outward = lookup(_two_searches(edges), body.selectExpr("vertex_id AS dst"), "dst", "left_anti")
+    also_undirected = F.explode(F.array("search", F.lit(_EITHER_WAY)))
+    outward = materialize(outward.withColumn("search", also_undirected).distinct())
+    senders = outward.selectExpr("search", "src AS vertex_id").distinct()
+    exits = senders.join(body, "vertex_id", "left_semi")
+    return _reached_by(outward, exits, from_in=_FORWARD, to_out=_BACKWARD, joined=_EITHER_WAY)
+
+
 def bow_tie_regions(graph: Graph, front: DataFrame) -> DataFrame:
     """Place every vertex in a ``region`` of the bow tie around the ``front`` vertex.
 
@@ -108,27 +134,19 @@ def bow_tie_regions(graph: Graph, front: DataFrame) -> DataFrame:
     'in' only reaches it, 'out' is only reached, a 'tube' leads from 'in' to 'out', a 'tendril' is
     attached in any other way, and the rest is 'disconnected'.
     """
-    forward, backward, either_way = 0, 1, 2
-    search = F.col("search")
-    edges = both_ways(materialize(graph.simple_edges()), search=(F.lit(forward), F.lit(backward)))
-    starts = front.withColumn("search", F.explode(F.lit([forward, backward])))
-    body = _reached_by(edges, starts, {"from_front": forward, "to_front": backward})
-
-    # Paths to the remaining vertices leave the body once and never return to it.
-    outward = lookup(edges, body.selectExpr("vertex_id AS dst"), "dst", "left_anti")
-    also_undirected = F.explode(F.array(search, F.lit(either_way)))
-    outward = materialize(outward.withColumn("search", also_undirected).distinct())
-    senders = outward.selectExpr("search", "src AS vertex_id").distinct()
-    searches = {"from_in": forward, "to_out": backward, "joined": either_way}
-    fringe = _reached_by(outward, senders.join(body, "vertex_id", "left_semi"), searches)
-
+    edges = materialize(graph.simple_edges())
+    body = reach_both_ways(edges, front)
     region = (
-        F.when(F.col("from_front") & F.col("to_front"), "core")
-        .when(F.col("to_front"), "in")
-        .when(F.col("from_front"), "out")
+        F.when(F.col("from_start") & F.col("to_start"), "core")
+        .when(F.col("to_start"), "in")
+        .when(F.col("from_start"), "out")
         .when(F.col("from_in") & F.col("to_out"), "tube")
         .when(F.col("joined"), "tendril")
         .otherwise("disconnected")
     )
-    flagged = graph.vertices().join(body, "vertex_id", "left").join(fringe, "vertex_id", "left")
-    return flagged.select("vertex_id", region.alias("region"))
+    return (
+        graph.vertices()
+        .join(body, "vertex_id", "left")
+        .join(_fringe(edges, body), "vertex_id", "left")
+        .select("vertex_id", region.alias("region"))
+    )

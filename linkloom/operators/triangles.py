@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import with_computed_once
 from linkloom.operators.graph import Graph, at_both_ends
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import materialize
@@ -21,11 +22,15 @@ def _triangle_counts(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
         lookup_ends(pairs, degrees).groupBy(lower).agg(F.collect_list(higher).alias("above_low"))
     )
     sides = lists.withColumn("middle", F.explode("above_low"))
-    closed = lookup(sides, lists.toDF("middle", "above_middle"), "middle").select(
-        "low", "middle", F.explode(F.array_intersect("above_low", "above_middle")).alias("high")
+    closed = lookup(sides, lists.toDF("middle", "above_middle"), "middle")
+    closed = with_computed_once(closed, highs=F.array_intersect("above_low", "above_middle"))
+    # The low and the middle corner are in all of a side's triangles, each high corner in one.
+    corners = closed.where("size(highs) > 0").selectExpr(
+        "size(highs) AS triangles", "posexplode(array(low, middle) || highs) AS (place, vertex_id)"
+    )
+    return corners.groupBy("vertex_id").agg(
+        F.expr("sum(if(place < 2, triangles, 1)) AS triangle_count")
     )
-    corners = closed.select(F.explode(F.array("low", "middle", "high")).alias("vertex_id"))
-    return corners.groupBy("vertex_id").agg(F.count("*").alias("triangle_count"))
 
 
 def link_exchange_signals(graph: Graph) -> DataFrame:

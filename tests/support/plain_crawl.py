@@ -72,18 +72,18 @@ def resolve(page_url, href):
 
 
 def decode(payload):
-    """Inflate block by block, keeping the blocks that came out before any error."""
+    """Inflate byte by byte, so that all output before an error is seen."""
     if not payload:
         return None, "missing"
     symbols = re.sub("[^A-Za-z0-9+/_-]", "", payload.split("=")[0])
     symbols = symbols[:-1] if len(symbols) % 4 == 1 else symbols
-    waiting, stream, kept = base64.urlsafe_b64decode(symbols + "=="), zlib.decompressobj(), b""
+    stream, kept = zlib.decompressobj(), bytearray()
     try:
-        while not stream.eof and (block := stream.decompress(waiting, 2048)):
-            kept, waiting = kept + block, stream.unconsumed_tail
+        for byte in base64.urlsafe_b64decode(symbols + "=="):
+            kept += stream.decompress(bytes([byte]))
         status = "ok" if stream.eof else "truncated"
     except zlib.error:
-        status = "corrupt"
+        kept, status = kept[: len(kept) // 2048 * 2048], "corrupt"
     return kept.decode(errors="replace"), status
 
 

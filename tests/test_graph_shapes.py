@@ -6,7 +6,15 @@ from itertools import combinations, pairwise, permutations
 import numpy as np
 import pytest
 
-from linkloom.operators import communities, components, embeddings, spam, suggestions, traversal
+from linkloom.operators import (
+    communities,
+    components,
+    cores,
+    embeddings,
+    spam,
+    suggestions,
+    traversal,
+)
 from linkloom.sources.tables import SCHEMAS
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
@@ -36,6 +44,12 @@ def test_strong_components_in_a_chain_of_rings(graph_of):
     assert_rows(components.strong_components(graph_of(pairs)), expected)
 
 
+def test_core_numbers_with_a_long_tail(graph_of):
+    pairs = [*combinations(range(4), 2), *pairwise([0, 4, 5, 1]), *pairwise([2, *range(10, 200)])]
+    expected = plain_graph.core_numbers(plain_graph.out_lists(pairs))
+    assert_rows(cores.core_numbers(graph_of(pairs)), expected.items())
+
+
 def test_communities_are_not_fused_by_a_page_that_all_link_to(graph_of):
     cliques = [range(start, start + 8) for start in (10, 20, 30, 40)]
     pairs = [pair for clique in cliques for pair in combinations([*clique, 99], 2)]
