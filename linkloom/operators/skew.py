@@ -127,7 +127,7 @@ def lookup(
     if is_small(table):
         return facts.join(F.broadcast(table), columns, how)
     keys = facts if keys_from is None else keys_from
-    if is_small(keys) or settings.shuffle_partitions(facts.sparkSession) == 1:
+    if is_small(keys) or settings.shuffle_partitions(facts.sparkSession) <= settings.MIN_PARTITIONS:
         return facts.join(table, columns, how)
     return profile_keys(keys, *columns).join(facts, table, how)
 

@@ -36,7 +36,8 @@ def local_session(
             "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # These three spare the many short jobs of a loop or a stream some fixed costs.
+            # The rest spares the many short jobs of a loop or a stream some fixed costs.
+            "spark.buffer.pageSize": "4m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",

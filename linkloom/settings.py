@@ -12,6 +12,10 @@ TOP_PAGES = 30
 ROWS_PER_TASK = "spark.linkloom.rowsPerTask"
 IDS_PER_LINE = "spark.linkloom.idsPerLine"
 
+# On one partition Spark would fuse all chained steps of a loop into a task that has to hold the
+# buffers of every one of them at once.
+MIN_PARTITIONS = 2
+
 # No task should get more than this many times ``rows_per_task``.
 _MAX_TASK_LOAD = 200
 
@@ -35,4 +39,4 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     """The session's shuffle partitions, but fewer for a small table and more for a huge one."""
     worthwhile = math.ceil(rows / rows_per_task(spark))
     needed = math.ceil(worthwhile / _MAX_TASK_LOAD)
-    return max(1, needed, min(worthwhile, shuffle_partitions(spark)))
+    return max(MIN_PARTITIONS, needed, min(worthwhile, shuffle_partitions(spark)))
