@@ -43,19 +43,31 @@ OPTION_HELP = {
     "crawl": "crawl files: doc_id TAB payload",
     "cutoff": "ISO time, UTC unless it says otherwise, from which data is held out",
     "damping": "chance that the surfer follows a link",
+    "dimensions": "length of each vector",
+    "error": "greatest relative error of any rank",
     "every": "keep watching the inbox at this interval, such as '10 minutes'",
     "files": "number of files to write",
     "hub_state": "hub state files: id TAB out-list TAB score",
     "inbox": "folder with a subfolder of arriving Parquet files for each table",
     "index": "URL index files: id TAB url",
+    "iterations": "number of iterations",
     "keep_isolated": "keep pages that have no links at all",
     "length": "number of entries in each list",
+    "max_distance": "greatest number of clicks",
+    "min_estimate": "least probability to report",
+    "min_shared": "least number of sources that a pair must have in common",
+    "min_targets": "least number of targets that a page must have to take part",
     "output": "folder whose subfolders receive the results",
     "pattern": "Java regular expression for links, with the href as its first group",
+    "settle": "iterate to within 1%% after every delivery",
+    "share": "share of all links or linking pages that singles a page out",
     "site": "text that the hosts of the site contain",
     "state": "rank state files: id TAB rank TAB list",
     "strict": "fail if any input has to be quarantined",
     "tables": "folder of the warehouse's Parquet tables",
+    "threshold": "least Jaccard similarity to report",
+    "tolerance": "summed change of all ranks below which the run stops",
+    "topic": "the topic whose pages are trusted",
     "urls": "URL table files: doc_id TAB url",
     "vertex_count": "page count to use in place of the graph's own",
 }

@@ -18,7 +18,10 @@ from linkloom.sources.tables import Tables
 
 
 def merge_url_index(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Extend <output>/url_index with the crawl's new URLs; existing ids never change."""
+    """Extend <output>/url_index with the crawl's new URLs; existing ids never change.
+
+    ``is_new`` marks the URLs that the warehouse's own index does not have.
+    """
     source = Tables(spark, tables)
     stored = VersionedTable(spark, f"{output_folder(spark, output)}/url_index")
     index = stored.read_or(source["url_index"].withColumn("is_new", F.lit(False)))

@@ -1,11 +1,13 @@
 """The batch jobs and their command line: files written, bad input, stops and restarts."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
 from linkloom import cli
 from linkloom.jobs import graphs, restartable, scoring, top_lists
+from linkloom.plans.catalog import QUERIES
 from linkloom.sources import text
 from tests.support import five_pages
 from tests.support.compare import assert_rows
@@ -169,6 +171,16 @@ def test_a_named_query_runs_from_the_command_line(spark, tables, out):
     assert_rows(details, map(tuple, summary.where("found > 0").collect()))
 
 
+def test_every_command_explains_all_its_options(capsys):
+    parser = cli.build_parser()
+    for prefix, functions in (([], cli.JOBS), (["query"], QUERIES.values())):
+        for function in functions:
+            assert set(inspect.signature(function).parameters) <= {"spark", *cli.OPTION_HELP}
+            with pytest.raises(SystemExit, match="0"):
+                parser.parse_args([*prefix, function.__name__.replace("_", "-"), "--help"])
+            assert "--output" in capsys.readouterr().out
+
+
 def test_bad_invocations_exit_with_an_error(spark, tmp_path, out):
     absent = str(tmp_path / "absent")
     assert cli.main(["build-reverse-graph", "--adjacency", absent, "--output", str(out)]) == 1
