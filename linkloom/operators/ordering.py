@@ -1,11 +1,12 @@
 """Numbering, running sums and top lists that never sort a whole table in one task."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from linkloom.scratch import materialize
 
@@ -20,14 +21,17 @@ def _with_range_offsets(
 ) -> tuple[DataFrame, dict[str, float]]:
     """Add each of ``sums`` over all earlier ranges, and return the sums over the whole table.
 
-    What is collected and broadcast has one row per shuffle partition, whatever the data's size.
+    What is collected has one row per shuffle partition, whatever the data's size.
     """
     per_range = ranged.groupBy("_range").agg(*(value.alias(name) for name, value in sums.items()))
-    table = per_range.toArrow().sort_by("_range")
-    running = {name: np.cumsum(np.append(0, table[name].fill_null(0))) for name in sums}
-    before = pa.table({"_range": table["_range"], **{name: running[name][:-1] for name in sums}})
-    offsets = F.broadcast(ranged.sparkSession.createDataFrame(before))
-    return ranged.join(offsets, "_range"), {name: running[name][-1].item() for name in sums}
+    found = {row["_range"]: row for row in per_range.collect()}
+    ranges = [found.get(number) for number in range(max(found, default=0) + 1)]
+    offsets, totals = {}, {}
+    for name in sums:
+        *before, totals[name] = accumulate(((row and row[name]) or 0 for row in ranges), initial=0)
+        listed = F.from_json(F.lit(json.dumps(before)), ArrayType(per_range.schema[name].dataType))
+        offsets[name] = listed[F.col("_range")]
+    return ranged.withColumns(offsets), totals
 
 
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:

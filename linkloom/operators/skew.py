@@ -19,8 +19,11 @@ from linkloom.scratch import estimated_bytes, materialize_with_totals
 SALT = "_salt"
 _TILE = ("_tile_row", "_tile_column")
 
-# A key beyond this many holds under 0.1% of the rows, and is joined like any ordinary key.
-MAX_HOT_KEYS = 1000
+# A key is hot if it alone fills more than one in this many parts of a task.
+_HOT_KEYS_PER_TASK = 2
+
+# Keys are counted on a sample in which the smallest hot key has about this many rows.
+_SAMPLED_ROWS_PER_HOT_KEY = 1000
 
 # The pieces of a hot key land on tasks at random, so many small ones balance best.
 _PIECES_PER_SHARE = 8
@@ -82,20 +85,29 @@ class KeyProfile:
 
 
 def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
-    """Count the rows of ``frame`` and find the keys that would overload a task."""
+    """Estimate the rows of ``frame`` and find all the keys that would overload a task.
+
+    The estimates decide only how rows are dealt out to tasks, never what a join returns.
+    """
     spark = frame.sparkSession
     floor = settings.rows_per_task(spark)
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
     is_total = F.col("hash").isNull()
-    largest = (
-        frame.select(F.xxhash64(*key).alias("hash"))
+    by_size = (
+        frame.sample(share, seed=0)
+        .select(F.xxhash64(*key).alias("hash"))
         .rollup("hash")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.ceil(F.count("*") / share).alias("rows"))
         .where(is_total | (F.col("rows") > floor))
         .orderBy(is_total.desc(), F.desc("rows"))
-        .take(1 + MAX_HOT_KEYS)
     )
+    usual_parts = _HOT_KEYS_PER_TASK * settings.shuffle_partitions(spark)
+    largest = by_size.take(1 + usual_parts)
     rows = largest[0].rows if largest else 0
-    tolerated = max(floor, rows / settings.partitions_for(spark, rows) / 2)
+    parts = _HOT_KEYS_PER_TASK * settings.partitions_for(spark, rows)
+    if min(parts, len(largest)) > usual_parts:
+        largest = by_size.take(1 + parts)
+    tolerated = max(floor, rows / parts)
     hot = [found for found in largest[1:] if found.rows > tolerated]
     ways = _PIECES_PER_SHARE * math.ceil(hot[0].rows / tolerated) if hot else 1
     hashes = tuple(found.hash for found in hot)

@@ -1,6 +1,8 @@
 """Defaults of the scoring methods, and the tuning values read from the Spark session."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +42,19 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     worthwhile = math.ceil(rows / rows_per_task(spark))
     needed = math.ceil(worthwhile / _MAX_TASK_LOAD)
     return max(MIN_PARTITIONS, needed, min(worthwhile, shuffle_partitions(spark)))
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
