@@ -44,6 +44,13 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def followed(pointers: np.ndarray) -> np.ndarray:
+    """For each position, where following the pointers ends: at one that points to itself."""
+    while (pointers[pointers] != pointers).any():
+        pointers = pointers[pointers]
+    return pointers
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """For every position, the little-endian number in the eight bytes that start there."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import Batches, mix
+from linkloom.llm.arrays import Batches, followed, mix
 from linkloom.operators.components import follow_merges
 from linkloom.operators.skew import lookup
 from linkloom.scratch import materialize, materialize_with_totals
@@ -19,8 +19,7 @@ def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     while (apart := least[left] != least[right]).any():
         left, right = least[left[apart]], least[right[apart]]
         np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
-        while (least[least] != least).any():
-            least = least[least]
+        least = followed(least)
     return least
 
 

@@ -36,6 +36,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*named(document_key()), "text")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def unused_name(frame: DataFrame) -> str:
     """A name with which no column of ``frame`` starts."""
     name = "_added"

@@ -162,9 +162,7 @@ def _without_lines(lines: Column, numbers: Column) -> Column:
 
 
 def _cleaned(found: Column) -> Column:
-    # The one-element array makes Spark split the text once, and not once for every run.
-    split_once = F.array(F.split("text", "\n"))
-    cleaned = F.transform(split_once, lambda lines: _without_lines(lines, found["repeated"]))[0]
+    cleaned = frames.let(F.split("text", "\n"), lambda lines: _without_lines(lines, found["repeated"]))
     return F.when(found.isNull(), F.col("text")).otherwise(cleaned)
 
 

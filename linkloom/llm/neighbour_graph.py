@@ -1,0 +1,212 @@
+"""Finding all pairs of close vectors by NN-descent (Dong, Charikar and Li, WWW 2011).
+
+Every node keeps a list of its closest known neighbours, which is enlarged whenever links fill it.
+The lists start from random-projection orders. In each pass a node then samples a few of its
+neighbours and is compared with all of *their* neighbours, forward and reverse. Nodes sample by a
+shared hash, so those of one region pick the same few, and a pass is a small number of matrix
+products. Passes end when one finds no new link. An audit against brute force follows, and fresh
+orders are added while it finds the recall too low.
+
+Two vectors can share a linked neighbour only within twice the threshold's angle, so lists hold
+nothing farther than that. A vector with nothing nearby therefore costs nothing after the start.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom import settings
+from linkloom.llm.arrays import Batches, extended, list_array
+from linkloom.llm.vector_blocks import EDGES, Block, blocks, by_length
+from linkloom.operators.graph import both_ways
+from linkloom.operators.ordering import top_rows_per_group
+from linkloom.operators.skew import lookup
+from linkloom.scratch import materialize, materialize_with_totals
+
+# The vectors on either side of a node that it is compared with in each order.
+_ORDER_WINDOW = 128
+_ORDER_BITS = 64
+
+# The vectors along one side of a matrix product.
+_BLOCK_NODES = 512
+
+
+@dataclass(frozen=True)
+class Descent:
+    """What counts as a link, and how hard to search for links.
+
+    Attributes:
+        threshold: the least cosine of a link.
+        list_length: the length of a neighbour list until it is saturated.
+        samples: the neighbours whose lists a node is compared with in one pass.
+        start_miss: the chance that no starting order puts an isolated link's ends side by side.
+        audit_size: the nodes, picked by a hash, whose links are also found by brute force.
+        min_recall: the audited recall below which the search starts again from further orders.
+        max_starts: the number of starts after which a recall below ``min_recall`` is an error.
+    """
+
+    threshold: float = 0.95
+    list_length: int = 8
+    samples: int = 3
+    start_miss: float = 1e-4
+    audit_size: int = 2000
+    min_recall: float = 0.99
+    max_starts: int = 8
+
+    def __post_init__(self):
+        counts = self.list_length, self.samples, self.audit_size, self.max_starts
+        if not (0 < self.threshold <= 1 and 0 < self.start_miss < 1 and min(counts) > 0):
+            raise ValueError(f"Chances must lie in (0, 1) and counts be positive: {self}")
+
+    def orders(self, nodes: int) -> int:
+        """The number of random-projection orders that ``start_miss`` calls for."""
+        depth = math.log2(max(nodes / _ORDER_WINDOW, 2))
+        together = min(0.9, (1 - math.acos(self.threshold) / math.pi) ** depth)
+        return math.ceil(math.log(self.start_miss) / math.log(1 - together))
+
+    def lists(self, block: Block, others: Block) -> pa.RecordBatch:
+        """The neighbour lists that ``others`` offer to the nodes of ``block``."""
+        reach = math.cos(2 * math.acos(self.threshold))
+        return block.neighbour_lists(others, self.list_length, self.threshold, reach)
+
+
+def _project(batches: Batches, orders: range) -> Batches:
+    """Add each vector's place in every order: its sides of that order's random hyperplanes."""
+    for batch in batches:
+        for length, rows in by_length(batch):
+            vectors = Block.of(rows).vectors
+            planes = (np.random.default_rng(order).normal(size=(length, _ORDER_BITS)) for order in orders)
+            places = np.hstack([np.packbits(vectors @ normals > 0, axis=1) for normals in planes])
+            listed = list_array(places.view(">i8").astype(np.int64).ravel(), [len(orders)] * len(rows))
+            yield extended(rows, places=listed)
+
+
+def _compare_nearby(batches: Batches, descent: Descent) -> Batches:
+    for batch in batches:
+        for _, rows in by_length(batch):
+            for first in range(0, len(rows), _ORDER_WINDOW):
+                around = rows[max(0, first - _ORDER_WINDOW) : first + 2 * _ORDER_WINDOW]
+                yield descent.lists(Block.of(rows[first : first + _ORDER_WINDOW]), Block.of(around))
+
+
+def _starting_lists(nodes: DataFrame, orders: range, descent: Descent) -> DataFrame:
+    schema = nodes.withColumn("places", F.lit(None).cast("array<long>")).schema
+    placed = materialize(nodes.mapInArrow(partial(_project, orders=orders), schema))
+    in_order = [F.size("vector"), "order", "place", F.xxhash64("node", "order")]
+    return (
+        placed.select("node", "vector", F.posexplode("places").alias("order", "place"))
+        .repartitionByRange(*in_order)
+        .sortWithinPartitions(*in_order)
+        .mapInArrow(partial(_compare_nearby, descent=descent), EDGES)
+    )
+
+
+def _compare_tiles(batches: Batches, descent: Descent) -> Batches:
+    for batch in batches:
+        for sides in zip(batch["visitors"], batch["hosts"]):
+            visitors, hosts = (Block.of(pa.RecordBatch.from_struct_array(side.values)) for side in sides)
+            yield descent.lists(visitors, hosts)
+
+
+def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, seed: int, descent: Descent) -> DataFrame:
+    """The lists that nodes get from those of their sampled neighbours, which serve as ``pivot``."""
+    cosine = F.col("cosine")
+    lists = both_ways(graph, cosine=(cosine, cosine)).toDF("node", "pivot", "cosine")
+    links_first = [cosine < descent.threshold, F.xxhash64("pivot", F.lit(seed))]
+    visitors = materialize(top_rows_per_group(lists, ["node"], links_first, descent.samples))
+    sides = visitors.selectExpr("pivot", "node", "true AS visits").union(
+        lists.selectExpr("pivot", "node", "false")
+    )
+    # A long list, and the crowd that visits it, are cut into bands; each pair of bands is a tile.
+    bands = (F.ceil(F.count_if(side) / _BLOCK_NODES) for side in (sides.visits, ~sides.visits))
+    grids = sides.groupBy("pivot").agg(*bands).toDF("pivot", "visitor_bands", "host_bands")
+    banded = materialize(
+        lookup(sides, materialize(grids.where("visitor_bands > 0")), "pivot").selectExpr(
+            "pivot", "node", "visits", "pmod(hash(node), if(visits, visitor_bands, host_bands)) AS band"
+        )
+    )
+    filled = materialize(
+        lookup(banded, nodes, "node")
+        .groupBy("pivot", "visits", "band")
+        .agg(F.collect_list(F.struct("node", "vector")).alias("block"))
+    )
+    tiles = filled.where("visits").selectExpr("pivot", "band", "block AS visitors").join(
+        filled.where("NOT visits").selectExpr("pivot", "band AS host_band", "block AS hosts"), "pivot"
+    )
+    tasks = settings.shuffle_partitions(graph.sparkSession)
+    return tiles.repartition(tasks, "pivot", "band", "host_band").mapInArrow(
+        partial(_compare_tiles, descent=descent), EDGES
+    )
+
+
+def _merged(offers: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
+    """Every link once, and each node's closest other neighbours; also the number of links."""
+    is_link = F.col("cosine") >= descent.threshold
+    ends = (
+        F.when(is_link, pick("src", "dst")).otherwise(F.col(end)).alias(end)
+        for pick, end in ((F.least, "src"), (F.greatest, "dst"))
+    )
+    distinct, totals = materialize_with_totals(
+        offers.groupBy(*ends).agg(F.max("cosine").alias("cosine")),
+        links=F.count_if(is_link),
+        misses=F.count_if(~is_link),
+    )
+    if totals["misses"]:
+        closest = [F.desc("cosine"), "dst"]
+        misses = top_rows_per_group(distinct.where(~is_link), ["src"], closest, descent.list_length)
+        distinct = distinct.where(is_link).union(materialize(misses.drop("position")))
+    return distinct, totals["links"]
+
+
+def _true_links(batches: Batches, queries: Broadcast, threshold: float) -> Batches:
+    for batch in batches:
+        for length, rows in by_length(batch):
+            for asked in queries.value.get(length, ()):
+                for block in blocks(rows, _BLOCK_NODES):
+                    found, partners, _ = asked.close_pairs(block, threshold)
+                    yield pa.record_batch({"src": asked.nodes[found], "dst": block.nodes[partners]})
+
+
+def _audit_sample(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """All links of ``audit_size`` nodes, found by comparing these with every node."""
+    sample = nodes.orderBy(F.xxhash64("vector")).limit(descent.audit_size).toArrow()
+    queries = {
+        length: list(blocks(rows, _BLOCK_NODES))
+        for batch in sample.combine_chunks().to_batches()
+        for length, rows in by_length(batch)
+    }
+    shared = nodes.sparkSession.sparkContext.broadcast(queries)
+    search = partial(_true_links, queries=shared, threshold=descent.threshold)
+    return materialize(nodes.mapInArrow(search, "src long, dst long"))
+
+
+def _recall(links: DataFrame, truth: DataFrame) -> float:
+    """The share of its true links that an audited node has, on average; 1 if there are none."""
+    wanted = truth.selectExpr("src AS node", "least(src, dst) AS src", "greatest(src, dst) AS dst")
+    shares = wanted.join(links, ["src", "dst"], "left").groupBy("node").agg(
+        (F.count("cosine") / F.count("*")).alias("share")
+    )
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+
+
+def close_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+    """``src, dst, cosine`` once for each link among stored ``node, vector`` rows; and the recall."""
+    orders, truth = descent.orders(nodes.count()), _audit_sample(nodes, descent)
+    graph, passes = nodes.sparkSession.range(0).selectExpr("id AS src", "id AS dst", "0D AS cosine"), 0
+    for start in range(descent.max_starts):
+        offers = _starting_lists(nodes, range(start * orders, (start + 1) * orders), descent)
+        (graph, found), before = _merged(graph.union(offers), descent), -1
+        while found > before:
+            passes += 1
+            offers = _neighbours_of_neighbours(graph, nodes, passes, descent)
+            before, (graph, found) = found, _merged(graph.union(offers), descent)
+        links = graph.where(F.col("cosine") >= descent.threshold)
+        if (recall := _recall(links, truth)) >= descent.min_recall:
+            return links, recall
+    raise RuntimeError(f"The audit still finds a recall of only {recall:.3f} with {descent}.")

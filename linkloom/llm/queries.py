@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import mixing
 from linkloom.llm.decontamination import mark_contamination
+from linkloom.llm.embedding_dedup import mark_close_vectors
 from linkloom.llm.line_dedup import dedup_lines
 from linkloom.llm.near_dedup import mark_near_duplicates
 from linkloom.llm.substring_dedup import dedup_substrings
@@ -74,6 +75,12 @@ def minhash_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return mark_near_duplicates(_texts(spark, tables)).drop("text")
 
 
+def embedding_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's number of close vectors, its group, and whether it is the one to keep."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    return mark_close_vectors(vectors).drop("embedding")
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a mix by ``SOURCE_WEIGHTS`` takes from each document."""
     docs = read_table(spark, tables, "documents")

@@ -244,9 +244,8 @@ def dedup_substrings(
 
     def outputs(found: Column) -> Columns:
         spans = F.coalesce(found["spans"], F.array())
-        # The one-element array makes Spark convert the text once, and not once for every span.
-        text = F.array(F.coalesce("text", F.lit("")).cast("binary"))
-        kept = F.transform(text, lambda whole: _outside(whole, spans))[0]
+        text = F.coalesce("text", F.lit("")).cast("binary")
+        kept = frames.let(text, lambda whole: _outside(whole, spans))
         return {"removed_spans": spans, "kept_bytes": kept}
 
     repeated = _repeated_spans(frames.keyed_texts(docs), min_bytes, bucket_bytes)
