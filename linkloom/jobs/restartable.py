@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import SCORES, hits_run
-from linkloom.operators.pagerank import STANDARD, RankOptions, rank_run
+from linkloom.operators.ranking import STANDARD, RankOptions, rank_run
 from linkloom.overlap import in_background
 from linkloom.settings import ITERATIONS
 from linkloom.sources.snapshots import Snapshots
@@ -19,7 +19,7 @@ from linkloom.sources.snapshots import Snapshots
 def rank_with_snapshots(
     graph: Graph, folder: str, iterations: int = ITERATIONS, options: RankOptions = STANDARD
 ) -> Snapshots:
-    """Bring the PageRank run in ``folder`` up to ``iterations`` snapshots."""
+    """Bring the ranking run in ``folder`` up to ``iterations`` snapshots."""
     snapshots = Snapshots(graph.spark, folder)
     first = snapshots.first_missing()
     if first < iterations:

@@ -14,7 +14,7 @@ from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits_run
 from linkloom.operators.lines import Layout, saved_scores
-from linkloom.operators.pagerank import RankOptions, rank_run
+from linkloom.operators.ranking import RankOptions, rank_run
 from linkloom.operators.routing import pinned
 from linkloom.overlap import in_background
 from linkloom.settings import DAMPING, ITERATIONS
@@ -50,7 +50,7 @@ def rank_pages(
     keep_isolated: bool = True,
     strict: bool = False,
 ) -> DataFrame:
-    """Compute PageRank from adjacency files, into <output>/ranks/iteration=<n>."""
+    """Rank pages from adjacency files, into <output>/ranks/iteration=<n>."""
     lines = admit_lines(text.read_parsed(spark, adjacency, Layout.ADJACENCY), output, strict=strict)
     options = RankOptions(damping, vertex_count, keep_isolated)
     return _rank_to_files(Graph.from_lists(lines), None, output, iterations, options)
@@ -67,7 +67,7 @@ def resume_rank(
     keep_isolated: bool = True,
     strict: bool = False,
 ) -> DataFrame:
-    """Continue PageRank from state files; a page without a saved rank starts at 1/N."""
+    """Continue a ranking from state files; a page without a saved rank starts at 1/N."""
     lines = admit_lines(text.read_parsed(spark, state, Layout.RANK_STATE), output, strict=strict)
     saved = saved_scores(lines, "rank_score")
     options = RankOptions(damping, vertex_count, keep_isolated)

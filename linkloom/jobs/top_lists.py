@@ -11,7 +11,7 @@ from linkloom.operators import indexing
 from linkloom.operators.adjacency import neighbor_lists
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits
-from linkloom.operators.pagerank import RankOptions, pagerank
+from linkloom.operators.ranking import RankOptions, surfer_ranks
 from linkloom.operators.score_reports import METRICS, top_pages
 from linkloom.overlap import together
 from linkloom.settings import DAMPING, ITERATIONS, TOP_PAGES
@@ -46,7 +46,7 @@ def _score_stages(stages: Stages, graph: Graph, iterations: int, options: RankOp
         partial(_adjacency_stage, stages, "adjacency", graph),
         partial(_adjacency_stage, stages, "reverse_adjacency", graph.reversed()),
     )
-    ranks = stages.table("tables/ranks", partial(pagerank, graph, None, iterations, options))
+    ranks = stages.table("tables/ranks", partial(surfer_ranks, graph, None, iterations, options))
     sides = stages.table("tables/hubs_authorities", partial(hits, graph, None, iterations))
     states = {
         "rank": partial(text.write_rank_state, ranks, out_lists),

@@ -1,4 +1,4 @@
-"""PageRank with a chosen place to jump to, and on graphs that are reshaped first."""
+"""Ranking with a chosen place to jump to, and on graphs that are reshaped first."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import urls
 from linkloom.loops import repeat
 from linkloom.operators.graph import Graph, at_both_ends
-from linkloom.operators.pagerank import pagerank
+from linkloom.operators.ranking import surfer_ranks
 from linkloom.operators.routing import routed
 from linkloom.operators.skew import lookup, lookup_ends, profile_keys
 from linkloom.scratch import materialize, materialize_with_totals
@@ -20,7 +20,7 @@ def _transitions(graph: Graph) -> DataFrame:
     return edges.selectExpr("src", "dst", "weight / out_degree AS chance")
 
 
-def seeded_pagerank(
+def seeded_ranks(
     graph: Graph,
     seeds: DataFrame,
     group: str,
@@ -58,10 +58,10 @@ def seeded_pagerank(
 
 
 def topic_rank(graph: Graph, topic_pages: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """``seeded_pagerank`` per ``topic``; picks that are null or not in the graph are ignored."""
+    """``seeded_ranks`` per ``topic``; picks that are null or not in the graph are ignored."""
     picks = topic_pages.select("topic", "vertex_id").dropna().distinct()
     seeds = lookup(at_both_ends(graph.links), picks, "vertex_id").distinct()
-    return seeded_pagerank(graph, seeds, "topic", iterations).where(F.col("rank_score") > 0)
+    return seeded_ranks(graph, seeds, "topic", iterations).where(F.col("rank_score") > 0)
 
 
 def trust_and_distrust(
@@ -92,7 +92,7 @@ def rank_within_hosts(links: DataFrame, iterations: int = ITERATIONS) -> DataFra
     pages = materialize(pages.withColumn("id", F.monotonically_increasing_id()))
     edges = lookup_ends(pairs, pages, key="url").select("src_id", "dst_id").toDF("src", "dst")
     seeds = pages.select(urls.host("url").alias("host"), F.col("id").alias("vertex_id"))
-    ranks = seeded_pagerank(Graph.from_links(materialize(edges)), seeds, "host", iterations)
+    ranks = seeded_ranks(Graph.from_links(materialize(edges)), seeds, "host", iterations)
     return ranks.join(pages.toDF("url", "vertex_id"), "vertex_id").drop("vertex_id")
 
 
@@ -103,7 +103,7 @@ def host_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     external = (f"if(src != dst, {name}, NULL) AS {name}" for name in ("dst", "src_url", "dst_url"))
     host_links = hosts.selectExpr("src", *external).distinct().groupBy("src", "dst").count()
     graph = Graph.from_links(materialize(host_links), weight="count")
-    return pagerank(graph, iterations=iterations).withColumnRenamed("vertex_id", "host")
+    return surfer_ranks(graph, iterations=iterations).withColumnRenamed("vertex_id", "host")
 
 
 def rank_without_navigation(graph: Graph, share: float, iterations: int = ITERATIONS) -> DataFrame:
@@ -115,7 +115,7 @@ def rank_without_navigation(graph: Graph, share: float, iterations: int = ITERAT
     is_navigation = F.col("in_degree") / max(totals["linking"], 1) > share
     menu = materialize(degrees.where(is_navigation).select(F.col("vertex_id").alias("dst")))
     editorial = Graph.from_links(lookup(pairs, menu, "dst", "left_anti"), weight="weight")
-    ranks = pagerank(editorial.with_vertices(degrees), iterations=iterations)
+    ranks = surfer_ranks(editorial.with_vertices(degrees), iterations=iterations)
     flags = degrees.select("vertex_id", is_navigation.alias("is_navigation"))
     return flags.join(ranks, "vertex_id")
 
@@ -136,5 +136,5 @@ def rank_merged_variants(graph: Graph, index: DataFrame, iterations: int = ITERA
     ends = lookup_ends(graph.edges(), materialize(page_of)).select("src_page", "dst_page")
     edges = materialize(Graph.from_links(ends.toDF("src", "dst")).simple_edges())
     pages = pages.withColumnRenamed("page", "vertex_id")
-    ranks = pagerank(Graph.from_links(edges).with_vertices(pages), iterations=iterations)
+    ranks = surfer_ranks(Graph.from_links(edges).with_vertices(pages), iterations=iterations)
     return pages.join(ranks, "vertex_id").drop("vertex_id")

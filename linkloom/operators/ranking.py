@@ -1,4 +1,4 @@
-"""PageRank: the share of time that a random surfer spends on each page.
+"""Ranks: the share of time that a random surfer spends on each page.
 
 With damping ``d``, ``N`` vertices and ``M`` the rank held by vertices without out-edges::
 
@@ -143,7 +143,7 @@ def rank_step(
 
 
 class RankRun:
-    """A PageRank computation that is advanced one iteration at a time; see ``rank_run``.
+    """A ranking that is advanced one iteration at a time; see ``rank_run``.
 
     An iteration is one shuffle and one checkpoint, during which the next dangling mass is summed.
     """
@@ -189,7 +189,7 @@ def rank_run(
         yield RankRun(start, router, options.damping)
 
 
-def pagerank(
+def surfer_ranks(
     graph: Graph,
     saved: DataFrame | None = None,
     iterations: int = ITERATIONS,
@@ -202,7 +202,7 @@ def pagerank(
     return run.ranks.drop("out_degree")
 
 
-def pagerank_until_stable(
+def ranks_until_stable(
     graph: Graph, tolerance: float, options: RankOptions = STANDARD
 ) -> DataFrame:
     """Iterate until the absolute changes sum to less than ``tolerance``; adds ``iterations``."""
@@ -225,7 +225,7 @@ def convergence_report(
     return graph.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
 
 
-def pagerank_within(
+def ranks_within(
     graph: Graph, error: float | None, earlier: DataFrame | None = None, damping: float = DAMPING
 ) -> DataFrame:
     """Ranks that sum to 1 and are each within the relative ``error`` of their limit.

@@ -84,7 +84,7 @@ def load_state_files(spark: SparkSession, tables: str, *, output: str | None = N
 
 
 def rank_pages(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Compute PageRank over the adjacency lines, writing state files for each iteration."""
+    """Rank the pages of the adjacency lines, writing state files for each iteration."""
     adjacency = _export_lines(Tables(spark, tables)["adjacency_lines"])
     return scoring.rank_pages(spark, adjacency, output_folder(spark, output)).drop("start_score")
 
@@ -100,7 +100,7 @@ def score_hubs_authorities(
 def resume_rank_from_state(
     spark: SparkSession, tables: str, *, output: str | None = None
 ) -> DataFrame:
-    """Carry PageRank on from the saved rank lines."""
+    """Carry a ranking on from the saved rank lines."""
     state = _export_lines(Tables(spark, tables)["rank_state_lines"])
     return scoring.resume_rank(spark, state, output_folder(spark, output)).drop("out_degree")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.jobs.top_lists import publish_top_lists
 from linkloom.operators import indexing, score_reports
 from linkloom.operators.hits import hits
-from linkloom.operators.pagerank import pagerank
+from linkloom.operators.ranking import surfer_ranks
 from linkloom.plans.common import DEFAULT_SITE, output_folder, plain_page_links
 from linkloom.scratch import materialize
 from linkloom.settings import TOP_PAGES
@@ -29,7 +29,7 @@ def rank_page_table(
     links = materialize(plain_page_links(Tables(spark, tables)))
     index = indexing.assign_ids(indexing.url_universe(links))
     graph = indexing.encode_crawl(links, index, site).graph()
-    scores = pagerank(graph).join(hits(graph), "vertex_id", "left")
+    scores = surfer_ranks(graph).join(hits(graph), "vertex_id", "left")
     return score_reports.top_pages(scores, index, length, ignore_noise=True).drop("vertex_id")
 
 
@@ -41,7 +41,7 @@ def rank_positions(spark: SparkSession, tables: str) -> DataFrame:
 def rank_movers(spark: SparkSession, tables: str, *, length: int = 100) -> DataFrame:
     """Rank the current graph and list the greatest gains and losses against the saved ranks."""
     source = Tables(spark, tables)
-    ranks = pagerank(source.graph())
+    ranks = surfer_ranks(source.graph())
     return score_reports.rank_movers(ranks, source["saved_scores"], source["url_index"], length)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.columns import round_significant
 from linkloom.jobs import restartable
-from linkloom.operators import hits, pagerank, rank_variants, urls
+from linkloom.operators import hits, rank_variants, ranking, urls
 from linkloom.operators.ordering import top_rows_per_group
 from linkloom.operators.spam import majority_verdicts
 from linkloom.plans.common import output_folder
@@ -19,7 +19,7 @@ HISTORIC_VERTEX_COUNT = 3286223
 def rank_with_snapshots(
     spark: SparkSession, tables: str, *, iterations: int = ITERATIONS, output: str | None = None
 ) -> DataFrame:
-    """Keep every PageRank iteration in <output>/ranks; run it again to finish after a stop."""
+    """Keep every ranking iteration in <output>/ranks; run it again to finish after a stop."""
     folder = f"{output_folder(spark, output)}/ranks"
     snapshots = restartable.rank_with_snapshots(Tables(spark, tables).graph(), folder, iterations)
     return snapshots.read_many(range(iterations)).select("iteration", "vertex_id", "rank_score")
@@ -36,13 +36,13 @@ def hubs_authorities_with_snapshots(
 def dangling_mass(spark: SparkSession, tables: str) -> DataFrame:
     """Sum the saved rank of the pages without out-links."""
     source = Tables(spark, tables)
-    return pagerank.dangling_mass(source.graph(), source["saved_scores"])
+    return ranking.dangling_mass(source.graph(), source["saved_scores"])
 
 
 def rank_step(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply one PageRank iteration to the saved ranks and show what links bring each page."""
+    """Apply one ranking iteration to the saved ranks and show what links bring each page."""
     source = Tables(spark, tables)
-    return pagerank.rank_step(source.graph(), source["saved_scores"])
+    return ranking.rank_step(source.graph(), source["saved_scores"])
 
 
 def hub_authority_step(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,21 +55,21 @@ def rank_fixed_vertex_count(
     spark: SparkSession, tables: str, *, vertex_count: int = HISTORIC_VERTEX_COUNT
 ) -> DataFrame:
     """Rank on the scale of earlier runs: a fixed page count, and no isolated pages."""
-    options = pagerank.RankOptions(vertex_count=vertex_count, keep_isolated=False)
-    return pagerank.pagerank(Tables(spark, tables).graph(), options=options)
+    options = ranking.RankOptions(vertex_count=vertex_count, keep_isolated=False)
+    return ranking.surfer_ranks(Tables(spark, tables).graph(), options=options)
 
 
 def rank_until_converged(spark: SparkSession, tables: str, *, tolerance: float = 1e-6) -> DataFrame:
-    """Iterate PageRank for as long as the ranks still move."""
-    ranks = pagerank.pagerank_until_stable(Tables(spark, tables).graph(), tolerance)
+    """Iterate for as long as the ranks still move."""
+    ranks = ranking.ranks_until_stable(Tables(spark, tables).graph(), tolerance)
     return ranks.withColumnRenamed("iterations", "rounds")
 
 
 def rank_round_report(
     spark: SparkSession, tables: str, *, iterations: int = ITERATIONS
 ) -> DataFrame:
-    """Show how much each PageRank iteration still changes."""
-    return pagerank.convergence_report(Tables(spark, tables).graph(), iterations)
+    """Show how much each ranking iteration still changes."""
+    return ranking.convergence_report(Tables(spark, tables).graph(), iterations)
 
 
 def rank_each_site(spark: SparkSession, tables: str, *, length: int = TOP_PAGES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs.intake import quarantine
 from linkloom.operators import crawl, indexing, upkeep
 from linkloom.operators.graph import Graph
-from linkloom.operators.pagerank import pagerank
+from linkloom.operators.ranking import surfer_ranks
 from linkloom.plans.common import DEFAULT_SITE, crawled_pages, output_folder
 from linkloom.scratch import materialize
 from linkloom.sources.snapshots import VersionedTable, write_table
@@ -49,7 +49,7 @@ def refresh_saved_ranks(
     source = Tables(spark, tables)
     stored = VersionedTable(spark, f"{output_folder(spark, output)}/scores")
     scores = stored.read_or(source["saved_scores"].withColumn("action", F.lit("kept")))
-    return stored.publish(upkeep.upsert_ranks(scores, pagerank(source.graph(), scores)))
+    return stored.publish(upkeep.upsert_ranks(scores, surfer_ranks(source.graph(), scores)))
 
 
 def compact_vertex_ids(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:

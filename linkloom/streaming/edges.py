@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.columns import utc_day_number
 from linkloom.operators.graph import Graph, first_seen
-from linkloom.operators.pagerank import pagerank_within
+from linkloom.operators.ranking import ranks_within
 from linkloom.scratch import materialize
 from linkloom.sources.snapshots import VersionedTable
 from linkloom.streaming.inbox import consume, read_inbox
@@ -65,7 +65,7 @@ def settle_ranks(spark: SparkSession, output: str, *, error: float | None = RANK
     """Publish ranks for all edges delivered so far, each within a relative error of its limit."""
     ranks = rank_table(spark, output)
     graph = Graph(materialize(_link_table(spark, output).read()))
-    ranks.publish(pagerank_within(graph, error, ranks.read() if ranks.exists() else None))
+    ranks.publish(ranks_within(graph, error, ranks.read() if ranks.exists() else None))
 
 
 def keep_ranks_current(

@@ -23,7 +23,7 @@ def neighbors(lists):
     return {vertex: {*lists[vertex], *sources[vertex]} - {vertex} for vertex in lists}
 
 
-def pagerank(lists, iterations):
+def surfer_ranks(lists, iterations):
     ranks = {vertex: 1 / len(lists) for vertex in lists}
     for _ in range(iterations):
         stranded = sum(rank for vertex, rank in ranks.items() if not lists[vertex])

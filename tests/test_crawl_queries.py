@@ -61,7 +61,7 @@ def test_build_link_graph(spark, tables, plain):
 
 
 def top_lists(lists):
-    scores = (plain_graph.pagerank(lists, 10), *plain_graph.hits(lists, 10))
+    scores = (plain_graph.surfer_ranks(lists, 10), *plain_graph.hits(lists, 10))
     for metric, by_url in zip(("rank", "authority", "hub"), scores):
         best = sorted((-float(f"{score:.8e}"), url) for url, score in by_url.items())[:30]
         yield from ((metric, n, url, float(by_url[url])) for n, (_, url) in enumerate(best, 1))

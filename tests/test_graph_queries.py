@@ -64,7 +64,7 @@ def test_link_communities(spark, tables, lists):
 def test_stream_rank_refresh(spark, tables, lists):
     ranks = rows(streams.stream_rank_refresh(spark, tables))
     assert len(ranks) == len(lists)
-    assert dict(ranks) == pytest.approx(plain_graph.pagerank(lists, 120), rel=0.01)
+    assert dict(ranks) == pytest.approx(plain_graph.surfer_ranks(lists, 120), rel=0.01)
     assert not ranks or sum(rank for _, rank in ranks) == pytest.approx(1, abs=1e-9)
 
 

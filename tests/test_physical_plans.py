@@ -5,7 +5,7 @@ import re
 import pytest
 
 from linkloom import loops
-from linkloom.operators import pagerank
+from linkloom.operators import ranking
 from linkloom.plans import crawl, estimates, links, reports, structure
 
 
@@ -63,5 +63,5 @@ def test_a_rank_iteration_shuffles_only_its_messages(split_everything, graph_of,
         return checkpoint(frame, **totals)
 
     monkeypatch.setattr(loops, "checkpoint", counting)
-    pagerank.pagerank(graph_of([(n, n * n % 200) for n in range(200)]), iterations=3)
+    ranking.surfer_ranks(graph_of([(n, n * n % 200) for n in range(200)]), iterations=3)
     assert counts[1:] == [1, 1]

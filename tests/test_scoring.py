@@ -1,27 +1,27 @@
-"""PageRank, hubs and authorities on a graph whose scores are known."""
+"""Ranks, hubs and authorities on a graph whose scores are known."""
 
 import pytest
 
-from linkloom.operators import hits, pagerank
-from linkloom.operators.pagerank import RankOptions
+from linkloom.operators import hits, ranking
+from linkloom.operators.ranking import RankOptions
 from tests.support.five_pages import AUTHORITIES, HUBS, PAIRS, RANKS, by_vertex
 
 
-def test_pagerank(graph_of):
-    ranks = pagerank.pagerank(graph_of(PAIRS))
+def test_surfer_ranks(graph_of):
+    ranks = ranking.surfer_ranks(graph_of(PAIRS))
     assert by_vertex(ranks, "rank_score") == pytest.approx(RANKS[10], abs=1e-9)
 
 
-def test_pagerank_with_a_fixed_count_and_without_isolated_pages(graph_of):
+def test_surfer_ranks_with_a_fixed_count_and_without_isolated_pages(graph_of):
     options = RankOptions(vertex_count=10, keep_isolated=False)
-    ranks = pagerank.pagerank(graph_of(PAIRS), options=options)
+    ranks = ranking.surfer_ranks(graph_of(PAIRS), options=options)
     expected = [0.063660606, 0.047994823, 0.150036248, 0.063660606, 0.020499137]
     assert by_vertex(ranks, "rank_score") == pytest.approx(expected, abs=1e-9)
 
 
 def test_a_run_survives_the_loss_of_everything_executors_hold(spark, graph_of):
     context = spark.sparkContext._jsc.sc()
-    with pagerank.rank_run(graph_of(PAIRS)) as run:
+    with ranking.rank_run(graph_of(PAIRS)) as run:
         run.step()
         for cached in spark.sparkContext._jsc.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(cached, True)

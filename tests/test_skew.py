@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import settings
-from linkloom.operators import adjacency, cocitation, hits, mirrors, ordering, pagerank, skew
+from linkloom.operators import adjacency, cocitation, hits, mirrors, ordering, ranking, skew
 from linkloom.operators.routing import routed
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
@@ -61,7 +61,7 @@ def test_a_router_spreads_the_edges_of_a_hot_source(graph_of):
 
 def test_scores_are_exact_with_a_hot_source_and_a_hot_target(graph_of):
     graph, lists = graph_of(LOPSIDED), plain_graph.out_lists(LOPSIDED)
-    assert_rows(pagerank.pagerank(graph, iterations=3), plain_graph.pagerank(lists, 3).items())
+    assert_rows(ranking.surfer_ranks(graph, iterations=3), plain_graph.surfer_ranks(lists, 3).items())
     authorities, hubs = plain_graph.hits(lists, 3)
     expected = [(vertex, authorities.get(vertex), hubs.get(vertex)) for vertex in lists]
     assert_rows(hits.hits(graph, iterations=3), expected)

@@ -63,7 +63,7 @@ def test_edges_are_not_doubled_by_a_restart(spark, deliver, out, monkeypatch):
     with pytest.raises(StreamingQueryException):
         edges.keep_ranks_current(spark, inbox, out)
     for pairs in (first, first + second):
-        expected = plain_graph.pagerank(plain_graph.out_lists(pairs), 100)
+        expected = plain_graph.surfer_ranks(plain_graph.out_lists(pairs), 100)
         assert dict(rows(edges.rank_table(spark, out).read())) == pytest.approx(expected, rel=0.01)
         edges.keep_ranks_current(spark, inbox, out)
 
