@@ -16,11 +16,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import total
 from linkloom.llm import arrays, frames
 from linkloom.llm.arrays import Batches, portions
 from linkloom.llm.boosting import BoostedTrees, Boosting, Calibration
 from linkloom.llm.frames import self_contained
-from linkloom.llm.toxicity_features import FEATURE_NAMES, WEIGHT_TIERS, Lexicon, Texts, features
+from linkloom.llm.toxicity_features import (
+    FEATURE_NAMES,
+    WEIGHT_TIERS,
+    Lexicon,
+    Texts,
+    features,
+    shorter_stems,
+)
 from linkloom.operators.ordering import top_rows_per_group
 from linkloom.operators.skew import lookup
 from linkloom.scratch import materialize, scope
@@ -33,9 +41,10 @@ MAX_TERMS = 20_000
 
 _FOLDS = 5
 
-# A term's weight is the share of toxic texts among those that have it, less this many standard
-# errors (Wilson's bound), so that a term needs many examples to weigh much.
+# A term's weight is the share of its uses that are in toxic texts, less this many standard errors
+# (Wilson's bound). The different words with one stem in a text count as so many uses at most.
 _CAUTION = 2.0
+_FORMS_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -91,40 +100,64 @@ def _by_fold(batches: Batches) -> Batches:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """In how many ``texts`` of each fold and label every term occurs."""
+    """For each fold, label and term: the ``texts`` that have it, and its different ``forms`` in each."""
     for examples in _by_fold(batches):
         texts = Texts(examples["text"])
-        per_text = map(np.sort, map(np.ravel, np.split(np.stack(texts.terms(), 1), texts.words.first)))
-        present = np.concatenate([terms[arrays.run_heads(terms)] for terms in per_text])
-        terms, counts = np.unique(present, return_counts=True)
-        kind = examples.select(["fold", "toxic"]).take(np.zeros(len(terms), int))
-        yield arrays.extended(kind, term=terms.view(np.int64), texts=counts)
+        words, found = texts.words, []
+        text_of_word = np.repeat(np.arange(len(examples), dtype=np.uint64), words.counts)
+        forms = np.unique(words.hashes + text_of_word, return_index=True)[1]
+        for terms in texts.terms():
+            distinct, number, counts = np.unique(terms[forms], return_inverse=True, return_counts=True)
+            pairs = np.sort(number * len(examples) + text_of_word[forms].view(np.int64))
+            in_texts = np.bincount(pairs[arrays.run_heads(pairs)] // len(examples))
+            kind = examples.select(["fold", "toxic"]).take(np.zeros(len(distinct), int))
+            found.append(arrays.extended(kind, term=distinct.view(np.int64), texts=in_texts, forms=counts))
+        yield pa.concat_batches(found)
 
 
-def _cautious_share(toxic: Column, texts: Column) -> Column:
-    spread = F.sqrt(toxic * (texts - toxic) / texts + _CAUTION**2 / 4)
-    return (toxic + _CAUTION**2 / 2 - _CAUTION * spread) / (texts + _CAUTION**2)
+def _evidence(left_out: int) -> Column:
+    """A term's ``toxic`` uses and its ``weight``, as all folds but one show them."""
+
+    def uses(column: str, label: bool) -> Column:
+        return total(F.when((F.col("fold") != left_out) & (F.col("toxic") == label), F.col(column)))
+
+    toxic = F.least(uses("forms", True), _FORMS_PER_TEXT * uses("texts", True))
+    both = toxic + uses("forms", False)
+    spread = F.sqrt(F.try_divide(toxic * (both - toxic), both) + _CAUTION**2 / 4)
+    share = (toxic + _CAUTION**2 / 2 - _CAUTION * spread) / (both + _CAUTION**2)
+    weight = F.when((uses("texts", True) > 1) & (share >= WEIGHT_TIERS[0]), share).otherwise(0)
+    return F.struct(toxic.alias("toxic"), weight.alias("weight"))
+
+
+def _lexicon(terms: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> Lexicon:
+    """Keep the terms with a weight, but no stem that a longer one can replace without loss."""
+    longer, shorter = Lexicon(terms, weights).find(shorter_stems(terms))
+    is_kept = weights > 0
+    is_kept[shorter[toxic[longer] == toxic[shorter]]] = False
+    return Lexicon(terms[is_kept], weights[is_kept])
 
 
 def _mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """The lexicon without each fold, followed by that of all examples."""
-    counts = examples.mapInArrow(_count_terms, "fold long, toxic boolean, term long, texts long")
-    weights = []
-    for left_out in range(_FOLDS + 1):
-        texts = F.when(F.col("fold") != left_out, F.col("texts"))
-        weights.append(_cautious_share(F.sum(F.when(F.col("toxic"), texts)), F.sum(texts)))
+    schema = "fold long, toxic boolean, term long, texts long, forms long"
+    best_weight = F.array_max("evidence.weight")
     best = (
-        counts.groupBy("term")
-        .agg(F.array(*weights).alias("weights"))
-        .where(F.array_max("weights") >= WEIGHT_TIERS[0])
-        .orderBy(F.array_max("weights").desc(), "term")
+        examples.mapInArrow(_count_terms, schema)
+        .groupBy("term")
+        .agg(F.array(*map(_evidence, range(_FOLDS + 1))).alias("evidence"))
+        .where(best_weight > 0)
+        .orderBy(best_weight.desc(), "term")
         .limit(max_terms)
+        .select("term", "evidence.toxic", "evidence.weight")
         .toArrow()
     )
     terms = best["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
-    table = pc.list_flatten(best["weights"]).fill_null(0).to_numpy().reshape(-1, _FOLDS + 1)[order]
-    return [Lexicon(terms[order][strong], row[strong]) for row, strong in zip(table.T, table.T >= WEIGHT_TIERS[0])]
+    toxic, weights = (
+        pc.list_flatten(best[name]).to_numpy().reshape(-1, _FOLDS + 1)[order].T
+        for name in ("toxic", "weight")
+    )
+    return [_lexicon(terms[order], *evidence) for evidence in zip(toxic, weights)]
 
 
 def _describe(batches: Batches, lexicons: Broadcast) -> Batches:

@@ -68,6 +68,17 @@ _UNDISGUISED = np.frombuffer(bytes.maketrans(LOOK_ALIKES, LETTERS_MEANT), np.uin
 _COUNTED_BYTES = (string.ascii_uppercase.encode(), b"!?", string.punctuation.encode())
 
 
+def _stems(heads: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """The first bytes of words, with their number in the last byte unless they fill all eight."""
+    return heads & BYTE_MASKS[size] | np.uint64(size % 8) << np.uint64(56)
+
+
+def shorter_stems(terms: np.ndarray) -> np.ndarray:
+    """Each stem without its last byte; for the hash of a word, a value that is no term."""
+    last_bytes = terms >> np.uint64(56)
+    return _stems(terms, np.where(np.isin(last_bytes, STEM_BYTES), last_bytes, 8) - 1)
+
+
 class Texts:
     """Texts in lower case and with look-alike characters read as letters, split into words."""
 
@@ -88,9 +99,8 @@ class Texts:
         self.words = Words([plain[start : start + size] for start, size in extents], _WORD_RULE)
 
     def terms(self) -> list[np.ndarray]:
-        """For each kind of term, its hash at every word. A stem of a shorter word is that word."""
-        stems = ((self.words.heads & BYTE_MASKS[size]) * GOLDEN for size in STEM_BYTES)
-        return [self.words.hashes, *(stem + np.uint64(size) for size, stem in zip(STEM_BYTES, stems))]
+        """The hash of every word, followed by its stem of each size."""
+        return [self.words.hashes, *(_stems(self.words.heads, size) for size in STEM_BYTES)]
 
     def per_text(self, words: np.ndarray) -> np.ndarray:
         """How many of the given words, in ascending order, each text has."""
@@ -121,7 +131,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Sorted term hashes, each with a weight: how surely it marks a text as toxic, up to 1."""
+    """Sorted terms, each with a weight: how surely it marks a text as toxic, up to 1."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -138,7 +148,7 @@ class Lexicon:
 
     @staticmethod
     def _slots(terms: np.ndarray) -> np.ndarray:
-        return (terms >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+        return (terms * GOLDEN >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
     def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions in ``terms`` that hold a term of the lexicon, and its entry for each."""
