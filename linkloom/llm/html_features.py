@@ -76,7 +76,8 @@ def _node_features(trees: PageTrees) -> np.ndarray:
     is_body, is_title = _landmarks(trees, is_flagged, is_record)
     has_body, has_title = trees.total(is_body) > 0, trees.total(is_title) > 0
     in_body, in_title = trees.within(is_body), trees.within(is_title)
-    body, title = (trees.of_page(trees.total(mark * nodes)) for mark in (is_body, is_title))
+    root = trees.of_page(nodes)
+    body, title = (root + trees.total(mark * (nodes - root))[root] for mark in (is_body, is_title))
     in_article = trees.within(trees.is_a("article") & has_body)
     is_aside = ~(has_body | has_title)
     is_like_body = (
@@ -100,7 +101,7 @@ def _node_features(trees: PageTrees) -> np.ndarray:
         in_body & ~is_group & ~is_flagged,
         is_aside & ~in_article & (trees.of_page(trees.total(in_article)) > 0),
         is_aside & (nodes < title),
-        (nodes > title) & (nodes < body) & (title > 0),
+        (nodes > title) & (nodes < body) & (title > root),
         nodes >= trees.end[body],
         is_like_body,
         is_like_body & ((trees.signature != 0) | trees.is_a("article")),
