@@ -1,27 +1,26 @@
 """Running the same plan many times over: a fixed partitioning, and a checkpointed state."""
 
 from collections import deque
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom import settings
 from linkloom.scratch import Stored, checkpoint
+from linkloom.session import private_settings
 
 Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_CHECKPOINT = 5
 
 
-@contextmanager
-def fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
+def fixed_partitions(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     """Inside the block, every shuffle has the same number of partitions, sized for ``rows``.
 
     Tables that are partitioned alike then join in place, iteration after iteration. Adaptive
-    execution and broadcasts would break that alignment, so they are paused. The settings belong to
-    the session, so jobs that run side by side should each have one of their own.
+    execution and broadcasts would break that alignment, so they are off.
     """
     fixed = {
         "spark.sql.shuffle.partitions": str(settings.partitions_for(spark, rows)),
@@ -30,14 +29,7 @@ def fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
         # Lets the equal stages of chained steps share their compiled code.
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    before = {name: spark.conf.get(name) for name in fixed}
-    try:
-        for name, value in fixed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return private_settings(spark, fixed)
 
 
 class LoopState:

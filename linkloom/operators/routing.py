@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from linkloom import settings
 from linkloom.loops import fixed_partitions
 from linkloom.operators.skew import KeyProfile, profile_keys
+from linkloom.session import for_action, in_session
 
 
 @contextmanager
@@ -18,9 +19,9 @@ def pinned(frame: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     A lost executor costs only its share of the cache, which is rebuilt from the input.
     """
     partitions = settings.shuffle_partitions(frame.sparkSession)
-    cached = frame.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    cached = for_action(frame).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
-        yield cached
+        yield in_session(cached, frame.sparkSession)
     finally:
         cached.unpersist()
 

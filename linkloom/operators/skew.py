@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType, TimestampTyp
 
 from linkloom import settings
 from linkloom.scratch import estimated_bytes, materialize_with_totals
+from linkloom.session import acting_session, for_action
 
 SALT = "_salt"
 _TILE = ("_tile_row", "_tile_column")
@@ -94,7 +95,8 @@ def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
     is_total = F.col("hash").isNull()
     by_size = (
-        frame.sample(share, seed=0)
+        for_action(frame)
+        .sample(share, seed=0)
         .select(F.xxhash64(*key).alias("hash"))
         .rollup("hash")
         .agg(F.ceil(F.count("*") / share).alias("rows"))
@@ -116,7 +118,7 @@ def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = acting_session(frame.sparkSession)._jconf.autoBroadcastJoinThreshold()
     return threshold > 0 and estimated_bytes(frame) <= threshold
 
 
@@ -161,20 +163,20 @@ def lookup_ends(
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The keys that would overload a task, with the number of bands to cut each side into.
+    """The keys that are frequent on either side, with the number of bands to cut each side into.
 
     One more row, with a null key, holds the ``matches`` of all other keys.
     """
-    budget = settings.rows_per_task(left.sparkSession)
+    band_rows = math.isqrt(settings.rows_per_task(left.sparkSession))
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     sizes = (F.greatest(F.count_if(side), F.lit(1.0)) for side in (sides.is_left, ~sides.is_left))
     matches = F.col(_TILE[0]) * F.col(_TILE[1])
-    bands = (F.ceil(F.max(axis) / math.isqrt(budget)).alias(axis) for axis in _TILE)
+    bands = (F.ceil(F.max(axis) / band_rows).alias(axis) for axis in _TILE)
     return (
         sides.groupBy(key)
         .agg(*sizes)
         .toDF(key, *_TILE)
-        .groupBy(F.when(matches > budget, F.col(key)).alias(key))
+        .groupBy(F.when(F.greatest(*_TILE) > band_rows, F.col(key)).alias(key))
         .agg(F.sum(matches).alias("matches"), *bands)
     )
 

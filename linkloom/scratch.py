@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from linkloom.session import for_action, in_session
 from linkloom.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -89,6 +90,7 @@ class Stored:
 
 def _observed(frame: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation | None]:
     # The totals are taken in the writing stage, where Spark counts a retried task only once.
+    frame = for_action(frame)
     if not totals:
         return frame, None
     observation = Observation()
@@ -125,4 +127,5 @@ def checkpoint(frame: DataFrame, **totals: Column) -> Stored:
     _ensure_shared_folder(frame.sparkSession)
     stored = observed.checkpoint()
     folder = _made_here(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
-    return Stored(stored, observation.get if observation else {}, folder)
+    totals = observation.get if observation else {}
+    return Stored(in_session(stored, frame.sparkSession), totals, folder)

@@ -1,9 +1,11 @@
-"""Spark sessions for the command line and for work on one machine."""
+"""Spark sessions: for the command line, for one machine, and for steps with own settings."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these, so a value that the deployment sets is left alone.
 PREFERRED_SETTINGS = {
@@ -14,6 +16,44 @@ PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_private_session: ContextVar[SparkSession | None] = ContextVar("private_session", default=None)
+
+
+@contextmanager
+def private_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Have what the library stores inside the block computed with other settings.
+
+    It runs in a copy of the session, so other jobs in ``spark``, and the DataFrames that leave the
+    block, never see these settings.
+    """
+    copy = SparkSession(spark.sparkContext, acting_session(spark)._jsparkSession.cloneSession())
+    for name, value in values.items():
+        copy.conf.set(name, value)
+    token = _private_session.set(copy)
+    try:
+        yield
+    finally:
+        _private_session.reset(token)
+
+
+def acting_session(spark: SparkSession) -> SparkSession:
+    """The session whose settings hold here: ``spark``, except inside ``private_settings``."""
+    return _private_session.get() or spark
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run by another session of the application."""
+    if frame.sparkSession is spark:
+        return frame
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    plan = frame._jdf.queryExecution().analyzed()
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
+def for_action(frame: DataFrame) -> DataFrame:
+    """``frame`` with the settings that hold here."""
+    return in_session(frame, acting_session(frame.sparkSession))
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session that ``spark-submit`` configured, with any extra ``settings``."""

@@ -9,15 +9,21 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from linkloom.session import for_action
 from linkloom.sources import folders
 
 
+def replacing_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its folder and marks it as complete, on any cluster."""
+    writer = for_action(frame).write.mode("overwrite")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its stored rows."""
-    marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.mode("overwrite").parquet(path)
+    replacing_writer(frame).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

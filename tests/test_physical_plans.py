@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import SparkSession
 
 from linkloom import loops
 from linkloom.operators import ranking
 from linkloom.plans import crawl, estimates, links, reports, structure
+from linkloom.session import for_action
 
 
 def plan_of(frame):
@@ -59,9 +61,19 @@ def test_a_rank_iteration_shuffles_only_its_messages(split_everything, graph_of,
     counts, checkpoint = [], loops.checkpoint
 
     def counting(frame, **totals):
-        counts.append(shuffles(frame))
+        counts.append(shuffles(for_action(frame)))
         return checkpoint(frame, **totals)
 
     monkeypatch.setattr(loops, "checkpoint", counting)
     ranking.surfer_ranks(graph_of([(n, n * n % 200) for n in range(200)]), iterations=3)
     assert counts[1:] == [1, 1]
+
+
+def test_a_loop_leaves_the_callers_session_alone(spark, graph_of):
+    before = spark.conf.getAll
+    with ranking.rank_run(graph_of([(1, 2)])) as run:
+        run.step()
+        assert spark.conf.getAll == before == SparkSession.active().conf.getAll
+    assert run.ranks.sparkSession is spark and "AdaptiveSparkPlan" in plan_of(
+        run.ranks.sort("rank_score")
+    )
