@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.intake import admit_lines, links_of_crawl_files, quarantine
 from linkloom.operators import indexing
-from linkloom.operators.adjacency import neighbor_lists
+from linkloom.operators.adjacency import NeighborLists
 from linkloom.operators.graph import Graph
 from linkloom.operators.lines import Layout
 from linkloom.sources import text
@@ -12,7 +12,7 @@ from linkloom.sources import text
 
 def export_adjacency(graph: Graph, path: str, files: int | None = None) -> DataFrame:
     """Write a graph as adjacency files and return their ``vertex_id, neighbors, degree``."""
-    text.write_adjacency(neighbor_lists(graph), path, files)
+    text.write_adjacency(NeighborLists(graph).targets(), path, files)
     return text.read_neighbor_lists(graph.spark, path)
 
 
@@ -52,7 +52,7 @@ def build_link_graph(
     links = links_of_crawl_files(spark, crawl, urls, output, strict, pattern)
     encoded = indexing.encode_crawl(links, text.read_url_index(spark, index), site)
     quarantine(encoded.unindexed_pages(), output, "unindexed_pages")
-    return export_adjacency(encoded.graph(), f"{output}/adjacency", files)
+    return export_adjacency(encoded.graph().stored(), f"{output}/adjacency", files)
 
 
 def build_reverse_graph(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.intake import admit_lines
 from linkloom.loops import iteration_numbers
-from linkloom.operators.adjacency import neighbor_lists
+from linkloom.operators.adjacency import NeighborLists
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits_run
 from linkloom.operators.lines import Layout, saved_scores
@@ -22,10 +22,15 @@ from linkloom.sources import text
 
 
 def _rank_to_files(
-    graph: Graph, saved: DataFrame | None, output: str, iterations: int, options: RankOptions
+    graph: Graph,
+    saved: DataFrame | None,
+    output: str,
+    iterations: int,
+    options: RankOptions,
+    files: int | None,
 ) -> DataFrame:
     # The lists are printed once and partitioned like the ranks, so writing a state moves nothing.
-    out_lists = neighbor_lists(graph)
+    out_lists = NeighborLists(graph).targets()
     with (
         rank_run(graph, saved, options) as run,
         pinned(out_lists, ["vertex_id"]) as lists,
@@ -34,7 +39,7 @@ def _rank_to_files(
         for iteration in iteration_numbers(iterations):
             run.step()
             path = f"{output}/ranks/iteration={iteration}"
-            save(partial(text.write_rank_state, run.ranks, lists, path))
+            save(partial(text.write_rank_state, run.ranks, lists, path, files))
     start = run.start.selectExpr("vertex_id", "rank_score AS start_score")
     return start.join(run.ranks, "vertex_id")
 
@@ -49,11 +54,12 @@ def rank_pages(
     vertex_count: int | None = None,
     keep_isolated: bool = True,
     strict: bool = False,
+    files: int | None = None,
 ) -> DataFrame:
     """Rank pages from adjacency files, into <output>/ranks/iteration=<n>."""
     lines = admit_lines(text.read_parsed(spark, adjacency, Layout.ADJACENCY), output, strict=strict)
     options = RankOptions(damping, vertex_count, keep_isolated)
-    return _rank_to_files(Graph.from_lists(lines), None, output, iterations, options)
+    return _rank_to_files(Graph.from_lists(lines), None, output, iterations, options, files)
 
 
 def resume_rank(
@@ -66,22 +72,24 @@ def resume_rank(
     vertex_count: int | None = None,
     keep_isolated: bool = True,
     strict: bool = False,
+    files: int | None = None,
 ) -> DataFrame:
     """Continue a ranking from state files; a page without a saved rank starts at 1/N."""
     lines = admit_lines(text.read_parsed(spark, state, Layout.RANK_STATE), output, strict=strict)
     saved = saved_scores(lines, "rank_score")
     options = RankOptions(damping, vertex_count, keep_isolated)
-    return _rank_to_files(Graph.from_lists(lines), saved, output, iterations, options)
+    return _rank_to_files(Graph.from_lists(lines), saved, output, iterations, options, files)
 
 
 def _hits_to_files(
-    graph: Graph, saved: DataFrame | None, output: str, iterations: int
+    graph: Graph, saved: DataFrame | None, output: str, iterations: int, files: int | None
 ) -> DataFrame:
     def write(scores: DataFrame, iteration: int, side: str, lists: DataFrame) -> None:
         path = f"{output}/{side}/iteration={iteration}"
-        text.write_hits_state(scores, f"{side}_score", lists, path)
+        text.write_hits_state(scores, f"{side}_score", lists, path, files)
 
-    in_lists, out_lists = neighbor_lists(graph.reversed()), neighbor_lists(graph)
+    neighbors = NeighborLists(graph)
+    in_lists, out_lists = neighbors.sources(), neighbors.targets()
     with (
         hits_run(graph, saved) as run,
         pinned(in_lists, ["vertex_id"]) as authority_lists,
@@ -104,10 +112,11 @@ def score_hubs_authorities(
     *,
     iterations: int = ITERATIONS,
     strict: bool = False,
+    files: int | None = None,
 ) -> DataFrame:
     """Score hubs and authorities from adjacency files, into <output>/<side>/iteration=<n>."""
     lines = admit_lines(text.read_parsed(spark, adjacency, Layout.ADJACENCY), output, strict=strict)
-    return _hits_to_files(Graph.from_lists(lines), None, output, iterations)
+    return _hits_to_files(Graph.from_lists(lines), None, output, iterations, files)
 
 
 def resume_hubs_authorities(
@@ -118,6 +127,7 @@ def resume_hubs_authorities(
     *,
     iterations: int = ITERATIONS,
     strict: bool = False,
+    files: int | None = None,
 ) -> DataFrame:
     """Continue from saved hub and authority files; a score that was not saved starts at 1.
 
@@ -130,4 +140,4 @@ def resume_hubs_authorities(
     saved = saved_scores(authorities, "authority_score").join(
         saved_scores(hubs, "hub_score"), "vertex_id", "full"
     )
-    return _hits_to_files(Graph.from_lists(hubs), saved, output, iterations)
+    return _hits_to_files(Graph.from_lists(hubs), saved, output, iterations, files)

@@ -1,6 +1,7 @@
 """The whole way from a raw crawl to a site's best pages."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs.intake import links_of_crawl_files
 from linkloom.jobs.stages import Stages, fingerprint
 from linkloom.operators import indexing
-from linkloom.operators.adjacency import neighbor_lists
+from linkloom.operators.adjacency import NeighborLists
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import hits
 from linkloom.operators.ranking import RankOptions, surfer_ranks
@@ -35,19 +36,27 @@ def _index_stage(stages: Stages, links: DataFrame) -> DataFrame:
     return text.read_url_index(links.sparkSession, stages.run("url_index", write))
 
 
-def _adjacency_stage(stages: Stages, name: str, graph: Graph) -> DataFrame:
-    folder = stages.run(name, lambda path: text.write_adjacency(neighbor_lists(graph), path))
-    return text.read_neighbor_lists(graph.spark, folder)
+def _adjacency_stages(stages: Stages, graph: Graph) -> list[DataFrame]:
+    neighbors = cache(partial(NeighborLists, graph))
+
+    def stage(name: str, lists: Callable[[NeighborLists], DataFrame]) -> DataFrame:
+        folder = stages.run(name, lambda path: text.write_adjacency(lists(neighbors()), path))
+        return text.read_neighbor_lists(graph.spark, folder)
+
+    return [
+        stage("adjacency", NeighborLists.targets),
+        stage("reverse_adjacency", NeighborLists.sources),
+    ]
 
 
 def _score_stages(stages: Stages, graph: Graph, iterations: int, options: RankOptions) -> DataFrame:
-    out_lists, in_lists = together(
+    rank = partial(surfer_ranks, graph, None, iterations, options)
+    (out_lists, in_lists), ranks, sides = together(
         graph.spark,
-        partial(_adjacency_stage, stages, "adjacency", graph),
-        partial(_adjacency_stage, stages, "reverse_adjacency", graph.reversed()),
+        partial(_adjacency_stages, stages, graph),
+        partial(stages.table, "tables/ranks", rank),
+        partial(stages.table, "tables/hubs_authorities", partial(hits, graph, None, iterations)),
     )
-    ranks = stages.table("tables/ranks", partial(surfer_ranks, graph, None, iterations, options))
-    sides = stages.table("tables/hubs_authorities", partial(hits, graph, None, iterations))
     states = {
         "rank": partial(text.write_rank_state, ranks, out_lists),
         "authority": partial(text.write_hits_state, sides, "authority_score", in_lists),
@@ -67,6 +76,8 @@ def rank_site(
     length: int = TOP_PAGES,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
+    vertex_count: int | None = None,
+    keep_isolated: bool = True,
     strict: bool = False,
     pattern: str | None = None,
 ) -> DataFrame:
@@ -75,15 +86,14 @@ def rank_site(
     The links, the URL index, both adjacency lists and the final scores are written on the way.
     Started again with the same input and options, the job continues after its last finished stage.
     """
-    options = RankOptions(damping)
-    run_id = fingerprint(spark, (crawl, urls), (site, iterations, damping, strict, pattern))
+    options = RankOptions(damping, vertex_count, keep_isolated)
+    run_id = fingerprint(spark, (crawl, urls), (site, iterations, options, strict, pattern))
     stages = Stages(spark, output, run_id)
     find_links = partial(links_of_crawl_files, spark, crawl, urls, output, strict, pattern)
     links = stages.table("tables/links", find_links)
     index = _index_stage(stages, links)
-    edges = stages.table(
-        "tables/edges", lambda: indexing.encode_crawl(links, index, site).graph().links
-    )
+    encode = partial(indexing.encode_crawl, links, index, site, is_stored=True)
+    edges = stages.table("tables/edges", lambda: encode().graph().links)
     scores = _score_stages(stages, Graph(edges), iterations, options)
     top = write_table(top_pages(scores, index, length, ignore_noise=True), f"{output}/tables/top")
     publish_top_lists(top, f"{output}/top")

@@ -15,6 +15,9 @@ from linkloom.scratch import materialize, materialize_with_totals
 # What the files hold in place of an empty list.
 EMPTY_LIST = "HANG"
 
+# Spark cannot hold a longer value.
+MAX_LIST_BYTES = 2**31 - 1024
+
 
 def _print_groups(edges: DataFrame, *group: Column | str) -> DataFrame:
     ids = F.sort_array(F.collect_list("dst")).cast("array<string>")
@@ -23,42 +26,55 @@ def _print_groups(edges: DataFrame, *group: Column | str) -> DataFrame:
     )
 
 
-def _print_long_lists(edges: DataFrame, per_piece: int, per_line: int) -> DataFrame:
+def _print_long_lists(edges: DataFrame, per_piece: int) -> DataFrame:
     """Sort and print the lists in pieces, on many tasks, and only glue finished pieces together."""
     numbered, extents = number_edges(edges, ["dst"])
-    place = F.col("slot") - F.col("first_slot")
-    line, piece = F.floor(place / per_line).alias("line"), F.floor(place / per_piece).alias("piece")
+    piece = F.floor((F.col("slot") - F.col("first_slot")) / per_piece).alias("piece")
+    pieces = materialize(_print_groups(lookup(numbered, extents, "src"), "src", piece))
+    sizes = pieces.groupBy("src").agg(F.sum(F.octet_length("neighbors") + 1).alias("bytes"))
+    if found := sizes.where(F.col("bytes") > MAX_LIST_BYTES).first():
+        raise ValueError(
+            f"The list of vertex {found.src} has {found.bytes} bytes; no row holds that."
+        )
     in_order = F.sort_array(F.collect_list(F.struct("piece", "neighbors")))["neighbors"]
-    return (
-        _print_groups(lookup(numbered, extents, "src"), "src", line, piece)
-        .groupBy("src", "line")
-        .agg(F.array_join(in_order, " ").alias("neighbors"), F.sum("degree").alias("degree"))
-        .drop("line")
+    return pieces.groupBy("src").agg(
+        F.array_join(in_order, " ").alias("neighbors"), F.sum("degree").alias("degree")
     )
 
 
-def neighbor_lists(graph: Graph) -> DataFrame:
-    """Each vertex's targets as ``neighbors``, ascending and space-separated, and their ``degree``.
+class NeighborLists:
+    """A graph's lists in either direction, which share one count of its degrees.
 
-    Repeats stay and no list is shortened. A vertex has one row, unless its list is longer than
-    ``spark.linkloom.idsPerLine``; it then continues in further rows, which readers add up.
+    Each has one row per vertex: its ``neighbors``, ascending and space-separated, and their
+    ``degree``. Repeats stay and no list is shortened; one that passes 2 GB is an error.
     """
-    edges = graph.single_edges()
-    per_line = settings.ids_per_line(edges.sparkSession)
-    per_piece = min(per_line, settings.rows_per_task(edges.sparkSession))
-    is_long = F.col("out_degree") > per_piece
-    vertices, counts = materialize_with_totals(
-        graph.degrees().selectExpr("vertex_id AS src", "out_degree"), long=F.count_if(is_long)
-    )
-    if counts["long"]:
-        long = materialize(vertices.where(is_long).select("src"))
-        lists = _print_groups(lookup(edges, long, "src", "left_anti"), "src").unionByName(
-            _print_long_lists(lookup(edges, long, "src", "left_semi"), per_piece, per_line)
+
+    def __init__(self, graph: Graph):
+        self._graph = graph
+        self._degrees, self._longest = materialize_with_totals(
+            graph.degrees(), out_degree=F.max("out_degree"), in_degree=F.max("in_degree")
+        )
+
+    def targets(self) -> DataFrame:
+        """The vertices that each vertex links to."""
+        return self._lists(self._graph, "out_degree")
+
+    def sources(self) -> DataFrame:
+        """The vertices that link to each vertex."""
+        return self._lists(self._graph.reversed(), "in_degree")
+
+    def _lists(self, graph: Graph, degree: str) -> DataFrame:
+        edges, per_piece = graph.single_edges(), settings.rows_per_task(graph.spark)
+        vertices = self._degrees.withColumnRenamed("vertex_id", "src")
+        if (self._longest[degree] or 0) > per_piece:
+            long = materialize(vertices.where(F.col(degree) > per_piece).select("src"))
+            lists = _print_groups(lookup(edges, long, "src", "left_anti"), "src").unionByName(
+                _print_long_lists(lookup(edges, long, "src", "left_semi"), per_piece)
+            )
+        else:
+            lists = _print_groups(edges, "src")
+        return (
+            vertices.join(lists, "src", "left")
+            .selectExpr("src AS vertex_id", "neighbors", "degree")
+            .fillna({"neighbors": EMPTY_LIST, "degree": 0})
         )
-    else:
-        lists = _print_groups(edges, "src")
-    return (
-        vertices.join(lists, "src", "left")
-        .selectExpr("src AS vertex_id", "neighbors", "degree")
-        .fillna({"neighbors": EMPTY_LIST, "degree": 0})
-    )

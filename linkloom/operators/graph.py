@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import rows_of
+from linkloom.scratch import materialize
 
 
 def at_both_ends(pairs: DataFrame, **values: tuple[Column, Column]) -> DataFrame:
@@ -51,6 +52,10 @@ class Graph:
         """The session that the graph lives in."""
         return self.links.sparkSession
 
+    def stored(self) -> Self:
+        """The same graph, computed once so that it can be read many times."""
+        return type(self)(materialize(self.links))
+
     def with_vertices(self, vertices: DataFrame) -> Self:
         """Add the ``vertex_id`` values of a table, linked or not."""
         extra = vertices.select(F.col("vertex_id").alias("src"))

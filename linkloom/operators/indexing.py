@@ -82,20 +82,24 @@ class EncodedCrawl:
         """Each document's set of targets as edges, so only a second document repeats an edge."""
         pages = self.documents.selectExpr("src AS vertex_id")
         edges = self.links.select("doc_id", "src", "dst").distinct()
-        return Graph(materialize(Graph.from_links(edges).with_vertices(pages).links))
+        return Graph.from_links(edges).with_vertices(pages)
 
     def unindexed_pages(self) -> DataFrame:
         """The ``url`` of each page that was left out, with its links, for lack of an id."""
         return self.documents.where(F.col("src").isNull()).select("url").distinct()
 
 
-def encode_crawl(links: DataFrame, index: DataFrame, site: str) -> EncodedCrawl:
+def encode_crawl(
+    links: DataFrame, index: DataFrame, site: str, *, is_stored: bool = False
+) -> EncodedCrawl:
     """Like ``encode_links`` for the rows of ``page_links``, at a fraction of the shuffled bytes.
 
     A document has one URL, so that is looked up once per document and not carried by every link.
+    The links are read twice, so the site's are stored first unless the table ``is_stored`` anyway.
     """
     target = F.when(F.col("dst_url").contains(site), F.col("dst_url"))
-    stored = materialize(filter_site(links, "src_url", site).withColumn("dst_url", target))
+    on_site = filter_site(links, "src_url", site).withColumn("dst_url", target)
+    stored = on_site if is_stored else materialize(on_site)
     ids = site_ids(index, site)
     documents = stored.selectExpr("doc_id", "src_url AS url").distinct()
     documents = materialize(lookup(documents, ids.toDF("url", "src"), "url", "left"))

@@ -30,7 +30,7 @@ def merge_recrawl(graph: Graph, pages: DataFrame, index: DataFrame, site: str) -
     fetched = indexing.encode_crawl(crawl.page_links(pages), index, site)
     intact = pages.where(F.col("decode_status") == payloads.OK).select("doc_id").distinct()
     recrawled = materialize(fetched.documents.join(intact, "doc_id").select("src").distinct())
-    new = lookup(fetched.graph().edges(), recrawled, "src", "left_semi")
+    new = lookup(fetched.graph().stored().edges(), recrawled, "src", "left_semi")
     old = lookup(graph.edges(), recrawled, "src", "left_anti")
     return (
         new.withColumn("is_recrawled", F.lit(True))

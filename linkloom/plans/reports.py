@@ -28,7 +28,7 @@ def rank_page_table(
     """List the best of the plain HTML pages and their targets; by default over all hosts."""
     links = materialize(plain_page_links(Tables(spark, tables)))
     index = indexing.assign_ids(indexing.url_universe(links))
-    graph = indexing.encode_crawl(links, index, site).graph()
+    graph = indexing.encode_crawl(links, index, site).graph().stored()
     scores = surfer_ranks(graph).join(hits(graph), "vertex_id", "left")
     return score_reports.top_pages(scores, index, length, ignore_noise=True).drop("vertex_id")
 

@@ -6,13 +6,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from linkloom.session import acting_session
+
 # The chance that the surfer follows a link, the length of a run, and the length of a top list.
 DAMPING = 0.85
 ITERATIONS = 10
 TOP_PAGES = 30
 
 ROWS_PER_TASK = "spark.linkloom.rowsPerTask"
-IDS_PER_LINE = "spark.linkloom.idsPerLine"
+BUCKETS = "spark.linkloom.buckets"
 
 # On one partition Spark would fuse all chained steps of a loop into a task that has to hold the
 # buffers of every one of them at once.
@@ -27,14 +29,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
-def ids_per_line(spark: SparkSession) -> int:
-    """The length at which a neighbor list continues on another line, as a row ends at 2 GB."""
-    return int(spark.conf.get(IDS_PER_LINE, "50000000"))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(acting_session(spark).conf.get("spark.sql.shuffle.partitions"))
+
+
+def buckets(spark: SparkSession) -> int:
+    """A new streaming table's buckets: by default the shuffle partitions, if set, or the cores."""
+    chosen = spark.conf.get(BUCKETS, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.adjacency import EMPTY_LIST
 from linkloom.operators.lines import Layout, parse_lines
+from linkloom.session import for_action
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +77,7 @@ def write_fields(frame: DataFrame, path: str, *fields: Column | str) -> None:
     """Write one line per row; a null becomes an empty field."""
     columns = (F.col(field) if isinstance(field, str) else field for field in fields)
     texts = (F.coalesce(column.cast("string"), F.lit("")) for column in columns)
-    frame.select(F.concat_ws("\t", *texts)).write.mode("overwrite").text(path)
+    for_action(frame).select(F.concat_ws("\t", *texts)).write.mode("overwrite").text(path)
 
 
 def _write_by_id(frame: DataFrame, path: str, files: int | None, *fields: Column | str) -> None:
@@ -101,20 +102,24 @@ def write_url_index(index: DataFrame, path: str, files: int | None = None) -> No
 
 
 def write_adjacency(lists: DataFrame, path: str, files: int | None = None) -> None:
-    """Write the rows of ``neighbor_lists``, optionally as a given number of files."""
+    """Write the rows of ``NeighborLists``, optionally as a given number of files."""
     _write_by_id(lists, path, files, "neighbors")
 
 
-def write_rank_state(ranks: DataFrame, lists: DataFrame, path: str) -> None:
+def write_rank_state(
+    ranks: DataFrame, lists: DataFrame, path: str, files: int | None = None
+) -> None:
     """Write each vertex's ``rank_score`` together with its out-list."""
     state = lists.join(ranks.select("vertex_id", "rank_score"), "vertex_id")
-    _write_by_id(state, path, None, "rank_score", "neighbors")
+    _write_by_id(state, path, files, "rank_score", "neighbors")
 
 
-def write_hits_state(scores: DataFrame, score: str, lists: DataFrame, path: str) -> None:
+def write_hits_state(
+    scores: DataFrame, score: str, lists: DataFrame, path: str, files: int | None = None
+) -> None:
     """Write column ``score``, where it is not null, together with that side's lists."""
     state = lists.join(scores.select("vertex_id", score).dropna(), "vertex_id")
-    _write_by_id(state, path, None, F.concat("neighbors", F.lit(" ")), score)
+    _write_by_id(state, path, files, F.concat("neighbors", F.lit(" ")), score)
 
 
 def write_top_list(top: DataFrame, path: str) -> None:
