@@ -1,10 +1,14 @@
 """Mirrors and print copies: pairs of pages that link to almost the same targets.
 
-This is an exact set-similarity join with prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
+This is a set-similarity join with prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
 Pages with equal sets are compared only once. Two similar sets must share one of their rarest
-targets, so the menu links that all pages have bring no candidates together.
+targets, so the menu links that all pages have bring no candidates together. Where even a page's
+rarest targets are popular, as on tag pages, candidates must also agree in a band of their MinHash
+signatures. Every candidate is verified exactly.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,13 @@ from linkloom.scratch import materialize
 # Bounds are loosened by this much, so that a floating-point error can only add candidates.
 _SLACK = 1e-9
 
+# A target is popular if more sets than this have it.
+POPULAR = 50
+
+# The chance that sets at the threshold agree in one given band, and that they agree in none.
+_BAND_CHANCE, _MISS_CHANCE = 0.25, 1e-4
+_MAX_BAND_VALUES = 16
+
 
 def _group_equal_sets(links: DataFrame, min_targets: int) -> DataFrame:
     """Each large enough ``page`` and its ``leader``: the least page with the same targets."""
@@ -33,23 +44,49 @@ def _within_rarest(required_share: float) -> Column:
     return remaining >= F.col("slots") * (required_share - _SLACK)
 
 
+def _bands(sets: DataFrame, threshold: float) -> DataFrame:
+    """Several ``band`` hashes for each ``src``, of which similar sets share one."""
+    values = _MAX_BAND_VALUES
+    while values > 1 and threshold**values < _BAND_CHANCE:
+        values -= 1
+    count = math.ceil(math.log(_MISS_CHANCE, max(1 - threshold**values, _MISS_CHANCE)))
+    least = (F.min(F.xxhash64("dst", "number", F.lit(value))) for value in range(values))
+    return (
+        sets.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .groupBy("src", "number")
+        .agg(F.xxhash64(*least).alias("band"))
+        .drop("number")
+    )
+
+
+def _with_signatures(rarest: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``signature`` of a rare target is the target alone; a popular one gets one per band."""
+    popular = rarest.where(F.col("frequency") > POPULAR)
+    pages = materialize(popular.select("src").distinct())
+    bands = materialize(_bands(lookup(sets, pages, "src", "left_semi"), threshold))
+    signed = rarest.where(F.col("frequency") <= POPULAR).unionByName(
+        lookup(popular, bands, "src"), allowMissingColumns=True
+    )
+    return materialize(signed.withColumn("signature", F.xxhash64("dst", "band")))
+
+
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set, with their sizes, that include all similar ones."""
+    """Pairs of a ``small`` and a ``large`` set, with their sizes, that may be similar."""
     frequencies = materialize(sets.groupBy("dst").agg(F.count("*").alias("frequency")))
     numbered, extents = number_edges(lookup(sets, frequencies, "dst"), ["frequency", "dst"])
     shared = lookup(numbered.where(F.col("frequency") > 1), extents, "src")
-    rarest = materialize(shared.where(_within_rarest(threshold)))
+    rarest = _with_signatures(materialize(shared.where(_within_rarest(threshold))), sets, threshold)
     # The smaller set of a pair has to share more of itself, so fewer of its targets can be first.
     of_small = rarest.where(_within_rarest(2 * threshold / (1 + threshold)))
     return (
         tiled_join(
-            of_small.selectExpr("dst", "src AS small", "slots AS small_size"),
-            rarest.selectExpr("dst", "src AS large", "slots AS large_size"),
-            "dst",
+            of_small.selectExpr("signature", "src AS small", "slots AS small_size"),
+            rarest.selectExpr("signature", "src AS large", "slots AS large_size"),
+            "signature",
         )
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= F.col("large_size") * (threshold - _SLACK))
-        .drop("dst")
+        .drop("signature")
         .distinct()
     )
 

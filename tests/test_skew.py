@@ -1,18 +1,18 @@
 """Hot keys are spread over tasks, and the results stay whole."""
 
 import random
-from collections import Counter
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom import settings
+from linkloom.jobs import graphs, scoring
 from linkloom.operators import adjacency, cocitation, hits, mirrors, ordering, ranking, skew
 from linkloom.operators.routing import routed
+from linkloom.settings import overridden
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
-from tests.support.sessions import overridden
+from tests.support.five_pages import read_lines
 
 pytestmark = pytest.mark.usefixtures("split_everything")
 
@@ -61,21 +61,50 @@ def test_a_router_spreads_the_edges_of_a_hot_source(graph_of):
 
 def test_scores_are_exact_with_a_hot_source_and_a_hot_target(graph_of):
     graph, lists = graph_of(LOPSIDED), plain_graph.out_lists(LOPSIDED)
-    assert_rows(ranking.surfer_ranks(graph, iterations=3), plain_graph.surfer_ranks(lists, 3).items())
+    assert_rows(
+        ranking.surfer_ranks(graph, iterations=3), plain_graph.surfer_ranks(lists, 3).items()
+    )
     authorities, hubs = plain_graph.hits(lists, 3)
     expected = [(vertex, authorities.get(vertex), hubs.get(vertex)) for vertex in lists]
     assert_rows(hits.hits(graph, iterations=3), expected)
 
 
-@pytest.mark.parametrize(("ids_per_line", "lines"), [(1000, 1), (90, 3)])
-def test_a_long_list_is_built_in_pieces_and_never_shortened(spark, graph_of, ids_per_line, lines):
+def test_a_long_list_is_built_in_pieces_but_stays_one_row_in_every_file(spark, graph_of, tmp_path):
     pairs = LOPSIDED + [(0, 50)] * 60
-    with overridden(spark, {settings.IDS_PER_LINE: str(ids_per_line)}):
-        found = rows(adjacency.neighbor_lists(graph_of(pairs)).where("degree > 0"))
-    listed = [(vertex, list(map(int, text.split(" "))), degree) for vertex, text, degree in found]
-    assert all(ids == sorted(ids) and len(ids) == degree for _, ids, degree in listed)
-    assert Counter((vertex, dst) for vertex, ids, _ in listed for dst in ids) == Counter(pairs)
-    assert sum(vertex == 0 for vertex, _, _ in listed) == lines
+    forward = plain_graph.out_lists(pairs)
+
+    def printed(lists):
+        return sorted(
+            (str(v), " ".join(map(str, sorted(ids))) or "HANG") for v, ids in lists.items()
+        )
+
+    def written(folder, field):
+        lines = (line.split("\t") for line in read_lines(tmp_path / folder))
+        return sorted((fields[0], fields[field].strip()) for fields in lines)
+
+    path, output = str(tmp_path / "adjacency"), str(tmp_path)
+    found = graphs.export_adjacency(graph_of(pairs), path)
+    assert_rows(found, [(int(v), ids, len(forward[int(v)])) for v, ids in printed(forward)])
+    graphs.build_reverse_graph(spark, path, output)
+    scoring.rank_pages(spark, path, output, iterations=1, files=3)
+    scoring.score_hubs_authorities(spark, path, output, iterations=1, files=1)
+    backward = printed(plain_graph.reverse(forward))
+    assert written("adjacency", 1) == written("ranks/iteration=0", 2) == printed(forward)
+    assert written("reverse_adjacency", 1) == backward
+    assert written("authority/iteration=0", 1) == [row for row in backward if row[1] != "HANG"]
+    assert [len(list(tmp_path.glob(f"{name}/*/part-*"))) for name in ("ranks", "hub")] == [3, 1]
+
+
+def test_a_list_that_no_row_can_hold_is_an_error(graph_of, monkeypatch):
+    monkeypatch.setattr(adjacency, "MAX_LIST_BYTES", 500)
+    with pytest.raises(ValueError, match="vertex 1 has"):
+        adjacency.NeighborLists(graph_of(LOPSIDED)).sources()
+
+
+def test_all_hot_keys_are_found_however_many_partitions_there_are(spark):
+    facts = spark.range(1500 * 50).selectExpr("id % 1500 AS key")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(skew.profile_keys(facts, "key").hot_hashes) == 1500
 
 
 def test_numbers_and_running_sums_carry_over_from_range_to_range(spark, table):
@@ -112,3 +141,14 @@ def test_mirror_search_is_exact_with_many_copies_and_a_shared_menu(graph_of):
     pairs = [(page, dst) for page, targets in enumerate(sets) for dst in targets]
     found = mirrors.near_duplicate_link_sets(graph_of(pairs), 0.8, 8)
     assert_rows(found, plain_graph.similar_sets(plain_graph.out_lists(pairs), 0.8, 8))
+
+
+def test_pages_of_only_popular_targets_make_few_candidates(graph_of):
+    chance = random.Random(7)
+    sets = [chance.sample(range(60), 10) for _ in range(1000)]
+    sets += [*sets[:20], *(targets[:8] for targets in sets[20:120])]
+    pairs = [(page, dst) for page, targets in enumerate(sets, 100) for dst in targets]
+    graph = graph_of(pairs)
+    assert mirrors._candidates(graph.edges(), 0.8).count() < 0.01 * len(sets) ** 2 / 2
+    found = mirrors.near_duplicate_link_sets(graph, 0.8, 8)
+    assert_rows(found, plain_graph.similar_sets(plain_graph.out_lists(pairs), 0.8, 8))
