@@ -1,25 +1,42 @@
 """Scoring runs that keep every iteration and, started again, skip the finished ones.
 
-The folder stands for the run: call again with the same graph and folder to finish or extend it,
-and use a new folder for a new graph.
+The folder stands for the run: call again with the same graph, options and folder to finish or
+extend it. A folder that holds another run is refused.
 """
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import SCORES, hits_run
 from linkloom.operators.ranking import STANDARD, RankOptions, rank_run
 from linkloom.overlap import in_background
 from linkloom.settings import ITERATIONS
+from linkloom.sources import folders
 from linkloom.sources.snapshots import Snapshots
 
+_RUN_MARKER = "_RUN_"
+
+
+def _claim(folder: str, graph: Graph, options: object) -> None:
+    """Mark ``folder`` with a fingerprint of the graph's rows and the options, or check its mark."""
+    rows = F.xxhash64("src", "dst", "weight", F.isnull("src")).cast("decimal(38)")
+    totals = graph.links.agg(F.count("*"), F.sum(rows)).first()
+    marker = _RUN_MARKER + hashlib.sha256(repr([*totals, options]).encode()).hexdigest()[:16]
+    names = folders.child_names(graph.spark, folder)
+    if any(name.startswith(_RUN_MARKER) and name != marker for name in names):
+        raise ValueError(f"{folder} holds a run on another graph or with other options.")
+    folders.touch(graph.spark, f"{folder}/{marker}")
+
 
 def rank_with_snapshots(
     graph: Graph, folder: str, iterations: int = ITERATIONS, options: RankOptions = STANDARD
 ) -> Snapshots:
     """Bring the ranking run in ``folder`` up to ``iterations`` snapshots."""
+    _claim(folder, graph, options)
     snapshots = Snapshots(graph.spark, folder)
     first = snapshots.first_missing()
     if first < iterations:
@@ -36,6 +53,7 @@ def hits_with_snapshots(graph: Graph, folder: str, iterations: int = ITERATIONS)
 
     An iteration counts only when both of its sides are complete.
     """
+    _claim(folder, graph, SCORES)
     sides = {score: Snapshots(graph.spark, f"{folder}/{score}") for score in SCORES}
 
     def read(iteration: int) -> DataFrame:

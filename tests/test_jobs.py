@@ -7,6 +7,7 @@ import pytest
 
 from linkloom import cli
 from linkloom.jobs import graphs, restartable, scoring, top_lists
+from linkloom.operators.ranking import RankOptions
 from linkloom.plans.catalog import QUERIES
 from linkloom.sources import text
 from tests.support import five_pages
@@ -93,8 +94,8 @@ def test_rank_files_can_be_resumed_from(spark, tmp_path, adjacency, out):
 def test_a_failing_iteration_ends_the_job(spark, adjacency, out, monkeypatch):
     write = text.write_rank_state
 
-    def fail_second(ranks, lists, path):
-        (stop if path.endswith("=1") else write)(ranks, lists, path)
+    def fail_second(ranks, lists, path, files):
+        (stop if path.endswith("=1") else write)(ranks, lists, path, files)
 
     monkeypatch.setattr(text, "write_rank_state", fail_second)
     assert cli.main(["rank-pages", "--adjacency", adjacency, "--output", str(out)]) == 1
@@ -152,6 +153,27 @@ def test_a_partly_saved_rank_iteration_is_replaced(graph_of, out):
     assert by_vertex(snapshots.read(), "rank_score") == pytest.approx(RANKS[2], abs=1e-9)
 
 
+def test_a_folder_of_another_run_is_refused(graph_of, out):
+    graph, other = graph_of([(1, 2), (2, 3)]), graph_of([(7, 8)])
+    for job in (restartable.rank_with_snapshots, restartable.hits_with_snapshots):
+        job(graph, str(out / job.__name__), iterations=1)
+        with pytest.raises(ValueError, match="another graph"):
+            job(other, str(out / job.__name__), iterations=1)
+    with pytest.raises(ValueError, match="other options"):
+        restartable.rank_with_snapshots(
+            graph, str(out / "rank_with_snapshots"), 2, RankOptions(0.5)
+        )
+
+
+def test_site_job_can_rank_on_a_fixed_scale(spark, crawl_files, out):
+    options = {"vertex_count": 10, "keep_isolated": False}
+    top = top_lists.rank_site(
+        spark, *crawl_files, SITE, str(out), **options
+    ).where("metric = 'rank'")
+    assert top.count() == 5
+    assert top.where("position = 1").first().score == pytest.approx(0.150036248, abs=1e-9)
+
+
 def test_sides_of_different_iterations_are_never_paired(graph_of, out):
     graph = graph_of(five_pages.PAIRS)
     restartable.hits_with_snapshots(graph, str(out), iterations=2)
