@@ -34,7 +34,6 @@ JOBS = (
     discovery.measure_discovery_lag,
     edges.flag_link_bursts,
     edges.keep_ranks_current,
-    edges.settle_ranks,
 )
 
 OPTION_HELP = {
@@ -57,9 +56,9 @@ OPTION_HELP = {
     "min_estimate": "least probability to report",
     "min_shared": "least number of sources that a pair must have in common",
     "min_targets": "least number of targets that a page must have to take part",
+    "negligible_mass": "share of the surfers that may be stopped early",
     "output": "folder whose subfolders receive the results",
     "pattern": "Java regular expression for links, with the href as its first group",
-    "settle": "iterate to within 1%% after every delivery",
     "share": "share of all links or linking pages that singles a page out",
     "site": "text that the hosts of the site contain",
     "state": "rank state files: id TAB rank TAB list",

@@ -5,7 +5,6 @@ With damping ``d``, ``N`` vertices and ``M`` the rank held by vertices without o
     rank(v) = (1 - d) / N + d * (M / N + sum of rank(u) / out_degree(u) over the edges u -> v)
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -226,21 +225,20 @@ def convergence_report(
 
 
 def ranks_within(
-    graph: Graph, error: float | None, earlier: DataFrame | None = None, damping: float = DAMPING
+    graph: Graph, error: float, earlier: DataFrame | None = None, damping: float = DAMPING
 ) -> DataFrame:
     """Ranks that sum to 1 and are each within the relative ``error`` of their limit.
 
     The dangling mass only scales the limit, so it is held fixed and iterations follow each other
     without a pause. Once one of them moves no rank by more than c times what jumps alone bring,
     every rank is within the share c of its limit. ``earlier`` ranks serve to get there sooner.
-    With an ``error`` of None, they are only touched up by a few iterations.
     """
-    if error is not None and error <= 0:
+    if error <= 0:
         raise ValueError(f"error must be positive, not {error}")
     ranks, vertex_count, mass = _starting_ranks(graph, earlier, RankOptions(damping))
     base, update = _jump_rank(mass, vertex_count, damping), _Update(damping)
     # Scaling to a sum of 1 can double the error.
-    allowed_change = math.inf if error is None else base * error / (2 + error)
+    allowed_change = base * error / (2 + error)
     totals = {"change": F.expr("max(abs(rank_score - old_score))"), "rank": F.sum("rank_score")}
     state = LoopState(ranks)
 

@@ -1,68 +1,80 @@
-"""The streaming jobs, backfilled from the warehouse tables. Each returns its final table."""
+"""The streaming jobs, backfilled from the warehouse tables. Each returns its final table.
+
+The inbox, the progress, the quarantine and the tables go to ``output``. Started again with the same
+folder, a backfill goes on where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom import scratch
-from linkloom.plans.common import DEFAULT_SITE
+from linkloom.plans.common import DEFAULT_SITE, output_folder
 from linkloom.sources.tables import Tables
 from linkloom.streaming import crawl, discovery, edges
 from linkloom.streaming.inbox import replay
 
 
-def stream_link_graph(spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE) -> DataFrame:
+def stream_link_graph(
+    spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE, output: str | None = None
+) -> DataFrame:
     """Build the site's edge table delivery by delivery."""
-    output = scratch.new_folder(spark, "stream")
-    for inbox in replay(Tables(spark, tables), "crawl_records"):
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "crawl_records"):
         crawl.grow_link_graph(spark, inbox, tables, site, output)
     return crawl.edge_table(spark, output).read()
 
 
-def stream_latest_pages(spark: SparkSession, tables: str) -> DataFrame:
+def stream_latest_pages(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
     """Fill the store of newest intact pages delivery by delivery."""
-    output = scratch.new_folder(spark, "stream")
-    for inbox in replay(Tables(spark, tables), "crawl_records"):
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "crawl_records"):
         crawl.keep_latest_pages(spark, inbox, output)
     return crawl.page_store(spark, output).read()
 
 
-def stream_crawl_health(spark: SparkSession, tables: str) -> DataFrame:
+def stream_crawl_health(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
     """Keep hourly counts of intact and damaged fetches, correcting them for late records."""
-    output = scratch.new_folder(spark, "stream")
-    for inbox in replay(Tables(spark, tables), "crawl_records"):
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "crawl_records"):
         crawl.watch_crawl_health(spark, inbox, output)
     return crawl.health_table(spark, output).read()
 
 
-def stream_url_discovery(spark: SparkSession, tables: str) -> DataFrame:
+def stream_url_discovery(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
     """Queue each unindexed URL when the first link to it arrives."""
-    output = scratch.new_folder(spark, "stream")
-    for inbox in replay(Tables(spark, tables), "raw_anchors"):
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "raw_anchors"):
         discovery.discover_urls(spark, inbox, tables, output)
     return discovery.url_queue(spark, output).read()
 
 
 def stream_discovery_lag(
-    spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE
+    spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE, output: str | None = None
 ) -> DataFrame:
     """Time the gap between the first link to a page and the next fetch of it."""
-    output = scratch.new_folder(spark, "stream")
-    for inbox in replay(Tables(spark, tables), "raw_anchors", "crawl_records"):
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "raw_anchors", "crawl_records"):
         discovery.measure_discovery_lag(spark, inbox, tables, site, output)
     return discovery.lag_table(spark, output).read()
 
 
-def stream_link_bursts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_link_bursts(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Flag the days on which a page's backlinks jump."""
-    output = scratch.new_folder(spark, "stream")
-    for inbox in replay(Tables(spark, tables), "link_edges"):
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "link_edges"):
         edges.flag_link_bursts(spark, inbox, output)
     return edges.read_bursts(spark, output)
 
 
-def stream_rank_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish fresh ranks after each delivery of edges, and settle them after the last."""
-    output = scratch.new_folder(spark, "stream")
-    for inbox in replay(Tables(spark, tables), "link_edges"):
-        edges.keep_ranks_current(spark, inbox, output, settle=False)
-    edges.settle_ranks(spark, output)
+def stream_rank_refresh(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
+    """Publish ranks close to their limit after each delivery of edges."""
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "link_edges"):
+        edges.keep_ranks_current(spark, inbox, output)
     return edges.rank_table(spark, output).read()

@@ -4,32 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import payloads
-from linkloom.functions.columns import utc_hour
+from linkloom.functions.columns import total, utc_hour
 from linkloom.jobs.intake import admit_records
 from linkloom.operators import crawl, indexing
+from linkloom.operators.skew import lookup
 from linkloom.scratch import materialize
 from linkloom.sources.tables import Tables
 from linkloom.streaming.inbox import consume, read_inbox
-from linkloom.streaming.tables import DerivedTable, MergedTable
+from linkloom.streaming.tables import MergedTable
 
+_EDGE, _HOUR = ["src", "dst"], ["hour_start", "decode_status"]
 
-def _seen_range(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(
-        F.count("*").alias("doc_count"),
+
+def _merge_edges(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(_EDGE).agg(
+        total("doc_count").alias("doc_count"),
         F.min("first_seen_at").alias("first_seen_at"),
         F.max("last_seen_at").alias("last_seen_at"),
     )
 
 
-def edge_table(spark: SparkSession, output: str) -> DerivedTable:
+def edge_table(spark: SparkSession, output: str) -> MergedTable:
     """``src, dst, doc_count, first_seen_at, last_seen_at``, as ``grow_link_graph`` keeps it."""
-    return DerivedTable(
-        spark,
-        f"{output}/edges",
-        key=["src", "dst"],
-        merge=lambda facts: _seen_range(facts, "src", "dst", "doc_id").drop("doc_count"),
-        summarize=lambda facts: _seen_range(facts, "src", "dst"),
-    )
+    return MergedTable(spark, f"{output}/edges", _EDGE, _merge_edges)
 
 
 def grow_link_graph(
@@ -44,15 +41,23 @@ def grow_link_graph(
     """Grow a site's edge table from arriving crawl records; a document counts once per edge."""
     fixed = Tables(spark, tables)
     documents = materialize(crawl.document_urls(fixed["doc_urls"]))
-    edges = edge_table(spark, output)
+    counted = MergedTable(spark, f"{output}/counted_documents", [*_EDGE, "doc_id"])
 
     def apply(records: DataFrame, delivery: int) -> None:
         scanned = crawl.scan_records(records, documents)
         pages = admit_records(scanned, output, f"records/delivery={delivery}")
         links = crawl.page_links(pages, "fetched_at")
-        encoded = indexing.encode_crawl(links, fixed["url_index"], site).links
-        seen = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("fetched_at"))
-        edges.add(encoded.withColumns(seen), delivery)
+        seen = materialize(
+            indexing.encode_crawl(links, fixed["url_index"], site)
+            .links.groupBy(*_EDGE, "doc_id")
+            .agg(
+                F.min("fetched_at").alias("first_seen_at"),
+                F.max("fetched_at").alias("last_seen_at"),
+            )
+        )
+        new = counted.add_unseen(seen.select(*_EDGE, "doc_id"), delivery)
+        changes = seen.unionByName(new.withColumn("doc_count", F.lit(1)), allowMissingColumns=True)
+        edge_table(spark, output).add(changes, delivery)
 
     consume(read_inbox(spark, inbox, "crawl_records"), apply, output, every)
 
@@ -64,7 +69,7 @@ def _newest_copies(pages: DataFrame) -> DataFrame:
 
 def page_store(spark: SparkSession, output: str) -> MergedTable:
     """``doc_id, fetched_at, html``, as ``keep_latest_pages`` keeps it."""
-    return MergedTable(spark, f"{output}/pages", _newest_copies)
+    return MergedTable(spark, f"{output}/pages", ["doc_id"], _newest_copies)
 
 
 def keep_latest_pages(
@@ -74,29 +79,49 @@ def keep_latest_pages(
 
     A copy without a time is older than any other; of equal times the greater text wins.
     """
+    store = page_store(spark, output)
+
+    def apply(pages: DataFrame, delivery: int) -> None:
+        # Winners are chosen on ids and times, so a page that has lost is never shuffled or stored.
+        pages = materialize(pages.select("doc_id", "fetched_at", "html"))
+        copies = pages.unionByName(store.earlier(pages, delivery))
+        newest = materialize(copies.groupBy("doc_id").agg(F.max("fetched_at").alias("newest")))
+        store.add(lookup(pages, newest, "doc_id").where("fetched_at <=> newest"), delivery)
+
     records = read_inbox(spark, inbox, "crawl_records").where(F.col("doc_id").isNotNull())
     intact = crawl.decode_pages(records).where(F.col("decode_status") == payloads.OK)
-    consume(intact, page_store(spark, output).add, output, every)
+    consume(intact, apply, output, every)
 
 
-def _count_fetches(fetches: DataFrame) -> DataFrame:
-    return fetches.groupBy("hour_start", "decode_status").agg(
-        F.count("*").alias("fetch_count"), F.count_distinct("doc_id").alias("doc_count")
+def _add_counts(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(_HOUR).agg(
+        *(total(name).alias(name) for name in ("fetch_count", "doc_count"))
     )
 
 
-def health_table(spark: SparkSession, output: str) -> DerivedTable:
+def health_table(spark: SparkSession, output: str) -> MergedTable:
     """``hour_start, decode_status, fetch_count, doc_count``, as ``watch_crawl_health`` keeps it."""
-    key = ["hour_start", "decode_status"]
-    return DerivedTable(spark, f"{output}/health", key, DataFrame.distinct, _count_fetches)
+    return MergedTable(spark, f"{output}/health", _HOUR, _add_counts)
 
 
 def watch_crawl_health(
     spark: SparkSession, inbox: str, output: str, *, every: str | None = None
 ) -> None:
     """Count intact and damaged fetches per UTC hour; a record delivered twice counts once."""
+    counted_fetches = MergedTable(spark, f"{output}/counted_fetches", ["fetch"])
+    counted_documents = MergedTable(spark, f"{output}/counted_documents", [*_HOUR, "doc_id"])
+
+    def apply(rows: DataFrame, delivery: int) -> None:
+        rows = materialize(rows.distinct())
+        fetches = counted_fetches.add_unseen(rows.drop("doc_id"), delivery)
+        documents = counted_documents.add_unseen(rows.drop("fetch").dropna().distinct(), delivery)
+        counts = fetches.selectExpr(*_HOUR, "1 AS fetch_count", "0 AS doc_count")
+        health_table(spark, output).add(
+            counts.union(documents.selectExpr(*_HOUR, "0", "1")), delivery
+        )
+
     records = read_inbox(spark, inbox, "crawl_records").where(F.col("fetched_at").isNotNull())
-    pages = crawl.decode_pages(records.withColumn("digest", F.unhex(F.sha2("payload", 256))))
+    identity = F.to_json(F.struct("doc_id", F.unix_micros("fetched_at"), F.sha2("payload", 256)))
+    pages = crawl.decode_pages(records.withColumn("fetch", F.unhex(F.sha2(identity, 256))))
     hour_start = utc_hour(F.col("fetched_at")).alias("hour_start")
-    fetches = pages.select(hour_start, "decode_status", "doc_id", "fetched_at", "digest")
-    consume(fetches, health_table(spark, output).add, output, every)
+    consume(pages.select(hour_start, "decode_status", "doc_id", "fetch"), apply, output, every)

@@ -11,30 +11,35 @@ from linkloom.operators.urls import filter_site, usable_anchors
 from linkloom.scratch import materialize
 from linkloom.sources.tables import Tables
 from linkloom.streaming.inbox import consume, read_inbox
-from linkloom.streaming.tables import DerivedTable, MergedTable
+from linkloom.streaming.tables import MergedTable
 
 # A fetch later than this after the first sighting is not put down to the link.
 MAX_LAG = timedelta(hours=168)
 
+_LAG_COLUMNS = ["url", "first_found_at", "fetched_at", "lag_seconds"]
+
 
 def url_queue(spark: SparkSession, output: str) -> MergedTable:
     """``url, first_batch_no, referrer``, as ``discover_urls`` appends to it."""
-    return MergedTable(spark, f"{output}/queue")
+    return MergedTable(spark, f"{output}/queue", ["url"])
 
 
 def discover_urls(
     spark: SparkSession, inbox: str, tables: str, output: str, *, every: str | None = None
 ) -> None:
-    """Queue each linked URL that the index lacks exactly once, in the delivery that reveals it."""
-    index, queue = Tables(spark, tables)["url_index"], url_queue(spark, output)
+    """Queue each linked URL that the index lacks exactly once, in the delivery that reveals it.
+
+    The index is fixed: the first start takes a bucketed copy of it, which no delivery has to move.
+    """
+    indexed, queue = MergedTable(spark, f"{output}/indexed", ["url"]), url_queue(spark, output)
+    indexed.add(Tables(spark, tables)["url_index"].select("url"), 0)
 
     def apply(links: DataFrame, delivery: int) -> None:
         first = F.min(F.struct("batch_no", "src_url")).alias("first")
         found = links.groupBy("dst_url").agg(first).select("dst_url", "first.*")
-        unknown = found.toDF("url", "first_batch_no", "referrer").join(index, "url", "left_anti")
-        if queue.exists():
-            unknown = unknown.join(queue.read(), "url", "left_anti")
-        queue.add(unknown, delivery)
+        found = materialize(found.toDF("url", "first_batch_no", "referrer"))
+        unknown = found.join(indexed.earlier(found, 1), "url", "left_anti")
+        queue.add_unseen(materialize(unknown), delivery)
 
     links = usable_anchors(read_inbox(spark, inbox, "raw_anchors"))
     consume(links.select("dst_url", "batch_no", "src_url"), apply, output, every)
@@ -45,22 +50,30 @@ def _merge_events(events: DataFrame) -> DataFrame:
     return events.groupBy("url", "fetched_at").agg(F.min("found_at").alias("found_at"))
 
 
-def _lags(events: DataFrame) -> DataFrame:
-    events = materialize(events)
-    sighted = events.selectExpr("url", "found_at AS first_found_at").dropna()
-    lag = F.unix_micros("fetched_at") - F.unix_micros("first_found_at")
-    fetched = (
-        lookup(events.select("url", "fetched_at").dropna(), sighted, "url")
-        .where(lag.between(0, MAX_LAG // timedelta(microseconds=1)))
-        .groupBy("url")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-    )
-    return sighted.join(fetched, "url", "left").withColumn("lag_seconds", F.floor(lag / 1e6))
+def _first_events(events: DataFrame) -> DataFrame:
+    """Each sighted URL's ``first_found_at``, and its ``next_fetch`` from then on."""
+    sighted = materialize(events.selectExpr("url", "found_at AS first_found_at").dropna())
+    next_fetch = F.expr("min(if(fetched_at >= first_found_at, fetched_at, NULL)) AS next_fetch")
+    return lookup(events, sighted, "url").groupBy("url", "first_found_at").agg(next_fetch)
+
+
+def _lags(firsts: DataFrame) -> DataFrame:
+    lag = F.unix_micros("next_fetch") - F.unix_micros("first_found_at")
+    in_time = lag <= MAX_LAG // timedelta(microseconds=1)
+    fetched = F.when(in_time, F.col("next_fetch")), F.when(in_time, F.floor(lag / 1e6))
+    return firsts.select("url", "first_found_at", *fetched).toDF(*_LAG_COLUMNS)
+
+
+def _best_known(lags: DataFrame) -> DataFrame:
+    """A late row can only make a sighting earlier, or else the fetch after it."""
+    order = F.struct("first_found_at", F.isnull("fetched_at"), "fetched_at", "lag_seconds")
+    best = lags.groupBy("url").agg(F.min(order).alias("best"))
+    return best.select("url", "best.*").select(_LAG_COLUMNS)
 
 
-def lag_table(spark: SparkSession, output: str) -> DerivedTable:
+def lag_table(spark: SparkSession, output: str) -> MergedTable:
     """``url, first_found_at, fetched_at, lag_seconds``, as ``measure_discovery_lag`` keeps it."""
-    return DerivedTable(spark, f"{output}/lags", ["url"], _merge_events, _lags)
+    return MergedTable(spark, f"{output}/lags", ["url"], _best_known)
 
 
 def measure_discovery_lag(
@@ -75,17 +88,23 @@ def measure_discovery_lag(
     """Join arriving anchors with arriving fetches to time how soon a linked page gets crawled.
 
     Both streams are reduced per URL before they meet. A row-by-row join would pair every link to
-    the front page with every fetch of it.
+    the front page with every fetch of it. A fetch after the one that follows the first sighting
+    can never count again, so a busy page leaves next to nothing in the job's memory.
     """
     documents = materialize(crawl.document_urls(Tables(spark, tables)["doc_urls"]))
-    lags = lag_table(spark, output)
+    history = MergedTable(spark, f"{output}/events", ["url"], _merge_events)
 
     def apply(events: DataFrame, delivery: int) -> None:
         events = materialize(events)
         sighted = events.where(F.col("found_at").isNotNull()).select("url", "found_at")
         fetched = events.where(F.col("fetched_at").isNotNull()).drop("url", "found_at")
         fetched = crawl.accepted(crawl.attach_urls(fetched, documents)).select("url", "fetched_at")
-        lags.add(sighted.unionByName(fetched, allowMissingColumns=True), delivery)
+        new = materialize(_merge_events(sighted.unionByName(fetched, allowMissingColumns=True)))
+        known = materialize(_merge_events(new.unionByName(history.earlier(new, delivery))))
+        firsts = materialize(_first_events(known))
+        is_outdone = "coalesce(fetched_at > next_fetch, found_at > first_found_at, false)"
+        history.add(lookup(new, firsts, "url", "left").where(f"NOT {is_outdone}"), delivery)
+        lag_table(spark, output).add(_lags(firsts), delivery)
 
     links = filter_site(usable_anchors(read_inbox(spark, inbox, "raw_anchors")), "dst_url", site)
     records = crawl.note_payloads(read_inbox(spark, inbox, "crawl_records"))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.columns import utc_day_number
+from linkloom.functions.columns import rows_of, utc_day_number
 from linkloom.operators.graph import Graph, first_seen
 from linkloom.operators.ranking import ranks_within
 from linkloom.scratch import materialize
 from linkloom.sources.snapshots import VersionedTable
 from linkloom.streaming.inbox import consume, read_inbox
-from linkloom.streaming.tables import DerivedTable, MergedTable
+from linkloom.streaming.tables import MergedTable
 
 # A burst is a day with at least this many new backlinks, and more than in all the days before it.
 BURST_LINKS = 5
@@ -18,38 +18,48 @@ QUIET_DAYS = 7
 RANK_ERROR = 0.01
 
 
-def _bursts(links: DataFrame) -> DataFrame:
-    """One row per target with the array of its bursts, so that an empty one withdraws old flags."""
-    day = utc_day_number(F.col("seen_at")).alias("day")
-    daily = links.groupBy("dst", day).agg(F.count("*").alias("new_links"))
-    # From here on even the hottest target has only one row per day.
-    days_before = Window.partitionBy("dst").orderBy("day").rangeBetween(-QUIET_DAYS, -1)
-    new_links, previous_links = F.col("new_links"), F.col("previous_links")
-    burst = F.when(
-        (new_links >= BURST_LINKS) & (new_links > previous_links),
-        F.struct(F.date_from_unix_date("day").alias("link_day"), new_links, previous_links),
-    )
-    return (
-        daily.withColumn("previous_links", F.coalesce(F.sum(new_links).over(days_before), F.lit(0)))
-        .groupBy("dst")
-        .agg(F.collect_list(burst).alias("bursts"))
-    )
+def _add_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("dst", "day").agg(F.sum("new_links").alias("new_links"))
 
 
-def _burst_table(spark: SparkSession, output: str) -> DerivedTable:
-    return DerivedTable(spark, f"{output}/bursts", ["dst"], first_seen, _bursts)
+def _daily_links(spark: SparkSession, output: str) -> MergedTable:
+    # Even the hottest target has only one row per day here.
+    return MergedTable(spark, f"{output}/daily_links", ["dst"], _add_days)
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:
     """``dst, link_day, new_links, previous_links``, as ``flag_link_bursts`` keeps it."""
-    return _burst_table(spark, output).read().select("dst", F.inline("bursts"))
+    days_before = Window.partitionBy("dst").orderBy("day").rangeBetween(-QUIET_DAYS, -1)
+    new_links, previous_links = F.col("new_links"), F.col("previous_links")
+    return (
+        _daily_links(spark, output)
+        .read()
+        .withColumn("previous_links", F.coalesce(F.sum(new_links).over(days_before), F.lit(0)))
+        .where((new_links >= BURST_LINKS) & (new_links > previous_links))
+        .select("dst", F.date_from_unix_date("day").alias("link_day"), new_links, previous_links)
+    )
 
 
 def flag_link_bursts(
     spark: SparkSession, inbox: str, output: str, *, every: str | None = None
 ) -> None:
     """Flag the pages that suddenly gain many backlinks in a day; a late row may withdraw a flag."""
-    consume(read_inbox(spark, inbox, "link_edges"), _burst_table(spark, output).add, output, every)
+    links = MergedTable(spark, f"{output}/links", ["src", "dst"], first_seen)
+
+    def apply(rows: DataFrame, delivery: int) -> None:
+        arrived = materialize(first_seen(rows))
+        known = first_seen(links.earlier(arrived, delivery)).toDF("src", "dst", "known_since")
+        compared = arrived.join(known, ["src", "dst"], "left")
+        sooner = materialize(compared.where("coalesce(seen_at < known_since, true)"))
+        # A link that turns out to be older moves from the day on which it was counted.
+        moves = (
+            {"day": utc_day_number(F.col(moment)), "new_links": F.lit(change)}
+            for moment, change in (("seen_at", 1), ("known_since", -1))
+        )
+        links.add(sooner, delivery)
+        _daily_links(spark, output).add(sooner.select("dst", rows_of(*moves)).dropna(), delivery)
+
+    consume(read_inbox(spark, inbox, "link_edges"), apply, output, every)
 
 
 def rank_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -57,28 +67,26 @@ def rank_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/ranks")
 
 
-def _link_table(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/links", lambda rows: Graph(rows).merged().links)
-
-
-def settle_ranks(spark: SparkSession, output: str, *, error: float | None = RANK_ERROR) -> None:
-    """Publish ranks for all edges delivered so far, each within a relative error of its limit."""
-    ranks = rank_table(spark, output)
-    graph = Graph(materialize(_link_table(spark, output).read()))
-    ranks.publish(ranks_within(graph, error, ranks.read() if ranks.exists() else None))
-
-
 def keep_ranks_current(
-    spark: SparkSession, inbox: str, output: str, *, settle: bool = True, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    *,
+    error: float = RANK_ERROR,
+    every: str | None = None,
 ) -> None:
-    """Publish ranks for the graph so far after each delivery, starting from the previous ones.
+    """After each delivery, publish ranks that are within a relative error of their limit.
 
-    While catching up on a backlog, turn settling off: each delivery then gets only a few
-    iterations, and one run of settle-ranks at the end makes up for the rest.
+    They cover all edges delivered so far, and start from the ranks published before.
     """
+    ranks = rank_table(spark, output)
+    links = MergedTable(
+        spark, f"{output}/links", ["src", "dst"], lambda rows: Graph(rows).merged().links
+    )
 
     def apply(rows: DataFrame, delivery: int) -> None:
-        _link_table(spark, output).add(Graph.from_links(rows).links, delivery)
-        settle_ranks(spark, output, error=RANK_ERROR if settle else None)
+        links.add(Graph.from_links(rows).links, delivery)
+        earlier = ranks.read() if ranks.exists() else None
+        ranks.publish(ranks_within(Graph(links.read()).stored(), error, earlier))
 
     consume(read_inbox(spark, inbox, "link_edges"), apply, output, every)

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import scratch
+from linkloom.sources import folders
+from linkloom.sources.snapshots import write_table
 from linkloom.sources.tables import SCHEMAS, Tables
 
 DELIVERIES = 3
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The stream of a table's arriving rows."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
+    """The stream of a table's arriving rows, from its folder and all below it."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 
 def consume(
@@ -46,18 +49,22 @@ def consume(
         query.stop()
 
 
-def replay(tables: Tables, *names: str, deliveries: int = DELIVERIES) -> Iterator[str]:
-    """Feed stored tables into a new inbox in ``batch_no`` order, to backfill a streaming job.
+def replay(tables: Tables, output: str, *names: str, deliveries: int = DELIVERIES) -> Iterator[str]:
+    """Feed stored tables into ``<output>/inbox`` in ``batch_no`` order, to backfill a job.
 
-    Each delivery is a range of whole batches. The inbox is yielded after each one, for the job to
-    be started on it and to continue from its saved progress, as it does under a scheduler.
+    Each delivery is a range of whole batches, and one that is already there is not written again.
+    The inbox is yielded after each one, for the job to be started on it and to continue from its
+    saved progress, as it does under a scheduler.
     """
-    inbox = scratch.new_folder(tables.spark, "inbox")
+    inbox = f"{output}/inbox"
     batches = reduce(DataFrame.union, (tables[name].select("batch_no") for name in names))
     first, last = batches.agg(F.min("batch_no"), F.max("batch_no")).fillna(0).first()
     span = (last - first) // deliveries + 1
     for start in range(first, last + 1, span):
-        for name in names:
-            arrived = tables[name].where(F.col("batch_no").between(start, start + span - 1))
-            arrived.write.mode("append").parquet(f"{inbox}/{name}")
-        yield inbox
+        paths = {name: f"{inbox}/{name}/from-batch-{start}" for name in names}
+        missing = [name for name in names if not folders.is_complete(tables.spark, paths[name])]
+        for name in missing:
+            arrived = F.col("batch_no").between(start, start + span - 1)
+            write_table(tables[name].where(arrived), paths[name])
+        if missing or start + span > last:
+            yield inbox

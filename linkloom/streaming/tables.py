@@ -1,102 +1,120 @@
-"""Tables that take one delivery at a time, exactly once, without rewriting what they hold."""
+"""A table that takes one delivery at a time, exactly once, and never shuffles what it holds."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linkloom.operators.skew import lookup
-from linkloom.sources.snapshots import Snapshots
+from linkloom import settings
+from linkloom.sources import folders
+from linkloom.sources.snapshots import Snapshots, replacing_writer
 
 Transform = Callable[[DataFrame], DataFrame]
 
 COMPACT_EVERY = 16
+_LEVELS = 6
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only in catalog tables. This one is external, so its files outlive it."""
+    name = f"linkloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class MergedTable:
-    """A table that stores each delivery's rows in a folder of their own and merges them on reading.
+    """A table that stores each delivery in a folder of its own, bucketed by ``key``.
 
-    ``merge`` folds rows with the same key into one and keeps the columns. It must give the same
-    result however the rows are grouped beforehand, as minima, sums and set unions do. Every few
-    deliveries the merged rows are stored as a new base, and earlier folders are no longer read.
+    All folders have the same buckets, so they are merged in place, and a join on the key moves only
+    the other side. ``merge`` folds rows that share at least the key and keeps the columns. It must
+    give the same result however the rows are grouped beforehand, as minima, sums and set unions do.
+    Every ``compact_every`` folders of one size are merged into one of the next, so a row is
+    rewritten only a few times in its life.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        key: Sequence[str],
         merge: Transform = lambda rows: rows,
         compact_every: int = COMPACT_EVERY,
     ):
-        self._deliveries = Snapshots(spark, f"{folder}/deliveries", "delivery")
-        self._bases = Snapshots(spark, f"{folder}/bases", "delivery")
-        self._merge = merge
-        self._compact_every = compact_every
-
-    def _live_numbers(self) -> tuple[list[int], list[int]]:
-        """The latest base, if any, and the deliveries that came after it."""
-        base = self._bases.latest()
-        if base is None:
-            return [], self._deliveries.numbers()
-        return [base], self._deliveries.numbers(after=base)
-
-    def _unmerged(self) -> DataFrame:
-        live = zip((self._bases, self._deliveries), self._live_numbers())
-        parts = [snapshots.read_many(numbers) for snapshots, numbers in live if numbers]
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been delivered to {self._deliveries.folder}")
-        return reduce(DataFrame.unionByName, parts).drop("delivery")
-
-    def exists(self) -> bool:
-        """Whether any delivery has been added."""
-        return any(self._live_numbers())
-
-    def add(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Merge in one delivery and return its stored rows; adding it again changes nothing."""
-        if self._deliveries.has(delivery):
-            return self._deliveries.read(delivery)
-        stored = self._deliveries.write(delivery, self._merge(rows))
-        if len(self._live_numbers()[1]) >= self._compact_every:
-            self._bases.write(delivery, self.read())
-        return stored
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The merged rows; with distinct ``keys``, only those that match one of them."""
-        rows = self._unmerged()
-        return self._merge(rows if keys is None else lookup(rows, keys, keys.columns, "left_semi"))
-
-
-class DerivedTable:
-    """One row per ``key``, derived from merged facts and recomputed only for the keys that change.
-
-    ``summarize`` gets all facts of some keys and returns one row for each of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        merge: Transform,
-        summarize: Transform,
-    ):
-        self._key = list(key)
-        self._summarize = summarize
-        self._facts = MergedTable(spark, f"{folder}/facts", merge)
-        self._rows = MergedTable(spark, f"{folder}/rows", self._newest)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = (name for name in rows.columns if name not in self._key)
-        newest = (F.max_by(name, "as_of").alias(name) for name in values)
-        return rows.groupBy(self._key).agg(*newest)
-
-    def add(self, facts: DataFrame, delivery: int) -> None:
-        """Merge in one delivery's facts and upsert the rows of their keys."""
-        touched = self._facts.add(facts, delivery).select(self._key).distinct()
-        rows = self._summarize(self._facts.read(touched))
-        self._rows.add(rows.withColumn("as_of", F.lit(delivery).cast("bigint")), delivery)
+        self._spark, self._folder, self._key = spark, folder, list(key)
+        self._merge, self._compact_every = merge, compact_every
+        named = (name for name in folders.child_names(spark, folder) if name.endswith("-buckets"))
+        layout = next(named, f"{settings.buckets(spark)}-buckets")
+        self._buckets = int(layout.partition("-")[0])
+        self._levels = [
+            Snapshots(spark, f"{folder}/{layout}/level-{level}", "delivery")
+            for level in range(_LEVELS)
+        ]
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        """The fewest folders that hold each delivery once; a folder is named after its last."""
+        paths, covered = [], -1
+        for level in reversed(self._levels):
+            for number in level.numbers(after=covered):
+                if before is None or number < before:
+                    paths.append(level.path(number))
+                    covered = number
+        return paths
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """Read folders as one table. A union of bucketed scans would lose their partitioning."""
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been delivered to {self._folder}")
+        columns = self._spark.read.parquet(paths[-1]).schema.toDDL()
+        below = ",".join(path.removeprefix(f"{self._folder}/") for path in paths)
+        location = f"{self._folder}/{{{below}}}".replace("'", "\\'")
+        with _passing_name(self._spark) as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY "
+                f"({', '.join(self._key)}) INTO {self._buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self._spark.table(name)
+
+    def _write_folder(self, rows: DataFrame, path: str) -> None:
+        with _passing_name(self._spark) as name:
+            writer = replacing_writer(rows).bucketBy(self._buckets, *self._key)
+            writer.saveAsTable(name, "parquet", path=path)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._buckets, *self._key)
+
+    def add(self, rows: DataFrame, delivery: int) -> None:
+        """Merge in a delivery; they are numbered from 0, and adding one again changes nothing."""
+        for depth, level in enumerate(self._levels):
+            if (delivery + 1) % self._compact_every**depth == 0 and not level.has(delivery):
+                stored = self._latest(delivery, depth) if depth else self._in_buckets(
+                    self._merge(rows)
+                )
+                self._write_folder(stored, level.path(delivery))
+
+    def _latest(self, delivery: int, depth: int) -> DataFrame:
+        """The merged rows of the folders that make up one at ``depth``."""
+        level = self._levels[depth - 1]
+        numbers = level.numbers(after=delivery - self._compact_every**depth)
+        return self._merge(self._scan([level.path(number) for number in numbers]))
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._rows.read().drop("as_of")
+        """The merged rows."""
+        return self._merge(self._scan(self._live_folders(None)))
+
+    def earlier(self, rows: DataFrame, delivery: int) -> DataFrame:
+        """The stored rows from before ``delivery``, unmerged, whose key is one of ``rows``."""
+        paths = self._live_folders(before=delivery)
+        if not paths:
+            return rows.limit(0)
+        keys = self._in_buckets(rows.select(self._key).distinct()).hint("shuffle_hash")
+        return self._scan(paths).join(keys, self._key, "left_semi")
+
+    def add_unseen(self, rows: DataFrame, delivery: int) -> DataFrame:
+        """Add those of the stored ``rows``, one per key, whose key is new; and return them."""
+        seen = self.earlier(rows, delivery)
+        self.add(self._in_buckets(rows).join(seen, self._key, "left_anti"), delivery)
+        return self._levels[0].read(delivery)

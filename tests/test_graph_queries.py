@@ -61,11 +61,18 @@ def test_link_communities(spark, tables, lists):
     assert not lists or plain_graph.modularity(lists, community) >= 0.4
 
 
-def test_stream_rank_refresh(spark, tables, lists):
-    ranks = rows(streams.stream_rank_refresh(spark, tables))
-    assert len(ranks) == len(lists)
-    assert dict(ranks) == pytest.approx(plain_graph.surfer_ranks(lists, 120), rel=0.01)
-    assert not ranks or sum(rank for _, rank in ranks) == pytest.approx(1, abs=1e-9)
+def test_stream_rank_refresh_publishes_only_settled_ranks(spark, tables, lists, tmp_path):
+    assert len(rows(streams.stream_rank_refresh(spark, tables, output=str(tmp_path)))) == len(lists)
+    deliveries = sorted(
+        tmp_path.glob("inbox/link_edges/*"), key=lambda path: path.stat().st_mtime_ns
+    )
+    pairs = []
+    for delivery, version in zip(deliveries, sorted(tmp_path.glob("ranks/*")), strict=True):
+        pairs += rows(spark.read.parquet(str(delivery)).select("src", "dst"))
+        ranks = dict(rows(spark.read.parquet(str(version))))
+        true_ranks = plain_graph.surfer_ranks(plain_graph.out_lists(pairs), 120)
+        assert ranks == pytest.approx(true_ranks, rel=0.01)
+        assert not ranks or sum(ranks.values()) == pytest.approx(1, abs=1e-9)
 
 
 def test_approx_host_counts(spark, tables, duck):

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from linkloom import scratch
 from linkloom.loops import LoopState
 from linkloom.operators import crawl
+from linkloom.settings import overridden
 from linkloom.sources import text
 from linkloom.sources.snapshots import VersionedTable
 from linkloom.streaming.tables import MergedTable
 from tests.support.compare import assert_rows, rows
 from tests.support.five_pages import write_lines
-from tests.support.sessions import overridden
 
 
 def test_the_last_line_wins_across_files_and_splits(spark, tmp_path):
@@ -49,11 +49,14 @@ def test_a_merged_table_counts_each_delivery_once_across_compactions(spark, tabl
     def add_up(counts):
         return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
-    counts = MergedTable(spark, str(tmp_path), add_up, compact_every=2)
-    for delivery in (0, 1, 1, 2):
-        counts.add(table([("all", 1), (f"only {delivery}", 1)], "key string, n bigint"), delivery)
-    assert (tmp_path / "bases" / "delivery=1" / "_SUCCESS").exists()
-    assert dict(rows(counts.read())) == {"all": 3, "only 0": 1, "only 1": 1, "only 2": 1}
+    counts = MergedTable(spark, str(tmp_path / "it's here"), ["key"], add_up, compact_every=2)
+    for delivery in (0, 1, 1, 2, 3, 4):
+        arrived = table([("all", 1), (f"only {delivery}", 1)], "key string, n bigint")
+        counts.add(arrived, delivery)
+        assert sum(n for _, n in rows(counts.earlier(arrived, delivery))) == delivery
+    assert dict(rows(counts.read())) == {"all": 5, **{f"only {n}": 1 for n in range(5)}}
+    read = {"/".join(name.split("/")[-3:-1]) for name in counts.read().inputFiles()}
+    assert read == {"level-2/delivery=3", "level-0/delivery=4"} and not spark.catalog.listTables()
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):

@@ -1,13 +1,17 @@
 """Late rows and restarts in the streaming jobs."""
 
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkloom.plans import streams
+from linkloom.settings import BUCKETS, overridden
 from linkloom.sources.snapshots import Snapshots
 from linkloom.sources.tables import SCHEMAS
-from linkloom.streaming import discovery, edges
+from linkloom.streaming import crawl, discovery, edges
+from linkloom.streaming.tables import MergedTable
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
 from tests.support.warehouse import SITE, at, page
@@ -29,15 +33,74 @@ def out(tmp_path):
 
 def fail_before_writing(monkeypatch, folder_name):
     """Make the next write below a folder of that name fail, once."""
-    write = Snapshots.write
+    write_version, write_delivery = Snapshots.write, MergedTable._write_folder
 
-    def failing(snapshots, number, frame):
-        if f"/{folder_name}/" in snapshots.path(number):
+    def check(path):
+        if f"/{folder_name}" in path and not path.endswith("=0"):
             monkeypatch.undo()
             raise OSError("stopped")
-        return write(snapshots, number, frame)
 
-    monkeypatch.setattr(Snapshots, "write", failing)
+    def failing_version(snapshots, number, frame):
+        return check(snapshots.path(number)) or write_version(snapshots, number, frame)
+
+    def failing_delivery(stored, frame, path):
+        return check(path) or write_delivery(stored, frame, path)
+
+    monkeypatch.setattr(Snapshots, "write", failing_version)
+    monkeypatch.setattr(MergedTable, "_write_folder", failing_delivery)
+
+
+def moves_stored_rows(frame):
+    """Whether a bucketed scan reaches a shuffle without passing a join first."""
+
+    def exposed(node, moving):
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan"):
+            return "linkloom_" in name and moving
+        moving = name == "Exchange" or moving and "Join" not in name
+        return any(exposed(children.apply(at), moving) for at in range(children.size()))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return exposed(plan.executedPlan() if "Adaptive" in plan.nodeName() else plan, False)
+
+
+@pytest.mark.parametrize(
+    ("query", "last_table"),
+    [
+        (streams.stream_link_graph, "edges"),
+        (streams.stream_latest_pages, "pages"),
+        (streams.stream_crawl_health, "health"),
+        (streams.stream_url_discovery, "queue"),
+        (streams.stream_discovery_lag, "lags"),
+        (streams.stream_link_bursts, "daily_links"),
+    ],
+)
+def test_a_stop_in_mid_delivery_changes_nothing_and_history_never_moves(
+    spark, tables, out, monkeypatch, query, last_table
+):
+    expected, earlier, moved = rows(query(spark, tables)), MergedTable.earlier, []
+
+    def watched(stored, arrived, delivery):
+        found = earlier(stored, arrived, delivery)
+        moved.append(moves_stored_rows(found))
+        return found
+
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BUCKETS: "3"}):
+        fail_before_writing(monkeypatch, f"{last_table}/")
+        with pytest.raises(StreamingQueryException) if expected else nullcontext():
+            query(spark, tables, output=out)
+        monkeypatch.setattr(MergedTable, "earlier", watched)
+        found = query(spark, tables, output=out)
+    assert moved and not any(moved) and not moves_stored_rows(found)
+    assert_rows(found, expected)
+
+
+def test_unusable_records_are_quarantined_by_delivery(spark, tables, deliver, out):
+    # The three unusable records are made up for the test.
+    unusable = [(None, page(), None, 1), (-71, None, None, 1), (-72, page(), None, 1)]
+    crawl.grow_link_graph(spark, deliver("crawl_records", unusable), tables, "site.example", out)
+    held = spark.read.parquet(f"{out}/quarantine/records").select("doc_id", "status", "delivery")
+    assert_rows(held, [(None, "no_id", 0), (-71, "no_payload", 0), (-72, "no_url", 0)])
 
 
 def test_a_late_row_withdraws_a_burst_even_across_a_stop(spark, deliver, out, monkeypatch):
@@ -46,7 +109,7 @@ def test_a_late_row_withdraws_a_burst_even_across_a_stop(spark, deliver, out, mo
     assert_rows(edges.read_bursts(spark, out), [(0, date(2024, 2, 9), 5, 0)])
 
     deliver("link_edges", [(1, 0, at(2, 1), 2)])
-    fail_before_writing(monkeypatch, "rows")
+    fail_before_writing(monkeypatch, "daily_links")
     with pytest.raises(StreamingQueryException):
         edges.flag_link_bursts(spark, inbox, out)
     edges.flag_link_bursts(spark, inbox, out)
