@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
 from linkloom.loops import LoopState
-from linkloom.operators.components import follow_merges, name_groups
+from linkloom.operators.components import name_groups
+from linkloom.operators.contraction import follow_merges
 from linkloom.operators.graph import Graph, both_ways
 from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends

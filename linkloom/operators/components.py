@@ -1,52 +1,26 @@
 """Weakly and strongly connected components."""
 
-from contextlib import AbstractContextManager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.loops import LoopState, chain, fixed_partitions
+from linkloom.loops import LoopState, chain
+from linkloom.operators.contraction import ShrinkingEdges, follow_merges, merge_neighbors
 from linkloom.operators.graph import Graph, at_both_ends, both_ways
 from linkloom.operators.routing import Router, routed, with_loops
+from linkloom.operators.shortcuts import Shortcuts
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.operators.traversal import reach_both_ways
-from linkloom.scratch import checkpoint, materialize, materialize_with_totals
+from linkloom.scratch import materialize, materialize_with_totals
 
 _LABELS = ("ancestor", "descendant")
-_STEPS_PER_LEAP = 5
+_STEPS_PER_PHASE = 8
 
 # Trimming is repeated while one pass still removes this share of the edges.
 _WORTHWHILE_TRIM = 0.25
 
 
-class _ShrinkingEdges:
-    """An edge table that is rewritten pass by pass, on as many partitions as it still needs."""
-
-    frame: DataFrame
-    count: int
-
-    def __init__(self, edges: DataFrame):
-        self._state = LoopState(edges)
-        self.replace(edges)
-
-    def replace(self, edges: DataFrame) -> None:
-        self._state.advance(edges.select("src", "dst"), edges=F.count("*"))
-        self.frame, self.count = self._state.frame, self._state.totals["edges"]
-
-    def sized_pass(self) -> AbstractContextManager[None]:
-        return fixed_partitions(self.frame.sparkSession, self.count)
-
-
-def follow_merges(merges: list[DataFrame]) -> DataFrame:
-    """Chain ``vertex_id, label`` tables, where each one regroups the labels of the one before."""
-    final = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        onward = lookup(earlier, final.toDF("label", "final"), "label", "left")
-        final = onward.selectExpr("vertex_id", "coalesce(final, label) AS label")
-    return materialize(final)
-
-
 def name_groups(vertices: DataFrame, labels: DataFrame, kind: str) -> DataFrame:
     """Give every vertex ``<kind>_id``, the least id that shares its label, and ``<kind>_size``.
 
@@ -61,25 +35,12 @@ def name_groups(vertices: DataFrame, labels: DataFrame, kind: str) -> DataFrame:
 
 
 def weak_components(graph: Graph) -> DataFrame:
-    """Every vertex's ``component_id`` and ``component_size`` when directions are ignored.
-
-    Each vertex merges into the least-hashed one among itself and its neighbors, which about halves
-    any graph, a long chain too (Bögeholz, Brand and Todor, ICDE 2020).
-    """
-    edges, merges = _ShrinkingEdges(graph.neighbor_pairs()), []
-    while edges.count or not merges:
-        own, other = (f"xxhash64({end}, {len(merges)})" for end in ("src", "dst"))
-        least = F.expr(f"min_by(if({own} < {other}, src, dst), least({own}, {other}))")
-        with edges.sized_pass():
-            merged = both_ways(edges.frame).groupBy("src").agg(least).toDF("vertex_id", "label")
-            merges.append(materialize(merged))
-            between = lookup_ends(edges.frame, merges[-1]).where("src_label != dst_label")
-            ends = "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
-            edges.replace(between.selectExpr(*ends).distinct())
-    return name_groups(graph.vertices(), follow_merges(merges), "component")
+    """Every vertex's ``component_id`` and ``component_size`` when directions are ignored."""
+    labels = follow_merges(merge_neighbors(graph.neighbor_pairs()))
+    return name_groups(graph.vertices(), labels, "component")
 
 
-def _trim(edges: _ShrinkingEdges) -> None:
+def _trim(edges: ShrinkingEdges) -> None:
     """Drop the vertices that lack an in-edge or an out-edge, as they lie on no cycle."""
     while before := edges.count:
         with edges.sized_pass():
@@ -103,38 +64,20 @@ def _pass_labels(router: Router, labels: DataFrame) -> DataFrame:
     return heard.agg(*map(F.expr, (*least, changed))).toDF("vertex_id", *_LABELS, "changed")
 
 
-def _leap(history: list[DataFrame]) -> DataFrame:
-    """Give each vertex the current label of any vertex that has been its label before.
-
-    An ancestor's ancestor is an ancestor too, so earlier labels are shortcuts along long chains.
-    """
-    labels = history[-1]
-    offers = earlier = reduce(DataFrame.union, history)
-    for name in _LABELS:
-        onward = labels.selectExpr(f"vertex_id AS {name}", f"{name} AS far_{name}")
-        offers = lookup(offers, onward, name, keys_from=earlier)
-    farthest = (F.min(f"far_{name}").alias(f"far_{name}") for name in _LABELS)
-    return labels.join(offers.groupBy("vertex_id").agg(*farthest), "vertex_id").selectExpr(
-        "vertex_id",
-        *(f"far_{name} AS {name}" for name in _LABELS),
-        "changed OR far_ancestor < ancestor OR far_descendant < descendant AS changed",
-    )
-
-
 def _least_reachable(edges: DataFrame) -> DataFrame:
     """For each vertex, the least ``ancestor`` and the least ``descendant``, itself included."""
     vertices = materialize(at_both_ends(edges).distinct())
     own = (f"vertex_id AS {name}" for name in _LABELS)
-    labels, history = vertices.selectExpr("vertex_id", *own, "true AS changed"), []
-    two_way = both_ways(edges, is_forward=(F.lit(True), F.lit(False)))
-    with routed(with_loops(two_way, vertices)) as router:
-        while True:
-            labels = chain(labels, partial(_pass_labels, router), _STEPS_PER_LEAP)
-            stored = checkpoint(labels, changed=F.count_if("changed"))
-            if not stored.totals["changed"]:
-                return materialize(stored.frame.drop("changed"))
-            history.append(stored.frame)
-            labels = _leap(history)
+    state = LoopState(vertices.selectExpr("vertex_id", *own, "true AS changed"))
+    shortcuts = Shortcuts(edges.withColumn("search", F.lit(0)))
+    while True:
+        two_way = both_ways(shortcuts.paths, is_forward=(F.lit(True), F.lit(False)))
+        with routed(with_loops(two_way, vertices)) as router:
+            labels = chain(state.frame, partial(_pass_labels, router), _STEPS_PER_PHASE)
+            state.advance(labels, changed=F.count_if("changed"))
+        if not state.totals["changed"]:
+            return materialize(state.frame.drop("changed"))
+        shortcuts.extend()
 
 
 def _giant_component(edges: DataFrame) -> DataFrame:
@@ -157,7 +100,7 @@ def _strong_labels(simple_edges: DataFrame) -> DataFrame:
     remaining pieces are treated alike.
     """
     # The hash of a 64-bit id is one-to-one. Its random order keeps the pieces balanced.
-    edges = _ShrinkingEdges(simple_edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
+    edges = ShrinkingEdges(simple_edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
     found = [simple_edges.limit(0).toDF("hash", "label")]
     _trim(edges)
     while edges.count:
@@ -174,13 +117,19 @@ def _strong_labels(simple_edges: DataFrame) -> DataFrame:
 def strong_components(graph: Graph) -> DataFrame:
     """Every vertex's ``component_id`` and ``component_size`` among those it reaches mutually.
 
-    ``is_trap`` marks the components that have an edge inside and none leading out. The giant
-    component is taken out first, and the rest is trimmed and labelled (Slota et al., 2014).
+    ``is_trap`` marks the components that have an edge inside and none leading out. Pages that
+    link to each other are merged first, which folds up every previous/next chain. Then the giant
+    component is taken out, and the rest is trimmed and labelled (Slota et al., 2014).
     """
-    edges = materialize(graph.simple_edges())
-    giant = _giant_component(edges)
-    others = materialize(lookup_ends(edges, giant, "left_anti"))
-    labels = giant.unionByName(_strong_labels(others))
+    mutual = follow_merges(merge_neighbors(graph.neighbor_pairs().where("is_mutual")))
+    merged = graph.vertices().join(mutual, "vertex_id", "left")
+    merged = materialize(merged.withColumn("label", F.coalesce("label", "vertex_id")))
+    between = lookup_ends(graph.edges(), merged).selectExpr("src_label AS src", "dst_label AS dst")
+    edges = ShrinkingEdges(between.where("src != dst").distinct())
+    _trim(edges)
+    giant = _giant_component(edges.frame)
+    others = materialize(lookup_ends(edges.frame, giant, "left_anti"))
+    labels = follow_merges([merged, giant.unionByName(_strong_labels(others))])
     members = materialize(name_groups(graph.vertices(), labels, "component"))
     traps = materialize(
         lookup_ends(graph.edges(), members.selectExpr("vertex_id", "component_id AS component"))

@@ -5,84 +5,56 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom import settings
-from linkloom.functions.columns import total
-from linkloom.operators.graph import Graph, at_both_ends, both_ways
+from linkloom.loops import LoopState
+from linkloom.operators.graph import Graph, both_ways
 from linkloom.operators.routing import Router, routed
+from linkloom.operators.shortcuts import Shortcuts
 from linkloom.operators.skew import lookup, lookup_ends
-from linkloom.scratch import checkpoint, materialize
+from linkloom.scratch import materialize
 
 # Most of a web graph lies within a few clicks, so it soon pays to drop the spent edges. Where no
 # shortcuts could be added either, the next pause for that comes later.
-_SHORT_PHASE, _LONG_PHASE = 4, 12
-_DOUBLINGS_PER_PHASE = 2
+_SHORT_PHASE, _LONG_PHASE = 5, 12
 
 _FORWARD, _BACKWARD, _EITHER_WAY = range(3)
 
 
-def _double_hops(paths: DataFrame, hops: int, budget: int) -> DataFrame | None:
-    """Turn all shortest paths of up to ``hops`` edges into those of up to twice as many.
-
-    The new paths are counted first. The result is None if there are none, if they exceed
-    ``budget``, or if one vertex would give its task more than a fair share of them.
-    """
-    spark = paths.sparkSession
-    is_longest = F.col("hops") == hops
-    search, yes, no = F.col("search"), F.lit(True), F.lit(False)
-    ends = at_both_ends(paths, search=(search, search), leaves=(yes, no), arrives=(no, is_longest))
-    through = F.count_if("leaves").cast("double") * F.count_if("arrives")
-    per_vertex = ends.groupBy("search", "vertex_id").agg(through.alias("paths"))
-    added, worst = per_vertex.agg(total("paths"), F.max("paths")).first()
-    fair_share = max(settings.rows_per_task(spark), budget / settings.shuffle_partitions(spark))
-    if not 0 < added <= budget or worst > fair_share:
-        return None
-    first = paths.where(is_longest).selectExpr("search", "src", "dst AS via")
-    second = paths.selectExpr("search", "src AS via", "dst", f"hops + {hops} AS hops")
-    longer = first.join(second, ["search", "via"]).drop("via").where("src != dst")
-    by_ends = paths.unionByName(longer).groupBy("search", "src", "dst")
-    return by_ends.agg(F.min("hops").alias("hops"))
-
-
-def _spread(router: Router, frontier: DataFrame, length: int) -> list[DataFrame]:
-    """The vertices that each of the next few steps reaches first; fewer steps if they run out."""
-    steps = [frontier]
-    for _ in range(length):
-        heard = router.send(steps[-1]).groupBy("dst", "search").agg(F.expr("min(depth + hops)"))
-        seen = reduce(DataFrame.unionByName, steps)
-        found = heard.toDF(*frontier.columns).join(seen, ["vertex_id", "search"], "left_anti")
-        stored = checkpoint(found, size=F.count("*"))
-        if not stored.totals["size"]:
-            break
-        steps.append(stored.frame)
-    return steps[1:]
+def _relax(router: Router, known: DataFrame) -> DataFrame:
+    """Offer the depths that are new along every path; a depth that falls ``is_new`` in turn."""
+    sent = router.send(known.where("is_new"))
+    offers = sent.selectExpr("dst AS vertex_id", "search", "depth + hops AS offer")
+    return (
+        known.drop("is_new")
+        .unionByName(offers, allowMissingColumns=True)
+        .groupBy("vertex_id", "search")
+        .agg(F.min("depth").alias("before"), F.min(F.least("depth", "offer")).alias("depth"))
+        .selectExpr("vertex_id", "search", "depth", "NOT depth <=> before AS is_new")
+    )
 
 
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Run several breadth-first searches at once: ``vertex_id, search, depth`` for all they reach.
+    """Run several shortest-path searches at once: ``vertex_id, search, depth`` for all they reach.
 
     ``edges`` holds distinct ``search, src, dst`` rows and ``starts`` holds ``search, vertex_id``.
-    After every few steps the edges into reached vertices are dropped, and the sparse remainder
-    gets shortcuts, so that a long chain of pages takes far fewer steps than it has links.
+    After every few steps the vertices whose depth is final are set aside with the edges into them.
+    The sparse remainder gets shortcuts, so the steps grow with the logarithm of a chain's length.
     """
-    reached = [materialize(starts.selectExpr("vertex_id", "search", "0 AS depth"))]
-    paths, hops = edges.withColumn("hops", F.lit(1)), 1
-    budget, length = settings.rows_per_task(edges.sparkSession), _SHORT_PHASE
+    state = LoopState(starts.selectExpr("vertex_id", "search", "0 AS depth", "true AS is_new"))
+    known, shortcuts, finished, length = state.frame, Shortcuts(edges), [], _SHORT_PHASE
     while True:
-        frontier = reached[-1]
-        with routed(paths, within=["search"]) as router:
-            steps = _spread(router, frontier, length)
-        reached += steps
-        if len(steps) < length:
-            return reduce(DataFrame.unionByName, reached)
-        spent = reduce(DataFrame.unionByName, steps, frontier).withColumnRenamed("vertex_id", "dst")
-        paths = materialize(lookup(paths, spent, ["dst", "search"], "left_anti"))
-        if hops == 1:
-            budget = max(budget, router.sources.rows)
-        length = _LONG_PHASE
-        for _ in range(_DOUBLINGS_PER_PHASE):
-            if (doubled := _double_hops(paths, hops, budget)) is None:
-                break
-            paths, hops, length = materialize(doubled), hops * 2, _SHORT_PHASE
+        with routed(shortcuts.paths, within=["search"]) as router:
+            for _ in range(length):
+                state.advance(_relax(router, known), front=F.expr("min(if(is_new, depth, NULL))"))
+                known, front = state.frame, state.totals["front"]
+                if front is None:
+                    return reduce(DataFrame.unionByName, finished, known).drop("is_new")
+        is_final = (F.col("depth") <= front) & ~F.col("is_new")
+        finished.append(materialize(known.where(is_final)))
+        spent = known.where(F.col("depth") <= front + 1).selectExpr("vertex_id AS dst", "search")
+        shortcuts.paths = materialize(
+            lookup(shortcuts.paths, spent, ["dst", "search"], "left_anti")
+        )
+        known, length = known.where(~is_final), _SHORT_PHASE if shortcuts.extend() else _LONG_PHASE
 
 
 def click_depth(graph: Graph, start: DataFrame) -> DataFrame:

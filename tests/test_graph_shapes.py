@@ -6,7 +6,9 @@ from itertools import combinations, pairwise, permutations
 import numpy as np
 import pytest
 
+from linkloom import scratch
 from linkloom.operators import (
+    cascades,
     communities,
     components,
     cores,
@@ -21,19 +23,94 @@ from tests.support.compare import assert_rows, rows
 from tests.support.warehouse import at
 
 
-def test_depth_along_a_long_chain_takes_few_steps(graph_of, table, monkeypatch):
-    steps, checkpoint = [], traversal.checkpoint
+@pytest.fixture
+def steps(monkeypatch):
+    """The list of all tables that get stored, each of which is one step of a job."""
+    stored, observed = [], scratch._observed
 
-    def counting(frame, **totals):
-        steps.append(frame)
-        return checkpoint(frame, **totals)
+    def counting(frame, totals):
+        stored.append(totals.keys())
+        return observed(frame, totals)
 
-    monkeypatch.setattr(traversal, "checkpoint", counting)
-    pairs = [*pairwise(range(300)), *pairwise(range(299, 0, -1)), (100, 120)]
+    monkeypatch.setattr(scratch, "_observed", counting)
+    return stored
+
+
+def paginated(pages):
+    return [*pairwise(pages), *pairwise(reversed(pages))]
+
+
+HUB = [pair for page in range(2000, 2400) for pair in ((page, 1000), (1000, page + 400))]
+
+
+@pytest.mark.parametrize(
+    ("pairs", "most"),
+    [
+        ([*paginated(range(300)), (100, 120)], 20),
+        ([*pairwise(range(150)), *HUB], 25),
+        ([*pairwise(range(150)), *HUB, (70, 2000), (2400, 120)], 25),
+    ],
+)
+def test_depth_along_a_long_chain_takes_few_steps(graph_of, table, steps, pairs, most):
     found = traversal.click_depth(graph_of(pairs), table([(0,)], "vertex_id bigint"))
-    expected = plain_graph.depths(plain_graph.out_lists(pairs), 0)
-    assert_rows(found.drop("parent_id"), expected.items())
-    assert len(steps) < 20
+    lists = plain_graph.out_lists(pairs)
+    depths = plain_graph.depths(lists, 0)
+
+    def parent(vertex, sources):
+        return min(
+            (src for src in sources if depths.get(src, -9) + 1 == depths.get(vertex)), default=None
+        )
+
+    expected = [
+        (v, depths.get(v), parent(v, sources)) for v, sources in plain_graph.reverse(lists).items()
+    ]
+    assert_rows(found, expected)
+    assert sum("front" in totals for totals in steps) < most
+
+
+def test_bow_tie_with_long_parts_and_a_hub_beside_it(graph_of, table):
+    parts = {
+        "core": [0, 1],
+        "in": range(100, 160),
+        "out": range(200, 260),
+        "tube": [10, 11],
+        "tendril": [20, 21, 22],
+        "disconnected": {end for pair in HUB for end in pair},
+    }
+    pairs = [*pairwise([*parts["in"], 0, 1, 0, *parts["out"]]), *pairwise([100, 10, 11, 259])]
+    pairs += [(100, 20), (21, 259), (22, 20), *HUB]
+    found = traversal.bow_tie_regions(graph_of(pairs), table([(0,)], "vertex_id bigint"))
+    assert_rows(found, [(vertex, region) for region in parts for vertex in parts[region]])
+
+
+def test_strong_components_of_linked_archives_take_logarithmic_steps(graph_of, steps):
+    taken = []
+    for length in (30, 900):
+        groups = [range(6), *(range(start, start + length) for start in (1000, 2000, 3000, 4000))]
+        pairs = [*permutations(groups[0], 2), *(pair for g in groups[1:] for pair in paginated(g))]
+        pairs += [(before[-1], after[0]) for before, after in pairwise(groups)]
+        expected = [
+            (v, group[0], len(group), group is groups[-1]) for group in groups for v in group
+        ]
+        assert_rows(components.strong_components(graph_of(pairs)), expected)
+        taken.append(len(steps) - sum(taken))
+    assert taken[1] < 2 * taken[0]
+
+
+def test_core_numbers_of_a_strip_take_logarithmic_steps(graph_of, steps):
+    taken = []
+    for length in (100, 3000):
+        pairs = [(vertex, vertex + gap) for gap in (1, 2) for vertex in range(length - gap)]
+        assert_rows(cores.core_numbers(graph_of(pairs)), [(vertex, 2) for vertex in range(length)])
+        taken.append(len(steps) - sum(taken))
+    assert taken[1] < 2 * taken[0]
+
+
+def test_a_cascade_crosses_from_block_to_block_and_stops_at_spare_slack(table, split_everything):
+    slack = [(vertex, {0: -1, 90: 1}.get(vertex, 0)) for vertex in range(120)]
+    edges = table(paginated(range(120)), "src bigint, dst bigint")
+    fallen = cascades.fallen_vertices(edges, table(slack, "vertex_id bigint, slack bigint"))
+    assert_rows(fallen, [(vertex,) for vertex in range(90)])
 
 
 def test_strong_components_in_a_chain_of_rings(graph_of):
