@@ -17,8 +17,8 @@ OK, TRUNCATED, CORRUPT, MISSING = "ok", "truncated", "corrupt", "missing"
 # Of a corrupt page, only whole blocks of this many bytes before the fault are trusted.
 BLOCK_BYTES = 2048
 
-# Pages grow several times over when inflated, so they return to Spark in smaller batches.
-_PAGES_PER_BATCH = 512
+# Pages grow several times over when inflated, so a batch ends once it holds this much.
+_CHARS_PER_BATCH = 1 << 24
 
 _SYMBOLS = (string.ascii_letters + string.digits + "+/-_").encode()
 _NOT_SYMBOLS = bytes(byte for byte in range(256) if byte not in _SYMBOLS)
@@ -58,17 +58,23 @@ def unpack(payload: bytes | None) -> tuple[str | None, str]:
     return page.decode("utf-8", "replace"), status
 
 
+def _with_pages(records: pa.RecordBatch, unpacked: list[tuple[str | None, str]]) -> pa.RecordBatch:
+    columns = {name: records[name] for name in records.schema.names if name != "payload"}
+    for name, values in zip(("html", "decode_status"), zip(*unpacked)):
+        columns[name] = pa.array(values, pa.string())
+    return pa.record_batch(columns)
+
+
 def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the ``payload`` column of each batch with ``html`` and ``decode_status``."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-            part = batch.slice(start, _PAGES_PER_BATCH)
-            payloads = part.column("payload").cast(pa.large_binary()).to_pylist()
-            pages, statuses = zip(*map(unpack, payloads))
-            columns = {name: part.column(name) for name in part.schema.names if name != "payload"}
-            columns["html"] = pa.array(pages, pa.string())
-            columns["decode_status"] = pa.array(statuses, pa.string())
-            yield pa.record_batch(columns)
+        unpacked, chars = [], 0
+        for end, payload in enumerate(batch["payload"].cast(pa.large_binary()), 1):
+            unpacked.append(unpack(payload.as_py()))
+            chars += len(unpacked[-1][0] or "")
+            if chars >= _CHARS_PER_BATCH or end == len(batch):
+                yield _with_pages(batch[end - len(unpacked) : end], unpacked)
+                unpacked, chars = [], 0
 
 
 # The code travels with the tasks, so executors do not need this package installed.

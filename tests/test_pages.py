@@ -4,10 +4,12 @@ import base64
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkloom.functions import payloads
 from linkloom.functions.anchors import ANY_QUOTING_PATTERN, page_hrefs
 from linkloom.functions.payloads import BLOCK_BYTES, unpack
 from linkloom.operators import crawl
@@ -103,3 +105,12 @@ def test_a_long_line_of_tags_without_links_is_scanned_once(table):
     assert rows(table([(html,)], "html string").select(page_hrefs("html"))) == [
         (["/first", "/last"],)
     ]
+
+
+def test_decoded_batches_end_by_size_and_keep_every_page_whole(monkeypatch):
+    monkeypatch.setattr(payloads, "_CHARS_PER_BATCH", 1000)
+    pages = [letter * size for letter, size in zip("abcde", (600, 600, 5000, 1, 1))]
+    packed = [base64.b64encode(zlib.compress(page.encode())).decode() for page in pages]
+    batches = list(payloads.unpack_batches([pa.record_batch({"n": range(5), "payload": packed})]))
+    assert [batch["n"].to_pylist() for batch in batches] == [[0, 1], [2], [3, 4]]
+    assert pa.concat_batches(batches)["html"].to_pylist() == pages
