@@ -43,7 +43,7 @@ def duck(tables):
 @pytest.fixture
 def split_everything(spark):
     """Make a few dozen rows count as a large table or a hot key."""
-    with sessions.overridden(spark, SPLIT_EVERYTHING):
+    with settings.overridden(spark, SPLIT_EVERYTHING):
         yield
 
 

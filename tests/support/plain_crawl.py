@@ -43,7 +43,9 @@ def _direct_path(path):
 
 def _tidy(url):
     url = re.sub("[ \t\n]", "", url)
-    return ("".join(url.split("www.")) if url[:4] == "www." else url).replace("https://", "http://")
+    if url.startswith("www."):
+        url = url.replace("www.", "")
+    return url.replace("https://", "http://")
 
 
 def _finish(url):

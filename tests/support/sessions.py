@@ -1,7 +1,5 @@
 """Session settings for tests."""
 
-from contextlib import contextmanager
-
 from linkloom.session import local_session
 
 
@@ -18,19 +16,3 @@ def small_session(extra=None):
             **(extra or {}),
         },
     )
-
-
-@contextmanager
-def overridden(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
