@@ -25,12 +25,16 @@ def with_previous(frame: DataFrame, key: list[str], order: Order, value: str) ->
     inherited = (
         ranged.groupBy("_range")
         .agg(F.max_by(offered, F.when(F.isnotnull(value), F.col("_row"))).alias("_last"))
-        .withColumn("_last", F.last("_last", True).over(Window.orderBy("_range").rowsBetween(*before)))
+        .withColumn(
+            "_last", F.last("_last", True).over(Window.orderBy("_range").rowsBetween(*before))
+        )
     )
     in_range = Window.partitionBy("_range").orderBy("_row").rowsBetween(*before)
     return (
         ranged.join(F.broadcast(inherited), "_range")
         .withColumn("_last", F.coalesce(F.last(offered, True).over(in_range), "_last"))
-        .withColumn("previous", F.when(F.col("_last.key") == F.struct(*key), F.col(f"_last.{value}")))
+        .withColumn(
+            "previous", F.when(F.col("_last.key") == F.struct(*key), F.col(f"_last.{value}"))
+        )
         .drop("_range", "_row", "_last")
     )

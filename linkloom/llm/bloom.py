@@ -26,7 +26,9 @@ class BloomFilter:
     def of(cls, hashes: DataFrame, column: str) -> Self:
         """Build the filter on the executors; at most ``MAX_CELLS`` rows are collected."""
         size = min(MAX_CELLS, 1 << (_CELLS_PER_HASH * hashes.count()).bit_length())
-        bits = (F.expr(f"shiftleft(1L, int(shiftright({column}, {at}) & 63))") for at in _BIT_FIELDS)
+        bits = (
+            F.expr(f"shiftleft(1L, int(shiftright({column}, {at}) & 63))") for at in _BIT_FIELDS
+        )
         filled = (
             hashes.groupBy(F.col(column).bitwiseAND(size - 1).alias("cell"))
             .agg(F.bit_or(reduce(lambda left, right: left.bitwiseOR(right), bits)).alias("bits"))

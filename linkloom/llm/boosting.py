@@ -52,7 +52,9 @@ class Tree:
         node = np.ones(len(rows), int)
         for width in 2 ** np.arange(options.depth):
             cells = (node - width) * _BINS + bins
-            sums = [[np.bincount(cell, part, width * _BINS) for cell in cells] for part in derivatives]
+            sums = [
+                [np.bincount(cell, part, width * _BINS) for cell in cells] for part in derivatives
+            ]
             left = np.reshape(sums, (2, len(bins), width, _BINS)).cumsum(axis=3)
             gains = (gain(left) + gain(left[..., -1:] - left)).transpose(1, 0, 2)
             best = np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS)
@@ -73,7 +75,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees that take Newton steps on the logistic loss (Friedman, 2001; Chen and Guestrin, 2016)."""
+    """Trees that take Newton steps on the logistic loss (Chen and Guestrin, KDD 2016)."""
 
     prior: float
     trees: list[Tree]

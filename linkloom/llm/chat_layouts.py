@@ -38,7 +38,9 @@ def _text_at(value: Column, path: str) -> Column:
 
 def turn(role: Column, text: Column) -> Column:
     """A canonical turn; a null role or text is empty."""
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(
+        F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text")
+    )
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,9 @@ class Field:
     def turns(self, record: Column) -> Column:
         """The turn as a list, which is empty for an optional field without text."""
         extra = (F.nullif(_text_at(record, path), F.lit("")) for path in self.extra)
-        only = F.array(turn(F.lit(self.role), F.concat_ws("\n\n", _text_at(record, self.path), *extra)))
+        only = F.array(
+            turn(F.lit(self.role), F.concat_ws("\n\n", _text_at(record, self.path), *extra))
+        )
         return F.filter(only, lambda one: one["text"] != "") if self.optional else only
 
 
@@ -104,7 +108,11 @@ LAYOUTS: dict[str, Layout] = {
         Messages("conversations", "from", ("value",), {"human": "user", "gpt": "assistant"}),
     ),
     "parts": (Messages("contents", "role", ("parts[].text",), {"model": "assistant"}),),
-    "instruction": (_SYSTEM, Field("user", "instruction", ("input",)), Field("assistant", "output")),
+    "instruction": (
+        _SYSTEM,
+        Field("user", "instruction", ("input",)),
+        Field("assistant", "output"),
+    ),
     "context": (Field("user", "instruction", ("context",)), Field("assistant", "response")),
     "completion": (_SYSTEM, Field("user", "prompt"), Field("assistant", "completion")),
     "question": (_SYSTEM, Field("user", "question"), Field("assistant", "answer")),
@@ -129,7 +137,9 @@ def _leaf_paths(value: Column, path: Column, depth: int) -> Column:
         lambda item: F.struct(F.concat_ws("", path, F.lit("[]")).alias("key"), item.alias("value")),
     )
     below = F.transform(
-        F.coalesce(fields, elements), lambda child: _leaf_paths(child["value"], child["key"], depth - 1)
+        F.coalesce(fields, elements), lambda child: _leaf_paths(
+            child["value"], child["key"], depth - 1
+        )
     )
     return F.coalesce(F.array_distinct(F.flatten(below)), F.array(path))
 
@@ -159,11 +169,15 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     shapes = _accepted_shapes(layouts)
     known = sorted(set().union(*shapes))
     depth = 2 + max(path.count(".") + path.count("[]") for path in known)
-    by_fingerprint = (F.lit(value) for paths in shapes for value in (fingerprint_of(paths), shapes[paths]))
+    by_fingerprint = (
+        F.lit(value) for paths in shapes for value in (fingerprint_of(paths), shapes[paths])
+    )
     names = F.create_map(*by_fingerprint)
 
     def recognized(record: Column) -> Column:
-        paths = F.array_intersect(_leaf_paths(record, F.lit(None).cast("string"), depth), F.lit(known))
+        paths = F.array_intersect(
+            _leaf_paths(record, F.lit(None).cast("string"), depth), F.lit(known)
+        )
         fingerprint = F.sha2(F.array_join(F.sort_array(paths), "\n"), 256)
         return F.struct(record.alias("record"), fingerprint.alias("fingerprint"))
 
@@ -173,7 +187,11 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
             F.when(layout == name, F.concat(*(part.turns(found["record"]) for part in parts)))
             for name, parts in layouts.items()
         )
-        return {"fingerprint": found["fingerprint"], "layout": layout, "turns": F.coalesce(*converted)}
+        return {
+            "fingerprint": found["fingerprint"],
+            "layout": layout,
+            "turns": F.coalesce(*converted),
+        }
 
     return frames.with_outputs(records, frames.let(F.try_parse_json("record"), recognized), outputs)
 

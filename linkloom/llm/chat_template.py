@@ -106,7 +106,9 @@ def _running_sums(numbers: Column) -> Column:
 
     def doubled(sums: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 2))), numbers, doubled)
 
@@ -119,7 +121,9 @@ def render(conversations: DataFrame, template: Template = INSTRUCTION_TEMPLATE)
     """
 
     def outputs(marked: Column) -> Columns:
-        pieces = F.transform(marked, lambda one: F.concat(one["opening"], one["body"], one["closing"]))
+        pieces = F.transform(
+            marked, lambda one: F.concat(one["opening"], one["body"], one["closing"])
+        )
 
         def span(one: Column, so_far: Column) -> Column:
             end = len(template.begin) + so_far - F.length(one["closing"])
@@ -142,7 +146,9 @@ def masked_texts(formatted: Column | str, spans: Column | str) -> Column:
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array, masks: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), masks.to_pylist())
-        pieces = [mask and [text[span["start"] : span["end"]] for span in mask] for text, mask in rows]
+        pieces = [
+            mask and [text[span["start"] : span["end"]] for span in mask] for text, mask in rows
+        ]
         return pa.array(pieces, pa.list_(texts.type))
 
     return cut(formatted, spans)

@@ -133,7 +133,9 @@ def _prefixes(
         .groupBy("token")
         .agg((F.sum("in_corpus").cast("double") * F.count("window")).alias("pairs"))
     )
-    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("pairs"), "token", "offset")
+    rarest_first = Window.partitionBy("window").orderBy(
+        F.asc_nulls_first("pairs"), "token", "offset"
+    )
     return materialize(
         lookup(members, rarity, "token")
         .withColumn("rank", F.row_number().over(rarest_first))
@@ -144,7 +146,9 @@ def _prefixes(
 
 def _join_benchmark(found: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
     """A many-to-many join: by broadcast if the benchmark side is small enough, else in tiles."""
-    return lookup(found, benchmark, key) if is_small(benchmark) else tiled_join(found, benchmark, key)
+    return lookup(found, benchmark, key) if is_small(benchmark) else tiled_join(
+        found, benchmark, key
+    )
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -154,7 +158,9 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     def is_shared(offset: Column) -> Column:
         in_excerpt = (start - F.col("excerpt_start") + offset).cast("int")
-        return F.slice("excerpt", in_excerpt, shingle_words) == F.slice("words", offset, shingle_words)
+        return F.slice("excerpt", in_excerpt, shingle_words) == F.slice(
+            "words", offset, shingle_words
+        )
 
     # The document must be long enough, and the shingle leave room for the window on both sides.
     fits = (start >= 0) & (start + length <= F.col("n_words"))

@@ -28,7 +28,9 @@ _NODES = "page long, back long, depth long, is_content boolean, features array<f
 def _align(texts: list[str], main_text: str) -> list[int]:
     """The runs of a page that make up its main text; long runs claim their place first."""
     target = f" {' '.join(main_text.split())} "
-    longest = max(range(len(texts)), key=lambda run: len(texts[run]) * (texts[run] in target), default=0)
+    longest = max(
+        range(len(texts)), key=lambda run: len(texts[run]) * (texts[run] in target), default=0
+    )
     runs, places = [-1, len(texts)], [(0, 1), (len(target) - 1, len(target))]
     for run in sorted(range(len(texts)), key=lambda run: (-len(texts[run]), abs(run - longest))):
         slot = bisect(runs, run)
@@ -66,7 +68,9 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_PAGES) -> TreeMode
     collected. Rows with a null in either column are ignored, and it is an error if none is left.
     """
     usable = labelled.select("html", "main_text").dropna().distinct()
-    sample = usable.withColumn("page", F.xxhash64("html", "main_text")).orderBy("page").limit(max_pages)
+    sample = usable.withColumn(
+        "page", F.xxhash64("html", "main_text")
+    ).orderBy("page").limit(max_pages)
     nodes = sample.mapInArrow(_label_nodes, _NODES).toArrow().sort_by("page")
     if not len(nodes):
         raise ValueError("An extractor needs at least one labelled page.")

@@ -95,7 +95,9 @@ def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     names = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
     parts = _NAME_PART.findall(_DESCRIBES_STATE.sub("", names))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return sum({_HINT_BIT.get(part.lower(), 0) for part in parts}), hash(values.get("class", "")), is_hidden
+    return sum(
+        {_HINT_BIT.get(part.lower(), 0) for part in parts}
+    ), hash(values.get("class", "")), is_hidden
 
 
 class _PageReader:

@@ -162,7 +162,9 @@ def _without_lines(lines: Column, numbers: Column) -> Column:
 
 
 def _cleaned(found: Column) -> Column:
-    cleaned = frames.let(F.split("text", "\n"), lambda lines: _without_lines(lines, found["repeated"]))
+    cleaned = frames.let(
+        F.split("text", "\n"), lambda lines: _without_lines(lines, found["repeated"])
+    )
     return F.when(found.isNull(), F.col("text")).otherwise(cleaned)
 
 

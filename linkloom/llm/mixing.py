@@ -26,7 +26,9 @@ def word_count(text: Column | str = "text") -> Column:
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``source, weight``: the sources by code point, null last, take ``pattern`` over and over."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
-    weight = F.lit([float(weight) for weight in pattern])[(F.col("place") % len(pattern)).cast("int")]
+    weight = F.lit(
+        [float(weight) for weight in pattern]
+    )[(F.col("place") % len(pattern)).cast("int")]
     return sources.select("source", weight.alias("weight"))
 
 

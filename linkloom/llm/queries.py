@@ -53,7 +53,9 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text without the lines that an earlier line equals up to one edit."""
     cleaned = dedup_lines(_texts(spark, tables))
-    return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed"))
+    return cleaned.select(
+        "doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed")
+    )
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,8 +29,6 @@ from linkloom.llm.toxicity_features import (
     features,
     shorter_stems,
 )
-from linkloom.operators.ordering import top_rows_per_group
-from linkloom.operators.skew import lookup
 from linkloom.scratch import materialize, scope
 
 THRESHOLD = 0.3
@@ -100,18 +98,22 @@ def _by_fold(batches: Batches) -> Batches:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """For each fold, label and term: the ``texts`` that have it, and its different ``forms`` in each."""
+    """For each fold, label and term: the ``texts`` that have it, and its ``forms`` in them."""
     for examples in _by_fold(batches):
         texts = Texts(examples["text"])
         words, found = texts.words, []
         text_of_word = np.repeat(np.arange(len(examples), dtype=np.uint64), words.counts)
         forms = np.unique(words.hashes + text_of_word, return_index=True)[1]
         for terms in texts.terms():
-            distinct, number, counts = np.unique(terms[forms], return_inverse=True, return_counts=True)
+            distinct, number, counts = np.unique(
+                terms[forms], return_inverse=True, return_counts=True
+            )
             pairs = np.sort(number * len(examples) + text_of_word[forms].view(np.int64))
             in_texts = np.bincount(pairs[arrays.run_heads(pairs)] // len(examples))
             kind = examples.select(["fold", "toxic"]).take(np.zeros(len(distinct), int))
-            found.append(arrays.extended(kind, term=distinct.view(np.int64), texts=in_texts, forms=counts))
+            found.append(
+                arrays.extended(kind, term=distinct.view(np.int64), texts=in_texts, forms=counts)
+            )
         yield pa.concat_batches(found)
 
 
@@ -212,7 +214,9 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return score(F.make_valid_utf8("text"))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add each document's calibrated ``score``, and ``predicted``: 1 from ``threshold`` up, or 0.
 
     The score depends on the whole ``text``, however long, and on nothing else, so repeated texts

@@ -117,11 +117,11 @@ class Texts:
         triples = np.flatnonzero(repeats[1:] & repeats[:-1])
         single = self.words.lengths == 1
         spaced_out = np.flatnonzero(single[2:] & single[1:-1] & single[:-2])
-        spaced_out = spaced_out[self.words.text_of(spaced_out) == self.words.text_of(spaced_out + 2)]
+        in_one_text = self.words.text_of(spaced_out) == self.words.text_of(spaced_out + 2)
         disguises = (
             np.diff(np.searchsorted(self._disguises, self._starts)),
             np.diff(np.searchsorted(triples[_IS_LETTER[self._bytes[triples]]], self._starts)),
-            self.per_text(spaced_out),
+            self.per_text(spaced_out[in_one_text]),
         )
         return [
             *(count / np.maximum(sizes, 1) for count in counted),

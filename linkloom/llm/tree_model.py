@@ -64,8 +64,12 @@ def _minimize(objective: Callable, point: np.ndarray, iterations: int) -> np.nda
         if history:
             direction = direction * np.vdot(*history[-1]) / np.vdot(history[-1][1], history[-1][1])
         for (step, change), share in zip(history, reversed(shares)):
-            direction = direction + step * (share - np.vdot(change, direction) / np.vdot(step, change))
-        while (trial := objective(point + direction))[0] > value + 1e-4 * np.vdot(gradient, direction):
+            direction = direction + step * (
+                share - np.vdot(change, direction) / np.vdot(step, change)
+            )
+        while (
+            trial := objective(point + direction)
+        )[0] > value + 1e-4 * np.vdot(gradient, direction):
             direction = direction / 4
         if value - trial[0] <= 1e-7 * abs(value):
             break
@@ -76,12 +80,14 @@ def _minimize(objective: Callable, point: np.ndarray, iterations: int) -> np.nda
 
 @dataclass(frozen=True)
 class TreeModel:
-    """For each feature, its ``weights`` in a node's own potential and in its two parent-child ones."""
+    """Each feature's ``weights`` in a node's own potential and in its two parent-child ones."""
 
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, trees: Trees, labels: np.ndarray, penalty: float = 1.0, iterations: int = 100) -> Self:
+    def fit(
+        cls, trees: Trees, labels: np.ndarray, penalty: float = 1.0, iterations: int = 100
+    ) -> Self:
         """Maximize the likelihood of the boolean ``labels``, less an L2 ``penalty``."""
         above = np.append(labels, True)[trees.parent]
         events = np.column_stack([labels, labels & ~above, ~labels & above])

@@ -29,7 +29,9 @@ _RULE = ["pattern", "list_name"]
 _ALWAYS, _NEVER = -(2**63), 2**63 - 1
 
 # Scheme, user, port, query and fragment are ignored; the groups are the host and the path.
-_HOST_AND_PATH = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#\s]*)[^/?#]*([^?#]*)"
+_HOST_AND_PATH = (
+    r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#\s]*)[^/?#]*([^?#]*)"
+)
 
 
 def _parts(address: Column) -> Columns:
@@ -65,7 +67,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             _pattern(**_parts(F.col("pattern"))).alias("pattern"),
             F.coalesce("list_name", F.lit("")).alias("list_name"),
             _micros("effective_at", _ALWAYS).alias("start"),
-            F.struct(strictness.alias("rank"), _micros("expires_at", _NEVER).alias("end")).alias("entry"),
+            F.struct(
+                strictness.alias("rank"), _micros("expires_at", _NEVER).alias("end")
+            ).alias("entry"),
         )
         .where("entry.rank > 0 AND pattern RLIKE '^[^/]'")
         .groupBy(*_RULE, "start")
@@ -121,7 +125,9 @@ def _deciding_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
     starts = intervals.select(
         *_RULE,
         _micros("valid_from", _ALWAYS).alias("moment"),
-        F.struct("action", "valid_from", _micros("valid_to", _NEVER).alias("end")).alias("interval"),
+        F.struct(
+            "action", "valid_from", _micros("valid_to", _NEVER).alias("end")
+        ).alias("interval"),
     )
     probes = _matching_rules(materialize(captures.distinct()), intervals)
     # A start has no address, and so comes before the captures of the same moment.

@@ -91,7 +91,9 @@ def substring_dedup(docs, window):
 def shingles(text, length=5):
     """The set of a text's word shingles."""
     words = tuple(re.findall(r"[^\x20\x09-\x0D]+", _lower_ascii(text)))
-    return {words[at : at + length] for at in range(max(len(words) - length + 1, 1) if words else 0)}
+    return {
+        words[at : at + length] for at in range(max(len(words) - length + 1, 1) if words else 0)
+    }
 
 
 def similar_pairs(docs, percent=75):

@@ -54,7 +54,9 @@ def test_each_layout_is_recognized_by_its_paths(table):
     records = [*enumerate(json.dumps(case[0]) for case in cases), (-1, None), (-2, "{broken")]
     expected = [(at, layout, as_turns(turns)) for at, (_, layout, turns) in enumerate(cases)]
     found = canonical_turns(table(records, RECORDS))
-    assert_rows(found.select("id", "layout", "turns"), [*expected, (-1, None, None), (-2, None, None)])
+    assert_rows(
+        found.select("id", "layout", "turns"), [*expected, (-1, None, None), (-2, None, None)]
+    )
     assert found.where("id = 0").first().fingerprint == fingerprint_of(["prompt", "completion"])
 
 
@@ -81,7 +83,9 @@ def test_hostile_texts_survive_the_round_trip(table, template):
         return "".join(chance.choices(pieces, k=chance.randint(0, 6)))
 
     def turns(count):
-        return [(chance.choice(["system", "user", "assistant", text()]), text()) for _ in range(count)]
+        return [
+            (chance.choice(["system", "user", "assistant", text()]), text()) for _ in range(count)
+        ]
 
     chats = [turns(chance.randint(1, 9)) for _ in range(300)]
     chats += [turns(20_000), [("assistant", "long \\ " * 300_000)]]
@@ -96,6 +100,8 @@ def test_hostile_texts_survive_the_round_trip(table, template):
 
 def test_rows_are_gathered_in_turn_order(table):
     said = [(1, 2, "b", "y"), (1, None, "z", None), (1, 2, "a", "x"), *[(1, -1, None, "w")] * 2]
-    found = gather_turns(table([*said, (None, 0, "u", "v")], "conv_id int, turn int, role string, text string"))
+    found = gather_turns(
+        table([*said, (None, 0, "u", "v")], "conv_id int, turn int, role string, text string")
+    )
     ordered = [("", "w"), ("", "w"), ("a", "x"), ("b", "y"), ("z", "")]
     assert_rows(found, [(1, as_turns(ordered)), (None, as_turns([("u", "v")]))])

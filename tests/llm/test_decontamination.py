@@ -14,7 +14,9 @@ ITEMS = "item_id bigint, text string"
 
 
 def marks(docs, items, matching=Matching()):
-    return mark_contamination(docs, items, matching).select("doc_id", "n_words", "n_hit", "item_ids")
+    return mark_contamination(docs, items, matching).select(
+        "doc_id", "n_words", "n_hit", "item_ids"
+    )
 
 
 def test_the_report_equals_brute_force(spark, corpus, stored):

@@ -22,7 +22,9 @@ def labelled_page(seed):
     chance = random.Random(seed)
 
     def text(most):
-        return " ".join(chance.choices(["lorem", "ipsum", "dolor", "sit"], k=chance.randint(1, most)))
+        return " ".join(
+            chance.choices(["lorem", "ipsum", "dolor", "sit"], k=chance.randint(1, most))
+        )
 
     def part(tag, name, inner):
         forms = f"<{tag}>{inner}</{tag}>", f"<div class={name}>{inner}</div>"
@@ -47,7 +49,9 @@ def model(spark):
 
 
 def test_held_out_pages_are_extracted_exactly(table, model):
-    found = extract_main_text(table([labelled_page(seed) for seed in range(500, 700)], LABELLED), model)
+    found = extract_main_text(
+        table([labelled_page(seed) for seed in range(500, 700)], LABELLED), model
+    )
     assert np.mean([wanted == text for _, wanted, text in rows(found)]) >= 0.98
 
 

@@ -41,8 +41,20 @@ def test_crowded_neighbourhoods_and_a_hot_line(documents, split_everything, max_
 
 def test_odd_rows(documents, words):
     long = " ".join(words(30_000))
-    docs = [(1, None), (2, ""), (3, "\n \n \n"), (4, f"{long}\nsame"), (5, f"{long[:9]}{long[10:]}\nown")]
-    docs += [(6, "twice\ntwice"), (6, "twice\ntwice"), (None, "same\nlast"), (7, "tie\na"), (7, "tie\nb")]
+    docs = [
+        (1, None),
+        (2, ""),
+        (3, "\n \n \n"),
+        (4, f"{long}\nsame"),
+        (5, f"{long[:9]}{long[10:]}\nown"),
+    ]
+    docs += [
+        (6, "twice\ntwice"),
+        (6, "twice\ntwice"),
+        (None, "same\nlast"),
+        (7, "tie\na"),
+        (7, "tie\nb"),
+    ]
     found = rows(dedup_lines(documents(docs)))
     assert sorted(len(removed) for doc_id, _, removed in found if doc_id == 7) == [0, 1]
     assert sorted((row for row in found if row[0] != 7), key=str) == [

@@ -15,7 +15,7 @@ DOCS, WEIGHTS = "doc_id bigint, text string, source string", "source string, wei
 
 
 def reshared(sizes):
-    """The targets for weights 5, 2, 1, found by capping and sharing again until none is too high."""
+    """The targets for weights 5, 2, 1, by capping and sharing again until none is too high."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = dict(zip(names, cycle((5, 2, 1)))), {}
     while True:
@@ -33,7 +33,9 @@ def test_the_report_has_the_right_sizes_targets_and_copies(spark, corpus, stored
     for _, text, source in docs:
         sizes[source] += len(text.encode().split())
     targets, found = reshared(sizes), queries.source_mix(spark, corpus)
-    expected = [(at, len(text.encode().split()), sizes[name], targets[name]) for at, text, name in docs]
+    expected = [
+        (at, len(text.encode().split()), sizes[name], targets[name]) for at, text, name in docs
+    ]
     assert_rows(found.select("doc_id", "size", "source_size", "target"), expected)
     for row in found.collect():
         rate = row.target / row.source_size
@@ -52,7 +54,9 @@ def test_targets_of_many_sources_that_reach_their_limit_one_after_another(
 
 def test_a_mix_comes_near_its_targets_however_the_rows_are_partitioned(spark, table):
     docs = spark.range(30_000).selectExpr(
-        "id AS doc_id", "repeat('a ', 1 + id % 7) AS text", "if(id % 4 = 0, 'rare', 'hot') AS source"
+        "id AS doc_id",
+        "repeat('a ', 1 + id % 7) AS text",
+        "if(id % 4 = 0, 'rare', 'hot') AS source",
     )
     weights = table([("rare", 3.0), ("hot", 2.0)], WEIGHTS)
     mixed, again = (mixing.mix_sources(rows, weights) for rows in (docs, docs.repartition(7)))

@@ -34,7 +34,9 @@ def test_chains_stars_boilerplate_and_pairs_at_the_threshold(documents, words, s
         whole = words(44)
         texts += [whole, whole[:shared]]
     docs = numbered(texts)
-    assert_rows(mark_near_duplicates(documents(docs)).drop("text"), brute_force.near_duplicates(docs))
+    assert_rows(
+        mark_near_duplicates(documents(docs)).drop("text"), brute_force.near_duplicates(docs)
+    )
 
 
 def test_tiny_leaves_lose_no_link_in_a_family_near_the_threshold(documents, words):
@@ -55,10 +57,28 @@ def test_neither_a_large_group_nor_shared_boilerplate_makes_pairs(table, words):
 
 def test_odd_rows(documents, words):
     long = words(70_000)
-    docs = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (None, "two words")]
+    docs = [
+        (1, None),
+        (2, ""),
+        (3, " \n"),
+        (4, "Two words"),
+        (5, "two\tWORDS"),
+        (None, "two words"),
+    ]
     docs += [(6, "words two"), (7, "again"), (7, "again"), (7, "other"), (None, "alone")]
     docs += [(9, " ".join(long)), (8, " ".join(long[15_000:])), (10, " ".join(long[:50_000]))]
-    expected = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False)]
-    expected += [(None, 1, 4, False), (6, 1, 6, True), *[(7, 1, 7, True)] * 3, (None, 1, None, True)]
+    expected = [
+        (1, 0, 1, True),
+        (2, 0, 2, True),
+        (3, 0, 3, True),
+        (4, 1, 4, True),
+        (5, 1, 4, False),
+    ]
+    expected += [
+        (None, 1, 4, False),
+        (6, 1, 6, True),
+        *[(7, 1, 7, True)] * 3,
+        (None, 1, None, True),
+    ]
     expected += [(9, 69_996, 8, False), (8, 54_996, 8, True), (10, 49_996, 10, True)]
     assert_rows(mark_near_duplicates(documents(docs)).drop("text"), expected)

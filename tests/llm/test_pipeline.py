@@ -23,8 +23,12 @@ def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, stor
 
     monkeypatch.setattr(corpus_pipeline, "materialize", recording)
     mixed = corpus_pipeline.run(spark, corpus)
-    assert all(docs.dtypes == read_table(spark, corpus, "documents").dtypes for docs in written[:-1])
-    civil, trimmed, distinct, clean = (sorted(rows(docs["doc_id", "text"])) for docs in written[:-1])
+    assert all(
+        docs.dtypes == read_table(spark, corpus, "documents").dtypes for docs in written[:-1]
+    )
+    civil, trimmed, distinct, clean = (
+        sorted(rows(docs["doc_id", "text"])) for docs in written[:-1]
+    )
 
     def where(docs, flags):
         passing = {doc_id for doc_id, passes in flags if passes}
@@ -53,10 +57,14 @@ def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, stor
     ],
 )
 def test_odd_rows_and_clashing_columns(spark, corpus, stored, table, words, stage, survivors):
-    long, passage = " ".join(f"zq{word}" for word in words(60_000)), stored("benchmark", "text")[0][0]
+    long, passage = " ".join(
+        f"zq{word}" for word in words(60_000)
+    ), stored("benchmark", "text")[0][0]
     texts = [(None, "no id"), (1, None), (2, ""), (3, "again"), (3, "again"), (4, "again")]
     texts += [(5, long), (6, f"{long} {passage}")]
-    extra = {name: F.lit(name) for name in ("score", "kept", "n_hit", "removed_lines", "doc", "rate")}
+    extra = {
+        name: F.lit(name) for name in ("score", "kept", "n_hit", "removed_lines", "doc", "rate")
+    }
     docs = table([(*row, None, None, None) for row in texts], DOCUMENTS).withColumns(extra)
     found = STAGES[stage](spark, docs, corpus)
     assert found.columns[: None if stage != "source_mix" else len(docs.columns)] == docs.columns

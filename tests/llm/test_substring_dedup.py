@@ -25,7 +25,9 @@ def test_buckets_order_the_suffixes_by_their_first_bytes(text, depth):
 
 def test_the_report_equals_brute_force(spark, corpus, stored):
     expected = []
-    for doc_id, spans, kept in brute_force.substring_dedup(stored("documents", "doc_id", "text"), 400):
+    for doc_id, spans, kept in brute_force.substring_dedup(
+        stored("documents", "doc_id", "text"), 400
+    ):
         removed = sum(span["end"] - span["start"] for span in spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
@@ -36,7 +38,13 @@ def test_odd_rows(documents, words):
     ascii_text = "".join(words(200)).encode("ascii", "ignore").decode()
     just, almost, long = ascii_text[:400], ascii_text[400:799], " ".join(words(15_000))
     docs = [(1, None), (2, ""), (3, "short"), (3, "short"), (4, f"é{just}é"), (None, f"©{just}è")]
-    docs += [(5, f"<{almost}>"), (6, f"({almost})"), (7, "a" * 400), (8, "b" * 401), (9, "xyz" * 30_000)]
+    docs += [
+        (5, f"<{almost}>"),
+        (6, f"({almost})"),
+        (7, "a" * 400),
+        (8, "b" * 401),
+        (9, "xyz" * 30_000),
+    ]
     docs += [(10, long), (10, long[29_000:33_000]), *[(11, ascii_text[800:1250])] * 2]
     found = dedup_substrings(documents(docs)).drop("text")
     assert_rows(found, brute_force.substring_dedup(docs, 400))
@@ -50,6 +58,8 @@ def test_a_hot_passage_among_chance_repeats(documents, split_everything, window,
         return "".join(chance.choices("ab", k=chance.randint(0, longest)))
 
     passage = "".join(chance.choices("cdefgh", k=window - 3))
-    docs = [(doc_id, noise(60) + passage * chance.randint(0, 2) + noise(60)) for doc_id in range(90)]
+    docs = [
+        (doc_id, noise(60) + passage * chance.randint(0, 2) + noise(60)) for doc_id in range(90)
+    ]
     found = dedup_substrings(documents(docs), window, bucket_bytes).drop("text")
     assert_rows(found, brute_force.substring_dedup(docs, window))

@@ -46,7 +46,9 @@ def test_odd_rows_and_an_unseen_form_of_a_learned_word(documents, table, words):
     long = " ".join(words(80_000))
     asked = [(1, None), (2, ""), (3, long), (4, f"{long} groblz"), *[(None, "a GR0BLY one")] * 2]
     scored = score_toxicity(documents(asked), pickle.loads(pickle.dumps(model)))
-    assert_rows(scored.select("doc_id", "predicted"), [(1, 0), (2, 0), (3, 0), (4, 1), *[(None, 1)] * 2])
+    assert_rows(
+        scored.select("doc_id", "predicted"), [(1, 0), (2, 0), (3, 0), (4, 1), *[(None, 1)] * 2]
+    )
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 1)], 1.0)])
@@ -58,7 +60,9 @@ def test_too_few_labels_give_a_constant(documents, table, labels, score):
 
 def test_features_see_aim_shouting_and_disguise():
     texts = pa.array(["YOU utter 1d!ot!", "An idiot.", "you", "i d i o t loooser", None])
-    found = dict(zip(FEATURE_NAMES, features(texts, Lexicon.of_words("utter")).T.tolist(), strict=True))
+    found = dict(
+        zip(FEATURE_NAMES, features(texts, Lexicon.of_words("utter")).T.tolist(), strict=True)
+    )
     assert found["insults"] == [1, 1, 0, 0, 0]
     assert found["top_weight"] == found["second_person_closeness"] == [1, 0, 0, 0, 0]
     assert found["aimed_hits"] == [2, 0, 0, 0, 0]
@@ -78,4 +82,6 @@ def test_trees_learn_an_interaction_that_no_single_feature_shows():
 
 def test_calibration_pools_the_margins_that_are_out_of_order():
     curve = Calibration.fit(np.array([1.0, 2, 3, 3, 4, 5]), np.array([0, 1, 0, 0, 1, 1]))
-    assert curve(np.array([0, 1, 2, 3, 3.5, 4, 9])) == pytest.approx([0, 0, 1 / 3, 1 / 3, 2 / 3, 1, 1])
+    assert curve(np.array([0, 1, 2, 3, 3.5, 4, 9])) == pytest.approx(
+        [0, 0, 1 / 3, 1 / 3, 2 / 3, 1, 1]
+    )

@@ -8,7 +8,9 @@ from linkloom.settings import overridden
 from tests.support.compare import assert_rows
 
 CAPTURES = "url string, fetched_at timestamp"
-ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+)
 
 
 def day(number):
@@ -19,11 +21,22 @@ def verdict(url, moment, entries):
     """Replay the whole log up to one capture."""
     host, *path = url.removeprefix("http://").split("/")
     state = {}
-    for name, pattern, action, start, end in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4])):
+    for name, pattern, action, start, end in sorted(
+        entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4])
+    ):
         domain, *folders = pattern.split("/")
-        if start <= moment and f".{host}".endswith(f".{domain}") and path[: len(folders)] == folders:
+        if start <= moment and f".{host}".endswith(
+            f".{domain}"
+        ) and path[: len(folders)] == folders:
             in_force = action != "remove" and moment < end
-            state[name, pattern] = in_force and (domain.count("."), len(folders), action, pattern, name, start)
+            state[name, pattern] = in_force and (
+                domain.count("."),
+                len(folders),
+                action,
+                pattern,
+                name,
+                start,
+            )
     *_, action, pattern, name, start = max(filter(None, state.values()), default=[None] * 4)
     return url, moment, action == "block", name, pattern, start
 
@@ -33,7 +46,9 @@ def test_a_busy_log_and_a_hot_host_equal_a_replay(spark, table, split_everything
     hosts = ["hot.example"] * 4 + ["a.hot.example", "shot.example", "b.example", "example"]
 
     def address():
-        return "/".join([chance.choice(hosts), *chance.choices(["x", "xy"], k=chance.randint(0, 2))])
+        return "/".join(
+            [chance.choice(hosts), *chance.choices(["x", "xy"], k=chance.randint(0, 2))]
+        )
 
     def entry(start):
         dates = day(start), day(start + chance.randint(0, 15))
@@ -69,7 +84,10 @@ def test_entries_become_intervals(table):
 
 
 def test_odd_captures(table):
-    entries = [("bad", "a.example/bet", "block", day(1), None), ("old", "b.example", "block", None, day(9))]
+    entries = [
+        ("bad", "a.example/bet", "block", day(1), None),
+        ("old", "b.example", "block", None, day(9)),
+    ]
     expected = [
         *[("HTTPS://user:x@WWW.A.Example.:8080/ok/../%42et/?q#f", day(1), True)] * 2,
         ("a.example/bet/" + "x/" * 100_000, day(2), True),
