@@ -175,7 +175,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 @self_contained
 def _contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``n_words, n_hit, item_ids`` under the key of every row."""
+    """``n_words, n_hit, item_ids`` for each document key."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
     windows, totals = materialize_with_totals(
         items.toDF("item_id", "text")
@@ -202,8 +202,8 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    hits = materialize(hit_words.join(hit_items, list(DOCUMENT_KEY)))
-    return lookup(probed.drop("probes"), hits, DOCUMENT_KEY, "left")
+    hits = hit_words.join(hit_items, list(DOCUMENT_KEY))
+    return probed.drop("probes").distinct().join(hits, list(DOCUMENT_KEY), "left")
 
 
 def mark_contamination(
@@ -219,10 +219,9 @@ def mark_contamination(
     leaves every document clean. Texts of any length are read whole. Repeated rows get the same
     result, repeated items count once, and a null ``item_id`` is listed as the empty string.
     """
-    per_row = _contamination(docs, benchmark, matching)
     return frames.attach(
         docs,
-        per_row.distinct(),
+        _contamination(docs, benchmark, matching),
         frames.document_key(),
         lambda found: {
             "n_words": found["n_words"],
@@ -230,7 +229,6 @@ def mark_contamination(
             "item_ids": F.coalesce(found["item_ids"], F.array()),
             "contaminated": found["n_hit"].isNotNull(),
         },
-        keys_from=per_row,
     )
 
 
@@ -238,7 +236,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``mark_contamination`` finds clean."""
-    per_row = _contamination(docs, benchmark, matching)
-    contaminated = materialize(per_row.where("n_hit > 0").select(*DOCUMENT_KEY).distinct())
-    key = frames.document_key()
-    return frames.attach(docs, contaminated, key, lambda _: {}, keys_from=per_row, keep=F.isnull)
+    found = _contamination(docs, benchmark, matching)
+    contaminated = materialize(found.where("n_hit > 0").select(*DOCUMENT_KEY))
+    return frames.attach(docs, contaminated, frames.document_key(), lambda _: {}, keep=F.isnull)

@@ -61,7 +61,6 @@ def attach(
     key: Columns,
     outputs: Callable[[Column], Columns],
     *,
-    keys_from: DataFrame | None = None,
     keep: Callable[[Column], Column] = lambda found: F.lit(True),
 ) -> DataFrame:
     """Add columns to the caller's ``rows``, whatever names these already use.
@@ -69,16 +68,15 @@ def attach(
     Args:
         results: at most one row for each value of the key.
         key: the key columns of ``results``, each with the expression that gives it for ``rows``.
+            Hot keys are looked for in the first, so that should be the cheapest.
         outputs: makes the new columns from the matching result, a struct that may be null.
-        keys_from: a narrow table with the key of every row, in which to look for hot keys.
         keep: decides from the matching result whether a row stays.
     """
     spare = unused_name(rows)
     renamed = {f"{spare}_{name}": F.col(name) for name in key}
     packed = results.select(*named(renamed), F.struct("*").alias(spare))
     keyed = rows.withColumns(dict(zip(renamed, key.values())))
-    keys = None if keys_from is None else keys_from.select(*named(renamed))
-    joined = lookup(keyed, packed, list(renamed), "left", keys_from=keys)
+    joined = lookup(keyed, packed, list(renamed), "left", screen_by=next(iter(renamed)))
     return joined.where(keep(F.col(spare))).withColumns(outputs(F.col(spare))).drop(spare, *renamed)
 
 
