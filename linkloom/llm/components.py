@@ -44,7 +44,9 @@ def component_labels(links: DataFrame) -> DataFrame:
     merges = []
     while True:
         label_batches = partial(_label_each_batch, seed=len(merges))
-        local = links.select("src", "dst").mapInArrow(label_batches, "vertex_id long, label long")
+        # The order makes a task that is run again cut the same batches and give the same labels.
+        ordered = links.select("src", "dst").sortWithinPartitions("dst", "src")
+        local = ordered.mapInArrow(label_batches, "vertex_id long, label long")
         seen, totals = materialize_with_totals(
             local.groupBy("vertex_id").agg(F.collect_set("label").alias("labels")),
             undecided=F.count_if(F.size("labels") > 1),
