@@ -164,7 +164,8 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     A role or text that is null is empty. A record that is null, is no JSON, or has a shape that no
     layout accepts stays in the table with a null ``layout`` and null ``turns``; count such rows by
     ``fingerprint`` to see what is missing. Repeated rows are converted alike, and an empty table
-    stays empty.
+    stays empty. Spark reads no JSON string of over 20 million characters and no record of over
+    128 MB; such a record has no layout either.
     """
     shapes = _accepted_shapes(layouts)
     known = sorted(set().union(*shapes))
@@ -200,7 +201,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     """``conv_id, turns`` from a table with a row of ``conv_id, turn, role, text`` for each turn.
 
     Turns are ordered by number, null last, and then by role and text; repeated rows are repeated
-    turns. Rows without a ``conv_id`` form one conversation.
+    turns. Rows without a ``conv_id`` form one conversation. A conversation becomes one training
+    text, so it has to fit in one row.
     """
     entry = F.struct(F.isnull("turn"), "turn", turn(F.col("role"), F.col("text")).alias("said"))
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["said"].alias("turns"))

@@ -161,7 +161,7 @@ def format_chats(
 ) -> DataFrame:
     """``canonical_turns`` and then ``render``: from each JSON ``record`` to its training text.
 
-    Null roles and texts are empty, and an empty text is a turn like any other. Texts of any length
+    Null roles and texts are empty, and an empty text is a turn like any other. Long texts
     are rendered whole. A record that has no layout stays, with a null ``formatted``. Repeated rows
     are formatted alike, and an empty table stays empty.
     """
