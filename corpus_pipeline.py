@@ -5,6 +5,8 @@ the last returns every document once for each time that the mix takes it. ``sf_d
 with the Parquet tables ``documents``, ``labels`` and ``benchmark``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from linkloom.llm.near_dedup import drop_near_duplicates
 from linkloom.llm.queries import SOURCE_WEIGHTS, toxicity_model
 from linkloom.llm.tables import read_table
 from linkloom.llm.toxicity import drop_toxic
-from linkloom.scratch import materialize
+from linkloom.scratch import materialize, scope
+from linkloom.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder to write the mix to; it must not exist yet")
+    options, spark = parser.parse_args(), get_session()
+    with scope(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
