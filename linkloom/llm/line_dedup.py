@@ -103,7 +103,7 @@ def _lines_with_shared_half(texts: DataFrame, lines: DataFrame) -> DataFrame:
     )
     picked = F.transform("wanted", lambda one: one.withField("line", F.col("all")[one["line_no"]]))
     return materialize(
-        lookup(texts, wanted, DOCUMENT_KEY, keys_from=lines)
+        lookup(texts, wanted, DOCUMENT_KEY, screen_by="doc")
         .withColumn("all", F.explode(F.array(F.split("text", "\n"))))
         .select(*DOCUMENT_KEY, F.inline(picked))
         .distinct()

@@ -185,7 +185,7 @@ def _plausible(
 
 
 def _link_nodes(
-    nodes: DataFrame, docs: DataFrame, signed: DataFrame, similarity: Similarity, forest: Forest
+    nodes: DataFrame, docs: DataFrame, similarity: Similarity, forest: Forest
 ) -> DataFrame:
     """``node, label`` for the nodes that are linked to any other."""
     entries = _shared_roots(nodes)
@@ -196,7 +196,7 @@ def _link_nodes(
         )
     )
     texts = materialize(
-        lookup(docs, accompanied, DOCUMENT_KEY, keys_from=signed).select("node", "text").distinct()
+        lookup(docs, accompanied, DOCUMENT_KEY, screen_by="doc").select("node", "text").distinct()
     )
 
     def links_among(pairs: DataFrame) -> DataFrame:
@@ -222,7 +222,7 @@ def _groups(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
         texts.mapInArrow(partial(_sign, similarity=similarity, forest=forest), _SIGNED)
     )
     nodes = _distinct_sets(signed)
-    led = with_leaders(nodes, _link_nodes(nodes, texts, signed, similarity, forest))
+    led = with_leaders(nodes, _link_nodes(nodes, texts, similarity, forest))
     docs = signed.groupBy(*DOCUMENT_KEY, "n_shingles", "fingerprint").agg(F.count("*").alias("rows"))
     return (
         lookup(docs, led.select("fingerprint", "leader"), "fingerprint", "left", keys_from=signed)

@@ -154,12 +154,12 @@ def _as_spans(segments: DataFrame) -> DataFrame:
     return segments.select(*DOCUMENT_KEY, start.alias("start"), (start + F.col("length")).alias("end"))
 
 
-def _fetch(pieces: DataFrame, wanted: DataFrame, keys_from: DataFrame) -> DataFrame:
+def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the ``wanted`` segments out of their pieces; each becomes a piece of its own."""
     cuts = F.collect_list(F.struct("start", "length", "bucket", "is_crowded")).alias("cuts")
     per_piece = materialize(wanted.groupBy(*_PIECE).agg(cuts))
     return (
-        lookup(pieces.select(*_PIECE, "bytes"), per_piece, _PIECE, keys_from=keys_from)
+        lookup(pieces.select(*_PIECE, "bytes"), per_piece, _PIECE, screen_by="doc")
         .select(*_PIECE, "bytes", F.inline("cuts"))
         .withColumn("bytes", F.substr("bytes", F.col("start") + 1, "length"))
         .selectExpr(*DOCUMENT_KEY, "offset + start AS offset", "bytes", "bucket", "is_crowded")
@@ -179,7 +179,7 @@ def _refine(
         mixed.groupBy("bucket").agg((F.sum("length") > bucket_bytes).alias("is_crowded")),
         crowded=F.count_if("is_crowded"),
     )
-    fetched = _fetch(pieces, lookup(mixed, loads, "bucket"), keys_from=segments)
+    fetched = _fetch(pieces, lookup(mixed, loads, "bucket"))
     # Repeated rows yield each of their segments several times.
     fetched = materialize(fetched.distinct())
     sortable = fetched.where("NOT is_crowded").repartition("bucket").sortWithinPartitions("bucket")
