@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.llm import frames
 from linkloom.llm.components import component_labels, with_leaders
 from linkloom.llm.frames import LAST_ID, Columns, named, self_contained
-from linkloom.llm.neighbour_graph import Descent, close_links
+from linkloom.llm.neighbor_graph import Descent, close_links
 from linkloom.operators.graph import both_ways
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import lookup

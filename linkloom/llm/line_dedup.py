@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line exactly or with one edit, in DataFrame functions only.
 
 Two lines are one edit apart if and only if they have a *variant* in common: the text on either
-side of a gap, where the gap deletes one character of the line or none (the deletion neighbourhood
+side of a gap, where the gap deletes one character of the line or none (the deletion neighborhood
 of Bocek, Hunt and Stiller, 2007). The lines with one variant are all within an edit of each other,
 so each is compared only with the earliest of them, and no group is expanded into pairs.
 
@@ -92,7 +92,7 @@ def _hashed_lines(texts: DataFrame, is_near: Column) -> DataFrame:
 
 
 def _lines_with_shared_half(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``line`` at each place that may have a neighbour, and which of its ``halves`` to open."""
+    """The ``line`` at each place that may have a neighbor, and which of its ``halves`` to open."""
     halves = lines.where("NOT is_later").select(*_PLACE, F.posexplode("keys").alias("half", "key"))
     wanted = materialize(
         _with_shared_key(halves)

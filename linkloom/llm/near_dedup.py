@@ -6,7 +6,7 @@ together. Candidates never leave a *root*, the nodes that share the least useful
 
 1. Each node is compared with the most central node in any of its roots. That gathers a group of
    any size with one comparison per member.
-2. Each node is compared with its neighbours in every sorted order: with all that share the
+2. Each node is compared with its neighbors in every sorted order: with all that share the
    shortest prefix that few enough nodes have, and always with the next one.
 3. Where a root is too crowded for that to cover every pair, an exact filter finds what is left.
 
@@ -114,17 +114,17 @@ def _shared_roots(nodes: DataFrame) -> DataFrame:
     return materialize(lookup(entries, materialize(sizes), "root"))
 
 
-def _pairs_with_centres(entries: DataFrame) -> DataFrame:
+def _pairs_with_centers(entries: DataFrame) -> DataFrame:
     """Each node as ``src``, with the member of its roots that has the most company as ``dst``."""
     company = entries.groupBy("node").agg(
-        F.struct(F.sum("root_size"), "node").alias("centre"), F.collect_list("root").alias("roots")
+        F.struct(F.sum("root_size"), "node").alias("center"), F.collect_list("root").alias("roots")
     )
-    centres = materialize(
-        company.select("centre", F.explode("roots").alias("root"))
+    centers = materialize(
+        company.select("center", F.explode("roots").alias("root"))
         .groupBy("root")
-        .agg(F.max("centre").alias("centre"))
+        .agg(F.max("center").alias("center"))
     )
-    best = lookup(entries, centres, "root").groupBy("node").agg(F.max("centre")["node"])
+    best = lookup(entries, centers, "root").groupBy("node").agg(F.max("center")["node"])
     return materialize(best.toDF("src", "dst"))
 
 
@@ -135,7 +135,7 @@ def _common_prefix(path: Column, other: Column) -> Column:
     return sum(leading.cast("int") for leading in agree)
 
 
-def _neighbours(entries: DataFrame, leaf_size: int) -> DataFrame:
+def _neighbors(entries: DataFrame, leaf_size: int) -> DataFrame:
     """The ``src, dst`` pairs with different labels that share a leaf or stand side by side."""
     slices = F.ceil(F.col("root_size") / max(leaf_size, _SLICE_NODES))
     sliced = entries.withColumn("slice", F.pmod(F.xxhash64("node", "root"), slices))
@@ -189,9 +189,9 @@ def _link_nodes(
 ) -> DataFrame:
     """``node, label`` for the nodes that are linked to any other."""
     entries = _shared_roots(nodes)
-    with_centres = _pairs_with_centres(entries)
+    with_centers = _pairs_with_centers(entries)
     accompanied = materialize(
-        nodes.join(with_centres.selectExpr("src AS node"), "node").select(
+        nodes.join(with_centers.selectExpr("src AS node"), "node").select(
             "node", "earliest.*", "n_shingles", "sketch"
         )
     )
@@ -202,9 +202,9 @@ def _link_nodes(
     def links_among(pairs: DataFrame) -> DataFrame:
         return confirmed(_plausible(pairs, accompanied, similarity, forest), texts, similarity)
 
-    labels = component_labels(links_among(with_centres.where("src != dst")))
+    labels = component_labels(links_among(with_centers.where("src != dst")))
     divided = _in_divided_roots(entries, labels)
-    pairs = _neighbours(divided, forest.leaf_size)
+    pairs = _neighbors(divided, forest.leaf_size)
     crowded, totals = materialize_with_totals(
         divided.where(F.col("root_size") > forest.leaf_size).select("node", "label").distinct(),
         nodes=F.count("*"),

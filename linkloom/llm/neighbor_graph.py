@@ -1,13 +1,13 @@
 """Finding all pairs of close vectors by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-Every node keeps a list of its closest known neighbours, which is enlarged whenever links fill it.
+Every node keeps a list of its closest known neighbors, which is enlarged whenever links fill it.
 The lists start from random-projection orders. In each pass a node then samples a few of its
-neighbours and is compared with all of *their* neighbours, forward and reverse. Nodes sample by a
+neighbors and is compared with all of *their* neighbors, forward and reverse. Nodes sample by a
 shared hash, so those of one region pick the same few, and a pass is a small number of matrix
 products. Passes end when one finds no new link. An audit against brute force follows, and fresh
 orders are added while it finds the recall too low.
 
-Two vectors can share a linked neighbour only within twice the threshold's angle, so lists hold
+Two vectors can share a linked neighbor only within twice the threshold's angle, so lists hold
 nothing farther than that. A vector with nothing nearby therefore costs nothing after the start.
 """
 
@@ -43,8 +43,8 @@ class Descent:
 
     Attributes:
         threshold: the least cosine of a link.
-        list_length: the length of a neighbour list until it is saturated.
-        samples: the neighbours whose lists a node is compared with in one pass.
+        list_length: the length of a neighbor list until it is saturated.
+        samples: the neighbors whose lists a node is compared with in one pass.
         start_miss: the chance that no starting order puts an isolated link's ends side by side.
         audit_size: the nodes, picked by a hash, whose links are also found by brute force.
         min_recall: the audited recall below which the search starts again from further orders.
@@ -71,9 +71,9 @@ class Descent:
         return math.ceil(math.log(self.start_miss) / math.log(1 - together))
 
     def lists(self, block: Block, others: Block) -> pa.RecordBatch:
-        """The neighbour lists that ``others`` offer to the nodes of ``block``."""
+        """The neighbor lists that ``others`` offer to the nodes of ``block``."""
         reach = math.cos(2 * math.acos(self.threshold))
-        return block.neighbour_lists(others, self.list_length, self.threshold, reach)
+        return block.neighbor_lists(others, self.list_length, self.threshold, reach)
 
 
 def _project(batches: Batches, orders: range) -> Batches:
@@ -114,8 +114,8 @@ def _compare_tiles(batches: Batches, descent: Descent) -> Batches:
             yield descent.lists(visitors, hosts)
 
 
-def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, seed: int, descent: Descent) -> DataFrame:
-    """The lists that nodes get from those of their sampled neighbours, which serve as ``pivot``."""
+def _neighbors_of_neighbors(graph: DataFrame, nodes: DataFrame, seed: int, descent: Descent) -> DataFrame:
+    """The lists that nodes get from those of their sampled neighbors, which serve as ``pivot``."""
     cosine = F.col("cosine")
     lists = both_ways(graph, cosine=(cosine, cosine)).toDF("node", "pivot", "cosine")
     links_first = [cosine < descent.threshold, F.xxhash64("pivot", F.lit(seed))]
@@ -146,7 +146,7 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, seed: int, des
 
 
 def _merged(offers: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
-    """Every link once, and each node's closest other neighbours; also the number of links."""
+    """Every link once, and each node's closest other neighbors; also the number of links."""
     is_link = F.col("cosine") >= descent.threshold
     ends = (
         F.when(is_link, pick("src", "dst")).otherwise(F.col(end)).alias(end)
@@ -204,7 +204,7 @@ def close_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
         (graph, found), before = _merged(graph.union(offers), descent), -1
         while found > before:
             passes += 1
-            offers = _neighbours_of_neighbours(graph, nodes, passes, descent)
+            offers = _neighbors_of_neighbors(graph, nodes, passes, descent)
             before, (graph, found) = found, _merged(graph.union(offers), descent)
         links = graph.where(F.col("cosine") >= descent.threshold)
         if (recall := _recall(links, truth)) >= descent.min_recall:

@@ -118,7 +118,7 @@ def possible_bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     ``texts`` has ``node, label, text``. This is the prefix and position filter of Xiao et al.
     (WWW 2008). A text is paired with the members of another label only if that label's most
-    favourable size and position pass the filter, so a large group never meets itself, and texts
+    favorable size and position pass the filter, so a large group never meets itself, and texts
     that merely share boilerplate do not meet at all.
     """
     prefixes = _shared_prefixes(texts, similarity)

@@ -3,7 +3,7 @@
 A suffix array of a whole corpus is many times its size, so the suffixes are first dealt into
 q-gram buckets that tasks can sort on their own. A *window* is the first ``min_bytes`` of a suffix.
 It goes to the bucket of the least-hashed q-gram in it, so equal windows meet, while hundreds of
-neighbouring windows share a bucket and travel as one *segment*. Then, for each bucket:
+neighboring windows share a bucket and travel as one *segment*. Then, for each bucket:
 
 * one segment: its windows are unique, and no text moves;
 * equal segments: all their windows repeat, and no text moves;

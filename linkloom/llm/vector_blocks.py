@@ -34,7 +34,7 @@ class Block:
         differ = self.nodes[rows] != others.nodes[columns]
         return rows[differ], columns[differ], cosines[rows[differ], columns[differ]]
 
-    def neighbour_lists(
+    def neighbor_lists(
         self, others: Self, length: int, threshold: float, reach: float
     ) -> pa.RecordBatch:
         """Each node's ``length`` closest ``others`` that have a cosine of ``reach`` or more.

@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from linkloom.llm import neighbour_graph, queries
+from linkloom.llm import neighbor_graph, queries
 from linkloom.llm.embedding_dedup import mark_close_vectors
-from linkloom.llm.neighbour_graph import Descent
+from linkloom.llm.neighbor_graph import Descent
 from tests.llm import brute_force
 from tests.support.compare import assert_rows
 
@@ -27,8 +27,8 @@ def clusters(*sizes_and_spreads):
 @pytest.fixture
 def narrow_start(monkeypatch):
     """Make the starting orders see very little, and cut long lists into several tiles."""
-    monkeypatch.setattr(neighbour_graph, "_ORDER_WINDOW", 2)
-    monkeypatch.setattr(neighbour_graph, "_BLOCK_NODES", 40)
+    monkeypatch.setattr(neighbor_graph, "_ORDER_WINDOW", 2)
+    monkeypatch.setattr(neighbor_graph, "_BLOCK_NODES", 40)
     monkeypatch.setattr(Descent, "orders", lambda self, nodes: 1)
 
 

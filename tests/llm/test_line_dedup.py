@@ -28,7 +28,7 @@ def test_each_kind_of_edit_is_found_at_every_position_but_two_edits_are_not(docu
 
 
 @pytest.mark.parametrize("max_edits", [0, 1])
-def test_crowded_neighbourhoods_and_a_hot_line(documents, split_everything, max_edits):
+def test_crowded_neighborhoods_and_a_hot_line(documents, split_everything, max_edits):
     chance = random.Random(5)
 
     def line():

@@ -26,9 +26,9 @@ def test_the_report_equals_brute_force(spark, corpus, stored):
 
 
 def test_chains_stars_boilerplate_and_pairs_at_the_threshold(documents, words, split_everything):
-    chance, drift, centre, boilerplate = random.Random(2), words(300), words(100), words(64)
+    chance, drift, center, boilerplate = random.Random(2), words(300), words(100), words(64)
     texts = [drift[start : start + 100] for start in range(0, 200, 10)]
-    texts += [centre, *(edited(centre, chance.sample(range(100), 2), words) for _ in range(60))]
+    texts += [center, *(edited(center, chance.sample(range(100), 2), words) for _ in range(60))]
     texts += [boilerplate + words(own) for own in range(2, 80)]
     for shared in [34, 33] * 15:
         whole = words(44)
@@ -40,8 +40,8 @@ def test_chains_stars_boilerplate_and_pairs_at_the_threshold(documents, words, s
 
 
 def test_tiny_leaves_lose_no_link_in_a_family_near_the_threshold(documents, words):
-    chance, centre = random.Random(4), words(130)
-    docs = numbered([edited(centre, chance.sample(range(130), 3), words) for _ in range(150)])
+    chance, center = random.Random(4), words(130)
+    docs = numbered([edited(center, chance.sample(range(130), 3), words) for _ in range(150)])
     expected = list(brute_force.near_duplicates(docs))
     assert 20 < sum(kept for *_, kept in expected) < 140
     found = mark_near_duplicates(documents(docs), forest=Forest(leaf_size=2))
