@@ -7,7 +7,7 @@ come straight from a shuffle, so the hot keys are found and salted here.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from linkloom import settings
 from linkloom.scratch import estimated_bytes, materialize_with_totals
 from linkloom.session import acting_session, for_action
 
-SALT = "_salt"
 _TILE = ("_tile_row", "_tile_column")
 
 # A key is hot if it alone fills more than one in this many parts of a task.
@@ -47,6 +46,7 @@ class KeyProfile:
     rows: int
     hot_hashes: tuple[int, ...]
     ways: int
+    salt_column: str = "_salt"
 
     @property
     def is_skewed(self) -> bool:
@@ -56,7 +56,7 @@ class KeyProfile:
     @property
     def join_columns(self) -> list[str]:
         """The columns on which a salted and a replicated table meet."""
-        return [*self.key.names, SALT] if self.is_skewed else self.key.fieldNames()
+        return [*self.key.names, self.salt_column] if self.is_skewed else self.key.fieldNames()
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
@@ -69,20 +69,22 @@ class KeyProfile:
         if not self.is_skewed:
             return frame
         way = F.pmod(F.xxhash64(*spread_by), F.lit(self.ways)).cast("int")
-        return frame.withColumn(SALT, F.when(self.is_hot(), way).otherwise(0))
+        return frame.withColumn(self.salt_column, F.when(self.is_hot(), way).otherwise(0))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Copy the rows of each hot key once for every salt value."""
         if not self.is_skewed:
             return frame
         last_way = F.when(self.is_hot(), self.ways - 1).otherwise(0)
-        return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_way)))
+        return frame.withColumn(self.salt_column, F.explode(F.sequence(F.lit(0), last_way)))
 
     def join(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that are spread like the profiled ones to a table with few rows per key."""
+        if self.salt_column in map(str.lower, facts.columns):
+            return replace(self, salt_column=f"_{self.salt_column}").join(facts, table, how)
         # The partition id is what separates rows that are copies of each other.
         salted = self.salt(facts, F.spark_partition_id(), *_repeatable_columns(facts))
-        return salted.join(self.replicate(table), self.join_columns, how).drop(SALT)
+        return salted.join(self.replicate(table), self.join_columns, how).drop(self.salt_column)
 
 
 def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:

@@ -33,7 +33,7 @@ def largest_task_share(frame):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(table, how):
     keys = [7] * 100 + [None] * 100 + [9] * 100 + list(range(20))
-    facts = table(list(enumerate(keys)), "n int, key bigint")
+    facts = table(list(enumerate(keys)), "_salt int, key bigint")
     names = table([(7, "a"), (7, "b"), (8, "c"), (None, "d")], "key int, name string")
     assert len(skew.profile_keys(facts, "key").hot_hashes) == 3
     assert_rows(skew.lookup(facts, names, "key", how), rows(facts.join(names, "key", how)))
