@@ -23,7 +23,7 @@ def _leaf_range(trees: PageTrees) -> tuple[np.ndarray, np.ndarray]:
 
 def _in_series(trees: PageTrees, among: np.ndarray) -> np.ndarray:
     """Whether each node is ``among`` these and has a sibling there of its kind and class."""
-    series = np.column_stack([trees.parent, trees.kind, trees.signature])[among]
+    series = np.column_stack([trees.page, trees.parent, trees.kind, trees.signature])[among]
     _, number, members = np.unique(series, axis=0, return_inverse=True, return_counts=True)
     found = np.zeros(len(among), bool)
     found[among] = members[number] > 1

@@ -66,7 +66,8 @@ def test_odd_rows_and_clashing_columns(spark, corpus, stored, table, words, stag
         name: F.lit(name) for name in ("score", "kept", "n_hit", "removed_lines", "doc", "rate")
     }
     docs = table([(*row, None, None, None) for row in texts], DOCUMENTS).withColumns(extra)
-    found = STAGES[stage](spark, docs, corpus)
+    # The smallest corpus has too few labels for a dependable model.
+    found = STAGES[stage](spark, docs, f"{corpus}/../sf0.1" if stage == "toxicity" else corpus)
     assert found.columns[: None if stage != "source_mix" else len(docs.columns)] == docs.columns
     assert_rows(found.select("doc_id", *extra), [(doc_id, *extra) for doc_id in survivors])
 
