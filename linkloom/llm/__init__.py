@@ -14,5 +14,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code travels with the tasks, so executors do not need this package installed.
+# The code travels with the tasks, so executors do not need this package installed. For that,
+# what runs in a task must use nothing from the rest of the library, and models go in its closure.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,19 +76,19 @@ def _cut_windows(batches: Batches, matching: Matching) -> Batches:
         )
 
 
-def _count_tokens(batches: Batches, wanted: Broadcast, lengths: list[int]) -> Batches:
+def _count_tokens(batches: Batches, wanted: BloomFilter, lengths: list[int]) -> Batches:
     for docs in portions(batches, "text"):
         tokens = _tokens(Words(as_bytes(docs["text"]), WORD_RULE), lengths).ravel()
-        found, counts = np.unique(tokens[wanted.value.passing(tokens)], return_counts=True)
+        found, counts = np.unique(tokens[wanted.passing(tokens)], return_counts=True)
         yield pa.record_batch({"token": found, "in_corpus": counts})
 
 
-def _probe(batches: Batches, wanted: Broadcast, lengths: list[int], window_words: int) -> Batches:
+def _probe(batches: Batches, wanted: BloomFilter, lengths: list[int], window_words: int) -> Batches:
     """Each document's word count, and the words around each of its ``wanted`` shingles."""
     for docs in portions(batches, "text"):
         words = Words(as_bytes(docs["text"]), WORD_RULE)
         tokens = _tokens(words, lengths).T.ravel()
-        passing = wanted.value.passing(tokens)
+        passing = wanted.passing(tokens)
         word = passing // len(lengths)
         doc = words.text_of(word)
         starts = np.maximum(word - window_words + 1, words.first[doc])
@@ -108,10 +107,6 @@ def _probe(batches: Batches, wanted: Broadcast, lengths: list[int], window_words
         )
 
 
-def _token_filter(tokens: DataFrame) -> Broadcast:
-    return tokens.sparkSession.sparkContext.broadcast(BloomFilter.of(tokens, "token"))
-
-
 def _prefixes(
     windows: DataFrame, docs: DataFrame, lengths: list[int], containment: float
 ) -> DataFrame:
@@ -124,7 +119,7 @@ def _prefixes(
         .withColumn("needed", F.ceil(F.round(containment * F.col("shingles"), 9)))
         .drop("tokens")
     )
-    count = partial(_count_tokens, wanted=_token_filter(members), lengths=lengths)
+    count = partial(_count_tokens, wanted=BloomFilter.of(members, "token"), lengths=lengths)
     # Rarity is the number of pairs that a shingle would bring into the join.
     rarity = materialize(
         docs.select("text")
@@ -186,9 +181,8 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     )
     lengths = sorted(totals["lengths"]) or [matching.shingle_words]
     prefixes = _prefixes(windows, docs, lengths, matching.containment)
-    probe = partial(
-        _probe, wanted=_token_filter(prefixes), lengths=lengths, window_words=matching.window_words
-    )
+    wanted = BloomFilter.of(prefixes, "token")
+    probe = partial(_probe, wanted=wanted, lengths=lengths, window_words=matching.window_words)
     probed = materialize(frames.keyed_texts(docs).mapInArrow(probe, _PROBED))
     probes = probed.select(*DOCUMENT_KEY, "n_words", F.inline("probes"))
     found = materialize(_occurrences(probes, prefixes))

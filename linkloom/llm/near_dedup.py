@@ -21,11 +21,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm import arrays, frames, shingle_sets
+from linkloom.llm import arrays, frames
 from linkloom.llm.arrays import Batches, list_array
 from linkloom.llm.components import component_labels, with_leaders
 from linkloom.llm.frames import DOCUMENT_KEY, LAST_ID, Columns, self_contained
-from linkloom.llm.shingle_sets import Similarity, confirmed, possible_bridges
+from linkloom.llm.shingle_sets import (
+    Similarity,
+    confirmed,
+    fingerprints,
+    min_hashes,
+    possible_bridges,
+)
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import materialize, materialize_with_totals
 
@@ -76,7 +82,7 @@ def _sign(batches: Batches, similarity: Similarity, forest: Forest) -> Batches:
     """Each document's place in every tree, and a ``sketch`` of one bit per signature value."""
     for docs in arrays.portions(batches, "text"):
         sets = similarity.sets(docs["text"])
-        signatures = shingle_sets.min_hashes(sets, forest.signature_length)
+        signatures = min_hashes(sets, forest.signature_length)
         by_tree = signatures.reshape(len(docs), forest.trees, -1)
         bits = np.pad(signatures >= 1 << 63, ((0, 0), (0, -forest.signature_length % 32)))
         places = {
@@ -87,7 +93,7 @@ def _sign(batches: Batches, similarity: Similarity, forest: Forest) -> Batches:
         yield arrays.extended(
             docs.select(DOCUMENT_KEY),
             n_shingles=np.array([len(members) for members in sets]),
-            fingerprint=shingle_sets.fingerprints(sets),
+            fingerprint=fingerprints(sets),
             **{
                 name: list_array(values.ravel(), np.full(len(docs), values.size // len(docs)))
                 for name, values in places.items()

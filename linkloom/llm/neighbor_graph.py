@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,10 +163,10 @@ def _merged(offers: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
     return distinct, totals["links"]
 
 
-def _true_links(batches: Batches, queries: Broadcast, threshold: float) -> Batches:
+def _true_links(batches: Batches, queries: dict[int, list[Block]], threshold: float) -> Batches:
     for batch in batches:
         for length, rows in by_length(batch):
-            for asked in queries.value.get(length, ()):
+            for asked in queries.get(length, ()):
                 for block in blocks(rows, _BLOCK_NODES):
                     found, partners, _ = asked.close_pairs(block, threshold)
                     yield pa.record_batch({"src": asked.nodes[found], "dst": block.nodes[partners]})
@@ -181,8 +180,7 @@ def _audit_sample(nodes: DataFrame, descent: Descent) -> DataFrame:
         for batch in sample.combine_chunks().to_batches()
         for length, rows in by_length(batch)
     }
-    shared = nodes.sparkSession.sparkContext.broadcast(queries)
-    search = partial(_true_links, queries=shared, threshold=descent.threshold)
+    search = partial(_true_links, queries=queries, threshold=descent.threshold)
     return materialize(nodes.mapInArrow(search, "src long, dst long"))
 
 

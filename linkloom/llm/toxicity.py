@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,9 +161,9 @@ def _mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     return [_lexicon(terms[order], *evidence) for evidence in zip(toxic, weights)]
 
 
-def _describe(batches: Batches, lexicons: Broadcast) -> Batches:
+def _describe(batches: Batches, lexicons: list[Lexicon]) -> Batches:
     for examples in _by_fold(batches):
-        rows = features(examples["text"], lexicons.value[examples["fold"][0].as_py()])
+        rows = features(examples["text"], lexicons[examples["fold"][0].as_py()])
         listed = arrays.list_array(rows.ravel(), np.full(len(rows), rows.shape[1]))
         yield arrays.extended(examples.select(["fold", "toxic"]), features=listed)
 
@@ -184,11 +183,10 @@ def train_toxicity(
     a text that occurs several times is one example, which is toxic if any of its labels says so.
     With labels of one kind every text gets that label as its score, and without any labels 0.
     """
-    spark = docs.sparkSession
-    with scope(spark):
+    with scope(docs.sparkSession):
         examples = _examples(docs, labels, max_examples)
         lexicons = _mine_lexicons(examples, max_terms)
-        describe = partial(_describe, lexicons=spark.sparkContext.broadcast(lexicons))
+        describe = partial(_describe, lexicons=lexicons)
         schema = "fold long, toxic boolean, features array<double>"
         table = examples.mapInArrow(describe, schema).toArrow()
     rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURE_NAMES))
@@ -204,12 +202,10 @@ def train_toxicity(
     return ToxicityModel(lexicons[-1], trees, Calibration.fit(unseen_margins, toxic))
 
 
-def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
+def _score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts))
+        return pa.array(model.scores(texts))
 
     return score(F.make_valid_utf8("text"))
 
@@ -224,11 +220,11 @@ def score_toxicity(
     """
     return frames.with_outputs(
         docs,
-        _score(docs, model),
+        _score(model),
         lambda score: {"score": score, "predicted": (score >= threshold).cast("int")},
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``score_toxicity`` does not predict to be toxic."""
-    return docs.where(_score(docs, model) < threshold)
+    return docs.where(_score(model) < threshold)

@@ -1,15 +1,22 @@
 """The pieces that several operators share."""
 
+import inspect
+import pkgutil
 import random
 import re
+import subprocess
+import sys
+from importlib import import_module
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from linkloom import llm
 from linkloom.llm import arrays, bloom
 from linkloom.llm.components import component_labels
 from linkloom.llm.words import Words, word_rule
@@ -58,3 +65,17 @@ def test_components_of_chains_and_stars_that_are_scattered_over_batches(spark, t
     least = brute_force.least_reachable({end for link in links for end in link}, links)
     assert labels == {node: labels[first] for node, first in least.items()}
     assert len(set(labels.values())) == 3
+
+
+def test_task_code_loads_where_the_library_is_not_installed():
+    modules = [
+        import_module(info.name) for info in pkgutil.iter_modules(llm.__path__, "linkloom.llm.")
+    ]
+    in_tasks = [
+        function
+        for module in modules
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if "batches" in inspect.signature(function).parameters
+    ]
+    load = "import pickle, sys; sys.modules['linkloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(in_tasks), check=True)
