@@ -8,9 +8,9 @@ together. Candidates never leave a *root*, the nodes that share the least useful
    any size with one comparison per member.
 2. Each node is compared with its neighbors in every sorted order: with all that share the
    shortest prefix that few enough nodes have, and always with the next one.
-3. Where a root is too crowded for that to cover every pair, an exact filter finds what is left.
+3. Where a root is too crowded for that to cover every pair, ``bridges`` finds what is left exactly.
 
-Steps 2 and 3 skip the pairs that step 1 has connected. Every link is confirmed on the whole sets.
+Each step skips the pairs that are already connected. Every link is confirmed on the whole sets.
 """
 
 import math
@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import arrays, frames
 from linkloom.llm.arrays import Batches, list_array
+from linkloom.llm.bridges import possible_bridges
 from linkloom.llm.components import component_labels, with_leaders
 from linkloom.llm.frames import DOCUMENT_KEY, LAST_ID, Columns, self_contained
 from linkloom.llm.shingle_sets import (
     Similarity,
     confirmed,
+    differing_bits,
     fingerprints,
     min_hashes,
-    possible_bridges,
 )
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import materialize, materialize_with_totals
@@ -47,7 +48,7 @@ _SKETCH_DEVIATIONS = 5.2
 
 _SIGNED = (
     "doc long, digest long, n_shingles long, fingerprint binary, "
-    "roots array<long>, paths array<int>, sketch array<int>"
+    "roots array<long>, paths array<int>, sketch array<long>"
 )
 
 
@@ -84,11 +85,11 @@ def _sign(batches: Batches, similarity: Similarity, forest: Forest) -> Batches:
         sets = similarity.sets(docs["text"])
         signatures = min_hashes(sets, forest.signature_length)
         by_tree = signatures.reshape(len(docs), forest.trees, -1)
-        bits = np.pad(signatures >= 1 << 63, ((0, 0), (0, -forest.signature_length % 32)))
+        bits = np.pad(signatures >= 1 << 63, ((0, 0), (0, -forest.signature_length % 64)))
         places = {
             "roots": by_tree[..., : forest.root_depth].sum(axis=2).view(np.int64),
             "paths": by_tree[..., forest.root_depth :].astype(np.uint8, "C").view(np.int32),
-            "sketch": np.packbits(bits).view(np.int32),
+            "sketch": np.packbits(bits).view(np.int64),
         }
         yield arrays.extended(
             docs.select(DOCUMENT_KEY),
@@ -141,52 +142,64 @@ def _common_prefix(path: Column, other: Column) -> Column:
     return sum(leading.cast("int") for leading in agree)
 
 
-def _neighbors(entries: DataFrame, leaf_size: int) -> DataFrame:
-    """The ``src, dst`` pairs with different labels that share a leaf or stand side by side."""
+def _may_be_similar(one: Column, other: Column, similarity: Similarity, forest: Forest) -> Column:
+    """Whether neither the sizes nor the sketches in two ``summary`` structs rule a link out."""
+    bits, chance = forest.signature_length, (1 - similarity.threshold) / 2
+    allowed = bits * chance + _SKETCH_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))
+    differing = differing_bits(one["sketch"], other["sketch"], math.ceil(bits / 64))
+    sizes = one["n_shingles"], other["n_shingles"]
+    return similarity.holds(F.least(*sizes), *sizes) & (differing <= allowed)
+
+
+def _neighbors(entries: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
+    """The plausible ``src, dst`` pairs with different labels that share a leaf or are adjacent."""
+    leaf_size, path = forest.leaf_size, F.col("path")
     slices = F.ceil(F.col("root_size") / max(leaf_size, _SLICE_NODES))
-    sliced = entries.withColumn("slice", F.pmod(F.xxhash64("node", "root"), slices))
     in_order = Window.partitionBy("root", "slice").orderBy("path", "node")
-    path, other = F.col("path"), F.col("other")
     # The deepest prefix of a node that more than a leaf's worth of nodes share.
     run_depth = _common_prefix(path, F.lead(path, leaf_size).over(in_order))
     crowded_depth = F.max("run_depth").over(in_order.rowsBetween(-leaf_size, 0))
-    following = F.collect_list(F.struct("node", "label", "path"))
+    following = F.collect_list(F.struct("node", "label", "path", "summary"))
+
+    def is_candidate(other: Column, gap: Column) -> Column:
+        is_near = (gap == 0) | (_common_prefix(path, other["path"]) > F.col("crowded_depth"))
+        is_plausible = _may_be_similar(F.col("summary"), other["summary"], similarity, forest)
+        return (other["label"] != F.col("label")) & is_near & is_plausible
+
     return (
-        sliced.withColumn("run_depth", run_depth)
+        entries.withColumn("slice", F.pmod(F.xxhash64("node", "root"), slices))
+        .withColumn("run_depth", run_depth)
         .withColumn("crowded_depth", F.coalesce(crowded_depth, F.lit(-1)))
         .withColumn("following", following.over(in_order.rowsBetween(1, leaf_size - 1)))
-        .select("*", F.posexplode("following").alias("gap", "other"))
-        .where((F.col("gap") == 0) | (_common_prefix(path, other["path"]) > F.col("crowded_depth")))
-        .where(F.col("label") != other["label"])
-        .selectExpr("node AS src", "other.node AS dst")
+        .select("node", F.explode_outer(F.filter("following", is_candidate)["node"]))
+        .toDF("src", "dst")
+        .dropna()
+        .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        .distinct()
     )
 
 
 def _in_divided_roots(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """The entries, with their ``label``, of the roots whose nodes are not all connected yet."""
+    """The entries, with their ``label``, of the roots that are not yet one group."""
     labelled = materialize(
         entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     )
     is_divided = (F.min("label") < F.max("label")).alias("is_divided")
     divided = materialize(labelled.groupBy("root").agg(is_divided).where("is_divided"))
-    return materialize(lookup(labelled, divided, "root", "left_semi"))
+    return lookup(labelled, divided, "root", "left_semi")
 
 
-def _plausible(
-    pairs: DataFrame, nodes: DataFrame, similarity: Similarity, forest: Forest
-) -> DataFrame:
-    """Drop the pairs whose sizes or sketches rule them out, before any text is moved."""
-    bits, chance = forest.signature_length, (1 - similarity.threshold) / 2
-    allowed = bits * chance + _SKETCH_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))
-    differing = F.expr(
-        "aggregate(zip_with(src_sketch, dst_sketch, (a, b) -> bit_count((a ^ b) & 4294967295)), "
-        "0, (sum, bits) -> sum + bits)"
+def _in_crowded_roots(entries: DataFrame, labels: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes of the divided roots that outgrow a leaf, each with its largest as ``region``."""
+    crowded = entries.where(F.col("root_size") > forest.leaf_size).drop("label")
+    largest = F.max(
+        F.struct(F.col("root_size").alias("region_size"), F.col("root").alias("region"))
     )
-    sizes = F.col("src_n_shingles"), F.col("dst_n_shingles")
-    return materialize(
-        lookup_ends(pairs, nodes.select("node", "n_shingles", "sketch"), key="node")
-        .where(similarity.holds(F.least(*sizes), *sizes) & (differing <= allowed))
-        .select("src", "dst")
+    return (
+        _in_divided_roots(crowded, labels)
+        .groupBy("node", "label", "summary.n_shingles")
+        .agg(largest.alias("largest"))
+        .select("node", "label", "n_shingles", "largest.*")
     )
 
 
@@ -198,27 +211,32 @@ def _link_nodes(
     with_centers = _pairs_with_centers(entries)
     accompanied = materialize(
         nodes.join(with_centers.selectExpr("src AS node"), "node").select(
-            "node", "earliest.*", "n_shingles", "sketch"
+            "node", "earliest.*", F.struct("n_shingles", "sketch").alias("summary")
         )
     )
+    summaries = accompanied.select("node", "summary")
     texts = materialize(
         lookup(docs, accompanied, DOCUMENT_KEY, screen_by="doc").select("node", "text").distinct()
     )
 
+    def plausible(pairs: DataFrame) -> DataFrame:
+        ends = F.col("src_summary"), F.col("dst_summary")
+        described = lookup_ends(pairs, summaries, key="node")
+        return described.where(_may_be_similar(*ends, similarity, forest)).select("src", "dst")
+
     def links_among(pairs: DataFrame) -> DataFrame:
-        return confirmed(_plausible(pairs, accompanied, similarity, forest), texts, similarity)
+        return confirmed(materialize(pairs), texts, similarity)
 
-    labels = component_labels(links_among(with_centers.where("src != dst")))
-    divided = _in_divided_roots(entries, labels)
-    pairs = _neighbors(divided, forest.leaf_size)
+    labels = component_labels(links_among(plausible(with_centers.where("src != dst"))))
+    divided = _in_divided_roots(entries.join(summaries, "node"), labels)
+    labels = component_labels(links_among(_neighbors(divided, similarity, forest)).union(labels))
     crowded, totals = materialize_with_totals(
-        divided.where(F.col("root_size") > forest.leaf_size).select("node", "label").distinct(),
-        nodes=F.count("*"),
+        _in_crowded_roots(divided, labels, forest), nodes=F.count("*")
     )
-    if totals["nodes"]:
-        pairs = pairs.union(possible_bridges(texts.join(crowded, "node"), similarity))
-    pairs = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-    return component_labels(links_among(materialize(pairs)).union(labels))
+    if not totals["nodes"]:
+        return labels
+    bridges = possible_bridges(texts.join(crowded, "node"), similarity)
+    return component_labels(links_among(plausible(bridges)).union(labels))
 
 
 @self_contained
@@ -229,7 +247,9 @@ def _groups(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
     )
     nodes = _distinct_sets(signed)
     led = with_leaders(nodes, _link_nodes(nodes, texts, similarity, forest))
-    docs = signed.groupBy(*DOCUMENT_KEY, "n_shingles", "fingerprint").agg(F.count("*").alias("rows"))
+    docs = signed.groupBy(*DOCUMENT_KEY, "n_shingles", "fingerprint").agg(
+        F.count("*").alias("rows")
+    )
     return (
         lookup(docs, led.select("fingerprint", "leader"), "fingerprint", "left", keys_from=signed)
         .withColumn("leader", F.coalesce("leader", F.struct(*DOCUMENT_KEY)))

@@ -7,14 +7,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import arrays
-from linkloom.llm.arrays import Batches, as_bytes, extended, list_array, portions
+from linkloom.llm.arrays import Batches, as_bytes, portions
 from linkloom.llm.words import Words, word_rule
-from linkloom.operators.skew import lookup, lookup_ends, tiled_join
-from linkloom.scratch import materialize, materialize_with_totals
+from linkloom.operators.skew import lookup_ends
 
 WORD_RULE = word_rule(b" \t\n\v\f\r")
 
@@ -64,6 +63,11 @@ def min_hashes(sets: list[np.ndarray], length: int) -> np.ndarray:
     return arrays.mix(signatures + factors)
 
 
+def differing_bits(bits: Column, other_bits: Column, words: int) -> Column:
+    """The Hamming distance of two arrays of so many 64-bit words."""
+    return sum(F.bit_count(bits[at].bitwiseXOR(other_bits[at])) for at in range(words))
+
+
 def _keep_similar(batches: Batches, similarity: Similarity) -> Batches:
     for pairs in portions(batches, "src_text", "dst_text"):
         both = zip(similarity.sets(pairs["src_text"]), similarity.sets(pairs["dst_text"]))
@@ -78,71 +82,3 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """The ``src, dst`` pairs whose whole sets are similar; ``texts`` has ``node, text``."""
     both = lookup_ends(pairs.select("src", "dst"), texts.select("node", "text"), key="node")
     return both.mapInArrow(partial(_keep_similar, similarity=similarity), "src long, dst long")
-
-
-def _list_members(batches: Batches, similarity: Similarity) -> Batches:
-    for docs in portions(batches, "text"):
-        sets = similarity.sets(docs["text"])
-        tokens = list_array(np.concatenate(sets).view(np.int64), [len(members) for members in sets])
-        yield extended(docs.select(["node", "label"]), tokens=tokens)
-
-
-def _shared_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's rarest shingles, as far as other labels have them too.
-
-    ``rest`` counts a shingle and all commoner ones of its text. It bounds the overlap with any
-    text whose rarest shingle in common is this one.
-    """
-    listed = partial(_list_members, similarity=similarity)
-    members = materialize(
-        texts.mapInArrow(listed, "node long, label long, tokens array<long>")
-    ).selectExpr("node", "label", "bigint(size(tokens)) AS size", "explode(tokens) AS token")
-    # A shingle that only one label has joins nothing, so it counts as rarer than all the others.
-    rarity = materialize(
-        members.groupBy("token")
-        .agg(F.count("*").alias("texts"), (F.min("label") < F.max("label")).alias("is_shared"))
-        .where("is_shared")
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "token")
-    rest, size = F.col("rest"), F.col("size")
-    return materialize(
-        lookup(members, rarity, "token")
-        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
-        .where(similarity.holds(rest, size, rest))
-        .select("token", "node", "label", "size", "rest")
-    )
-
-
-def possible_bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``src, dst`` pairs that include every similar pair of texts with different labels.
-
-    ``texts`` has ``node, label, text``. This is the prefix and position filter of Xiao et al.
-    (WWW 2008). A text is paired with the members of another label only if that label's most
-    favorable size and position pass the filter, so a large group never meets itself, and texts
-    that merely share boilerplate do not meet at all.
-    """
-    prefixes = _shared_prefixes(texts, similarity)
-    rest, size = F.col("rest"), F.col("size")
-    smaller = prefixes.where(similarity.holds(rest, size, size)).toDF(
-        "token", *(f"other_{name}" for name in prefixes.columns[1:])
-    )
-    in_reach = (F.col("other_size") <= size) & similarity.holds(
-        F.least(rest, "other_rest"), size, F.col("other_size")
-    )
-    groups = materialize(
-        smaller.groupBy("token", "other_label").agg(
-            F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
-        )
-    )
-    group = F.xxhash64("token", "other_label").alias("group")
-    visits, totals = materialize_with_totals(
-        tiled_join(prefixes, groups, "token")
-        .where((F.col("label") != F.col("other_label")) & in_reach)
-        .select(group, "node", "size", "rest"),
-        rows=F.count("*"),
-    )
-    if not totals["rows"]:
-        return visits.selectExpr("node AS src", "node AS dst")
-    hosts = smaller.select(group, "other_node", "other_size", "other_rest")
-    met = tiled_join(visits, hosts, "group").where(in_reach)
-    return met.selectExpr("node AS src", "other_node AS dst")

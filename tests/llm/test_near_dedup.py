@@ -3,8 +3,9 @@
 import random
 
 from linkloom.llm import queries
+from linkloom.llm.bridges import possible_bridges
 from linkloom.llm.near_dedup import Forest, mark_near_duplicates
-from linkloom.llm.shingle_sets import Similarity, possible_bridges
+from linkloom.llm.shingle_sets import Similarity
 from tests.llm import brute_force
 from tests.support.compare import assert_rows, rows
 
@@ -52,7 +53,10 @@ def test_neither_a_large_group_nor_shared_boilerplate_makes_pairs(table, words):
     boilerplate = words(100)
     group = [(node, 0, " ".join(boilerplate + words(3))) for node in range(100)]
     loners = [(node, node, " ".join(boilerplate + words(31))) for node in range(100, 200)]
-    assert rows(possible_bridges(table(group + loners, LABELLED), Similarity())) == []
+    stray = (200, 200, f"{loners[0][2]} more")
+    regions = "100 AS n_shingles", "node % 3 AS region", "9000 AS region_size"
+    texts = table([*group, *loners, stray], LABELLED).selectExpr("*", *regions)
+    assert rows(possible_bridges(texts, Similarity())) == [(200, 100)]
 
 
 def test_odd_rows(documents, words):
