@@ -131,13 +131,11 @@ def lookup(
     how: str = "inner",
     *,
     keys_from: DataFrame | None = None,
-    screen_by: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, where any key may be hot, to a ``table`` that has few rows per key.
 
     A table within the broadcast threshold is broadcast. Beyond it, one pass over the key column
     finds the hot keys to salt; ``keys_from`` names a cheaper table with the same keys.
-    ``screen_by`` names a cheap part of a key; the rest is read only if that part has a hot value.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join.")
@@ -147,11 +145,23 @@ def lookup(
     keys = facts if keys_from is None else keys_from
     if is_small(keys) or settings.shuffle_partitions(facts.sparkSession) <= settings.MIN_PARTITIONS:
         return facts.join(table, columns, how)
-    if screen_by and not profile_keys(keys, screen_by).is_skewed:
-        return facts.join(table, columns, how)
     return profile_keys(keys, *columns).join(facts, table, how)
 
 
+def wide_lookup(
+    facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` for wide facts and a table that grows with them, and so is never broadcast.
+
+    The facts are not sorted. The search for hot keys reads only the key's first column, unless
+    that has a hot value.
+    """
+    hashed = table.hint("shuffle_hash")
+    if not profile_keys(facts, key[0]).is_skewed:
+        return facts.join(hashed, list(key), how)
+    return profile_keys(facts, *key).join(facts, hashed, how)
+
+
 def lookup_ends(
     pairs: DataFrame,
     table: DataFrame,

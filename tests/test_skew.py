@@ -39,11 +39,11 @@ def test_a_salted_lookup_equals_the_plain_join(table, how):
     assert_rows(skew.lookup(facts, names, "key", how), rows(facts.join(names, "key", how)))
 
 
-@pytest.mark.parametrize("screen_by", [None, "key"])
-def test_a_lookup_spreads_a_hot_key(spark, screen_by):
+@pytest.mark.parametrize("lookup", [skew.lookup, skew.wide_lookup])
+def test_a_lookup_spreads_a_hot_key(spark, lookup):
     facts = spark.range(3000).withColumn("key", F.expr("if(id < 2000, 0, id)"))
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew.lookup(facts, spark.range(3000).toDF("key"), "key", screen_by=screen_by)
+        joined = lookup(facts, spark.range(3000).toDF("key"), ["key"])
         assert largest_task_share(joined) < 0.45
 
 
