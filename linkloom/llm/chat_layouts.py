@@ -137,9 +137,8 @@ def _leaf_paths(value: Column, path: Column, depth: int) -> Column:
         lambda item: F.struct(F.concat_ws("", path, F.lit("[]")).alias("key"), item.alias("value")),
     )
     below = F.transform(
-        F.coalesce(fields, elements), lambda child: _leaf_paths(
-            child["value"], child["key"], depth - 1
-        )
+        F.coalesce(fields, elements),
+        lambda child: _leaf_paths(child["value"], child["key"], depth - 1),
     )
     return F.coalesce(F.array_distinct(F.flatten(below)), F.array(path))
 

@@ -141,9 +141,8 @@ def _prefixes(
 
 def _join_benchmark(found: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
     """A many-to-many join: by broadcast if the benchmark side is small enough, else in tiles."""
-    return lookup(found, benchmark, key) if is_small(benchmark) else tiled_join(
-        found, benchmark, key
-    )
+    join = lookup if is_small(benchmark) else tiled_join
+    return join(found, benchmark, key)
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -153,9 +152,8 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     def is_shared(offset: Column) -> Column:
         in_excerpt = (start - F.col("excerpt_start") + offset).cast("int")
-        return F.slice("excerpt", in_excerpt, shingle_words) == F.slice(
-            "words", offset, shingle_words
-        )
+        wanted = F.slice("words", offset, shingle_words)
+        return F.slice("excerpt", in_excerpt, shingle_words) == wanted
 
     # The document must be long enough, and the shingle leave room for the window on both sides.
     fits = (start >= 0) & (start + length <= F.col("n_words"))

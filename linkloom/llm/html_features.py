@@ -46,9 +46,8 @@ def _own_prose(trees: PageTrees, plain: np.ndarray) -> np.ndarray:
     is_flow = trees.is_a(
         "text", "paragraph", "headline", "heading", "list", "item", "table", "figure"
     )
-    is_flow |= (
-        trees.end - np.arange(len(plain)) == 2
-    ) & trees.is_a("box", "cell") & (trees.hints == 0)
+    has_one_node = trees.end - np.arange(len(plain)) == 2
+    is_flow |= has_one_node & trees.is_a("box", "cell") & (trees.hints == 0)
     owner = followed(np.where(is_flow, trees.parent, np.arange(len(plain))))
     return np.bincount(owner, plain, len(plain))
 
@@ -56,21 +55,17 @@ def _own_prose(trees: PageTrees, plain: np.ndarray) -> np.ndarray:
 def _landmarks(trees: PageTrees, is_flagged: np.ndarray, is_record: np.ndarray) -> list[np.ndarray]:
     """Each page's box with the most prose, and the headline that belongs to it, if it has them."""
     plain, nodes = trees.chars - trees.link_chars, np.arange(len(trees.end))
-    is_marked = trees.is_a("article", "main") | trees.has_hint("content") & ~trees.has_hint(
-        "comments"
-    )
+    is_named = trees.has_hint("content") & ~trees.has_hint("comments")
+    is_marked = trees.is_a("article", "main") | is_named
     # Some sites put the whole page into a form, or into an element named after its sidebar.
     is_wrapper = is_marked | trees.is_a("form") | (trees.total(trees.is_a("headline", "main")) > 0)
     is_wrapper &= 2 * trees.total(plain) > trees.of_page(trees.total(plain))
     is_wrapper &= trees.total(trees.is_a("text")) > 2
     is_outside = trees.within(is_flagged & ~is_wrapper)
-    titles = trees.is_a("headline") & (trees.total(plain) > 0) & (
-        ~is_outside | trees.within(is_marked)
-    )
+    in_marked = trees.within(is_marked)
+    titles = trees.is_a("headline") & (trees.total(plain) > 0) & (~is_outside | in_marked)
     prose = _own_prose(trees, plain * ~is_outside * _RECORD_WEIGHT ** trees.within(is_record))
-    signs = (trees.total(titles) > 0) & (trees.depth > 0), trees.within(is_marked), trees.is_a(
-        "article"
-    )
+    signs = (trees.total(titles) > 0) & (trees.depth > 0), in_marked, trees.is_a("article")
     is_body = trees.best_of_page(prose * _MARKUP_BONUS ** np.sum(signs, axis=0))
     body_end = trees.of_page(trees.total(is_body * trees.end))
     return [is_body, trees.best_of_page(titles * (nodes < body_end) * (nodes + 1.0))]

@@ -95,9 +95,8 @@ def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     names = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
     parts = _NAME_PART.findall(_DESCRIBES_STATE.sub("", names))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return sum(
-        {_HINT_BIT.get(part.lower(), 0) for part in parts}
-    ), hash(values.get("class", "")), is_hidden
+    hints = sum({_HINT_BIT.get(part.lower(), 0) for part in parts})
+    return hints, hash(values.get("class", "")), is_hidden
 
 
 class _PageReader:
@@ -116,7 +115,10 @@ class _PageReader:
         self._add_text(pieces[0])
         for slash, tag, attributes, text in zip(*(pieces[group::5] for group in range(2, 6))):
             if tag and (tag := tag.lower()) not in _IGNORED:
-                self._end_tag(tag) if slash else self._start_tag(tag, attributes)
+                if slash:
+                    self._end_tag(tag)
+                else:
+                    self._start_tag(tag, attributes)
             if text:
                 self._add_text(text)
         self._close("")
@@ -155,7 +157,8 @@ class _PageReader:
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            return self._add_text(" ")
+            self._add_text(" ")
+            return
         if tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else 0
             return

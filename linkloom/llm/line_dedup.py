@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import frames
 from linkloom.llm.frames import DOCUMENT_KEY, Columns, named, self_contained
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, wide_lookup
 from linkloom.scratch import materialize
 
 # Shorter lines are often one edit apart by chance, so they count only when they repeat exactly.
@@ -103,7 +103,7 @@ def _lines_with_shared_half(texts: DataFrame, lines: DataFrame) -> DataFrame:
     )
     picked = F.transform("wanted", lambda one: one.withField("line", F.col("all")[one["line_no"]]))
     return materialize(
-        lookup(texts, wanted, DOCUMENT_KEY, screen_by="doc")
+        wide_lookup(texts, wanted, DOCUMENT_KEY)
         .withColumn("all", F.explode(F.array(F.split("text", "\n"))))
         .select(*DOCUMENT_KEY, F.inline(picked))
         .distinct()

@@ -33,7 +33,7 @@ from linkloom.llm.shingle_sets import (
     fingerprints,
     min_hashes,
 )
-from linkloom.operators.skew import lookup, lookup_ends
+from linkloom.operators.skew import lookup, lookup_ends, wide_lookup
 from linkloom.scratch import materialize, materialize_with_totals
 
 # Below its root, a tree branches on one byte of each further signature value.
@@ -216,7 +216,7 @@ def _link_nodes(
     )
     summaries = accompanied.select("node", "summary")
     texts = materialize(
-        lookup(docs, accompanied, DOCUMENT_KEY, screen_by="doc").select("node", "text").distinct()
+        wide_lookup(docs, accompanied, DOCUMENT_KEY).select("node", "text").distinct()
     )
 
     def plausible(pairs: DataFrame) -> DataFrame:

@@ -135,9 +135,9 @@ def _neighbors_of_neighbors(graph: DataFrame, nodes: DataFrame, seed: int, desce
         .groupBy("pivot", "visits", "band")
         .agg(F.collect_list(F.struct("node", "vector")).alias("block"))
     )
-    tiles = filled.where("visits").selectExpr("pivot", "band", "block AS visitors").join(
-        filled.where("NOT visits").selectExpr("pivot", "band AS host_band", "block AS hosts"), "pivot"
-    )
+    hosts = filled.where("NOT visits").selectExpr("pivot", "band AS host_band", "block AS hosts")
+    visitors = filled.where("visits").selectExpr("pivot", "band", "block AS visitors")
+    tiles = visitors.join(hosts, "pivot")
     tasks = settings.shuffle_partitions(graph.sparkSession)
     return tiles.repartition(tasks, "pivot", "band", "host_band").mapInArrow(
         partial(_compare_tiles, descent=descent), EDGES

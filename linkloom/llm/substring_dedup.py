@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkloom.llm import arrays, frames, suffix_buckets
 from linkloom.llm.arrays import GOLDEN, Batches, as_bytes, extended, offsets_of, ranges, run_heads
 from linkloom.llm.frames import DOCUMENT_KEY, Columns, self_contained
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, wide_lookup
 from linkloom.scratch import materialize, materialize_with_totals
 
 MIN_BYTES = 400
@@ -159,7 +159,7 @@ def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     cuts = F.collect_list(F.struct("start", "length", "bucket", "is_crowded")).alias("cuts")
     per_piece = materialize(wanted.groupBy(*_PIECE).agg(cuts))
     return (
-        lookup(pieces.select(*_PIECE, "bytes"), per_piece, _PIECE, screen_by="doc")
+        wide_lookup(pieces.select(*_PIECE, "bytes"), per_piece, _PIECE)
         .select(*_PIECE, "bytes", F.inline("cuts"))
         .withColumn("bytes", F.substr("bytes", F.col("start") + 1, "length"))
         .selectExpr(*DOCUMENT_KEY, "offset + start AS offset", "bytes", "bucket", "is_crowded")

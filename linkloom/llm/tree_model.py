@@ -64,9 +64,8 @@ def _minimize(objective: Callable, point: np.ndarray, iterations: int) -> np.nda
         if history:
             direction = direction * np.vdot(*history[-1]) / np.vdot(history[-1][1], history[-1][1])
         for (step, change), share in zip(history, reversed(shares)):
-            direction = direction + step * (
-                share - np.vdot(change, direction) / np.vdot(step, change)
-            )
+            taken = np.vdot(change, direction) / np.vdot(step, change)
+            direction = direction + step * (share - taken)
         while (
             trial := objective(point + direction)
         )[0] > value + 1e-4 * np.vdot(gradient, direction):

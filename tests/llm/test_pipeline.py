@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, each judged on its own input."""
+"""The stages of the corpus pipeline, together and one by one."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,9 +57,8 @@ def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, stor
     ],
 )
 def test_odd_rows_and_clashing_columns(spark, corpus, stored, table, words, stage, survivors):
-    long, passage = " ".join(
-        f"zq{word}" for word in words(60_000)
-    ), stored("benchmark", "text")[0][0]
+    long = " ".join(f"zq{word}" for word in words(60_000))
+    passage = stored("benchmark", "text")[0][0]
     texts = [(None, "no id"), (1, None), (2, ""), (3, "again"), (3, "again"), (4, "again")]
     texts += [(5, long), (6, f"{long} {passage}")]
     extra = {

@@ -25,9 +25,8 @@ def test_buckets_order_the_suffixes_by_their_first_bytes(text, depth):
 
 def test_the_report_equals_brute_force(spark, corpus, stored):
     expected = []
-    for doc_id, spans, kept in brute_force.substring_dedup(
-        stored("documents", "doc_id", "text"), 400
-    ):
+    docs = stored("documents", "doc_id", "text")
+    for doc_id, spans, kept in brute_force.substring_dedup(docs, 400):
         removed = sum(span["end"] - span["start"] for span in spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))

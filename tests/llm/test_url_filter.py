@@ -21,9 +21,8 @@ def verdict(url, moment, entries):
     """Replay the whole log up to one capture."""
     host, *path = url.removeprefix("http://").split("/")
     state = {}
-    for name, pattern, action, start, end in sorted(
-        entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4])
-    ):
+    in_order = sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2]), entry[4]))
+    for name, pattern, action, start, end in in_order:
         domain, *folders = pattern.split("/")
         if start <= moment and f".{host}".endswith(
             f".{domain}"
