@@ -195,7 +195,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
     return (
         spans.groupBy(*DOCUMENT_KEY)
-        .agg(*(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")))
+        .agg(F.collect_set(F.struct("start", "end")).alias("all"))
+        .withColumns({"starts": F.sort_array("all.start"), "ends": F.sort_array("all.end")})
         .select(*DOCUMENT_KEY, F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"))
     )
 
