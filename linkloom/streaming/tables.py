@@ -88,12 +88,11 @@ class MergedTable:
 
     def add(self, rows: DataFrame, delivery: int) -> None:
         """Merge in a delivery; they are numbered from 0, and adding one again changes nothing."""
-        for depth, level in enumerate(self._levels):
+        if not self._levels[0].has(delivery):
+            self._write_folder(self._in_buckets(self._merge(rows)), self._levels[0].path(delivery))
+        for depth, level in enumerate(self._levels[1:], 1):
             if (delivery + 1) % self._compact_every**depth == 0 and not level.has(delivery):
-                stored = self._latest(delivery, depth) if depth else self._in_buckets(
-                    self._merge(rows)
-                )
-                self._write_folder(stored, level.path(delivery))
+                self._write_folder(self._latest(delivery, depth), level.path(delivery))
 
     def _latest(self, delivery: int, depth: int) -> DataFrame:
         """The merged rows of the folders that make up one at ``depth``."""

@@ -74,6 +74,5 @@ def test_a_loop_leaves_the_callers_session_alone(spark, graph_of):
     with ranking.rank_run(graph_of([(1, 2)])) as run:
         run.step()
         assert spark.conf.getAll == before == SparkSession.active().conf.getAll
-    assert run.ranks.sparkSession is spark and "AdaptiveSparkPlan" in plan_of(
-        run.ranks.sort("rank_score")
-    )
+    assert run.ranks.sparkSession is spark
+    assert "AdaptiveSparkPlan" in plan_of(run.ranks.sort("rank_score"))
