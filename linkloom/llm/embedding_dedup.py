@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from linkloom.llm import frames
 from linkloom.llm.components import component_labels, with_leaders
 from linkloom.llm.frames import LAST_ID, Columns, named, self_contained
-from linkloom.llm.neighbor_graph import Descent, close_links
+from linkloom.llm.neighbor_graph import CloseVectors, Descent, close_vectors
 from linkloom.operators.graph import both_ways
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import lookup
+from linkloom.scratch import materialize
 
 
 def _vector_key() -> Columns:
@@ -21,9 +22,25 @@ def _vector_key() -> Columns:
     return {"hash": F.when(is_usable, F.xxhash64("embedding")), "check": F.hash("embedding")}
 
 
+def _linked_rows(nodes: DataFrame, found: CloseVectors) -> DataFrame:
+    """Each node's ``n_links``: the other rows of its vector or clique, and those it links to."""
+    copies = nodes.select("node", "copies").join(found.cliques, "node", "left")
+    totals = materialize(copies.dropna().groupBy("clique").agg(F.sum("copies").alias("in_clique")))
+    own = lookup(copies, totals, "clique", "left").selectExpr(
+        "node", "coalesce(in_clique, copies) - 1"
+    )
+    copied = nodes.where("copies > 1").selectExpr("node AS dst", "copies")
+    others = lookup(both_ways(found.links), copied, "dst", "left").selectExpr(
+        "src", "coalesce(copies, 1)"
+    )
+    return own.union(others).toDF("node", "rows").groupBy("node").agg(
+        F.sum("rows").alias("n_links")
+    )
+
+
 @self_contained
 def _groups(vectors: DataFrame, descent: Descent) -> DataFrame:
-    """For each distinct usable vector, its ``n_links``, its ``leader``, and the audited ``recall``."""
+    """Each distinct usable vector's ``n_links`` and ``leader``, and the audited ``recall``."""
     number = F.coalesce(F.col("vec_id").cast("bigint"), F.lit(LAST_ID))
     distinct = (
         vectors.groupBy(*named(_vector_key()), F.col("embedding").alias("vector"))
@@ -31,18 +48,12 @@ def _groups(vectors: DataFrame, descent: Descent) -> DataFrame:
         .where("hash IS NOT NULL")
     )
     nodes = number_rows(distinct, ["earliest", "hash", "check"], "node")
-    links, recall = close_links(nodes.select("node", "vector"), descent)
-    copied = nodes.where("copies > 1").selectExpr("node AS dst", "copies")
-    linked = (
-        lookup(both_ways(links), copied, "dst", "left")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("others"))
-    )
+    found = close_vectors(nodes.select("node", "vector"), descent)
+    connections = found.links.select("src", "dst").union(found.cliques)
     return (
-        with_leaders(nodes.drop("vector"), component_labels(links))
-        .join(linked, "node", "left")
-        .withColumns({"n_links": F.expr("coalesce(others, 0) + copies - 1"), "recall": F.lit(recall)})
-        .select("hash", "check", "n_links", "leader", "recall")
+        with_leaders(nodes.drop("vector"), component_labels(connections))
+        .join(_linked_rows(nodes, found), "node")
+        .select("hash", "check", "n_links", "leader", F.lit(found.recall).alias("recall"))
     )
 
 

@@ -9,11 +9,15 @@ orders are added while it finds the recall too low.
 
 Two vectors can share a linked neighbor only within twice the threshold's angle, so lists hold
 nothing farther than that. A vector with nothing nearby therefore costs nothing after the start.
+A large clique is one list, which all nodes beside it are compared with; see ``vector_cliques``.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,10 @@ from pyspark.sql import functions as F
 from linkloom import settings
 from linkloom.llm.arrays import Batches, extended, list_array
 from linkloom.llm.vector_blocks import EDGES, Block, blocks, by_length
+from linkloom.llm.vector_cliques import clique_members
 from linkloom.operators.graph import both_ways
 from linkloom.operators.ordering import top_rows_per_group
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import materialize, materialize_with_totals
 
 # The vectors on either side of a node that it is compared with in each order.
@@ -80,9 +85,13 @@ def _project(batches: Batches, orders: range) -> Batches:
     for batch in batches:
         for length, rows in by_length(batch):
             vectors = Block.of(rows).vectors
-            planes = (np.random.default_rng(order).normal(size=(length, _ORDER_BITS)) for order in orders)
+            planes = (
+                np.random.default_rng(order).normal(size=(length, _ORDER_BITS)) for order in orders
+            )
             places = np.hstack([np.packbits(vectors @ normals > 0, axis=1) for normals in planes])
-            listed = list_array(places.view(">i8").astype(np.int64).ravel(), [len(orders)] * len(rows))
+            listed = list_array(
+                places.view(">i8").astype(np.int64).ravel(), [len(orders)] * len(rows)
+            )
             yield extended(rows, places=listed)
 
 
@@ -99,7 +108,7 @@ def _starting_lists(nodes: DataFrame, orders: range, descent: Descent) -> DataFr
     placed = materialize(nodes.mapInArrow(partial(_project, orders=orders), schema))
     in_order = [F.size("vector"), "order", "place", F.xxhash64("node", "order")]
     return (
-        placed.select("node", "vector", F.posexplode("places").alias("order", "place"))
+        placed.select(*nodes.columns, F.posexplode("places").alias("order", "place"))
         .repartitionByRange(*in_order)
         .sortWithinPartitions(*in_order)
         .mapInArrow(partial(_compare_nearby, descent=descent), EDGES)
@@ -109,36 +118,48 @@ def _starting_lists(nodes: DataFrame, orders: range, descent: Descent) -> DataFr
 def _compare_tiles(batches: Batches, descent: Descent) -> Batches:
     for batch in batches:
         for sides in zip(batch["visitors"], batch["hosts"]):
-            visitors, hosts = (Block.of(pa.RecordBatch.from_struct_array(side.values)) for side in sides)
+            visitors, hosts = (
+                Block.of(pa.RecordBatch.from_struct_array(side.values)) for side in sides
+            )
             yield descent.lists(visitors, hosts)
 
 
-def _neighbors_of_neighbors(graph: DataFrame, nodes: DataFrame, seed: int, descent: Descent) -> DataFrame:
-    """The lists that nodes get from those of their sampled neighbors, which serve as ``pivot``."""
+def _meetings(graph: DataFrame, cliques: DataFrame, seed: int, descent: Descent) -> DataFrame:
+    """Each ``pivot``, a node or a clique, with every ``node`` that it lists or that ``visits``."""
     cosine = F.col("cosine")
-    lists = both_ways(graph, cosine=(cosine, cosine)).toDF("node", "pivot", "cosine")
+    ends = F.col("src_clique"), F.col("dst_clique")
+    located = lookup_ends(graph, cliques, "left", key="node")
+    lists = both_ways(located, cosine=(cosine, cosine), own=ends, other=ends[::-1])
+    lists = materialize(lists.withColumnsRenamed({"src": "node", "dst": "pivot"}))
     links_first = [cosine < descent.threshold, F.xxhash64("pivot", F.lit(seed))]
-    visitors = materialize(top_rows_per_group(lists, ["node"], links_first, descent.samples))
-    sides = visitors.selectExpr("pivot", "node", "true AS visits").union(
-        lists.selectExpr("pivot", "node", "false")
+    sampled = top_rows_per_group(lists.where("own IS NULL"), ["node"], links_first, descent.samples)
+    beside_clique = lists.select("other", "node").dropna().distinct()
+    visitors = materialize(sampled.select("pivot", "node").union(beside_clique))
+    hosts = lists.select("pivot", "node").union(cliques.select("clique", "node"))
+    return visitors.withColumn("visits", F.lit(True)).union(
+        hosts.withColumn("visits", F.lit(False))
     )
+
+
+def _neighbors_of_neighbors(sides: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """The lists that the visitors of each pivot get from comparing themselves with its list."""
     # A long list, and the crowd that visits it, are cut into bands; each pair of bands is a tile.
     bands = (F.ceil(F.count_if(side) / _BLOCK_NODES) for side in (sides.visits, ~sides.visits))
     grids = sides.groupBy("pivot").agg(*bands).toDF("pivot", "visitor_bands", "host_bands")
     banded = materialize(
         lookup(sides, materialize(grids.where("visitor_bands > 0")), "pivot").selectExpr(
-            "pivot", "node", "visits", "pmod(hash(node), if(visits, visitor_bands, host_bands)) AS band"
+            *sides.columns, "pmod(hash(node), if(visits, visitor_bands, host_bands)) AS band"
         )
     )
     filled = materialize(
         lookup(banded, nodes, "node")
         .groupBy("pivot", "visits", "band")
-        .agg(F.collect_list(F.struct("node", "vector")).alias("block"))
+        .agg(F.collect_list(F.struct("node", "clique", "vector")).alias("block"))
     )
     hosts = filled.where("NOT visits").selectExpr("pivot", "band AS host_band", "block AS hosts")
     visitors = filled.where("visits").selectExpr("pivot", "band", "block AS visitors")
     tiles = visitors.join(hosts, "pivot")
-    tasks = settings.shuffle_partitions(graph.sparkSession)
+    tasks = settings.shuffle_partitions(nodes.sparkSession)
     return tiles.repartition(tasks, "pivot", "band", "host_band").mapInArrow(
         partial(_compare_tiles, descent=descent), EDGES
     )
@@ -173,7 +194,7 @@ def _true_links(batches: Batches, queries: dict[int, list[Block]], threshold: fl
 
 
 def _audit_sample(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """All links of ``audit_size`` nodes, found by comparing these with every node."""
+    """All links of ``audit_size`` nodes outside their cliques, found by brute force."""
     sample = nodes.orderBy(F.xxhash64("vector")).limit(descent.audit_size).toArrow()
     queries = {
         length: list(blocks(rows, _BLOCK_NODES))
@@ -193,18 +214,48 @@ def _recall(links: DataFrame, truth: DataFrame) -> float:
     return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
-def close_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """``src, dst, cosine`` once for each link among stored ``node, vector`` rows; and the recall."""
-    orders, truth = descent.orders(nodes.count()), _audit_sample(nodes, descent)
-    graph, passes = nodes.sparkSession.range(0).selectExpr("id AS src", "id AS dst", "0D AS cosine"), 0
-    for start in range(descent.max_starts):
-        offers = _starting_lists(nodes, range(start * orders, (start + 1) * orders), descent)
-        (graph, found), before = _merged(graph.union(offers), descent), -1
-        while found > before:
-            passes += 1
-            offers = _neighbors_of_neighbors(graph, nodes, passes, descent)
-            before, (graph, found) = found, _merged(graph.union(offers), descent)
-        links = graph.where(F.col("cosine") >= descent.threshold)
-        if (recall := _recall(links, truth)) >= descent.min_recall:
-            return links, recall
+class CloseVectors(NamedTuple):
+    """The result of a search.
+
+    Attributes:
+        links: ``src, dst, cosine`` once for each link that does not lie inside a clique.
+        cliques: ``node, clique`` for the nodes that are linked with all others of that clique.
+        recall: what the audit measured.
+    """
+
+    links: DataFrame
+    cliques: DataFrame
+    recall: float
+
+
+def _descend(
+    offers: DataFrame, nodes: DataFrame, cliques: DataFrame, seeds: Iterator[int], descent: Descent
+) -> DataFrame:
+    """Refine the lists until a pass finds no new link."""
+    (graph, found), before = _merged(offers, descent), -1
+    while found > before:
+        offers = _neighbors_of_neighbors(
+            _meetings(graph, cliques, next(seeds), descent), nodes, descent
+        )
+        before, (graph, found) = found, _merged(graph.union(offers), descent)
+    return graph
+
+
+def close_vectors(vectors: DataFrame, descent: Descent) -> CloseVectors:
+    """Search a stored table of ``node``, which is unique and not negative, and ``vector``."""
+    is_link, orders = F.col("cosine") >= descent.threshold, descent.orders(vectors.count())
+    alone = vectors.withColumn("clique", F.col("node"))
+    graph, _ = _merged(_starting_lists(alone, range(orders), descent), descent)
+    cliques = clique_members(vectors, graph.where(is_link), descent.threshold)
+    nodes = vectors.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    nodes, seeds = materialize(nodes), count()
+    between = lookup_ends(graph, cliques, "left", key="node")
+    offers = between.where("(src_clique = dst_clique) IS NOT TRUE").select(graph.columns)
+    truth = _audit_sample(nodes, descent)
+    for starts in range(1, descent.max_starts + 1):
+        graph = _descend(offers, nodes, cliques, seeds, descent)
+        if (recall := _recall(graph.where(is_link), truth)) >= descent.min_recall:
+            return CloseVectors(graph.where(is_link), cliques, recall)
+        fresh = range(starts * orders, (starts + 1) * orders)
+        offers = graph.union(_starting_lists(nodes, fresh, descent))
     raise RuntimeError(f"The audit still finds a recall of only {recall:.3f} with {descent}.")

@@ -11,27 +11,38 @@ import pyarrow.compute as pc
 EDGES = "src long, dst long, cosine double"
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    rows = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+    # Scaling by a power of two changes no cosine, and keeps the squares from overflowing.
+    _, exponents = np.frexp(abs(rows).max(axis=1, keepdims=True))
+    return np.ldexp(rows, -exponents)
+
+
+def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
+    """The directions of vectors of one length, none of them zero."""
+    rows = _matrix(vectors)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class Block:
-    """Vectors of one length, none of them zero, with their ``nodes``."""
+    """Vectors of one length with their ``nodes``; two of one clique are never paired."""
 
     nodes: np.ndarray
+    cliques: np.ndarray
     vectors: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> Self:
-        """The block of at least one row of ``node, vector``."""
-        vectors = rows["vector"].flatten().to_numpy().astype(float).reshape(len(rows), -1)
-        # Scaling by a power of two changes no cosine, and keeps the squares from overflowing.
-        _, exponents = np.frexp(abs(vectors).max(axis=1, keepdims=True))
-        return cls(rows["node"].to_numpy(), np.ldexp(vectors, -exponents))
+        """The block of at least one row of ``node, clique, vector``."""
+        return cls(rows["node"].to_numpy(), rows["clique"].to_numpy(), _matrix(rows["vector"]))
 
     def close_pairs(self, others: Self, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row here, the row in ``others`` and the cosine, for different nodes from ``least`` up."""
+        """The row here, the row in ``others`` and the cosine of each pair from ``least`` up."""
         squares = [np.einsum("ij,ij->i", block.vectors, block.vectors) for block in (self, others)]
         cosines = self.vectors @ others.vectors.T / np.sqrt(np.outer(*squares))
         rows, columns = np.nonzero(cosines >= least)
-        differ = self.nodes[rows] != others.nodes[columns]
+        differ = self.cliques[rows] != others.cliques[columns]
         return rows[differ], columns[differ], cosines[rows[differ], columns[differ]]
 
     def neighbor_lists(

@@ -1,0 +1,55 @@
+"""Large groups of near copies whose members are all linked, proved without comparing any two.
+
+Two vectors that each lie within half the threshold's angle of one center are within the threshold
+of each other. So such a group is recorded by its membership, and not as the square of its size.
+"""
+
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.llm.arrays import Batches
+from linkloom.llm.components import component_labels
+from linkloom.llm.vector_blocks import by_length, unit_vectors
+from linkloom.operators.ordering import top_rows_per_group
+from linkloom.operators.skew import lookup
+from linkloom.scratch import materialize
+
+# A component needs this many nodes to get a center, which is the mean of so many of them.
+LARGE_GROUP = 128
+
+# Keeps a rounding error from letting a vector in that lies just too far out.
+_MARGIN = 1e-9
+
+
+def _center(members: pa.Table) -> pa.Table:
+    mean = unit_vectors(members["vector"].combine_chunks()).mean(axis=0)
+    return pa.table({"label": members["label"][:1], "center": [mean]})
+
+
+def _keep_central(batches: Batches, least_cosine: float) -> Batches:
+    for batch in batches:
+        for _, rows in by_length(batch):
+            cosines = np.einsum(
+                "ij,ij->i", unit_vectors(rows["vector"]), unit_vectors(rows["center"])
+            )
+            yield rows.select(["node", "label"]).filter(cosines >= least_cosine)
+
+
+def clique_members(nodes: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``node, clique`` for the central nodes of each large component; a clique's id is negative."""
+    members = materialize(component_labels(links).join(nodes.select("node", "vector"), "node"))
+    picked = top_rows_per_group(members, ["label"], [F.xxhash64("node")], LARGE_GROUP)
+    centers = materialize(
+        picked.withColumn("picked", F.expr("count(*) OVER (PARTITION BY label)"))
+        .where(F.col("picked") == LARGE_GROUP)
+        .groupBy("label")
+        .applyInArrow(_center, "label long, center array<double>")
+    )
+    keep = partial(_keep_central, least_cosine=math.cos(math.acos(threshold) / 2) + _MARGIN)
+    central = lookup(members, centers, "label").mapInArrow(keep, "node long, label long")
+    return materialize(central.selectExpr("node", "-1 - label AS clique"))

@@ -38,7 +38,7 @@ def test_the_report_equals_brute_force(spark, corpus, stored):
 
 
 def test_copies_tight_groups_loose_clouds_and_pairs(table):
-    vectors = clusters((500, 0), (600, 0.05), (300, 0.24), (800, 100), *[(2, 0.22)] * 200)
+    vectors = clusters((500, 0), (600, 0.13), (300, 0.24), (800, 100), *[(2, 0.22)] * 200)
     found = mark_close_vectors(table(vectors, VECTORS))
     assert_rows(found.select(RESULT), brute_force.close_vectors(vectors))
     assert found.first().audited_recall == 1
@@ -65,3 +65,9 @@ def test_odd_rows(table):
     vectors += [(4, [1.0, 2.0, 0.0]), (None, [-1.0, -2.0]), (5, [1.0] * 5000), (6, [2.0] * 5000)]
     expected += [(4, 0, 4, True), (None, 0, None, True), (5, 1, 5, True), (6, 1, 5, False)]
     assert_rows(mark_close_vectors(table(vectors, VECTORS)).select(RESULT), expected)
+
+
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(table):
+    vectors = table(clusters((3000, 0.05)), "node bigint, vector array<double>")
+    found = neighbor_graph.close_vectors(vectors, Descent(start_miss=0.1))
+    assert found.cliques.count() == 3000 and found.links.isEmpty()
