@@ -98,7 +98,9 @@ def _node_features(trees: PageTrees) -> np.ndarray:
     first_leaf, _ = _leaf_range(trees)
     is_group = trees.is_a("box", "list", "table", "article") & is_aside
     places = [
+        is_body,
         has_body,
+        has_body & trees.is_a("page"),
         has_title,
         in_body,
         in_title,
