@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom import settings
 from linkloom.sources import folders
-from linkloom.sources.snapshots import Snapshots, replacing_writer
+from linkloom.sources.snapshots import Snapshots, replacing_writer, write_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -49,6 +49,8 @@ class MergedTable:
         named = (name for name in folders.child_names(spark, folder) if name.endswith("-buckets"))
         layout = next(named, f"{settings.buckets(spark)}-buckets")
         self._buckets = int(layout.partition("-")[0])
+        # A bucketed write of no rows leaves no file, so an empty table keeps the columns.
+        self._columns = f"{folder}/{layout}/columns"
         self._levels = [
             Snapshots(spark, f"{folder}/{layout}/level-{level}", "delivery")
             for level in range(_LEVELS)
@@ -68,7 +70,7 @@ class MergedTable:
         """Read folders as one table. A union of bucketed scans would lose their partitioning."""
         if not paths:
             raise FileNotFoundError(f"Nothing has been delivered to {self._folder}")
-        columns = self._spark.read.parquet(paths[-1]).schema.toDDL()
+        columns = self._spark.read.parquet(self._columns).schema.toDDL()
         below = ",".join(path.removeprefix(f"{self._folder}/") for path in paths)
         location = f"{self._folder}/{{{below}}}".replace("'", "\\'")
         with _passing_name(self._spark) as name:
@@ -88,6 +90,8 @@ class MergedTable:
 
     def add(self, rows: DataFrame, delivery: int) -> None:
         """Merge in a delivery; they are numbered from 0, and adding one again changes nothing."""
+        if not folders.is_complete(self._spark, self._columns):
+            write_table(self._merge(rows).limit(0), self._columns)
         if not self._levels[0].has(delivery):
             self._write_folder(self._in_buckets(self._merge(rows)), self._levels[0].path(delivery))
         for depth, level in enumerate(self._levels[1:], 1):
@@ -116,4 +120,4 @@ class MergedTable:
         """Add those of the stored ``rows``, one per key, whose key is new; and return them."""
         seen = self.earlier(rows, delivery)
         self.add(self._in_buckets(rows).join(seen, self._key, "left_anti"), delivery)
-        return self._levels[0].read(delivery)
+        return self._scan([self._levels[0].path(delivery)])
