@@ -68,17 +68,13 @@ def _prefixes_in_block(docs: pa.Table, rarity: pa.Table, similarity: Similarity)
     )
 
 
-def _shared_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_prefixes(blocked: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's rarest shingles, as far as other labels have them too.
 
     ``rest`` counts a shingle and all commoner ones of its text. It bounds the overlap with any
     text whose rarest shingle in common is this one. Each of the text's ``shared`` shingles flips
     one bit of its ``parity``, so two texts differ in at least as many shingles as bits.
     """
-    # The texts of a region have most shingles in common, and a block sends each of these once.
-    level = F.ceil(F.log2(1 + F.col("region_size") * F.col("n_shingles") / _BLOCK_SHINGLES))
-    part = F.pmod(F.xxhash64("node"), F.pow(2, level - 1).cast("bigint"))
-    blocked = materialize(texts.withColumn("block", F.xxhash64("region", level, part)))
     blocks = blocked.select("block", "node", "label", "text").groupBy("block")
     counts = materialize(
         blocks.applyInArrow(lambda docs: _count_in_block(docs, similarity), _COUNTS)
@@ -111,7 +107,15 @@ def possible_bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ``texts`` has ``node, label, text, n_shingles``, and a ``region`` of ``region_size`` related
     texts for each. The regions affect only the cost.
     """
-    prefixes = _shared_prefixes(texts, similarity)
+    # The texts of a region have most shingles in common, and a block sends each of these once.
+    level = F.ceil(F.log2(1 + F.col("region_size") * F.col("n_shingles") / _BLOCK_SHINGLES))
+    part = F.pmod(F.xxhash64("node"), F.pow(2, level - 1).cast("bigint"))
+    blocked, totals = materialize_with_totals(
+        texts.withColumn("block", F.xxhash64("region", level, part)), rows=F.count("*")
+    )
+    if not totals["rows"]:
+        return blocked.selectExpr("node AS src", "node AS dst")
+    prefixes = _shared_prefixes(blocked, similarity)
     smaller = prefixes.where(similarity.holds(F.col("rest"), F.col("size"), F.col("size"))).toDF(
         "token", *(f"other_{name}" for name in prefixes.columns[1:])
     )
@@ -133,4 +137,4 @@ def possible_bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
     if not totals["rows"]:
         return visits.selectExpr("node AS src", "node AS dst")
     met = tiled_join(visits, smaller.withColumn("group", group), "group").where(in_reach)
-    return materialize(met.selectExpr("node AS src", "other_node AS dst").distinct())
+    return met.selectExpr("node AS src", "other_node AS dst").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import scratch, settings
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import wide_lookup
 
 Columns = dict[str, Column]
 
@@ -16,7 +16,10 @@ DOCUMENT_KEY = ("doc", "digest")
 # The id under which rows without one are ordered and joined.
 LAST_ID = 2**63 - 1
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def document_key(id_column: str = "doc_id", content: str = "text") -> Columns:
@@ -62,6 +65,7 @@ def attach(
     outputs: Callable[[Column], Columns],
     *,
     keep: Callable[[Column], Column] = lambda found: F.lit(True),
+    join: Callable[..., DataFrame] = wide_lookup,
 ) -> DataFrame:
     """Add columns to the caller's ``rows``, whatever names these already use.
 
@@ -71,12 +75,13 @@ def attach(
             Hot keys are looked for in the first, so that should be the cheapest.
         outputs: makes the new columns from the matching result, a struct that may be null.
         keep: decides from the matching result whether a row stays.
+        join: ``lookup`` suits results that are usually far fewer than the rows.
     """
     spare = unused_name(rows)
     renamed = {f"{spare}_{name}": F.col(name) for name in key}
     packed = results.select(*named(renamed), F.struct("*").alias(spare))
     keyed = rows.withColumns(dict(zip(renamed, key.values())))
-    joined = lookup(keyed, packed, list(renamed), "left", screen_by=next(iter(renamed)))
+    joined = join(keyed, packed, list(renamed), "left")
     return joined.where(keep(F.col(spare))).withColumns(outputs(F.col(spare))).drop(spare, *renamed)
 
 
@@ -84,14 +89,14 @@ def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame run at once and leave only its stored result on disk.
 
     The tables that it materializes on the way are removed when it ends, and the shuffle files
-    behind each of them as soon as the table is written.
+    behind each of them as soon as the table is written. Texts reach Python in small batches.
     """
 
     @wraps(step)
     def run(frame: DataFrame, *args, **options) -> DataFrame:
         spark = frame.sparkSession
         folder = scratch.new_folder(spark, step.__name__.strip("_"))
-        with scratch.scope(spark), settings.overridden(spark, _RELEASE_SHUFFLES):
+        with scratch.scope(spark), settings.overridden(spark, _FRUGAL_SETTINGS):
             result = step(frame, *args, **options)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)

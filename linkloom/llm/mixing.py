@@ -13,6 +13,7 @@ from linkloom.functions.columns import total
 from linkloom.llm import frames
 from linkloom.llm.frames import Columns, self_contained
 from linkloom.operators.ordering import number_rows, running_sums
+from linkloom.operators.skew import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3.0
@@ -105,7 +106,8 @@ def plan_mix(
             "copies": whole + extra.cast("bigint"),
         }
 
-    return frames.attach(docs, targets.withColumns(_source_key()), _source_key(), outputs)
+    key = _source_key()
+    return frames.attach(docs, targets.withColumns(key), key, outputs, join=lookup)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:

@@ -33,8 +33,8 @@ from linkloom.llm.shingle_sets import (
     fingerprints,
     min_hashes,
 )
-from linkloom.operators.skew import lookup, lookup_ends, wide_lookup
-from linkloom.scratch import materialize, materialize_with_totals
+from linkloom.operators.skew import lookup, wide_lookup
+from linkloom.scratch import materialize
 
 # Below its root, a tree branches on one byte of each further signature value.
 _PATH_BYTES = 4
@@ -121,8 +121,8 @@ def _shared_roots(nodes: DataFrame) -> DataFrame:
     return materialize(lookup(entries, materialize(sizes), "root"))
 
 
-def _pairs_with_centers(entries: DataFrame) -> DataFrame:
-    """Each node as ``src``, with the member of its roots that has the most company as ``dst``."""
+def _centers(entries: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``center``: the member of its roots that has the most company."""
     company = entries.groupBy("node").agg(
         F.struct(F.sum("root_size"), "node").alias("center"), F.collect_list("root").alias("roots")
     )
@@ -132,7 +132,7 @@ def _pairs_with_centers(entries: DataFrame) -> DataFrame:
         .agg(F.max("center").alias("center"))
     )
     best = lookup(entries, centers, "root").groupBy("node").agg(F.max("center")["node"])
-    return materialize(best.toDF("src", "dst"))
+    return best.toDF("node", "center")
 
 
 def _common_prefix(path: Column, other: Column) -> Column:
@@ -208,10 +208,9 @@ def _link_nodes(
 ) -> DataFrame:
     """``node, label`` for the nodes that are linked to any other."""
     entries = _shared_roots(nodes)
-    with_centers = _pairs_with_centers(entries)
     accompanied = materialize(
-        nodes.join(with_centers.selectExpr("src AS node"), "node").select(
-            "node", "earliest.*", F.struct("n_shingles", "sketch").alias("summary")
+        nodes.join(_centers(entries), "node").select(
+            "node", "center", "earliest.*", F.struct("n_shingles", "sketch").alias("summary")
         )
     )
     summaries = accompanied.select("node", "summary")
@@ -219,24 +218,19 @@ def _link_nodes(
         wide_lookup(docs, accompanied, DOCUMENT_KEY).select("node", "text").distinct()
     )
 
-    def plausible(pairs: DataFrame) -> DataFrame:
-        ends = F.col("src_summary"), F.col("dst_summary")
-        described = lookup_ends(pairs, summaries, key="node")
-        return described.where(_may_be_similar(*ends, similarity, forest)).select("src", "dst")
-
     def links_among(pairs: DataFrame) -> DataFrame:
         return confirmed(materialize(pairs), texts, similarity)
 
-    labels = component_labels(links_among(plausible(with_centers.where("src != dst"))))
+    with_centers = (
+        lookup(accompanied, summaries.toDF("center", "central"), "center")
+        .where("node != center")
+        .where(_may_be_similar(F.col("summary"), F.col("central"), similarity, forest))
+    )
+    labels = component_labels(links_among(with_centers.selectExpr("node AS src", "center AS dst")))
     divided = _in_divided_roots(entries.join(summaries, "node"), labels)
     labels = component_labels(links_among(_neighbors(divided, similarity, forest)).union(labels))
-    crowded, totals = materialize_with_totals(
-        _in_crowded_roots(divided, labels, forest), nodes=F.count("*")
-    )
-    if not totals["nodes"]:
-        return labels
-    bridges = possible_bridges(texts.join(crowded, "node"), similarity)
-    return component_labels(links_among(plausible(bridges)).union(labels))
+    crowded = texts.join(_in_crowded_roots(divided, labels, forest), "node")
+    return component_labels(links_among(possible_bridges(crowded, similarity)).union(labels))
 
 
 @self_contained
