@@ -8,7 +8,8 @@ neighboring windows share a bucket and travel as one *segment*. Then, for each b
 * one segment: its windows are unique, and no text moves;
 * equal segments: all their windows repeat, and no text moves;
 * different segments: one copy of each is fetched and sorted by ``suffix_buckets``;
-* too many for one task: they are dealt out again by longer q-grams, at last by whole windows.
+* too many for one task: they are dealt out again by longer q-grams, and if that is not enough,
+  sorted in portions that exchange one fingerprint for each of their distinct windows.
 """
 
 from functools import partial, reduce
@@ -29,7 +30,7 @@ from linkloom.scratch import materialize, materialize_with_totals
 MIN_BYTES = 400
 
 # The most text that one bucket may bring to a task.
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 18
 
 # Texts are scanned in slices of this many windows, and small buckets are sorted together up to
 # this size. Both keep a task's arrays in the CPU's cache, however long a text is.
@@ -109,29 +110,62 @@ def _cut_segments(batches: Batches, window: int, gram: int) -> Batches:
             yield pa.concat_batches(found)
 
 
-def _repeats_among(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The spans of the pieces' documents that windows cover which occur twice in the pieces."""
-    texts = as_bytes(pieces["bytes"])
-    sizes = np.array([len(text) for text in texts])
-    firsts = offsets_of(sizes)[:-1]
-    starts = ranges(firsts, sizes - window + 1)
-    buckets = suffix_buckets.bucket_pointers(b"".join(texts), window)[starts]
-    is_repeated = np.zeros(sizes.sum() + 1, bool)
-    is_repeated[starts + 1] = np.bincount(buckets)[buckets] > 1
-    first, beyond = np.flatnonzero(np.diff(is_repeated)).reshape(-1, 2).T
-    piece = np.searchsorted(firsts, first, "right") - 1
-    shift = (pieces["offset"].to_numpy() - firsts)[piece]
-    keys = pieces.select(DOCUMENT_KEY).take(piece)
-    return extended(keys, start=first + shift, end=beyond + shift + window - 1)
+class _SortedWindows:
+    """The windows of some pieces, with equal ones in the same bucket."""
+
+    def __init__(self, pieces: pa.RecordBatch, window: int):
+        texts = as_bytes(pieces["bytes"])
+        sizes = np.array([len(text) for text in texts])
+        self._pieces, self._window, self._data = pieces, window, b"".join(texts)
+        self._firsts = offsets_of(sizes)[:-1]
+        self._starts = ranges(self._firsts, sizes - window + 1)
+        self._buckets = suffix_buckets.bucket_pointers(self._data, window)[self._starts]
+
+    def _spans(self, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+        piece = np.searchsorted(self._firsts, first, "right") - 1
+        shift = (self._pieces["offset"].to_numpy() - self._firsts)[piece]
+        keys = self._pieces.select(DOCUMENT_KEY).take(piece)
+        return extended(keys, start=first + shift, end=last + shift + self._window)
+
+    def repeated(self) -> pa.RecordBatch:
+        """The spans of the documents that those windows cover which occur twice here."""
+        is_repeated = np.zeros(len(self._data) + 1, bool)
+        is_repeated[self._starts + 1] = np.bincount(self._buckets)[self._buckets] > 1
+        first, beyond = np.flatnonzero(np.diff(is_repeated)).reshape(-1, 2).T
+        return self._spans(first, beyond - 1)
+
+    def distinct(self) -> pa.RecordBatch:
+        """The span of one window from each bucket, with a ``fingerprint`` of its bytes."""
+        starts = self._starts[np.unique(self._buckets, return_index=True)[1]]
+        windows = (self._data[start : start + self._window] for start in starts.tolist())
+        fingerprints = pa.array(map(xxhash.xxh3_128_digest, windows), pa.binary())
+        return extended(self._spans(starts, starts), fingerprint=fingerprints)
 
 
 def _sort_buckets(batches: Batches, window: int) -> Batches:
     for pieces, bounds in arrays.whole_groups(batches, "bucket"):
         sizes = np.add.reduceat(pc.binary_length(pieces["bytes"]).to_numpy(), bounds[:-1])
         together = arrays.portion_bounds(sizes, _SLICE_BYTES)
-        yield pa.concat_batches(
-            [_repeats_among(pieces[bounds[first] : bounds[end]], window) for first, end in together]
-        )
+        parts = (pieces[bounds[first] : bounds[end]] for first, end in together)
+        yield pa.concat_batches([_SortedWindows(part, window).repeated() for part in parts])
+
+
+def _sort_portions(batches: Batches, window: int) -> Batches:
+    for pieces in arrays.portions(batches, "bytes"):
+        windows = _SortedWindows(pieces, window)
+        repeated = windows.repeated()
+        yield extended(repeated, fingerprint=pa.nulls(len(repeated), pa.binary()))
+        yield windows.distinct()
+
+
+def _repeats_across_portions(pieces: DataFrame, window: int) -> DataFrame:
+    """Sort the pieces portion by portion where they lie, and match the portions' buckets."""
+    sort = partial(_sort_portions, window=window)
+    found = materialize(pieces.mapInArrow(sort, f"{_SPANS}, fingerprint binary"))
+    distinct = found.where("fingerprint IS NOT NULL")
+    shared = materialize(distinct.groupBy("fingerprint").count().where("count > 1"))
+    across = lookup(distinct, shared, "fingerprint", "left_semi")
+    return found.where("fingerprint IS NULL").unionByName(across).drop("fingerprint")
 
 
 @self_contained
@@ -149,11 +183,6 @@ def _shared_segments(pieces: DataFrame, window: int, gram: int) -> DataFrame:
     return lookup(segments.drop("is_periodic"), shared, "bucket")
 
 
-def _as_spans(segments: DataFrame) -> DataFrame:
-    start = F.col("offset") + F.col("start")
-    return segments.select(*DOCUMENT_KEY, start.alias("start"), (start + F.col("length")).alias("end"))
-
-
 def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the ``wanted`` segments out of their pieces; each becomes a piece of its own."""
     cuts = F.collect_list(F.struct("start", "length", "bucket", "is_crowded")).alias("cuts")
@@ -172,8 +201,12 @@ def _refine(
     """The repeated spans that buckets of ``gram`` bytes settle, and the pieces that they do not."""
     segments = _shared_segments(pieces, window, gram)
     one_copy = (F.first(name).alias(name) for name in (*_PIECE, "start", "length", "is_mixed"))
-    kinds = materialize(segments.groupBy("bucket", "content").agg(F.count("*").alias("n"), *one_copy))
-    copied = _as_spans(lookup(segments, kinds.where("n > 1"), ["bucket", "content"], "left_semi"))
+    kinds = materialize(
+        segments.groupBy("bucket", "content").agg(F.count("*").alias("n"), *one_copy)
+    )
+    copied = lookup(segments, kinds.where("n > 1"), ["bucket", "content"], "left_semi").selectExpr(
+        *DOCUMENT_KEY, "offset + start AS start", "offset + start + length AS end"
+    )
     mixed = kinds.where("is_mixed")
     loads, totals = materialize_with_totals(
         mixed.groupBy("bucket").agg((F.sum("length") > bucket_bytes).alias("is_crowded")),
@@ -191,13 +224,17 @@ def _merged(spans: DataFrame) -> DataFrame:
     """For each document, the maximal runs that its spans cover, in order."""
     starts, ends = F.col("starts"), F.col("ends")
     # With starts and ends sorted apart, a run ends wherever an end lies before the next start.
-    opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))
+    opening = F.filter(
+        starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True))
+    )
     closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
     return (
         spans.groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("all"))
         .withColumns({"starts": F.sort_array("all.start"), "ends": F.sort_array("all.end")})
-        .select(*DOCUMENT_KEY, F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"))
+        .select(
+            *DOCUMENT_KEY, F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans")
+        )
     )
 
 
@@ -211,8 +248,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
         if pieces is None:
             break
     else:
-        # All windows in a bucket of whole windows are equal, so there is nothing left to sort.
-        found.append(_as_spans(_shared_segments(pieces, window, window)))
+        found.append(_repeats_across_portions(pieces, window))
     return _merged(reduce(DataFrame.union, found))
 
 
@@ -241,7 +277,9 @@ def dedup_substrings(
     stays empty. ``bucket_bytes`` bounds a task's memory and has no effect on the result.
     """
     if not (2 <= min_bytes <= _SLICE_BYTES and 0 < bucket_bytes <= BUCKET_BYTES):
-        raise ValueError(f"min_bytes must be 2 to {_SLICE_BYTES}, bucket_bytes 1 to {BUCKET_BYTES}.")
+        raise ValueError(
+            f"min_bytes must be 2 to {_SLICE_BYTES}, bucket_bytes 1 to {BUCKET_BYTES}."
+        )
 
     def outputs(found: Column) -> Columns:
         spans = F.coalesce(found["spans"], F.array())
