@@ -8,6 +8,7 @@ import string
 import sys
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,16 +34,17 @@ def _from_base64(payload: bytes) -> bytes:
 
 
 def _blocks_before_fault(packed: bytes) -> bytes:
-    """zlib discards the output of a call that fails, so the fault is approached by halving."""
-    stream, output, step = zlib.decompressobj(), b"", len(packed) // 2
-    while step and packed:
-        attempt = stream.copy()
-        try:
-            output += attempt.decompress(packed[:step])
-            stream, packed = attempt, packed[step:]
-        except zlib.error:
-            step //= 2
-    return output[: len(output) - len(output) % BLOCK_BYTES]
+    """Inflate block by block, and give up the block during which zlib reports the fault.
+
+    zlib reads on after filling a block, so one that ends right at the fault is lost too. Only a
+    distance too far back goes unnoticed until there is room for more output.
+    """
+    stream, blocks = zlib.decompressobj(), []
+    with suppress(zlib.error):
+        while len(block := stream.decompress(packed, BLOCK_BYTES)) == BLOCK_BYTES:
+            blocks.append(block)
+            packed = stream.unconsumed_tail
+    return b"".join(blocks)
 
 
 def unpack(payload: bytes | None) -> tuple[str | None, str]:

@@ -73,19 +73,27 @@ def resolve(page_url, href):
     return _finish(next(base for start, base in bases.items() if href.startswith(start)) + href)
 
 
+def _inflates_to(packed, length):
+    try:
+        return len(zlib.decompressobj().decompress(packed, length)) == length
+    except zlib.error:
+        return False
+
+
 def decode(payload):
-    """Inflate byte by byte, so that all output before an error is seen."""
+    """Of a corrupt page, keep the most blocks that can be asked for without an error."""
     if not payload:
         return None, "missing"
     symbols = re.sub("[^A-Za-z0-9+/_-]", "", payload.split("=")[0])
     symbols = symbols[:-1] if len(symbols) % 4 == 1 else symbols
-    stream, kept = zlib.decompressobj(), bytearray()
+    packed, stream = base64.urlsafe_b64decode(symbols + "=="), zlib.decompressobj()
     try:
-        for byte in base64.urlsafe_b64decode(symbols + "=="):
-            kept += stream.decompress(bytes([byte]))
+        kept = stream.decompress(packed)
         status = "ok" if stream.eof else "truncated"
     except zlib.error:
-        kept, status = kept[: len(kept) // 2048 * 2048], "corrupt"
+        kept, status = b"", "corrupt"
+        while _inflates_to(packed, len(kept) + 2048):
+            kept = zlib.decompressobj().decompress(packed, len(kept) + 2048)
     return kept.decode(errors="replace"), status
 
 

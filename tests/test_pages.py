@@ -70,12 +70,25 @@ def test_a_cut_payload_keeps_everything_inflated():
     assert status == "truncated" and len(text) > BLOCK_BYTES and LONG_TEXT.startswith(text)
 
 
-@pytest.mark.parametrize(("length", "blocks"), [(2047, 0), (4096, 2), (4097, 2), (10240, 5)])
-def test_a_wrong_checksum_keeps_the_whole_blocks(length, blocks):
+@pytest.mark.parametrize(("length", "blocks"), [(2047, 0), (4096, 1), (4097, 2), (10240, 4)])
+def test_a_wrong_checksum_keeps_the_blocks_that_end_before_it(length, blocks):
     packed = zlib.compress(LONG_TEXT[:length].encode())[:-4] + bytes(4)
     assert unpack(base64.b64encode(packed)) == (LONG_TEXT[: blocks * BLOCK_BYTES], "corrupt")
 
 
+@pytest.mark.parametrize(
+    ("fault", "message", "blocks"),
+    [(b"\x07", "invalid block type", 1), (b"\x03\x5e\x00\x00", "too far back", 2)],
+)
+def test_a_block_that_ends_at_the_fault_survives_only_a_bad_distance(fault, message, blocks):
+    stream = zlib.compressobj()
+    packed = stream.compress(LONG_TEXT[: 2 * BLOCK_BYTES].encode())
+    packed += stream.flush(zlib.Z_SYNC_FLUSH) + fault
+    with pytest.raises(zlib.error, match=message):
+        zlib.decompress(packed)
+    assert unpack(base64.b64encode(packed)) == (LONG_TEXT[: blocks * BLOCK_BYTES], "corrupt")
+
+
 def test_damage_anywhere_keeps_the_blocks_before_it():
     packed = zlib.compress(LONG_TEXT[:-7].encode())
     for at in range(0, len(packed), 7):
