@@ -23,11 +23,13 @@ def neighbors(lists):
     return {vertex: {*lists[vertex], *sources[vertex]} - {vertex} for vertex in lists}
 
 
-def surfer_ranks(lists, iterations):
-    ranks = {vertex: 1 / len(lists) for vertex in lists}
+def surfer_ranks(lists, iterations, vertex_count=None, keep_isolated=True):
+    count, sources = vertex_count or len(lists), reverse(lists)
+    ranks = {vertex: 1 / count for vertex in lists}
+    staying = [vertex for vertex in lists if keep_isolated or lists[vertex] or sources[vertex]]
     for _ in range(iterations):
         stranded = sum(rank for vertex, rank in ranks.items() if not lists[vertex])
-        following = {vertex: (0.15 + 0.85 * stranded) / len(lists) for vertex in lists}
+        following = {vertex: (0.15 + 0.85 * stranded) / count for vertex in staying}
         for vertex, targets in lists.items():
             for target in targets:
                 following[target] += 0.85 * ranks[vertex] / len(targets)
@@ -57,6 +59,18 @@ def depths(lists, start, within=None):
     return found
 
 
+def gateways(lists, start):
+    """Remove each vertex in turn and see what can no longer be reached."""
+    reached = depths(lists, start) if start in lists else {}
+    nearest, cut_off = {}, {}
+    for vertex in reached:
+        others = reached.keys() - {vertex}
+        lost = others if vertex == start else others - depths(lists, start, others).keys()
+        nearest.update(dict.fromkeys(lost, vertex))
+        cut_off[vertex] = len(lost)
+    return [(vertex, nearest.get(vertex), cut_off[vertex]) for vertex in reached]
+
+
 def strong_components(lists):
     sources, left, groups = reverse(lists), set(lists), []
     for vertex in sorted(lists, key=lambda vertex: -len(sources[vertex])):
