@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import payloads, urls
-from linkloom.functions.columns import rows_of
+from linkloom.functions.columns import rows_of, total
 from linkloom.operators import crawl, indexing
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import lookup
-from linkloom.scratch import materialize
+from linkloom.scratch import materialize, materialize_with_totals
+
+_HOURS_PER_WEEK = 168
+_MICROS_PER_DAY = 86_400e6
 
 
 def crawl_frontier(links: DataFrame, site: str) -> DataFrame:
@@ -85,3 +88,51 @@ def link_changes(pages: DataFrame) -> DataFrame:
         .fillna(0, ["added", "removed", "kept"])
         .drop("fetch_no")
     )
+
+
+def _change_history(pages: DataFrame) -> DataFrame:
+    """Each ``url`` with the ``change_count`` and ``observed_days`` of all its documents."""
+    days = (F.unix_micros("fetched_at") - F.unix_micros("previous_at")) / _MICROS_PER_DAY
+    by_document = (
+        link_changes(pages)
+        .groupBy("doc_id")
+        .agg(F.count_if(F.expr("added + removed > 0")).alias("changes"), F.sum(days).alias("days"))
+    )
+    return (
+        pages.select("doc_id", "url")
+        .distinct()
+        .join(by_document, "doc_id", "left")
+        .groupBy("url")
+        .agg(total("changes").alias("change_count"), total("days").alias("observed_days"))
+    )
+
+
+def recrawl_schedule(
+    pages: DataFrame,
+    index: DataFrame,
+    scores: DataFrame,
+    prior_days: float,
+    weekly_fetches: float | None = None,
+) -> DataFrame:
+    """The ``interval_hours`` at which to fetch each URL of the accepted, scanned ``pages``.
+
+    A page's ``change_rate`` per day counts one change in ``prior_days`` on top of its history. The
+    ``weekly_fetches``, by default one per page, are shared by the square root of rank times rate.
+    A page without a positive saved rank takes the least one there is, or 1 if there is none.
+    """
+    if prior_days <= 0 or (weekly_fetches is not None and weekly_fetches <= 0):
+        raise ValueError("prior_days and weekly_fetches must be positive.")
+    ranked = scores.where(F.col("rank_score") > 0)
+    least_rank = ranked.agg(F.min("rank_score")).first()[0] or 1.0
+    rate = (F.col("change_count") + 1) / (F.col("observed_days") + prior_days)
+    claim = F.sqrt("rank_score") * F.sqrt("change_rate")
+    rated, totals = materialize_with_totals(
+        _change_history(pages)
+        .join(indexing.label_vertices(ranked, index, "inner"), "url", "left")
+        .fillna({"rank_score": least_rank})
+        .select("url", "rank_score", "change_count", "observed_days", rate.alias("change_rate")),
+        pages=F.count("*"),
+        claims=total(claim),
+    )
+    fetches = (weekly_fetches or totals["pages"]) * claim / totals["claims"]
+    return rated.withColumn("interval_hours", _HOURS_PER_WEEK / fetches)

@@ -88,3 +88,18 @@ def duplicate_url_groups(spark: SparkSession, tables: str) -> DataFrame:
 def link_changes_between_fetches(spark: SparkSession, tables: str) -> DataFrame:
     """Count how a page's links change from fetch to fetch, as a guide to recrawl intervals."""
     return crawl_reports.link_changes(crawled_pages(Tables(spark, tables)))
+
+
+def recrawl_schedule(
+    spark: SparkSession,
+    tables: str,
+    *,
+    site: str = DEFAULT_SITE,
+    prior_days: float = 30.0,
+    weekly_fetches: float | None = None,
+) -> DataFrame:
+    """Decide how often to fetch each page, from its rank and how fast its links change."""
+    source = Tables(spark, tables)
+    pages = urls.filter_site(crawled_pages(source), "url", site)
+    index, scores = source["url_index"], source["saved_scores"]
+    return crawl_reports.recrawl_schedule(pages, index, scores, prior_days, weekly_fetches)

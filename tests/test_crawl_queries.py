@@ -1,5 +1,6 @@
 """The queries that inflate pages, against the same rules applied record by record."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -97,17 +98,40 @@ def test_crawl_frontier(spark, tables, plain):
     assert_rows(crawl.crawl_frontier(spark, tables), expected)
 
 
-def test_link_changes_between_fetches(spark, tables, plain):
+def link_changes(plain):
     fetches = defaultdict(set)
     for page in plain.pages:
         if page.fetched_at and page.status == "ok":
             fetches[page.doc_id, page.fetched_at] |= page.targets
-    expected = [
+    return [
         (*later, earlier[1], len(new - old), len(old - new), len(old & new))
         for (earlier, old), (later, new) in pairwise(sorted(fetches.items()))
         if earlier[0] == later[0]
     ]
-    assert_rows(crawl.link_changes_between_fetches(spark, tables), expected)
+
+
+def test_link_changes_between_fetches(spark, tables, plain):
+    assert_rows(crawl.link_changes_between_fetches(spark, tables), link_changes(plain))
+
+
+@pytest.mark.parametrize("options", [{}, {"prior_days": 2.5, "weekly_fetches": 7}])
+def test_recrawl_schedule(spark, tables, duck, plain, options):
+    urls = {page.doc_id: page.url for page in plain.pages if plain_crawl.on_site(page.url)}
+    changes, days = Counter(), defaultdict(float)
+    for doc_id, fetched_at, previous_at, added, removed, _ in link_changes(plain):
+        changes[urls.get(doc_id)] += bool(added or removed)
+        days[urls.get(doc_id)] += (fetched_at - previous_at).total_seconds() / 86400
+    saved = dict(duck.execute("SELECT vertex_id, rank_score FROM saved_scores").fetchall())
+    least = min(filter(None, saved.values()), default=1.0)
+    ranks = {url: saved.get(plain.index.get(url)) or least for url in urls.values()}
+    rates = {url: (changes[url] + 1) / (days[url] + options.get("prior_days", 30)) for url in ranks}
+    claims = {url: math.sqrt(ranks[url] * rates[url]) for url in ranks}
+    budget, claimed = options.get("weekly_fetches", len(ranks)), sum(claims.values())
+    expected = [
+        (url, ranks[url], changes[url], days[url], rates[url], 168 * claimed / (budget * claim))
+        for url, claim in claims.items()
+    ]
+    assert_rows(crawl.recrawl_schedule(spark, tables, **options), expected)
 
 
 def test_merge_url_index_once_and_again(spark, tables, plain, tmp_path):
