@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from linkloom import scratch
-from linkloom.jobs import graphs, scoring, top_lists
+from linkloom.jobs import graphs, scoring, site_update, top_lists
 from linkloom.plans.catalog import QUERIES
 from linkloom.session import get_session
 from linkloom.sources.snapshots import write_table
@@ -27,6 +27,7 @@ JOBS = (
     scoring.score_hubs_authorities,
     scoring.resume_hubs_authorities,
     top_lists.rank_site,
+    site_update.update_site_ranking,
     crawl.grow_link_graph,
     crawl.keep_latest_pages,
     crawl.watch_crawl_health,
@@ -59,6 +60,7 @@ OPTION_HELP = {
     "negligible_mass": "share of the surfers that may be stopped early",
     "output": "folder whose subfolders receive the results",
     "pattern": "Java regular expression for links, with the href as its first group",
+    "prior_days": "days between changes to assume for a page without history",
     "share": "share of all links or linking pages that singles a page out",
     "site": "text that the hosts of the site contain",
     "state": "rank state files: id TAB rank TAB list",
@@ -69,6 +71,7 @@ OPTION_HELP = {
     "topic": "the topic whose pages are trusted",
     "urls": "URL table files: doc_id TAB url",
     "vertex_count": "page count to use in place of the graph's own",
+    "weekly_fetches": "fetches to share out each week; by default one for every page",
 }
 
 

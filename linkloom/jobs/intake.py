@@ -46,6 +46,14 @@ def admit_lines(
     return stored.where(is_valid).drop("is_valid", "line_text")
 
 
+def scan_crawl_files(
+    spark: SparkSession, crawl_path: str, urls_path: str, pattern: str | None
+) -> DataFrame:
+    """Read a crawl and its URL table, and return the rows of ``scan_records``."""
+    documents = materialize(crawl.document_urls(text.read_url_table(spark, urls_path)))
+    return crawl.scan_records(text.read_crawl(spark, crawl_path), documents, pattern)
+
+
 def links_of_crawl_files(
     spark: SparkSession,
     crawl_path: str,
@@ -55,6 +63,5 @@ def links_of_crawl_files(
     pattern: str | None,
 ) -> DataFrame:
     """Read and validate a crawl and its URL table, and return the rows of ``page_links``."""
-    documents = materialize(crawl.document_urls(text.read_url_table(spark, urls_path)))
-    records = crawl.scan_records(text.read_crawl(spark, crawl_path), documents, pattern)
+    records = scan_crawl_files(spark, crawl_path, urls_path, pattern)
     return crawl.page_links(admit_records(records, output, strict=strict))

@@ -12,6 +12,8 @@ from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.operators.urls import filter_site
 from linkloom.scratch import materialize
 
+_LARGEST_ID = 2**63 - 1
+
 
 def url_universe(links: DataFrame) -> DataFrame:
     """Every distinct ``url`` that is crawled or linked to, on any host."""
@@ -45,9 +47,19 @@ def assign_ids(urls: DataFrame, start: int = 0) -> DataFrame:
     return number_rows(urls, ["url"], "vertex_id", start).select("vertex_id", *urls.columns)
 
 
-def new_index_entries(index: DataFrame, urls: DataFrame) -> DataFrame:
-    """The distinct URLs that ``index`` lacks, numbered on from its greatest id."""
-    last_id = index.agg(F.max("vertex_id")).first()[0]
+def new_index_entries(
+    index: DataFrame, urls: DataFrame, also_taken: DataFrame | None = None
+) -> DataFrame:
+    """The distinct URLs that ``index`` lacks, numbered on from its greatest id.
+
+    The new ids also lie above every ``vertex_id`` in ``also_taken``.
+    """
+    taken = index.select("vertex_id")
+    if also_taken is not None:
+        taken = taken.union(also_taken.select("vertex_id"))
+    last_id = taken.agg(F.max("vertex_id")).first()[0]
+    if last_id == _LARGEST_ID:
+        raise ValueError(f"No vertex id is left above {last_id}; compact the ids first.")
     return assign_ids(urls.join(index, "url", "left_anti"), 0 if last_id is None else last_id + 1)
 
 

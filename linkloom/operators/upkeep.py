@@ -22,22 +22,37 @@ VERTEX_CHECKS = (
 )
 
 
-def merge_recrawl(graph: Graph, pages: DataFrame, index: DataFrame, site: str) -> DataFrame:
-    """Replace the out-edges of every page that was fetched intact, and keep all others.
-
-    ``pages`` are accepted, scanned records. Returns ``src, dst, edge_count, is_recrawled``.
-    """
+def _replace_out_edges(
+    graph: Graph, pages: DataFrame, index: DataFrame, site: str
+) -> tuple[DataFrame, DataFrame]:
+    """The merged edges, and the ``src`` of each page that was fetched intact."""
     fetched = indexing.encode_crawl(crawl.page_links(pages), index, site)
     intact = pages.where(F.col("decode_status") == payloads.OK).select("doc_id").distinct()
     recrawled = materialize(fetched.documents.join(intact, "doc_id").select("src").distinct())
     new = lookup(fetched.graph().stored().edges(), recrawled, "src", "left_semi")
     old = lookup(graph.edges(), recrawled, "src", "left_anti")
-    return (
+    edges = (
         new.withColumn("is_recrawled", F.lit(True))
         .unionByName(old.withColumn("is_recrawled", F.lit(False)))
         .groupBy("src", "dst")
         .agg(F.sum("weight").alias("edge_count"), F.some("is_recrawled").alias("is_recrawled"))
     )
+    return edges, recrawled
+
+
+def merge_recrawl(graph: Graph, pages: DataFrame, index: DataFrame, site: str) -> DataFrame:
+    """Replace the out-edges of every page that was fetched intact, and keep all others.
+
+    ``pages`` are accepted, scanned records. Returns ``src, dst, edge_count, is_recrawled``.
+    """
+    edges, _ = _replace_out_edges(graph, pages, index, site)
+    return edges
+
+
+def recrawled_graph(graph: Graph, pages: DataFrame, index: DataFrame, site: str) -> Graph:
+    """The edges of ``merge_recrawl`` as a graph; old and recrawled pages stay, linked or not."""
+    edges, recrawled = _replace_out_edges(graph, pages, index, site)
+    return Graph.from_links(edges, "edge_count").with_vertices(graph.vertices().union(recrawled))
 
 
 def upsert_ranks(scores: DataFrame, ranks: DataFrame) -> DataFrame:

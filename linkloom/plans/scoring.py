@@ -9,12 +9,9 @@ from linkloom.operators import hits, rank_variants, ranking, urls
 from linkloom.operators.ordering import top_rows_per_group
 from linkloom.operators.spam import majority_verdicts
 from linkloom.plans.common import output_folder
-from linkloom.settings import ITERATIONS, TOP_PAGES
+from linkloom.settings import HISTORIC_VERTEX_COUNT, ITERATIONS, TOP_PAGES
 from linkloom.sources.tables import Tables
 
-# The page count that earlier published rankings were computed with.
-HISTORIC_VERTEX_COUNT = 3286223
-
 
 def rank_with_snapshots(
     spark: SparkSession, tables: str, *, iterations: int = ITERATIONS, output: str | None = None

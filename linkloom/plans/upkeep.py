@@ -7,13 +7,15 @@ The warehouse tables are never changed. The first run copies a table into a vers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.intake import quarantine
+from linkloom.jobs.intake import admit_records, quarantine
+from linkloom.jobs.site_update import SiteUpdate
 from linkloom.operators import crawl, indexing, upkeep
 from linkloom.operators.graph import Graph
-from linkloom.operators.ranking import surfer_ranks
-from linkloom.plans.common import DEFAULT_SITE, crawled_pages, output_folder
+from linkloom.operators.ranking import RankOptions, surfer_ranks
+from linkloom.plans.common import DEFAULT_SITE, crawled_pages, output_folder, scanned_records
 from linkloom.scratch import materialize
-from linkloom.sources.snapshots import VersionedTable, write_table
+from linkloom.settings import HISTORIC_VERTEX_COUNT, STATE_FILES
+from linkloom.sources.snapshots import Publications, VersionedTable, write_table
 from linkloom.sources.tables import Tables
 
 
@@ -42,6 +44,25 @@ def merge_recrawled_edges(
     return stored.publish(upkeep.merge_recrawl(graph, pages, source["url_index"], site))
 
 
+def update_site_ranking(
+    spark: SparkSession,
+    tables: str,
+    *,
+    site: str = DEFAULT_SITE,
+    vertex_count: int = HISTORIC_VERTEX_COUNT,
+    keep_isolated: bool = False,
+    files: int = STATE_FILES,
+    output: str | None = None,
+) -> DataFrame:
+    """Fold the crawl into index and graph; publish both with all scores in <output>/version=<n>."""
+    source = Tables(spark, tables)
+    options = RankOptions(vertex_count=vertex_count, keep_isolated=keep_isolated)
+    update = SiteUpdate(site, options, files=files)
+    with Publications(spark, output_folder(spark, output)).next() as folder:
+        pages = admit_records(scanned_records(source), folder)
+        return update.write(pages, source["url_index"], source.graph(), folder)
+
+
 def refresh_saved_ranks(
     spark: SparkSession, tables: str, *, output: str | None = None
 ) -> DataFrame:

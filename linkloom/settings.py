@@ -13,6 +13,10 @@ DAMPING = 0.85
 ITERATIONS = 10
 TOP_PAGES = 30
 
+# The page count that the published ranks are scaled to, and the files in a published state.
+HISTORIC_VERTEX_COUNT = 3286223
+STATE_FILES = 5
+
 ROWS_PER_TASK = "spark.linkloom.rowsPerTask"
 BUCKETS = "spark.linkloom.buckets"
 

@@ -5,7 +5,8 @@ works on object stores too. Each set of snapshots expects one writer at a time.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
@@ -60,6 +61,10 @@ class Snapshots:
         """The number at which an interrupted run has to go on."""
         return next(number for number in count() if not self.has(number))
 
+    def first_unused(self) -> int:
+        """The number after all that were ever begun, complete or not."""
+        return max(self._present(), default=-1) + 1
+
     def write(self, number: int, frame: DataFrame) -> DataFrame:
         """Store ``frame`` under ``number``, replacing what is there, and return the stored rows."""
         return write_table(frame, self.path(number))
@@ -102,3 +107,22 @@ class VersionedTable:
         """Make ``frame`` the current version and return its stored rows."""
         latest = self._versions.latest()
         return self._versions.write(0 if latest is None else latest + 1, frame)
+
+
+class Publications:
+    """Sets of files that belong together, each in a numbered folder that is never written twice."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._versions = Snapshots(spark, folder, "version")
+
+    def current(self) -> str | None:
+        """The folder of the latest complete publication, if there is one."""
+        latest = self._versions.latest()
+        return None if latest is None else self._versions.path(latest)
+
+    @contextmanager
+    def next(self) -> Iterator[str]:
+        """Yield a new folder, which becomes the current one if the block ends without an error."""
+        folder = self._versions.path(self._versions.first_unused())
+        yield folder
+        folders.touch(self._versions.spark, f"{folder}/{folders.SUCCESS_MARKER}")
