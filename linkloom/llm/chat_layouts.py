@@ -18,11 +18,22 @@ from linkloom.llm.frames import Columns
 
 Paths = tuple[str, ...]
 
+_JSON_OPTIONS = {
+    "singleVariantColumn": "whole",
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+}
+
 
 def _subsets(paths: Paths, least: int = 0) -> Iterator[Paths]:
     return chain.from_iterable(combinations(paths, size) for size in range(least, len(paths) + 1))
 
 
+def _parsed(record: str) -> Column:
+    """A JSON text as a variant, or null. ``try_parse_json`` would refuse very long strings."""
+    return F.from_json(record, "whole variant", _JSON_OPTIONS)["whole"]
+
+
 def _get(value: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(value, f"$.{path}".rstrip("."), kind)
 
@@ -163,8 +174,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     A role or text that is null is empty. A record that is null, is no JSON, or has a shape that no
     layout accepts stays in the table with a null ``layout`` and null ``turns``; count such rows by
     ``fingerprint`` to see what is missing. Repeated rows are converted alike, and an empty table
-    stays empty. Spark reads no JSON string of over 20 million characters and no record of over
-    128 MB; such a record has no layout either.
+    stays empty. A record of over 128 MB, which no Spark variant holds, has no layout either.
     """
     shapes = _accepted_shapes(layouts)
     known = sorted(set().union(*shapes))
@@ -193,7 +203,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
             "turns": F.coalesce(*converted),
         }
 
-    return frames.with_outputs(records, frames.let(F.try_parse_json("record"), recognized), outputs)
+    return frames.with_outputs(records, frames.let(_parsed("record"), recognized), outputs)
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:

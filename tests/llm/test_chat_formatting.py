@@ -105,3 +105,18 @@ def test_rows_are_gathered_in_turn_order(table):
     )
     ordered = [("", "w"), ("", "w"), ("a", "x"), ("b", "y"), ("z", "")]
     assert_rows(found, [(1, as_turns(ordered)), (None, as_turns([("u", "v")]))])
+
+
+def test_a_text_of_over_twenty_million_characters_is_read_whole(spark):
+    prompt = F.repeat(F.lit("a"), F.col("id").cast("int"))
+    record = F.concat(F.lit('{"prompt": "'), prompt, F.lit('", "completion": "b"}'))
+    found = canonical_turns(spark.range(21_000_000, 21_000_001).select(record.alias("record")))
+    lengths = F.transform(F.col("turns")["text"], F.length)
+    assert rows(found.select("layout", lengths)) == [("completion", [21_000_000, 1])]
+
+
+def test_broken_json_has_no_layout(table):
+    broken = ['{"prompt": "a", "prompt": "b", "completion": "c"}', '{"prompt": "a', "", " ", "[]"]
+    broken += ["{'prompt': 'a', 'completion': 'b'}", "7", "null", "[" * 5000, '{"prompt": NaN}']
+    found = canonical_turns(table(list(enumerate(broken)), RECORDS))
+    assert rows(found.select("layout", "turns")) == [(None, None)] * len(broken)
