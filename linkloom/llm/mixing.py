@@ -2,6 +2,9 @@
 
 Only DataFrame functions are used. Sizes are summed before they are shuffled, and the table of
 sources, which may be large, is never collected.
+
+One Bernoulli draw can miss a small source's target by half, because a few long documents decide its
+total. So each source tries several seeds and keeps the draw that comes nearest.
 """
 
 from collections.abc import Sequence
@@ -14,9 +17,11 @@ from linkloom.llm import frames
 from linkloom.llm.frames import Columns, self_contained
 from linkloom.operators.ordering import number_rows, running_sums
 from linkloom.operators.skew import lookup
+from linkloom.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3.0
+DRAWS = 16
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -27,9 +32,8 @@ def word_count(text: Column | str = "text") -> Column:
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``source, weight``: the sources by code point, null last, take ``pattern`` over and over."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
-    weight = F.lit(
-        [float(weight) for weight in pattern]
-    )[(F.col("place") % len(pattern)).cast("int")]
+    turn = (F.col("place") % len(pattern)).cast("int")
+    weight = F.lit([float(weight) for weight in pattern])[turn]
     return sources.select("source", weight.alias("weight"))
 
 
@@ -68,9 +72,29 @@ def _source_key() -> Columns:
     return {"name": name, "is_unnamed": F.isnull("source")}
 
 
-def _uniform_draw(seed: int) -> Column:
-    """A number in [0, 1) that depends on the document and the seed alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
+def _copies(rate: Column, identity: Column, draw: Column) -> Column:
+    """The whole part of ``rate``, and one more copy with the probability of its fraction."""
+    uniform = F.shiftrightunsigned(F.xxhash64(identity, draw), 11) / float(1 << 53)
+    return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("bigint")
+
+
+@self_contained
+def _source_plans(
+    sizes: DataFrame, weights: DataFrame, share: float, max_repeats: float, draws: int
+) -> DataFrame:
+    """The ``source_targets`` of ``source, size, identity`` rows, each with its nearest ``draw``."""
+    key, sizes = _source_key(), materialize(sizes)
+    targets = source_targets(sizes.drop("identity"), weights, share, max_repeats).withColumns(key)
+    taken = F.col("size") * _copies(F.col("rate"), F.col("identity"), F.col("draw"))
+    nearest = (
+        lookup(sizes.withColumns(key).drop("source"), targets, list(key))
+        .withColumn("draw", F.explode(F.lit(list(range(draws)))))
+        .groupBy(*key, "draw")
+        .agg(F.abs(F.sum(taken) - F.max("target")).alias("miss"))
+        .groupBy(*key)
+        .agg(F.min(F.struct("miss", "draw"))["draw"].alias("draw"))
+    )
+    return targets.join(nearest, list(key))
 
 
 def plan_mix(
@@ -81,6 +105,7 @@ def plan_mix(
     max_repeats: float = MAX_REPEATS,
     size: Column | None = None,
     seed: int = 0,
+    draws: int = DRAWS,
 ) -> DataFrame:
     """Add each document's ``size``, its ``source_size`` and ``target``, and its ``copies``.
 
@@ -88,26 +113,30 @@ def plan_mix(
     documents gets the whole part of the rate, and one more copy with the probability of the
     fraction. ``size`` is an expression such as a token count; by default words are counted.
 
+    Of ``draws`` such draws, each source keeps the one nearest to its target. That shifts the chance
+    of a document that is a large part of its source; with ``draws=1`` every chance is exact.
+
     A null source is a source like any other, and a null or empty text has size 0. A source gets
     no copies if its size is 0 or if ``weights``, a table of ``source, weight``, gives it nothing
     positive; of several weights the largest counts. Rows with the same id and text, null or not,
     get the same number of copies. An empty table gives an empty plan.
     """
+    if draws < 1:
+        raise ValueError(f"draws must be at least 1, not {draws}")
     size = word_count() if size is None else F.coalesce(size, F.lit(0)).cast("bigint")
-    targets = source_targets(docs.select("source", size.alias("size")), weights, share, max_repeats)
+    identity = F.xxhash64(F.lit(seed), "doc_id", "text")
+    sizes = docs.select("source", size.alias("size"), identity.alias("identity"))
+    plans = _source_plans(sizes, weights, share, max_repeats, draws)
 
     def outputs(source: Column) -> Columns:
-        whole = F.floor(source["rate"])
-        extra = _uniform_draw(seed) < source["rate"] - whole
         return {
             "size": size,
             "source_size": source["source_size"],
             "target": source["target"],
-            "copies": whole + extra.cast("bigint"),
+            "copies": _copies(source["rate"], identity, source["draw"]),
         }
 
-    key = _source_key()
-    return frames.attach(docs, targets.withColumns(key), key, outputs, join=lookup)
+    return frames.attach(docs, plans, _source_key(), outputs, join=lookup)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:

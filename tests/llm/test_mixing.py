@@ -75,3 +75,16 @@ def test_odd_rows(table):
         [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0), (3, 1, 1, 0.0, 0), (4, 200_000, 200_000, 6e5, 3)]
         + [(None, 2, 4, 12.0, 3)] * 2,
     )
+
+
+def test_small_sources_with_uneven_documents_come_near_their_targets(table):
+    texts = [(n, "word " * (n * 37 % 23) ** 2, f"source{n % 12}") for n in range(480)]
+    docs = table(texts, "doc_id bigint, text string, source string")
+
+    def worst_miss(**options):
+        plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1)), **options)
+        misses = plan.groupBy("source").agg(F.expr("abs(sum(size * copies) / max(target) - 1)"))
+        assert plan.where("copies - floor(target / source_size) NOT IN (0, 1)").isEmpty()
+        return max(miss for _, miss in misses.collect())
+
+    assert worst_miss() < 0.1 < worst_miss(draws=1)
