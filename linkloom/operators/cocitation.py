@@ -5,14 +5,17 @@ sources in common can still be found after each page sets aside ``n - 1`` of its
 page sets aside its largest ones, and those are checked afterwards for the pairs that were found.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.columns import rows_of
+from linkloom import settings
+from linkloom.functions.columns import rows_of, total
 from linkloom.operators.graph import Graph
 from linkloom.operators.ordering import top_rows_per_group
-from linkloom.operators.skew import lookup, lookup_ends, tiled_join
-from linkloom.scratch import materialize
+from linkloom.operators.skew import lookup, lookup_ends
+from linkloom.scratch import materialize, materialize_with_totals
 
 # Up to this many targets, pairing them directly is cheaper than checking them afterwards.
 LARGE_SOURCE = 64
@@ -36,6 +39,34 @@ def _describe_targets(links: DataFrame, min_shared: int, large_source: int) -> D
     )
 
 
+def _target_pairs(links: DataFrame) -> DataFrame:
+    """Each ``page_a < page_b`` once for every source that has both among these stored ``links``.
+
+    A source's targets are dealt into bands, any two of which make about one task's worth of pairs.
+    Only the tiles on and above the diagonal are built, so no pair is ever made in both orders.
+    """
+    spark = links.sparkSession
+    sizes, totals = materialize_with_totals(
+        links.groupBy("src").count(), pairs=total(F.pow("count", 2) / 2)
+    )
+    bands = F.ceil(F.col("count") / math.isqrt(settings.rows_per_task(spark)))
+    tile = {"low": F.least("band", "other"), "high": F.greatest("band", "other")}
+    sides = (F.collect_list(F.when(F.col("band") == F.col(side), F.col("dst"))) for side in tile)
+    return (
+        lookup(links, sizes, "src")
+        .withColumn("band", F.pmod(F.xxhash64("dst"), bands))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .withColumns(tile)
+        .repartition(settings.partitions_for(spark, int(totals["pairs"])), "src", *tile)
+        .groupBy("src", *tile)
+        .agg(*map(F.sort_array, sides))
+        .toDF("src", *tile, "lows", "highs")
+        .selectExpr("low = high AS is_diagonal", "highs", "posexplode(lows) AS (at, one)")
+        .selectExpr("one", "explode(slice(highs, if(is_diagonal, at + 2, 1), size(highs))) AS two")
+        .selectExpr("least(one, two) AS page_a", "greatest(one, two) AS page_b")
+    )
+
+
 def _shared_set_aside(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Count, per pair, the sources that one page set aside and that link to the other too."""
     to_check = rows_of(
@@ -56,12 +87,7 @@ def cocited_pages(graph: Graph, min_shared: int, large_source: int = LARGE_SOURC
     targets = materialize(_describe_targets(links, min_shared, large_source))
     paired = lookup(links, targets, "dst").where(~F.array_contains("set_aside", F.col("src")))
     paired = materialize(paired.select("src", "dst"))
-    counted = materialize(
-        tiled_join(paired.toDF("src", "page_a"), paired.toDF("src", "page_b"), "src")
-        .where(F.col("page_a") < F.col("page_b"))
-        .groupBy(*_PAIR)
-        .count()
-    )
+    counted = materialize(_target_pairs(paired).groupBy(*_PAIR).count())
     undecided = F.size(F.array_union("page_a_set_aside", "page_b_set_aside"))
     described = lookup_ends(counted, targets, key="dst", ends=_PAIR)
     possible = materialize(described.where(F.col("count") + undecided >= min_shared))
