@@ -81,10 +81,9 @@ def _shared_prefixes(blocked: DataFrame, similarity: Similarity) -> DataFrame:
     )
     # A shingle that only one label has joins nothing, so it counts as rarer than all the others.
     is_shared = (F.min("least_label") < F.max("greatest_label")).alias("is_shared")
-    rarity = counts.groupBy("token").agg(
-        F.sum("texts").alias("texts"), is_shared
-    ).where("is_shared")
-    answers = lookup(counts.select("block", "token"), materialize(rarity), "token")
+    tokens = counts.groupBy("token").agg(F.sum("texts").alias("texts"), is_shared)
+    rarity = materialize(tokens.where("is_shared"))
+    answers = lookup(counts.select("block", "token"), rarity, "token")
     return materialize(
         blocks.cogroup(answers.groupBy("block")).applyInArrow(
             lambda docs, known: _prefixes_in_block(docs, known, similarity), _PREFIXES

@@ -68,9 +68,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_PAGES) -> TreeMode
     collected. Rows with a null in either column are ignored, and it is an error if none is left.
     """
     usable = labelled.select("html", "main_text").dropna().distinct()
-    sample = usable.withColumn(
-        "page", F.xxhash64("html", "main_text")
-    ).orderBy("page").limit(max_pages)
+    hashed = usable.withColumn("page", F.xxhash64("html", "main_text"))
+    sample = hashed.orderBy("page").limit(max_pages)
     nodes = sample.mapInArrow(_label_nodes, _NODES).toArrow().sort_by("page")
     if not len(nodes):
         raise ValueError("An extractor needs at least one labelled page.")

@@ -66,10 +66,10 @@ def _minimize(objective: Callable, point: np.ndarray, iterations: int) -> np.nda
         for (step, change), share in zip(history, reversed(shares)):
             taken = np.vdot(change, direction) / np.vdot(step, change)
             direction = direction + step * (share - taken)
-        while (
-            trial := objective(point + direction)
-        )[0] > value + 1e-4 * np.vdot(gradient, direction):
+        trial = objective(point + direction)
+        while trial[0] > value + 1e-4 * np.vdot(gradient, direction):
             direction = direction / 4
+            trial = objective(point + direction)
         if value - trial[0] <= 1e-7 * abs(value):
             break
         history = [*history[1 - _REMEMBERED_STEPS :], (direction, trial[1] - gradient)]
