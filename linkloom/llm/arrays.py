@@ -1,6 +1,6 @@
 """NumPy and Arrow building blocks for the work done inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -85,6 +85,18 @@ def portions(batches: Batches, *texts: str, size: int = PORTION_BYTES) -> Batche
             yield batch[first:end]
 
 
+def batched(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Cut items, which are made one at a time, into lists that pass ``size`` only by their last."""
+    batch, taken = [], 0
+    for item in items:
+        batch.append(item)
+        if (taken := taken + size_of(item)) >= size:
+            yield batch
+            batch, taken = [], 0
+    if batch:
+        yield batch
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by ``key`` so that no group, which must be bounded, is split.
 

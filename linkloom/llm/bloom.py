@@ -1,24 +1,46 @@
-"""A filter of bounded size that spares a join the rows which cannot match."""
+"""Filters of bounded size that spare a join the rows which cannot match.
+
+Both are blocked Bloom filters of 64-bit hashes: they may pass a stranger, but never stop a member.
+``BloomFilter`` is asked inside a Python task, and ``Sieve`` by DataFrame functions alone.
+"""
 
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.scratch import materialize
+
 # 32 MiB. More hashes than this only let more rows through to the join.
 MAX_CELLS = 1 << 22
 _CELLS_PER_HASH = 4
 
+# A sieve is broadcast as a table of at most this many rows. It is made to hold few hashes in each,
+# at which it passes 1 stranger in 30 or fewer, and not used if it has to hold many.
+MAX_SIEVE_CELLS = 1 << 21
+_FEW_PER_CELL, _MANY_PER_CELL = 8, 32
+
 # The low bits of a hash pick a 64-bit cell, and the six bits from each of these a bit in it.
 _BIT_FIELDS = (40, 46, 52, 58)
 
 
+def _bits_of(hashed: Column) -> Column:
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in _BIT_FIELDS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+def _filled_cells(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    by_cell = rows.groupBy(hashed.bitwiseAND(size - 1).alias("cell"))
+    return by_cell.agg(F.bit_or(_bits_of(hashed)).alias("bits"))
+
+
 @dataclass(frozen=True)
 class BloomFilter:
-    """A blocked Bloom filter of 64-bit hashes: it may pass a stranger, but never stops a member."""
+    """A filter as an array of ``cells``."""
 
     cells: np.ndarray
 
@@ -26,14 +48,7 @@ class BloomFilter:
     def of(cls, hashes: DataFrame, column: str) -> Self:
         """Build the filter on the executors; at most ``MAX_CELLS`` rows are collected."""
         size = min(MAX_CELLS, 1 << (_CELLS_PER_HASH * hashes.count()).bit_length())
-        bits = (
-            F.expr(f"shiftleft(1L, int(shiftright({column}, {at}) & 63))") for at in _BIT_FIELDS
-        )
-        filled = (
-            hashes.groupBy(F.col(column).bitwiseAND(size - 1).alias("cell"))
-            .agg(F.bit_or(reduce(lambda left, right: left.bitwiseOR(right), bits)).alias("bits"))
-            .toArrow()
-        )
+        filled = _filled_cells(hashes, F.col(column), size).toArrow()
         cells = np.zeros(size, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells)
@@ -46,3 +61,32 @@ class BloomFilter:
             is_set = cells[positions] >> (hashes[positions] >> at & 63) & 1
             positions = positions[is_set.astype(bool)]
         return positions
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A filter as a table of those of its ``size`` cells that are filled; without one, all pass."""
+
+    cells: DataFrame | None
+    size: int
+
+    @classmethod
+    def of(cls, members: DataFrame, *key: str) -> Self:
+        """The filter of the keys of a stored table."""
+        rows = members.count()
+        size = min(MAX_SIEVE_CELLS, 1 << (rows // _FEW_PER_CELL).bit_length())
+        if rows > _MANY_PER_CELL * size:
+            return cls(None, size)
+        return cls(materialize(_filled_cells(members, F.xxhash64(*key), size)), size)
+
+    def split(self, rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key, of the same types, may be a member's, and the other rows."""
+        if self.cells is None:
+            return rows, rows.limit(0)
+        spare = "_" * max(map(len, rows.columns))
+        cell, bits = f"{spare}cell", f"{spare}bits"
+        hashed = F.xxhash64(*key)
+        cells = F.broadcast(self.cells.toDF(cell, bits))
+        beside = rows.join(cells, hashed.bitwiseAND(self.size - 1) == F.col(cell), "left")
+        passes = F.col(bits).bitwiseAND(_bits_of(hashed)).eqNullSafe(_bits_of(hashed))
+        return beside.where(passes).drop(cell, bits), beside.where(~passes).drop(cell, bits)

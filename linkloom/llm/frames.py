@@ -1,12 +1,13 @@
 """Telling documents apart, joining results back to them, and cleaning up after an operator."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import scratch, settings
+from linkloom.llm.bloom import Sieve
 from linkloom.operators.skew import wide_lookup
 
 Columns = dict[str, Column]
@@ -58,6 +59,18 @@ def with_outputs(rows: DataFrame, value: Column, outputs: Callable[[Column], Col
     return rows.withColumn(spare, value).withColumns(outputs(F.col(spare))).drop(spare)
 
 
+def sparse_lookup(
+    facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An ``inner`` or ``left`` join of wide facts with a stored table that matches only some.
+
+    A filter of the key's first column lets the others pass by the shuffle.
+    """
+    likely, others = Sieve.of(table, key[0]).split(facts, key[0])
+    joined = wide_lookup(likely, table, key, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
 def attach(
     rows: DataFrame,
     results: DataFrame,
@@ -75,7 +88,8 @@ def attach(
             Hot keys are looked for in the first, so that should be the cheapest.
         outputs: makes the new columns from the matching result, a struct that may be null.
         keep: decides from the matching result whether a row stays.
-        join: ``lookup`` suits results that are usually far fewer than the rows.
+        join: ``sparse_lookup`` suits results for only some of the rows, and ``lookup`` results
+            that are usually small enough to broadcast.
     """
     spare = unused_name(rows)
     renamed = {f"{spare}_{name}": F.col(name) for name in key}

@@ -1,11 +1,13 @@
 """The Parquet tables of a training corpus, each stored as ``<folder>/<name>.parquet``.
 
-========== ==========================================================
-documents  ``doc_id, text, lang, source, n_chars``
-labels     ``doc_id, quality, toxic``: 0 or 1, for some documents
-benchmark  ``item_id, text``: evaluation items that must not be trained on
-embeddings ``vec_id, embedding``
-========== ==========================================================
+============= ==========================================================
+documents     ``doc_id, text, lang, source, n_chars``
+labels        ``doc_id, quality, toxic``: 0 or 1, for some documents
+benchmark     ``item_id, text``: evaluation items that must not be trained on
+embeddings    ``vec_id, embedding``
+pages         ``page_id, url, html``
+conversations ``conv_id, turn, role, text``: a row for each turn
+============= ==========================================================
 """
 
 from pyspark.sql import DataFrame, SparkSession
