@@ -1,20 +1,32 @@
 """Reports that apply one operator, with its defaults, to a whole table of a corpus folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import mixing
+from linkloom.llm.archive_reader import read_archives
+from linkloom.llm.archive_writer import write_archives
 from linkloom.llm.decontamination import mark_contamination
+from linkloom.llm.digests import list_digests
 from linkloom.llm.embedding_dedup import mark_close_vectors
 from linkloom.llm.line_dedup import dedup_lines
 from linkloom.llm.near_dedup import mark_near_duplicates
+from linkloom.llm.prefix_trie import build_prefix_trie
 from linkloom.llm.substring_dedup import dedup_substrings
 from linkloom.llm.tables import read_table
+from linkloom.llm.token_alignment import TokenAligner
 from linkloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from linkloom.llm.vocabularies import Vocabulary
+from linkloom.scratch import materialize, new_folder
 
 # The weights that the sources, in the order of their names, take over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The files of the two tokenizers that are aligned.
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents").select("doc_id", "text")
@@ -89,3 +101,48 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie, with a digest of the ids of those that end there."""
+    nodes, ends = build_prefix_trie(turns, conversations)
+    digests = list_digests(ends, "node", "conv_id", "ends_sha256")
+    return nodes.join(digests, "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """What every page reads back as, after all were written to web archives."""
+    folder = new_folder(spark, "archives")
+    write_archives(read_table(spark, tables, "pages"), folder)
+    return read_archives(spark, folder).select(
+        "page_id",
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def token_alignment(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual its links are in the corpus.
+
+    ``tokenizers`` is the folder of their files; by default ``TOKENIZER_DIR`` names it.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligner = TokenAligner(
+        Vocabulary.byte_level(os.path.join(folder, BYTE_LEVEL_FILE)),
+        Vocabulary.sentence_piece(os.path.join(folder, PIECE_FILE)),
+    )
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(
+        aligner.align(_texts(spark, tables))
+        .withColumns({name: F.size(listed).cast("bigint") for name, listed in lists.items()})
+        .select("doc_id", "a_ids", "b_ids", *lists, "n_links", digest.alias("groups_sha256"))
+    )
+    scored = aligner.score_links(aligned, aligner.count_links(aligned))
+    return scored.select("doc_id", *lists, "n_links", "n_best", "count_sum", "groups_sha256")

@@ -1,5 +1,6 @@
 """The operators' results, computed in the most direct way on small inputs."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
@@ -122,3 +123,30 @@ def close_vectors(vectors, threshold=0.95):
     least = least_reachable(ids, [(ids[left], ids[right]) for left, right in np.argwhere(linked)])
     for vec_id, links in zip(ids, linked.sum(axis=1).tolist()):
         yield vec_id, links, least[vec_id], least[vec_id] == vec_id
+
+
+def conversations(rows):
+    """The ``(role, text)`` turns of each conversation, from ``conv_id, turn, role, text`` rows."""
+    said = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        said[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: tuple(turn[2:] for turn in sorted(turns)) for conv_id, turns in said.items()}
+
+
+def trie(turns_by_id):
+    """The report's row for every distinct prefix of the conversations."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(turns_by_id.items()):
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(conv_id)
+            children[turns[:depth]].update(turns[depth : depth + 1])
+    for node, ids in members.items():
+        subtree = [other for other in members if other[: len(node)] == node]
+        sizes = {other: len(other[-1][1].encode().split()) for other in subtree if other}
+        saved = ((len(members[other]) - 1) * size for other, size in sizes.items())
+        ends = ",".join(str(conv_id) for conv_id in ids if turns_by_id[conv_id] == node)
+        yield (
+            *(ids[0], len(node), members[node[:-1]][0] if node else None, len(ids)),
+            *(len(children[node]), sum(not children[other] for other in subtree), sum(saved)),
+            hashlib.sha256(ends.encode()).hexdigest(),
+        )
