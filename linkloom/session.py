@@ -4,6 +4,8 @@ import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +20,43 @@ PREFERRED_SETTINGS = {
 
 _private_session: ContextVar[SparkSession | None] = ContextVar("private_session", default=None)
 
+_kept_copies: WeakKeyDictionary[SparkSession, dict[frozenset, SparkSession]] = WeakKeyDictionary()
+_kept_copies_lock = Lock()
+
+
+def _copy_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in values.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def _kept_copy_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """The one copy of ``spark`` with these values, with its other settings brought up to date."""
+    if all(spark.conf.get(name, None) == value for name, value in values.items()):
+        return spark
+    with _kept_copies_lock:
+        copies, key = _kept_copies.setdefault(spark, {}), frozenset(values.items())
+        copy = copies[key] = copies.get(key) or _copy_with(spark, values)
+        wanted, present = {**spark.conf.getAll, **values}, copy.conf.getAll
+        for name in present.keys() - wanted.keys():
+            copy.conf.unset(name)
+        for name, value in wanted.items() - present.items():
+            copy.conf.set(name, value)
+    return copy
+
 
 @contextmanager
-def private_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def private_settings(
+    spark: SparkSession, values: Mapping[str, str], *, reuse: bool = False
+) -> Iterator[None]:
     """Have what the library stores inside the block computed with other settings.
 
     It runs in a copy of the session, so other jobs in ``spark``, and the DataFrames that leave the
-    block, never see these settings.
+    block, never see these settings. Spark starts Python workers for every session, so blocks that
+    run Python should ``reuse`` one copy.
     """
-    copy = SparkSession(spark.sparkContext, acting_session(spark)._jsparkSession.cloneSession())
-    for name, value in values.items():
-        copy.conf.set(name, value)
+    copy = (_kept_copy_with if reuse else _copy_with)(acting_session(spark), values)
     token = _private_session.set(copy)
     try:
         yield
