@@ -209,7 +209,8 @@ def mark_contamination(
 
     A null or empty text has no words and matches nothing, on either side, and an empty benchmark
     leaves every document clean. Texts of any length are read whole. Repeated rows get the same
-    result, repeated items count once, and a null ``item_id`` is listed as the empty string.
+    result, repeated items count once, and a null ``item_id`` is listed as the empty string. An
+    empty table of documents stays empty.
     """
     return frames.attach(
         docs,
@@ -230,4 +231,4 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, that ``mark_contamination`` finds clean."""
     found = _contamination(docs, benchmark, matching)
     contaminated = materialize(found.where("n_hit > 0").select(*DOCUMENT_KEY))
-    return frames.attach(docs, contaminated, frames.document_key(), lambda _: {}, keep=F.isnull)
+    return frames.without_documents(docs, contaminated)

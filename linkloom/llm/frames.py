@@ -1,14 +1,16 @@
 """Telling documents apart, joining results back to them, and cleaning up after an operator."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom import scratch, settings
+from linkloom import scratch
 from linkloom.llm.bloom import Sieve
 from linkloom.operators.skew import wide_lookup
+from linkloom.session import for_action, private_settings
 
 Columns = dict[str, Column]
 
@@ -99,20 +101,32 @@ def attach(
     return joined.where(keep(F.col(spare))).withColumns(outputs(F.col(spare))).drop(spare, *renamed)
 
 
-def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame run at once and leave only its stored result on disk.
+def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose key is not among the stored, distinct ``keys``."""
+    return attach(docs, keys, document_key(), lambda _: {}, keep=F.isnull, join=sparse_lookup)
+
+
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """A block that leaves nothing on disk, and whose texts reach Python in small batches.
 
-    The tables that it materializes on the way are removed when it ends, and the shuffle files
-    behind each of them as soon as the table is written. Texts reach Python in small batches.
+    The tables that it materializes are removed when it ends, and the shuffle files behind each of
+    them as soon as the table is written. The settings of ``spark`` stay as they are.
     """
+    with scratch.scope(spark), private_settings(spark, _FRUGAL_SETTINGS, reuse=True):
+        yield
+
+
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame run at once, ``frugal``, and keep only its stored result."""
 
     @wraps(step)
     def run(frame: DataFrame, *args, **options) -> DataFrame:
         spark = frame.sparkSession
         folder = scratch.new_folder(spark, step.__name__.strip("_"))
-        with scratch.scope(spark), settings.overridden(spark, _FRUGAL_SETTINGS):
+        with frugal(spark):
             result = step(frame, *args, **options)
-            result.write.parquet(folder)
+            for_action(result).write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
 
     return run

@@ -11,18 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from linkloom import llm
-from linkloom.llm import arrays, bloom
+from linkloom.llm import arrays, bloom, frames
 from linkloom.llm.components import component_labels
 from linkloom.llm.words import Words, word_rule
+from linkloom.overlap import together
+from linkloom.session import acting_session
 from linkloom.settings import overridden
 from tests.llm import brute_force
-from tests.support.compare import rows
+from tests.support.compare import assert_rows, rows
 
 
 @given(st.lists(st.text("aAbé \n", max_size=40) | st.text(), min_size=1), st.integers(1, 5))
@@ -57,6 +60,36 @@ def test_a_filter_passes_all_members_even_when_it_is_too_small(spark, monkeypatc
     assert len(crammed.cells) == 16 and set(crammed.passing(everything)) >= set(range(1000))
 
 
+def test_a_sieve_stops_nearly_all_strangers(spark):
+    likely, others = bloom.Sieve.of(spark.range(1000), "id").split(spark.range(11_000), "id")
+    assert others.where("id < 1000").isEmpty() and 1000 <= likely.count() < 1400
+    assert likely.count() + others.count() == 11_000
+
+
+@pytest.mark.parametrize("cells", [1, 4, bloom.MAX_SIEVE_CELLS])
+def test_a_sparse_lookup_equals_a_join_whatever_its_filter_holds(spark, monkeypatch, cells):
+    monkeypatch.setattr(bloom, "MAX_SIEVE_CELLS", cells)
+    facts = spark.range(500).selectExpr("nullif(id % 400, 7) AS key", "id")
+    known = spark.range(100).selectExpr("id * 3 AS key", "-id AS value")
+    for how in ("inner", "left"):
+        expected = rows(facts.join(known, "key", how))
+        assert_rows(frames.sparse_lookup(facts, known, ["key"], how), expected)
+
+
+def test_operators_share_one_private_session_that_follows_the_callers_settings(spark):
+    def look():
+        with frames.frugal(spark):
+            private = acting_session(spark)
+            return private, private.conf.get("spark.made.up", None), spark.conf.getAll
+
+    before = spark.conf.getAll
+    with overridden(spark, {"spark.made.up": "1"}):
+        earlier = look()
+    first, second = together(spark, look, look)
+    assert first == second == (earlier[0], None, before) and earlier[1] == "1"
+    assert first[0] is not spark and spark.conf.getAll == before
+
+
 def test_components_of_chains_and_stars_that_are_scattered_over_batches(spark, table):
     links = [*pairwise(range(200)), *((300, leaf) for leaf in range(301, 500)), (-5, -6), (-6, -5)]
     random.Random(0).shuffle(links)
