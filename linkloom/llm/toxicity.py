@@ -28,13 +28,13 @@ from linkloom.llm.toxicity_features import (
     features,
     shorter_stems,
 )
-from linkloom.scratch import materialize, scope
+from linkloom.scratch import materialize
+from linkloom.session import for_action
 
 THRESHOLD = 0.3
 
-# The most labelled documents that a model is fitted on, and the most terms in its lexicon.
+# The most labelled documents that a model is fitted on.
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 20_000
 
 _FOLDS = 5
 
@@ -138,24 +138,22 @@ def _lexicon(terms: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> Lexic
     return Lexicon(terms[is_kept], weights[is_kept])
 
 
-def _mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
+def _mine_lexicons(examples: DataFrame) -> list[Lexicon]:
     """The lexicon without each fold, followed by that of all examples."""
     schema = "fold long, toxic boolean, term long, texts long, forms long"
-    best_weight = F.array_max("evidence.weight")
-    best = (
-        examples.mapInArrow(_count_terms, schema)
+    weighted = (
+        for_action(examples)
+        .mapInArrow(_count_terms, schema)
         .groupBy("term")
         .agg(F.array(*map(_evidence, range(_FOLDS + 1))).alias("evidence"))
-        .where(best_weight > 0)
-        .orderBy(best_weight.desc(), "term")
-        .limit(max_terms)
+        .where(F.array_max("evidence.weight") > 0)
         .select("term", "evidence.toxic", "evidence.weight")
         .toArrow()
     )
-    terms = best["term"].to_numpy().view(np.uint64)
+    terms = weighted["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
     toxic, weights = (
-        pc.list_flatten(best[name]).to_numpy().reshape(-1, _FOLDS + 1)[order].T
+        pc.list_flatten(weighted[name]).to_numpy().reshape(-1, _FOLDS + 1)[order].T
         for name in ("toxic", "weight")
     )
     return [_lexicon(terms[order], *evidence) for evidence in zip(toxic, weights)]
@@ -173,22 +171,23 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels``, a table of ``doc_id, toxic``, covers.
 
-    At most ``max_examples`` documents are used, picked by a hash of their id; only their feature
-    rows are collected. Null labels, null ids and labels without a document are ignored. An id or
-    a text that occurs several times is one example, which is toxic if any of its labels says so.
-    With labels of one kind every text gets that label as its score, and without any labels 0.
+    At most ``max_examples`` documents are used, picked by a hash of their id. Only their feature
+    rows are collected, and the lexicon: every term that these examples show to mark toxic texts.
+
+    Null labels, null ids and labels without a document are ignored. An id or a text that occurs
+    several times is one example, which is toxic if any of its labels says so. With labels of one
+    kind every text gets that label as its score, and without any labels 0.
     """
-    with scope(docs.sparkSession):
+    with frames.frugal(docs.sparkSession):
         examples = _examples(docs, labels, max_examples)
-        lexicons = _mine_lexicons(examples, max_terms)
+        lexicons = _mine_lexicons(examples)
         describe = partial(_describe, lexicons=lexicons)
         schema = "fold long, toxic boolean, features array<double>"
-        table = examples.mapInArrow(describe, schema).toArrow()
+        table = for_action(examples).mapInArrow(describe, schema).toArrow()
     rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURE_NAMES))
     fold, toxic = (table[name].to_numpy().astype(int) for name in ("fold", "toxic"))
     # A fixed order makes the sums, and so the trees, independent of how the data is partitioned.
@@ -225,6 +224,11 @@ def score_toxicity(
     )
 
 
+@self_contained
+def _rejected(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    return frames.keyed_texts(docs).where(_score(model) >= threshold).drop("text").distinct()
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``score_toxicity`` does not predict to be toxic."""
-    return docs.where(_score(model) < threshold)
+    return frames.without_documents(docs, _rejected(docs, model, threshold))

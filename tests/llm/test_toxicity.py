@@ -13,6 +13,7 @@ from linkloom.llm import queries
 from linkloom.llm.boosting import BoostedTrees, Boosting, Calibration
 from linkloom.llm.toxicity import score_toxicity, train_toxicity
 from linkloom.llm.toxicity_features import FEATURE_NAMES, Lexicon, features
+from tests.llm import plain_toxicity
 from tests.support.compare import assert_rows, rows
 
 LABELS = "doc_id bigint, toxic int"
@@ -28,6 +29,25 @@ def test_held_out_accuracy(spark):
     assert held.score.mean() == pytest.approx(held.toxic.mean(), abs=0.02)
 
 
+def test_the_scores_equal_a_plain_version_of_features_and_trees(spark, corpus, documents, stored):
+    model = queries.toxicity_model(spark, f"{corpus}/../sf0.01")
+    docs = stored("documents", "doc_id", "text")
+    docs += [(-1, ""), (-2, "YOU utter 1d!ot! Été, l o s e r, looo0ser $hit 4")]
+    described = [plain_toxicity.features(text, model.lexicon) for _, text in docs]
+    found = features(pa.array(text for _, text in docs), model.lexicon)
+    assert found == pytest.approx(np.array(described)) and found.any(axis=0).sum() > 20
+    expected = [(doc[0], plain_toxicity.score(row, model)) for doc, row in zip(docs, described)]
+    assert_rows(score_toxicity(documents(docs), model).select("doc_id", "score"), expected)
+
+
+def test_the_lexicon_keeps_every_telling_term(documents, table, words):
+    telling = words(25_000)
+    docs = [(n, " ".join([*telling, str(n)])) for n in range(4)] + [(4, "harmless")]
+    model = train_toxicity(documents(docs), table([(n, int(n < 4)) for n in range(5)], LABELS))
+    hits = features(pa.array([" ".join(telling)]), model.lexicon)[0]
+    assert hits[FEATURE_NAMES.index("hits_from_0.3")] == len(telling)
+
+
 def test_held_out_labels_have_no_effect(spark, corpus, stored, tmp_path):
     labels = stored("labels", "doc_id", "toxic")
     flipped = [toxic ^ (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, toxic in labels]
