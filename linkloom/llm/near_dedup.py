@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import arrays, frames
 from linkloom.llm.arrays import Batches, list_array
+from linkloom.llm.bloom import Sieve
 from linkloom.llm.bridges import possible_bridges
 from linkloom.llm.components import component_labels, with_leaders
-from linkloom.llm.frames import DOCUMENT_KEY, LAST_ID, Columns, self_contained
+from linkloom.llm.frames import DOCUMENT_KEY, LAST_ID, Columns, self_contained, sparse_lookup
 from linkloom.llm.shingle_sets import (
     Similarity,
     confirmed,
@@ -33,13 +34,13 @@ from linkloom.llm.shingle_sets import (
     fingerprints,
     min_hashes,
 )
-from linkloom.operators.skew import lookup, wide_lookup
+from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.scratch import materialize
 
 # Below its root, a tree branches on one byte of each further signature value.
 _PATH_BYTES = 4
 
-# A larger root is sorted in slices of about this many nodes, so that no task gets all of it.
+# A larger root may be cut into ranges of its sorted order, so that no task gets all of it.
 _SLICE_NODES = 256
 
 # A pair is spared the exact comparison if its signatures agree so many standard deviations less
@@ -154,7 +155,11 @@ def _may_be_similar(one: Column, other: Column, similarity: Similarity, forest:
 def _neighbors(entries: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     """The plausible ``src, dst`` pairs with different labels that share a leaf or are adjacent."""
     leaf_size, path = forest.leaf_size, F.col("path")
-    slices = F.ceil(F.col("root_size") / max(leaf_size, _SLICE_NODES))
+    place = F.when(F.col("root_size") > max(leaf_size, _SLICE_NODES), F.struct("path", "node"))
+    # The slices are stored because their bounds are sampled and would move on a second run.
+    sliced = materialize(
+        entries.repartitionByRange("root", place).withColumn("slice", F.spark_partition_id())
+    )
     in_order = Window.partitionBy("root", "slice").orderBy("path", "node")
     # The deepest prefix of a node that more than a leaf's worth of nodes share.
     run_depth = _common_prefix(path, F.lead(path, leaf_size).over(in_order))
@@ -167,8 +172,7 @@ def _neighbors(entries: DataFrame, similarity: Similarity, forest: Forest) -> Da
         return (other["label"] != F.col("label")) & is_near & is_plausible
 
     return (
-        entries.withColumn("slice", F.pmod(F.xxhash64("node", "root"), slices))
-        .withColumn("run_depth", run_depth)
+        sliced.withColumn("run_depth", run_depth)
         .withColumn("crowded_depth", F.coalesce(crowded_depth, F.lit(-1)))
         .withColumn("following", following.over(in_order.rowsBetween(1, leaf_size - 1)))
         .select("node", F.explode_outer(F.filter("following", is_candidate)["node"]))
@@ -215,7 +219,7 @@ def _link_nodes(
     )
     summaries = accompanied.select("node", "summary")
     texts = materialize(
-        wide_lookup(docs, accompanied, DOCUMENT_KEY).select("node", "text").distinct()
+        sparse_lookup(docs, accompanied, DOCUMENT_KEY).select("node", "text").distinct()
     )
 
     def links_among(pairs: DataFrame) -> DataFrame:
@@ -234,11 +238,16 @@ def _link_nodes(
 
 
 @self_contained
-def _groups(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
-    """For each document key, its ``n_shingles``, its number of ``rows`` and its ``leader``."""
+def _groups(
+    texts: DataFrame, similarity: Similarity, forest: Forest, ignored: DataFrame | None = None
+) -> DataFrame:
+    """For each key that is not ``ignored``: ``n_shingles``, its ``rows`` and its ``leader``."""
     signed = materialize(
         texts.mapInArrow(partial(_sign, similarity=similarity, forest=forest), _SIGNED)
     )
+    if ignored is not None:
+        likely, others = Sieve.of(ignored, *DOCUMENT_KEY).split(signed, *DOCUMENT_KEY)
+        signed = others.union(lookup(likely, ignored, DOCUMENT_KEY, "left_anti"))
     nodes = _distinct_sets(signed)
     led = with_leaders(nodes, _link_nodes(nodes, texts, similarity, forest))
     docs = signed.groupBy(*DOCUMENT_KEY, "n_shingles", "fingerprint").agg(
@@ -251,6 +260,48 @@ def _groups(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
     )
 
 
+def _changed_versions(docs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``earlier`` keys, each with the ``node`` that alone has its id now, and another text."""
+    is_current = F.isnotnull("node")
+    return (
+        docs.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("doc")
+        .agg(
+            F.max(F.when(~is_current, F.col("digest"))).alias("digest"),
+            F.max("node").alias("node"),
+            ((F.count("*") == 2) & (F.count("node") == 1)).alias("is_one_pair"),
+            (F.min("digest") < F.max("digest")).alias("differs"),
+        )
+        .where(F.col("is_one_pair") & F.col("differs") & (F.col("doc") != LAST_ID))
+        .select(*DOCUMENT_KEY, "node")
+    )
+
+
+@self_contained
+def _groups_of_versions(
+    texts: DataFrame, earlier: DataFrame, similarity: Similarity, forest: Forest
+) -> DataFrame:
+    """Each key's ``rows`` and ``leader``, where either version of a text can make a link."""
+    key = F.struct(*DOCUMENT_KEY)
+    docs = materialize(
+        texts.groupBy(*DOCUMENT_KEY)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    earlier_keys = materialize(earlier.select(*DOCUMENT_KEY).distinct())
+    changed = materialize(_changed_versions(docs, earlier_keys))
+    # A filter picks the changed texts without a shuffle; the strangers that it passes are ignored.
+    sieve = Sieve.of(changed, *DOCUMENT_KEY)
+    likely, likely_keys = (sieve.split(rows, *DOCUMENT_KEY)[0] for rows in (earlier, earlier_keys))
+    versions = docs.select(changed.columns).union(changed)
+    strangers = materialize(likely_keys.join(versions, list(DOCUMENT_KEY), "left_anti"))
+    groups = _groups(texts.union(likely), similarity, forest, strangers)
+    pairs = groups.select(key.alias("src"), F.col("leader").alias("dst")).where("src != dst")
+    links = lookup_ends(pairs, versions.select(key.alias("key"), "node"), key="key")
+    labels = component_labels(links.selectExpr("src_node AS src", "dst_node AS dst"))
+    return with_leaders(docs.withColumn("earliest", key), labels)
+
+
 def _is_leader(found: Column) -> Column:
     return found["leader"] == F.struct(*(found[name].alias(name) for name in DOCUMENT_KEY))
 
@@ -281,9 +332,24 @@ def mark_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    forest: Forest = Forest(),
+    *,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that ``mark_near_duplicates`` keeps, unchanged, and of repeated rows only one."""
-    groups = _groups(frames.keyed_texts(docs), similarity, forest)
-    kept = frames.attach(docs, groups, frames.document_key(), lambda _: {}, keep=_is_leader)
+    """The rows that ``mark_near_duplicates`` keeps, unchanged, and of repeated rows only one.
+
+    Removing repeated lines or passages takes out of a near copy just what it shares with its
+    original. After such a step, pass the table from before it as ``earlier``: two documents are
+    then also linked if they were similar there. An earlier text counts only if its id is not null
+    and has just one text in either table, and the least id in ``docs`` leads each group.
+    """
+    texts = frames.keyed_texts(docs)
+    if earlier is None:
+        groups = _groups(texts, similarity, forest)
+    else:
+        groups = _groups_of_versions(texts, frames.keyed_texts(earlier), similarity, forest)
+    followers = groups.where(F.col("leader") != F.struct(*DOCUMENT_KEY)).select(*DOCUMENT_KEY)
+    kept = frames.without_documents(docs, followers)
     return kept if groups.where("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import arrays
 from linkloom.llm.arrays import Batches, as_bytes, portions
-from linkloom.llm.words import Words, word_rule
+from linkloom.llm.words import SPACED_WORDS, Words
 from linkloom.operators.skew import lookup_ends
 
-WORD_RULE = word_rule(b" \t\n\v\f\r")
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -31,7 +29,7 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted 64-bit hashes of each text's distinct shingles."""
-        words = Words(as_bytes(texts), WORD_RULE)
+        words = Words(as_bytes(texts), SPACED_WORDS)
         shingles = words.shingles(self.shingle_words)
         extents = zip(words.first.tolist(), words.runs(self.shingle_words).tolist())
         ordered = (np.sort(shingles[first : first + count]) for first, count in extents)
@@ -70,7 +68,11 @@ def differing_bits(bits: Column, other_bits: Column, words: int) -> Column:
 
 def _keep_similar(batches: Batches, similarity: Similarity) -> Batches:
     for pairs in portions(batches, "src_text", "dst_text"):
-        both = zip(similarity.sets(pairs["src_text"]), similarity.sets(pairs["dst_text"]))
+        ends = np.concatenate([pairs["src"], pairs["dst"]])
+        _, firsts, numbers = np.unique(ends, return_index=True, return_inverse=True)
+        texts = pa.concat_arrays([pairs["src_text"], pairs["dst_text"]])
+        sets = similarity.sets(texts.take(firsts))
+        both = ((sets[left], sets[right]) for left, right in numbers.reshape(2, -1).T)
         counts = [
             (len(np.intersect1d(left, right, assume_unique=True)), len(left), len(right))
             for left, right in both
@@ -79,6 +81,10 @@ def _keep_similar(batches: Batches, similarity: Similarity) -> Batches:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``src, dst`` pairs whose whole sets are similar; ``texts`` has ``node, text``."""
+    """The ``src, dst`` pairs whose whole sets are similar; ``texts`` has ``node, text``.
+
+    The pairs of one ``dst`` follow each other, so its text is shingled once for all of them.
+    """
     both = lookup_ends(pairs.select("src", "dst"), texts.select("node", "text"), key="node")
+    both = both.sortWithinPartitions("dst")
     return both.mapInArrow(partial(_keep_similar, similarity=similarity), "src long, dst long")

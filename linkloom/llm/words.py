@@ -28,6 +28,9 @@ def word_rule(separators: Iterable[int]) -> bytes:
     return bytes(SPACE if byte in between else byte for byte in bytes(range(256)).lower())
 
 
+SPACED_WORDS = word_rule(b" \t\n\v\f\r")
+
+
 class Words:
     """The words of several texts, numbered straight through.
 
@@ -43,7 +46,8 @@ class Words:
         self._edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
         self._starts = self._edges[::2]
         self.lengths = self._edges[1::2] - self._starts
-        self.first = np.searchsorted(self._starts, offsets_of([len(text) + 1 for text in texts]))
+        self._text_starts = offsets_of([len(text) + 1 for text in texts]) + 1
+        self.first = np.searchsorted(self._starts, self._text_starts)
         self.counts = np.diff(self.first)
 
     @cached_property
@@ -85,6 +89,10 @@ class Words:
         """The text in which each of the given words stands."""
         return np.searchsorted(self.first, words, "right") - 1
 
+    def offsets(self, words: np.ndarray) -> np.ndarray:
+        """The byte of its text at which each of the given words starts."""
+        return self._starts[words] - self._text_starts[self.text_of(words)]
+
     def spelled(self, words: np.ndarray) -> pa.StringArray:
         """The given words as strings."""
         edges = np.append(self._edges, len(self._data))

@@ -2,9 +2,9 @@
 
 import random
 
-from linkloom.llm import queries
+from linkloom.llm import bloom, queries
 from linkloom.llm.bridges import possible_bridges
-from linkloom.llm.near_dedup import Forest, mark_near_duplicates
+from linkloom.llm.near_dedup import Forest, drop_near_duplicates, mark_near_duplicates
 from linkloom.llm.shingle_sets import Similarity
 from tests.llm import brute_force
 from tests.support.compare import assert_rows, rows
@@ -59,6 +59,20 @@ def test_neither_a_large_group_nor_shared_boilerplate_makes_pairs(table, words):
     assert rows(possible_bridges(texts, Similarity())) == [(200, 100)]
 
 
+def test_either_version_of_a_text_makes_a_link(documents, words, monkeypatch):
+    # A filter of one cell passes nearly all earlier texts, also those that must not count.
+    monkeypatch.setattr(bloom, "MAX_SIEVE_CELLS", 1)
+    drift, same = words(120), " ".join(words(50))
+    left, middle, right = (" ".join(drift[start : start + 100]) for start in (0, 10, 20))
+    earlier = [(1, same), (2, same), (3, "was different"), (4, same), (4, "id of two texts")]
+    earlier += [(None, same), (5, left), (6, middle), (7, right), (0, same)]
+    docs = [(1, "first"), (2, "now equal"), (3, "now equal"), (4, "four"), (None, "no id")]
+    docs += [(5, "five"), (7, right), *((doc_id, f"now {doc_id}") for doc_id in range(10, 35))]
+    earlier += [(doc_id, f"then {doc_id}") for doc_id in range(10, 35)]
+    found = drop_near_duplicates(documents(docs), earlier=documents(earlier))
+    assert_rows(found, [doc for doc in docs if doc[0] not in (2, 3)])
+
+
 def test_odd_rows(documents, words):
     long = words(70_000)
     docs = [
