@@ -10,6 +10,9 @@ neighboring windows share a bucket and travel as one *segment*. Then, for each b
 * different segments: one copy of each is fetched and sorted by ``suffix_buckets``;
 * too many for one task: they are dealt out again by longer q-grams, and if that is not enough,
   sorted in portions that exchange one fingerprint for each of their distinct windows.
+
+A passage of many short words can repeat without reaching ``min_bytes``. To find those too, the same
+search runs over a second form of the texts, in which every word is a code of fixed length.
 """
 
 from functools import partial, reduce
@@ -23,12 +26,19 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import arrays, frames, suffix_buckets
 from linkloom.llm.arrays import GOLDEN, Batches, as_bytes, extended, offsets_of, ranges, run_heads
-from linkloom.llm.frames import DOCUMENT_KEY, Columns, self_contained
-from linkloom.operators.skew import lookup, wide_lookup
+from linkloom.llm.frames import DOCUMENT_KEY, Columns, self_contained, sparse_lookup
+from linkloom.llm.words import SPACED_WORDS, Words
+from linkloom.operators.skew import lookup
+from linkloom.overlap import together
 from linkloom.scratch import materialize, materialize_with_totals
 
 MIN_BYTES = 400
 
+# Repeats of over 50 tokens are the usual sign of copied text (Lee et al., ACL 2022).
+PASSAGE_WORDS = 51
+
+_CODE_BYTES = 4
+
 # The most text that one bucket may bring to a task.
 BUCKET_BYTES = 1 << 18
 
@@ -42,6 +52,7 @@ _SEGMENTS = (
     "bucket long, content long, is_periodic boolean"
 )
 _SPANS = "doc long, digest long, start long, end long"
+_SPAN_LIST = "array<struct<start: long, end: long>>"
 
 
 def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
@@ -188,7 +199,7 @@ def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     cuts = F.collect_list(F.struct("start", "length", "bucket", "is_crowded")).alias("cuts")
     per_piece = materialize(wanted.groupBy(*_PIECE).agg(cuts))
     return (
-        wide_lookup(pieces.select(*_PIECE, "bytes"), per_piece, _PIECE)
+        sparse_lookup(pieces.select(*_PIECE, "bytes"), per_piece, _PIECE)
         .select(*_PIECE, "bytes", F.inline("cuts"))
         .withColumn("bytes", F.substr("bytes", F.col("start") + 1, "length"))
         .selectExpr(*DOCUMENT_KEY, "offset + start AS offset", "bytes", "bucket", "is_crowded")
@@ -252,18 +263,60 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     return _merged(reduce(DataFrame.union, found))
 
 
-def _outside(text: Column, spans: Column) -> Column:
-    """The bytes of ``text`` between the sorted ``spans``, concatenated."""
-    kept = F.zip_with(
-        F.array_prepend(spans["end"], F.lit(0).cast("bigint")),
-        F.array_append(spans["start"], F.octet_length(text).cast("bigint")),
-        lambda start, end: F.substr(text, start + 1, end - start).cast("string"),
-    )
-    return F.array_join(kept, "").cast("binary")
+def _code_words(batches: Batches) -> Batches:
+    for docs in arrays.portions(batches, "text"):
+        words = Words(as_bytes(docs["text"]), SPACED_WORDS)
+        codes = np.split(words.hashes.astype(f"<u{_CODE_BYTES}"), words.first[1:-1])
+        yield extended(docs.select(DOCUMENT_KEY), text=[text.tobytes() for text in codes])
+
+
+@self_contained
+def _repeated_words(texts: DataFrame, min_words: int, bucket_bytes: int) -> DataFrame:
+    """The ``passages`` of each document that has any, as spans of word numbers."""
+
+    def whole_words(span: Column) -> Column:
+        start, end = F.ceil(span.start / _CODE_BYTES), F.floor(span.end / _CODE_BYTES)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    coded = materialize(texts.mapInArrow(_code_words, "doc long, digest long, text binary"))
+    found = _repeated_spans(coded, _CODE_BYTES * min_words, bucket_bytes)
+    long = F.filter(F.transform("spans", whole_words), lambda run: run.end - run.start >= min_words)
+    return found.select(*DOCUMENT_KEY, long.alias("passages"))
+
+
+def _in_bytes(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    """Turn spans of word numbers into spans of bytes."""
+    found = []
+    for docs in arrays.portions([pa.record_batch({"text": texts, "passages": passages})], "text"):
+        words, spans = Words(as_bytes(docs["text"]), SPACED_WORDS), docs["passages"].flatten()
+        counts = pc.list_value_length(docs["passages"]).fill_null(0).to_numpy()
+        first, end = (np.repeat(words.first[:-1], counts) + bound for bound in spans.flatten())
+        bounds = words.offsets(first), words.offsets(end - 1) + words.lengths[end - 1]
+        spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        found.append(arrays.list_array(spans, counts))
+    return pa.concat_arrays(found)
+
+
+def _outside(spans: Column) -> Column:
+    """The bytes of ``text`` that none of the ``spans``, which may overlap, covers."""
+
+    def kept(text: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("bigint")),
+            F.array_append(F.sort_array(spans["start"]), F.octet_length(text).cast("bigint")),
+            lambda start, end: F.substr(text, start + 1, end - start).cast("string"),
+        )
+
+    parts = frames.let(F.coalesce("text", F.lit("")).cast("binary"), kept)
+    return F.array_join(parts, "").cast("binary")
 
 
 def dedup_substrings(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+    *,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add each document's ``removed_spans`` and the ``kept_bytes`` that remain without them.
 
@@ -272,20 +325,36 @@ def dedup_substrings(
     occurrence goes, the first too. The spans are the maximal removed runs, from ``start`` up to but
     not including ``end``. A cut may split a character; ``make_valid_utf8`` repairs that.
 
+    With ``min_words`` there are two more columns. ``passage_spans`` are the bytes of the maximal
+    runs of words that lie in any repeated sequence of so many words, whatever their spacing and
+    their case in A-Z. ``clean_text`` is the text, repaired, without the spans of either kind.
+
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Long texts are scanned
     in overlapping slices. Repeated rows repeat each other, whatever their ids, and an empty table
     stays empty. ``bucket_bytes`` bounds a task's memory and has no effect on the result.
     """
-    if not (2 <= min_bytes <= _SLICE_BYTES and 0 < bucket_bytes <= BUCKET_BYTES):
+    windows = min_bytes, _CODE_BYTES * (1 if min_words is None else min_words)
+    if not (2 <= min(windows) <= max(windows) <= _SLICE_BYTES and 0 < bucket_bytes <= BUCKET_BYTES):
         raise ValueError(
-            f"min_bytes must be 2 to {_SLICE_BYTES}, bucket_bytes 1 to {BUCKET_BYTES}."
+            f"min_bytes must be 2 to {_SLICE_BYTES}, min_words 1 to "
+            f"{_SLICE_BYTES // _CODE_BYTES}, and bucket_bytes 1 to {BUCKET_BYTES}."
         )
 
     def outputs(found: Column) -> Columns:
         spans = F.coalesce(found["spans"], F.array())
-        text = F.coalesce("text", F.lit("")).cast("binary")
-        kept = frames.let(text, lambda whole: _outside(whole, spans))
-        return {"removed_spans": spans, "kept_bytes": kept}
-
-    repeated = _repeated_spans(frames.keyed_texts(docs), min_bytes, bucket_bytes)
-    return frames.attach(docs, repeated, frames.document_key(), outputs)
+        columns = {"removed_spans": spans, "kept_bytes": _outside(spans)}
+        if min_words:
+            text = F.when(found["passages"].isNotNull(), F.col("text").cast("binary"))
+            columns["passage_spans"] = F.arrow_udf(_in_bytes, _SPAN_LIST)(text, found["passages"])
+        return columns
+
+    texts, key = frames.keyed_texts(docs), frames.document_key()
+    by_bytes = partial(_repeated_spans, texts, min_bytes, bucket_bytes)
+    if not min_words:
+        return frames.attach(docs, by_bytes(), key, outputs, join=sparse_lookup)
+    by_words = partial(_repeated_words, texts, min_words, bucket_bytes)
+    spans, passages = together(docs.sparkSession, by_bytes, by_words)
+    both = materialize(spans.join(passages, list(DOCUMENT_KEY), "full"))
+    clean = _outside(F.concat("removed_spans", "passage_spans")).cast("string")
+    marked = frames.attach(docs, both, key, outputs, join=sparse_lookup)
+    return marked.withColumn("clean_text", F.make_valid_utf8(clean))

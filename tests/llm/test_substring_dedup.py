@@ -26,13 +26,28 @@ def test_buckets_order_the_suffixes_by_their_first_bytes(text, depth):
 def test_the_report_equals_brute_force(spark, corpus, stored):
     expected = []
     docs = stored("documents", "doc_id", "text")
-    for doc_id, spans, kept in brute_force.substring_dedup(docs, 400):
+    found = zip(brute_force.substring_dedup(docs, 400), brute_force.repeated_passages(docs, 51))
+    for (_, text), ((doc_id, spans, kept), passages) in zip(docs, found):
         removed = sum(span["end"] - span["start"] for span in spans)
-        digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
+        by_bytes = len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()
+        cleaned = brute_force.outside(text, spans + passages)
+        expected.append((doc_id, *by_bytes, len(passages), bool(spans or passages), cleaned))
     assert_rows(queries.substring_dedup(spark, corpus), expected)
 
 
+def test_a_passage_of_many_short_words_is_found_below_the_byte_bound(documents, words):
+    short = [word[:3] for word in words(101)]
+    passage, almost, long = " ".join(short[:51]), " ".join(short[51:]), " ".join(words(20_000))
+    rewrapped = passage.replace(" ", " \n").replace("a", "A")
+    docs = [(1, f"été {passage} one"), (None, f"{rewrapped} two"), (3, None), (4, "")]
+    docs += [(5, f"x {almost} y"), (6, f"z {almost}"), *[(7, f" {long} ")] * 2]
+    found = dedup_substrings(documents(docs), min_words=51)
+    cleaned = ["été  one", " two", "", "", docs[4][1], docs[5][1], "", ""]
+    expected = zip(brute_force.repeated_passages(docs, 51), cleaned)
+    assert_rows(found.select("passage_spans", "clean_text"), expected)
+    assert found.where("size(removed_spans) > 0").count() == 2
+
+
 def test_odd_rows(documents, words):
     ascii_text = "".join(words(200)).encode("ascii", "ignore").decode()
     just, almost, long = ascii_text[:400], ascii_text[400:799], " ".join(words(15_000))
