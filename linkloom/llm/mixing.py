@@ -3,8 +3,11 @@
 Only DataFrame functions are used. Sizes are summed before they are shuffled, and the table of
 sources, which may be large, is never collected.
 
-One Bernoulli draw can miss a small source's target by half, because a few long documents decide its
-total. So each source tries several seeds and keeps the draw that comes nearest.
+Every document has one hash-seeded *draw*, uniform in [0, 1), and gets its extra copy if that is
+below the fraction of its source's rate. A few long documents can decide a small source's total, and
+independent draws would then miss the target by half. So the draws of such *weighty* documents are
+spaced evenly, in order of size, from one hashed offset (systematic sampling; Madow, 1949). That
+changes no document's chance, and together they miss their part by less than the longest of them.
 """
 
 from collections.abc import Sequence
@@ -15,18 +18,18 @@ from pyspark.sql import functions as F
 from linkloom.functions.columns import total
 from linkloom.llm import frames
 from linkloom.llm.frames import Columns, self_contained
+from linkloom.llm.words import word_count
 from linkloom.operators.ordering import number_rows, running_sums
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import is_small, lookup
 from linkloom.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3.0
-DRAWS = 16
 
+# A document is weighty if it is more than this part of its source's target. The draws of all others
+# leave a standard error of at most the square root of this part.
+WEIGHTY_SHARE = 1e-4
 
-def word_count(text: Column | str = "text") -> Column:
-    """The number of runs of anything but ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+PLAN_COLUMNS = ("size", "source_size", "target", "copies")
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -72,74 +75,94 @@ def _source_key() -> Columns:
     return {"name": name, "is_unnamed": F.isnull("source")}
 
 
-def _copies(rate: Column, identity: Column, draw: Column) -> Column:
-    """The whole part of ``rate``, and one more copy with the probability of its fraction."""
-    uniform = F.shiftrightunsigned(F.xxhash64(identity, draw), 11) / float(1 << 53)
-    return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("bigint")
+def _uniform(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
 
 
 @self_contained
-def _source_plans(
-    sizes: DataFrame, weights: DataFrame, share: float, max_repeats: float, draws: int
-) -> DataFrame:
-    """The ``source_targets`` of ``source, size, identity`` rows, each with its nearest ``draw``."""
-    key, sizes = _source_key(), materialize(sizes)
-    targets = source_targets(sizes.drop("identity"), weights, share, max_repeats).withColumns(key)
-    taken = F.col("size") * _copies(F.col("rate"), F.col("identity"), F.col("draw"))
-    nearest = (
+def _spaced_draws(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """The ``draw`` of each weighty ``identity``: that of the one before it plus the fraction."""
+    key, fraction = _source_key(), F.col("fraction")
+    weighty = materialize(
         lookup(sizes.withColumns(key).drop("source"), targets, list(key))
-        .withColumn("draw", F.explode(F.lit(list(range(draws)))))
-        .groupBy(*key, "draw")
-        .agg(F.abs(F.sum(taken) - F.max("target")).alias("miss"))
-        .groupBy(*key)
-        .agg(F.min(F.struct("miss", "draw"))["draw"].alias("draw"))
+        .withColumn("fraction", F.col("rate") % 1)
+        .where((fraction > 0) & (F.col("size") > WEIGHTY_SHARE * F.col("target")))
+        .select(*key, "size", "identity", "fraction")
+        .distinct()
+    )
+    offset = _uniform(F.xxhash64(F.lit(seed), "name"))
+    return number_rows(weighty, [*key, "size", "identity"], "place").select(
+        "identity", ((offset + F.col("place") * fraction) % 1).alias("draw")
     )
-    return targets.join(nearest, list(key))
 
 
-def plan_mix(
+def _planned(
     docs: DataFrame,
     weights: DataFrame,
     *,
     share: float = 1.0,
     max_repeats: float = MAX_REPEATS,
     size: Column | None = None,
+    identified_by: Sequence[str] = ("doc_id", "text"),
     seed: int = 0,
-    draws: int = DRAWS,
-) -> DataFrame:
+) -> tuple[DataFrame, str, Columns]:
+    """``docs`` with one more column, its name, and the ``PLAN_COLUMNS`` that can be made of it."""
+    size = word_count() if size is None else F.coalesce(size, F.lit(0)).cast("bigint")
+    identity = F.xxhash64(F.lit(seed), "source", *identified_by)
+    sizes = materialize(docs.select("source", size.alias("size"), identity.alias("identity")))
+    targets = source_targets(sizes.drop("identity"), weights, share, max_repeats)
+    targets = targets.withColumns(_source_key())
+    spaced, spare = _spaced_draws(sizes, targets, seed), f"{frames.unused_name(docs)}plan"
+    drawn = frames.attach(
+        docs,
+        spaced,
+        {"identity": identity},
+        lambda found: {spare: F.coalesce(found["draw"], _uniform(identity))},
+        join=lookup if is_small(spaced) else frames.sparse_lookup,
+    )
+
+    def with_copies(source: Column) -> Columns:
+        copies = F.floor(source["rate"]) + (F.col(spare) < source["rate"] % 1).cast("bigint")
+        return {spare: source.withField("copies", copies)}
+
+    planned = frames.attach(drawn, targets, _source_key(), with_copies, join=lookup)
+    return planned, spare, {name: F.col(spare)[name] for name in PLAN_COLUMNS} | {"size": size}
+
+
+def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """Add each document's ``size``, its ``source_size`` and ``target``, and its ``copies``.
 
-    A source's rate is its target, as ``source_targets`` sets it, over its size. Each of its
-    documents gets the whole part of the rate, and one more copy with the probability of the
-    fraction. ``size`` is an expression such as a token count; by default words are counted.
+    A source's rate is its target over its size. Each of its documents gets the whole part of the
+    rate, and one more copy with the probability of the fraction.
 
-    Of ``draws`` such draws, each source keeps the one nearest to its target. That shifts the chance
-    of a document that is a large part of its source; with ``draws=1`` every chance is exact.
+    Keyword Args:
+        share, max_repeats: as for ``source_targets``.
+        size: an expression such as a token count; by default the words of ``text`` are counted.
+        identified_by: the columns that a draw is hashed from, by default ``doc_id`` and ``text``.
+        seed: gives other draws.
 
-    A null source is a source like any other, and a null or empty text has size 0. A source gets
-    no copies if its size is 0 or if ``weights``, a table of ``source, weight``, gives it nothing
-    positive; of several weights the largest counts. Rows with the same id and text, null or not,
-    get the same number of copies. An empty table gives an empty plan.
+    A null source is a source like any other. A null or empty text has size 0, and one of any length
+    is counted, and taken or left, whole. A source gets no copies if its size is 0 or if
+    ``weights``, a table of ``source, weight``, gives it nothing positive; of several weights the
+    largest counts. Repeated rows, with a null id too, get the same number of copies. An empty table
+    gives an empty plan.
     """
-    if draws < 1:
-        raise ValueError(f"draws must be at least 1, not {draws}")
-    size = word_count() if size is None else F.coalesce(size, F.lit(0)).cast("bigint")
-    identity = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sizes = docs.select("source", size.alias("size"), identity.alias("identity"))
-    plans = _source_plans(sizes, weights, share, max_repeats, draws)
+    planned, spare, columns = _planned(docs, weights, **options)
+    return planned.withColumns(columns).drop(spare)
 
-    def outputs(source: Column) -> Columns:
-        return {
-            "size": size,
-            "source_size": source["source_size"],
-            "target": source["target"],
-            "copies": _copies(source["rate"], identity, source["draw"]),
-        }
-
-    return frames.attach(docs, plans, _source_key(), outputs, join=lookup)
 
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    added: Sequence[str] = (*PLAN_COLUMNS, "copy_no"),
+    **options,
+) -> DataFrame:
+    """The mix itself: each row of ``plan_mix`` once per copy, with a ``copy_no`` from 1.
 
-def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``plan_mix`` once per copy, with a ``copy_no`` from 1."""
-    taken = plan_mix(docs, weights, **options).where(F.col("copies") > 0)
-    return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+    Of these new columns, only the ``added`` ones are made.
+    """
+    planned, spare, columns = _planned(docs, weights, **options)
+    number, numbers = f"{spare}_no", F.sequence(F.lit(1), columns["copies"])
+    columns["copy_no"] = F.col(number)
+    repeated = planned.where(columns["copies"] > 0).withColumn(number, F.explode(numbers))
+    return repeated.withColumns({name: columns[name] for name in added}).drop(spare, number)

@@ -1,10 +1,12 @@
 """Targets and repetitions of a mix."""
 
 import math
+import struct
 from collections import Counter
 from itertools import cycle
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from linkloom.llm import mixing, queries
@@ -77,14 +79,54 @@ def test_odd_rows(table):
     )
 
 
-def test_small_sources_with_uneven_documents_come_near_their_targets(table):
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of the seed 0 and then of longs and strings, as an unsigned number."""
+    hashed = xxhash.xxh64_intdigest(bytes(4), 42)
+    for value in values:
+        data = value.encode() if isinstance(value, str) else struct.pack("<q", value)
+        hashed = xxhash.xxh64_intdigest(data, hashed)
+    return hashed
+
+
+def test_the_copies_equal_a_plain_version(table):
+    docs = [(n, "w " * (1 + n % 3 if n % 40 else 900 + n), f"source{n % 7}") for n in range(3000)]
+    given = table(docs, DOCS)
+    plan = mixing.plan_mix(given, mixing.cyclic_weights(given, (5, 2, 1))).collect()
+    hashes = {doc: spark_hash(doc.source, doc.doc_id, doc.text) for doc in plan}
+    draws = {doc: hashed / 2**64 for doc, hashed in hashes.items()}
+    rates = {doc: doc.target / doc.source_size for doc in plan}
+    weighty = [doc for doc in plan if doc.size > doc.target / 10_000 and rates[doc] % 1]
+    weighty.sort(key=lambda doc: (doc.source, doc.size, hashes[doc] ^ 2**63))
+    for place, doc in enumerate(weighty):
+        draws[doc] = (spark_hash(doc.source) / 2**64 + place * rates[doc]) % 1
+    assert 100 < len(weighty) < 2000
+    assert [doc.copies for doc in plan] == [
+        math.floor(rates[doc]) + (draws[doc] < rates[doc] % 1) for doc in plan
+    ]
+
+
+def test_long_and_short_documents_have_the_same_chance(spark):
+    docs = spark.range(3000 * 11).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', if(id % 11 = 0, 500, 5)) AS text",
+        "string(id div 11) AS source",
+    )
+    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, [1]), share=0.3)
+    chances = dict(rows(plan.groupBy("size").agg(F.avg("copies"))))
+    assert chances == pytest.approx({5: 0.3, 500: 0.3}, abs=0.03)
+
+
+def test_small_sources_with_uneven_documents_come_near_their_targets(table, monkeypatch):
     texts = [(n, "word " * (n * 37 % 23) ** 2, f"source{n % 12}") for n in range(480)]
     docs = table(texts, "doc_id bigint, text string, source string")
 
-    def worst_miss(**options):
-        plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1)), **options)
-        misses = plan.groupBy("source").agg(F.expr("abs(sum(size * copies) / max(target) - 1)"))
+    def worst_miss():
+        """In lengths of a source's longest document."""
+        plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1)))
+        miss = F.expr("abs(sum(size * copies) - max(target)) / max(size)")
         assert plan.where("copies - floor(target / source_size) NOT IN (0, 1)").isEmpty()
-        return max(miss for _, miss in misses.collect())
+        return max(miss for _, miss in plan.groupBy("source").agg(miss).collect())
 
-    assert worst_miss() < 0.1 < worst_miss(draws=1)
+    assert worst_miss() < 1
+    monkeypatch.setattr(mixing, "WEIGHTY_SHARE", math.inf)
+    assert worst_miss() > 1
