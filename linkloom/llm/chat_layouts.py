@@ -24,6 +24,9 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
+# A variant holds 128 MB, and may take up to four times the bytes of its JSON.
+_SURELY_FITS_BYTES = 32 << 20
+
 
 def _subsets(paths: Paths, least: int = 0) -> Iterator[Paths]:
     return chain.from_iterable(combinations(paths, size) for size in range(least, len(paths) + 1))
@@ -31,7 +34,10 @@ def _subsets(paths: Paths, least: int = 0) -> Iterator[Paths]:
 
 def _parsed(record: str) -> Column:
     """A JSON text as a variant, or null. ``try_parse_json`` would refuse very long strings."""
-    return F.from_json(record, "whole variant", _JSON_OPTIONS)["whole"]
+    size = F.octet_length(record)
+    message = F.format_string("A record of %d bytes is too large to read, or is no JSON.", size)
+    parsed = F.from_json(record, "whole variant", _JSON_OPTIONS)["whole"]
+    return F.coalesce(parsed, F.when(size > _SURELY_FITS_BYTES, F.raise_error(message)))
 
 
 def _get(value: Column, path: str, kind: str) -> Column:
@@ -174,7 +180,8 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     A role or text that is null is empty. A record that is null, is no JSON, or has a shape that no
     layout accepts stays in the table with a null ``layout`` and null ``turns``; count such rows by
     ``fingerprint`` to see what is missing. Repeated rows are converted alike, and an empty table
-    stays empty. A record of over 128 MB, which no Spark variant holds, has no layout either.
+    stays empty. A record of over 32 MB that cannot be read is an error, as it may be good JSON that
+    has outgrown the 128 MB of a Spark variant.
     """
     shapes = _accepted_shapes(layouts)
     known = sorted(set().union(*shapes))
@@ -211,7 +218,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
 
     Turns are ordered by number, null last, and then by role and text; repeated rows are repeated
     turns. Rows without a ``conv_id`` form one conversation. A conversation becomes one training
-    text, so it has to fit in one row.
+    text, so it has to fit in one row. A null role or text is empty, other columns are left out, and
+    an empty table stays empty.
     """
     entry = F.struct(F.isnull("turn"), "turn", turn(F.col("role"), F.col("text")).alias("said"))
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["said"].alias("turns"))

@@ -1,4 +1,8 @@
-"""Reports that apply one operator, with its defaults, to a whole table of a corpus folder."""
+"""Reports that apply one operator, with its defaults, to a whole table.
+
+Most read a corpus folder. Those named ``…_report`` take DataFrames, as their inputs have no fixed
+place there.
+"""
 
 import os
 
@@ -8,17 +12,21 @@ from pyspark.sql import functions as F
 from linkloom.llm import mixing
 from linkloom.llm.archive_reader import read_archives
 from linkloom.llm.archive_writer import write_archives
+from linkloom.llm.chat_template import INSTRUCTION_TEMPLATE, format_chats, masked_texts
 from linkloom.llm.decontamination import mark_contamination
 from linkloom.llm.digests import list_digests
 from linkloom.llm.embedding_dedup import mark_close_vectors
+from linkloom.llm.html_extraction import extract_main_text, train_extractor
 from linkloom.llm.line_dedup import dedup_lines
 from linkloom.llm.near_dedup import mark_near_duplicates
 from linkloom.llm.prefix_trie import build_prefix_trie
-from linkloom.llm.substring_dedup import dedup_substrings
+from linkloom.llm.substring_dedup import PASSAGE_WORDS, dedup_substrings
 from linkloom.llm.tables import read_table
 from linkloom.llm.token_alignment import TokenAligner
 from linkloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from linkloom.llm.url_filter import filter_urls
 from linkloom.llm.vocabularies import Vocabulary
+from linkloom.llm.words import word_count
 from linkloom.scratch import materialize, new_folder
 
 # The weights that the sources, in the order of their names, take over and over.
@@ -71,16 +79,23 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each document is repeated 400-byte strings, and a digest of what remains."""
+    """How much of each document is repeated 400-byte strings, and a digest of what remains.
+
+    ``n_passages`` counts its repeated runs of over 50 words, which may have fewer bytes than that.
+    ``has_repeats`` tells whether it has either kind, and ``text`` is what remains without both.
+    """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     spans = F.col("removed_spans")
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
-    return dedup_substrings(_texts(spark, tables)).select(
+    return dedup_substrings(_texts(spark, tables), min_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         removed.alias("n_removed"),
         F.size(spans).cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("passage_spans").cast("bigint").alias("n_passages"),
+        (F.size(spans) + F.size("passage_spans") > 0).alias("has_repeats"),
+        F.col("clean_text").alias("text"),
     )
 
 
@@ -98,11 +113,49 @@ def embedding_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a mix by ``SOURCE_WEIGHTS`` takes from each document."""
     docs = read_table(spark, tables, "documents")
-    planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+    measures = word_count().alias("size"), F.xxhash64("doc_id", "text").alias("digest")
+    sizes = materialize(docs.select("doc_id", "source", *measures))
+    weights = mixing.cyclic_weights(sizes, SOURCE_WEIGHTS)
+    planned = mixing.plan_mix(sizes, weights, size=F.col("size"), identified_by=["digest"])
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def main_text_report(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The main text of every page, by a model fitted to the ``labelled`` ones."""
+    extracted = extract_main_text(pages, train_extractor(labelled))
+    n_chars = F.length("text").cast("bigint")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
+
+
+def url_report(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Whether each page was blocked when it was fetched, and which of the ``entries`` decided."""
+    return filter_urls(captures.select("page_id", "url", "fetched_at"), entries)
+
+
+def chat_report(records: DataFrame) -> DataFrame:
+    """Digests of the turns and the masked text that each formatted conversation reads back as.
+
+    They are taken from the formatted text alone, so they show that the template lost nothing.
+    """
+    masked = F.transform(masked_texts("formatted", "loss_spans"), INSTRUCTION_TEMPLATE.unescape)
+    read_back = format_chats(records).withColumns(
+        {"turns": INSTRUCTION_TEMPLATE.parse("formatted"), "loss": F.array_join(masked, "")}
+    )
+    lines = F.transform(
+        "turns", lambda said: F.concat(said.role, F.lit("\n"), said.text, F.lit("\n"))
+    )
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "layout",
+    )
+
+
 def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Every node of the conversations' trie, with a digest of the ids of those that end there."""
     nodes, ends = build_prefix_trie(turns, conversations)

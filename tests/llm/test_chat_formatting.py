@@ -1,11 +1,13 @@
 """Records of many layouts, and the template's round trip. All chats are made up for the tests."""
 
+import hashlib
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.llm import chat_layouts, queries
 from linkloom.llm.chat_layouts import LAYOUTS, Field, canonical_turns, fingerprint_of, gather_turns
 from linkloom.llm.chat_template import INSTRUCTION_TEMPLATE, Template, format_chats, masked_texts
 from tests.support.compare import assert_rows, rows
@@ -115,6 +117,32 @@ def test_a_text_of_over_twenty_million_characters_is_read_whole(spark):
     assert rows(found.select("layout", lengths)) == [("completion", [21_000_000, 1])]
 
 
+def test_a_huge_record_that_cannot_be_read_is_an_error(table, monkeypatch):
+    monkeypatch.setattr(chat_layouts, "_SURELY_FITS_BYTES", 20)
+    readable = json.dumps({"prompt": "Q", "completion": "A"})
+    assert canonical_turns(table([(1, readable)], RECORDS)).first().layout == "completion"
+    with pytest.raises(Exception, match="record of 33 bytes is too large"):
+        canonical_turns(table([(1, readable[:-1])], RECORDS)).collect()
+
+
+def test_the_report_reads_back_what_the_records_said(table, stored):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    chats = {None: [("user", None), ("assistant", "</s>[INST] ok"), ("assistant", "")]}
+    for conv_id, _, *turn in sorted(stored("conversations", "conv_id", "turn", "role", "text")):
+        chats.setdefault(conv_id, []).append(turn)
+    records, expected = [(-1, None)], [(-1, None, None, None, None)]
+    for conv_id, turns in [*chats.items(), (0, chats[0])]:
+        messages = [{"role": role, "content": text} for role, text in turns]
+        lines = "".join(f"{role}\n{text or ''}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        records.append((conv_id, json.dumps({"messages": messages})))
+        expected.append((conv_id, len(turns), digest(lines), len(loss), digest(loss)))
+    found = queries.chat_report(table(records, "conv_id bigint, record string"))
+    assert_rows(found.drop("formatted_chars", "layout"), expected)
+
+
 def test_broken_json_has_no_layout(table):
     broken = ['{"prompt": "a", "prompt": "b", "completion": "c"}', '{"prompt": "a', "", " ", "[]"]
     broken += ["{'prompt': 'a', 'completion': 'b'}", "7", "null", "[" * 5000, '{"prompt": NaN}']

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, together and one by one."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,15 +39,31 @@ def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, stor
     predicted = rows(queries.toxicity_scores(spark, corpus).selectExpr("doc_id", "predicted = 0"))
     assert civil == where(stored("documents", "doc_id", "text"), predicted)
     assert trimmed == [row[:2] for row in brute_force.line_dedup(civil) if row[1].strip()]
-    assert distinct == where(trimmed, (row[::3] for row in brute_force.near_duplicates(trimmed)))
+    ids = dict(trimmed).keys()
+    versions = trimmed, [doc for doc in civil if doc[0] in ids]
+    least = brute_force.least_reachable(ids, sum(map(brute_force.similar_pairs, versions), []))
+    assert distinct == where(trimmed, ((doc_id, least[doc_id] == doc_id) for doc_id in ids))
+    assert all(kept for at, *_, kept in brute_force.near_duplicates(civil) if at in dict(distinct))
     hits = brute_force.contamination(distinct, stored("benchmark", "item_id", "text"))
     assert clean == where(distinct, ((doc_id, not hit) for doc_id, _, hit, _ in hits))
-    assert len(clean) < len(distinct) <= len(trimmed) < len(civil) < len(predicted)
+    assert len(clean) < len(distinct) < len(trimmed) < len(civil) < len(predicted)
     assert set(rows(mixed["doc_id", "text"])) < set(clean)
     assert mixed.where("n_chars != length(text)").isEmpty()
     assert mixed.groupBy("doc_id", "copies").count().where("count != copies").isEmpty()
 
 
+def test_near_copies_go_although_their_shared_lines_went_before(spark, corpus, words, tmp_path):
+    originals = [[" ".join(words(30)) for _ in range(10)] for _ in range(20)]
+    copies = [[f"{line} changed" for line in lines[:3]] + lines[3:] for lines in originals[:10]]
+    texts = ["\n".join(lines) for lines in originals + copies]
+    docs = {"doc_id": range(30), "text": texts, "source": ["web"] * 30}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [0], "toxic": [0]}), tmp_path / "labels.parquet")
+    (tmp_path / "benchmark.parquet").symlink_to(f"{corpus}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert_rows(mixed.select("doc_id", "text"), enumerate(texts[:20]))
+
+
 @pytest.mark.parametrize(
     "stage, survivors",
     [
@@ -61,13 +79,12 @@ def test_odd_rows_and_clashing_columns(spark, corpus, stored, table, words, stag
     passage = stored("benchmark", "text")[0][0]
     texts = [(None, "no id"), (1, None), (2, ""), (3, "again"), (3, "again"), (4, "again")]
     texts += [(5, long), (6, f"{long} {passage}")]
-    extra = {
-        name: F.lit(name) for name in ("score", "kept", "n_hit", "removed_lines", "doc", "rate")
-    }
+    names = "score kept n_hit removed_lines doc rate size target source_size copies copy_no"
+    extra = {name: F.lit(name) for name in names.split()}
     docs = table([(*row, None, None, None) for row in texts], DOCUMENTS).withColumns(extra)
     # The smallest corpus has too few labels for a dependable model.
     found = STAGES[stage](spark, docs, f"{corpus}/../sf0.1" if stage == "toxicity" else corpus)
-    assert found.columns[: None if stage != "source_mix" else len(docs.columns)] == docs.columns
+    assert found.columns == docs.columns
     assert_rows(found.select("doc_id", *extra), [(doc_id, *extra) for doc_id in survivors])
 
 
