@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``;
 the last returns every document once for each time that the mix takes it. ``sf_dir`` is a folder
 with the Parquet tables ``documents``, ``labels`` and ``benchmark``.
+
+Every stage passes extra columns through unchanged, whatever their names, and leaves an empty table
+empty.
 """
 
 import argparse
@@ -22,28 +25,53 @@ from linkloom.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to the corpus's labels rejects."""
+    """Drop the documents that a model fitted to the corpus's labels rejects.
+
+    Only the text counts, all of it. A null text is scored as an empty one, and repeated rows all
+    stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the earliest of lines within one edit; a document that loses all its lines goes."""
+    """Keep only the earliest of lines within one edit; a document that loses all its lines goes.
+
+    Lines of any length are compared whole. Null and blank texts stay, a null id comes last, a hash
+    of the text orders equal ids, and repeated rows are one document. ``n_chars`` is counted anew.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document, that with the least id, of each group of near-duplicates.
+
+    The stage before has taken out of a near copy the lines that it shares with its original. So
+    each document is compared both as it is now and as it stands in ``documents``, in full.
+
+    Null and blank texts stay, a null id comes last, a hash of the text orders equal ids, and of
+    repeated rows one stays.
+    """
+    return drop_near_duplicates(docs, earlier=read_table(spark, sf_dir, "documents"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, anywhere in a text of any length.
+
+    Null and empty texts stay, ids make no difference, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the documents until each source has its share of the words."""
-    return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+    """Repeat and thin out the documents until each source has its share of the words.
+
+    Each row gets its number of ``copies`` and its ``copy_no``, unless it has a column of that name.
+    A null source is a source of its own, a null or empty text has no words, a long one is taken or
+    left whole, and repeated rows get the same number of copies.
+    """
+    taken = {name.lower() for name in docs.columns}
+    added = [name for name in ("copies", "copy_no") if name not in taken]
+    return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), added)
 
 
 STAGES = [
