@@ -11,7 +11,7 @@ from bisect import bisect
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import Batches, list_array, portions
@@ -19,8 +19,9 @@ from linkloom.llm.html_features import model_input
 from linkloom.llm.html_tree import PageTrees
 from linkloom.llm.tree_model import TreeModel, Trees
 
-# The most labelled pages that a model is fitted on.
-MAX_PAGES = 2_000
+# The most labelled pages that a model is fitted on, and the most tags in all of them together.
+MAX_PAGES = 3_000
+MAX_TAGS = 600_000
 
 _NODES = "page long, back long, depth long, is_content boolean, features array<float>"
 
@@ -61,15 +62,26 @@ def _label_nodes(batches: Batches) -> Batches:
         yield pa.record_batch(nodes)
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = MAX_PAGES) -> TreeModel:
+def train_extractor(
+    labelled: DataFrame, max_pages: int = MAX_PAGES, max_tags: int = MAX_TAGS
+) -> TreeModel:
     """Fit a model to pages with their ``html`` and the ``main_text`` that should come out of it.
 
-    At most ``max_pages`` distinct pages are used, picked by a hash; only their nodes' features are
-    collected. Rows with a null in either column are ignored, and it is an error if none is left.
+    Distinct pages are picked by a hash, up to ``max_pages`` with ``max_tags`` tags in all. Only the
+    features of their nodes, at most two to a tag, are collected. Rows with a null in either column
+    are ignored, and it is an error if none is left.
     """
     usable = labelled.select("html", "main_text").dropna().distinct()
-    hashed = usable.withColumn("page", F.xxhash64("html", "main_text"))
-    sample = hashed.orderBy("page").limit(max_pages)
+    tags = F.regexp_count("html", F.lit("<")) + 1
+    sample = (
+        usable.where(tags <= max_tags)
+        .withColumn("page", F.xxhash64("html", "main_text"))
+        .orderBy("page")
+        .limit(max_pages)
+        .withColumn("tags", F.sum(tags).over(Window.orderBy("page")))
+        .where(F.col("tags") <= max_tags)
+        .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "page")
+    )
     nodes = sample.mapInArrow(_label_nodes, _NODES).toArrow().sort_by("page")
     if not len(nodes):
         raise ValueError("An extractor needs at least one labelled page.")

@@ -1,17 +1,24 @@
-"""What the extraction model knows about a node: its markup, its text and its place in the page."""
+"""What the extraction model knows about a node: its markup, its text and its place in the page.
+
+Names and cue words are evidence like any other. None of them decides by itself, because a section
+called "discussion" may be part of a paper or hold its readers' comments.
+"""
 
 import numpy as np
 
-from linkloom.llm.arrays import followed
-from linkloom.llm.html_tree import HINTS, KINDS, PageTrees
+from linkloom.llm.arrays import followed, offsets_of
+from linkloom.llm.html_tree import CUES, HINTS, KINDS, PageTrees
 from linkloom.llm.tree_model import Trees
 
 # A text of fewer characters is a label, such as a name or a date, rather than prose.
 _LABEL_CHARS = 60
 
-# When the box with the most prose is sought, prose in what looks like a comment counts this little,
-# and each sign of an article in the markup multiplies it by this much.
-_RECORD_WEIGHT, _MARKUP_BONUS = 0.01, 5.0
+# When the box with the most prose is sought, each sign of a menu, comment or the like around it
+# multiplies its prose by the first of these, and each sign of an article by the second.
+_DOUBT, _BONUS = 0.01, 5.0
+
+_PARTS = tuple(hint for hint in HINTS if hint != "content")
+_BOXES = ("box", "section")
 
 
 def _leaf_range(trees: PageTrees) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +43,7 @@ def _is_record(trees: PageTrees) -> np.ndarray:
     in_title = trees.is_a("headline", "heading")[trees.parent]
     is_label = (trees.chars < _LABEL_CHARS) & ~in_title | (2 * trees.link_chars > trees.chars)
     first, last = _leaf_range(trees)
-    fits = trees.is_a("box", "item", "article") & (leaves >= 2) & (leaves <= 6)
+    fits = trees.is_a(*_BOXES, "item", "article") & (leaves >= 2) & (leaves <= 6)
     fits &= is_label[first] | is_label[last] & ~trees.is_a("paragraph")[trees.parent[last]]
     return _in_series(trees, fits)
 
@@ -47,100 +54,132 @@ def _own_prose(trees: PageTrees, plain: np.ndarray) -> np.ndarray:
         "text", "paragraph", "headline", "heading", "list", "item", "table", "figure"
     )
     has_one_node = trees.end - np.arange(len(plain)) == 2
-    is_flow |= has_one_node & trees.is_a("box", "cell") & (trees.hints == 0)
+    is_flow |= has_one_node & trees.is_a(*_BOXES, "cell") & (trees.hints == 0)
     owner = followed(np.where(is_flow, trees.parent, np.arange(len(plain))))
     return np.bincount(owner, plain, len(plain))
 
 
-def _landmarks(trees: PageTrees, is_flagged: np.ndarray, is_record: np.ndarray) -> list[np.ndarray]:
+def _landmarks(trees: PageTrees, is_doubted: np.ndarray, is_record: np.ndarray) -> list[np.ndarray]:
     """Each page's box with the most prose, and the headline that belongs to it, if it has them."""
     plain, nodes = trees.chars - trees.link_chars, np.arange(len(trees.end))
-    is_named = trees.has_hint("content") & ~trees.has_hint("comments")
+    is_named = trees.has_hint("content") & ~trees.is_plainly_named
     is_marked = trees.is_a("article", "main") | is_named
     # Some sites put the whole page into a form, or into an element named after its sidebar.
     is_wrapper = is_marked | trees.is_a("form") | (trees.total(trees.is_a("headline", "main")) > 0)
     is_wrapper &= 2 * trees.total(plain) > trees.of_page(trees.total(plain))
-    is_wrapper &= trees.total(trees.is_a("text")) > 2
-    is_outside = trees.within(is_flagged & ~is_wrapper)
-    in_marked = trees.within(is_marked)
+    is_wrapper &= (trees.total(trees.is_a("text")) > 2) & ~(is_doubted & trees.has_hint("comments"))
+    is_outside, in_marked = trees.within(is_doubted & ~is_wrapper), trees.within(is_marked)
     titles = trees.is_a("headline") & (trees.total(plain) > 0) & (~is_outside | in_marked)
-    prose = _own_prose(trees, plain * ~is_outside * _RECORD_WEIGHT ** trees.within(is_record))
+    prose = _own_prose(trees, plain * _DOUBT ** (2 * is_outside + trees.within(is_record)))
     signs = (trees.total(titles) > 0) & (trees.depth > 0), in_marked, trees.is_a("article")
-    is_body = trees.best_of_page(prose * _MARKUP_BONUS ** np.sum(signs, axis=0))
+    is_body = trees.best_of_page(prose * _BONUS ** np.sum(signs, axis=0))
     body_end = trees.of_page(trees.total(is_body * trees.end))
     return [is_body, trees.best_of_page(titles * (nodes < body_end) * (nodes + 1.0))]
 
 
-def _node_features(trees: PageTrees) -> np.ndarray:
-    """A row of features, all about between 0 and 1, for each node."""
-    nodes = np.arange(len(trees.end))
+def _siblings(trees: PageTrees, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of integer or boolean ``values`` over each node's earlier and later siblings."""
+    order, values = np.argsort(trees.parent, kind="stable"), values * (trees.parent >= 0)
+    running, parents = offsets_of(values[order]), trees.parent[order]
+    first, end = (np.searchsorted(parents, trees.parent, side) for side in ("left", "right"))
+    place = np.argsort(order)
+    return running[place] - running[first], running[end] - running[place + 1]
+
+
+def _scaled(count: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log1p(count) / 8, 1)
+
+
+def _markup(trees: PageTrees) -> list[np.ndarray]:
+    is_named = trees.has_hint(*_PARTS)
+    return [
+        *(trees.is_a(kind) for kind in KINDS),
+        trees.has_hint("content"),
+        *(trees.has_hint(hint) & trees.is_plainly_named for hint in _PARTS),
+        *(trees.has_hint(hint) & ~trees.is_plainly_named for hint in _PARTS),
+        trees.is_plainly_named,
+        is_named & ~trees.is_plainly_named,
+        trees.signature != 0,
+    ]
+
+
+def _makeup(trees: PageTrees, is_record: np.ndarray, is_caption: np.ndarray) -> list[np.ndarray]:
+    """What each node's text is like, and that of its siblings."""
     chars, leaves = trees.total(trees.chars), trees.total(trees.is_a("text"))
-    is_flagged = trees.is_a("menu", "header", "footer", "sidebar", "form")
-    is_flagged |= trees.has_hint(*(hint for hint in HINTS if hint != "content"))
-    is_record = _is_record(trees)
-    is_body, is_title = _landmarks(trees, is_flagged, is_record)
+    first, last = _leaf_range(trees)
+
+    def share_of(part: np.ndarray) -> np.ndarray:
+        return trees.total(part) / np.maximum(chars, 1)
+
+    link_share = share_of(trees.link_chars)
+    is_headed = trees.is_a("headline", "heading")[trees.parent[first]] & (leaves > 1)
+    is_prose = trees.is_a("paragraph") & (chars >= _LABEL_CHARS)
+    opens_comments = (is_caption & trees.has_cue("comments"))[first] & (leaves == 1)
+    return [
+        *map(_scaled, (chars, chars / np.maximum(leaves, 1), *trees.chars[[first, last]])),
+        chars / np.maximum(trees.of_page(chars), 1),
+        leaves == 1,
+        link_share,
+        link_share > 0.6,
+        *(trees.link_chars[leaf] / np.maximum(trees.chars[leaf], 1) for leaf in (first, last)),
+        share_of(trees.chars * (trees.cues > 0)),
+        *(trees.has_cue(cue)[first] for cue in CUES),
+        *((trees.has_cue(cue) & is_caption)[first] for cue in CUES),
+        trees.total(trees.has_cue("author")) / np.maximum(leaves, 1),
+        share_of(trees.chars * trees.within(is_record)),
+        share_of(trees.chars * trees.within(trees.is_a("paragraph"))),
+        trees.total(trees.controls + trees.is_a("form")) > 0,
+        is_headed,
+        _in_series(trees, is_headed),
+        _in_series(trees, leaves == 1),
+        *(count > 0 for marked in (is_prose, is_headed) for count in _siblings(trees, marked)),
+        _siblings(trees, opens_comments)[0] > 0,
+    ]
+
+
+def _node_features(trees: PageTrees) -> np.ndarray:
+    """A row of features, all between 0 and 1, for each node."""
+    nodes, is_record = np.arange(len(trees.end)), _is_record(trees)
+    is_caption = trees.is_a("text") & (2 * trees.chars < _LABEL_CHARS)
+    opens_comments = (is_caption & trees.has_cue("comments"))[_leaf_range(trees)[0]]
+    doubts = [
+        trees.is_a("menu", "header", "footer", "sidebar", "form"),
+        trees.is_plainly_named,
+        opens_comments & trees.is_a(*_BOXES),
+    ]
+    is_body, is_title = _landmarks(trees, np.any(doubts, axis=0), is_record)
     has_body, has_title = trees.total(is_body) > 0, trees.total(is_title) > 0
-    in_body, in_title = trees.within(is_body), trees.within(is_title)
     root = trees.of_page(nodes)
     body, title = (root + trees.total(mark * (nodes - root))[root] for mark in (is_body, is_title))
     in_article = trees.within(trees.is_a("article") & has_body)
     is_aside = ~(has_body | has_title)
-    is_like_body = (
-        (trees.parent == trees.parent[body])
-        & (trees.kind == trees.kind[body])
-        & (trees.signature == trees.signature[body])
-    )
-
-    def share_of(part: np.ndarray) -> np.ndarray:
-        return trees.total(part) / np.maximum(chars, 1)
-
-    link_share, cue_share = share_of(trees.link_chars), share_of(trees.chars * trees.has_cue)
-    first_leaf, _ = _leaf_range(trees)
-    is_group = trees.is_a("box", "list", "table", "article") & is_aside
+    is_beside_body = (trees.parent == trees.parent[body]) & is_aside
+    is_like_body = is_beside_body & (trees.kind == trees.kind[body])
+    # The innermost element that holds both the headline and the body.
+    is_frame = trees.best_of_page((has_body & has_title) * (trees.depth + 1.0))
     places = [
         is_body,
         has_body,
-        has_body & trees.is_a("page"),
         has_title,
-        in_body,
-        in_title,
+        trees.within(is_body),
+        trees.within(is_title),
         in_article,
-        in_body & ~is_group & ~is_flagged,
+        trees.within(trees.is_a("main")),
+        trees.within(trees.has_hint("content") & has_body),
+        trees.within(is_frame & (trees.depth > 0)),
+        body == root,
         is_aside & ~in_article & (trees.of_page(trees.total(in_article)) > 0),
         is_aside & (nodes < title),
         (nodes > title) & (nodes < body) & (title > root),
         nodes >= trees.end[body],
+        is_beside_body,
         is_like_body,
-        is_like_body & ((trees.signature != 0) | trees.is_a("article")),
-        trees.within(is_flagged & ~has_body) & is_aside & ~in_title,
-    ]
-    makeup = [
-        np.log1p(chars) / 8,
-        chars / np.maximum(trees.of_page(chars), 1),
-        np.log1p(chars / np.maximum(leaves, 1)) / 8,
-        leaves == 1,
-        link_share,
-        link_share > 0.6,
-        cue_share,
-        trees.has_cue[first_leaf],
-        share_of(trees.chars * trees.within(is_record)),
-        share_of(trees.chars * trees.within(trees.is_a("paragraph"))),
-        trees.total(trees.is_a("form", "unseen")) > 0,
-        trees.signature != 0,
-        _in_series(trees, leaves == 1),
-    ]
-    # Inside what the markup calls a menu, an advert or the like, prose and headings prove nothing.
-    is_furniture = is_flagged & is_aside
-    in_furniture = trees.within(is_furniture)
-    evidence = [
-        *(trees.is_a(kind) for kind in KINDS),
-        trees.has_hint("content"),
-        *places,
-        *(value * is_group for value in makeup),
-        *(value * (is_aside & ~in_body & ~in_title) for value in makeup),
+        is_like_body & (trees.signature == trees.signature[body]),
+        *(trees.within(doubt & is_aside) for doubt in doubts),
+        trees.within(np.any(doubts, axis=0))[body] & (title == root),
     ]
-    markup = [is_furniture, in_furniture, *(trees.has_hint(hint) & is_furniture for hint in HINTS)]
-    return np.array([*markup, *(value * ~in_furniture for value in evidence)], np.float32).T
+    columns = [*_markup(trees), *_makeup(trees, is_record, is_caption), *places]
+    return np.array(columns, np.float32).T
 
 
 def model_input(trees: PageTrees) -> Trees:
@@ -151,7 +190,7 @@ def model_input(trees: PageTrees) -> Trees:
     """
     chars, nodes = trees.total(trees.chars), np.arange(len(trees.end))
     is_plain_box = trees.is_a("box") & (trees.hints == 0)
-    is_filler = is_plain_box & trees.is_a("box")[trees.parent] & (chars == chars[trees.parent])
+    is_filler = is_plain_box & (chars == chars[trees.parent]) & trees.is_a(*_BOXES)[trees.parent]
     stand_in = followed(np.where(is_filler, trees.parent, nodes))
     parent = np.where(trees.parent < 0, -1, stand_in[trees.parent])
     return Trees(parent, trees.depth, _node_features(trees) * ~(is_filler | (chars == 0))[:, None])

@@ -4,16 +4,18 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
 from linkloom.llm.arrays import offsets_of, run_heads
 
-# The kinds of node, with the tags of each. Any other tag that is not inline makes a box.
+# The kinds of node, with the tags of each. Any other tag is inline, as it is for a browser.
 KINDS = {
     "page": "",
     "text": "",
-    "box": "div section",
+    "box": "div center details summary hgroup marquee",
+    "section": "section",
     "paragraph": "p pre blockquote",
     "headline": "h1",
     "heading": "h2 h3 h4 h5 h6",
@@ -29,13 +31,10 @@ KINDS = {
     "footer": "footer address",
     "sidebar": "aside dialog",
     "form": "form fieldset label legend search",
-    "unseen": "template svg object canvas audio video select button",
 }
-INLINE_TAGS = (
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp "
-    "rt ruby s samp small span strike strong sub sup time tt u var"
-)
-IGNORED_TAGS = "html head body area base col embed img input link meta param source track wbr"
+UNSEEN_TAGS = "template svg object canvas audio video select button"
+CONTROL_TAGS = "input select button"
+IGNORED_TAGS = "html head body area base col embed img link meta param source track wbr"
 
 # Words in an id, class or role that say what an element is for.
 HINTS = {
@@ -47,15 +46,29 @@ HINTS = {
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
-    "comments": "comment comments discussion disqus replies reply respond responses thread",
+    "comments": "comment commentlist comments disqus replies reply respond",
+    "talk": "discussion responses thread",
     "social": "byline follow meta share sharing social tags",
 }
 
-# Words that short texts around an article tend to have.
-CUES = (
-    "© advert comment cookie copyright discussion follow login newsletter popular privacy related "
-    "replies reply responses rights said: says: share sign sponsor subscribe trending wrote"
+# Words that names of page parts have beside a hint. A name with still other words, such as
+# "side-effects", may be about the subject of the text instead.
+LAYOUT_WORDS = (
+    "area articles bar block bottom box buttons container global inline inner item left links list "
+    "page panel posts primary reader right section site slot stories top unit user wrap wrapper"
 )
+
+# Words, or their starts, that short texts around an article tend to have.
+CUES = {
+    "comments": "comment comentario kommentar replies reply",
+    "talk": "discussion responses",
+    "author": "ago anonymous said: says: wrote",
+    "sidebar": "popular recommended related trending",
+    "advert": "advert sponsor",
+    "notice": "cookie privacy",
+    "form": "follow login newsletter share sign subscribe tags:",
+    "footer": "© copyright rights",
+}
 _CUE_CHARS = 300
 
 # The open elements that a start tag ends, from the innermost outwards.
@@ -71,7 +84,14 @@ _ENDED_BY = {
 KIND = {name: number for number, name in enumerate(KINDS)}
 _KIND_OF_TAG = {tag: KIND[name] for name, tags in KINDS.items() for tag in tags.split()}
 _HINT_BIT = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
-_INLINE, _IGNORED = frozenset(INLINE_TAGS.split()), frozenset(IGNORED_TAGS.split())
+_CUE_BIT = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
+_LAYOUT = frozenset([*LAYOUT_WORDS.split(), *_HINT_BIT])
+_UNSEEN, _CONTROLS, _IGNORED = (
+    frozenset(tags.split()) for tags in (UNSEEN_TAGS, CONTROL_TAGS, IGNORED_TAGS)
+)
+
+# One more bit among the hints: a name of a page part has only hints and layout words.
+_PLAINLY_NAMED = 1 << len(HINTS)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -84,38 +104,65 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DESCRIBES_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CUE = re.compile("(?<![a-z])(?:" + "|".join(CUES.split()) + ")")
+_CUE = re.compile("(?<![a-z])(?:" + "|".join(_CUE_BIT) + ")")
+
+_FIELDS = ("parent", "depth", "kind", "hints", "signature", "chars", "link_chars", "cues")
 
-_FIELDS = ("parent", "depth", "kind", "hints", "signature", "chars", "link_chars", "has_cue")
+
+def _hints_of(names: str) -> int:
+    hints = 0
+    for name in _DESCRIBES_STATE.sub("", names).split():
+        parts = {part.lower() for part in _NAME_PART.findall(name)}
+        own = sum({_HINT_BIT.get(part, 0) for part in parts})
+        hints |= own | _PLAINLY_NAMED * (own > _HINT_BIT["content"] and parts <= _LAYOUT)
+    return hints
 
 
 def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     """An element's hint bits, a hash of its class, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
-    parts = _NAME_PART.findall(_DESCRIBES_STATE.sub("", names))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    hints = sum({_HINT_BIT.get(part.lower(), 0) for part in parts})
-    return hints, hash(values.get("class", "")), is_hidden
+    return _hints_of(names), hash(values.get("class", "")), is_hidden
+
+
+class _Open(NamedTuple):
+    """An element whose end is awaited; what it holds goes below ``node``, at ``depth``.
+
+    ``block`` is the node of the innermost block, which may be the element itself.
+    """
+
+    tag: str
+    node: int
+    depth: int
+    block: int
+    has_node: bool = False
+    is_unseen: bool = False
 
 
 class _PageReader:
-    """Appends the nodes of one page, in page order, and forgives unclosed and stray tags."""
+    """Appends the nodes of one page, in page order, and forgives unclosed and stray tags.
 
-    def __init__(self, nodes: list[tuple], ends: list[int], texts: list[str]):
-        self._nodes, self._ends, self._texts = nodes, ends, texts
-        self._open: list[tuple[str, int, bool]] = []
+    Only blocks end a run of text. A custom or named inline element that starts a run is a node for
+    the time being. It stays one if it turns out to hold blocks; else its text flows on, and its
+    name goes to the run if it covers nearly all of that.
+    """
+
+    def __init__(self, nodes: list[tuple], ends: list[int], texts: list[str], controls: list[int]):
+        self._nodes, self._ends, self._texts, self._controls = nodes, ends, texts, controls
+        self._open = [_Open("/", -1, 0, -1)]
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
-        self._link_chars = self._link_depth = 0
+        self._has_text = False
+        self._link_chars = self._link_depth = self._run_hints = self._named_pieces = 0
 
     def read(self, page: str) -> None:
-        self._start("", KIND["page"], 0, 0)
+        self._start("", KIND["page"], 0, 0, is_block=True)
         pieces = _MARKUP.split(page.removeprefix("\ufeff"))
         self._add_text(pieces[0])
         for slash, tag, attributes, text in zip(*(pieces[group::5] for group in range(2, 6))):
             if tag and (tag := tag.lower()) not in _IGNORED:
-                if slash:
+                if slash and tag != "br":
                     self._end_tag(tag)
                 else:
                     self._start_tag(tag, attributes)
@@ -124,64 +171,90 @@ class _PageReader:
         self._close("")
 
     def _add_text(self, text: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].is_unseen:
             self._run.append(html.unescape(text))
+            self._has_text = self._has_text or bool(self._run[-1].strip())
             self._link_chars += len(text.strip()) if self._link_depth else 0
 
     def _add_node(self, *fields: int) -> None:
-        self._nodes.append((self._open[-1][1] if self._open else -1, len(self._open), *fields))
+        self._nodes.append((self._open[-1].node, self._open[-1].depth, *fields))
         self._ends.append(len(self._nodes))
 
     def _end_run(self) -> None:
-        if self._run and (text := " ".join("".join(self._run).split())):
-            has_cue = len(text) < _CUE_CHARS and bool(_CUE.search(text.lower()))
-            self._add_node(KIND["text"], 0, 0, len(text), min(self._link_chars, len(text)), has_cue)
+        if self._has_text:
+            text = " ".join("".join(self._run).split())
+            cues = _CUE.findall(text.lower()) if len(text) < _CUE_CHARS else ()
+            unnamed = "".join(self._run[self._named_pieces :]).strip() if self._run_hints else ""
+            hints = self._run_hints * (5 * len(unnamed) < len(text))
+            sizes = len(text), min(self._link_chars, len(text))
+            self._add_node(KIND["text"], hints, 0, *sizes, sum({_CUE_BIT[cue] for cue in cues}))
             self._texts.append(text)
-        self._run, self._link_chars = [], 0
+        self._run, self._has_text = [], False
+        self._link_chars = self._run_hints = self._named_pieces = 0
+
+    def _push(self, element: _Open) -> None:
+        self._open.append(element)
+        self._open_tags[element.tag] += 1
 
-    def _start(self, tag: str, kind: int, hints: int, signature: int) -> None:
-        is_unseen = kind == KIND["unseen"] or bool(self._open and self._open[-1][2])
-        self._add_node(kind, hints, signature, 0, 0, False)
-        self._open.append((tag, len(self._nodes) - 1, is_unseen))
-        self._open_tags[tag] += 1
+    def _start(self, tag: str, kind: int, hints: int, signature: int, is_block: bool) -> None:
+        self._add_node(kind, hints, signature, 0, 0, 0)
+        node, around = len(self._nodes) - 1, self._open[-1]
+        self._push(_Open(tag, node, around.depth + 1, node if is_block else around.block, True))
 
     def _close(self, tag: str) -> None:
-        self._end_run()
-        closed = None
-        while closed != tag:
-            closed, node, _ = self._open.pop()
-            self._ends[node] = len(self._nodes)
-            self._open_tags[closed] -= 1
+        while True:
+            element = self._open[-1]
+            holds_blocks = element.node < len(self._nodes) - 1
+            if element.has_node and (element.node == element.block or holds_blocks):
+                self._end_run()
+                self._ends[element.node] = len(self._nodes)
+            elif element.has_node:
+                self._run_hints |= self._nodes.pop()[_FIELDS.index("hints")]
+                self._named_pieces = len(self._run)
+                self._ends.pop()
+            self._open_tags[self._open.pop().tag] -= 1
+            if element.tag == tag:
+                break
         if self._link_depth > len(self._open):
             self._link_depth = 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self._add_text(" ")
-            return
-        if tag == "a":
-            self._link_depth = len(self._open) if "href" in attributes.lower() else 0
-            return
-        hints, signature, is_hidden = _read_attributes(attributes) if attributes else (0, 0, False)
-        # An inline element is a node only if it hides text, or labels a block that it begins.
-        is_labelled = hints > _HINT_BIT["content"] and not any(map(str.strip, self._run))
-        if tag in _INLINE and not (is_hidden or is_labelled or self._open_tags[tag]):
-            return
-        self._end_run()
-        for ended in () if tag in _INLINE else _ENDED_BY.get(tag, ("p",)):
-            if self._open[-1][0] == ended:
+        for ended in _ENDED_BY.get(tag, ("p",)) if tag in _KIND_OF_TAG or tag == "hr" else ():
+            if self._open[-1].tag == ended:
                 self._close(ended)
-        kind = KIND["unseen"] if is_hidden else _KIND_OF_TAG.get(tag, KIND["box"])
-        if tag != "hr" and not (kind == KIND["unseen"] and attributes.endswith("/")):
-            self._start(tag, kind, hints, signature)
+        if not self._open[-1].is_unseen:
+            if tag == "br":
+                self._add_text(" ")
+            elif tag == "hr":
+                self._end_run()
+            elif tag == "a":
+                self._link_depth = len(self._open) if "href" in attributes.lower() else 0
+            elif tag in _CONTROLS:
+                self._controls.append(self._open[-1].block)
+        if tag not in ("br", "hr", "input"):
+            self._start_element(tag, attributes)
+
+    def _start_element(self, tag: str, attributes: str) -> None:
+        hints, signature, is_hidden = _read_attributes(attributes) if attributes else (0, 0, False)
+        around = self._open[-1]
+        if is_hidden or around.is_unseen or tag in _UNSEEN:
+            if not attributes.endswith("/"):
+                self._push(around._replace(tag=tag, has_node=False, is_unseen=True))
+        elif tag in _KIND_OF_TAG:
+            self._end_run()
+            self._start(tag, _KIND_OF_TAG[tag], hints, signature, is_block=True)
+        elif not self._has_text and (hints or "-" in tag):
+            self._start(tag, KIND["box"], hints | _hints_of(tag), hash(tag), is_block=False)
+        elif self._open_tags[tag]:
+            self._push(around._replace(tag=tag, has_node=False))
 
     def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             self._close(tag)
-        elif tag == "a":
-            self._link_depth = 0
-        elif tag not in _INLINE:
+        elif tag in _KIND_OF_TAG and not self._open[-1].is_unseen:
             self._end_run()
+        if tag == "a":
+            self._link_depth = 0
 
 
 class PageTrees:
@@ -192,6 +265,7 @@ class PageTrees:
         leaves: the node of each of these texts.
         page: the number of each node's page.
         end: the node after each node's subtree.
+        controls: the buttons and input fields directly in each node.
     """
 
     parent: np.ndarray
@@ -201,14 +275,15 @@ class PageTrees:
     signature: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
-    has_cue: np.ndarray
+    cues: np.ndarray
 
     def __init__(self, pages: Iterable[str | None]):
-        nodes, ends, self.texts = [], [], []
+        nodes, ends, self.texts, controls = [], [], [], []
         for page in pages:
-            _PageReader(nodes, ends, self.texts).read(page or "")
+            _PageReader(nodes, ends, self.texts, controls).read(page or "")
         vars(self).update(zip(_FIELDS, np.array(nodes, np.int64).T))
         self.end = np.array(ends)
+        self.controls = np.bincount(np.array(controls, int), minlength=len(ends))
         self.page = np.cumsum(self.is_a("page")) - 1
         self.leaves = np.flatnonzero(self.is_a("text"))
 
@@ -220,6 +295,15 @@ class PageTrees:
         """Whether each node's attributes give one of these hints."""
         return self.hints & sum(1 << list(HINTS).index(hint) for hint in hints) > 0
 
+    @property
+    def is_plainly_named(self) -> np.ndarray:
+        """Whether each node has a name that speaks of a page part and of nothing else."""
+        return self.hints & _PLAINLY_NAMED > 0
+
+    def has_cue(self, *cues: str) -> np.ndarray:
+        """Whether each node is a short text with one of these cues."""
+        return self.cues & sum(1 << list(CUES).index(cue) for cue in cues) > 0
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of integer or boolean ``values`` over each node's subtree."""
         running = offsets_of(values)

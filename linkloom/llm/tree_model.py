@@ -1,15 +1,24 @@
-"""A conditional random field over trees with two labels, solved exactly by sum-product."""
+"""A conditional random field over trees with two labels, solved exactly by sum-product.
+
+Its potentials are a function of each node's features with one hidden layer (Peng, Bo and Xu, NIPS
+2009), so that one feature can change what another one means.
+"""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 
 from linkloom.llm.arrays import run_heads
 
-_REMEMBERED_STEPS = 12
+_HIDDEN_UNITS = 32
+_BATCH_TREES = 32
+_LEAST_STEPS = 300
+
+# Adam's first step size, and how much it remembers of the gradient and of its square.
+_STEP, _MEAN_MEMORY, _SQUARE_MEMORY = 0.03, 0.9, 0.99
 
 
 @dataclass(frozen=True)
@@ -26,6 +35,15 @@ class Trees:
         order = np.argsort(self.depth, kind="stable")
         return np.split(order, np.flatnonzero(run_heads(self.depth[order]))[1:])
 
+    def batches(self, size: int) -> list[tuple[slice, Self]]:
+        """Runs of ``size`` trees, whose nodes must follow their root, and where each lies."""
+        bounds = [*np.flatnonzero(self.parent < 0)[::size], len(self.parent)]
+        return [(part, self._only(part)) for part in (slice(*ends) for ends in pairwise(bounds))]
+
+    def _only(self, part: slice) -> Self:
+        parent = np.maximum(self.parent[part] - part.start, -1)
+        return Trees(parent, self.depth[part], self.features[part])
+
 
 def sum_product(trees: Trees, potentials: np.ndarray) -> tuple[np.ndarray, float]:
     """The chances of three events at every node, and the log of the normalizing constant.
@@ -53,53 +71,49 @@ def sum_product(trees: Trees, potentials: np.ndarray) -> tuple[np.ndarray, float
     return chances, np.where(trees.parent < 0, from_on, from_off).sum()
 
 
-def _minimize(objective: Callable, point: np.ndarray, iterations: int) -> np.ndarray:
-    """L-BFGS with backtracking, for a convex function that returns its value and gradient."""
-    (value, gradient), history = objective(point), []
-    for _ in range(iterations):
-        direction, shares = -gradient, []
-        for step, change in reversed(history):
-            shares.append(np.vdot(step, direction) / np.vdot(step, change))
-            direction = direction - shares[-1] * change
-        if history:
-            direction = direction * np.vdot(*history[-1]) / np.vdot(history[-1][1], history[-1][1])
-        for (step, change), share in zip(history, reversed(shares)):
-            taken = np.vdot(change, direction) / np.vdot(step, change)
-            direction = direction + step * (share - taken)
-        trial = objective(point + direction)
-        while trial[0] > value + 1e-4 * np.vdot(gradient, direction):
-            direction = direction / 4
-            trial = objective(point + direction)
-        if value - trial[0] <= 1e-7 * abs(value):
-            break
-        history = [*history[1 - _REMEMBERED_STEPS :], (direction, trial[1] - gradient)]
-        point, (value, gradient) = point + direction, trial
-    return point
-
-
 @dataclass(frozen=True)
 class TreeModel:
-    """Each feature's ``weights`` in a node's own potential and in its two parent-child ones."""
+    """The weights that lead from features to a node's own and its two parent-child potentials.
+
+    They do so ``direct``, and by way of the ``inner`` and the ``outer`` side of the hidden layer.
+    """
 
-    weights: np.ndarray
+    direct: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
 
     @classmethod
-    def fit(
-        cls, trees: Trees, labels: np.ndarray, penalty: float = 1.0, iterations: int = 100
-    ) -> Self:
-        """Maximize the likelihood of the boolean ``labels``, less an L2 ``penalty``."""
+    def fit(cls, trees: Trees, labels: np.ndarray, penalty: float = 1.0, epochs: int = 20) -> Self:
+        """Maximize the likelihood of the boolean ``labels``, less an L2 ``penalty``, by Adam."""
+        chance, width = np.random.default_rng(0), trees.features.shape[1]
+        shapes = (width, 3), (width, _HIDDEN_UNITS), (_HIDDEN_UNITS, 3)
+        weights = [chance.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
+        means, squares = ([np.zeros_like(matrix) for matrix in weights] for _ in range(2))
+        model, batches = cls(*weights), trees.batches(_BATCH_TREES)
+        steps = max(_LEAST_STEPS, epochs * len(batches))
+        for step in range(steps):
+            part, batch = batches[step % len(batches)]
+            gradients = model.gradients(batch, labels[part])
+            for matrix, mean, square, gradient in zip(weights, means, squares, gradients):
+                gradient += penalty / len(batches) * matrix
+                mean += (1 - _MEAN_MEMORY) * (gradient - mean)
+                square += (1 - _SQUARE_MEMORY) * (gradient**2 - square)
+                matrix -= _STEP * (1 - step / steps) * mean / (np.sqrt(square) + 1e-6)
+        return model
+
+    def _forward(self, trees: Trees) -> tuple[np.ndarray, np.ndarray]:
+        hidden = np.maximum(trees.features @ self.inner, 0)
+        return hidden, trees.features @ self.direct + hidden @ self.outer
+
+    def gradients(self, trees: Trees, labels: np.ndarray) -> list[np.ndarray]:
+        """Those of the negative log-likelihood of the ``labels``, for each matrix of weights."""
         above = np.append(labels, True)[trees.parent]
         events = np.column_stack([labels, labels & ~above, ~labels & above])
-        features = trees.features.astype(float)
-
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            potentials = features @ weights
-            chances, log_total = sum_product(trees, potentials)
-            loss = log_total - potentials[events].sum() + penalty * np.vdot(weights, weights) / 2
-            return loss, features.T @ (chances - events) + penalty * weights
-
-        return cls(_minimize(objective, np.zeros((features.shape[1], 3)), iterations))
+        hidden, potentials = self._forward(trees)
+        excess = (sum_product(trees, potentials)[0] - events).astype(hidden.dtype)
+        inward = excess @ self.outer.T * (hidden > 0)
+        return [trees.features.T @ excess, trees.features.T @ inward, hidden.T @ excess]
 
     def marginals(self, trees: Trees) -> np.ndarray:
         """The chance that each node is on."""
-        return sum_product(trees, trees.features @ self.weights)[0][:, 0]
+        return sum_product(trees, self._forward(trees)[1])[0][:, 0]

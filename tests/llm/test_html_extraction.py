@@ -8,13 +8,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from linkloom.llm import queries
 from linkloom.llm.html_extraction import extract_main_text, train_extractor
 from linkloom.llm.html_features import model_input
-from linkloom.llm.html_tree import PageTrees
-from linkloom.llm.tree_model import Trees, sum_product
+from linkloom.llm.html_tree import HINTS, PageTrees
+from linkloom.llm.tree_model import TreeModel, Trees, sum_product
+from tests.llm import tricky_pages
 from tests.support.compare import assert_rows, rows
 from tests.support.warehouse import small_frame
 
+PAGES = "page_id bigint, url string, html string"
 LABELLED = "html string, main_text string"
 
 
@@ -42,6 +45,52 @@ def labelled_page(seed):
     return html, " ".join(title + blocks)
 
 
+def misleading_page(seed):
+    """A page whose article uses the words that also name the parts around it."""
+    chance, main = random.Random(seed), []
+    pick = chance.choice
+
+    def text(least, most):
+        return " ".join(chance.choices(["lorem", "ipsum", "sit"], k=chance.randint(least, most)))
+
+    def name():
+        return pick(["", f" id={pick(pick(list(HINTS.values())).split())}-lorem"])
+
+    def kept(tag, words, marks=""):
+        main.append(f"{words} {len(main)}")
+        return f"<{tag}{marks}>{main[-1]}</{tag}>"
+
+    def prose():
+        return "".join(kept("p", text(12, 60)) for _ in range(chance.randint(1, 2)))
+
+    def comments():
+        thread = f"<div class=c><b>Ann wrote:</b><p>{text(9, 80)}</p></div>" * 2
+        headed = f"<h2>Comments</h2><p>{text(9, 80)}</p>"
+        boxes = [("div", headed), ("section id=comments", headed), ("div id=discussion", thread)]
+        return pick([f"<{tag}>{inner}</{tag.split()[0]}>" for tag, inner in boxes] + [""] * 3)
+
+    parts = [
+        lambda: f"<section{name()}>{kept('h2', text(1, 4))}{prose()}</section>",
+        lambda: f"<section id=responses>{kept('h2', 'Responses')}{prose()}</section>",
+        lambda: kept("h2", pick(["Popular lorem", text(1, 4)]), name()) + prose(),
+        lambda: f"<div class=x{len(main)}>{prose()}</div>",
+        lambda: f"<blockquote>{prose()}</blockquote>",
+        lambda: f"<ul>{kept('li', 'sit')}{kept('li', text(1, 5))}</ul>",
+        lambda: f"<table><tr>{kept('td', 'sit')}{kept('td', 'sit')}</tr></table>",
+        lambda: f"<div class=promo>{text(3, 20)}</div>",
+        lambda: f"<aside><h3>Popular</h3><ul><li><a href=/>{text(2, 6)}</a></ul></aside>",
+        lambda: f"<form><label>{text(1, 3)}</label><input></form>",
+    ]
+    story = kept("h1", text(2, 8)) + pick([prose, prose, parts[3]])()
+    story += "".join(pick(parts)() for _ in range(chance.randint(0, 4))) + comments()
+    tag, notice = pick(["article", "main", "div class=post"]), f"<p>{text(5, 20)}</p>"
+    html = f"<nav><a href=/>{text(2, 5)}</a></nav>"
+    html += pick(["", f"<div class=consent-banner>{notice}</div>"])
+    html += f"<{tag}{name()}>{story}</{tag.split()[0]}>{comments()}"
+    html += pick(["", f"<div class=sidebar><p>{text(9, 80)}</p></div>"])
+    return f"{html}<footer>© {text(2, 9)}</footer>", " ".join(main)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     pages = [*map(labelled_page, range(150)), (None, "x"), ("<p>x", None)]
@@ -55,6 +104,14 @@ def test_held_out_pages_are_extracted_exactly(table, model):
     assert np.mean([wanted == text for _, wanted, text in rows(found)]) >= 0.98
 
 
+def test_the_model_and_no_word_list_decides_on_misleading_names(table):
+    cases = [*tricky_pages.PAGES.items(), (None, (None, "")), *[("twice", ("", ""))] * 2]
+    pages = [(len(url or ""), url, html) for url, (html, _) in cases]
+    labelled = table([misleading_page(seed) for seed in range(600)], LABELLED)
+    found = queries.main_text_report(table(pages, PAGES), labelled)
+    assert_rows(found, [(len(url or ""), url, text, len(text)) for url, (_, text) in cases])
+
+
 def test_odd_pages(table, model):
     prose = "lorem ipsum dolor sit " * 5 + "end"
     pages = [(None, ""), ("", ""), ("<script>x</script>", ""), *[labelled_page(1)] * 2]
@@ -67,6 +124,8 @@ def test_odd_pages(table, model):
 def test_training_needs_a_page(table):
     with pytest.raises(ValueError, match="at least one"):
         train_extractor(table([], LABELLED))
+    with pytest.raises(ValueError, match="at least one"):
+        train_extractor(table([labelled_page(1)], LABELLED), max_tags=3)
 
 
 @pytest.mark.parametrize(
@@ -77,6 +136,9 @@ def test_training_needs_a_page(table):
         ("<a title='1 > 0' href=x>one</a> < two <img alt=\"it's\">", ["one < two"]),
         ("<div hidden><p>a</div>b<p style='display: none'>c<p>d<svg/>", ["b", "d"]),
         ("</div><li>a<li>b</ul></p><td>c<!-- open", ["a", "b", "c"]),
+        ("H<x-sub>2</x-sub>O <a>plan<svg><g><div>no</div></g></svg></a>.", ["H2O plan."]),
+        ("<p><b class=ad><x-y><svg/>one</x-y> <b>two</b></b>, three", ["one two, three"]),
+        ("<span class=ad>a<p>b</p>c</span>d<hr>e<i hidden>f</i>g", ["a", "b", "c", "d", "eg"]),
     ],
 )
 def test_text_runs(html, runs):
@@ -84,6 +146,7 @@ def test_text_runs(html, runs):
 
 
 MARKUP = "<p> </p> <div> </div> <a <li> <h1> <nav> <!-- --> <script> href= \" ' > < & x".split()
+MARKUP += ["<x-y>", "</x-y>", "<svg>", "</svg>", "<input>", "<b class=ad>", "</b>"]
 
 
 @given(st.lists(st.lists(st.sampled_from([*MARKUP, " "])).map("".join), min_size=1, max_size=3))
@@ -104,3 +167,19 @@ def test_message_passing_equals_summing_over_all_labellings():
         total, chances = total + weight, chances + weight * events
     found, log_total = sum_product(Trees(parent, depth, None), potentials)
     assert found == pytest.approx(chances / total) and log_total == pytest.approx(np.log(total))
+
+
+def test_gradients_equal_the_slopes_of_the_likelihood():
+    chance, labels = np.random.default_rng(0), np.array([True, False, True, True])
+    trees = Trees(np.array([-1, 0, 1, 0]), np.array([0, 1, 2, 1]), chance.normal(size=(4, 2)))
+    weights = [chance.normal(size=shape) for shape in ((2, 3), (2, 5), (5, 3))]
+    events = np.array([[1, 0, 0], [0, 0, 1], [1, 1, 0], [1, 0, 0]])
+
+    def loss(direct, inner, outer):
+        potentials = trees.features @ direct + np.maximum(trees.features @ inner, 0) @ outer
+        return sum_product(trees, potentials)[1] - (potentials * events).sum()
+
+    nudges = [1e-7 * chance.normal(size=matrix.shape) for matrix in weights]
+    predicted = sum(map(np.vdot, TreeModel(*weights).gradients(trees, labels), nudges))
+    change = loss(*map(np.add, weights, nudges)) - loss(*weights)
+    assert change == pytest.approx(predicted, rel=1e-4)
