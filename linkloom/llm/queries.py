@@ -16,6 +16,7 @@ from linkloom.llm.chat_template import INSTRUCTION_TEMPLATE, format_chats, maske
 from linkloom.llm.decontamination import mark_contamination
 from linkloom.llm.digests import list_digests
 from linkloom.llm.embedding_dedup import mark_close_vectors
+from linkloom.llm.frames import self_contained
 from linkloom.llm.html_extraction import extract_main_text, train_extractor
 from linkloom.llm.line_dedup import dedup_lines
 from linkloom.llm.near_dedup import mark_near_duplicates
@@ -180,22 +181,25 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def token_alignment(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """How two tokenizers cut every document, and how usual its links are in the corpus.
-
-    ``tokenizers`` is the folder of their files; by default ``TOKENIZER_DIR`` names it.
-    """
-    folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    aligner = TokenAligner(
-        Vocabulary.byte_level(os.path.join(folder, BYTE_LEVEL_FILE)),
-        Vocabulary.sentence_piece(os.path.join(folder, PIECE_FILE)),
-    )
+@self_contained
+def alignment_report(docs: DataFrame, aligner: TokenAligner) -> DataFrame:
+    """How two tokenizers cut every document, and how usual its links are in the corpus."""
     lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     aligned = materialize(
-        aligner.align(_texts(spark, tables))
+        aligner.align(docs)
         .withColumns({name: F.size(listed).cast("bigint") for name, listed in lists.items()})
         .select("doc_id", "a_ids", "b_ids", *lists, "n_links", digest.alias("groups_sha256"))
     )
     scored = aligner.score_links(aligned, aligner.count_links(aligned))
     return scored.select("doc_id", *lists, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_alignment(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """The ``alignment_report`` by two files in the folder ``tokenizers``, or ``TOKENIZER_DIR``."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligner = TokenAligner(
+        Vocabulary.byte_level(os.path.join(folder, BYTE_LEVEL_FILE)),
+        Vocabulary.sentence_piece(os.path.join(folder, PIECE_FILE)),
+    )
+    return alignment_report(_texts(spark, tables), aligner)

@@ -31,7 +31,6 @@ from linkloom.scratch import materialize
 # The most id pairs whose counts are sent to every task, at 17 bytes each.
 MAX_BROADCAST_PAIRS = 4_000_000
 
-_PORTION_BYTES = 1 << 20
 _PORTION_TOKENS = 1 << 18
 
 # Texts are coalesced in stretches of about this size. A place to cut is sought at every so many
@@ -131,7 +130,7 @@ def _align(batches: Iterator[pa.Array], a: Vocabulary, b: Vocabulary) -> Iterato
     all_ids = range(max(map(len, lengths)))
     numerals = pa.array([f"{token}{after}" for token in all_ids for after in _SEPARATORS])
     texts = (pa.record_batch({"text": batch}) for batch in batches)
-    for portion in arrays.portions(texts, "text", size=_PORTION_BYTES):
+    for portion in arrays.portions(texts, "text"):
         lists = encoder.encode(portion["text"])
         tokens = _Tokens(lists, lengths)
         firsts, bounds = tokens.find("firsts")

@@ -29,7 +29,14 @@ _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The first bytes of Unicode's other white space, and of SentencePiece's U+2581.
 _MAY_START_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_SPANS_WORDS = r"[^\x00-\x20] "
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Whether each byte, and one more, is a single space between two other characters."""
+    is_start = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
+    before, after = data[spaces - 1], data[spaces + 1]
+    is_start[spaces] = (before > SPACE) & (after > SPACE) & ~np.isin(after, _MAY_START_SPACE)
+    return is_start
 
 
 def _byte_level_tokenizer(model: bytes):
@@ -112,17 +119,9 @@ class Vocabulary:
 
     @property
     def spans_words(self) -> bool:
-        """Whether any token goes on from the end of a word into the space after it."""
-        return pc.any(pc.match_substring_regex(self.spellings, _SPANS_WORDS)).as_py()
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Whether each byte, and one more, is a single space between two other characters."""
-    is_start = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
-    before, after = data[spaces - 1], data[spaces + 1]
-    is_start[spaces] = (before > SPACE) & (after > SPACE) & ~np.isin(after, _MAY_START_SPACE)
-    return is_start
+        """Whether any token may have the start of a word inside it."""
+        before_letters = b"x\0".join([*self.spellings.to_pylist(), b""])
+        return bool(_word_starts(np.frombuffer(before_letters, np.uint8)).any())
 
 
 class JointEncoder:

@@ -136,6 +136,7 @@ def test_a_vocabulary_with_tokens_across_words_is_given_whole_texts(aligner):
         load=lambda _: lambda texts: [[0] if text == " of the" else [1] for text in texts],
         spellings=pa.array([b" of the", b"?"], pa.large_binary()),
     )
+    assert phrases.spans_words and not (aligner.a.spans_words or aligner.b.spans_words)
     assert JointEncoder([phrases]).encode(pa.array(["of the"]))[0].tolist() == [[0]]
 
 
