@@ -4,7 +4,7 @@ This is a set-similarity join with prefix filtering (Xiao, Wang, Lin and Yu, WWW
 Pages with equal sets are compared only once. Two similar sets must share one of their rarest
 targets, so the menu links that all pages have bring no candidates together. Where even a page's
 rarest targets are popular, as on tag pages, candidates must also agree in a band of their MinHash
-signatures. Every candidate is verified exactly.
+signatures, unless the search is asked to be exact. Every candidate is verified exactly.
 """
 
 import math
@@ -70,12 +70,16 @@ def _with_signatures(rarest: DataFrame, sets: DataFrame, threshold: float) -> Da
     return materialize(signed.withColumn("signature", F.xxhash64("dst", "band")))
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: float, exact: bool = False) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` set, with their sizes, that may be similar."""
     frequencies = materialize(sets.groupBy("dst").agg(F.count("*").alias("frequency")))
     numbered, extents = number_edges(lookup(sets, frequencies, "dst"), ["frequency", "dst"])
     shared = lookup(numbered.where(F.col("frequency") > 1), extents, "src")
-    rarest = _with_signatures(materialize(shared.where(_within_rarest(threshold))), sets, threshold)
+    rarest = materialize(shared.where(_within_rarest(threshold)))
+    if exact:
+        rarest = rarest.withColumnRenamed("dst", "signature")
+    else:
+        rarest = _with_signatures(rarest, sets, threshold)
     # The smaller set of a pair has to share more of itself, so fewer of its targets can be first.
     of_small = rarest.where(_within_rarest(2 * threshold / (1 + threshold)))
     return (
@@ -91,8 +95,8 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    candidates = materialize(_candidates(sets, threshold))
+def _similar_sets(sets: DataFrame, threshold: float, exact: bool) -> DataFrame:
+    candidates = materialize(_candidates(sets, threshold, exact))
     wanted = tiled_join(candidates, sets.selectExpr("src AS small", "dst"), "small")
     present = lookup(wanted, sets.selectExpr("src AS large", "dst"), ["large", "dst"], "left_semi")
     return (
@@ -103,14 +107,21 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def near_duplicate_link_sets(graph: Graph, threshold: float, min_targets: int) -> DataFrame:
-    """Every pair ``page_a < page_b`` whose target sets' ``jaccard`` reaches ``threshold``."""
+def near_duplicate_link_sets(
+    graph: Graph, threshold: float, min_targets: int, exact: bool = False
+) -> DataFrame:
+    """Every pair ``page_a < page_b`` whose target sets' ``jaccard`` reaches ``threshold``.
+
+    Of the pairs at the threshold that share only popular targets, one in 10,000 is missed. With
+    ``exact`` none is, but the work grows with the square of the number of such pages.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     links = materialize(graph.edges().select("src", "dst").distinct())
     members = materialize(_group_equal_sets(links, min_targets))
     leaders = members.where("leader = page").selectExpr("page AS src")
-    similar = _similar_sets(materialize(lookup(links, leaders, "src", "left_semi")), threshold)
+    sets = materialize(lookup(links, leaders, "src", "left_semi"))
+    similar = _similar_sets(sets, threshold, exact)
     copied = members.where("leader != page").select("leader").distinct()
     equal = copied.selectExpr("leader AS small", "leader AS large", "1.0D AS jaccard")
     # Only now do leaders give way to their pages, so the work is in proportion to the result.

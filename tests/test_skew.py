@@ -153,3 +153,11 @@ def test_pages_of_only_popular_targets_make_few_candidates(graph_of):
     assert mirrors._candidates(graph.edges(), 0.8).count() < 0.01 * len(sets) ** 2 / 2
     found = mirrors.near_duplicate_link_sets(graph, 0.8, 8)
     assert_rows(found, plain_graph.similar_sets(plain_graph.out_lists(pairs), 0.8, 8))
+
+
+def test_the_exact_mirror_search_uses_no_signatures(graph_of, monkeypatch):
+    monkeypatch.delattr(mirrors, "_bands")
+    chance = random.Random(8)
+    pairs = [(page, dst) for page in range(100, 250) for dst in chance.sample(range(14), 9)]
+    found = mirrors.near_duplicate_link_sets(graph_of(pairs), 0.8, 8, exact=True)
+    assert_rows(found, plain_graph.similar_sets(plain_graph.out_lists(pairs), 0.8, 8))
