@@ -4,9 +4,10 @@ import math
 
 import pytest
 
-from linkloom.plans import files, reports, scoring, structure, upkeep
+from linkloom.plans import crawl, files, links, reports, scoring, structure, upkeep
 from linkloom.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
+from tests.support.warehouse import SITE, at, pack
 
 # Where a link leads from a to the dead end b and every jump lands on a, a's rank follows
 # x -> 1 - 0.85 x from 1. Where jumps land on both, it follows x -> 0.5 - 0.425 x from 0.5.
@@ -28,6 +29,69 @@ def warehouse(table, tmp_path):
     return store
 
 
+@pytest.fixture
+def four_pages(warehouse):
+    """Page 1 links twice to 2 and once to 3, 2 to itself and to 3; page 4 has no links."""
+    return warehouse(
+        link_edges=[(1, 2), (1, 2), (1, 3), (2, 2), (2, 3), (None, 4), (None, None)],
+        saved_scores=[(1, 0.3, 7.0, 2.0), (2, 0.4, 5.0, None), (3, None, None, 9.0), (99, 1.0)],
+        url_index=[(1, f"{SITE}/a"), (3, f"{SITE}/c")],
+    )
+
+
+def test_dangling_pages_and_their_mass(spark, four_pages):
+    kinds = [(1, f"{SITE}/a", "orphan"), (3, f"{SITE}/c", "dead_end"), (4, None, "isolated")]
+    assert_rows(structure.dangling_vertices(spark, four_pages), kinds)
+    # Pages 3 and 4 have no saved rank and so hold a quarter each.
+    assert_rows(scoring.dangling_mass(spark, four_pages), [(4, 2, 0.5, 1.2)])
+
+
+def test_one_rank_step(spark, four_pages):
+    # Every page gets 0.15 / 4 + 0.85 * 0.5 / 4 = 0.14375, and 0.85 of what its links bring.
+    expected = [(1, 0.3, 0.0, 0.14375), (2, 0.4, 0.4, 0.48375), (3, 0.25, 0.3, 0.39875)]
+    assert_rows(scoring.rank_step(spark, four_pages), [*expected, (4, 0.25, 0.0, 0.14375)])
+
+
+def test_one_hub_and_authority_step_reads_only_the_old_scores(spark, four_pages):
+    expected = [(1, None, 5.0 + 5 + 1), (2, 2.0 + 2 + 1, 5.0 + 1), (3, 2.0 + 1, None)]
+    assert_rows(scoring.hub_authority_step(spark, four_pages), expected)
+
+
+def test_records_get_their_last_valid_url_or_the_first_reason_against_them(spark, warehouse):
+    payload, moment = pack("page"), at(3, 1)
+    lines = [(1, 7, f"{SITE}/old"), (2, 7, "https://Site.example/a/../New/"), (3, 7, "no url")]
+    tables = warehouse(
+        crawl_records=[*[(7, payload, moment)] * 2, (7, "!"), (7, ""), (8, payload), (None, None)],
+        doc_urls=[*lines, (4, 8, None), (5, None, SITE)],
+    )
+    new = f"{SITE}/new"
+    accepted = [(7, moment, new, "accepted")] * 2 + [(7, None, new, "accepted")]
+    refused = [(7, None, new, "no_payload"), (8, None, None, "no_url"), (None, None, None, "no_id")]
+    assert_rows(crawl.attach_page_urls(spark, tables), accepted + refused)
+
+
+def test_an_edge_counts_once_for_each_fetch_and_only_on_the_site(spark, warehouse):
+    hrefs = {1: ["/b", "/B/", "/a", "/unlisted", "http://other.example", "mailto:b"], 2: ["/b"]}
+    tables = warehouse(
+        raw_anchors=[
+            (fetch, f"{SITE}/a", f'<a href="{to}"', to) for fetch in hrefs for to in hrefs[fetch]
+        ],
+        url_index=[(10, f"{SITE}/a"), (20, f"{SITE}/b"), (30, "http://other.example")],
+    )
+    assert_rows(links.encode_edges(spark, tables), [(10, 20, 2), (10, 10, 1)])
+
+
+def test_top_lists_break_ties_by_url_and_end_after_thirty(spark, warehouse):
+    urls = {page: f"{SITE}/{99 - page}" for page in range(40)}
+    scores = [(0, 0.9, None, 2.0), (1, 0.1, None, 3.0), (77, 1.0, 1.0, 1.0)]
+    tables = warehouse(
+        saved_scores=scores + [(page, 0.5) for page in range(2, 40)], url_index=list(urls.items())
+    )
+    tied = [("rank", 41 - page, page, urls[page], 0.5) for page in range(39, 10, -1)]
+    hubs = [("hub", 1, 1, urls[1], 3.0), ("hub", 2, 0, urls[0], 2.0)]
+    assert_rows(reports.top_pages(spark, tables), [("rank", 1, 0, urls[0], 0.9), *tied, *hubs])
+
+
 def test_topic_rank_trust_and_distrust(spark, warehouse):
     tables = warehouse(
         link_edges=[(1, 2), (3, None)],
