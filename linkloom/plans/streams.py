@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.plans.common import DEFAULT_SITE, output_folder
 from linkloom.sources.tables import Tables
-from linkloom.streaming import crawl, discovery, edges
+from linkloom.streaming import crawl, discovery, edges, history
 from linkloom.streaming.inbox import replay
 
 
@@ -22,6 +22,14 @@ def stream_link_graph(
     return crawl.edge_table(spark, output).read()
 
 
+def link_history(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+    """List the periods in which each link held, correcting them as late fetches are delivered."""
+    output = output_folder(spark, output)
+    for inbox in replay(Tables(spark, tables), output, "crawl_records"):
+        history.keep_link_history(spark, inbox, tables, output)
+    return history.LinkHistory(spark, output).read()
+
+
 def stream_latest_pages(
     spark: SparkSession, tables: str, *, output: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import unicodedata
 import zlib
 from collections import defaultdict
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 _PARTS = re.compile(
@@ -139,3 +140,17 @@ class Crawl:
                 lists[ids[source]].append(ids[target])
                 lists.setdefault(ids[target], [])
         return dict(lists)
+
+    def link_periods(self):
+        """Each link's maximal runs of intact, dated fetches."""
+        fetches = defaultdict(lambda: defaultdict(set))
+        for page in self.pages:
+            if page.status == "ok" and page.fetched_at:
+                fetches[page.doc_id, page.url][page.fetched_at] |= page.targets
+        for document, targets in fetches.items():
+            times = sorted(targets)
+            following = dict(pairwise([*times, None]))
+            for target in set().union(*targets.values()):
+                for holds, run in groupby(times, lambda time: target in targets[time]):
+                    if holds and (run := list(run)):
+                        yield *document, target, run[0], following[run[-1]], run[-1], len(run)
