@@ -26,6 +26,18 @@ def decode_pages(crawl: DataFrame) -> DataFrame:
     return crawl.mapInArrow(payloads.unpack_batches, schema)
 
 
+def intact_pages(crawl: DataFrame) -> DataFrame:
+    """The decoded records that have an id and no damage."""
+    pages = decode_pages(crawl.where(F.col("doc_id").isNotNull()))
+    return pages.where(F.col("decode_status") == payloads.OK)
+
+
+def newest_copies(pages: DataFrame) -> DataFrame:
+    """Each document's latest ``fetched_at, html``; null is earliest, and the greater text wins."""
+    newest = pages.groupBy("doc_id").agg(F.max(F.struct("fetched_at", "html")).alias("copy"))
+    return newest.select("doc_id", "copy.*")
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with one row per anchor: ``link_no, anchor, href, is_mailto``."""
     found = F.posexplode(anchors.find_anchors("html")).alias("link_no", "anchor")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.anchors import ANY_QUOTING_PATTERN
 from linkloom.functions.urls import host
 from linkloom.jobs.intake import admit_records
-from linkloom.operators import crawl, crawl_reports, indexing, urls
+from linkloom.operators import crawl, crawl_reports, indexing, search, urls
 from linkloom.plans.common import (
     DEFAULT_SITE,
     crawled_pages,
@@ -69,6 +69,18 @@ def index_page_table(spark: SparkSession, tables: str) -> DataFrame:
     return indexing.assign_ids(found.drop("first_referrer"))
 
 
+def build_search_index(
+    spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE, output: str | None = None
+) -> DataFrame:
+    """Write a word index of the site's newest pages, best ranks first, to <output>/search_index."""
+    source = Tables(spark, tables)
+    documents = urls.filter_site(crawl.document_urls(source["doc_urls"]), "url", site)
+    newest = crawl.newest_copies(crawl.intact_pages(source["crawl_records"].drop("batch_no")))
+    pages = materialize(newest.join(documents, "doc_id"))
+    index = search.word_index(pages, source["url_index"], source["saved_scores"])
+    return write_table(index, f"{output_folder(spark, output)}/search_index")
+
+
 def crawl_frontier(spark: SparkSession, tables: str, *, site: str = DEFAULT_SITE) -> DataFrame:
     """Queue the site's unfetched URLs, those with the most referrers first."""
     links = crawl.page_links(crawled_pages(Tables(spark, tables)))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions import payloads
 from linkloom.functions.columns import total, utc_hour
 from linkloom.jobs.intake import admit_records
 from linkloom.operators import crawl, indexing
@@ -62,14 +61,9 @@ def grow_link_graph(
     consume(read_inbox(spark, inbox, "crawl_records"), apply, output, every)
 
 
-def _newest_copies(pages: DataFrame) -> DataFrame:
-    newest = pages.groupBy("doc_id").agg(F.max(F.struct("fetched_at", "html")).alias("copy"))
-    return newest.select("doc_id", "copy.*")
-
-
 def page_store(spark: SparkSession, output: str) -> MergedTable:
     """``doc_id, fetched_at, html``, as ``keep_latest_pages`` keeps it."""
-    return MergedTable(spark, f"{output}/pages", ["doc_id"], _newest_copies)
+    return MergedTable(spark, f"{output}/pages", ["doc_id"], crawl.newest_copies)
 
 
 def keep_latest_pages(
@@ -88,9 +82,7 @@ def keep_latest_pages(
         newest = materialize(copies.groupBy("doc_id").agg(F.max("fetched_at").alias("newest")))
         store.add(lookup(pages, newest, "doc_id").where("fetched_at <=> newest"), delivery)
 
-    records = read_inbox(spark, inbox, "crawl_records").where(F.col("doc_id").isNotNull())
-    intact = crawl.decode_pages(records).where(F.col("decode_status") == payloads.OK)
-    consume(intact, apply, output, every)
+    consume(crawl.intact_pages(read_inbox(spark, inbox, "crawl_records")), apply, output, every)
 
 
 def _add_counts(hours: DataFrame) -> DataFrame:

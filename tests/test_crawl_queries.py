@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -173,6 +173,33 @@ def test_stream_latest_pages(spark, tables, plain):
     assert_rows(streams.stream_latest_pages(spark, tables), newest.values())
 
 
+def test_link_history(spark, tables, plain):
+    assert_rows(streams.link_history(spark, tables), plain.link_periods())
+
+
+def test_build_search_index(spark, tables, duck, plain):
+    intact = [page for page in plain.pages if page.status == "ok" and plain_crawl.on_site(page.url)]
+    intact.sort(key=lambda page: (page.fetched_at is not None, page.fetched_at, page.html))
+    saved = dict(duck.execute("SELECT vertex_id, rank_score FROM saved_scores").fetchall())
+    lists = defaultdict(list)
+    for page in {page.doc_id: page for page in intact}.values():
+        runs = groupby(re.sub("<[^>]*>", " ", page.html), lambda c: c.isalpha() or c.isdecimal())
+        terms = Counter("".join(run).lower() for is_term, run in runs if is_term)
+        for term, count in terms.items():
+            lists[term].append((page.doc_id, page.url, count, saved.get(plain.index.get(page.url))))
+
+    def best_first(posting):
+        doc_id, url, _, rank = posting
+        return rank is None, -(rank or 0), url.encode(), doc_id
+
+    expected = [
+        (term, position, *posting)
+        for term, postings in lists.items()
+        for position, posting in enumerate(sorted(postings, key=best_first), 1)
+    ]
+    assert_rows(crawl.build_search_index(spark, tables), expected)
+
+
 def test_stream_crawl_health(spark, tables, plain):
     hours = defaultdict(list)
     for record in set(plain.records):
