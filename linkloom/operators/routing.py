@@ -42,7 +42,11 @@ class Router:
 
 @contextmanager
 def routed(
-    edges: DataFrame, *, within: Sequence[str] = (), keys_from: DataFrame | None = None
+    edges: DataFrame,
+    *,
+    within: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
+    messages: int = 1,
 ) -> Iterator[Router]:
     """Lay out distinct ``src, dst`` edges for a loop, under ``fixed_partitions``.
 
@@ -52,11 +56,12 @@ def routed(
     Args:
         within: columns that split the edges into separate graphs; states carry them too.
         keys_from: a table with the same sources that is cheaper to scan than ``edges``.
+        messages: about how many an edge carries in one iteration; the tasks are sized for that.
     """
     sources = profile_keys(edges if keys_from is None else keys_from, "src")
     keys = [*sources.join_columns, *within]
     with (
-        fixed_partitions(edges.sparkSession, sources.rows),
+        fixed_partitions(edges.sparkSession, sources.rows * messages),
         pinned(sources.salt(edges, "dst"), keys) as laid_out,
     ):
         yield Router(laid_out, sources, keys)

@@ -121,3 +121,21 @@ def modularity(lists, community):
     for vertex, others in around.items():
         volumes[community[vertex]] += len(others)
     return inside / ends - sum((volume / ends) ** 2 for volume in volumes.values())
+
+
+def betweenness(lists):
+    sums, targets = dict.fromkeys(lists, 0.0), {vertex: set(lists[vertex]) for vertex in lists}
+    for source in lists:
+        depth, paths, order, behind = {source: 0}, Counter([source]), [source], Counter()
+        for vertex in order:
+            for target in targets[vertex]:
+                if target not in depth:
+                    depth[target] = depth[vertex] + 1
+                    order.append(target)
+                paths[target] += paths[vertex] * (depth[target] > depth[vertex])
+        for vertex in order[:0:-1]:
+            farther = (target for target in targets[vertex] if depth[target] > depth[vertex])
+            behind[vertex] = sum(paths[vertex] / paths[to] * (1 + behind[to]) for to in farther)
+            sums[vertex] += behind[vertex]
+    pairs = max((len(lists) - 1) * (len(lists) - 2), 1)
+    return {vertex: value / pairs for vertex, value in sums.items()}

@@ -26,6 +26,13 @@ def assert_mostly(checks, share=0.95):
     assert sum(checks) >= share * len(checks), f"only {sum(checks)} of {len(checks)} hold"
 
 
+def test_approx_betweenness(spark, tables, lists):
+    true, found = plain_graph.betweenness(lists), rows(estimates.approx_betweenness(spark, tables))
+    assert sorted(vertex for vertex, _ in found) == sorted(true)
+    assert all(0 <= value <= bool(true[vertex]) for vertex, value in found)
+    assert sum(abs(value - true[vertex]) for vertex, value in found) <= 0.15 * sum(true.values())
+
+
 def test_weak_components(spark, tables, lists):
     groups = plain_graph.strong_components(plain_graph.neighbors(lists))
     expected = [row for g in groups for row in zip(g, [min(g)] * len(g), [len(g)] * len(g))]
