@@ -10,11 +10,11 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from linkloom import scratch
-from linkloom.jobs import graphs, scoring, site_update, top_lists
+from linkloom.jobs import graphs, scoring, searching, site_update, top_lists
 from linkloom.plans.catalog import QUERIES
 from linkloom.session import get_session
 from linkloom.sources.snapshots import write_table
-from linkloom.streaming import crawl, discovery, edges
+from linkloom.streaming import crawl, discovery, edges, history
 
 log = logging.getLogger("linkloom")
 
@@ -28,6 +28,9 @@ JOBS = (
     scoring.resume_hubs_authorities,
     top_lists.rank_site,
     site_update.update_site_ranking,
+    searching.search_site,
+    history.export_links_at,
+    history.keep_link_history,
     crawl.grow_link_graph,
     crawl.keep_latest_pages,
     crawl.watch_crawl_health,
@@ -46,6 +49,7 @@ OPTION_HELP = {
     "dimensions": "length of each vector",
     "error": "greatest relative error of any rank",
     "every": "keep watching the inbox at this interval, such as '10 minutes'",
+    "exact": "compare also the pages that share only popular targets one by one",
     "files": "number of files to write",
     "hub_state": "hub state files: id TAB out-list TAB score",
     "inbox": "folder with a subfolder of arriving Parquet files for each table",
@@ -53,16 +57,21 @@ OPTION_HELP = {
     "iterations": "number of iterations",
     "keep_isolated": "keep pages that have no links at all",
     "length": "number of entries in each list",
+    "link_history": "the output folder of keep-link-history",
     "max_distance": "greatest number of clicks",
+    "max_error": "likely sum of all errors, as a share of the sum of all values",
     "min_estimate": "least probability to report",
     "min_shared": "least number of sources that a pair must have in common",
     "min_targets": "least number of targets that a page must have to take part",
+    "moment": "ISO time, UTC unless it says otherwise",
     "negligible_mass": "share of the surfers that may be stopped early",
     "output": "folder whose subfolders receive the results",
     "pattern": "Java regular expression for links, with the href as its first group",
     "prior_days": "days between changes to assume for a page without history",
+    "search_index": "the table that build-search-index wrote",
     "share": "share of all links or linking pages that singles a page out",
     "site": "text that the hosts of the site contain",
+    "sources": "pages to search from before the error is first estimated",
     "state": "rank state files: id TAB rank TAB list",
     "strict": "fail if any input has to be quarantined",
     "tables": "folder of the warehouse's Parquet tables",
@@ -72,6 +81,7 @@ OPTION_HELP = {
     "urls": "URL table files: doc_id TAB url",
     "vertex_count": "page count to use in place of the graph's own",
     "weekly_fetches": "fetches to share out each week; by default one for every page",
+    "words": "what to search for",
 }
 
 
