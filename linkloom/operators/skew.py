@@ -118,10 +118,10 @@ def profile_keys(frame: DataFrame, *key: str) -> KeyProfile:
     return KeyProfile(frame.select(*key).schema, rows, hashes, ways)
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``frame`` is within the session's broadcast threshold."""
+def is_small(frame: DataFrame, times: int = 1) -> bool:
+    """Whether Spark's size estimate of ``frame`` is within ``times`` the broadcast threshold."""
     threshold = acting_session(frame.sparkSession)._jconf.autoBroadcastJoinThreshold()
-    return threshold > 0 and estimated_bytes(frame) <= threshold
+    return threshold > 0 and estimated_bytes(frame) <= times * threshold
 
 
 def lookup(
