@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom import scratch
 from linkloom.llm.bloom import Sieve
-from linkloom.operators.skew import wide_lookup
+from linkloom.operators.skew import is_small, wide_lookup
 from linkloom.session import for_action, private_settings
 
 Columns = dict[str, Column]
@@ -19,9 +19,13 @@ DOCUMENT_KEY = ("doc", "digest")
 # The id under which rows without one are ordered and joined.
 LAST_ID = 2**63 - 1
 
+# A table of less than so many times the broadcast threshold is shuffled faster than it is filtered.
+_FILTER_FROM = 4
+
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
@@ -68,6 +72,8 @@ def sparse_lookup(
 
     A filter of the key's first column lets the others pass by the shuffle.
     """
+    if is_small(facts, times=_FILTER_FROM):
+        return facts.join(table.hint("shuffle_hash"), list(key), how)
     likely, others = Sieve.of(table, key[0]).split(facts, key[0])
     joined = wide_lookup(likely, table, key, how)
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
