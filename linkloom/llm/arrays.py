@@ -97,7 +97,7 @@ def batched(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator
         yield batch
 
 
-def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(batches: Batches, *key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by ``key`` so that no group, which must be bounded, is split.
 
     Each batch comes with the rows at which its groups start, followed by its length.
@@ -105,7 +105,7 @@ def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, n
     waiting = None
     for batch in filter(len, batches):
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])
-        bounds = np.flatnonzero(run_heads(rows[key].to_numpy()))
+        bounds = np.flatnonzero(sum(run_heads(rows[name].to_numpy()) for name in key))
         waiting = rows[bounds[-1] :]
         if len(bounds) > 1:
             yield rows[: bounds[-1]], bounds

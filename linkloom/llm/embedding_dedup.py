@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from linkloom.llm import frames
 from linkloom.llm.components import component_labels, with_leaders
 from linkloom.llm.frames import LAST_ID, Columns, named, self_contained
-from linkloom.llm.neighbor_graph import CloseVectors, Descent, close_vectors
-from linkloom.operators.graph import both_ways
+from linkloom.llm.neighbor_graph import Descent, close_vectors
 from linkloom.operators.ordering import number_rows
-from linkloom.operators.skew import lookup
-from linkloom.scratch import materialize
 
 
 def _vector_key() -> Columns:
@@ -22,25 +19,9 @@ def _vector_key() -> Columns:
     return {"hash": F.when(is_usable, F.xxhash64("embedding")), "check": F.hash("embedding")}
 
 
-def _linked_rows(nodes: DataFrame, found: CloseVectors) -> DataFrame:
-    """Each node's ``n_links``: the other rows of its vector or clique, and those it links to."""
-    copies = nodes.select("node", "copies").join(found.cliques, "node", "left")
-    totals = materialize(copies.dropna().groupBy("clique").agg(F.sum("copies").alias("in_clique")))
-    own = lookup(copies, totals, "clique", "left").selectExpr(
-        "node", "coalesce(in_clique, copies) - 1"
-    )
-    copied = nodes.where("copies > 1").selectExpr("node AS dst", "copies")
-    others = lookup(both_ways(found.links), copied, "dst", "left").selectExpr(
-        "src", "coalesce(copies, 1)"
-    )
-    return own.union(others).toDF("node", "rows").groupBy("node").agg(
-        F.sum("rows").alias("n_links")
-    )
-
-
 @self_contained
 def _groups(vectors: DataFrame, descent: Descent) -> DataFrame:
-    """Each distinct usable vector's ``n_links`` and ``leader``, and the audited ``recall``."""
+    """Each distinct usable vector's ``n_links`` and ``leader``, and the result of the audit."""
     number = F.coalesce(F.col("vec_id").cast("bigint"), F.lit(LAST_ID))
     distinct = (
         vectors.groupBy(*named(_vector_key()), F.col("embedding").alias("vector"))
@@ -48,21 +29,27 @@ def _groups(vectors: DataFrame, descent: Descent) -> DataFrame:
         .where("hash IS NOT NULL")
     )
     nodes = number_rows(distinct, ["earliest", "hash", "check"], "node")
-    found = close_vectors(nodes.select("node", "vector"), descent)
-    connections = found.links.select("src", "dst").union(found.cliques)
+    found = close_vectors(nodes.select("node", "copies", "vector"), descent)
+    connections = found.links.select("src", "dst").union(found.regions)
     return (
         with_leaders(nodes.drop("vector"), component_labels(connections))
-        .join(_linked_rows(nodes, found), "node")
-        .select("hash", "check", "n_links", "leader", F.lit(found.recall).alias("recall"))
+        .join(found.linked_rows, "node", "left")
+        .select(
+            *("hash", "check", "leader"),
+            F.expr("copies - 1 + coalesce(rows, 0)").alias("n_links"),
+            F.lit(found.recall.share).cast("double").alias("audited_recall"),
+            F.lit(found.recall.links).cast("bigint").alias("audited_links"),
+        )
     )
 
 
 def mark_close_vectors(vectors: DataFrame, descent: Descent = Descent()) -> DataFrame:
-    """Add ``n_links``, ``component_id``, ``kept`` and ``audited_recall`` to ``vec_id, embedding``.
+    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id, embedding``.
 
     Rows are linked if their cosine reaches the threshold. ``component_id`` is the least id that
     links lead to, and that row is kept. Equal vectors are searched once, however many there are.
-    ``audited_recall`` is what the audit measured for the whole search.
+    ``audited_recall`` is what the audit measured for the whole search, on ``audited_links`` true
+    links; it is null if the audited vectors have none.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is not searched:
     it links with nothing and has no recall. Vectors may have any length, and those of different
@@ -76,7 +63,8 @@ def mark_close_vectors(vectors: DataFrame, descent: Descent = Descent()) -> Data
             "n_links": F.coalesce(found["n_links"], F.lit(0)),
             "component_id": component,
             "kept": component.eqNullSafe(F.col("vec_id")),
-            "audited_recall": found["recall"],
+            "audited_recall": found["audited_recall"],
+            "audited_links": found["audited_links"],
         }
 
     groups = _groups(vectors.select("vec_id", "embedding"), descent)

@@ -1,20 +1,23 @@
 """Finding all pairs of close vectors by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-Every node keeps a list of its closest known neighbors, which is enlarged whenever links fill it.
-The lists start from random-projection orders. In each pass a node then samples a few of its
-neighbors and is compared with all of *their* neighbors, forward and reverse. Nodes sample by a
-shared hash, so those of one region pick the same few, and a pass is a small number of matrix
-products. Passes end when one finds no new link. An audit against brute force follows, and fresh
-orders are added while it finds the recall too low.
+Every node keeps a list of its closest known neighbors, which is doubled whenever links fill it. The
+lists start from a few random-projection orders. In each pass a node then samples some neighbors
+whose lists have changed, and is compared with all of *their* neighbors, forward and reverse. Nodes
+sample by a shared hash, so those that lie together pick the same few, and a pass is a small number
+of matrix products. Passes end when one finds no new link. An audit against brute force follows, and
+a few more orders start the descent again for as long as it finds the recall too low.
 
 Two vectors can share a linked neighbor only within twice the threshold's angle, so lists hold
-nothing farther than that. A vector with nothing nearby therefore costs nothing after the start.
-A large clique is one list, which all nodes beside it are compared with; see ``vector_cliques``.
+nothing farther than that. A vector with nothing nearby therefore costs nothing in a pass.
+
+A list that outgrows its greatest length is *folded*: its node and those it links to become one
+region. Lists hold no pair within a region, so a group of any size takes a row per member. A node
+beside a region is compared with all of it, and ``vector_regions`` counts the links inside.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -24,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom import settings
-from linkloom.llm.arrays import Batches, extended, list_array
-from linkloom.llm.vector_blocks import EDGES, Block, blocks, by_length
-from linkloom.llm.vector_cliques import clique_members
+from linkloom.llm.arrays import Batches, extended, list_array, mix
+from linkloom.llm.components import component_labels
+from linkloom.llm.recall_audit import Audit, Recall, measure, true_links
+from linkloom.llm.vector_blocks import Block, by_length, in_tiles
+from linkloom.llm.vector_regions import linked_rows_inside
 from linkloom.operators.graph import both_ways
 from linkloom.operators.ordering import top_rows_per_group
 from linkloom.operators.skew import lookup, lookup_ends
@@ -37,8 +41,11 @@ from linkloom.scratch import materialize, materialize_with_totals
 _ORDER_WINDOW = 128
 _ORDER_BITS = 64
 
-# The vectors along one side of a matrix product.
-_BLOCK_NODES = 512
+_OFFERS = "src long, dst long, cosine double, is_link boolean, folds boolean"
+
+
+def _places_in_runs(rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
 
 
 @dataclass(frozen=True)
@@ -48,25 +55,29 @@ class Descent:
     Attributes:
         threshold: the least cosine of a link.
         list_length: the length of a neighbor list until it is saturated.
+        max_list_length: a list with more links than this is folded into a region.
         samples: the neighbors whose lists a node is compared with in one pass.
-        start_miss: the chance that no starting order puts an isolated link's ends side by side.
-        audit_size: the nodes, picked by a hash, whose links are also found by brute force.
-        min_recall: the audited recall below which the search starts again from further orders.
-        max_starts: the number of starts after which a recall below ``min_recall`` is an error.
+        start_orders: the orders of one start, and so the copies of a vector in one shuffle.
+        start_miss: if links are too rare for the audit, orders are added until this is the chance
+            that none has put the ends of an isolated link side by side.
+        max_starts: the number of starts after which too low a recall is an error.
     """
 
     threshold: float = 0.95
     list_length: int = 8
+    max_list_length: int = 64
     samples: int = 3
+    start_orders: int = 3
     start_miss: float = 1e-4
-    audit_size: int = 2000
-    min_recall: float = 0.99
-    max_starts: int = 8
+    max_starts: int = 100
+    audit: Audit = Audit()
 
     def __post_init__(self):
-        counts = self.list_length, self.samples, self.audit_size, self.max_starts
+        counts = self.list_length, self.samples, self.start_orders, self.max_starts
         if not (0 < self.threshold <= 1 and 0 < self.start_miss < 1 and min(counts) > 0):
             raise ValueError(f"Chances must lie in (0, 1) and counts be positive: {self}")
+        if self.max_list_length < self.list_length:
+            raise ValueError(f"A list cannot start longer than it may get: {self}")
 
     def orders(self, nodes: int) -> int:
         """The number of random-projection orders that ``start_miss`` calls for."""
@@ -75,9 +86,64 @@ class Descent:
         return math.ceil(math.log(self.start_miss) / math.log(1 - together))
 
     def lists(self, block: Block, others: Block) -> pa.RecordBatch:
-        """The neighbor lists that ``others`` offer to the nodes of ``block``."""
-        reach = math.cos(2 * math.acos(self.threshold))
-        return block.neighbor_lists(others, self.list_length, self.threshold, reach)
+        """The neighbor lists that ``others`` offer to the nodes of ``block``.
+
+        A list is saturated if even its last entry is a link. It is doubled until it no longer is,
+        so no link is pushed out. Of a list to fold, a few links spread over it are enough.
+        """
+        cosines = block.cosines(others)
+        is_near = cosines >= math.cos(2 * math.acos(self.threshold))
+        rows, columns = np.nonzero(is_near & (block.regions[:, None] != others.regions))
+        cosines = cosines[rows, columns]
+        is_link = cosines >= self.threshold
+        links = np.bincount(rows[is_link], minlength=len(block.nodes))
+        room = np.full(len(block.nodes), self.list_length)
+        while (is_saturated := links >= room).any():
+            room[is_saturated] *= 2
+        folds = (links > self.max_list_length)[rows]
+        is_listed = is_link & ~folds
+        misses = np.flatnonzero(~is_link & ~folds)
+        misses = misses[np.lexsort((-cosines[misses], rows[misses]))]
+        is_listed[misses] = _places_in_runs(rows[misses]) < (room - links)[rows[misses]]
+        owners = rows[is_link & folds]
+        offsets = (mix(block.nodes.view(np.uint64)) >> np.uint64(32)).view(np.int64)
+        strides = links[owners] // self.list_length
+        is_listed[is_link & folds] = (_places_in_runs(owners) + offsets[owners]) % strides == 0
+        ends = {"src": block.nodes[rows], "dst": others.nodes[columns]}
+        offers = ends | {"cosine": cosines, "is_link": is_link, "folds": folds}
+        return pa.record_batch(offers).filter(is_listed)
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """The state of a search.
+
+    Attributes:
+        vectors: ``node, copies, vector``.
+        edges: ``src, dst, cosine, is_link, is_new``: every link once, and each node's near misses.
+        regions: ``node, region`` for the nodes in one; a region's id is negative.
+        links, folds: the number of links in ``edges``, and of the times that lists were folded.
+        has_news: whether any edge is new.
+    """
+
+    vectors: DataFrame
+    edges: DataFrame
+    regions: DataFrame
+    links: int = 0
+    folds: int = 0
+    has_news: bool = False
+
+    @property
+    def nodes(self) -> DataFrame:
+        """``node, region, copies, vector``, where a node outside the regions is its own."""
+        placed = self.vectors.join(self.regions, "node", "left")
+        return placed.withColumn("region", F.coalesce("region", "node"))
+
+    def listed_rows(self) -> DataFrame:
+        """The ``rows`` that each ``node`` links with through its list."""
+        copied = self.vectors.where("copies > 1").selectExpr("node AS dst", "copies")
+        links = lookup(both_ways(self.edges.where("is_link")), copied, "dst", "left")
+        return links.groupBy("src").agg(F.expr("sum(coalesce(copies, 1))")).toDF("node", "rows")
 
 
 def _project(batches: Batches, orders: range) -> Batches:
@@ -105,157 +171,141 @@ def _compare_nearby(batches: Batches, descent: Descent) -> Batches:
 
 def _starting_lists(nodes: DataFrame, orders: range, descent: Descent) -> DataFrame:
     schema = nodes.withColumn("places", F.lit(None).cast("array<long>")).schema
-    placed = materialize(nodes.mapInArrow(partial(_project, orders=orders), schema))
     in_order = [F.size("vector"), "order", "place", F.xxhash64("node", "order")]
     return (
-        placed.select(*nodes.columns, F.posexplode("places").alias("order", "place"))
+        nodes.mapInArrow(partial(_project, orders=orders), schema)
+        .select(*nodes.columns, F.posexplode("places").alias("order", "place"))
         .repartitionByRange(*in_order)
         .sortWithinPartitions(*in_order)
-        .mapInArrow(partial(_compare_nearby, descent=descent), EDGES)
-    )
-
-
-def _compare_tiles(batches: Batches, descent: Descent) -> Batches:
-    for batch in batches:
-        for sides in zip(batch["visitors"], batch["hosts"]):
-            visitors, hosts = (
-                Block.of(pa.RecordBatch.from_struct_array(side.values)) for side in sides
-            )
-            yield descent.lists(visitors, hosts)
-
-
-def _meetings(graph: DataFrame, cliques: DataFrame, seed: int, descent: Descent) -> DataFrame:
-    """Each ``pivot``, a node or a clique, with every ``node`` that it lists or that ``visits``."""
-    cosine = F.col("cosine")
-    ends = F.col("src_clique"), F.col("dst_clique")
-    located = lookup_ends(graph, cliques, "left", key="node")
-    lists = both_ways(located, cosine=(cosine, cosine), own=ends, other=ends[::-1])
-    lists = materialize(lists.withColumnsRenamed({"src": "node", "dst": "pivot"}))
-    links_first = [cosine < descent.threshold, F.xxhash64("pivot", F.lit(seed))]
-    sampled = top_rows_per_group(lists.where("own IS NULL"), ["node"], links_first, descent.samples)
-    beside_clique = lists.select("other", "node").dropna().distinct()
-    visitors = materialize(sampled.select("pivot", "node").union(beside_clique))
-    hosts = lists.select("pivot", "node").union(cliques.select("clique", "node"))
-    return visitors.withColumn("visits", F.lit(True)).union(
-        hosts.withColumn("visits", F.lit(False))
+        .mapInArrow(partial(_compare_nearby, descent=descent), _OFFERS)
     )
 
 
-def _neighbors_of_neighbors(sides: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
-    """The lists that the visitors of each pivot get from comparing themselves with its list."""
-    # A long list, and the crowd that visits it, are cut into bands; each pair of bands is a tile.
-    bands = (F.ceil(F.count_if(side) / _BLOCK_NODES) for side in (sides.visits, ~sides.visits))
-    grids = sides.groupBy("pivot").agg(*bands).toDF("pivot", "visitor_bands", "host_bands")
-    banded = materialize(
-        lookup(sides, materialize(grids.where("visitor_bands > 0")), "pivot").selectExpr(
-            *sides.columns, "pmod(hash(node), if(visits, visitor_bands, host_bands)) AS band"
-        )
-    )
-    filled = materialize(
-        lookup(banded, nodes, "node")
-        .groupBy("pivot", "visits", "band")
-        .agg(F.collect_list(F.struct("node", "clique", "vector")).alias("block"))
-    )
-    hosts = filled.where("NOT visits").selectExpr("pivot", "band AS host_band", "block AS hosts")
-    visitors = filled.where("visits").selectExpr("pivot", "band", "block AS visitors")
-    tiles = visitors.join(hosts, "pivot")
-    tasks = settings.shuffle_partitions(nodes.sparkSession)
-    return tiles.repartition(tasks, "pivot", "band", "host_band").mapInArrow(
-        partial(_compare_tiles, descent=descent), EDGES
+def _meetings(graph: _Graph, seed: int, descent: Descent) -> DataFrame:
+    """Each ``pivot``, a node or a region, with every ``node`` that it holds or that ``visits``."""
+    same = {name: (F.col(name), F.col(name)) for name in ("is_link", "is_new")}
+    lists = both_ways(graph.edges, **same).withColumnsRenamed({"src": "node", "dst": "pivot"})
+    changed = lists.where("is_new").select("pivot").distinct()
+    lists = materialize(lookup(lists, changed, "pivot", "left_semi"))
+    links_first = [F.desc("is_link"), F.xxhash64("pivot", F.lit(seed))]
+    sampled = top_rows_per_group(lists, ["node"], links_first, descent.samples)
+    beside = lookup(lists.where("is_new"), graph.regions.toDF("pivot", "region"), "pivot")
+    visitors = sampled.select("pivot", "node").union(beside.select("region", "node").distinct())
+    hosts = lists.select("pivot", "node").union(graph.regions.select("region", "node"))
+    sides = (rows.withColumn("visits", F.lit(rows is visitors)) for rows in (visitors, hosts))
+    return materialize(DataFrame.union(*sides))
+
+
+def _links_to_fold(edges: DataFrame, descent: Descent) -> DataFrame:
+    """Those that a task has marked, and those of the lists that are too long only in all."""
+    links = both_ways(edges.where("is_link AND NOT folds"))
+    too_long = links.groupBy("src").count().where(F.col("count") > descent.max_list_length)
+    overflowing = lookup(links, too_long, "src", "left_semi")
+    return overflowing.union(edges.where("folds").select("src", "dst"))
+
+
+def _folded(graph: _Graph, links: DataFrame) -> _Graph:
+    """Join the ends of the ``links`` in regions, and drop the edges that then lie inside one."""
+    labels = component_labels(links.union(graph.regions.selectExpr("node", "-1 - region")))
+    regions = labels.selectExpr("node", "-1 - label AS region")
+    located = lookup_ends(graph.edges.where("NOT folds"), regions, "left", key="node")
+    edges, totals = materialize_with_totals(
+        located.where("(src_region = dst_region) IS NOT TRUE").select(graph.edges.columns),
+        links=F.count_if("is_link"),
     )
+    return replace(graph, edges=edges, regions=regions, folds=graph.folds + 1, **totals)
 
 
-def _merged(offers: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
-    """Every link once, and each node's closest other neighbors; also the number of links."""
-    is_link = F.col("cosine") >= descent.threshold
+def _merged(graph: _Graph, offers: DataFrame, descent: Descent) -> _Graph:
+    """Take the offers into the lists."""
+    is_link = F.col("is_link")
     ends = (
         F.when(is_link, pick("src", "dst")).otherwise(F.col(end)).alias(end)
         for pick, end in ((F.least, "src"), (F.greatest, "dst"))
     )
-    distinct, totals = materialize_with_totals(
-        offers.groupBy(*ends).agg(F.max("cosine").alias("cosine")),
+    edges, totals = materialize_with_totals(
+        graph.edges.withColumn("is_new", F.lit(False))
+        .unionByName(offers.withColumn("is_new", F.lit(True)))
+        .groupBy(*ends)
+        .agg(*(F.max(name).alias(name) for name in offers.columns[2:]), F.min("is_new"))
+        .toDF(*offers.columns, "is_new"),
         links=F.count_if(is_link),
         misses=F.count_if(~is_link),
+        news=F.count_if("is_new"),
+        marked=F.count_if("folds"),
     )
-    if totals["misses"]:
-        closest = [F.desc("cosine"), "dst"]
-        misses = top_rows_per_group(distinct.where(~is_link), ["src"], closest, descent.list_length)
-        distinct = distinct.where(is_link).union(materialize(misses.drop("position")))
-    return distinct, totals["links"]
+    may_overflow = totals["links"] > max(graph.links, descent.max_list_length)
+    graph = replace(graph, edges=edges, links=totals["links"], has_news=totals["news"] > 0)
+    if totals["marked"] or may_overflow:
+        links, found = materialize_with_totals(_links_to_fold(edges, descent), rows=F.count("*"))
+        graph = _folded(graph, links) if found["rows"] else graph
+    if totals["misses"] > descent.list_length:
+        closest, misses = [F.desc("cosine"), "dst"], graph.edges.where(~is_link)
+        kept = top_rows_per_group(misses, ["src"], closest, descent.list_length).drop("position")
+        graph = replace(graph, edges=graph.edges.where(is_link).union(materialize(kept)))
+    return graph
 
 
-def _true_links(batches: Batches, queries: dict[int, list[Block]], threshold: float) -> Batches:
-    for batch in batches:
-        for length, rows in by_length(batch):
-            for asked in queries.get(length, ()):
-                for block in blocks(rows, _BLOCK_NODES):
-                    found, partners, _ = asked.close_pairs(block, threshold)
-                    yield pa.record_batch({"src": asked.nodes[found], "dst": block.nodes[partners]})
-
-
-def _audit_sample(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """All links of ``audit_size`` nodes outside their cliques, found by brute force."""
-    sample = nodes.orderBy(F.xxhash64("vector")).limit(descent.audit_size).toArrow()
-    queries = {
-        length: list(blocks(rows, _BLOCK_NODES))
-        for batch in sample.combine_chunks().to_batches()
-        for length, rows in by_length(batch)
-    }
-    search = partial(_true_links, queries=queries, threshold=descent.threshold)
-    return materialize(nodes.mapInArrow(search, "src long, dst long"))
-
-
-def _recall(links: DataFrame, truth: DataFrame) -> float:
-    """The share of its true links that an audited node has, on average; 1 if there are none."""
-    wanted = truth.selectExpr("src AS node", "least(src, dst) AS src", "greatest(src, dst) AS dst")
-    shares = wanted.join(links, ["src", "dst"], "left").groupBy("node").agg(
-        (F.count("cosine") / F.count("*")).alias("share")
-    )
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+def _descend(graph: _Graph, seeds: Iterator[int], descent: Descent) -> _Graph:
+    """Refine the lists until a pass finds no new link."""
+    while graph.has_news:
+        sides, before = _meetings(graph, next(seeds), descent), graph
+        graph = _merged(graph, in_tiles(sides, graph.nodes, descent.lists, _OFFERS), descent)
+        if (graph.folds, graph.links) == (before.folds, before.links):
+            break
+    return graph
 
 
 class CloseVectors(NamedTuple):
     """The result of a search.
 
     Attributes:
-        links: ``src, dst, cosine`` once for each link that does not lie inside a clique.
-        cliques: ``node, clique`` for the nodes that are linked with all others of that clique.
+        links: ``src, dst, cosine`` once for each link that does not lie inside a region.
+        regions: ``node, region`` for the nodes of the crowded groups, each of them connected.
+        linked_rows: the ``rows`` of all other nodes that each ``node`` links with, if any.
         recall: what the audit measured.
     """
 
     links: DataFrame
-    cliques: DataFrame
-    recall: float
+    regions: DataFrame
+    linked_rows: DataFrame
+    recall: Recall
 
 
-def _descend(
-    offers: DataFrame, nodes: DataFrame, cliques: DataFrame, seeds: Iterator[int], descent: Descent
-) -> DataFrame:
-    """Refine the lists until a pass finds no new link."""
-    (graph, found), before = _merged(offers, descent), -1
-    while found > before:
-        offers = _neighbors_of_neighbors(
-            _meetings(graph, cliques, next(seeds), descent), nodes, descent
-        )
-        before, (graph, found) = found, _merged(graph.union(offers), descent)
-    return graph
+def _result(graph: _Graph, truth: DataFrame, threshold: float) -> CloseVectors:
+    rows = graph.listed_rows()
+    if graph.folds:
+        rows = rows.union(linked_rows_inside(graph.nodes.where("region < 0"), threshold))
+    rows = materialize(rows.groupBy("node").agg(F.sum("rows").alias("rows")))
+    links = graph.edges.where("is_link").select("src", "dst", "cosine")
+    return CloseVectors(links, graph.regions, rows, measure(truth, rows))
 
 
 def close_vectors(vectors: DataFrame, descent: Descent) -> CloseVectors:
-    """Search a stored table of ``node``, which is unique and not negative, and ``vector``."""
-    is_link, orders = F.col("cosine") >= descent.threshold, descent.orders(vectors.count())
-    alone = vectors.withColumn("clique", F.col("node"))
-    graph, _ = _merged(_starting_lists(alone, range(orders), descent), descent)
-    cliques = clique_members(vectors, graph.where(is_link), descent.threshold)
-    nodes = vectors.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
-    nodes, seeds = materialize(nodes), count()
-    between = lookup_ends(graph, cliques, "left", key="node")
-    offers = between.where("(src_clique = dst_clique) IS NOT TRUE").select(graph.columns)
-    truth = _audit_sample(nodes, descent)
-    for starts in range(1, descent.max_starts + 1):
-        graph = _descend(offers, nodes, cliques, seeds, descent)
-        if (recall := _recall(graph.where(is_link), truth)) >= descent.min_recall:
-            return CloseVectors(graph.where(is_link), cliques, recall)
-        fresh = range(starts * orders, (starts + 1) * orders)
-        offers = graph.union(_starting_lists(nodes, fresh, descent))
-    raise RuntimeError(f"The audit still finds a recall of only {recall:.3f} with {descent}.")
+    """Search a stored table of ``node``, unique and not negative, ``copies`` and ``vector``."""
+    size, audit, seeds = vectors.count(), descent.audit, count()
+    edges, regions = (
+        vectors.sparkSession.createDataFrame([], schema).limit(0)
+        for schema in (_OFFERS, "node long, region long")
+    )
+    graph = _Graph(vectors, edges, regions)
+    truth, is_complete = true_links(graph.nodes, audit, descent.threshold, descent.max_list_length)
+
+    def suffices(recall: Recall) -> bool:
+        return recall.share is None or recall.share >= audit.min_recall
+
+    for start in range(descent.max_starts):
+        orders = range(start * descent.start_orders, (start + 1) * descent.start_orders)
+        graph = _merged(graph, _starting_lists(graph.nodes, orders, descent), descent)
+        graph = _descend(graph, seeds, descent)
+        if start + 1 < descent.max_starts:
+            # The inside of the regions is costly to count, so the lists are audited first.
+            listed = measure(truth.join(graph.regions, "node", "left_anti"), graph.listed_rows())
+            is_telling = is_complete or listed.nodes >= audit.enough
+            is_settled = suffices(listed) and (is_telling or orders.stop >= descent.orders(size))
+            # Until its list is folded, a crowded node has no room for the groups beside its own.
+            if not is_settled or (graph.folds and not start):
+                continue
+        if suffices((result := _result(graph, truth, descent.threshold)).recall):
+            return result
+    raise RuntimeError(f"The audit finds a recall of only {result.recall.share} with {descent}.")

@@ -1,14 +1,28 @@
 """Comparing bounded blocks of vectors inside a task, by cosine in double precision."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-EDGES = "src long, dst long, cosine double"
+from linkloom import settings
+from linkloom.llm.arrays import Batches, batched, whole_groups
+from linkloom.operators.skew import lookup
+from linkloom.scratch import materialize_with_totals
+
+# The vectors along one side of a tile, and along the shorter side of one matrix product.
+_BAND_NODES = 2048
+_BLOCK_NODES = 256
+
+_TILE = ("pivot", "visitor_band", "host_band")
+_BATCH_ROWS = 10_000
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -19,52 +33,37 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """The directions of vectors of one length, none of them zero."""
+    """The directions of vectors of one length; a zero vector stays zero."""
     rows = _matrix(vectors)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors of one length with their ``nodes``; two of one clique are never paired."""
+    """Vectors of one length with their ``nodes``, and the ``regions`` and ``copies`` of these."""
 
     nodes: np.ndarray
-    cliques: np.ndarray
+    regions: np.ndarray
+    copies: np.ndarray
     vectors: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> Self:
-        """The block of at least one row of ``node, clique, vector``."""
-        return cls(rows["node"].to_numpy(), rows["clique"].to_numpy(), _matrix(rows["vector"]))
+        """The block of at least one row of ``node, region, copies, vector``."""
+        numbers = (rows[name].to_numpy() for name in ("node", "region", "copies"))
+        return cls(*numbers, _matrix(rows["vector"]))
 
-    def close_pairs(self, others: Self, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row here, the row in ``others`` and the cosine of each pair from ``least`` up."""
+    def cosines(self, others: Self) -> np.ndarray:
+        """A row for each vector here, with a column for each of the ``others``."""
         squares = [np.einsum("ij,ij->i", block.vectors, block.vectors) for block in (self, others)]
-        cosines = self.vectors @ others.vectors.T / np.sqrt(np.outer(*squares))
-        rows, columns = np.nonzero(cosines >= least)
-        differ = self.cliques[rows] != others.cliques[columns]
-        return rows[differ], columns[differ], cosines[rows[differ], columns[differ]]
-
-    def neighbor_lists(
-        self, others: Self, length: int, threshold: float, reach: float
-    ) -> pa.RecordBatch:
-        """Each node's ``length`` closest ``others`` that have a cosine of ``reach`` or more.
-
-        A list is saturated if even its last entry meets ``threshold``. It is doubled until it no
-        longer is, so no link is ever pushed out of a list.
-        """
-        rows, columns, cosines = self.close_pairs(others, reach)
-        links = np.bincount(rows[cosines >= threshold], minlength=len(self.nodes))
-        room = np.full(len(self.nodes), length)
-        while (is_saturated := links >= room).any():
-            room[is_saturated] *= 2
-        misses = np.flatnonzero(cosines < threshold)
-        misses = misses[np.lexsort((-cosines[misses], rows[misses]))]
-        place = np.arange(len(misses)) - np.searchsorted(rows[misses], rows[misses])
-        is_listed = cosines >= threshold
-        is_listed[misses[place < (room - links)[rows[misses]]]] = True
-        edges = {"src": self.nodes[rows], "dst": others.nodes[columns], "cosine": cosines}
-        return pa.record_batch(edges).filter(is_listed)
+        return self.vectors @ others.vectors.T / np.sqrt(np.outer(*squares))
+
+    def links(self, others: Self, threshold: float) -> np.ndarray:
+        """Whether each node here is linked with each of the ``others``; none is with itself."""
+        return (self.cosines(others) >= threshold) & (self.nodes[:, None] != others.nodes)
+
+
+Comparison = Callable[[Block, Block], pa.RecordBatch]
 
 
 def by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -74,6 +73,51 @@ def by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield length, rows.filter(lengths == length)
 
 
-def blocks(rows: pa.RecordBatch, size: int) -> Iterator[Block]:
+def blocks(rows: pa.RecordBatch) -> Iterator[Block]:
     """Cut rows of one length into blocks."""
-    return (Block.of(rows[first : first + size]) for first in range(0, len(rows), size))
+    return (Block.of(rows.slice(at, _BLOCK_NODES)) for at in range(0, len(rows), _BLOCK_NODES))
+
+
+def _compare_tiles(batches: Batches, compare: Comparison) -> Batches:
+    def results() -> Batches:
+        for rows, bounds in whole_groups(batches, *_TILE):
+            for first, end in pairwise(bounds):
+                middle = end - rows["visits"][first:end].true_count
+                if first < middle:
+                    hosts = Block.of(rows[first:middle])
+                    yield from (compare(visitors, hosts) for visitors in blocks(rows[middle:end]))
+
+    return map(pa.concat_batches, batched(results(), lambda found: len(found) + 1, _BATCH_ROWS))
+
+
+def in_tiles(sides: DataFrame, nodes: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+    """Compare, for each ``pivot``, every ``node`` that ``visits`` it with all that do not.
+
+    The visitors and the hosts of a pivot are cut into bands, and each pair of bands is a tile that
+    can go to any task. Only what ``compare`` returns is emitted. A pivot with one host is skipped.
+    """
+    spark, visits = sides.sparkSession, F.col("visits")
+    bands = (F.ceil(F.count_if(side) / _BAND_NODES) for side in (visits, ~visits))
+    grids, totals = materialize_with_totals(
+        sides.groupBy("pivot")
+        .agg(*bands, F.count_if(~visits))
+        .toDF("pivot", "visitor_bands", "host_bands", "hosts")
+        .where("visitor_bands > 0 AND hosts > 1"),
+        pivots=F.count("*"),
+    )
+    if not totals["pivots"]:
+        return spark.createDataFrame([], schema).limit(0)
+
+    def band(is_own: Column, count: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64("node"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    return (
+        lookup(lookup(sides, grids, "pivot"), nodes, "node", keys_from=sides)
+        .withColumn("visitor_band", band(visits, "visitor_bands"))
+        .withColumn("host_band", band(~visits, "host_bands"))
+        .select(*_TILE, "visits", *nodes.columns)
+        .repartition(settings.shuffle_partitions(spark), *_TILE)
+        .sortWithinPartitions(*_TILE, "visits", "node")
+        .mapInArrow(partial(_compare_tiles, compare=compare), schema)
+    )

@@ -3,15 +3,20 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from linkloom.llm import neighbor_graph, queries
+from linkloom import scratch
+from linkloom.llm import neighbor_graph, queries, vector_blocks
 from linkloom.llm.embedding_dedup import mark_close_vectors
 from linkloom.llm.neighbor_graph import Descent
+from linkloom.llm.recall_audit import Audit, true_links
 from tests.llm import brute_force
 from tests.support.compare import assert_rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
+NODES = "node bigint, vector array<double>"
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
 
 
@@ -28,13 +33,27 @@ def clusters(*sizes_and_spreads):
 def narrow_start(monkeypatch):
     """Make the starting orders see very little, and cut long lists into several tiles."""
     monkeypatch.setattr(neighbor_graph, "_ORDER_WINDOW", 2)
-    monkeypatch.setattr(neighbor_graph, "_BLOCK_NODES", 40)
-    monkeypatch.setattr(Descent, "orders", lambda self, nodes: 1)
+    monkeypatch.setattr(vector_blocks, "_BAND_NODES", 40)
 
 
 def test_the_report_equals_brute_force(spark, corpus, stored):
     expected = brute_force.close_vectors(stored("embeddings", "vec_id", "embedding"))
-    assert_rows(queries.embedding_dedup(spark, corpus).select(RESULT), expected)
+    found = queries.embedding_dedup(spark, corpus)
+    assert_rows(found.select(RESULT), expected)
+    assert found.select("audited_recall", "audited_links").distinct().collect() == [(None, 0)]
+
+
+def test_the_report_of_a_table_with_links(spark, stored, tmp_path):
+    given = np.array([vector for (vector,) in stored("embeddings", "embedding")])
+    near = np.repeat(given[:100], 3, axis=0)
+    near += np.random.default_rng(0).normal(scale=0.22 * given.std(), size=near.shape)
+    vectors = list(enumerate(np.concatenate([given, near]).tolist()))
+    columns = pa.table(list(zip(*vectors)), ["vec_id", "embedding"])
+    pq.write_table(columns, tmp_path / "embeddings.parquet")
+    expected = list(brute_force.close_vectors(vectors))
+    found = queries.embedding_dedup(spark, str(tmp_path))
+    assert_rows(found.select(RESULT), expected)
+    assert 500 < found.first().audited_links == sum(row[1] for row in expected)
 
 
 def test_copies_tight_groups_loose_clouds_and_pairs(table):
@@ -46,14 +65,38 @@ def test_copies_tight_groups_loose_clouds_and_pairs(table):
 
 def test_descent_completes_lists_far_longer_than_their_start(table, narrow_start):
     vectors = clusters((50, 0.05))
-    found = mark_close_vectors(table(vectors, VECTORS), Descent(list_length=2, max_starts=1))
+    one_order = Descent(list_length=2, start_orders=1, max_starts=1)
+    found = mark_close_vectors(table(vectors, VECTORS), one_order)
+    assert_rows(found.select(RESULT), brute_force.close_vectors(vectors))
+
+
+def test_lists_that_the_descent_overfills_are_folded_and_counted_in_tiles(table, narrow_start):
+    vectors = clusters((150, 0.17), (3, 0))
+    vectors += [(vec_id + 1000, vector) for vec_id, vector in vectors[:20]]
+    found = mark_close_vectors(table(vectors, VECTORS), Descent(max_list_length=16))
     assert_rows(found.select(RESULT), brute_force.close_vectors(vectors))
 
 
+def test_two_crowded_groups_that_touch_in_a_few_links(table):
+    chance, sides = np.random.default_rng(1), np.zeros((600, 32))
+    sides[:, 0], sides[:300, 1] = 1, 0.36
+    vectors = list(enumerate((sides + 0.012 * chance.normal(size=sides.shape)).tolist()))
+    expected = list(brute_force.close_vectors(vectors))
+    assert 0 < sum(links - 299 for _, links, *_ in expected) < 6000
+    assert_rows(mark_close_vectors(table(vectors, VECTORS)).select(RESULT), expected)
+
+
+def test_the_audit_grows_until_it_holds_enough_links(table):
+    nodes = table(clusters((1900, 100), *[(2, 0.05)] * 50), NODES)
+    nodes = scratch.materialize(nodes.selectExpr("*", "node AS region", "1L AS copies"))
+    truth = true_links(nodes, Audit(part_size=200, enough=30), threshold=0.95, short=64)
+    assert 30 <= truth.count() < 50
+
+
 def test_the_audit_refuses_a_poor_search(table, narrow_start):
     vectors = table(clusters(*[(2, 0.2)] * 300), VECTORS)
     with pytest.raises(RuntimeError, match="recall of only"):
-        mark_close_vectors(vectors, Descent(max_starts=2))
+        mark_close_vectors(vectors, Descent(start_orders=1, max_starts=2))
 
 
 def test_odd_rows(table):
@@ -67,7 +110,22 @@ def test_odd_rows(table):
     assert_rows(mark_close_vectors(table(vectors, VECTORS)).select(RESULT), expected)
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(table):
-    vectors = table(clusters((3000, 0.05)), "node bigint, vector array<double>")
+@pytest.mark.parametrize("cosine", [0.998, 0.965])
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, cosine):
+    size, chance = 10_000, np.random.default_rng(0)
+    matrix = 1 + math.sqrt(1 / cosine - 1) * chance.normal(size=(size, 256))
+    given = pa.table({"node": range(size), "copies": [1] * size, "vector": list(matrix)})
+    vectors = scratch.materialize(spark.createDataFrame(given))
+    store, sizes = scratch._as_parquet, []
+
+    def counting(frame, totals):
+        stored = store(frame, totals)
+        sizes.append(stored.frame.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_as_parquet", counting)
     found = neighbor_graph.close_vectors(vectors, Descent(start_miss=0.1))
-    assert found.cliques.count() == 3000 and found.links.isEmpty()
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    links = np.concatenate([(part @ matrix.T >= 0.95).sum(axis=1) for part in np.split(matrix, 20)])
+    assert_rows(found.linked_rows, enumerate((links - 1).tolist()))
+    assert found.regions.count() == size and found.links.isEmpty() and max(sizes) < 30 * size
