@@ -103,7 +103,7 @@ def _markup(trees: PageTrees) -> list[np.ndarray]:
     ]
 
 
-def _makeup(trees: PageTrees, is_record: np.ndarray, is_caption: np.ndarray) -> list[np.ndarray]:
+def _makeup(trees: PageTrees, is_record: np.ndarray, opens_comments: np.ndarray) -> list[np.ndarray]:
     """What each node's text is like, and that of its siblings."""
     chars, leaves = trees.total(trees.chars), trees.total(trees.is_a("text"))
     first, last = _leaf_range(trees)
@@ -114,7 +114,6 @@ def _makeup(trees: PageTrees, is_record: np.ndarray, is_caption: np.ndarray) ->
     link_share = share_of(trees.link_chars)
     is_headed = trees.is_a("headline", "heading")[trees.parent[first]] & (leaves > 1)
     is_prose = trees.is_a("paragraph") & (chars >= _LABEL_CHARS)
-    opens_comments = (is_caption & trees.has_cue("comments"))[first] & (leaves == 1)
     return [
         *map(_scaled, (chars, chars / np.maximum(leaves, 1), *trees.chars[[first, last]])),
         chars / np.maximum(trees.of_page(chars), 1),
@@ -124,7 +123,7 @@ def _makeup(trees: PageTrees, is_record: np.ndarray, is_caption: np.ndarray) ->
         *(trees.link_chars[leaf] / np.maximum(trees.chars[leaf], 1) for leaf in (first, last)),
         share_of(trees.chars * (trees.cues > 0)),
         *(trees.has_cue(cue)[first] for cue in CUES),
-        *((trees.has_cue(cue) & is_caption)[first] for cue in CUES),
+        *((trees.has_cue(cue) & trees.is_caption)[first] for cue in CUES),
         trees.total(trees.has_cue("author")) / np.maximum(leaves, 1),
         share_of(trees.chars * trees.within(is_record)),
         share_of(trees.chars * trees.within(trees.is_a("paragraph"))),
@@ -133,15 +132,15 @@ def _makeup(trees: PageTrees, is_record: np.ndarray, is_caption: np.ndarray) ->
         _in_series(trees, is_headed),
         _in_series(trees, leaves == 1),
         *(count > 0 for marked in (is_prose, is_headed) for count in _siblings(trees, marked)),
-        _siblings(trees, opens_comments)[0] > 0,
+        _siblings(trees, opens_comments & (leaves == 1))[0] > 0,
     ]
 
 
 def _node_features(trees: PageTrees) -> np.ndarray:
     """A row of features, all between 0 and 1, for each node."""
     nodes, is_record = np.arange(len(trees.end)), _is_record(trees)
-    is_caption = trees.is_a("text") & (2 * trees.chars < _LABEL_CHARS)
-    opens_comments = (is_caption & trees.has_cue("comments"))[_leaf_range(trees)[0]]
+    first_leaf, _ = _leaf_range(trees)
+    opens_comments = (trees.is_caption & trees.has_cue("comments"))[first_leaf]
     doubts = [
         trees.is_a("menu", "header", "footer", "sidebar", "form"),
         trees.is_plainly_named,
@@ -168,6 +167,7 @@ def _node_features(trees: PageTrees) -> np.ndarray:
         trees.within(trees.has_hint("content") & has_body),
         trees.within(is_frame & (trees.depth > 0)),
         body == root,
+        trees.is_a("headline", "heading")[trees.parent[first_leaf[body]]] & (nodes < body),
         is_aside & ~in_article & (trees.of_page(trees.total(in_article)) > 0),
         is_aside & (nodes < title),
         (nodes > title) & (nodes < body) & (title > root),
@@ -178,7 +178,7 @@ def _node_features(trees: PageTrees) -> np.ndarray:
         *(trees.within(doubt & is_aside) for doubt in doubts),
         trees.within(np.any(doubts, axis=0))[body] & (title == root),
     ]
-    columns = [*_markup(trees), *_makeup(trees, is_record, is_caption), *places]
+    columns = [*_markup(trees), *_makeup(trees, is_record, opens_comments), *places]
     return np.array(columns, np.float32).T
 
 

@@ -14,11 +14,11 @@ from linkloom.llm.arrays import offsets_of, run_heads
 KINDS = {
     "page": "",
     "text": "",
-    "box": "div center details summary hgroup marquee",
+    "box": "div center details hgroup marquee",
     "section": "section",
     "paragraph": "p pre blockquote",
     "headline": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "heading": "h2 h3 h4 h5 h6 summary",
     "list": "ul ol dl",
     "item": "li dt dd",
     "table": "table thead tbody tfoot tr",
@@ -44,7 +44,7 @@ HINTS = {
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
-    "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle adsense advert advertisement advertising promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
     "comments": "comment commentlist comments disqus replies reply respond",
     "talk": "discussion responses thread",
@@ -71,6 +71,9 @@ CUES = {
 }
 _CUE_CHARS = 300
 
+# Words that the caption of a page part has beside a cue, as in "Leave a reply".
+CAPTION_WORDS = "a add all articles leave most now our post posts reader stories this us user your"
+
 # The open elements that a start tag ends, from the innermost outwards.
 _ENDED_BY = {
     "li": ("p", "li"),
@@ -90,8 +93,9 @@ _UNSEEN, _CONTROLS, _IGNORED = (
     frozenset(tags.split()) for tags in (UNSEEN_TAGS, CONTROL_TAGS, IGNORED_TAGS)
 )
 
-# One more bit among the hints: a name of a page part has only hints and layout words.
-_PLAINLY_NAMED = 1 << len(HINTS)
+# One more bit among the hints: a name has only hints and layout words. And one among the cues: a
+# text has only cues and caption words.
+_PLAINLY_NAMED, _ONLY_CUES = 1 << len(HINTS), 1 << len(CUES)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -105,6 +109,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _DESCRIBES_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUE = re.compile("(?<![a-z])(?:" + "|".join(_CUE_BIT) + ")")
+_CAPTION = re.compile(
+    rf"(?:[\W\d]|{_CUE.pattern}(?:s|e|ed|isement)?\b|(?:{'|'.join(CAPTION_WORDS.split())})\b)*+"
+)
 
 _FIELDS = ("parent", "depth", "kind", "hints", "signature", "chars", "link_chars", "cues")
 
@@ -118,6 +125,12 @@ def _hints_of(names: str) -> int:
     return hints
 
 
+def _cues_of(text: str) -> int:
+    text = text.lower() if len(text) < _CUE_CHARS else ""
+    cues = sum({_CUE_BIT[cue] for cue in _CUE.findall(text)})
+    return cues | _ONLY_CUES * bool(cues and _CAPTION.fullmatch(text))
+
+
 def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     """An element's hint bits, a hash of its class, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
@@ -183,11 +196,10 @@ class _PageReader:
     def _end_run(self) -> None:
         if self._has_text:
             text = " ".join("".join(self._run).split())
-            cues = _CUE.findall(text.lower()) if len(text) < _CUE_CHARS else ()
             unnamed = "".join(self._run[self._named_pieces :]).strip() if self._run_hints else ""
             hints = self._run_hints * (5 * len(unnamed) < len(text))
             sizes = len(text), min(self._link_chars, len(text))
-            self._add_node(KIND["text"], hints, 0, *sizes, sum({_CUE_BIT[cue] for cue in cues}))
+            self._add_node(KIND["text"], hints, 0, *sizes, _cues_of(text))
             self._texts.append(text)
         self._run, self._has_text = [], False
         self._link_chars = self._run_hints = self._named_pieces = 0
@@ -300,6 +312,11 @@ class PageTrees:
         """Whether each node has a name that speaks of a page part and of nothing else."""
         return self.hints & _PLAINLY_NAMED > 0
 
+    @property
+    def is_caption(self) -> np.ndarray:
+        """Whether each node is a text that speaks of a page part and of nothing else."""
+        return self.cues & _ONLY_CUES > 0
+
     def has_cue(self, *cues: str) -> np.ndarray:
         """Whether each node is a short text with one of these cues."""
         return self.cues & sum(1 << list(CUES).index(cue) for cue in cues) > 0

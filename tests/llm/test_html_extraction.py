@@ -72,8 +72,9 @@ def misleading_page(seed):
     parts = [
         lambda: f"<section{name()}>{kept('h2', text(1, 4))}{prose()}</section>",
         lambda: f"<section id=responses>{kept('h2', 'Responses')}{prose()}</section>",
-        lambda: kept("h2", pick(["Popular lorem", text(1, 4)]), name()) + prose(),
+        lambda: kept("h2", pick(["Popular", "Reply", "Sit"]) + f" {text(1, 4)}", name()) + prose(),
         lambda: f"<div class=x{len(main)}>{prose()}</div>",
+        lambda: kept("p", pick(["Reply", "Sit"]) + f" {text(1, 4)}"),
         lambda: f"<blockquote>{prose()}</blockquote>",
         lambda: f"<ul>{kept('li', 'sit')}{kept('li', text(1, 5))}</ul>",
         lambda: f"<table><tr>{kept('td', 'sit')}{kept('td', 'sit')}</tr></table>",

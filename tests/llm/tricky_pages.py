@@ -50,6 +50,10 @@ PAGES = {
     "heading about related work": _article(
         f'<h2 id="related-work">Related work</h2><p>{TWO}</p>', "Related work", TWO
     ),
+    "comments as the subject": _article(
+        f"<h2>Comments from the mayor</h2><p>No comment.</p><p>{TWO}</p>",
+        *("Comments from the mayor No comment.", TWO),
+    ),
     "named words at the start": _article(
         f'<p><span class="legal-term">Habeas corpus</span>, said the judge. {TWO}</p>',
         f"Habeas corpus, said the judge. {TWO}",
