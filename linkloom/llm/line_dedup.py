@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import frames
-from linkloom.llm.frames import DOCUMENT_KEY, Columns, named, self_contained
-from linkloom.operators.skew import lookup, wide_lookup
+from linkloom.llm.bloom import Sieve
+from linkloom.llm.frames import DOCUMENT_KEY, Columns, named, self_contained, sparse_lookup
+from linkloom.operators.skew import lookup
 from linkloom.scratch import materialize
 
-# Shorter lines are often one edit apart by chance, so they count only when they repeat exactly.
-MIN_NEAR_CHARS = 20
-
 _PLACE = (*DOCUMENT_KEY, "line_no")
 
 # A span is the piece ``text`` of a line, from ``offset`` on, with the gaps 0 to ``last`` in it.
@@ -78,12 +76,16 @@ def _beside_earliest(rows: DataFrame, key: list[str], *carried: str) -> DataFram
     return joined.withColumn("is_later", F.isnotnull("earliest") & is_later)
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
 def _hashed_lines(texts: DataFrame, is_near: Column) -> DataFrame:
     """The place of every line that is not blank, a 96-bit hash of it, and its halves' keys."""
     line, chars = F.col("line"), F.col("chars")
     keys = F.array(*(_half(line, chars, F.lit(number))["key"] for number in range(4)))
     return (
-        texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        _lines(texts)
         .where(line.rlike(r"\S"))
         .withColumn("chars", F.length(line))
         .withColumns({"hash": F.xxhash64(line), "check": F.hash(line)})
@@ -94,26 +96,18 @@ def _hashed_lines(texts: DataFrame, is_near: Column) -> DataFrame:
 def _lines_with_shared_half(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``line`` at each place that may have a neighbor, and which of its ``halves`` to open."""
     halves = lines.where("NOT is_later").select(*_PLACE, F.posexplode("keys").alias("half", "key"))
-    wanted = materialize(
-        _with_shared_key(halves)
-        .groupBy(*_PLACE)
-        .agg(F.collect_set("half").alias("halves"))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("line_no", "halves")).alias("wanted"))
-    )
-    picked = F.transform("wanted", lambda one: one.withField("line", F.col("all")[one["line_no"]]))
-    return materialize(
-        wide_lookup(texts, wanted, DOCUMENT_KEY)
-        .withColumn("all", F.explode(F.array(F.split("text", "\n"))))
-        .select(*DOCUMENT_KEY, F.inline(picked))
-        .distinct()
-    )
+    wanted = _with_shared_key(halves).groupBy(*_PLACE).agg(F.collect_set("half").alias("halves"))
+    wanted = materialize(wanted)
+    likely, _ = Sieve.of(wanted, *_PLACE).split(_lines(texts), *_PLACE)
+    return materialize(likely.dropDuplicates(list(_PLACE)).join(wanted, list(_PLACE)))
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """The places of those ``lines`` that are one edit away from an earlier one."""
     halves = lines.withColumns({"chars": F.length("line")}).withColumn("half", F.explode("halves"))
     halves = halves.select(*_PLACE, *named(_half(F.col("line"), F.col("chars"), F.col("half"))))
+    # A line of one character has no second deletion.
+    halves = halves.where("last >= 0")
     # Blocks as wide as the root of the length keep the hashing of a very long line affordable.
     blocks = materialize(_opened(halves, F.sqrt(2 * F.col("last") + 2).cast("int")))
     variants = materialize(_opened(_with_shared_key(blocks), F.lit(1)).drop("last", "text"))
@@ -169,20 +163,18 @@ def _cleaned(found: Column) -> Column:
 
 
 def _find(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    if max_edits not in (0, 1) or min_near_chars < 2:
-        raise ValueError("max_edits must be 0 or 1, and min_near_chars at least 2.")
+    if max_edits not in (0, 1):
+        raise ValueError(f"max_edits must be 0 or 1, not {max_edits}")
     return _repeated_lines(frames.keyed_texts(docs), max_edits, min_near_chars)
 
 
-def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_near_chars: int = MIN_NEAR_CHARS
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0) -> DataFrame:
     """Take the repeated lines out of each ``text`` and list their numbers as ``removed_lines``.
 
     Lines end at line feeds and are ordered by ``doc_id`` and then by their number, from 0. A line
-    goes if any earlier line, removed or not, is equal to it. It also goes if both have at least
-    ``min_near_chars`` characters and ``max_edits`` insertions, deletions or substitutions turn one
-    into the other.
+    goes if at most ``max_edits`` insertions, deletions or substitutions turn any earlier line,
+    removed or not, into it. That holds for lines of every length, unless you set
+    ``min_near_chars``; shorter lines then count only when they repeat exactly.
 
     Blank lines, and so null and empty texts, stay as they are. Lines of any length are compared
     whole. A hash of the text breaks ties between equal ids, and rows with the same id and text are
@@ -193,12 +185,10 @@ def dedup_lines(
         return {"text": _cleaned(found), "removed_lines": F.coalesce(found["repeated"], F.array())}
 
     repeats = _find(docs, max_edits, min_near_chars)
-    return frames.attach(docs, repeats, frames.document_key(), outputs)
+    return frames.attach(docs, repeats, frames.document_key(), outputs, join=sparse_lookup)
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_near_chars: int = MIN_NEAR_CHARS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0) -> DataFrame:
     """Like ``dedup_lines``, but add no column, and drop the documents that lose all their lines."""
     changed = frames.unused_name(docs) + "changed"
 
@@ -206,7 +196,7 @@ def drop_repeated_lines(
         return {"text": _cleaned(found), changed: found.isNotNull()}
 
     repeats = _find(docs, max_edits, min_near_chars)
-    cleaned = frames.attach(docs, repeats, frames.document_key(), outputs)
+    cleaned = frames.attach(docs, repeats, frames.document_key(), outputs, join=sparse_lookup)
     # The generator keeps the optimizer from copying the costly expression into the filter.
     cleaned = cleaned.withColumn("text", F.explode(F.array("text")))
     return cleaned.where(~F.col(changed) | F.col("text").rlike(r"\S")).drop(changed)

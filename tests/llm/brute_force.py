@@ -53,7 +53,7 @@ def within_one_edit(left, right):
     return left[at + 1 :] in (right[at:], right[at + 1 :]) or left[at:] == right[at + 1 :]
 
 
-def line_dedup(docs, max_edits=1, min_near_chars=20):
+def line_dedup(docs, max_edits=1, min_near_chars=0):
     """``doc_id, text, removed_lines`` for documents with distinct ids."""
     earlier = defaultdict(set)
 
@@ -89,6 +89,30 @@ def substring_dedup(docs, window):
         yield doc_id, spans, np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
+def repeated_passages(docs, length):
+    """For every document, the byte spans of its runs of words in a repeated sequence."""
+    texts = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for _, text in docs]
+    sequences = [
+        [hash(tuple(word[0] for word in words[at : at + length])) for at in range(last + 1)]
+        for words in texts
+        for last in [len(words) - length]
+    ]
+    seen = Counter(sequence for own in sequences for sequence in own)
+    for words, own in zip(texts, sequences):
+        covered = np.zeros(len(words), bool)
+        for at, sequence in enumerate(own):
+            covered[at : at + length] |= seen[sequence] > 1
+        runs = (list(run) for gone, run in groupby(range(len(words)), covered.__getitem__) if gone)
+        yield [{"start": words[run[0]].start(), "end": words[run[-1]].end()} for run in runs]
+
+
+def outside(text, spans):
+    """What remains of a text without the bytes of the spans."""
+    gone = {at for span in spans for at in range(span["start"], span["end"])}
+    kept = bytes(byte for at, byte in enumerate((text or "").encode()) if at not in gone)
+    return kept.decode(errors="replace")
+
+
 def shingles(text, length=5):
     """The set of a text's word shingles."""
     words = tuple(re.findall(r"[^\x20\x09-\x0D]+", _lower_ascii(text)))

@@ -27,16 +27,29 @@ def test_each_kind_of_edit_is_found_at_every_position_but_two_edits_are_not(docu
     assert_rows(dedup_lines(documents(docs)), brute_force.line_dedup(docs))
 
 
-@pytest.mark.parametrize("max_edits", [0, 1])
-def test_crowded_neighborhoods_and_a_hot_line(documents, split_everything, max_edits):
+def test_the_edit_bound_holds_for_lines_of_every_length(documents):
+    chance, docs = random.Random(7), []
+    for length in range(1, 26):
+        for at in range(length + 1):
+            for cut, put in ((0, 1), (1, 1), (1, 0), (1, 2)):
+                line = "".join(chr(0x4E00 + chance.randrange(20_000)) for _ in range(length + put))
+                docs += [line[put:], line[put : put + at] + line[:put] + line[put + at + cut :]]
+    docs = [*enumerate(docs), (-1, "Share this page now"), (-2, "Share this page now!")]
+    assert_rows(dedup_lines(documents(docs)), brute_force.line_dedup(docs))
+
+
+@pytest.mark.parametrize("max_edits, min_near_chars", [(0, 4), (1, 4), (1, 0)])
+def test_crowded_neighborhoods_and_a_hot_line(
+    documents, split_everything, max_edits, min_near_chars
+):
     chance = random.Random(5)
 
     def line():
         return chance.choice(["hot line", "".join(chance.choices("aß ", k=chance.randint(0, 9)))])
 
     docs = [(doc_id, "\n".join(line() for _ in range(8))) for doc_id in range(60)]
-    found = dedup_lines(documents(docs), max_edits, min_near_chars=4)
-    assert_rows(found, brute_force.line_dedup(docs, max_edits, min_near_chars=4))
+    found = dedup_lines(documents(docs), max_edits, min_near_chars)
+    assert_rows(found, brute_force.line_dedup(docs, max_edits, min_near_chars))
 
 
 def test_odd_rows(documents, words):
@@ -52,8 +65,8 @@ def test_odd_rows(documents, words):
         (6, "twice\ntwice"),
         (6, "twice\ntwice"),
         (None, "same\nlast"),
-        (7, "tie\na"),
-        (7, "tie\nb"),
+        (7, "tie\nabc"),
+        (7, "tie\nxyz"),
     ]
     found = rows(dedup_lines(documents(docs)))
     assert sorted(len(removed) for doc_id, _, removed in found if doc_id == 7) == [0, 1]
@@ -65,6 +78,11 @@ def test_odd_rows(documents, words):
     ]
 
 
+def test_a_repeated_row_with_a_line_of_one_character(documents):
+    found = dedup_lines(documents([(1, "a"), (1, "a"), (2, "b"), (3, "cd")]))
+    assert_rows(found, [(1, "a", []), (1, "a", []), (2, "", [0]), (3, "cd", [])])
+
+
 def test_more_edits_are_refused(documents):
     with pytest.raises(ValueError, match="max_edits"):
         dedup_lines(documents([]), max_edits=2)
