@@ -1,4 +1,4 @@
-"""What two of the reports in ``queries`` return, stated in DuckDB SQL for the tests."""
+"""What some of the reports in ``queries`` return, stated in DuckDB SQL for the tests."""
 
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -53,3 +53,37 @@ WITH RECURSIVE docs AS MATERIALIZED (
 SELECT doc_id, len(own) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM docs JOIN (SELECT doc, min(other_id) AS component_id FROM reachable GROUP BY doc) USING (doc)
 """
+
+# For documents with distinct ids.
+TEXTS_WITHOUT_REPEATED_LINES = r"""
+WITH lines AS MATERIALIZED (
+    SELECT doc_id, line, (doc_id, number) AS place
+    FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split (line, number)
+), variants AS (
+    SELECT place, line[:gap] AS head, line[gap + cut + 1:] AS tail
+    FROM lines, unnest([0, 1]) AS cuts (cut), range(length(line) - cut + 1) AS gaps (gap)
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+), repeats AS (
+    SELECT place FROM variants QUALIFY place > min(place) OVER (PARTITION BY md5(head), md5(tail))
+)
+SELECT doc_id,
+       if(any_value(text) IS NOT NULL,
+          coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_repeat), ''),
+          NULL) AS text,
+       count(*) FILTER (is_repeat) AS n_removed
+FROM documents
+LEFT JOIN (SELECT *, place IN (FROM repeats) AS is_repeat FROM lines) USING (doc_id)
+GROUP BY doc_id
+"""
+
+ARCHIVED_PAGE_RECORDS = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           if(strlen(payload) >= 100, min(page_id) OVER (PARTITION BY html), page_id) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(original IS DISTINCT FROM page_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', original, NULL) AS refers_to
+FROM payloads
+"""

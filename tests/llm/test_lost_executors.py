@@ -8,6 +8,7 @@ import corpus_pipeline
 from linkloom import scratch
 from linkloom.llm import queries
 from linkloom.llm.embedding_dedup import mark_close_vectors
+from linkloom.llm.tables import read_table
 from tests.support.compare import assert_rows, rows
 
 
@@ -37,7 +38,20 @@ def survives(spark, monkeypatch):
     return check
 
 
-@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.substring_dedup])
+def conversation_trie(spark, corpus):
+    return queries.trie_report(read_table(spark, corpus, "conversations"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus_pipeline.run,
+        queries.substring_dedup,
+        queries.archived_pages,
+        queries.token_alignment,
+        conversation_trie,
+    ],
+)
 def test_document_operators(spark, corpus, survives, query):
     survives(lambda: query(spark, corpus))
 

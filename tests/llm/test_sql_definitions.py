@@ -9,12 +9,14 @@ from tests.support.compare import assert_matches_sql
 DEFINITIONS = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
     queries.minhash_dedup: queries_sql.SIMILAR_DOCUMENT_GROUPS,
+    queries.line_dedup: queries_sql.TEXTS_WITHOUT_REPEATED_LINES,
+    queries.archived_pages: queries_sql.ARCHIVED_PAGE_RECORDS,
 }
 
 
 @pytest.mark.parametrize("query", DEFINITIONS)
 def test_report_matches_its_definition(spark, corpus, query):
     duck = duckdb.connect(config={"threads": 2})
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "pages"):
         duck.execute(f"CREATE VIEW {name} AS FROM '{corpus}/{name}.parquet'")
     assert_matches_sql(query(spark, corpus), duck, DEFINITIONS[query])

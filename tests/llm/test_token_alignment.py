@@ -173,3 +173,15 @@ def test_group_sizes_and_pair_counts(documents, plain, aligner):
 def test_bytes_that_are_not_utf8_have_no_tokens(spark, aligner):
     broken = spark.sql("SELECT 1L AS doc_id, string(X'61FF') AS text")
     assert aligner.align(broken).select("a_ids", "groups", "n_links").collect() == [([], "", 0)]
+
+
+def test_other_columns_pass_through_and_a_stale_result_is_replaced(documents, aligner):
+    extra = {name: F.lit(name) for name in ("doc", "digest", "pair", "rare", "_added", "a.b")}
+    docs = documents([(1, "one")]).withColumns(extra).withColumn("n_best", F.lit("stale"))
+    aligned = aligner.align(docs)
+    (row,) = aligner.score_links(aligned, aligner.count_links(aligned), 0).collect()
+    assert [row[name] for name in extra] == list(extra) and row.n_best == 1
+
+
+def test_an_empty_table_stays_empty(documents, aligner):
+    assert queries.alignment_report(documents([]), aligner).collect() == []

@@ -3,6 +3,7 @@
 import random
 from datetime import UTC, datetime, timedelta
 
+from linkloom.llm import queries
 from linkloom.llm.url_filter import ACTIONS, filter_urls, validity_intervals
 from linkloom.settings import overridden
 from tests.support.compare import assert_rows
@@ -102,3 +103,16 @@ def test_odd_captures(table):
     found = filter_urls(captures, table(entries, ENTRIES))
     assert_rows(found.select("url", "fetched_at", "blocked"), expected)
     assert filter_urls(captures, table([], ENTRIES)).where("NOT blocked").count() == len(expected)
+
+
+def test_the_report_names_the_deciding_entry_of_every_page(table):
+    entries = [("bad", "a.example", "block", day(1), None)]
+    entries += [("ok", "a.example/x", "allow", None, None)]
+    expected = [
+        *[(1, "http://a.example/y", day(2), True, "bad", "a.example", day(1))] * 2,
+        (None, "http://a.example/x", day(2), False, "ok", "a.example/x", None),
+        (3, "http://a.example/y", day(0), False, None, None, None),
+        (4, None, None, False, None, None, None),
+    ]
+    captures = table([row[:3] for row in expected], f"page_id bigint, {CAPTURES}")
+    assert_rows(queries.url_report(captures, table(entries, ENTRIES)), expected)
