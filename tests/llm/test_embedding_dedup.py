@@ -89,8 +89,8 @@ def test_two_crowded_groups_that_touch_in_a_few_links(table):
 def test_the_audit_grows_until_it_holds_enough_links(table):
     nodes = table(clusters((1900, 100), *[(2, 0.05)] * 50), NODES)
     nodes = scratch.materialize(nodes.selectExpr("*", "node AS region", "1L AS copies"))
-    truth = true_links(nodes, Audit(part_size=200, enough=30), threshold=0.95, short=64)
-    assert 30 <= truth.count() < 50
+    truth, is_complete = true_links(nodes, Audit(part_size=200, enough=30), threshold=0.95, few=64)
+    assert 30 <= truth.count() < 50 and not is_complete
 
 
 def test_the_audit_refuses_a_poor_search(table, narrow_start):
