@@ -48,7 +48,7 @@ _SLICE_NODES = 256
 _SKETCH_DEVIATIONS = 5.2
 
 _SIGNED = (
-    "doc long, digest long, n_shingles long, fingerprint binary, "
+    "doc long, digest long, twin long, n_shingles long, fingerprint binary, "
     "roots array<long>, paths array<int>, sketch array<long>"
 )
 
@@ -93,7 +93,7 @@ def _sign(batches: Batches, similarity: Similarity, forest: Forest) -> Batches:
             "sketch": np.packbits(bits).view(np.int64),
         }
         yield arrays.extended(
-            docs.select(DOCUMENT_KEY),
+            docs.select([*DOCUMENT_KEY, "twin"]),
             n_shingles=np.array([len(members) for members in sets]),
             fingerprint=fingerprints(sets),
             **{
@@ -109,17 +109,22 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return materialize(
         signed.where("n_shingles > 0")
         .groupBy("fingerprint")
-        .agg(F.min(F.struct(*DOCUMENT_KEY)).alias("earliest"), *same)
+        .agg(F.min(F.struct(*DOCUMENT_KEY)).alias("earliest"), F.min("twin").alias("twin"), *same)
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
 def _shared_roots(nodes: DataFrame) -> DataFrame:
-    """``root, node, path, root_size`` wherever a node is not alone in a root."""
+    """``root, node, path, root_size`` wherever a root holds more than one node and its twin."""
     places = F.inline(F.arrays_zip("roots", "paths")).alias("root", "path")
-    entries = nodes.select("node", places)
-    sizes = entries.groupBy("root").agg(F.count("*").alias("root_size")).where("root_size > 1")
-    return materialize(lookup(entries, materialize(sizes), "root"))
+    sizes = materialize(
+        nodes.select("twin", places)
+        .groupBy("root")
+        .agg(F.count("*").alias("root_size"), (F.bit_xor("twin") == -1).alias("are_twins"))
+        .where("root_size > if(are_twins, 2, 1)")
+        .drop("are_twins")
+    )
+    return materialize(sparse_lookup(nodes.select("node", places), sizes, ["root"]))
 
 
 def _centers(entries: DataFrame) -> DataFrame:
@@ -241,13 +246,18 @@ def _link_nodes(
 def _groups(
     texts: DataFrame, similarity: Similarity, forest: Forest, ignored: DataFrame | None = None
 ) -> DataFrame:
-    """For each key that is not ``ignored``: ``n_shingles``, its ``rows`` and its ``leader``."""
+    """For each text that is not ``ignored``: ``n_shingles``, its ``rows`` and its ``leader``.
+
+    Two texts whose ``twin`` values differ in every bit need not be compared with each other.
+    """
+    if "twin" not in texts.columns:
+        texts = texts.withColumn("twin", F.lit(0).cast("bigint"))
     signed = materialize(
         texts.mapInArrow(partial(_sign, similarity=similarity, forest=forest), _SIGNED)
     )
     if ignored is not None:
-        likely, others = Sieve.of(ignored, *DOCUMENT_KEY).split(signed, *DOCUMENT_KEY)
-        signed = others.union(lookup(likely, ignored, DOCUMENT_KEY, "left_anti"))
+        likely, others = Sieve.of(ignored, *ignored.columns).split(signed, *ignored.columns)
+        signed = others.union(lookup(likely, ignored, ignored.columns, "left_anti"))
     nodes = _distinct_sets(signed)
     led = with_leaders(nodes, _link_nodes(nodes, texts, similarity, forest))
     docs = signed.groupBy(*DOCUMENT_KEY, "n_shingles", "fingerprint").agg(
@@ -291,11 +301,14 @@ def _groups_of_versions(
     earlier_keys = materialize(earlier.select(*DOCUMENT_KEY).distinct())
     changed = materialize(_changed_versions(docs, earlier_keys))
     # A filter picks the changed texts without a shuffle; the strangers that it passes are ignored.
-    sieve = Sieve.of(changed, *DOCUMENT_KEY)
-    likely, likely_keys = (sieve.split(rows, *DOCUMENT_KEY)[0] for rows in (earlier, earlier_keys))
+    sieve, twin = Sieve.of(changed, *DOCUMENT_KEY), F.xxhash64("doc")
+    likely, likely_keys = (
+        sieve.split(rows, *DOCUMENT_KEY)[0].withColumn("twin", F.bitwise_not(twin))
+        for rows in (earlier, earlier_keys)
+    )
+    strangers = materialize(likely_keys.join(changed, list(DOCUMENT_KEY), "left_anti"))
+    groups = _groups(texts.withColumn("twin", twin).union(likely), similarity, forest, strangers)
     versions = docs.select(changed.columns).union(changed)
-    strangers = materialize(likely_keys.join(versions, list(DOCUMENT_KEY), "left_anti"))
-    groups = _groups(texts.union(likely), similarity, forest, strangers)
     pairs = groups.select(key.alias("src"), F.col("leader").alias("dst")).where("src != dst")
     links = lookup_ends(pairs, versions.select(key.alias("key"), "node"), key="key")
     labels = component_labels(links.selectExpr("src_node AS src", "dst_node AS dst"))
