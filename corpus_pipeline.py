@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import mixing
 from linkloom.llm.decontamination import drop_contaminated
+from linkloom.llm.frames import self_contained
 from linkloom.llm.line_dedup import drop_repeated_lines
 from linkloom.llm.near_dedup import drop_near_duplicates
 from linkloom.llm.queries import SOURCE_WEIGHTS, toxicity_model
@@ -30,7 +31,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Only the text counts, all of it. A null text is scored as an empty one, and repeated rows all
     stay or all go.
     """
-    return drop_toxic(docs, toxicity_model(spark, sf_dir))
+    # Run at once, the filter shares the Python workers of the other stages and starts none more.
+    return self_contained(drop_toxic)(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
