@@ -31,7 +31,9 @@ from linkloom.scratch import materialize
 # The most id pairs whose counts are sent to every task, at 17 bytes each.
 MAX_BROADCAST_PAIRS = 4_000_000
 
-_PORTION_TOKENS = 1 << 18
+# Texts are encoded in portions of the first size, and aligned in portions of the second.
+_PORTION_BYTES = 1 << 21
+_PORTION_TOKENS = 1 << 17
 
 # Texts are coalesced in stretches of about this size. A place to cut is sought at every so many
 # A tokens.
@@ -77,6 +79,7 @@ class _Tokens:
     """The A and the B tokens of several texts, numbered straight through."""
 
     def __init__(self, lists: list[pa.ListArray], lengths: Sides):
+        self.lists = lists
         self.ids = [side.flatten().to_numpy() for side in lists]
         self._text_firsts = offsets_of(pc.list_value_length(lists[0]).fill_null(0).to_numpy())
         self._bounds = [offsets_of(sizes[ids]) for sizes, ids in zip(lengths, self.ids)]
@@ -130,14 +133,16 @@ def _align(batches: Iterator[pa.Array], a: Vocabulary, b: Vocabulary) -> Iterato
     all_ids = range(max(map(len, lengths)))
     numerals = pa.array([f"{token}{after}" for token in all_ids for after in _SEPARATORS])
     texts = (pa.record_batch({"text": batch}) for batch in batches)
-    for portion in arrays.portions(texts, "text"):
-        lists = encoder.encode(portion["text"])
-        tokens = _Tokens(lists, lengths)
-        firsts, bounds = tokens.find("firsts")
-        sizes = [np.diff(side, append=len(ids)) for side, ids in zip(firsts, tokens.ids)]
-        lists += [list_array(side.astype(np.int32), np.diff(bounds)) for side in sizes]
-        groups = _notation(tokens.ids, sizes, bounds, numerals)
-        yield pa.StructArray.from_arrays([*lists, groups], [*_LISTS, "groups"])
+    for portion in arrays.portions(texts, "text", size=_PORTION_BYTES):
+        for tokens in _token_portions(*encoder.encode(portion["text"]), lengths):
+            firsts, bounds = tokens.find("firsts")
+            sizes = [np.diff(side, append=len(ids)) for side, ids in zip(firsts, tokens.ids)]
+            listed = (list_array(side.astype(np.int32), np.diff(bounds)) for side in sizes)
+            groups = _notation(tokens.ids, sizes, bounds, numerals)
+            yield pa.StructArray.from_arrays([*tokens.lists, *listed, groups], [*_LISTS, "groups"])
+    # The worker lives on, and later passes need far less memory than the remembered words took.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def _count_pairs(batches: Batches, lengths: Sides) -> Batches:
@@ -205,12 +210,13 @@ class TokenAligner:
 
         A text has no tokens if it is null, empty or not UTF-8, or if the tokens of either side do
         not spell exactly its bytes. Texts of any length are encoded whole. Repeated rows get the
-        same result, and an empty table stays empty.
+        same result, other columns pass through, and an empty table stays empty.
         """
+        vocabularies = self.a, self.b
 
         @F.arrow_udf(_ALIGNED)
         def align(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return _align(texts, self.a, self.b)
+            return _align(texts, *vocabularies)
 
         def outputs(found: Column) -> Columns:
             n_a, n_b, n_groups = (F.size(found[name]).cast("bigint") for name in _LISTS[:3])
