@@ -228,7 +228,8 @@ def _link_nodes(
     )
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        return confirmed(materialize(pairs), texts, similarity)
+        # Were they not stored, each task would need one Python worker more to label them.
+        return materialize(confirmed(materialize(pairs), texts, similarity))
 
     with_centers = (
         lookup(accompanied, summaries.toDF("center", "central"), "center")
