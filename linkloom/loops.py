@@ -16,20 +16,26 @@ Step = Callable[[DataFrame], DataFrame]
 STEPS_PER_CHECKPOINT = 5
 
 
+def loop_settings(partitions: int) -> dict[str, str]:
+    """The settings under which every shuffle has that many partitions and is read only once."""
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Lets the equal stages of chained steps share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
+        # Otherwise the files of all iterations stay until the driver collects its garbage.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+
+
 def fixed_partitions(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     """Inside the block, every shuffle has the same number of partitions, sized for ``rows``.
 
     Tables that are partitioned alike then join in place, iteration after iteration. Adaptive
     execution and broadcasts would break that alignment, so they are off.
     """
-    fixed = {
-        "spark.sql.shuffle.partitions": str(settings.partitions_for(spark, rows)),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        # Lets the equal stages of chained steps share their compiled code.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    return private_settings(spark, fixed)
+    return private_settings(spark, loop_settings(settings.partitions_for(spark, rows)))
 
 
 class LoopState:

@@ -6,34 +6,77 @@ together, and a menu page adds little to any one of its many neighbors. There is
 and the cost is linear in the number of links.
 """
 
+import sys
+from functools import partial, reduce
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.loops import repeat
+from linkloom.operators.blocks import Block, blocked
 from linkloom.operators.graph import Graph, both_ways
-from linkloom.operators.routing import routed, with_loops
-from linkloom.scratch import materialize
+from linkloom.operators.routing import with_loops
+from linkloom.scratch import checkpoint, materialize, materialize_with_totals
 
 DIMENSIONS = 32
 
 # Fewer steps leave related pages unaware of each other; many more make all pages look alike.
 STEPS = 6
 
+# The axes are independent, so only the messages of this many are on disk at a time.
+_AXES_PER_PASS = 4
+
+
+def _share_out(axes: range, block: Block, is_first: bool = False) -> None:
+    degree = block.column("degree").to_numpy()
+    for axis in axes:
+        values = block.column(f"x{axis}").to_numpy() if is_first else block.receive(axis)
+        block.send(values / degree, axis)
+
+
+def _settle(axes: range, block: Block) -> None:
+    for axis in axes:
+        block.keep("axis", axis, value=block.receive(axis))
+
+
+def _join_axes(block: Block) -> None:
+    axes = {f"x{axis}": block.kept("axis", axis)[0] for axis in block.parts("axis")}
+    block.keep("vectors", vertex_id=block.column("vertex_id"), **axes)
+
+
+def _at_unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+    embedding = f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS embedding"
+    vectors = vectors.selectExpr("vertex_id", *(f"double({axis}) AS {axis}" for axis in axes))
+    return vectors.selectExpr("*", length).selectExpr("vertex_id", embedding)
+
 
 def page_embeddings(graph: Graph, dimensions: int = DIMENSIONS, steps: int = STEPS) -> DataFrame:
     """Every vertex's ``embedding`` of length 1, so that a dot product is a cosine similarity."""
     axes = [f"x{axis}" for axis in range(dimensions)]
-    signs = (f"sign(xxhash64(vertex_id, '{axis}') | 1) AS {axis}" for axis in axes)
-    sums = [F.expr(f"sum({axis} / degree) AS {axis}") for axis in axes]
+    signs = (f"tinyint(sign(xxhash64(vertex_id, '{axis}') | 1)) AS {axis}" for axis in axes)
     edges = materialize(with_loops(both_ways(graph.neighbor_pairs()), graph.vertices()))
-    start = edges.groupBy("src").count().toDF("vertex_id", "degree").selectExpr("*", *signs)
+    degrees, totals = materialize_with_totals(
+        edges.groupBy("src").count().toDF("vertex_id", "degree"), degree=F.avg("degree")
+    )
+    start = degrees.selectExpr("*", *signs)
+    if steps < 1:
+        return _at_unit_length(start, axes)
+    # In a sparse graph it is the finished vectors that fill a block, not the edges.
+    load = dimensions / _AXES_PER_PASS / (totals["degree"] or 1)
+    with blocked(edges, start, load=load) as blocks:
+        finished = []
+        for first in range(0, dimensions, _AXES_PER_PASS):
+            some = range(dimensions)[first : first + _AXES_PER_PASS]
+            mail = blocks.start(partial(_share_out, some, is_first=True))
+            for _ in range(steps - 1):
+                mail = blocks.step(mail, partial(_share_out, some))
+            finished.append(checkpoint(blocks.step(mail, partial(_settle, some))).frame)
+        joined = checkpoint(blocks.step(reduce(DataFrame.union, finished), _join_axes)).frame
+    vectors = blocks.rows(joined, "vectors", ", ".join(f"{axis} double" for axis in axes))
+    return _at_unit_length(vectors, axes)
 
-    def spread(vectors: DataFrame) -> DataFrame:
-        heard = router.send(vectors).groupBy(F.col("dst").alias("vertex_id"))
-        return heard.agg(F.count("*").alias("degree"), *sums)
 
-    with routed(edges) as router:
-        vectors = repeat(start, spread, steps)
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
-    embedding = f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS embedding"
-    return vectors.selectExpr("*", length).selectExpr("vertex_id", embedding)
+# The code travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
