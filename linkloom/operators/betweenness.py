@@ -1,83 +1,137 @@
 """Betweenness: how much of the shortest click paths between other pages runs through a page.
 
-This is Brandes' algorithm (2001) from a sample of sources (Brandes and Pich, 2007). All searches of
-a sample advance together, one click per step, and count the shortest paths to each page. A second
+This is Brandes' algorithm (2001) from a sample of sources (Brandes and Pich, 2007). The searches of
+a batch advance together, one click per step, and count the shortest paths to each page. A second
 sweep, from the farthest pages back, gives every page its share of the paths to those behind it.
 The sample is doubled until its two halves agree, and one of all sources gives the exact result.
+Only one batch is on disk at a time, however large the sample gets.
 """
 
 import math
-from functools import reduce
+import sys
+from dataclasses import dataclass
+from functools import partial, reduce
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import scratch
 from linkloom.functions.columns import total
+from linkloom.operators.blocks import (
+    SENT,
+    Block,
+    BlockGraph,
+    block_capacity,
+    blocked,
+    of_kind,
+    reported,
+    sum_by,
+)
 from linkloom.operators.graph import Graph
 from linkloom.operators.ordering import number_rows
-from linkloom.operators.routing import Router, routed
 from linkloom.scratch import checkpoint, materialize, materialize_with_totals
 
-# The record of the pages that each search has seen is rewritten once in so many steps.
-_STEPS_PER_RECORD = 4
+_PARTS_PER_BATCH = 32
 
-# A page has one bit for each search in that record.
-_WORD, _BIT = "search >> 6", "shiftleft(1L, int(search & 63))"
 
+@dataclass(frozen=True)
+class _Batch:
+    """Consecutive ``searches``, of which a task unpacks one part of ``width`` at a time.
 
-def _received(router: Router, level: DataFrame, value: str) -> DataFrame:
-    """The sum of a ``value`` that each page gets from its neighbors in each search."""
-    offers = router.send(level.select("vertex_id", "search", value))
-    return offers.groupBy("dst", "search").agg(F.sum(value)).toDF("vertex_id", "search", value)
-
+    Within a part, the *cell* of a vertex and a search is ``vertex * width + search``.
+    """
 
-def _levels(router: Router, sources: DataFrame) -> list[DataFrame]:
-    """For each distance from 1, the ``vertex_id, search`` there and its number of ``paths``."""
-    level, levels, marks = sources.withColumn("paths", F.lit(1.0)), [], []
+    searches: range
+    width: int
+
+    def _visit(
+        self, block: Block, part: int, cell: np.ndarray, paths: np.ndarray, seen: np.ndarray
+    ) -> None:
+        seen[cell] = True
+        block.keep("seen", part, seen=seen)
+        if len(cell):
+            block.keep("level", part, cell=cell, paths=paths)
+            block.send_tagged(*np.divmod(cell, self.width), paths, part)
+
+    def set_out(self, block: Block) -> None:
+        """Start each search on its source."""
+        search = block.column("search").to_numpy() - self.searches.start
+        vertex = np.flatnonzero((search >= 0) & (search < len(self.searches)))
+        parts, within = np.divmod(search[vertex], self.width)
+        for part in range(math.ceil(len(self.searches) / self.width)):
+            cell = (vertex * self.width + within)[parts == part]
+            nothing = np.zeros(block.size * self.width, bool)
+            self._visit(block, part, cell, np.ones(len(cell)), nothing)
+
+    def advance(self, block: Block) -> dict[str, int]:
+        """Count the paths to the pages that lie one click further on."""
+        reached = 0
+        for part in block.parts("seen"):
+            vertex, search, paths = block.receive_tagged(part)
+            cell, paths = sum_by(vertex * self.width + search, paths)
+            seen = block.kept("seen", part)[0].copy()
+            is_new = ~seen[cell]
+            self._visit(block, part, cell[is_new], paths[is_new], seen)
+            reached += is_new.sum()
+        return {"reached": reached}
+
+    def retreat(self, depth: int, block: Block) -> None:
+        """Give each page of a level its shares of the paths to all pages behind it."""
+        halves = np.zeros(2 * block.size)
+        for part in block.parts("level"):
+            cell, paths = block.kept("level", part)
+            vertex, search, per_path = block.receive_tagged(part, backward=True)
+            behind = np.bincount(vertex * self.width + search, per_path, block.size * self.width)
+            (vertex, search), dependency = np.divmod(cell, self.width), paths * behind[cell]
+            if depth > 1:
+                block.send_tagged(vertex, search, (1 + dependency) / paths, part, backward=True)
+            half = (self.searches.start + part * self.width + search) % 2
+            np.add.at(halves, 2 * vertex + half, dependency)
+        block.keep("halves", depth, halves=halves)
+
+
+def _add_levels(block: Block) -> None:
+    found = (block.kept("halves", depth)[0] for depth in block.parts("halves"))
+    halves = sum(found, np.zeros(2 * block.size))
+    block.keep("sums", vertex_id=block.column("vertex_id"), even=halves[::2], odd=halves[1::2])
+
+
+def _levels(blocks: BlockGraph, batch: _Batch) -> list[DataFrame]:
+    """For each distance from 1, the pages there in each search and their numbers of paths."""
+    mail, levels = blocks.start(batch.set_out), []
     while True:
-        marks.append(level.selectExpr("vertex_id", f"{_WORD} AS word", f"{_BIT} AS seen"))
-        seen = reduce(DataFrame.union, marks).groupBy("vertex_id", "word")
-        seen = seen.agg(F.bit_or("seen").alias("seen"))
-        if len(marks) > _STEPS_PER_RECORD:
-            marks = [seen := checkpoint(seen).frame]
-        stored = checkpoint(
-            _received(router, level, "paths")
-            .withColumn("word", F.expr(_WORD))
-            .join(seen.hint("shuffle_hash"), ["vertex_id", "word"], "left")
-            .where(f"coalesce(seen, 0) & {_BIT} = 0")
-            .select("vertex_id", "search", "paths"),
-            rows=F.count("*"),
-        )
-        if not stored.totals["rows"]:
+        stepped = blocks.step(of_kind(mail, SENT, "seen"), batch.advance)
+        stored = checkpoint(stepped, reached=F.sum(reported("reached")))
+        if not stored.totals["reached"]:
             return levels
-        levels.append(level := stored.frame)
-
-
-def _dependencies(backward: Router, levels: list[DataFrame]) -> DataFrame:
-    """For each page and search, its shares of the paths to all pages behind it, summed up."""
-    found = [levels[-1].withColumn("dependency", F.lit(0.0))]
-    for level in reversed(levels[:-1]):
-        behind = found[-1].withColumn("per_path", F.expr("(1 + dependency) / paths"))
-        both = level.join(_received(backward, behind, "per_path"), ["vertex_id", "search"], "left")
-        dependency = F.expr("paths * coalesce(per_path, 0)").alias("dependency")
-        found.append(checkpoint(both.select(*level.columns, dependency)).frame)
-    return reduce(DataFrame.union, found)
-
-
-def _with_searches(sums: DataFrame, edges: DataFrame, sources: DataFrame, size: int) -> DataFrame:
-    """Add to each page's ``even`` and ``odd`` sums those of ``size`` more searches."""
-    spark = edges.sparkSession
-    folder = scratch.new_folder(spark, "dependencies")
-    with scratch.scope(spark):
-        with routed(edges, messages=size) as forward:
-            levels = _levels(forward, sources)
-        with routed(edges.toDF("dst", "src"), messages=size) as backward:
-            dependencies = _dependencies(backward, levels)
-        halves = (f"if(search % 2 = {half}, dependency, 0)" for half in (0, 1))
-        both = sums.union(dependencies.selectExpr("vertex_id", *halves)).groupBy("vertex_id")
-        both.sum("even", "odd").toDF(*sums.columns).write.parquet(folder)
-    return spark.read.schema(sums.schema).parquet(folder)
+        levels.append(of_kind(mail := stored.frame, "level"))
+
+
+def _dependencies(blocks: BlockGraph, batch: _Batch) -> DataFrame:
+    """Each page's shares of the paths behind it, summed over ``even`` and ``odd`` searches."""
+    found = []
+    for depth, level in reversed(list(enumerate(_levels(blocks, batch), 1))):
+        mail = level.union(of_kind(found[-1], SENT)) if found else level
+        found.append(checkpoint(blocks.step(mail, partial(batch.retreat, depth))).frame)
+    added = blocks.step(of_kind(reduce(DataFrame.union, found), "halves"), _add_levels)
+    return blocks.rows(checkpoint(added).frame, "sums", "even double, odd double")
+
+
+def _with_searches(sums: DataFrame, blocks: BlockGraph, searches: range) -> DataFrame:
+    """Add to each page's ``even`` and ``odd`` sums those of more searches, batch by batch."""
+    spark = sums.sparkSession
+    width = min(len(searches), max(1, block_capacity(spark) // blocks.rows_per_block))
+    size = width * _PARTS_PER_BATCH
+    for first in range(0, len(searches), size):
+        folder = scratch.new_folder(spark, "dependencies")
+        with scratch.scope(spark):
+            added = _dependencies(blocks, _Batch(searches[first : first + size], width))
+            both = sums.union(materialize(added)).groupBy("vertex_id")
+            both.sum("even", "odd").toDF(*sums.columns).write.parquet(folder)
+        sums = spark.read.schema(sums.schema).parquet(folder)
+    return sums
 
 
 def _likely_error(sums: DataFrame, sampled_share: float) -> float:
@@ -105,10 +159,15 @@ def betweenness(graph: Graph, sources: int, max_error: float) -> DataFrame:
     queue = number_rows(linking, [F.xxhash64("vertex_id"), "vertex_id"], "search")
     sums = vertices.withColumns({"even": F.lit(0.0), "odd": F.lit(0.0)})
     done, possible = 0, queue.count()
-    while done < possible and (not done or _likely_error(sums, done / possible) > max_error):
-        size = min(max(sources, done), possible - done)
-        sample = queue.where(F.col("search").between(done, done + size - 1))
-        sums, done = _with_searches(sums, edges, sample, size), done + size
+    queued = vertices.join(queue, "vertex_id", "left").fillna({"search": -1})
+    with blocked(edges, queued, keys_from=graph.links) as blocks:
+        while done < possible and (not done or _likely_error(sums, done / possible) > max_error):
+            size = min(max(sources, done), possible - done)
+            sums, done = _with_searches(sums, blocks, range(done, done + size)), done + size
     pairs = (counted["vertices"] - 1) * (counted["vertices"] - 2)
     estimate = F.expr("even + odd") * (possible / max(done * pairs, 1))
     return sums.select("vertex_id", F.least(estimate, F.lit(1.0)).alias("betweenness"))
+
+
+# The code travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,6 +3,7 @@
 import pytest
 
 from linkloom import settings
+from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cores import core_numbers
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
@@ -23,3 +24,11 @@ def test_core_numbers_send_only_the_bounds_that_fall(spark, graph_of):
     with shuffled(spark) as traffic:
         assert_rows(core_numbers(graph_of(PAIRS)), plain_graph.core_numbers(LISTS).items())
     assert traffic.rows < 5 * len(PAIRS)
+
+
+def test_betweenness_adds_up_batches_of_packed_searches(spark, graph_of):
+    pairs = tangle(pages=120, links=20)
+    expected = plain_graph.betweenness(plain_graph.out_lists(pairs))
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: "40"}), shuffled(spark) as traffic:
+        assert_rows(betweenness(graph_of(pairs), 120, 0), expected.items())
+    assert traffic.rows < 10 * len(pairs)
