@@ -5,17 +5,23 @@ With damping ``d``, ``N`` vertices and ``M`` the rank held by vertices without o
     rank(v) = (1 - d) / N + d * (M / N + sum of rank(u) / out_degree(u) over the edges u -> v)
 """
 
+import math
+import sys
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
-from linkloom.loops import LoopState, chain, iteration_numbers
+from linkloom.loops import LoopState, iteration_numbers
+from linkloom.operators.blocks import SENT, Block, BlockGraph, blocked, of_kind, reported
 from linkloom.operators.graph import Graph
 from linkloom.operators.routing import Router, routed, with_loops
 from linkloom.operators.skew import lookup
@@ -141,6 +147,23 @@ def rank_step(
     return stepped.select("vertex_id", "old_score", "incoming", "rank_score")
 
 
+def _per_edge(block: Block, ranks: np.ndarray) -> np.ndarray:
+    return ranks / np.fmax(block.column("out_degree").to_numpy().astype(float), 1)
+
+
+def _send_ranks(block: Block, ranks: np.ndarray | None = None) -> None:
+    """Keep and send the given ranks, or those that the run starts with."""
+    ranks = block.column("rank_score").to_numpy().astype(float) if ranks is None else ranks
+    vertex_id, out_degree = block.column("vertex_id"), block.column("out_degree")
+    block.keep("ranks", vertex_id=vertex_id, rank_score=ranks, out_degree=out_degree)
+    block.send(_per_edge(block, ranks))
+
+
+def _kept_ranks(blocks: BlockGraph, mail: DataFrame, start: DataFrame) -> DataFrame:
+    degree_type = dict(start.dtypes)["out_degree"]
+    return blocks.rows(mail, "ranks", f"rank_score double, out_degree {degree_type}")
+
+
 class RankRun:
     """A ranking that is advanced one iteration at a time; see ``rank_run``.
 
@@ -178,6 +201,10 @@ def _routed_with_loops(graph: Graph, ranks: DataFrame) -> AbstractContextManager
     return routed(with_loops(graph.merged_edges(), ranks), keys_from=graph.links)
 
 
+def _in_blocks(graph: Graph, ranks: DataFrame) -> AbstractContextManager[BlockGraph]:
+    return blocked(graph.merged_edges().where("weight != 0"), ranks, keys_from=graph.links)
+
+
 @contextmanager
 def rank_run(
     graph: Graph, saved: DataFrame | None = None, options: RankOptions = STANDARD
@@ -224,6 +251,26 @@ def convergence_report(
     return graph.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
 
 
+def _pass_on_changes(
+    damping: float, grain: float, block: Block, base: float | None = None
+) -> dict[str, float] | None:
+    """An iteration that sends only how far the ranks moved, and adds that up until they are due.
+
+    The first one receives whole ranks, and needs their ``base`` to find the first change.
+    """
+    change = damping * block.receive()
+    if base is not None:
+        change += base - block.column("rank_score").to_numpy().astype(float)
+    block.send(_per_edge(block, change), grain=grain)
+    moved = change + block.kept("moved")[0] if block.parts("moved") else change
+    if not block.parts("ranks"):
+        return block.keep("moved", moved=np.rint(moved / grain) * grain)
+    ranks = block.kept("ranks")[1] + moved
+    vertex_id, out_degree = block.column("vertex_id"), block.column("out_degree")
+    block.keep("ranks", vertex_id=vertex_id, rank_score=ranks, out_degree=out_degree)
+    return {"change": np.abs(change).max(), "rank": ranks.sum()}
+
+
 def ranks_within(
     graph: Graph, error: float, earlier: DataFrame | None = None, damping: float = DAMPING
 ) -> DataFrame:
@@ -232,21 +279,29 @@ def ranks_within(
     The dangling mass only scales the limit, so it is held fixed and iterations follow each other
     without a pause. Once one of them moves no rank by more than c times what jumps alone bring,
     every rank is within the share c of its limit. ``earlier`` ranks serve to get there sooner.
+
+    Only the changes travel, to ten digits below the greatest one that is allowed at the end. They
+    pack the tighter the smaller they get, so the late iterations of a large graph cost little.
     """
     if error <= 0:
         raise ValueError(f"error must be positive, not {error}")
     ranks, vertex_count, mass = _starting_ranks(graph, earlier, RankOptions(damping))
-    base, update = _jump_rank(mass, vertex_count, damping), _Update(damping)
+    base = _jump_rank(mass, vertex_count, damping)
     # Scaling to a sum of 1 can double the error.
     allowed_change = base * error / (2 + error)
-    totals = {"change": F.expr("max(abs(rank_score - old_score))"), "rank": F.sum("rank_score")}
-    state = LoopState(ranks)
+    iterate = partial(_pass_on_changes, damping, 2.0 ** math.floor(math.log2(allowed_change) - 33))
+    totals = {"change": F.max(reported("change")), "rank": F.sum(reported("rank"))}
+    with _in_blocks(graph, ranks) as blocks:
+        state = LoopState(blocks.start(_send_ranks))
+        while not state.totals or (state.totals["change"] or 0) > allowed_change:
+            first = iterate if state.totals else partial(iterate, base=base)
+            mail = blocks.step(of_kind(state.frame, SENT), first)
+            for _ in range(_ITERATIONS_PER_CHECK - 2):
+                mail = blocks.step(mail, iterate)
+            state.advance(blocks.step(mail.union(of_kind(state.frame, "ranks")), iterate), **totals)
+    rank_score = (F.col("rank_score") / F.lit(state.totals["rank"])).alias("rank_score")
+    return _kept_ranks(blocks, state.frame, ranks).select("vertex_id", rank_score)
 
-    def step(current: DataFrame) -> DataFrame:
-        return update(router.send(current), base)
 
-    with _routed_with_loops(graph, ranks) as router:
-        while not state.totals or (state.totals["change"] or 0) > allowed_change:
-            state.advance(chain(state.frame, step, _ITERATIONS_PER_CHECK), **totals)
-    rank_score = F.col("rank_score") / F.lit(state.totals["rank"])
-    return state.frame.select("vertex_id", rank_score.alias("rank_score"))
+# The code travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

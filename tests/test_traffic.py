@@ -5,6 +5,7 @@ import pytest
 from linkloom import settings
 from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cores import core_numbers
+from linkloom.operators.ranking import ranks_until_stable, ranks_within
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffled, tangle
@@ -32,3 +33,10 @@ def test_betweenness_adds_up_batches_of_packed_searches(spark, graph_of):
     with settings.overridden(spark, {settings.ROWS_PER_TASK: "40"}), shuffled(spark) as traffic:
         assert_rows(betweenness(graph_of(pairs), 120, 0), expected.items())
     assert traffic.rows < 10 * len(pairs)
+
+
+def test_ranks_within_an_error_send_packed_changes(spark, graph_of):
+    with shuffled(spark) as traffic:
+        found = dict(rows(ranks_within(graph_of(PAIRS), 1e-9)))
+    assert found == pytest.approx(plain_graph.surfer_ranks(LISTS, 60), rel=1e-9)
+    assert traffic.rows < 3 * len(PAIRS)
