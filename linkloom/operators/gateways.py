@@ -4,6 +4,9 @@ A page's guards are all among its ancestors in a tree of shortest paths, and the
 are, each page that links to it. So every page is hung under the common ancestor of its sources,
 round after round, until none moves; each parent is then the nearest guard. This is the iteration of
 Cooper, Harvey and Kennedy (2001), applied to all pages at once.
+
+Most pages have sources in two branches of the tree, so that only the start guards them. One pass
+over the edges finds those, and the rounds run on just the branches that still have a bypass.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +16,7 @@ from linkloom.loops import LoopState, fixed_partitions
 from linkloom.operators.graph import Graph
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.operators.traversal import click_depth
-from linkloom.operators.trees import common_ancestors, describe_tree
+from linkloom.operators.trees import common_ancestors, describe_tree, find_branches
 from linkloom.scratch import materialize, materialize_with_totals
 
 
@@ -57,28 +60,76 @@ def _rehang(tree: DataFrame, guards: DataFrame) -> DataFrame:
     return tree.join(guards, "vertex_id", "left").select("vertex_id", parent)
 
 
-def gateway_pages(graph: Graph, start: DataFrame) -> DataFrame:
-    """``vertex_id, gateway_id, cut_off_pages`` for every vertex that the one ``start`` reaches.
+def _free_from_branches(parents: DataFrame, links: DataFrame) -> DataFrame:
+    """Hang the pages with sources in two branches under the start, and find the branches anew."""
+    root = F.expr("if(depth = 1, parent_id, NULL)")
+    pages = find_branches(parents.where("depth > 0").withColumn("root", root))
+    heard = lookup(links, pages.selectExpr("vertex_id AS src", "branch"), "src").groupBy("dst")
+    freed = heard.agg(F.min("branch") != F.max("branch")).toDF("vertex_id", "is_free")
+    rehung = pages.join(freed, "vertex_id", "left").selectExpr(
+        "vertex_id",
+        "if(is_free, root, parent_id) AS parent_id",
+        "if(is_free OR vertex_id = branch, root, NULL) AS root",
+    )
+    return find_branches(materialize(rehung))
 
-    The gateway is the nearest other vertex on all paths from the start, and null for the start.
-    ``cut_off_pages`` counts the vertices that could not be reached without this one. Repeated edges
-    and self-links change nothing, and a start that is not in the graph gives no rows.
+
+def _unsettled(pages: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The branches in which a page may still rise, and the edges into their lower pages.
+
+    An edge from another branch frees a page just as one from the start would, and becomes that.
     """
-    parents = materialize(click_depth(graph, start).where(F.col("depth").isNotNull()))
-    links, totals = materialize_with_totals(graph.simple_edges(), edges=F.count("*"))
+    lower = pages.where("vertex_id != branch").withColumnRenamed("vertex_id", "dst")
+    inward = materialize(lookup(links, lower, "dst"))
+    edges = materialize(
+        lookup(inward, pages.selectExpr("vertex_id AS src", "branch AS origin"), "src")
+        .selectExpr("if(origin = branch, src, root) AS src", "dst", "parent_id", "branch")
+        .distinct()
+    )
+    branches = materialize(edges.where("src != parent_id").select("branch").distinct())
+    return branches, lookup(edges, branches, "branch", "left_semi").select("src", "dst")
+
+
+def _nearest_guards(parents: DataFrame, links: DataFrame) -> DataFrame:
+    """Raise the pages of a tree until the ``parent_id`` of each is its nearest guard."""
+    parents = materialize(parents)
+    links, totals = materialize_with_totals(links, edges=F.count("*"))
     tree, edges, guards = LoopState(parents), LoopState(links), LoopState(parents)
     risen = F.count_if("has_risen")
-    with fixed_partitions(graph.spark, totals["edges"]):
+    with fixed_partitions(links.sparkSession, totals["edges"]):
         while True:
             tree.advance(describe_tree(tree.frame))
             edges.advance(_open_edges(edges.frame, tree.frame))
             bypasses = edges.frame.where("src != parent_id")
             guards.advance(_raise_to_sources(bypasses, tree.frame), risen=risen)
             if not guards.totals["risen"]:
-                break
+                return tree.frame.selectExpr("vertex_id", "get(jumps, 0) AS parent_id")
             while guards.totals["risen"]:
                 guards.advance(_follow_feeders(guards.frame), risen=risen)
             tree.advance(_rehang(tree.frame, guards.frame))
-    return tree.frame.selectExpr(
-        "vertex_id", "get(jumps, 0) AS gateway_id", "size - 1 AS cut_off_pages"
+
+
+def gateway_pages(graph: Graph, start: DataFrame) -> DataFrame:
+    """``vertex_id, gateway_id, cut_off_pages`` for every vertex that the one ``start`` reaches.
+
+    The gateway is the nearest other vertex on all paths from the start, and null for the start.
+    ``cut_off_pages`` counts the vertices that could not be reached without this one. Repeated edges
+    and self-links change nothing, and a start that is not in the graph gives no rows.
+    """
+    parents, totals = materialize_with_totals(
+        click_depth(graph, start).where(F.col("depth").isNotNull()), pages=F.count("*")
     )
+    links = graph.links.where("src != dst").select("src", "dst")
+    columns = ["vertex_id", "parent_id"]
+    pages = _free_from_branches(parents, links)
+    branches, edges = _unsettled(pages, links)
+    moving = lookup(pages, branches, "branch", "left_semi").select(columns)
+    settled = lookup(pages, branches, "branch", "left_anti").select(columns)
+    moved = _nearest_guards(moving.union(parents.where("depth = 0").select(columns)), edges)
+    guards = materialize(settled.union(moved))
+    with fixed_partitions(graph.spark, totals["pages"]):
+        return materialize(
+            describe_tree(guards).selectExpr(
+                "vertex_id", "get(jumps, 0) AS gateway_id", "size - 1 AS cut_off_pages"
+            )
+        )

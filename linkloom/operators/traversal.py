@@ -1,12 +1,17 @@
 """Shortest paths and reachability from given pages."""
 
-from functools import reduce
+import sys
+from functools import partial, reduce
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom import settings
 from linkloom.loops import LoopState
-from linkloom.operators.graph import Graph, both_ways
+from linkloom.operators.blocks import Block, blocked, of_kind, reported
+from linkloom.operators.graph import Graph, at_both_ends, both_ways
 from linkloom.operators.routing import Router, routed
 from linkloom.operators.shortcuts import Shortcuts
 from linkloom.operators.skew import lookup, lookup_ends
@@ -18,6 +23,9 @@ _SHORT_PHASE, _LONG_PHASE = 5, 12
 
 _FORWARD, _BACKWARD, _EITHER_WAY = range(3)
 
+# A large graph is searched in blocks up to this depth, and beyond it with shortcuts.
+_NEAR_DEPTH, _LEVELS_PER_CHECK = 36, 6
+
 
 def _relax(router: Router, known: DataFrame) -> DataFrame:
     """Offer the depths that are new along every path; a depth that falls ``is_new`` in turn."""
@@ -57,25 +65,80 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
         known, length = known.where(~is_final), _SHORT_PHASE if shortcuts.extend() else _LONG_PHASE
 
 
+def _reach_level(searches: list[int], level: int, block: Block) -> dict[str, int]:
+    """Give ``level`` as their depth to the vertices that are reached now; -1 is not reached."""
+    front = 0
+    for search in searches:
+        if level:
+            (depth,) = block.kept("depths", search)
+            is_new = (block.receive(search, search == _BACKWARD) > 0) & (depth < 0)
+        else:
+            depth, is_new = -1, block.column("is_start").to_numpy()
+        block.keep("depths", search, depth=np.where(is_new, level, depth).astype(np.int32))
+        if is_new.any():
+            block.send(is_new.astype(float), search, search == _BACKWARD)
+        front += is_new.sum()
+    return {"front": front}
+
+
+def _name_depths(block: Block) -> None:
+    for search in block.parts("depths"):
+        (depth,), number = block.kept("depths", search), np.full(block.size, search, np.int32)
+        block.keep("named", search, vertex_id=block.column("vertex_id"), search=number, depth=depth)
+
+
+def _near_distances(
+    edges: DataFrame, start: DataFrame, searches: list[int]
+) -> tuple[DataFrame, bool]:
+    """The distances up to ``_NEAR_DEPTH``, and whether those are all."""
+    ends = at_both_ends(edges).withColumn("is_start", F.lit(False))
+    flagged = ends.union(start.select("vertex_id", F.lit(True)).dropna())
+    vertices = flagged.groupBy("vertex_id").agg(F.max("is_start").alias("is_start"))
+    with blocked(edges.select("src", "dst"), vertices) as blocks:
+        state = LoopState(blocks.start(partial(_reach_level, searches, 0)))
+        for first in range(1, _NEAR_DEPTH, _LEVELS_PER_CHECK):
+            mail = state.frame
+            for level in range(first, first + _LEVELS_PER_CHECK):
+                mail = blocks.step(mail, partial(_reach_level, searches, level))
+            state.advance(mail, front=F.sum(reported("front")))
+            if is_whole := not state.totals["front"]:
+                break
+        state.advance(blocks.step(of_kind(state.frame, "depths"), _name_depths))
+        depths = blocks.rows(state.frame, "named", "search int, depth int")
+        return materialize(depths.where("depth >= 0")), is_whole
+
+
+def _distances_from(edges: DataFrame, start: DataFrame, searches: list[int]) -> DataFrame:
+    """``distances`` from ``start`` over distinct, stored edges: forward, backward or both."""
+    directed = _two_searches(edges).where(F.col("search").isin(searches))
+    if edges.count() <= settings.rows_per_task(edges.sparkSession):
+        return distances(directed, start.withColumn("search", F.explode(F.lit(searches))))
+    near, is_whole = _near_distances(edges, start, searches)
+    if is_whole:
+        return near
+    spent = near.selectExpr("vertex_id AS dst", "search")
+    unspent = materialize(lookup(directed, spent, ["dst", "search"], "left_anti"))
+    far = distances(unspent, near.where(F.col("depth") == _NEAR_DEPTH)).where("depth > 0")
+    return near.unionByName(far.withColumn("depth", F.col("depth") + _NEAR_DEPTH))
+
+
 def click_depth(graph: Graph, start: DataFrame) -> DataFrame:
     """Every vertex's ``depth`` from the ``start`` vertex, and its least possible ``parent_id``."""
     edges = materialize(graph.simple_edges())
-    search = F.lit(0)
-    depths = distances(edges.withColumn("search", search), start.withColumn("search", search))
-    depths = materialize(depths.drop("search"))
+    depths = materialize(_distances_from(edges, start, [_FORWARD]).select("vertex_id", "depth"))
     parents = (
-        lookup_ends(edges, depths)
-        .where(F.col("src_depth") + 1 == F.col("dst_depth"))
-        .groupBy(F.col("dst").alias("vertex_id"))
+        lookup(edges, depths.toDF("src", "depth"), "src")
+        .groupBy(F.col("dst").alias("vertex_id"), (F.col("depth") + 1).alias("depth"))
         .agg(F.min("src").alias("parent_id"))
     )
-    return graph.vertices().join(depths, "vertex_id", "left").join(parents, "vertex_id", "left")
+    reached = depths.join(parents, ["vertex_id", "depth"], "left")
+    return graph.vertices().join(reached, "vertex_id", "left")
 
 
-def _reached_by(edges: DataFrame, starts: DataFrame, **searches: int) -> DataFrame:
+def _reached_by(depths: DataFrame, **searches: int) -> DataFrame:
     """One row per reached vertex, with a flag for each of the named searches."""
     flags = (F.some(F.col("search") == number).alias(name) for name, number in searches.items())
-    return materialize(distances(edges, starts).groupBy("vertex_id").agg(*flags))
+    return materialize(depths.groupBy("vertex_id").agg(*flags))
 
 
 def _two_searches(edges: DataFrame) -> DataFrame:
@@ -85,7 +148,8 @@ def _two_searches(edges: DataFrame) -> DataFrame:
 def reach_both_ways(edges: DataFrame, start: DataFrame) -> DataFrame:
     """The vertices with a path ``from_start``, ``to_start`` or both, over distinct ``edges``."""
     starts = start.withColumn("search", F.explode(F.lit([_FORWARD, _BACKWARD])))
-    return _reached_by(_two_searches(edges), starts, from_start=_FORWARD, to_start=_BACKWARD)
+    depths = distances(_two_searches(edges), starts)
+    return _reached_by(depths, from_start=_FORWARD, to_start=_BACKWARD)
 
 
 def _fringe(edges: DataFrame, body: DataFrame) -> DataFrame:
@@ -96,7 +160,8 @@ def _fringe(edges: DataFrame, body: DataFrame) -> DataFrame:
     outward = materialize(outward.withColumn("search", also_undirected).distinct())
     senders = outward.selectExpr("search", "src AS vertex_id").distinct()
     exits = senders.join(body, "vertex_id", "left_semi")
-    return _reached_by(outward, exits, from_in=_FORWARD, to_out=_BACKWARD, joined=_EITHER_WAY)
+    depths = distances(outward, exits)
+    return _reached_by(depths, from_in=_FORWARD, to_out=_BACKWARD, joined=_EITHER_WAY)
 
 
 def bow_tie_regions(graph: Graph, front: DataFrame) -> DataFrame:
@@ -122,3 +187,7 @@ def bow_tie_regions(graph: Graph, front: DataFrame) -> DataFrame:
         .join(_fringe(edges, body), "vertex_id", "left")
         .select("vertex_id", region.alias("region"))
     )
+
+
+# The code travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.columns import rows_of
 from linkloom.loops import LoopState
 from linkloom.operators.skew import lookup, lookup_ends
+from linkloom.scratch import materialize_with_totals
 
 
 def _double_jumps(tree: DataFrame, known: int) -> DataFrame:
@@ -52,6 +53,23 @@ def describe_tree(parents: DataFrame) -> DataFrame:
     return tree
 
 
+def find_branches(pages: DataFrame) -> DataFrame:
+    """Give each ``vertex_id, parent_id`` its ``branch``: its ancestor just below the ``root``.
+
+    The root has no row. Only its children, which are their own branch, come with their ``root``.
+    """
+    branch = "if(root IS NULL, parent_id, vertex_id) AS branch"
+    pages, is_open = pages.selectExpr("vertex_id", "parent_id", branch, "root"), F.isnull("root")
+    while True:
+        climbing = pages.where(is_open).selectExpr("vertex_id", "parent_id", "branch AS via")
+        climbed = lookup(climbing, pages.selectExpr("vertex_id AS via", "branch", "root"), "via")
+        pages, totals = materialize_with_totals(
+            pages.where(~is_open).unionByName(climbed.drop("via")), open=F.count_if(is_open)
+        )
+        if not totals["open"]:
+            return pages
+
+
 def _climb(pairs: DataFrame, tree: DataFrame) -> DataFrame:
     """Take the longest jump that passes no common ancestor, with the lower end or with both."""
     gap = F.col("a_height") - F.col("b_height")

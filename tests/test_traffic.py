@@ -5,7 +5,9 @@ import pytest
 from linkloom import settings
 from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cores import core_numbers
+from linkloom.operators.gateways import gateway_pages
 from linkloom.operators.ranking import ranks_until_stable, ranks_within
+from linkloom.operators.traversal import bow_tie_regions, click_depth
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffled, tangle
@@ -40,3 +42,16 @@ def test_ranks_within_an_error_send_packed_changes(spark, graph_of):
         found = dict(rows(ranks_within(graph_of(PAIRS), 1e-9)))
     assert found == pytest.approx(plain_graph.surfer_ranks(LISTS, 60), rel=1e-9)
     assert traffic.rows < 3 * len(PAIRS)
+
+
+def test_gateways_climb_no_tree_for_pages_with_sources_in_two_branches(spark, graph_of, table):
+    with shuffled(spark) as traffic:
+        found = gateway_pages(graph_of(PAIRS), table([(0,)], "vertex_id bigint"))
+        assert_rows(found, plain_graph.gateways(LISTS, 0))
+    assert traffic.rows < 10 * len(PAIRS)
+
+
+def test_a_search_in_blocks_goes_on_along_a_chain(graph_of, table):
+    pairs = [*PAIRS, *((page, page + 1) for page in range(399, 450))]
+    found = click_depth(graph_of(pairs), table([(0,)], "vertex_id bigint")).drop("parent_id")
+    assert_rows(found, plain_graph.depths(plain_graph.out_lists(pairs), 0).items())
