@@ -8,6 +8,7 @@ from linkloom.operators.cores import core_numbers
 from linkloom.operators.gateways import gateway_pages
 from linkloom.operators.ranking import ranks_until_stable, ranks_within
 from linkloom.operators.traversal import bow_tie_regions, click_depth
+from linkloom.operators.walks import personal_rank
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
 from tests.support.traffic import shuffled, tangle
@@ -55,3 +56,9 @@ def test_a_search_in_blocks_goes_on_along_a_chain(graph_of, table):
     pairs = [*PAIRS, *((page, page + 1) for page in range(399, 450))]
     found = click_depth(graph_of(pairs), table([(0,)], "vertex_id bigint")).drop("parent_id")
     assert_rows(found, plain_graph.depths(plain_graph.out_lists(pairs), 0).items())
+
+
+def test_walkers_move_but_their_edges_stay(spark, graph_of):
+    with shuffled(spark) as traffic:
+        assert rows(personal_rank(graph_of(PAIRS), 0.05, walkers=1))
+    assert traffic.rows < 10 * len(PAIRS)
