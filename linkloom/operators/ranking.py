@@ -23,7 +23,7 @@ from linkloom.functions.columns import total
 from linkloom.loops import LoopState, iteration_numbers
 from linkloom.operators.blocks import SENT, Block, BlockGraph, blocked, of_kind, reported
 from linkloom.operators.graph import Graph
-from linkloom.operators.routing import Router, routed, with_loops
+from linkloom.operators.routing import with_loops
 from linkloom.operators.skew import lookup
 from linkloom.scratch import materialize_with_totals
 from linkloom.settings import DAMPING, ITERATIONS
@@ -159,6 +159,18 @@ def _send_ranks(block: Block, ranks: np.ndarray | None = None) -> None:
     block.send(_per_edge(block, ranks))
 
 
+def _iterate(base: float, damping: float, block: Block) -> dict[str, float]:
+    ranks = base + damping * block.receive()
+    changes = np.abs(ranks - block.kept("ranks")[1])
+    _send_ranks(block, ranks)
+    return {
+        "next_mass": ranks[block.column("out_degree").to_numpy() == 0].sum(),
+        "total_change": changes.sum(),
+        "max_change": changes.max(),
+        "total_rank": ranks.sum(),
+    }
+
+
 def _kept_ranks(blocks: BlockGraph, mail: DataFrame, start: DataFrame) -> DataFrame:
     degree_type = dict(start.dtypes)["out_degree"]
     return blocks.rows(mail, "ranks", f"rank_score double, out_degree {degree_type}")
@@ -170,37 +182,34 @@ class RankRun:
     An iteration is one shuffle and one checkpoint, during which the next dangling mass is summed.
     """
 
-    def __init__(self, start: RankStart, router: Router, damping: float):
+    def __init__(self, start: RankStart, blocks: BlockGraph, damping: float):
         self.start, self._vertex_count, self._mass = start
-        self._router, self._damping = router, damping
-        self._update = _Update(damping)
-        self._state = LoopState(self.start)
+        self._blocks, self._damping = blocks, damping
+        self._state = LoopState(blocks.start(_send_ranks))
         self._totals = {
-            "next_mass": F.expr("sum(if(out_degree = 0, rank_score, 0))"),
-            "total_change": F.expr("sum(abs(rank_score - old_score))"),
-            "max_change": F.expr("max(abs(rank_score - old_score))"),
-            "total_rank": F.expr("sum(rank_score)"),
+            "next_mass": F.sum(reported("next_mass")),
+            "total_change": F.sum(reported("total_change")),
+            "max_change": F.max(reported("max_change")),
+            "total_rank": F.sum(reported("total_rank")),
         }
 
     @property
     def ranks(self) -> DataFrame:
         """The current ``vertex_id, rank_score, out_degree``; readable during the next step too."""
-        return self._state.frame.select("vertex_id", "rank_score", "out_degree")
+        if not self._state.totals:
+            return self.start
+        return _kept_ranks(self._blocks, self._state.frame, self.start)
 
     def step(self) -> StepReport:
         """Run one iteration."""
         base = _jump_rank(self._mass, self._vertex_count, self._damping)
-        sent = self._router.send(self._state.frame)
-        self._state.advance(self._update(sent, base), **self._totals)
+        mail = self._blocks.step(self._state.frame, partial(_iterate, base, self._damping))
+        self._state.advance(mail, **self._totals)
         totals = {name: value or 0.0 for name, value in self._state.totals.items()}
         used_mass, self._mass = self._mass, totals.pop("next_mass")
         return StepReport(used_mass, **totals)
 
 
-def _routed_with_loops(graph: Graph, ranks: DataFrame) -> AbstractContextManager[Router]:
-    return routed(with_loops(graph.merged_edges(), ranks), keys_from=graph.links)
-
-
 def _in_blocks(graph: Graph, ranks: DataFrame) -> AbstractContextManager[BlockGraph]:
     return blocked(graph.merged_edges().where("weight != 0"), ranks, keys_from=graph.links)
 
@@ -211,8 +220,8 @@ def rank_run(
 ) -> Iterator[RankRun]:
     """Set up a run from 1/N, or from the ``saved`` ``rank_score`` of a vertex that has one."""
     start = _starting_ranks(graph, saved, options)
-    with _routed_with_loops(graph, start.ranks) as router:
-        yield RankRun(start, router, options.damping)
+    with _in_blocks(graph, start.ranks) as blocks:
+        yield RankRun(start, blocks, options.damping)
 
 
 def surfer_ranks(

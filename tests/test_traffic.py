@@ -45,6 +45,14 @@ def test_ranks_within_an_error_send_packed_changes(spark, graph_of):
     assert traffic.rows < 3 * len(PAIRS)
 
 
+def test_ranks_until_stable_send_arrays(spark, graph_of):
+    with shuffled(spark) as traffic:
+        found = rows(ranks_until_stable(graph_of(PAIRS), 1e-12))
+    expected = plain_graph.surfer_ranks(LISTS, found[0][2])
+    assert {vertex: rank for vertex, rank, _ in found} == pytest.approx(expected, rel=1e-9)
+    assert traffic.rows < 3 * len(PAIRS)
+
+
 def test_gateways_climb_no_tree_for_pages_with_sources_in_two_branches(spark, graph_of, table):
     with shuffled(spark) as traffic:
         found = gateway_pages(graph_of(PAIRS), table([(0,)], "vertex_id bigint"))
