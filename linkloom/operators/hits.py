@@ -5,14 +5,19 @@ iteration gives the in- and out-degrees. ``normalized_hits`` is Kleinberg's form
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
-from linkloom.loops import STEPS_PER_CHECKPOINT, LoopState, chain, iteration_numbers
+from linkloom.loops import STEPS_PER_CHECKPOINT, LoopState, iteration_numbers
+from linkloom.operators.blocks import SENT, Block, BlockGraph, blocked, of_kind
 from linkloom.operators.graph import Graph, both_ways
 from linkloom.operators.routing import Router, routed
 from linkloom.operators.skew import lookup, lookup_ends
@@ -21,6 +26,8 @@ from linkloom.settings import ITERATIONS
 
 SCORES = ("authority_score", "hub_score")
 
+_TO_AUTHORITIES, _TO_HUBS = range(2)
+
 # A score grows by at most the squared edge count per iteration, so this many iterations between
 # rescalings keep even the sum of its squares far below the largest double.
 _RESCALE_EVERY = 3
@@ -49,35 +56,56 @@ def hits_step(graph: Graph, saved: DataFrame | None = None) -> DataFrame:
     return _sum_scores(lookup(edges, scores, "src", "left").fillna(1.0, list(SCORES)))
 
 
+def _send_scores(block: Block) -> None:
+    block.send(block.column("hub_score").to_numpy(), _TO_AUTHORITIES)
+    block.send(block.column("authority_score").to_numpy(), _TO_HUBS, backward=True)
+
+
+def _swap_scores(block: Block, keep: bool) -> None:
+    authorities, hubs = block.receive(_TO_AUTHORITIES), block.receive(_TO_HUBS, backward=True)
+    block.send(hubs, _TO_AUTHORITIES)
+    block.send(authorities, _TO_HUBS, backward=True)
+    if keep:
+        block.keep(
+            "scores",
+            vertex_id=block.column("vertex_id"),
+            authority_score=pa.array(authorities, mask=~block.can_receive()),
+            hub_score=pa.array(hubs, mask=~block.can_receive(backward=True)),
+        )
+
+
 class HitsRun:
     """Repeated ``hits_step`` on edges that are laid out once; see ``hits_run``."""
 
-    def __init__(self, router: Router, first_scores: DataFrame):
-        self._router = router
-        # The state starts as the plan of the first iteration, which the first step carries out.
-        self._state = LoopState(first_scores)
-        self._steps_ahead = 1
+    def __init__(self, blocks: BlockGraph):
+        self._blocks = blocks
+        self._state = LoopState(blocks.start(_send_scores))
 
     @property
     def scores(self) -> DataFrame:
         """The scores after the latest step; they stay readable during the next one."""
-        return self._state.frame
+        columns = ", ".join(f"{score} double" for score in SCORES)
+        return self._blocks.rows(self._state.frame, "scores", columns)
 
     def step(self, iterations: int = 1) -> None:
         """Run some iterations as one plan, and checkpoint the last."""
-        missing, self._steps_ahead = iterations - self._steps_ahead, 0
-        self._state.advance(chain(self.scores, self._following, missing))
-
-    def _following(self, scores: DataFrame) -> DataFrame:
-        return _sum_scores(self._router.send(scores))
+        mail = self._state.frame
+        for left in reversed(range(iterations)):
+            mail = self._blocks.step(of_kind(mail, SENT), partial(_swap_scores, keep=not left))
+        self._state.advance(mail)
 
 
 @contextmanager
 def hits_run(graph: Graph, saved: DataFrame | None = None) -> Iterator[HitsRun]:
     """Set up a run from scores of 1, or from ``saved`` scores where they exist."""
-    first_scores = hits_step(graph, saved)
-    with routed(_two_way_edges(graph.merged_edges()), keys_from=both_ways(graph.edges())) as router:
-        yield HitsRun(router, first_scores)
+    start = Graph(graph.edges()).vertices()
+    if saved is None:
+        start = start.withColumns(dict.fromkeys(SCORES, F.lit(1.0)))
+    else:
+        scores = saved.select("vertex_id", *(F.col(score).cast("double") for score in SCORES))
+        start = start.join(scores, "vertex_id", "left").fillna(1.0, list(SCORES))
+    with blocked(graph.merged_edges(), start, keys_from=graph.edges()) as blocks:
+        yield HitsRun(blocks)
 
 
 def hits(graph: Graph, saved: DataFrame | None = None, iterations: int = ITERATIONS) -> DataFrame:
@@ -140,3 +168,7 @@ def topic_hits(graph: Graph, roots: DataFrame, iterations: int = ITERATIONS) ->
     edges = lookup_ends(graph.edges(), topics_of_vertex).withColumn("topic", shared)
     subgraphs = Graph(materialize(edges.select(*ends, "weight")))
     return hits(subgraphs, iterations=iterations).select("vertex_id.*", *SCORES)
+
+
+# The code travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

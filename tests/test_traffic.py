@@ -6,6 +6,7 @@ from linkloom import settings
 from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cores import core_numbers
 from linkloom.operators.gateways import gateway_pages
+from linkloom.operators.hits import hits
 from linkloom.operators.ranking import ranks_until_stable, ranks_within
 from linkloom.operators.traversal import bow_tie_regions, click_depth
 from linkloom.operators.walks import personal_rank
@@ -70,3 +71,10 @@ def test_walkers_move_but_their_edges_stay(spark, graph_of):
     with shuffled(spark) as traffic:
         assert rows(personal_rank(graph_of(PAIRS), 0.05, walkers=1))
     assert traffic.rows < 10 * len(PAIRS)
+
+
+def test_hubs_and_authorities_share_one_layout(spark, graph_of):
+    authorities, hubs = plain_graph.hits(LISTS, 10)
+    with shuffled(spark) as traffic:
+        assert_rows(hits(graph_of(PAIRS)), [(v, authorities[v], hubs[v]) for v in LISTS])
+    assert traffic.rows < 3 * len(PAIRS)
