@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom import settings
 from linkloom.functions.columns import total
 from linkloom.loops import LoopState
 from linkloom.operators.components import name_groups
@@ -56,16 +57,24 @@ def _choose_labels(router: Router, members: DataFrame, volume: int, sweep: _Swee
     best = f"max_by(struct(label_volume, label), struct({gain}, is_own, label))"
     if sweep.only_to_larger:
         best = f"greatest({best}, max_by(struct(label_volume, label), is_own))"
-    return (
-        router.send(lookup(members, label_volumes, "label"))
-        .where(f"src = dst OR {sweep.movers}")
-        .groupBy("dst", "dst_degree", "label", "label_volume")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("some(src = dst) AS is_own"))
-        .groupBy("dst")
-        .agg(F.max("dst_degree"), F.expr(f"{best}.label"))
-        .toDF("vertex_id", "degree", "label")
+    heard = router.send(lookup(members, label_volumes, "label"))
+    heard = heard.where(f"src = dst OR {sweep.movers}").selectExpr(
+        "dst", "dst_degree", "label", "label_volume", "weight", "src = dst AS is_own"
     )
 
+    def choose(offers: DataFrame) -> DataFrame:
+        return (
+            offers.groupBy("dst", "dst_degree", "label", "label_volume")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("some(is_own) AS is_own"))
+            .groupBy("dst")
+            .agg(F.max("dst_degree"), F.expr(f"{best}.label"))
+            .toDF("vertex_id", "degree", "label")
+        )
+
+    # Only a hub's offers are worth summing before they travel; the others need just one shuffle.
+    is_hub = F.col("dst_degree") > settings.rows_per_task(members.sparkSession)
+    return choose(heard.where(~is_hub).repartition("dst")).union(choose(heard.where(is_hub)))
+
 
 def _move_vertices(edges: DataFrame, vertices: DataFrame, volume: int) -> DataFrame:
     # Over an edge without weight to itself, each vertex also hears of its own community.
@@ -79,15 +88,25 @@ def _move_vertices(edges: DataFrame, vertices: DataFrame, volume: int) -> DataFr
     return materialize(state.frame.select("vertex_id", "label"))
 
 
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges between communities. Both directions are alike, so only one is worked out."""
+    between = lookup_ends(edges.where("src <= dst"), labels).selectExpr(
+        "least(src_label, dst_label) AS src",
+        "greatest(src_label, dst_label) AS dst",
+        "if(src != dst AND src_label = dst_label, 2, 1) * weight AS weight",
+    )
+    pairs = Graph(between).merged().stored()
+    return pairs.links.union(pairs.reversed().links.where("src != dst"))
+
+
 def link_communities(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:
     """Every vertex's ``community_id`` and ``community_size``, with directions ignored."""
-    edges = materialize(both_ways(graph.neighbor_pairs())).withColumn("weight", F.lit(1))
+    edges = both_ways(materialize(graph.neighbor_pairs())).withColumn("weight", F.lit(1))
     vertices, volume, modularity = _weigh_vertices(edges)
     merges = []
     while True:
         labels = _move_vertices(edges, vertices, volume)
-        between = lookup_ends(edges, labels).select("src_label", "dst_label", "weight")
-        edges = materialize(Graph(between.toDF("src", "dst", "weight")).merged_edges())
+        edges = _contract(edges, labels)
         vertices, _, reached = _weigh_vertices(edges)
         gain, modularity = reached - modularity, reached
         if gain > 0 or not merges:

@@ -1,8 +1,11 @@
 """Graph jobs give the right rows without shuffling a row for every edge in every step."""
 
+from collections import Counter
+
 import pytest
 
 from linkloom import settings
+from linkloom.operators import communities
 from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cores import core_numbers
 from linkloom.operators.gateways import gateway_pages
@@ -78,3 +81,16 @@ def test_hubs_and_authorities_share_one_layout(spark, graph_of):
     with shuffled(spark) as traffic:
         assert_rows(hits(graph_of(PAIRS)), [(v, authorities[v], hubs[v]) for v in LISTS])
     assert traffic.rows < 3 * len(PAIRS)
+
+
+def test_communities_contract_each_pair_once(spark, table):
+    pairs = [(a, b) for a, b in PAIRS if a < b]
+    edges = [*((a, b, 1) for a, b in pairs), *((b, a, 1) for a, b in pairs), (5, 5, 6)]
+    labels = table([(vertex, vertex % 3) for vertex in LISTS], "vertex_id bigint, label bigint")
+    expected = Counter()
+    for src, dst, weight in edges:
+        expected[src % 3, dst % 3] += weight
+    with shuffled(spark) as traffic:
+        found = communities._contract(table(edges, "src bigint, dst bigint, weight int"), labels)
+        assert_rows(found, [(*pair, weight) for pair, weight in expected.items()])
+    assert traffic.rows < 3 * len(pairs)
