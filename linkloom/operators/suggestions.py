@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom import settings
 from linkloom.functions.columns import total
 from linkloom.operators.graph import Graph, first_seen
 from linkloom.operators.ordering import number_edges, top_rows_per_group
@@ -23,6 +24,9 @@ _OLDER_SHARE = 0.7
 # A kind of link starts with this many imagined trials at the overall rate.
 _PRIOR_TRIALS = 200
 
+# A page's targets travel as arrays of at most so many.
+_SLOTS_PER_PIECE = 64
+
 _KIND = ["is_mutual", "src_out_class", "src_in_class", "dst_in_class"]
 
 
@@ -97,28 +101,56 @@ def _best_copies(rated: DataFrame, length: int) -> DataFrame:
     """
     best_first = [F.desc("copy_rate"), "dst"]
     numbered, extents = number_edges(rated.select("src", "dst", "copy_rate"), best_first)
-    needed = F.least("slots", F.col("src_out_degree") + length)
-    slots = F.explode(F.sequence("first_slot", F.col("first_slot") + needed - 1)).alias("slot")
-    wanted = lookup(rated, extents.withColumnRenamed("src", "dst"), "dst").select("src", slots)
-    offered = materialize(numbered.select("slot", "dst", "copy_rate"))
-    return lookup(wanted, offered, "slot").select("src", "dst", "copy_rate")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "dst", "copy_rate"))).alias("links")
+    offered = materialize(
+        numbered.groupBy("src", F.expr(f"slot div {_SLOTS_PER_PIECE} AS piece"))
+        .agg(in_order, F.min("slot").alias("from_slot"))
+        .select("src", "piece", "from_slot", "links.dst", "links.copy_rate")
+        .toDF("dst", "piece", "from_slot", "targets", "scores")
+    )
+    last_slot = F.col("first_slot") + F.least("slots", F.col("src_out_degree") + length) - 1
+    pieces = f"sequence(first_slot div {_SLOTS_PER_PIECE}, last_slot div {_SLOTS_PER_PIECE})"
+    wanted = materialize(
+        lookup(rated, extents.withColumnRenamed("src", "dst"), "dst")
+        .withColumn("last_slot", last_slot)
+        .selectExpr("src", "dst", "last_slot", f"explode({pieces}) AS piece")
+    )
+    needed = F.least(F.expr("last_slot - from_slot + 1"), F.lit(_SLOTS_PER_PIECE)).cast("int")
+    cut = (F.slice(name, 1, needed).alias(name) for name in ("targets", "scores"))
+    return lookup(wanted, offered, ["dst", "piece"]).select("src", *cut)
 
 
-def best_new_links(rated: DataFrame, length: int) -> DataFrame:
-    """The exact top lists that follow from known links with their degrees and rates."""
-    answerable = rated.where(F.col("dst_out_degree") > 0)
+def _top_offers(offers: DataFrame, length: int) -> DataFrame:
+    """The best of the ``targets`` offered to each ``src``, other than itself and known ones."""
     candidates = (
-        answerable.selectExpr("dst AS src", "src AS dst", "answer_rate AS score")
-        .union(_best_copies(rated, length))
-        .groupBy("src", "dst")
-        .agg(F.max("score").alias("score"))
-        .where(F.col("src") != F.col("dst"))
-        .join(rated, ["src", "dst"], "left_anti")
+        offers.select("src", "is_known", F.inline(F.arrays_zip("targets", "scores")))
+        .groupBy("src", F.col("targets").alias("dst"))
+        .agg(F.max("scores").alias("score"), F.max("is_known").alias("is_known"))
+        .where("src != dst AND NOT is_known")
     )
     best = top_rows_per_group(candidates, ["src"], [F.desc("score"), "dst"], length)
     return best.select("src", "position", "dst", "score")
 
 
+def best_new_links(rated: DataFrame, length: int) -> DataFrame:
+    """The exact top lists that follow from known links with their degrees and rates."""
+    offers = (
+        rated.where(F.col("dst_out_degree") > 0)
+        .selectExpr("dst AS src", "array(src) AS targets", "array(answer_rate) AS scores")
+        .union(_best_copies(rated, length))
+        .withColumn("is_known", F.lit(False))
+        .union(rated.selectExpr("src", "array(dst)", "array(0.0D)", "true"))
+    )
+    # One shuffle brings a page all its offers. Those of a hub are first thinned out on many tasks.
+    most_offers = F.pow("out_degree", 2) + F.col("out_degree") * length + F.col("in_degree")
+    is_hub = most_offers > settings.rows_per_task(rated.sparkSession)
+    hubs = Graph.from_links(rated).degrees().where(is_hub)
+    hubs = materialize(hubs.selectExpr("vertex_id AS src"))
+    usual = lookup(offers, hubs, "src", "left_anti").repartition("src")
+    crowded = lookup(offers, hubs, "src", "left_semi")
+    return _top_offers(usual, length).union(_top_offers(crowded, length))
+
+
 def suggest_links(link_edges: DataFrame, cutoff: datetime, length: int) -> DataFrame:
     """The best new targets, ``src, position, dst, score``, of each page that has links.
 

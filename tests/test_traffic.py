@@ -11,6 +11,7 @@ from linkloom.operators.cores import core_numbers
 from linkloom.operators.gateways import gateway_pages
 from linkloom.operators.hits import hits
 from linkloom.operators.ranking import ranks_until_stable, ranks_within
+from linkloom.operators.suggestions import best_new_links
 from linkloom.operators.traversal import bow_tie_regions, click_depth
 from linkloom.operators.walks import personal_rank
 from tests.support import plain_graph
@@ -94,3 +95,20 @@ def test_communities_contract_each_pair_once(spark, table):
         found = communities._contract(table(edges, "src bigint, dst bigint, weight int"), labels)
         assert_rows(found, [(*pair, weight) for pair, weight in expected.items()])
     assert traffic.rows < 3 * len(pairs)
+
+
+def test_suggestions_move_lists_of_targets_instead_of_paths(spark, table):
+    rates = {(src, dst): (src * dst % 97 + 1) / 100 for src, dst in PAIRS}
+    rated = table(
+        [(src, dst, 25, 25, 0.0, rate) for (src, dst), rate in rates.items()],
+        "src bigint, dst bigint, src_out_degree bigint, dst_out_degree bigint, "
+        "answer_rate double, copy_rate double",
+    )
+    expected = []
+    for src, known in LISTS.items():
+        paths = ((-rates[via, dst], dst) for via in known for dst in LISTS[via])
+        rate, dst = min(path for path in paths if path[1] not in (src, *known))
+        expected.append((src, 1, dst, -rate))
+    with shuffled(spark) as traffic:
+        assert_rows(best_new_links(rated, length=1), expected)
+    assert traffic.rows < 25 * len(PAIRS)
