@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from linkloom import settings
+from linkloom.jobs import restartable
 from linkloom.operators import communities
 from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cores import core_numbers
@@ -112,3 +113,12 @@ def test_suggestions_move_lists_of_targets_instead_of_paths(spark, table):
     with shuffled(spark) as traffic:
         assert_rows(best_new_links(rated, length=1), expected)
     assert traffic.rows < 25 * len(PAIRS)
+
+
+def test_saved_hubs_and_authorities_continue_on_one_layout(spark, graph_of, tmp_path):
+    authorities, hubs = plain_graph.hits(LISTS, 4)
+    restartable.hits_with_snapshots(graph_of(PAIRS), str(tmp_path), 1)
+    with shuffled(spark) as traffic:
+        found = restartable.hits_with_snapshots(graph_of(PAIRS), str(tmp_path), 4)
+        assert_rows(found, [(v, authorities[v], hubs[v]) for v in LISTS])
+    assert traffic.rows < 3 * len(PAIRS)
