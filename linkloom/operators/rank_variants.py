@@ -1,17 +1,32 @@
 """Ranking with a chosen place to jump to, and on graphs that are reshaped first."""
 
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
-from linkloom.loops import repeat
+from linkloom.loops import LoopState, repeat
+from linkloom.operators.blocks import Block, blocked, reported
 from linkloom.operators.graph import Graph, at_both_ends
+from linkloom.operators.ordering import top_rows
 from linkloom.operators.ranking import surfer_ranks
 from linkloom.operators.routing import routed
 from linkloom.operators.skew import lookup, lookup_ends, profile_keys
 from linkloom.scratch import materialize, materialize_with_totals
 from linkloom.settings import DAMPING, ITERATIONS
 
+# So many rankings are held as an array each. More, such as one per host, are held as rows of just
+# the vertices that they reach.
+_MOST_DENSE_GROUPS = 32
+
+# A block of full size holds the messages of this many rankings.
+_GROUPS_PER_BLOCK = 8
+
 
 def _transitions(graph: Graph) -> DataFrame:
     """One row per linked pair, with the ``chance`` that a surfer at ``src`` picks ``dst``."""
@@ -20,6 +35,48 @@ def _transitions(graph: Graph) -> DataFrame:
     return edges.selectExpr("src", "dst", "weight / out_degree AS chance")
 
 
+def _jump_and_follow(
+    jumps: list[float], damping: float, is_last: bool, block: Block
+) -> dict[str, float]:
+    """Add each group's jump to its seeds, and report how much of its rank follows a link next."""
+    seed_of, out_degree = block.column("seed_of"), block.column("out_degree").to_numpy()
+    seeds, groups = pc.list_parent_indices(seed_of).to_numpy(), pc.list_flatten(seed_of).to_numpy()
+    following = {}
+    for number, jump in enumerate(jumps):
+        ranks = damping * block.receive(number)
+        ranks[seeds[groups == number]] += jump
+        following[str(number)] = damping * ranks[out_degree > 0].sum()
+        if not is_last:
+            block.send(ranks / np.where(out_degree > 0, out_degree, 1), number)
+        elif len(reached := np.flatnonzero(ranks)):
+            ids, numbers = block.column("vertex_id").take(reached), np.full(len(reached), number)
+            block.keep("ranks", number, vertex_id=ids, _number=numbers, rank_score=ranks[reached])
+    return following
+
+
+def _dense_ranks(
+    graph: Graph, seeds: DataFrame, sizes: DataFrame, iterations: int, damping: float
+) -> DataFrame:
+    """``seeded_ranks`` for a few groups, whose jumps are summed while an iteration is stored."""
+    group = sizes.columns[0]
+    numbered = top_rows(sizes.toDF("_group", "size"), ["_group"], _MOST_DENSE_GROUPS)
+    counts = [row["size"] for row in sorted(numbered.collect(), key=lambda row: row.position)]
+    names = F.broadcast(numbered.selectExpr("_group", "position - 1").toDF(group, "_number"))
+    seed_of = seeds.join(names, group).groupBy("vertex_id").agg(F.collect_list("_number"))
+    degrees = graph.degrees().selectExpr("vertex_id", "double(out_degree) AS out_degree")
+    vertices = degrees.join(materialize(seed_of.toDF("vertex_id", "seed_of")), "vertex_id", "left")
+    totals = {str(number): F.sum(reported(str(number))) for number in range(len(counts))}
+    load = len(counts) / _GROUPS_PER_BLOCK
+    with blocked(graph.merged_edges(), vertices, keys_from=graph.links, load=load) as blocks:
+        state = LoopState(vertices)
+        for done in range(iterations + 1):
+            jumps = [(1 - state.totals.get(name, 0)) / size for name, size in zip(totals, counts)]
+            work = partial(_jump_and_follow, jumps, damping, done == iterations)
+            state.advance(blocks.step(state.frame, work) if done else blocks.start(work), **totals)
+    ranks = blocks.rows(state.frame, "ranks", "_number bigint, rank_score double")
+    return ranks.join(names, "_number").select(group, "vertex_id", "rank_score")
+
+
 def seeded_ranks(
     graph: Graph,
     seeds: DataFrame,
@@ -33,7 +90,12 @@ def seeded_ranks(
     that a group's surfer can have reached get a ``rank_score``; each group's ranks sum to 1.
     """
     seeds = materialize(seeds.select(group, "vertex_id"))
-    sizes = materialize(seeds.groupBy(group).agg(F.count("*").alias("size")))
+    sizes, counted = materialize_with_totals(
+        seeds.dropna(subset=group).groupBy(group).agg(F.count("*").alias("size")),
+        groups=F.count("*"),
+    )
+    if 0 < counted["groups"] <= _MOST_DENSE_GROUPS:
+        return _dense_ranks(graph, seeds, sizes, iterations, damping)
     groups = profile_keys(seeds, group)
 
     def with_jumps(followed: DataFrame) -> DataFrame:
@@ -138,3 +200,7 @@ def rank_merged_variants(graph: Graph, index: DataFrame, iterations: int = ITERA
     pages = pages.withColumnRenamed("page", "vertex_id")
     ranks = surfer_ranks(Graph.from_links(edges).with_vertices(pages), iterations=iterations)
     return pages.join(ranks, "vertex_id").drop("vertex_id")
+
+
+# The code travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

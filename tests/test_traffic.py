@@ -11,6 +11,7 @@ from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cores import core_numbers
 from linkloom.operators.gateways import gateway_pages
 from linkloom.operators.hits import hits
+from linkloom.operators.rank_variants import topic_rank, trust_and_distrust
 from linkloom.operators.ranking import ranks_until_stable, ranks_within
 from linkloom.operators.suggestions import best_new_links
 from linkloom.operators.traversal import bow_tie_regions, click_depth
@@ -122,3 +123,11 @@ def test_saved_hubs_and_authorities_continue_on_one_layout(spark, graph_of, tmp_
         found = restartable.hits_with_snapshots(graph_of(PAIRS), str(tmp_path), 4)
         assert_rows(found, [(v, authorities[v], hubs[v]) for v in LISTS])
     assert traffic.rows < 3 * len(PAIRS)
+
+
+def test_trust_and_distrust_travel_as_arrays(spark, graph_of, table):
+    seeds = (table([(page,)], "vertex_id bigint") for page in (1, 2))
+    with shuffled(spark) as traffic:
+        _, trust, distrust = zip(*rows(trust_and_distrust(graph_of(PAIRS), *seeds)))
+    assert (sum(trust), sum(distrust)) == pytest.approx((1, 1))
+    assert traffic.rows < 10 * len(PAIRS)
