@@ -147,8 +147,7 @@ def _two_searches(edges: DataFrame) -> DataFrame:
 
 def reach_both_ways(edges: DataFrame, start: DataFrame) -> DataFrame:
     """The vertices with a path ``from_start``, ``to_start`` or both, over distinct ``edges``."""
-    starts = start.withColumn("search", F.explode(F.lit([_FORWARD, _BACKWARD])))
-    depths = distances(_two_searches(edges), starts)
+    depths = _distances_from(edges, start, [_FORWARD, _BACKWARD])
     return _reached_by(depths, from_start=_FORWARD, to_start=_BACKWARD)
 
 

@@ -131,3 +131,11 @@ def test_trust_and_distrust_travel_as_arrays(spark, graph_of, table):
         _, trust, distrust = zip(*rows(trust_and_distrust(graph_of(PAIRS), *seeds)))
     assert (sum(trust), sum(distrust)) == pytest.approx((1, 1))
     assert traffic.rows < 10 * len(PAIRS)
+
+
+def test_both_searches_of_a_bow_tie_share_one_layout(spark, graph_of, table):
+    graph = graph_of([*PAIRS, (400, 1), (2, 401)])
+    with shuffled(spark) as traffic:
+        found = bow_tie_regions(graph, table([(0,)], "vertex_id bigint"))
+        assert_rows(found, [*((vertex, "core") for vertex in LISTS), (400, "in"), (401, "out")])
+    assert traffic.rows < 5 * len(PAIRS)
