@@ -133,6 +133,16 @@ def test_trust_and_distrust_travel_as_arrays(spark, graph_of, table):
     assert traffic.rows < 10 * len(PAIRS)
 
 
+def test_a_few_topics_as_arrays_rank_like_many_as_rows(spark, graph_of, table):
+    graph = graph_of([*PAIRS, (1, 400), (401, None)])
+    seeds = [(topic, page) for topic in range(40) for page in (topic, 401)]
+    picks = table(seeds, "topic int, vertex_id bigint")
+    expected = rows(topic_rank(graph, picks).where("topic < 6"))
+    with shuffled(spark) as traffic:
+        assert_rows(topic_rank(graph, picks.where("topic < 6")), expected)
+    assert traffic.rows < 6 * len(PAIRS)
+
+
 def test_both_searches_of_a_bow_tie_share_one_layout(spark, graph_of, table):
     graph = graph_of([*PAIRS, (400, 1), (2, 401)])
     with shuffled(spark) as traffic:
