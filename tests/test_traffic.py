@@ -149,3 +149,12 @@ def test_both_searches_of_a_bow_tie_share_one_layout(spark, graph_of, table):
         found = bow_tie_regions(graph, table([(0,)], "vertex_id bigint"))
         assert_rows(found, [*((vertex, "core") for vertex in LISTS), (400, "in"), (401, "out")])
     assert traffic.rows < 5 * len(PAIRS)
+
+
+def test_saved_ranks_continue_on_arrays(spark, graph_of, tmp_path):
+    restartable.rank_with_snapshots(graph_of(PAIRS), str(tmp_path), 1)
+    with shuffled(spark) as traffic:
+        found = restartable.rank_with_snapshots(graph_of(PAIRS), str(tmp_path), 10).read()
+    expected = plain_graph.surfer_ranks(LISTS, 10)
+    assert_rows(found.select("vertex_id", "rank_score"), expected.items())
+    assert traffic.rows < 3 * len(PAIRS)
