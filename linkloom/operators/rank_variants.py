@@ -64,7 +64,8 @@ def _dense_ranks(
     names = F.broadcast(numbered.selectExpr("_group", "position - 1").toDF(group, "_number"))
     seed_of = seeds.join(names, group).groupBy("vertex_id").agg(F.collect_list("_number"))
     degrees = graph.degrees().selectExpr("vertex_id", "double(out_degree) AS out_degree")
-    vertices = degrees.join(materialize(seed_of.toDF("vertex_id", "seed_of")), "vertex_id", "left")
+    vertices = degrees.join(materialize(seed_of.toDF("vertex_id", "seed_of")), "vertex_id", "full")
+    vertices = vertices.fillna({"out_degree": 0.0})
     totals = {str(number): F.sum(reported(str(number))) for number in range(len(counts))}
     load = len(counts) / _GROUPS_PER_BLOCK
     with blocked(graph.merged_edges(), vertices, keys_from=graph.links, load=load) as blocks:
