@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,23 @@ import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import AtomicType, StructType
 
 from linkloom import settings
 from linkloom.loops import loop_settings
+from linkloom.operators.graph import at_both_ends
 from linkloom.operators.skew import profile_keys
 from linkloom.session import for_action, in_session, private_settings
 
 # As arrays, a task holds this many times ``rows_per_task`` edges with ease.
 _BLOCK_LOAD = 40
 
+# A task that reads the graph packs it for the blocks whenever it holds this much.
+_PORTION_BYTES = 1 << 25
+
 SENT = "sent"
-_VERTICES, _WIRES, _TOTALS = "vertices", "wires", "totals"
+_EDGES, _VERTICES, _WIRES, _TOTALS = "edges", "vertices", "wires", "totals"
 _OUT, _IN = range(2)
 
 _MAIL = pa.schema(
@@ -270,15 +275,61 @@ class BlockGraph:
         return of_kind(mail, kind).select("payload").mapInArrow(_unpacked_rows, schema)
 
 
-def _open_channels(edges: pa.Table) -> pa.Table:
+def _groups(codes: np.ndarray) -> list[np.ndarray]:
+    """The positions of each distinct one of some small ``codes``."""
+    order = np.argsort(codes.astype(np.min_scalar_type(codes.max())), kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(codes[order])) + 1)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _PORTION_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _merge_hot_pairs(edges: pa.Table) -> pa.Table:
+    """Only a hot source can repeat a link so often that the copies would overload a block."""
+    is_hot, pair = edges["lane"].to_numpy() % 2 == _IN, ["block", "lane", "near", "far"]
+    if not is_hot.any():
+        return edges
+    sums = edges.filter(is_hot).group_by(pair, use_threads=False).aggregate([("weight", "sum")])
+    merged = pa.table(sums.select([*pair, "weight_sum"]).columns, schema=edges.schema)
+    return pa.concat_tables([edges.filter(~is_hot), merged])
+
+
+def _bundle(kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows by their ``block``, so that Spark neither shuffles nor sorts them one by one."""
+    for rows in _portions(batches):
+        if kind == _EDGES and "weight" in rows.column_names:
+            rows = _merge_hot_pairs(rows)
+        blocks, rows = rows["block"].to_numpy(), rows.drop_columns("block").combine_chunks()
+        letters = [_letter(int(blocks[at[0]]), kind, 0, 0, rows.take(at)) for at in _groups(blocks)]
+        yield pa.RecordBatch.from_pylist(letters, _MAIL)
+
+
+def _bundles(mail: pa.Table, kind: str) -> list[pa.Table]:
+    return [_unpack(payload) for payload in mail["payload"].filter(pc.equal(mail["kind"], kind))]
+
+
+def _in_order(keys: pa.ChunkedArray) -> np.ndarray:
+    """Whole numbers that compare like the ``keys``."""
+    is_whole = pa.types.is_integer(keys.type)
+    return (keys if is_whole else pc.rank(keys, tiebreaker="dense")).to_numpy()
+
+
+def _open_channels(mail: pa.Table) -> pa.Table:
     """Number the channels of the edges that lie in a block, and tell their far ends of them."""
-    block, lane = edges["block"][0].as_py(), edges["lane"].to_numpy().astype(np.int64)
-    code = lane << 32 | pc.rank(edges["far"], tiebreaker="dense").to_numpy().astype(np.int64)
-    order, letters = np.argsort(code), []
-    edges = edges.drop_columns(["block", "lane"]).combine_chunks()
-    for rows in np.split(order, np.flatnonzero(np.diff(lane[order])) + 1):
+    block, edges = mail["block"][0].as_py(), pa.concat_tables(_bundles(mail, _EDGES))
+    lane, edges, letters = edges["lane"].to_numpy(), edges.drop_columns("lane").combine_chunks(), []
+    for rows in _groups(lane):
         (peer, side), own = divmod(int(lane[rows[0]]), 2), edges.take(rows)
-        opens = np.diff(code[rows], prepend=-1) != 0
+        order = np.argsort(code := _in_order(own["far"]))
+        own, opens = own.take(order), np.append(True, np.diff(code[order]) != 0)
         near = {"key": own["near"], "channel": np.cumsum(opens) - 1}
         far = {"key": own["far"].filter(opens), "channel": np.arange(opens.sum())}
         if "weight" in own.column_names:
@@ -288,29 +339,36 @@ def _open_channels(edges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(letters, _MAIL)
 
 
-def _wire_block(vertices: pa.Table, ends: pa.Table) -> pa.Table:
+def _channel_ends(mail: pa.Table) -> dict[tuple[int, int], pa.Table]:
+    """By side and peer, the ends of channels in a block. Those of hot sources follow the others."""
+    held, pieces, used = _by_address(mail), defaultdict(list), defaultdict(int)
+    for kind, side in (("near", _OUT), ("far", _OUT), ("far", _IN), ("near", _IN)):
+        for peer, payload in held.get((kind, side), {}).items():
+            piece = _unpack(payload)
+            channel = pc.add(piece["channel"], used[side, peer])
+            pieces[side, peer].append(piece.set_column(1, "channel", channel))
+            used[side, peer] = channel[-1].as_py() + 1
+    return {address: pa.concat_tables(found) for address, found in pieces.items()}
+
+
+def _wire_block(columns: pa.Schema, mail: pa.Table) -> pa.Table:
     """Replace the ids at the ends of a block's channels by the positions of its vertices."""
-    block, vertices = vertices["block"][0].as_py(), vertices.sort_by("key")
-    letters = [_letter(block, _VERTICES, 0, 0, vertices.drop_columns(["block", "key"]))]
-    held = _by_address(ends)
-    # On both sides, the channels of hot sources follow the others.
-    for side, kinds in ((_OUT, ("near", "far")), (_IN, ("far", "near"))):
-        by_peer, used = defaultdict(list), defaultdict(int)
-        for kind in kinds:
-            for peer, payload in held.get((kind, side), {}).items():
-                piece = _unpack(payload)
-                channel = pc.add(piece["channel"], used[peer])
-                by_peer[peer].append(piece.set_column(1, "channel", channel))
-                used[peer] = channel[-1].as_py() + 1
-        if not by_peer:
-            continue
-        wires = pa.concat_tables(piece for pieces in by_peer.values() for piece in pieces)
-        vertex = pc.index_in(wires["key"], vertices["key"].combine_chunks()).cast(pa.int64())
-        wires = wires.set_column(0, "vertex", vertex)
-        for peer, pieces in by_peer.items():
-            length = sum(map(len, pieces))
-            letters.append(_letter(block, _WIRES, side, peer, wires[:length]))
-            wires = wires[length:]
+    block, ends = mail["block"][0].as_py(), _channel_ends(mail)
+    listed = (bundle.cast(columns) for bundle in _bundles(mail, _VERTICES))
+    vertices = pa.concat_tables([columns.empty_table(), *listed])
+    key_type = vertices["key"].type
+    chunks = [chunk.cast(key_type) for wires in ends.values() for chunk in wires["key"].chunks]
+    keys = pa.chunked_array(chunks, key_type).combine_chunks().dictionary_encode()
+    unlisted = keys.dictionary.filter(pc.invert(pc.is_in(keys.dictionary, vertices["key"])))
+    if len(unlisted):
+        added = pa.table({"vertex_id": unlisted, "key": unlisted})
+        vertices = pa.concat_tables([vertices, added], promote_options="default")
+    vertices = vertices.combine_chunks().sort_by("key")
+    positions = pc.index_in(keys.dictionary, vertices["key"]).cast(pa.int64()).take(keys.indices)
+    letters = [_letter(block, _VERTICES, 0, 0, vertices.drop_columns("key"))]
+    for (side, peer), wires in ends.items():
+        own, positions = positions[: len(wires)], positions[len(wires) :]
+        letters.append(_letter(block, _WIRES, side, peer, wires.set_column(0, "vertex", own)))
     return pa.Table.from_pylist(letters, _MAIL)
 
 
@@ -331,18 +389,22 @@ def _block_count(spark: SparkSession, rows: float) -> int:
 def blocked(
     edges: DataFrame, vertices: DataFrame, *, keys_from: DataFrame | None = None, load: float = 1
 ) -> Iterator[BlockGraph]:
-    """Lay out distinct ``src, dst`` edges, with or without a ``weight``, for a loop.
+    """Lay out ``src, dst`` edges for a loop. Pairs may repeat only if they have a ``weight``.
 
     A lost executor costs only its share of the layout, which is rebuilt from the input.
 
     Args:
-        vertices: one row per ``vertex_id``, all ends included, with any columns that steps read.
+        vertices: one row per ``vertex_id``, with any columns that steps read. An end that is not
+            listed here is a vertex too, and has null in those columns.
         keys_from: a table with the same sources that is cheaper to scan than ``edges``.
         load: makes the blocks so many times smaller, for steps that hold many values at once.
     """
     spark, id_type = edges.sparkSession, vertices.schema["vertex_id"].dataType
     sources = profile_keys(edges if keys_from is None else keys_from, "src")
     count = _block_count(spark, sources.rows * max(load, 1))
+    if not isinstance(id_type, AtomicType):
+        # Such ids travel as text, from which a block could not restore an unlisted one.
+        vertices = vertices.join(at_both_ends(edges).distinct(), "vertex_id", "full")
 
     def key(name: str) -> Column:
         value = F.col(name).cast(id_type)
@@ -367,10 +429,15 @@ def blocked(
     def dealt(rows: DataFrame) -> DataFrame:
         return rows.repartitionById(count, "block")
 
+    def bundled(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.mapInArrow(partial(_bundle, kind), schema)
+
     schema = from_arrow_schema(_MAIL)
-    ends = dealt(placed).groupBy("block").applyInArrow(_open_channels, schema)
-    both = dealt(members).groupBy("block").cogroup(dealt(ends).groupBy("block"))
-    layout = dealt(both.applyInArrow(_wire_block, schema)).sortWithinPartitions("block")
+    columns = to_arrow_schema(members.drop("block").schema.toNullable())
+    ends = dealt(bundled(placed, _EDGES)).groupBy("block").applyInArrow(_open_channels, schema)
+    both = dealt(ends.union(bundled(members, _VERTICES))).groupBy("block")
+    wired = both.applyInArrow(lambda mail: _wire_block(columns, mail), schema)
+    layout = dealt(wired).sortWithinPartitions("block")
     vertex_id = vertices.select("vertex_id").schema.toNullable()
     with private_settings(spark, loop_settings(count), reuse=True):
         cached = for_action(layout).persist()

@@ -33,32 +33,21 @@ _TO_AUTHORITIES, _TO_HUBS = range(2)
 _RESCALE_EVERY = 3
 
 
-def _two_way_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once per direction, so that one join and one aggregate update both scores."""
-    weight, none = F.col("weight"), F.lit(None)
-    return both_ways(edges, forward=(weight, none), backward=(none, weight))
-
-
-def _sum_scores(sent: DataFrame) -> DataFrame:
-    sums = F.expr("sum(forward * hub_score)"), F.expr("sum(backward * authority_score)")
-    return sent.groupBy("dst").agg(*sums).toDF("vertex_id", *SCORES)
-
-
 def hits_step(graph: Graph, saved: DataFrame | None = None) -> DataFrame:
     """One iteration from ``saved`` scores, of which a null or absent one counts as 1.
 
     Only vertices with an edge get a row, and a score is null on a side without edges.
     """
-    edges = _two_way_edges(graph.edges())
-    if saved is None:
-        return _sum_scores(edges.withColumns(dict.fromkeys(SCORES, F.lit(1.0))))
-    scores = saved.select(F.col("vertex_id").alias("src"), *SCORES)
-    return _sum_scores(lookup(edges, scores, "src", "left").fillna(1.0, list(SCORES)))
+    if saved is not None:
+        sums = (F.sum(score).alias(score) for score in SCORES)
+        saved = saved.fillna(1.0, list(SCORES)).groupBy("vertex_id").agg(*sums)
+    return hits(graph, saved, iterations=1)
 
 
 def _send_scores(block: Block) -> None:
-    block.send(block.column("hub_score").to_numpy(), _TO_AUTHORITIES)
-    block.send(block.column("authority_score").to_numpy(), _TO_HUBS, backward=True)
+    authorities, hubs = (block.column(score).fill_null(1.0).to_numpy() for score in SCORES)
+    block.send(hubs, _TO_AUTHORITIES)
+    block.send(authorities, _TO_HUBS, backward=True)
 
 
 def _swap_scores(block: Block, keep: bool) -> None:
@@ -66,11 +55,13 @@ def _swap_scores(block: Block, keep: bool) -> None:
     block.send(hubs, _TO_AUTHORITIES)
     block.send(authorities, _TO_HUBS, backward=True)
     if keep:
+        has_in, has_out = block.can_receive(), block.can_receive(backward=True)
+        is_linked = pa.array(has_in | has_out)
         block.keep(
             "scores",
-            vertex_id=block.column("vertex_id"),
-            authority_score=pa.array(authorities, mask=~block.can_receive()),
-            hub_score=pa.array(hubs, mask=~block.can_receive(backward=True)),
+            vertex_id=block.column("vertex_id").filter(is_linked),
+            authority_score=pa.array(authorities, mask=~has_in).filter(is_linked),
+            hub_score=pa.array(hubs, mask=~has_out).filter(is_linked),
         )
 
 
@@ -98,13 +89,13 @@ class HitsRun:
 @contextmanager
 def hits_run(graph: Graph, saved: DataFrame | None = None) -> Iterator[HitsRun]:
     """Set up a run from scores of 1, or from ``saved`` scores where they exist."""
-    start = Graph(graph.edges()).vertices()
-    if saved is None:
-        start = start.withColumns(dict.fromkeys(SCORES, F.lit(1.0)))
-    else:
-        scores = saved.select("vertex_id", *(F.col(score).cast("double") for score in SCORES))
-        start = start.join(scores, "vertex_id", "left").fillna(1.0, list(SCORES))
-    with blocked(graph.merged_edges(), start, keys_from=graph.edges()) as blocks:
+    # The blocks find the vertices among their edges, so only saved scores have to be listed.
+    start = graph.vertices().limit(0).withColumns(dict.fromkeys(SCORES, F.lit(1.0)))
+    if saved is not None:
+        vertex_id = F.col("vertex_id").try_cast(start.schema.toNullable()["vertex_id"].dataType)
+        scores = saved.select(vertex_id, *(F.col(score).cast("double") for score in SCORES))
+        start = scores.toDF(*start.columns).dropna(subset="vertex_id").fillna(1.0, list(SCORES))
+    with blocked(graph.edges(), start) as blocks:
         yield HitsRun(blocks)
 
 

@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from linkloom.operators import embeddings
-from linkloom.operators.blocks import blocked
+from linkloom.operators import embeddings, hits
+from linkloom.operators.blocks import blocked, reported
 from linkloom.operators.graph import Graph
 from linkloom.scratch import checkpoint
 from tests.support import plain_graph
@@ -64,3 +64,27 @@ def test_embeddings_follow_their_formula_and_free_their_shuffles(spark, graph_of
     expected = spread @ np.array([signs[vertex] for vertex in range(401)])
     expected /= np.linalg.norm(expected, axis=1, keepdims=True)
     assert np.array([found[vertex] for vertex in range(401)]) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_layout_packs_repeated_edges_and_finds_unlisted_ends(spark, graph_of, table):
+    pairs = [*tangle(), *tangle()[:500], (400, None)]
+    columns = "vertex_id bigint, authority_score double, hub_score double"
+    saved = table([(1, 0.25, 0.5), (1, 0.75, 0.5), (2, None, None), (400, 2.0, 2.0)], columns)
+    authorities, hubs = plain_graph.hits(plain_graph.out_lists(pairs), 1)
+    with shuffled(spark) as traffic:
+        found = hits.hits_step(graph_of(pairs), saved)
+        assert_rows(found, [(v, authorities[v], hubs[v]) for v in range(400)])
+    assert traffic.rows < len(pairs) / 10
+
+
+def test_copies_of_one_link_do_not_pile_up_in_a_block(graph_of, split_everything):
+    graph = graph_of([(1, 2)] * 1000)
+
+    def count_wires(block):
+        wires = (wire for side in (0, 1) for wire in block._wires(side).values())
+        return {"wires": sum(len(vertex) for vertex, *_ in wires)}
+
+    with blocked(graph.edges(), graph.vertices()) as blocks:
+        counted = rows(checkpoint(blocks.start(count_wires)).frame.select(reported("wires")))
+    assert max(counted)[0] < 50
+    assert_rows(hits.hits(graph, iterations=1), [(1, None, 1000.0), (2, 1000.0, None)])
