@@ -1,8 +1,9 @@
 """A graph dealt into blocks of vertices, for loops that send numbers along the edges.
 
-All edges from one block to the same target share a *channel*, and their values are summed before
-they travel. The edges of a hot source lie with their targets instead, and share one channel per
-block. Both ends agree on the order of their channels once. After that a step shuffles one packed
+The edges between two blocks travel on *channels*. Those to the same target share one, and their
+values are summed before they leave; or those from the same source do, and its value is copied on
+arrival. Each edge joins the busier of its two ends. The edges of a hot source lie with their
+targets. Both ends agree on the order of their channels once. After that a step shuffles one packed
 array per pair of blocks, without ids or row headers, and no task gets more than a block's share.
 """
 
@@ -37,7 +38,7 @@ _BLOCK_LOAD = 40
 _PORTION_BYTES = 1 << 25
 
 SENT = "sent"
-_EDGES, _VERTICES, _WIRES, _TOTALS = "edges", "vertices", "wires", "totals"
+_EDGES, _VERTICES, _WIRES, _TOTALS, _POOLED = "edges", "vertices", "wires", "totals", "pooled"
 _OUT, _IN = range(2)
 
 _MAIL = pa.schema(
@@ -118,8 +119,8 @@ class Block:
     A ``part`` tells apart several things that are sent or kept in the same step.
     """
 
-    def __init__(self, layout: pa.Table, *mail: pa.Table):
-        self._number = layout["block"][0].as_py()
+    def __init__(self, count: int, layout: pa.Table, *mail: pa.Table):
+        self._count, self._number = count, layout["block"][0].as_py()
         self._held, self._unpacked, self._listed = _by_address(layout, *mail), {}, {}
         self._vertices = self._held[_VERTICES, 0][0]
         self.size = _unpack(self._vertices, []).num_rows
@@ -165,6 +166,15 @@ class Block:
             np.add.at(sums, vertex, math.prod(weight, start=_arrays(payload)[0][channel]))
         return sums
 
+    def pool(self, values: np.ndarray) -> None:
+        """Add a few values to sums that every block can read in the next step."""
+        letter = _letter(0, _POOLED, 0, self._number, {"sum": values})
+        self.letters.extend(letter | {"block": peer} for peer in range(self._count))
+
+    def pooled(self) -> np.ndarray | int:
+        """The sums of what all blocks gave to ``pool`` in the previous step, or else 0."""
+        return sum(_arrays(payload)[0] for payload in self._held.get((_POOLED, 0), {}).values())
+
     def can_receive(self, backward: bool = False) -> np.ndarray:
         """Whether an edge leads to each vertex."""
         found = np.zeros(self.size, bool)
@@ -222,8 +232,10 @@ class Block:
 Work = Callable[[Block], Mapping[str, float] | None]
 
 
-def _carry_out(work: Work, *tables: pa.Table) -> pa.Table:
-    block = Block(*tables)
+def _carry_out(work: Work, count: int, layout: pa.Table, *mail: pa.Table) -> pa.Table:
+    if not layout.num_rows:
+        return _MAIL.empty_table()
+    block = Block(count, layout, *mail)
     if totals := work(block):
         figures = [(name, float(value)) for name, value in totals.items()]
         block.letters.append({"kind": _TOTALS, "totals": figures})
@@ -257,16 +269,18 @@ class BlockGraph:
 
     def start(self, work: Work) -> DataFrame:
         """The mail of a first step, in which the blocks receive nothing."""
+        carry_out = partial(_carry_out, work, self.count)
         return self.layout.groupBy("block").applyInArrow(
-            lambda layout: _carry_out(work, layout), self.layout.schema
+            lambda layout: carry_out(layout), self.layout.schema
         )
 
     def step(self, mail: DataFrame, work: Work) -> DataFrame:
         """Deliver ``mail`` with one shuffle, and return that of ``work`` on every block."""
         delivered = mail.where(F.col("kind") != _TOTALS).repartitionById(self.count, "block")
         both = self.layout.groupBy("block").cogroup(delivered.groupBy("block"))
+        carry_out = partial(_carry_out, work, self.count)
         return both.applyInArrow(
-            lambda layout, inbox: _carry_out(work, layout, inbox), self.layout.schema
+            lambda layout, inbox: carry_out(layout, inbox), self.layout.schema
         )
 
     def rows(self, mail: DataFrame, kind: str, columns: str) -> DataFrame:
@@ -316,10 +330,30 @@ def _bundles(mail: pa.Table, kind: str) -> list[pa.Table]:
     return [_unpack(payload) for payload in mail["payload"].filter(pc.equal(mail["kind"], kind))]
 
 
-def _in_order(keys: pa.ChunkedArray) -> np.ndarray:
-    """Whole numbers that compare like the ``keys``."""
-    is_whole = pa.types.is_integer(keys.type)
-    return (keys if is_whole else pc.rank(keys, tiebreaker="dense")).to_numpy()
+def _places(keys: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, its place among the distinct ones in ascending order, and its frequency."""
+    codes = keys if pa.types.is_integer(keys.type) else pc.rank(keys, tiebreaker="dense")
+    _, places, counts = np.unique(codes.to_numpy(), return_inverse=True, return_counts=True)
+    return places, counts[places]
+
+
+def _channels(edges: pa.Table, side: int) -> Iterator[dict]:
+    """The near and the far ends of the channels between two blocks.
+
+    They come out the same in any order of the edges, so a lost block can be rebuilt alone.
+    """
+    (near, near_uses), (far, far_uses) = _places(edges["near"]), _places(edges["far"])
+    fans_out = (near_uses > far_uses) & (side == _OUT)
+    code = np.where(fans_out, len(edges) + near, far)
+    order = np.argsort(code)
+    fans_out, opens = fans_out[order], np.diff(code[order], prepend=-1) != 0
+    channel = np.cumsum(opens) - 1
+    for end, is_shared in (("near", fans_out), ("far", ~fans_out)):
+        at = np.flatnonzero(opens | ~is_shared)
+        wires = {"key": edges[end].take(order[at]), "channel": channel[at]}
+        if "weight" in edges.column_names:
+            wires["weight"] = np.where(is_shared[at], 1.0, edges["weight"].to_numpy()[order[at]])
+        yield wires
 
 
 def _open_channels(mail: pa.Table) -> pa.Table:
@@ -327,13 +361,8 @@ def _open_channels(mail: pa.Table) -> pa.Table:
     block, edges = mail["block"][0].as_py(), pa.concat_tables(_bundles(mail, _EDGES))
     lane, edges, letters = edges["lane"].to_numpy(), edges.drop_columns("lane").combine_chunks(), []
     for rows in _groups(lane):
-        (peer, side), own = divmod(int(lane[rows[0]]), 2), edges.take(rows)
-        order = np.argsort(code := _in_order(own["far"]))
-        own, opens = own.take(order), np.append(True, np.diff(code[order]) != 0)
-        near = {"key": own["near"], "channel": np.cumsum(opens) - 1}
-        far = {"key": own["far"].filter(opens), "channel": np.arange(opens.sum())}
-        if "weight" in own.column_names:
-            near["weight"], far["weight"] = own["weight"], np.ones(opens.sum())
+        peer, side = divmod(int(lane[rows[0]]), 2)
+        near, far = _channels(edges.take(rows), side)
         letters.append(_letter(block, "near", side, peer, near))
         letters.append(_letter(peer, "far", 1 - side, block, far))
     return pa.Table.from_pylist(letters, _MAIL)

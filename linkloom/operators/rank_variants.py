@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
-from linkloom.loops import LoopState, repeat
-from linkloom.operators.blocks import Block, blocked, reported
+from linkloom.loops import STEPS_PER_CHECKPOINT, LoopState, repeat
+from linkloom.operators.blocks import Block, blocked
 from linkloom.operators.graph import Graph, at_both_ends
 from linkloom.operators.ordering import top_rows
 from linkloom.operators.ranking import surfer_ranks
@@ -35,45 +35,48 @@ def _transitions(graph: Graph) -> DataFrame:
     return edges.selectExpr("src", "dst", "weight / out_degree AS chance")
 
 
-def _jump_and_follow(
-    jumps: list[float], damping: float, is_last: bool, block: Block
-) -> dict[str, float]:
-    """Add each group's jump to its seeds, and report how much of its rank follows a link next."""
-    seed_of, out_degree = block.column("seed_of"), block.column("out_degree").to_numpy()
+def _jump_and_follow(sizes: np.ndarray, damping: float, is_last: bool, block: Block) -> None:
+    """Add each group's jump to its seeds, and pool how much of its rank follows a link next."""
+    seed_of = block.column("seed_of")
+    out_degree = block.column("out_degree").fill_null(0.0).to_numpy()
     seeds, groups = pc.list_parent_indices(seed_of).to_numpy(), pc.list_flatten(seed_of).to_numpy()
-    following = {}
-    for number, jump in enumerate(jumps):
+    following = np.zeros(len(sizes))
+    for number, jump in enumerate((1 - block.pooled()) / sizes):
         ranks = damping * block.receive(number)
         ranks[seeds[groups == number]] += jump
-        following[str(number)] = damping * ranks[out_degree > 0].sum()
+        following[number] = damping * ranks[out_degree > 0].sum()
         if not is_last:
             block.send(ranks / np.where(out_degree > 0, out_degree, 1), number)
         elif len(reached := np.flatnonzero(ranks)):
             ids, numbers = block.column("vertex_id").take(reached), np.full(len(reached), number)
             block.keep("ranks", number, vertex_id=ids, _number=numbers, rank_score=ranks[reached])
-    return following
+    block.pool(following)
 
 
 def _dense_ranks(
     graph: Graph, seeds: DataFrame, sizes: DataFrame, iterations: int, damping: float
 ) -> DataFrame:
-    """``seeded_ranks`` for a few groups, whose jumps are summed while an iteration is stored."""
+    """``seeded_ranks`` for a few groups, whose jumps the blocks sum up among themselves."""
     group = sizes.columns[0]
     numbered = top_rows(sizes.toDF("_group", "size"), ["_group"], _MOST_DENSE_GROUPS)
-    counts = [row["size"] for row in sorted(numbered.collect(), key=lambda row: row.position)]
+    in_order = sorted(numbered.collect(), key=lambda row: row.position)
+    iterate = partial(_jump_and_follow, np.array([row["size"] for row in in_order]), damping)
     names = F.broadcast(numbered.selectExpr("_group", "position - 1").toDF(group, "_number"))
     seed_of = seeds.join(names, group).groupBy("vertex_id").agg(F.collect_list("_number"))
-    degrees = graph.degrees().selectExpr("vertex_id", "double(out_degree) AS out_degree")
-    vertices = degrees.join(materialize(seed_of.toDF("vertex_id", "seed_of")), "vertex_id", "full")
-    vertices = vertices.fillna({"out_degree": 0.0})
-    totals = {str(number): F.sum(reported(str(number))) for number in range(len(counts))}
-    load = len(counts) / _GROUPS_PER_BLOCK
-    with blocked(graph.merged_edges(), vertices, keys_from=graph.links, load=load) as blocks:
-        state = LoopState(vertices)
-        for done in range(iterations + 1):
-            jumps = [(1 - state.totals.get(name, 0)) / size for name, size in zip(totals, counts)]
-            work = partial(_jump_and_follow, jumps, damping, done == iterations)
-            state.advance(blocks.step(state.frame, work) if done else blocks.start(work), **totals)
+    degrees = graph.edges().groupBy("src").agg(F.sum("weight").cast("double"))
+    vertices = (
+        degrees.toDF("vertex_id", "out_degree")
+        .join(materialize(seed_of.toDF("vertex_id", "seed_of")), "vertex_id", "full")
+        .withColumn("seed_of", F.coalesce("seed_of", F.array()))
+    )
+    with blocked(graph.edges(), vertices, load=len(in_order) / _GROUPS_PER_BLOCK) as blocks:
+        state = LoopState(mail := blocks.start(partial(iterate, not iterations)))
+        for done in range(1, iterations + 1):
+            mail = blocks.step(mail, partial(iterate, done == iterations))
+            if done % STEPS_PER_CHECKPOINT == 0 and done < iterations:
+                state.advance(mail)
+                mail = state.frame
+        state.advance(mail)
     ranks = blocks.rows(state.frame, "ranks", "_number bigint, rank_score double")
     return ranks.join(names, "_number").select(group, "vertex_id", "rank_score")
 

@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from linkloom import loops
 from linkloom.operators import embeddings, hits
 from linkloom.operators.blocks import blocked, reported
 from linkloom.operators.graph import Graph
+from linkloom.operators.rank_variants import topic_rank
 from linkloom.scratch import checkpoint
 from tests.support import plain_graph
 from tests.support.compare import assert_rows, rows
@@ -88,3 +90,27 @@ def test_copies_of_one_link_do_not_pile_up_in_a_block(graph_of, split_everything
         counted = rows(checkpoint(blocks.start(count_wires)).frame.select(reported("wires")))
     assert max(counted)[0] < 50
     assert_rows(hits.hits(graph, iterations=1), [(1, None, 1000.0), (2, 1000.0, None)])
+
+
+def test_links_share_the_channel_of_their_busier_end(graph_of):
+    pairs = [pair for page in range(2, 200) for pair in ((0, page), (page + 200, 1))]
+    graph = graph_of(pairs)
+
+    def count_channels(block):
+        return {"channels": sum(wire[1][-1] + 1 for wire in block._wires(0).values())}
+
+    with blocked(graph.edges(), graph.vertices()) as blocks:
+        counted = rows(checkpoint(blocks.start(count_channels)).frame.select(reported("channels")))
+    assert sum(count for (count,) in counted) <= 2 * blocks.count
+
+
+def test_topic_ranks_store_few_of_their_messages(graph_of, table, monkeypatch):
+    stored = []
+    monkeypatch.setattr(loops, "checkpoint", lambda mail: stored.append(mail) or checkpoint(mail))
+    picks = table([("a", 1)], "topic string, vertex_id bigint")
+    rank = 1.0
+    for _ in range(10):
+        rank = 1 - 0.85 * rank
+    assert_rows(topic_rank(graph_of([(1, 2)] * 2), picks), [("a", 1, rank), ("a", 2, 1 - rank)])
+    assert len(stored) == 2
+    assert_rows(topic_rank(graph_of([(1, None)]), picks, 1), [("a", 1, 1.0)])
