@@ -4,21 +4,25 @@ A *period* is a maximal run of a document's fetches that all have one target. On
 the times of the fetches are remembered, not the links of every fetch. To take in new fetches, all
 fetches of the document are numbered, and every run becomes a step up at its first number and a step
 down after its last. A new fetch inside a period cuts itself out and its links put it back in. The
-steps that do not cancel are the bounds of the periods now.
+steps that do not cancel are the bounds of the periods now. They carry their times and the period
+that began there before, so one shuffle yields the periods and tells which of them have changed.
 
 Nothing is grouped or sorted by document alone, so the front page's fetches spread over all tasks.
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom import settings
 from linkloom.functions import payloads
 from linkloom.functions.columns import rows_of
 from linkloom.operators import crawl
-from linkloom.operators.ordering import number_rows, running_sums
+from linkloom.operators.ordering import running_sums
 from linkloom.operators.skew import lookup
+from linkloom.overlap import together
 from linkloom.scratch import materialize
 
 FETCH = ["doc_id", "fetched_at"]
@@ -27,6 +31,16 @@ EXTENT = ["valid_to", "last_seen_at", "fetch_count"]
 
 _LINK = ["doc_id", "dst_url"]
 
+# What a step may tell of a link, between the fetch with its number and the previous one.
+_STEP_FACTS = {
+    "is_seen": "int",
+    "was_seen": "int",
+    "fetched_at": "timestamp",
+    "previous_at": "timestamp",
+    "src_url": "string",
+    "before": "struct<valid_to: timestamp, last_seen_at: timestamp, fetch_count: bigint>",
+}
+
 
 def sightings(pages: DataFrame) -> DataFrame:
     """The distinct links of each intact, dated fetch; a null target only shows the fetch."""
@@ -35,70 +49,129 @@ def sightings(pages: DataFrame) -> DataFrame:
 
 
 def _timeline(known: DataFrame, seen: DataFrame) -> DataFrame:
-    """Every fetch with its ``number``, and with the count of the ``delivered`` ones up to it."""
+    """Each fetch with its ``number``, its neighbors' times and the ``delivered`` ones up to it."""
     flagged = known.selectExpr(*FETCH, "0 AS is_delivered").union(seen.selectExpr(*FETCH, "1"))
     fetches = flagged.groupBy(FETCH).agg(
         (F.min("is_delivered") == 0).alias("is_known"),
         F.max("is_delivered").alias("is_delivered"),
         F.lit(1).alias("one"),
     )
-    return materialize(running_sums(fetches, FETCH, number="one", delivered="is_delivered")[0])
+    numbered, _ = running_sums(fetches, FETCH, number="one", delivered="is_delivered")
+    own = ("fetched_at", "is_known", "is_delivered", "delivered")
+    return materialize(
+        numbered.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("doc_id", F.expr("number + shift").alias("number"))
+        .agg(
+            *(F.expr(f"max(if(shift = 0, {name}, NULL)) AS {name}") for name in own),
+            F.expr("max(if(shift = 1, fetched_at, NULL)) AS previous_at"),
+            F.expr("max(if(shift = -1, fetched_at, NULL)) AS next_at"),
+        )
+        .dropna(subset="fetched_at")
+    )
+
+
+def _affected(periods: DataFrame, seen: DataFrame) -> DataFrame:
+    """The periods that had not ended before the earliest delivered fetch of their document."""
+    documents = seen.groupBy("doc_id").agg(F.max("src_url"), F.min("fetched_at"))
+    documents = materialize(documents.toDF("doc_id", "src_url", "since"))
+    return materialize(
+        lookup(materialize(periods.select(*PERIOD, *EXTENT)), documents, "doc_id")
+        .where("valid_to IS NULL OR valid_to >= since")
+        .drop("since")
+    )
 
 
 def _as_runs(periods: DataFrame, timeline: DataFrame) -> DataFrame:
     """The ``first`` and the ``last`` fetch of each period, as the timeline has them."""
-    runs, place = periods, F.struct("number", "delivered", "is_delivered")
+    runs, place = periods, F.struct("number", "delivered", "is_delivered", "next_at")
     for moment, name in (("valid_from", "first"), ("last_seen_at", "last")):
         ends = timeline.select("doc_id", F.col("fetched_at").alias(moment), place.alias(name))
         runs = lookup(runs, ends, ["doc_id", moment], keys_from=periods)
-    return materialize(runs.select(*_LINK, "first", "last"))
+    return materialize(runs)
 
 
-def _steps(runs: DataFrame, first: str, last: str, height: int) -> DataFrame:
-    up = {"number": F.col(first), "step": F.lit(height)}
-    down = {"number": F.col(last) + 1, "step": F.lit(-height)}
-    return runs.select(*_LINK, rows_of(up, down))
+def _steps(links: DataFrame, *steps: dict[str, str]) -> DataFrame:
+    """Some steps for each row, given as SQL by column; what a step does not tell is null."""
+    types = {"number": "bigint", "step": "int", **_STEP_FACTS}
+    typed = ({name: F.expr(s.get(name, "NULL")).cast(types[name]) for name in types} for s in steps)
+    return links.select(*_LINK, rows_of(*typed))
 
 
-def _bounds(runs: DataFrame, seen: DataFrame, timeline: DataFrame) -> DataFrame:
-    """The ``number`` of each fetch with which a link appears or vanishes."""
+def _all_steps(runs: DataFrame, sighted: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The steps around each known period, each delivered fetch inside one, and each sighting."""
     earliest, latest = F.expr("first.delivered - first.is_delivered + 1"), F.col("last.delivered")
     covered = runs.where(earliest <= latest).select(
-        *_LINK, F.explode(F.sequence(earliest, latest)).alias("delivered")
+        *_LINK, "src_url", F.explode(F.sequence(earliest, latest)).alias("delivered")
     )
-    delivered = timeline.where("is_delivered = 1")
-    inside = lookup(covered, delivered.drop("doc_id"), "delivered")
+    opening = {"number": "first.number", "fetched_at": "valid_from", "src_url": "src_url"}
+    closing = {"number": "last.number + 1", "fetched_at": "last.next_at"}
+    known = _steps(
+        runs,
+        opening | {"step": "1", "before": f"struct({', '.join(EXTENT)})"},
+        closing | {"step": "-1", "previous_at": "last_seen_at"},
+    )
+    at = {name: name for name in ("number", "fetched_at", "previous_at", "src_url")}
+    after = {"number": "number + 1", "fetched_at": "next_at", "previous_at": "fetched_at"}
     # A fetch that was known before keeps the links that it had then.
-    present = (
-        lookup(seen.dropna(subset="dst_url"), delivered, FETCH)
-        .select(*_LINK, "number")
-        .union(inside.where("is_known").select(*_LINK, "number"))
-        .distinct()
+    cuts = _steps(
+        lookup(covered, delivered.drop("doc_id"), "delivered"),
+        at | {"step": "-1", "is_seen": "is_known"},
+        after | {"step": "1", "was_seen": "is_known", "src_url": "src_url"},
     )
+    present = _steps(sighted, at | {"is_seen": "1"}, after | {"was_seen": "1"})
+    return known.union(cuts).union(present)
+
+
+def _bounds(steps: DataFrame) -> DataFrame:
+    """The fetches with which a link appears (``step`` 1), vanishes (-1) or used to appear.
+
+    A link's steps are dealt out by ``stretch`` of fetches, so no task gets too many of them.
+    """
+    stretch = F.expr(f"number DIV {settings.rows_per_task(steps.sparkSession)}")
+    height = "nvl(sum(step), 0) + nvl(max(is_seen), 0) - nvl(max(was_seen), 0) AS step"
+    carried = ("fetched_at", "previous_at", "src_url", "before")
     return (
-        _steps(runs, "first.number", "last.number", 1)
-        .union(_steps(inside, "number", "number", -1))
-        .union(_steps(present, "number", "number", 1))
-        .groupBy(*_LINK, "number")
-        .agg(F.sum("step").alias("step"))
-        .where("step != 0")
+        steps.withColumn("stretch", stretch)
+        .repartition(*_LINK, "stretch")
+        .groupBy(*_LINK, "stretch", "number")
+        .agg(F.expr(height), *(F.max(name).alias(name) for name in carried))
+        .where("step != 0 OR before IS NOT NULL")
     )
 
 
-def _periods(bounds: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Pair the bounds, which in their order open and close a period by turns."""
-    pairs = materialize(
-        number_rows(materialize(bounds), [*_LINK, "number"], "place")
-        .groupBy(*_LINK, F.shiftright("place", 1))
-        .agg(F.min("number").alias("first"), F.max("number").alias("beyond"))
-        .selectExpr(*_LINK, "first", "beyond", "beyond - 1 AS last")
+def _with_ends(bounds: DataFrame, *within: str) -> DataFrame:
+    """Give each appearance the next bound as its ``end``; of the ends, keep the unpaired ones."""
+    in_order = Window.partitionBy(*_LINK, *within, F.col("step") == 0).orderBy("number")
+    end = F.lead(F.struct("number", "fetched_at", "previous_at")).over(in_order)
+    is_unpaired = F.when(F.col("step") > 0, end.isNull()).otherwise(
+        (F.col("step") < 0) & F.lag("step").over(in_order).isNull()
+    )
+    paired = bounds.withColumns({"end": end, "is_unpaired": is_unpaired})
+    return paired.where("step > 0 OR is_unpaired OR before IS NOT NULL")
+
+
+def _whole_periods(sighted: DataFrame) -> DataFrame:
+    """Paired bounds for the links of documents that have only one fetch, and so need no steps."""
+    end = "struct(number + 1 AS number, next_at AS fetched_at, fetched_at AS previous_at) AS end"
+    own = ("number", "fetched_at", "src_url")
+    return sighted.selectExpr(*_LINK, *own, end, "1 AS step", "false AS is_unpaired")
+
+
+def _changed_periods(paired: DataFrame) -> DataFrame:
+    """Pair the two bounds at most that a stretch leaves of a link, and keep what has changed."""
+    extent = F.struct(
+        F.col("end.fetched_at").alias("valid_to"),
+        F.col("end.previous_at").alias("last_seen_at"),
+        (F.col("end.number") - F.col("number")).alias("fetch_count"),
+    )
+    return (
+        paired.where("NOT is_unpaired")
+        .unionByName(_with_ends(paired.where("is_unpaired")))
+        .withColumn("extent", F.when(F.col("step") > 0, extent))
+        .where("NOT extent <=> before")
+        .select(*_LINK, F.col("fetched_at").alias("valid_from"), "src_url", "extent.*")
+        .fillna(0, "fetch_count")
     )
-    dated = pairs.withColumn("fetch_count", F.col("beyond") - F.col("first"))
-    moments = {"first": "valid_from", "beyond": "valid_to", "last": "last_seen_at"}
-    for number, moment in moments.items():
-        times = timeline.select("doc_id", "number", "fetched_at").toDF("doc_id", number, moment)
-        dated = lookup(dated, times, ["doc_id", number], "left", keys_from=pairs)
-    return dated.select(*PERIOD, *EXTENT)
 
 
 def revisions(periods: DataFrame, fetches: DataFrame, seen: DataFrame) -> DataFrame:
@@ -108,21 +181,15 @@ def revisions(periods: DataFrame, fetches: DataFrame, seen: DataFrame) -> DataFr
     has merged into an earlier one comes with a ``fetch_count`` of 0. Sightings that were taken in
     before change nothing.
     """
-    documents = seen.groupBy("doc_id").agg(F.max("src_url"), F.min("fetched_at"))
-    documents = materialize(documents.toDF("doc_id", "src_url", "since"))
-    affected = materialize(
-        lookup(periods.select(*PERIOD, *EXTENT), documents, "doc_id")
-        .where("valid_to IS NULL OR valid_to >= since")
-        .select(*PERIOD, *EXTENT)
+    affected, timeline = together(
+        seen.sparkSession, partial(_affected, periods, seen), partial(_timeline, fetches, seen)
     )
-    timeline = _timeline(fetches, seen)
-    current = _periods(_bounds(_as_runs(affected, timeline), seen, timeline), timeline)
-    changed = (
-        current.join(affected.select(*PERIOD, F.struct(*EXTENT).alias("before")), PERIOD, "full")
-        .where(~F.struct(*EXTENT).eqNullSafe(F.col("before")))
-        .fillna(0, "fetch_count")
-    )
-    return lookup(materialize(changed), documents, "doc_id").select(*PERIOD, "src_url", *EXTENT)
+    delivered = timeline.where("is_delivered = 1")
+    sighted = lookup(seen.dropna(subset="dst_url"), delivered, FETCH)
+    is_alone = F.expr("NOT is_known AND previous_at IS NULL AND next_at IS NULL")
+    steps = _all_steps(_as_runs(affected, timeline), sighted.where(~is_alone), delivered)
+    paired, whole = _with_ends(_bounds(steps), "stretch"), _whole_periods(sighted.where(is_alone))
+    return _changed_periods(materialize(paired.unionByName(whole, allowMissingColumns=True)))
 
 
 def links_at(periods: DataFrame, moment: datetime) -> DataFrame:

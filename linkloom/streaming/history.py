@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs.intake import admit_records
 from linkloom.operators import crawl, history
 from linkloom.operators.history import EXTENT, FETCH, PERIOD
+from linkloom.overlap import together
 from linkloom.scratch import materialize
 from linkloom.sources.snapshots import write_table
 from linkloom.sources.tables import Tables
@@ -60,10 +61,13 @@ class LinkHistory:
         )
         periods = _latest_revisions(self._periods.earlier(touched, delivery))
         fetches = self._fetches.earlier(touched, delivery)
-        changed = history.revisions(materialize(periods.where("fetch_count > 0")), fetches, seen)
+        changed = history.revisions(periods.where("fetch_count > 0"), fetches, seen)
         changed = changed.withColumn("delivery", F.lit(delivery).cast("bigint"))
-        self._periods.add(_in_parts(changed, "dst_url"), delivery)
-        self._fetches.add(_in_parts(seen.select(FETCH), "fetched_at"), delivery)
+        together(
+            pages.sparkSession,
+            lambda: self._periods.add(_in_parts(changed, "dst_url"), delivery, is_merged=True),
+            lambda: self._fetches.add(_in_parts(seen.select(FETCH), "fetched_at"), delivery),
+        )
 
     def read(self) -> DataFrame:
         """A row for each link and period, which ends just before ``valid_to`` or is still open."""

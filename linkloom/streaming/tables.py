@@ -88,12 +88,16 @@ class MergedTable:
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._buckets, *self._key)
 
-    def add(self, rows: DataFrame, delivery: int) -> None:
-        """Merge in a delivery; they are numbered from 0, and adding one again changes nothing."""
+    def add(self, rows: DataFrame, delivery: int, *, is_merged: bool = False) -> None:
+        """Merge in a delivery; they are numbered from 0, and adding one again changes nothing.
+
+        ``is_merged`` says that no two of the ``rows`` would be folded, which saves a shuffle.
+        """
         if not folders.is_complete(self._spark, self._columns):
             write_table(self._merge(rows).limit(0), self._columns)
         if not self._levels[0].has(delivery):
-            self._write_folder(self._in_buckets(self._merge(rows)), self._levels[0].path(delivery))
+            merged = rows if is_merged else self._merge(rows)
+            self._write_folder(self._in_buckets(merged), self._levels[0].path(delivery))
         for depth, level in enumerate(self._levels[1:], 1):
             if (delivery + 1) % self._compact_every**depth == 0 and not level.has(delivery):
                 self._write_folder(self._latest(delivery, depth), level.path(delivery))

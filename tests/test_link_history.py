@@ -4,11 +4,12 @@ import random
 
 import pytest
 
-from linkloom import cli
+from linkloom import cli, settings
 from linkloom.operators import crawl
 from linkloom.streaming.history import LinkHistory
 from tests.support import plain_crawl
 from tests.support.compare import assert_rows
+from tests.support.traffic import shuffled
 from tests.support.warehouse import SITE, at, page
 
 URLS = [(1, SITE), (2, f"{SITE}/two"), (3, f"{SITE}/two")]
@@ -59,3 +60,13 @@ def test_the_history_is_right_after_every_delivery_of_shuffled_fetches(deliver,
     for delivery, (start, end) in enumerate([(0, 120), (120, 280), (280, 300)]):
         history = deliver(fetches[start:end], delivery)
         assert_rows(history.read(), plain_crawl.Crawl(fetches[:end], URLS).link_periods())
+
+
+def test_a_delivery_shuffles_each_link_only_a_few_times(spark, deliver):
+    hrefs = [f"/{number}" for number in range(2000)]
+    fetches = [(1, at(3, 1), page(*hrefs[:1000])), (1, at(3, 2), page(*hrefs[1000:]))]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings.overridden(spark, no_broadcasts), shuffled(spark) as traffic:
+        history = deliver(fetches, 0)
+    assert_rows(history.read(), plain_crawl.Crawl(fetches, URLS).link_periods())
+    assert traffic.rows < 5 * len(hrefs)
