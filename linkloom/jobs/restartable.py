@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph
 from linkloom.operators.hits import SCORES, hits_run
-from linkloom.operators.ranking import STANDARD, RankOptions, rank_run
+from linkloom.operators.ranking import STANDARD, RankOptions, continued, rank_run
 from linkloom.overlap import in_background
 from linkloom.settings import ITERATIONS
 from linkloom.sources import folders
@@ -35,16 +35,19 @@ def _claim(folder: str, graph: Graph, options: object) -> None:
 def rank_with_snapshots(
     graph: Graph, folder: str, iterations: int = ITERATIONS, options: RankOptions = STANDARD
 ) -> Snapshots:
-    """Bring the ranking run in ``folder`` up to ``iterations`` snapshots."""
+    """Bring the ranking run in ``folder`` up to ``iterations`` snapshots.
+
+    Each holds ``vertex_id, rank_score``, and the ``out_degree`` that spares a restart its counting.
+    """
     _claim(folder, graph, options)
     snapshots = Snapshots(graph.spark, folder)
     first = snapshots.first_missing()
     if first < iterations:
-        saved = snapshots.read(first - 1) if first else None
+        saved = continued(snapshots.read(first - 1), options) if first else None
         with rank_run(graph, saved, options) as run, in_background(graph.spark) as save:
             for iteration in range(first, iterations):
                 run.step()
-                save(partial(snapshots.write, iteration, run.ranks.drop("out_degree")))
+                save(partial(snapshots.write, iteration, run.ranks))
     return snapshots
 
 

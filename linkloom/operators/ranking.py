@@ -64,6 +64,9 @@ class RankStart(NamedTuple):
     dangling_mass: float
 
 
+Saved = DataFrame | RankStart | None
+
+
 class StepReport(NamedTuple):
     """What one iteration did to the ranks."""
 
@@ -100,8 +103,21 @@ def dangling_mass(graph: Graph, saved: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _starting_ranks(graph: Graph, saved: DataFrame | None, options: RankOptions) -> RankStart:
+def continued(ranks: DataFrame, options: RankOptions = STANDARD) -> Saved:
+    """Prepare the stored ``RankRun.ranks`` of a run to go on, on the same graph and options.
+
+    If they list every vertex with its ``out_degree``, the graph need not be counted again.
+    """
+    if not options.keep_isolated or "out_degree" not in ranks.columns:
+        return ranks
+    count, mass = ranks.agg(F.count("*"), _mass(_is_dangling(), F.count("*"))).first()
+    return RankStart(ranks, options.vertex_count or max(count, 1), mass)
+
+
+def _starting_ranks(graph: Graph, saved: Saved, options: RankOptions) -> RankStart:
     """Start every vertex at its ``saved`` rank, or at 1/N if it has none; nothing is rescaled."""
+    if isinstance(saved, RankStart):
+        return saved
     count = F.count("*") if options.vertex_count is None else F.lit(options.vertex_count)
     ranks, totals = materialize_with_totals(
         _with_saved_ranks(graph, saved), vertices=F.count("*"), mass=_mass(_is_dangling(), count)
@@ -136,9 +152,7 @@ def _jump_rank(mass: float, vertex_count: int, damping: float) -> float:
     return (1 - damping + damping * mass) / vertex_count
 
 
-def rank_step(
-    graph: Graph, saved: DataFrame | None = None, options: RankOptions = STANDARD
-) -> DataFrame:
+def rank_step(graph: Graph, saved: Saved = None, options: RankOptions = STANDARD) -> DataFrame:
     """One iteration in detail: each vertex's ``old_score``, ``incoming`` and ``rank_score``."""
     ranks, vertex_count, mass = _starting_ranks(graph, saved, options)
     senders = ranks.withColumnRenamed("vertex_id", "src")
@@ -211,12 +225,12 @@ class RankRun:
 
 
 def _in_blocks(graph: Graph, ranks: DataFrame) -> AbstractContextManager[BlockGraph]:
-    return blocked(graph.merged_edges().where("weight != 0"), ranks, keys_from=graph.links)
+    return blocked(graph.edges().where("weight != 0"), ranks)
 
 
 @contextmanager
 def rank_run(
-    graph: Graph, saved: DataFrame | None = None, options: RankOptions = STANDARD
+    graph: Graph, saved: Saved = None, options: RankOptions = STANDARD
 ) -> Iterator[RankRun]:
     """Set up a run from 1/N, or from the ``saved`` ``rank_score`` of a vertex that has one."""
     start = _starting_ranks(graph, saved, options)

@@ -158,3 +158,14 @@ def test_saved_ranks_continue_on_arrays(spark, graph_of, tmp_path):
     expected = plain_graph.surfer_ranks(LISTS, 10)
     assert_rows(found.select("vertex_id", "rank_score"), expected.items())
     assert traffic.rows < 3 * len(PAIRS)
+
+
+def test_a_restarted_ranking_shuffles_no_row_per_edge_or_vertex(spark, graph_of, tmp_path):
+    pairs = [*PAIRS, *PAIRS[:500], (1, 400), (401, None)]
+    restartable.rank_with_snapshots(graph_of(pairs), str(tmp_path), 1)
+    thin_sample = {settings.ROWS_PER_TASK: "100000"}
+    with settings.overridden(spark, thin_sample), shuffled(spark) as traffic:
+        found = restartable.rank_with_snapshots(graph_of(pairs), str(tmp_path), 2).read()
+    expected = plain_graph.surfer_ranks(plain_graph.out_lists(pairs), 2)
+    assert_rows(found.select("vertex_id", "rank_score"), expected.items())
+    assert traffic.rows < len(expected)
